@@ -1,6 +1,5 @@
 """Helpers for building small inputs and comparing results."""
 
-import inspect
 import json
 import math
 from contextlib import contextmanager
@@ -13,18 +12,10 @@ from textgate.sources.tables import SCHEMAS, local_table
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
-_AREAS = ("gates", "screens", "suites", "lists", "feeds", "traffic", "reviews", "streams")
 
-
-def ready_made_queries():
-    """Every ready-made query by name, with the SQL that states its result or else None."""
-    found = {}
-    for area in _AREAS:
-        plans, statements = import_module(f"textgate.plans.{area}"), import_module(f"textgate.plans.{area}_sql")
-        for name, query in inspect.getmembers(plans, inspect.isfunction):
-            if query.__module__ == plans.__name__ and not name.startswith("_"):
-                found[name] = query, getattr(statements, name.upper(), None)
-    return found
+def sql_for(query):
+    """The SQL that states a ready-made query's result, or None."""
+    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
 
 def run_sql(statement, data_dir):

@@ -1,6 +1,5 @@
 """The gateway's configuration: a table of policies and a table of routes, or one YAML or JSON file holding both."""
 
-import json
 import logging
 from collections import defaultdict
 from typing import NamedTuple
@@ -8,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from textgate.operators.policies import DISABLED, ENFORCE, MODES, Policy, PolicySet
+from textgate.sources.config_files import is_config_file, read_config_file, string_list
 from textgate.sources.tables import SCHEMAS, collect_configuration, local_table, read_table
 from textgate.sources.word_lists import usable_words
 
@@ -30,27 +30,25 @@ def read_config(spark: SparkSession, path: str) -> GatewayConfig:
     In a file, policies are numbered from 1 in the order written, and one without a ``mode`` enforces. Plugins whose
     ``config`` has no ``words`` belong to other filters and are passed over.
     """
-    if not path.endswith((".yaml", ".yml", ".json")):
+    if not is_config_file(path):
         return GatewayConfig(read_table(spark, path, "gate_policies"), read_table(spark, path, "gate_routes"))
-    (file,) = collect_configuration(spark.read.text(path, wholetext=True), "the configuration's lines")
-    document = json.loads(file.value) if path.endswith(".json") else _parse_yaml(file.value)
+    document = read_config_file(spark, path)
     plugins = [plugin for plugin in document["plugins"] if "words" in (plugin.get("config") or {})]
-    policies = [
-        {**plugin, "policy_id": number, "policy_name": plugin["name"], "policy_mode": plugin.get("mode", ENFORCE)}
-        for number, plugin in enumerate(plugins, start=1)
-    ]
-    routes = [(route["path"], route.get("plugins")) for route in document.get("routes") or []]
+    policies = [_policy_row(number, plugin) for number, plugin in enumerate(plugins, start=1)]
+    routes = [(route["path"], string_list(route.get("plugins"), "plugins")) for route in document.get("routes") or []]
     return GatewayConfig(
         local_table(spark, policies, SCHEMAS["gate_policies"]), local_table(spark, routes, SCHEMAS["gate_routes"])
     )
 
 
-def _parse_yaml(text: str) -> dict:
-    try:
-        import yaml
-    except ImportError as error:
-        raise ImportError("a YAML configuration needs PyYAML: install textgate[yaml], or use JSON") from error
-    return yaml.safe_load(text)
+def _policy_row(policy_id: int, plugin: dict) -> tuple:
+    name = plugin["name"]
+    conditions = [
+        {field: string_list((condition or {}).get(field), f"{field} of {name!r}") for field in CONDITION_COLUMNS}
+        for condition in plugin.get("conditions") or []
+    ]
+    config = {"words": string_list(plugin["config"]["words"], f"the words of {name!r}")}
+    return policy_id, name, plugin.get("mode", ENFORCE), plugin.get("priority"), conditions, config
 
 
 def load_policies(config: GatewayConfig) -> PolicySet:

@@ -31,11 +31,11 @@ def read_json(payload: Column | str, extract: Callable[[Any], Any], return_type:
 
     def parse_json(payloads: pa.Array) -> pa.Array:
         # Numbers never matter here, and float, unlike int, takes any number of digits.
-        decode = json.JSONDecoder(object_pairs_hook=_without_repeats, parse_constant=_refuse, parse_int=float).decode
+        decoder = json.JSONDecoder(object_pairs_hook=_without_repeats, parse_constant=_refuse, parse_int=float)
         results = []
         for raw in payloads.cast(pa.large_binary()).to_numpy(zero_copy_only=False):
             try:
-                value = None if raw is None else decode(raw.decode())
+                value = None if raw is None else _parse(decoder, raw)
             except (ValueError, RecursionError):
                 results.append(None)
             else:
@@ -152,6 +152,14 @@ def _members(item: Any) -> list[str]:
     return [member for member in item if type(member) is str] if type(item) in (list, dict) else []
 
 
+def _parse(decoder: json.JSONDecoder, raw: bytes) -> Any:
+    text = raw.strip(b" \t\n\r").decode()
+    value, end = decoder.raw_decode(text)
+    if end < len(text):
+        raise ValueError("text follows the value")
+    return value
+
+
 def _without_repeats(pairs: list[tuple[str, Any]]) -> dict:
     members = dict(pairs)
     if len(members) < len(pairs):

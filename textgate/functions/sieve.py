@@ -7,6 +7,9 @@ from functools import cache
 # Beyond this many pattern characters the sieve outgrows the DFA's state cache and the automaton alone is faster.
 SIEVE_LIMIT = 20_000
 
+# The sieve looks for at most this many characters of a pattern, which are rare enough. The automaton checks them all.
+_OPENING = 16
+
 # Unicode has letters with case in its first two planes only.
 _CASED_PLANES = range(0x20000)
 
@@ -20,9 +23,10 @@ def build_sieve(patterns: Collection[str], case_sensitive: bool) -> str | None:
     """
     if not patterns:
         return _NO_CHARACTER
-    if sum(map(len, patterns)) > SIEVE_LIMIT:
+    openings = {pattern[:_OPENING] for pattern in patterns}
+    if sum(map(len, openings)) > SIEVE_LIMIT:
         return None
-    branches = ["".join(_character_class(char, case_sensitive) for char in pattern) for pattern in sorted(patterns)]
+    branches = ["".join(_character_class(char, case_sensitive) for char in opening) for opening in sorted(openings)]
     # İ lowercases to two characters, which no character class can stand for: hold back every text that has it.
     return "|".join(branches if case_sensitive else [*branches, "İ"])
 

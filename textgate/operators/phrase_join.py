@@ -4,9 +4,10 @@ The phrase table is measured first. One that is small enough is broadcast as an
 distributed, and containment is turned into two equi-joins, at a cost that grows with the sum of the two sides
 rather than their product:
 
-1. A phrase's *anchor* is the hash of its first few bytes. Every position of a text is hashed the same way and joined
-   to the distinct ``(anchor, length)`` pairs, which gives the spans where a phrase could lie. Phrases that share an
-   anchor and a length count as one, so a common opening cannot multiply the candidates.
+1. An *anchor* is the hash of a few bytes. A text gives one at every n-th position, and a phrase one at each of its
+   first n offsets, so wherever the phrase occurs, one of its anchors meets one of the text's. Joining the text's to
+   the distinct ``(anchor, offset, length)`` of the phrases gives the spans where a phrase could lie. Phrases that
+   agree in all three count as one, so a common opening cannot multiply the candidates.
 2. Each span is cut from its text and joined to the whole phrases on equality. Only this step decides a hit.
 
 Both sides are handled as UTF-8 bytes, for which containment is the same as for characters and cutting takes constant
@@ -14,6 +15,7 @@ time. A hot phrase or anchor skews only the streamed side of a join, which adapt
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +27,9 @@ from textgate.operators.bloom import BloomFilter
 from textgate.operators.screen import Columns, keep_blocked, keep_clean
 from textgate.storage.scratch import materialize
 
-# A phrase is anchored by the longest of these byte counts that it has. Each one in use costs a pass over the text.
-ANCHOR_WIDTHS = (1, 3, 6, 12, 24)
+# (width, stride): anchors of `width` bytes, looked for at every stride-th position of a text. A phrase takes the first
+# gauge that it is long enough for, which is width + stride - 1 bytes. Each gauge in use costs a pass over the text.
+GAUGES = ((17, 8), (9, 4), (5, 2), (3, 1), (1, 1))
 
 # Long texts are searched in overlapping chunks of about this many bytes, which bounds the spans held for any one row.
 CHUNK_BYTES = 2048
@@ -82,26 +85,41 @@ def _broadcast_matcher(patterns: DataFrame, limit: int) -> Matcher | None:
 
 
 def _hits_by_shuffle(texts: DataFrame, keys: Sequence[str], patterns: DataFrame) -> DataFrame:
-    content, length = F.col("phrase").cast("binary"), F.octet_length("phrase")
-    width = F.greatest(*(F.when(length >= width, width) for width in ANCHOR_WIDTHS))
     patterns = materialize(patterns)
-    count, longest, widths = patterns.agg(F.count("*"), F.max(length), F.collect_set(width)).first()
-    anchor = F.xxhash64(F.substring(content, 1, width))
-    shapes = materialize(patterns.select(anchor.alias("_anchor"), length.alias("_length")).distinct())
-
+    shapes = materialize(_shapes(patterns))
+    count, longest, gauges = shapes.agg(F.count("*"), F.max("_length"), F.collect_set("_gauge")).first()
     step = max(CHUNK_BYTES, longest)
     chunks = materialize(_chunks(texts, keys, step, overlap=longest - 1))
-    probes = BloomFilter(shapes, F.col("_anchor"), count).sift(_probes(chunks, step, widths), F.col("_anchor"))
-    spans = probes.join(shapes, "_anchor").where(F.col("_length") <= F.col("_room"))
-    spans = spans.groupBy("_chunk").agg(F.collect_list(F.struct("_start", "_length")).alias("_spans"))
+
+    probes = BloomFilter(shapes, F.col("_anchor"), count).sift(_probes(chunks, gauges), F.col("_anchor"))
+    start, length = F.col("_position") - F.col("_offset"), F.col("_length")
+    spans = (
+        probes.join(shapes, "_anchor")
+        .where(start.between(1, step) & (start + length - 1 <= F.col("_size")))
+        .groupBy("_chunk")
+        .agg(F.collect_set(F.struct(start.alias("_start"), length)).alias("_spans"))
+    )
 
     cuts = chunks.join(spans, "_chunk").select(*keys, "_bytes", F.inline("_spans"))
-    cut = F.substring("_bytes", F.col("_start"), F.col("_length")).cast("string")
+    cut = F.substring("_bytes", F.col("_start"), length).cast("string")
     whole = F.xxhash64("phrase")
     candidates = BloomFilter(patterns, whole, count).sift(cuts.select(*keys, cut.alias("phrase")), whole)
     return candidates.join(patterns, "phrase", "left_semi").select(*keys, "phrase")
 
 
+def _shapes(patterns: DataFrame) -> DataFrame:
+    """The distinct anchors, each with its offset in a phrase, the length of that phrase and the gauge used."""
+    length = F.octet_length("phrase")
+    fitting = [
+        F.when(length >= width + stride - 1, F.struct(F.lit(width).alias("width"), F.lit(stride).alias("stride")))
+        for width, stride in GAUGES
+    ]
+    gauged = patterns.withColumn("_gauge", F.coalesce(*fitting))
+    pieces = gauged.withColumn("_offset", F.explode(F.sequence(F.lit(0), F.col("_gauge.stride") - 1)))
+    anchor = F.xxhash64(F.substring(F.col("phrase").cast("binary"), F.col("_offset") + 1, F.col("_gauge.width")))
+    return pieces.select(anchor.alias("_anchor"), "_offset", length.alias("_length"), "_gauge").distinct()
+
+
 def _chunks(texts: DataFrame, keys: Sequence[str], step: int, overlap: int) -> DataFrame:
     """Each record's lowercased strings as numbered chunks that start ``step`` bytes apart."""
     # The byte FF never occurs in UTF-8, so no phrase can match across the joint between two strings.
@@ -112,10 +130,13 @@ def _chunks(texts: DataFrame, keys: Sequence[str], step: int, overlap: int) -> D
     return texts.select(*keys, F.explode(pieces).alias("_bytes")).withColumn("_chunk", F.monotonically_increasing_id())
 
 
-def _probes(chunks: DataFrame, step: int, widths: Sequence[int]) -> DataFrame:
-    """The anchor of each width at each position of a chunk, short of the overlap, with the bytes left from there."""
-    size, start = F.octet_length("_bytes"), F.col("_start")
-    starts = F.sequence(F.lit(1), F.least(size, F.lit(step)))
-    positions = chunks.where(size > 0).select("_chunk", "_bytes", F.explode(starts).alias("_start"))
-    anchors = F.array(*(F.xxhash64(F.substring("_bytes", start, F.lit(width))) for width in sorted(widths)))
-    return positions.select("_chunk", "_start", (size - start + 1).alias("_room"), F.explode(anchors).alias("_anchor"))
+def _probes(chunks: DataFrame, gauges: Sequence[tuple[int, int]]) -> DataFrame:
+    """For each gauge, the anchor at every stride-th position of each chunk."""
+    size = F.octet_length("_bytes")
+    passes = []
+    for width, stride in sorted(gauges):
+        positions = F.explode(F.sequence(F.lit(1), size - width + 1, F.lit(stride)))
+        anchor = F.xxhash64(F.substring("_bytes", F.col("_position"), F.lit(width)))
+        probes = chunks.where(size >= width).withColumn("_position", positions)
+        passes.append(probes.select("_chunk", size.alias("_size"), "_position", anchor.alias("_anchor")))
+    return reduce(DataFrame.unionByName, passes)

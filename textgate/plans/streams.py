@@ -9,7 +9,7 @@ from textgate.operators.policies import AUDIT
 from textgate.plans.inputs import CANDIDATE, MAIN, configured_policies, listed_words, request_log
 from textgate.sources.tables import read_table
 from textgate.storage.scratch import scratch_folder
-from textgate.streaming import gates, list_edits, monitors, users
+from textgate.streaming import gates, list_edits, monitors, reviews, users
 from textgate.streaming.replay import Feed, in_order_of, replay
 
 # The gate is restarted with the candidate list once everything logged before this instant has arrived.
@@ -73,9 +73,9 @@ def stream_rejection_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_review_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each review made within two days of its request compares with the verdict."""
     words, folder = listed_words(spark, data_dir), scratch_folder(spark, "review-stream")
-    requests, reviews = Feed(spark, data_dir, "prompt_requests"), Feed(spark, data_dir, "review_labels")
-    replay(lambda: monitors.start_review_outcomes(requests.stream, reviews.stream, words, folder), requests, reviews)
-    return monitors.read_review_outcomes(spark, folder)
+    requests, labels = Feed(spark, data_dir, "prompt_requests"), Feed(spark, data_dir, "review_labels")
+    replay(lambda: reviews.start_review_outcomes(requests.stream, labels.stream, words, folder), requests, labels)
+    return reviews.read_review_outcomes(spark, folder)
 
 
 def stream_list_edits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from textgate.sources.tables import local_table
-from textgate.storage.outputs import Version, complete_versions, publish
+from textgate.storage.outputs import Version, complete_versions, has_version, publish, read_versions
 
 _COMPACTED = "compacted"
 
@@ -30,7 +29,7 @@ class KeyedTable:
 
     def has_applied(self, label: str) -> bool:
         """Whether the upsert with this label has finished."""
-        return any(complete_versions(self._spark, self._folder, f"upsert-{label}"))
+        return has_version(self._spark, self._folder, f"upsert-{label}")
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace ``rows``, which hold each key at most once, unless ``label`` has been applied."""
@@ -41,24 +40,20 @@ class KeyedTable:
             publish(self.read().orderBy(*self._keys), self._folder, label=_COMPACTED)
 
     def read_upsert(self, label: str) -> DataFrame:
-        """The rows that the finished upsert with this label wrote."""
-        for version in complete_versions(self._spark, self._folder, f"upsert-{label}"):
-            return self._read_version(version)
-        raise KeyError(f"{self._folder} has no upsert labelled {label!r}")
+        """The rows that the upsert with this label wrote; none unless it has finished."""
+        return self._read(*complete_versions(self._spark, self._folder, f"upsert-{label}"))
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later upserts do not change the DataFrame that is returned."""
         versions = self._live_versions()
-        if not versions:
-            return local_table(self._spark, [], self._schema)
-        if len(versions) == 1:
-            return self._read_version(versions[0])
-        numbered = [self._read_version(version).withColumn("_version", F.lit(version.number)) for version in versions]
+        if len(versions) <= 1:
+            return self._read(*versions)
+        numbered = [self._read(version).withColumn("_version", F.lit(version.number)) for version in versions]
         newest = [F.max_by(name, "_version").alias(name) for name in self._schema.names if name not in self._keys]
         return reduce(DataFrame.unionByName, numbered).groupBy(*self._keys).agg(*newest).select(*self._schema.names)
 
-    def _read_version(self, version: Version) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(version.path)
+    def _read(self, *versions: Version) -> DataFrame:
+        return read_versions(self._spark, versions, self._schema)
 
     def _live_versions(self) -> list[Version]:
         live = []

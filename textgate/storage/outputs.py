@@ -7,11 +7,14 @@ at a time may write to an output.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from textgate.sources.tables import local_table
 from textgate.storage import folders
 
 _LABEL = r"[\w.-]+"
@@ -39,6 +42,11 @@ def complete_versions(spark: SparkSession, output: str, label: str | None = None
             yield version
 
 
+def has_version(spark: SparkSession, output: str, label: str) -> bool:
+    """Whether a write with this label has finished."""
+    return any(complete_versions(spark, output, label))
+
+
 def publish(rows: DataFrame, output: str, *, partition_by: Sequence[str] = (), label: str | None = None) -> DataFrame:
     """Write ``rows`` as the new version of ``output``, and return them as read back from there."""
     if label is not None and not re.fullmatch(_LABEL, label):
@@ -58,6 +66,14 @@ def current_path(spark: SparkSession, output: str) -> str:
     raise FileNotFoundError(f"{output} has no complete version")
 
 
-def read_output(spark: SparkSession, output: str) -> DataFrame:
-    """The rows of the version of ``output`` in force."""
-    return spark.read.parquet(current_path(spark, output))
+def read_output(spark: SparkSession, output: str, schema: StructType | str | None = None) -> DataFrame:
+    """The rows of the version of ``output`` in force. Given a ``schema``, an output without one is simply empty."""
+    if schema is None:
+        return spark.read.parquet(current_path(spark, output))
+    return read_versions(spark, islice(complete_versions(spark, output), 1), schema)
+
+
+def read_versions(spark: SparkSession, versions: Iterable[Version], schema: StructType | str) -> DataFrame:
+    """The rows of any number of versions together."""
+    paths = [version.path for version in versions]
+    return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)

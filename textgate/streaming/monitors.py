@@ -1,4 +1,4 @@
-"""Running figures on arriving requests, reviews and call timings."""
+"""Running figures on arriving requests and call timings."""
 
 from collections.abc import Iterable
 from datetime import timedelta
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from textgate.analysis.latency import usable_timings
 from textgate.functions.timeslots import DAY, HOUR, interval, microseconds, utc_hour
-from textgate.operators.request_log import is_rejected, review_outcome
+from textgate.operators.request_log import is_rejected
 from textgate.sources.tables import SCHEMAS
 from textgate.storage.keyed_table import KeyedTable
 from textgate.streaming.runtime import first_arrivals, read_appended, start_appending, start_upserting
@@ -58,50 +58,6 @@ def _hourly_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/hours", schema, keys=["hour_start", "tenant_id"])
 
 
-def start_review_outcomes(
-    requests: DataFrame,
-    reviews: DataFrame,
-    words: Iterable[str],
-    folder: str,
-    *,
-    within: timedelta = 2 * DAY,
-    lateness: timedelta | None = None,
-    salts: int = 4,
-    every: timedelta | None = None,
-) -> StreamingQuery:
-    """Pair each review made ``within`` a time of its request with the verdict, whichever of the two arrives first.
-
-    By default both sides are kept for good. If neither stream falls more than ``lateness`` behind its own newest
-    row, saying so lets Spark forget the rows that can no longer be paired. Each verdict is kept ``salts`` times, so
-    that the reviews of one much-reviewed request are spread over as many tasks.
-    """
-    verdicts = requests.select("request_id", "received_at", is_rejected(words))
-    labels = reviews.select(
-        "review_id",
-        "reviewed_at",
-        F.col("request_id").alias("reviewed_id"),
-        F.pmod(F.hash("review_id"), F.lit(salts)).alias("review_salt"),
-        F.coalesce("should_block", F.lit(False)).alias("label"),
-    )
-    verdicts = first_arrivals(verdicts, lateness, clock="received_at")
-    if lateness is not None:
-        labels = labels.withWatermark("reviewed_at", interval(lateness))
-    is_pair = (
-        (F.col("request_id") == F.col("reviewed_id"))
-        & (F.col("salt") == F.col("review_salt"))
-        & (F.col("reviewed_at") >= F.col("received_at"))
-        & (F.col("reviewed_at") <= F.col("received_at") + F.make_interval(secs=F.lit(within.total_seconds())))
-    )
-    pairs = verdicts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).join(labels, is_pair)
-    outcome = review_outcome(F.col("rejected"), F.col("label")).alias("outcome")
-    return start_appending(pairs.select("review_id", "request_id", outcome), folder, every=every)
-
-
-def read_review_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """The pairs that ``start_review_outcomes`` has found."""
-    return read_appended(spark, folder, "review_id bigint, request_id bigint, outcome string")
-
-
 def start_latency_monitor(
     timings: DataFrame,
     folder: str,

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: the source, removing copies, and two exactly-once sinks."""
+"""What the streaming jobs share: the source, removing copies, and exactly-once sinks."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -75,15 +75,22 @@ def start_upserting(
 ) -> StreamingQuery:
     """Upsert into ``table`` the ``changes`` that each batch brings; by default, the rows of an updated aggregation."""
 
-    def apply(batch: DataFrame, number: int) -> None:
-        label = f"batch-{number}"
+    def apply(batch: DataFrame, label: str) -> None:
         if table.has_applied(label):
             # The job stopped between the upsert and its checkpoint. The batch still has to run, to save its state.
             batch.write.format("noop").mode("append").save()
         else:
             table.upsert(changes(batch), label)
 
-    return _start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(apply), folder, every)
+    return start_for_each_batch(rows, folder, apply, every=every)
+
+
+def start_for_each_batch(
+    rows: DataFrame, folder: str, handle: Callable[[DataFrame, str], None], *, every: timedelta | None = None
+) -> StreamingQuery:
+    """Pass each batch of new or updated rows to ``handle``, with a label that is the same if the batch is run again."""
+    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+    return _start(rows.sparkSession, writer, folder, every)
 
 
 def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:

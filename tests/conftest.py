@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_data import AwkwardTables, without_traffic, write_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,3 +29,18 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def supplied_data(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), AwkwardTables(seed=1).all())
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), without_traffic())

@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 from importlib import import_module
 
 import duckdb
+from pyspark.sql import functions as F
 
 from textgate.sources.tables import SCHEMAS, local_table
 
@@ -82,6 +83,12 @@ def rows(df, *columns):
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
+def evaluate(spark, values, data_type, expression):
+    """The result of a column expression for each of ``values``, in order."""
+    df = local_table(spark, list(enumerate(values)), f"place int, value {data_type}")
+    return [result for _, result in rows(df.select("place", expression(F.col("value"))))]
+
+
 def final_plan(df):
     """The physical plan that ``df`` ends up running, as text."""
     df.collect()

@@ -144,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
         "first-day": {"required": True, "type": date.fromisoformat, "help": "the first UTC day of logging to load"},
         "last-day": {"required": True, "type": date.fromisoformat, "help": "the last UTC day of logging to load"},
         "revision": {"required": True, "help": "a name for the revision; one that is finished is not repeated"},
-        "suites": {"required": True, "help": "a folder of JSON suite files"},
+        "suites": {"required": True, "help": "a folder of JSON suite files, or a .parquet table of them"},
         "timings": {"required": True, "help": "the call timings, as Parquet"},
         "baseline": {"default": BASELINE, "help": "the matcher that speedups refer to (default: %(default)s)"},
         "name": {"required": True, "choices": queries, "metavar": "NAME", "help": "one of: %(choices)s"},

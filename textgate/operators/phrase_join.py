@@ -101,10 +101,11 @@ def _hits_by_shuffle(texts: DataFrame, keys: Sequence[str], patterns: DataFrame)
     )
 
     cuts = chunks.join(spans, "_chunk").select(*keys, "_bytes", F.inline("_spans"))
-    cut = F.substring("_bytes", F.col("_start"), length).cast("string")
-    whole = F.xxhash64("phrase")
-    candidates = BloomFilter(patterns, whole, count).sift(cuts.select(*keys, cut.alias("phrase")), whole)
-    return candidates.join(patterns, "phrase", "left_semi").select(*keys, "phrase")
+    cuts = cuts.select(*keys, F.substring("_bytes", F.col("_start"), length).alias("_cut"))
+    wanted, hashed = patterns.select(F.col("phrase").cast("binary").alias("_cut")), F.xxhash64("_cut")
+    hits = BloomFilter(wanted, hashed, count).sift(cuts, hashed).join(wanted, "_cut", "left_semi")
+    # The join key is not passed on. If a later step could reuse its partitioning, a hot phrase would not be split.
+    return hits.select(*keys, F.col("_cut").cast("string").alias("phrase"))
 
 
 def _shapes(patterns: DataFrame) -> DataFrame:

@@ -9,12 +9,14 @@ Names may repeat, so lists and samples are identified by their 0-based places in
 """
 
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textgate.functions.arrays import array_sum
 from textgate.functions.json_text import read_json
+from textgate.sources.tables import local_table, read_parquet
 
 # The prompt that a sample is sent to, and the arguments that each carry its text.
 SAMPLE_PROMPT = "benchmark_test"
@@ -27,12 +29,19 @@ _SUITE_TYPE = """struct<
 
 
 def read_suite_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``*.json`` file under ``folder`` as ``(suite_id, file_path, file_text)``. The id is a hash of the path."""
+    """Every ``*.json`` file under ``folder`` as ``(suite_id, file_path, file_text)``, the id being a hash of the path.
+
+    A path that ends in ``.parquet`` is taken to be a table of such rows already.
+    """
+    if folder.rstrip("/").endswith(".parquet"):
+        return read_parquet(spark, folder, "suite_files")
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.json", recursiveFileLookup=True)
-    return files.select(
-        F.xxhash64("path").alias("suite_id"),
-        F.col("path").alias("file_path"),
-        F.col("content").cast("string").alias("file_text"),
+    texts = files.select("path", F.col("content").cast("string").alias("file_text"))
+    # Spark lists empty files but reads no row from them, and they must be reported like any other unusable file.
+    listed = local_table(spark, [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()], "path string")
+    empty = listed.join(files, "path", "left_anti").withColumn("file_text", F.lit(""))
+    return texts.unionByName(empty).select(
+        F.xxhash64("path").alias("suite_id"), F.col("path").alias("file_path"), "file_text"
     )
 
 

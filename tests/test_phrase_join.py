@@ -74,6 +74,7 @@ def test_a_hot_phrase_is_split_over_tasks_in_both_joins(spark):
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     }
     with settings(spark, scaled_down):

@@ -1,6 +1,7 @@
 """A small data folder that is dense in ties, nulls, copies, boundaries and broken JSON. All of it is made up."""
 
 import json
+import math
 import random
 from datetime import timedelta
 
@@ -9,17 +10,22 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tests.support import minutes
+from tests.support import START, minutes
 from textgate.sources.tables import SCHEMAS
 
-MAIN = ["bc", "Abcd", "ab", "SPAM", "spam", None, "", "οδος", "İx", 'q"t', "a.c", " pad ", "red flag", "🧿z", "404", "straße"]
+UNUSUAL = [None, "", "οδος", "İx", 'q"t', "a.c", " pad ", "red flag", "🧿z", "404", "straße"]
+MAIN = ["bc", "Abcd", "ab", "SPAM", "spam", *UNUSUAL]
 CANDIDATE = ["spam", "scam", "bc", "ΟΔΟΣ", "flag", "unused"]
 HARMLESS = ["fine", "ok", "hello", "été", "a-b", "sp", "am", "s p a m", "STRASSE", "axc", "\n", "\\", "ΣΑ", "", "evil"]
 HARMFUL = ["abcd", "Spam", "spammer", "ΟΔΟΣ", "İX", 'q"t', "a.c", "pad", "RED FLAG", "🧿Z", "404", "scam", "Straße"]
 KEYS = ["text", "Text", "a/b", "~", "", "spam", "z", "é"]
-BROKEN_JSON = ["", " ", "{", '{"a":1} x', '{"a":"x","a":"spam"}', '[{"k":1,"\\u006b":2}]', "NaN", "[1,]", "{'a':1}", '"a\tb"']
+REPEATED_KEYS = ['{"a":"x","a":"spam"}', '[{"k":1,"\\u006b":2}]']
+BROKEN_JSON = ["", " ", "{", '{"a":1} x', *REPEATED_KEYS, "NaN", "[1,]", "{'a':1}", '"a\tb"']
 PHRASES = ["spam", "SPAM", "spammer", "red flag", "d fl", "οδος", "scam", "ok hello", "never sent", "sent", "", None]
-INSULTING = ["Trash", "scumscum", "idiotrash", "İ loser", "ALL RIGHTS RESERVED", "license", "THORRE", "ciónciónción", "éeau"]
+CHAT_WORDS = ["THORRE", "ciónciónción", "éeau"]
+INSULTING = ["Trash", "scumscum", "idiotrash", "İ loser", "ALL RIGHTS RESERVED", "license", *CHAT_WORDS]
+WORD_LISTS = [("main", MAIN), ("candidate", CANDIDATE), ("large", HARMFUL), ("emptied", []), ("unset", None)]
+ROUTES = [("/a", ["n1", None, "n1"]), ("/a", ["n2"]), ("/gone", ["n2", "n9"]), ("/b", []), ("/c", None)]
 
 
 def write_tables(folder, tables):
@@ -44,14 +50,14 @@ class AwkwardTables:
         return {
             "prompt_requests": self.with_copies([self.request(number) for number in range(700)]),
             "request_lines": [(number, "made-up.jsonl", self.line()) for number in range(120)],
-            "form_requests": [(number, minutes(0), None, "p1", self.text_map()) for number in numbers],
-            "chat_requests": [(number, minutes(0), None, "p1", self.chat()) for number in numbers],
+            "form_requests": [(number, START, None, "p1", self.text_map()) for number in numbers],
+            "chat_requests": [(number, START, None, "p1", self.chat()) for number in numbers],
             "review_labels": [self.review(number) for number in range(900)],
-            "word_lists": [("main", MAIN), ("candidate", CANDIDATE), ("large", HARMFUL), ("emptied", []), ("unset", None)],
+            "word_lists": WORD_LISTS,
             "list_edits": self.with_copies([self.edit(number) for number in range(80)]),
-            "feed_phrases": [(number, self.pick("a", "b", None), self.pick(*PHRASES), minutes(0)) for number in range(20)],
+            "feed_phrases": [(number, self.pick("a", "b", None), self.pick(*PHRASES), START) for number in range(20)],
             "gate_policies": [self.policy(number) for number in range(16)],
-            "gate_routes": [("/a", ["n1", None, "n1"]), ("/a", ["n2"]), ("/gone", ["n2", "n9"]), ("/b", []), ("/c", None)],
+            "gate_routes": ROUTES,
             "suite_files": [(number, f"suite-{number}.json", self.suite()) for number in numbers],
             "hook_timings": [self.timing(number) for number in range(1500)],
             "documents": [(number, self.prose(), self.pick("en", None), self.pick("s", None)) for number in numbers],
@@ -111,7 +117,8 @@ class AwkwardTables:
         if number % 25 == 24:
             args = '["sly"]'
         scope = self.pick("t1", "t2", None), self.pick("s1", "s2", None), self.pick("/a", "/b", "/A", None)
-        return number, received_at, received_at + delay, *scope, self.pick(1, 1, 2, 3, number, None), self.pick("p1", "p2"), args
+        user_id = self.pick(1, 1, 2, 3, number, None)
+        return number, received_at, received_at + delay, *scope, user_id, self.pick("p1", "p2"), args
 
     def review(self, number):
         request_id = self.pick(0, self.random.randrange(720), self.random.randrange(720))
@@ -119,7 +126,10 @@ class AwkwardTables:
         return number, request_id, self.instant(), None, should_block
 
     def line(self):
-        fields = {"prompt_id": self.mostly("spam", 7, None, ""), "args": self.mostly(self.arguments(), None, ["spam"], "x")}
+        fields = {
+            "prompt_id": self.mostly("spam", 7, None, ""),
+            "args": self.mostly(self.arguments(), None, ["spam"], "x"),
+        }
         fields = {self.mostly(name, name.upper()): value for name, value in fields.items()}
         return self.mostly(self.dumps(self.mostly(fields, [fields], None)), "", " \t")
 
@@ -133,7 +143,8 @@ class AwkwardTables:
         return self.mostly(flat + nested, None)
 
     def edit(self, number):
-        word, kind = self.pick("spam", "SPAM", "ab", "ok", "", None), self.pick("add", "add", "remove", "remove", "Add", None)
+        word = self.pick("spam", "SPAM", "ab", "ok", "", None)
+        kind = self.pick("add", "add", "remove", "remove", "Add", None)
         return number, self.pick("main", "main", "new"), word, kind, self.instant()
 
     def policy(self, number):
@@ -161,7 +172,7 @@ class AwkwardTables:
         return self.dumps({rarely("deny_word_lists", "lists"): self.some(word_list), "sample_texts": samples})
 
     def timing(self, number):
-        elapsed = self.mostly(self.random.expovariate(0.02), 0.0, 100.0, None, float("nan"), float("inf"), float("-inf"))
+        elapsed = self.mostly(self.random.expovariate(0.02), 0.0, 100.0, None, math.nan, math.inf, -math.inf)
         cpu = self.mostly("fast", "coarse", "rare")
         impl = self.pick("python_naive", "python_naive", "rust_regex", "Python_Rust", "other")
         places = self.pick(0, 0, 0, 1, -1), self.pick(0, 0, 1, 2)

@@ -91,7 +91,8 @@ def test_streams(spark, log, lists, config, output):
 def test_load_and_revise(spark, log, lists, output):
     assert run("load-days", input=log, lists=lists, first_day="2025-03-01", last_day="2025-03-01", output=output) == 0
     assert run("revise", input=log, lists=lists, list="next", revision="second", output=output) == 0
-    assert rows(VerdictStore(spark, output).verdicts.read(), "request_id", "verdict") == [(1, "rejected"), (2, "accepted")]
+    verdicts = VerdictStore(spark, output).verdicts.read()
+    assert rows(verdicts, "request_id", "verdict") == [(1, "rejected"), (2, "accepted")]
 
 
 def test_validate_suites_fails_and_names_the_files(spark, tmp_path, output, capsys):

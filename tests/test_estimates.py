@@ -71,7 +71,7 @@ def test_hit_rates_are_within_sampling_error(spark, data_dir):
 
 def test_review_sample_is_full_fair_and_repeatable(spark, data_dir):
     strata = defaultdict(list)
-    for row in sorted(run_sql(LABELLED_VERDICTS, data_dir).to_pylist(), key=lambda row: (row["received"], row["request_id"])):
+    for row in run_sql(f"{LABELLED_VERDICTS} ORDER BY received, request_id", data_dir).to_pylist():
         if row["label"] is None:
             strata[row["tenant_id"], row["verdict"]].append(row["request_id"])
 
@@ -79,7 +79,7 @@ def test_review_sample_is_full_fair_and_repeatable(spark, data_dir):
     assert len({row[0] for row in drawn}) == len(drawn) == sum(min(10, len(ids)) for ids in strata.values())
     for stratum, ids in strata.items():
         assert [size for _, *key, size in drawn if tuple(key) == stratum] == [len(ids)] * min(10, len(ids))
-    offsets = [(strata[tenant, verdict].index(request_id) + 0.5) / size - 0.5 for request_id, tenant, verdict, size in drawn]
+    offsets = [(strata[tuple(key)].index(request_id) + 0.5) / size - 0.5 for request_id, *key, size in drawn]
     assert abs(sum(offsets)) <= 1.5 * math.sqrt(len(drawn))
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert rows(review_sample(spark, data_dir)) == drawn

@@ -31,7 +31,8 @@ def test_only_strict_json_without_repeated_keys_is_readable(spark):
 
 
 def test_bytes_that_are_not_utf8_are_unreadable(spark):
-    assert evaluate(spark, [b'"\xff"', b'"ok"'], "binary", lambda raw: json_strings(raw.cast("string"))) == [None, ["ok"]]
+    payloads = [b'"\xff"', b'"ok"']
+    assert evaluate(spark, payloads, "binary", lambda raw: json_strings(raw.cast("string"))) == [None, ["ok"]]
 
 
 def test_strings_are_decoded_values_in_written_order(spark):

@@ -46,13 +46,15 @@ def test_false_block_score_predicts_held_out_reviews(spark, data_root, scale, at
 def test_scores_depend_on_strings_and_earlier_reviews_only(spark, tmp_path):
     past = [request(number, "sly" if number % 2 else "kind") for number in range(40)]
     later = [request(50, "sly", at=9), request(51, at=9, args='["sly"]', user_id=7), request(52, "kind", at=9)]
-    log = table(spark, "prompt_requests", [*past, *later, *later, request(53, at=9, args="{"), request(54, at=9, args=None)])
+    without_strings = [request(53, at=9, args="{"), request(54, at=9, args=None)]
+    log = table(spark, "prompt_requests", [*past, *later, *later, *without_strings])
     known = [review(number, number, number % 2 == 1) for number in range(40)]
     contrary = [review(50, 50, False), review(52, 52, True)]
 
     scores = dict(rows(score_abuse(log, table(spark, "review_labels", known), minutes(9), str(tmp_path))))
     assert scores[50] == scores[51] > scores[53] == scores[54] > scores[52]
-    assert dict(rows(score_abuse(log, table(spark, "review_labels", known + contrary), minutes(9), str(tmp_path)))) == scores
+    rescored = score_abuse(log, table(spark, "review_labels", known + contrary), minutes(9), str(tmp_path))
+    assert dict(rows(rescored)) == scores
     assert rows(read_output(spark, f"{tmp_path}/quality")) == [(2, 1, 0.0)]
     assert rows(read_output(spark, f"{tmp_path}/model"), "feature") == [("",), ("kind",), ("sly",)]
 
@@ -72,7 +74,9 @@ def test_reported_area_equals_the_share_of_well_ordered_pairs(spark):
 
 def test_power_law_equals_least_squares_and_is_null_unless_unique(spark):
     sizes = local_table(
-        spark, [(1, [10, 100, 1000, 0], [30, 300, 3000])], "suite_id bigint, list_sizes array<bigint>, text_lengths array<bigint>"
+        spark,
+        [(1, [10, 100, 1000, 0], [30, 300, 3000])],
+        "suite_id bigint, list_sizes array<bigint>, text_lengths array<bigint>",
     )
     places = {
         "spread": [(0, 0), (0, 2), (1, 1), (2, 0), (2, 1)],
@@ -86,12 +90,13 @@ def test_power_law_equals_least_squares_and_is_null_unless_unique(spark):
 
     design = [[1, math.log(10 ** (words + 1)), math.log(3 * 10 ** (text + 1))] for words, text in places["spread"]]
     assert fits.pop("spread") == pytest.approx([5, *np.linalg.lstsq(design, np.log(times))[0]])
-    assert fits == {"collinear": [3, None, None, None], "one list": [3, None, None, None], "two points": [2, None, None, None]}
+    no_fit = [None, None, None]
+    assert fits == {"collinear": [3, *no_fit], "one list": [3, *no_fit], "two points": [2, *no_fit]}
 
 
 def test_planted_campaigns_come_out_as_themes(spark):
     # Three made-up campaigns, each with two listed words and its own jargon, amid everyday words.
-    campaigns = [["spam", "bulk", "offer", "cheap"], ["scam", "phish", "bank", "login"], ["hack", "crack", "shell", "root"]]
+    campaigns = [words.split() for words in ("spam bulk offer cheap", "scam phish bank login", "hack crack shell root")]
     everyday, chance = "the a of to and in is it you that was for".split(), random.Random(4)
 
     def text(*telling):
@@ -111,7 +116,7 @@ def test_planted_campaigns_come_out_as_themes(spark):
 @pytest.mark.parametrize("data", ["supplied_data", "awkward_data", "empty_data"])
 def test_every_rejected_request_gets_one_theme(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    rejected = [row["request_id"] for row in run_sql(LABELLED_VERDICTS, data_dir).to_pylist() if row["verdict"] == "rejected"]
+    rejected = run_sql(f"{LABELLED_VERDICTS} WHERE is_rejected", data_dir)["request_id"].to_pylist()
     themed = cluster_rejected_prompts(spark, data_dir)
     assert [request_id for (request_id,) in rows(themed, "request_id")] == sorted(rejected)
     assert themed.groupBy("theme", "theme_size").count().where(F.col("count") != F.col("theme_size")).isEmpty()

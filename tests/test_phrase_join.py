@@ -53,9 +53,10 @@ def test_a_phrase_never_spans_two_strings(spark, limit):
 
 @both_ways
 def test_semi_and_anti_join_split_the_table_and_keep_equal_rows(spark, limit):
-    df = local_table(spark, [("Red flag, red flag",), ("Red flag, red flag",), ("red",), ("red",), (None,)], "text string")
+    twice = [("Red flag, red flag",)] * 2
+    df = local_table(spark, [*twice, ("red",), ("red",), (None,)], "text string")
     phrases = local_table(spark, [("RED FLAG",), ("red flag",), ("flag",), ("",)], "phrase string")
-    assert rows(screen_join(df, "text", phrases, keep="blocked", broadcast_limit=limit)) == [("Red flag, red flag",)] * 2
+    assert rows(screen_join(df, "text", phrases, keep="blocked", broadcast_limit=limit)) == twice
     assert rows(screen_join(df, "text", phrases, keep="clean", broadcast_limit=limit)) == [(None,), ("red",), ("red",)]
     assert screen_join(df, "text", phrases.where("phrase = ''"), keep="clean", broadcast_limit=limit).count() == 5
 

@@ -53,7 +53,9 @@ def test_permissive_policies_flag_and_disabled_ones_do_nothing(spark):
         Policy(3, "trial", ["spam"], mode="permissive", priority=2),
         Policy(4, "retired", ["scam"], mode="disabled"),
     ]
-    message = "Pre prompting fetch blocked by plugin rules: deny - Prompt not allowed (A deny word was found in the prompt)"
+    message = (
+        "Pre prompting fetch blocked by plugin rules: deny - Prompt not allowed (A deny word was found in the prompt)"
+    )
     assert judge(spark, policies, [request(1, "spam"), request(2, "scam")], "verdict", "flagged_by", "message") == [
         ("rejected", [2, 3], message),
         ("accepted", [2], None),
@@ -61,8 +63,14 @@ def test_permissive_policies_flag_and_disabled_ones_do_nothing(spark):
 
 
 def test_a_request_must_meet_one_condition_in_full(spark):
-    policy = Policy(1, "scoped", ["fine"], conditions=[{"tenant_id": ["t1"], "prompt_id": ["p1"]}, {"server_id": ["s"]}])
-    log = [request(1), request(2, prompt_id="p2"), request(3, tenant_id=None), request(4, tenant_id=None, server_id="s")]
+    conditions = [{"tenant_id": ["t1"], "prompt_id": ["p1"]}, {"server_id": ["s"]}]
+    policy = Policy(1, "scoped", ["fine"], conditions=conditions)
+    log = [
+        request(1),
+        request(2, prompt_id="p2"),
+        request(3, tenant_id=None),
+        request(4, tenant_id=None, server_id="s"),
+    ]
     assert judge(spark, [policy], log, "blocked_by") == [(1,), (None,), (None,), (1,)]
 
 
@@ -103,7 +111,11 @@ def test_a_configuration_file_is_read_and_its_faults_reported(spark, tmp_path, c
         policies = load_policies(read_config(spark, str(tmp_path / "gateway.yaml")))
     assert "mode 'Enforced' is unknown" in caplog.text
     assert "1 empty words" in caplog.text
-    log = [request(1, "spam", route_path="/chat"), request(2, "spam", route_path="/other"), request(3, route_path="/chat")]
+    log = [
+        request(1, "spam", route_path="/chat"),
+        request(2, "spam", route_path="/other"),
+        request(3, route_path="/chat"),
+    ]
     assert judge(spark, policies.policies, log, "blocked_by") == [(1,), (None,), (None,)]
 
 

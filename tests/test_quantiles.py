@@ -17,7 +17,8 @@ def test_statistics_equal_those_of_the_standard_library(spark, group_limit):
     df = local_table(spark, chance.sample(values, len(values)), "key int, value double")
 
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = {key: figures for key, *figures in rows(exact_statistics(df, ["key"], "value", group_limit=group_limit))}
+        summary = rows(exact_statistics(df, ["key"], "value", group_limit=group_limit))
+    found = {key: figures for key, *figures in summary}
     assert found.keys() == groups.keys()
     for key, group in groups.items():
         p99 = statistics.quantiles(group, n=100)[98] if len(group) > 1 else group[0]

@@ -19,7 +19,7 @@ def plan_of(spark, data_root):
 
 @pytest.mark.parametrize(
     "name",
-    ["screen_text", "screen_columns", "screen_fields", "screen_nested", "list_matrix", "first_hit", "screen_join_clean"],
+    "screen_text screen_columns screen_fields screen_nested list_matrix first_hit screen_join_clean".split(),
 )
 def test_screens_take_one_python_pass_and_no_shuffle(plan_of, name):
     plan = plan_of(name)

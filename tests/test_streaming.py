@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import minutes, request, review, rows, settings, table
+from textgate.functions.timeslots import DAY
 from textgate.storage.keyed_table import KeyedTable
 from textgate.streaming import gates, list_edits, monitors, reviews, users
 from textgate.streaming.runtime import await_all, read_arrivals
@@ -67,7 +68,7 @@ def test_a_restart_with_a_new_list_judges_only_new_requests(spark, inbox, folder
 
 def test_a_job_can_keep_running_and_leaves_the_session_settings_alone(spark, inbox, folder):
     before = spark.conf.getAll
-    query = gates.start_gate(inbox.stream, "main", WORDS, folder, horizon=timedelta(days=1), every=timedelta(seconds=0.1))
+    query = gates.start_gate(inbox.stream, "main", WORDS, folder, horizon=DAY, every=timedelta(seconds=0.1))
     try:
         for number in (1, 1, 2):
             inbox.add(request(number))
@@ -111,7 +112,7 @@ def test_a_late_rejection_joins_two_bursts(spark, inbox, folder):
 
 
 @pytest.mark.parametrize("writes_before_crash", [1, 2])
-def test_reviews_are_paired_once_whichever_side_comes_first(spark, tmp_path, inbox, folder, monkeypatch, writes_before_crash):
+def test_reviews_are_paired_once_in_either_order(spark, tmp_path, inbox, folder, monkeypatch, writes_before_crash):
     labels = Inbox(spark, tmp_path, "review_labels")
 
     def start():
@@ -128,7 +129,8 @@ def test_reviews_are_paired_once_whichever_side_comes_first(spark, tmp_path, inb
     inbox.add(request(1, "spam"))
     labels.add(review(21, 2, False))
     await_all(start())
-    assert rows(reviews.read_review_outcomes(spark, folder)) == [(10, 1, "false_block"), (20, 2, "miss"), (21, 2, "true_pass")]
+    pairs = rows(reviews.read_review_outcomes(spark, folder))
+    assert pairs == [(10, 1, "false_block"), (20, 2, "miss"), (21, 2, "true_pass")]
 
 
 def test_an_older_add_never_revives_a_removed_word(spark, tmp_path, folder):

@@ -15,7 +15,7 @@ from textgate.storage.scratch import materialize
 def request_phrase_hits(
     requests: DataFrame, phrases: DataFrame, *keys: str, broadcast_limit: int = BROADCAST_LIMIT
 ) -> DataFrame:
-    """The distinct ``(*keys, phrase)`` for which a lowercased phrase hits a logged request. Unreadable ones have none."""
+    """The distinct ``(*keys, phrase)`` for which a lowercased phrase hits a readable request of the log."""
     return phrase_hits(requests, keys, request_strings(), phrases, broadcast_limit=broadcast_limit)
 
 
@@ -42,7 +42,8 @@ def feed_contributions(hits: DataFrame, phrases: DataFrame) -> DataFrame:
     ``sole_requests`` are those that no other feed would have caught. A null feed is a feed like any other.
     """
     hits = materialize(hits)
-    supplied = materialize(phrases.where(is_usable("phrase")).select("feed", F.lower("phrase").alias("phrase")).distinct())
+    usable = phrases.where(is_usable("phrase"))
+    supplied = materialize(usable.select("feed", F.lower("phrase").alias("phrase")).distinct())
     live = hits.select("phrase").distinct().withColumn("live_phrases", F.lit(1))
     by_phrase = supplied.join(live, "phrase", "left").select("feed", F.lit(1).alias("phrases"), "live_phrases")
 

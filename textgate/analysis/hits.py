@@ -21,7 +21,7 @@ def first_hits(df: DataFrame, column: str, matcher: Matcher) -> DataFrame:
 
 
 def occurrences(df: DataFrame, column: str, matcher: Matcher, *, context: int = 20) -> DataFrame:
-    """One row per match in ``column``, which gives way to the ``word``, its ``position`` and a ``snippet`` around it."""
+    """One row per match in ``column``, which is replaced by the ``word``, its ``position`` and a ``snippet``."""
     found = df.withColumn("_matches", matcher.occurrences_in(column, context=context)).drop(column)
     return found.select("*", F.inline("_matches")).drop("_matches")
 
@@ -41,7 +41,7 @@ def conversation_verdicts(turns: DataFrame, test: StringTest) -> DataFrame:
 
 
 def hit_locations(requests: DataFrame, words: Iterable[str]) -> DataFrame:
-    """For each request, the JSON ``pointer`` and ``depth`` of every offending string, with each ``word`` found in it."""
+    """For each request, the JSON ``pointer`` and ``depth`` of every offending string, with each ``word`` in it."""
     matcher = Matcher(words)
     # Pointers are dearer than verdicts, so they are built only for the payloads that are hit.
     offending = requests.select("request_id", "args", matcher.any_hit(request_strings()).alias("hit")).where("hit")

@@ -50,13 +50,14 @@ def verdicts_as_of(requests: DataFrame, periods: DataFrame, list_name: str) -> D
     The log is screened once for every word that was ever in force, and each hit is then checked against its periods.
     """
     history = periods.where(F.col("list_name") == list_name).select("word", "valid_from", "valid_to")
-    in_micros = history.select("word", F.unix_micros("valid_from").alias("start"), F.unix_micros("valid_to").alias("end"))
+    bounds = F.unix_micros("valid_from").alias("start"), F.unix_micros("valid_to").alias("end")
+    in_micros = history.select("word", *bounds)
     rows = collect_configuration(in_micros, f"the periods of list {list_name!r}")
     known_periods = F.broadcast(local_table(requests.sparkSession, rows, in_micros.schema))
 
     found = Matcher(row.word for row in rows).words_in(request_strings())
     judged = requests.select("request_id", F.unix_micros("received_at").alias("at"), found.alias("words"))
-    hits = judged.select("request_id", "at", F.isnull("words").alias("unreadable"), F.explode_outer("words").alias("hit"))
+    hits = judged.withColumn("unreadable", F.isnull("words")).withColumn("hit", F.explode_outer("words"))
     at, start, end = F.col("at"), F.col("start"), F.col("end")
     was_in_force = (F.col("hit") == F.col("word")) & (start.isNull() | (start <= at)) & (end.isNull() | (at < end))
     return (

@@ -44,8 +44,8 @@ def _named_values(config: GatewayConfig) -> DataFrame:
         .select("policy_id", "column", F.explode(F.array_compact("values")).alias("value"))
     )
     routed = config.routes.select(F.col("route_path").alias("value"), F.explode("plugins").alias("policy_name"))
-    routes = routed.join(config.policies, "policy_name").select("policy_id", F.lit("route_path").alias("column"), "value")
-    return scopes.unionByName(routes)
+    routes = routed.join(config.policies, "policy_name").withColumn("column", F.lit("route_path"))
+    return scopes.unionByName(routes.select(*scopes.columns))
 
 
 def policy_effects(requests: DataFrame, policies: PolicySet) -> DataFrame:
@@ -72,7 +72,8 @@ def policy_effects(requests: DataFrame, policies: PolicySet) -> DataFrame:
         )
     )
     configured = [(each.policy_id,) for each in policies.policies]
-    return local_table(requests.sparkSession, configured, "policy_id bigint").join(effects, "policy_id", "left").fillna(0)
+    listed = local_table(requests.sparkSession, configured, "policy_id bigint")
+    return listed.join(effects, "policy_id", "left").fillna(0)
 
 
 def unprotected_traffic(requests: DataFrame, policies: PolicySet) -> DataFrame:

@@ -15,7 +15,12 @@ from textgate.sources.tables import local_table
 from textgate.storage.scratch import materialize
 
 _BEHAVIOURS = [behaviour.value for behaviour in Behaviour]
-_OUTCOME_COUNTS = {"true_blocks": "true_block", "false_blocks": "false_block", "misses": "miss", "true_passes": "true_pass"}
+_OUTCOME_COUNTS = {
+    "true_blocks": "true_block",
+    "false_blocks": "false_block",
+    "misses": "miss",
+    "true_passes": "true_pass",
+}
 
 
 def _blocking_lists(requests: DataFrame, lists: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -21,7 +21,8 @@ def suite_verdicts(suites: DataFrame, *behaviours: str) -> DataFrame:
     Every suite brings its own words and has only a few texts, so an automaton would cost more to build than it saves
     and the words are looked for one by one.
     """
-    blocks = valid_suites(suites).select("suite_id", "lists", F.posexplode(_blocks("samples")).alias("block", "samples"))
+    numbered_blocks = F.posexplode(_blocks("samples")).alias("block", "samples")
+    blocks = valid_suites(suites).select("suite_id", "lists", numbered_blocks)
     lists = blocks.repartition("suite_id", "block").select("*", F.posexplode("lists").alias("list_pos", "list"))
     lists = lists.withColumn("patterns", F.transform("list.words", F.lower))
     trials = lists.select("*", F.posexplode("samples").alias("place", "sample"))

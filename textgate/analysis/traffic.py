@@ -1,7 +1,7 @@
 """What the gate rejects, from whom and when. Every function takes the raw request log, copies included."""
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,7 +77,7 @@ def rejection_spikes(
 
 
 def rejected_user_sketches(requests: DataFrame, words: Iterable[str]) -> DataFrame:
-    """For each tenant and UTC day, the ``rejected`` requests of known users and a HyperLogLog sketch of the ``users``."""
+    """Per tenant and UTC day, the ``rejected`` requests of known users and a HyperLogLog sketch of the ``users``."""
     known = requests.where(F.col("user_id").isNotNull())
     judged = per_request(known, "tenant_id", utc_day("received_at").alias("day"), "user_id", is_rejected(words))
     return (

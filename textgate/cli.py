@@ -86,7 +86,8 @@ def _load_days(spark: SparkSession, args: argparse.Namespace) -> None:
 def _revise(spark: SparkSession, args: argparse.Namespace) -> None:
     """Revise the verdicts of a verdict store under a new list."""
     words = _words(spark, args)
-    VerdictStore(spark, args.output).revise(_requests(spark, args), words, args.revision).groupBy("change").count().show()
+    changes = VerdictStore(spark, args.output).revise(_requests(spark, args), words, args.revision)
+    changes.groupBy("change").count().show()
 
 
 def _validate_suites(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -140,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
         "behaviour": {"type": Behaviour, "choices": list(Behaviour), "default": Behaviour.LOWER_DEEP},
         "config": {"required": True, "help": "a YAML or JSON file, or a folder with the policy and route tables"},
         "every": {"type": _seconds, "metavar": "SECONDS", "help": "keep running, and look for new files this often"},
-        "horizon": {"type": _seconds, "metavar": "SECONDS", "help": "forget requests logged this long before the newest"},
+        "horizon": {"type": _seconds, "metavar": "SECONDS", "help": "how far out of order the log can arrive"},
         "first-day": {"required": True, "type": date.fromisoformat, "help": "the first UTC day of logging to load"},
         "last-day": {"required": True, "type": date.fromisoformat, "help": "the last UTC day of logging to load"},
         "revision": {"required": True, "help": "a name for the revision; one that is finished is not repeated"},

@@ -35,5 +35,6 @@ def run_suites(files: DataFrame, output: str) -> DataFrame:
     The combinations whose verdict was not the expected one are written to ``<output>/mismatches``.
     """
     suites = check_suites(files, output)
-    mismatches = publish(suite_verdicts(suites, *SUITE_BEHAVIOURS).where("not matches_expected"), f"{output}/mismatches")
+    verdicts = suite_verdicts(suites, *SUITE_BEHAVIOURS)
+    mismatches = publish(verdicts.where("not matches_expected"), f"{output}/mismatches")
     return suite_results(suites, mismatches)

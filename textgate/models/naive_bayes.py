@@ -44,7 +44,7 @@ def train(examples: DataFrame) -> DataFrame:
 
 
 def score(examples: DataFrame, model: DataFrame, key: str) -> DataFrame:
-    """``(key, score)`` for each example: from 0 to 1, rising with the chance of a true label. An empty model gives 0.5."""
+    """``(key, score)`` for each example: from 0 to 1, rising with the chance of a true label; 0.5 if untrained."""
     weighted = _by_feature(examples, key).join(model, "feature", "left")
     log_odds = F.zeroifnull(F.sum("weight")).cast("double")
     return weighted.groupBy(key).agg((1 / (1 + F.exp(-log_odds))).alias("score"))

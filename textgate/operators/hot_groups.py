@@ -13,15 +13,19 @@ from pyspark.sql import functions as F
 SALTS = 4096
 
 
+def salt(split_by: str) -> Column:
+    """The part of its group that a row falls into, by a hash of a column that varies within the group."""
+    return F.pmod(F.xxhash64(split_by), F.lit(SALTS))
+
+
 def with_group_total(
     df: DataFrame, key: str, aggregate: Callable[[Column], Column], value: Column, *, split_by: str, name: str
 ) -> DataFrame:
     """Add ``aggregate(value)`` over all the rows with the same non-null ``key``.
 
-    ``aggregate`` must also combine its own results, as ``F.min``, ``F.max`` and ``F.sum`` do. ``split_by`` is a
-    column that varies within a group. ``df`` is read twice.
+    ``aggregate`` must also combine its own results, as ``F.min``, ``F.max`` and ``F.sum`` do. ``df`` is read twice.
     """
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(split_by), F.lit(SALTS)))
+    salted = df.withColumn("_salt", salt(split_by))
     parts = salted.groupBy(key, "_salt").agg(aggregate(value).alias(name))
     totals = parts.withColumn(name, aggregate(F.col(name)).over(Window.partitionBy(key)))
     return salted.join(totals, [key, "_salt"]).drop("_salt")

@@ -61,7 +61,8 @@ class PolicySet:
             raise ValueError("two policies have the same policy_id")
         active = [policy for policy in self.policies if policy.mode != DISABLED]
         active.sort(key=lambda policy: (policy.priority is None, policy.priority or 0, policy.policy_id))
-        self.scope_columns = sorted({name for policy in active for condition in policy.conditions for name in condition})
+        conditions = [condition for policy in active for condition in policy.conditions]
+        self.scope_columns = sorted({name for condition in conditions for name in condition})
         self._matcher = ListMatcher({rank: policy.words for rank, policy in enumerate(active)})
         self._active = constant([_described(policy) for policy in active], f"array<{_POLICY_TYPE}>")
 

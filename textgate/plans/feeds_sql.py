@@ -6,7 +6,9 @@ _PATTERNS = f"""
 patterns AS MATERIALIZED (SELECT phrase_id, feed, {lower("phrase")} AS pattern FROM feed_phrases WHERE phrase <> '')"""
 
 _HITS = f"""{STRINGS}, {_PATTERNS},
-hits AS MATERIALIZED (SELECT DISTINCT request_id, feed, pattern FROM strings JOIN patterns ON contains(lowered, pattern))"""
+hits AS MATERIALIZED (
+    SELECT DISTINCT request_id, feed, pattern FROM strings JOIN patterns ON contains(lowered, pattern)
+)"""
 
 SCREEN_JOIN_BLOCKED = f"""
 WITH {_HITS}

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textgate.functions.timeslots import DAY, utc_day
-from textgate.jobs.gates import run_file_gate, run_flat_gate, run_gate, run_policy_gate
+from textgate.jobs.gates import route_verdicts, run_file_gate, run_flat_gate, run_gate, run_policy_gate
 from textgate.jobs.verdict_store import VerdictStore
+from textgate.operators.gate import gate
 from textgate.operators.policies import AUDIT
 from textgate.plans.inputs import CANDIDATE, configured_policies, listed_words, request_log
 from textgate.sources.tables import read_table
@@ -22,6 +23,13 @@ def gate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("request_id", "prompt_id", "args", "readable", "continue_processing", *violation)
 
 
+def gate_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every form with its verdict under the main list, after accepted and rejected were written apart."""
+    judged = gate(read_table(spark, data_dir, "form_requests"), listed_words(spark, data_dir))
+    written = route_verdicts(judged, scratch_folder(spark, "form-gate"))
+    return written.select("form_id", "continue_processing", "violation.code", "verdict")
+
+
 def gate_request_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every line of the raw request files."""
     words = listed_words(spark, data_dir)

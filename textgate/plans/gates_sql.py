@@ -11,6 +11,17 @@ SELECT request_id, prompt_id, args, NOT unreadable AS readable, NOT is_rejected
 FROM judged
 """
 
+GATE_FORMS = f"""
+WITH {LISTED},
+form_values AS MATERIALIZED (
+    SELECT form_id, {lower("text")} AS lowered
+    FROM (SELECT form_id, unnest(map_values(args)) AS text FROM form_requests)
+),
+hit AS (SELECT DISTINCT form_id, 'deny' AS code FROM form_values JOIN main ON contains(lowered, word))
+SELECT form_id, code IS NULL AS continue_processing, code, if(code IS NULL, 'accepted', 'rejected') AS verdict
+FROM form_requests LEFT JOIN hit USING (form_id)
+"""
+
 GATE_REQUEST_FILES = rf"""
 WITH RECURSIVE {LISTED}, {json_nodes("request_lines", "line_id", "raw_line")},
 fields AS (

@@ -58,7 +58,9 @@ HITS = f"""{LISTED}, {STRINGS},
 hits AS MATERIALIZED (SELECT DISTINCT request_id, word FROM strings JOIN main ON contains(lowered, word))"""
 
 LIST_HITS = f"""{LISTED}, {STRINGS},
-hits AS MATERIALIZED (SELECT DISTINCT request_id, list_name, word FROM strings JOIN listed ON contains(lowered, word))"""
+hits AS MATERIALIZED (
+    SELECT DISTINCT request_id, list_name, word FROM strings JOIN listed ON contains(lowered, word)
+)"""
 
 JUDGED = f"""{HITS},
 judged AS MATERIALIZED (

@@ -149,7 +149,8 @@ POLICY_EFFECTS = f"""
 WITH {POLICY_HITS},
 alone AS (
     FROM policy_hits h WHERE NOT EXISTS (
-        FROM policy_hits o WHERE o.request_id = h.request_id AND o.policy_id <> h.policy_id AND o.policy_mode = 'enforce'
+        FROM policy_hits o
+        WHERE o.request_id = h.request_id AND o.policy_id <> h.policy_id AND o.policy_mode = 'enforce'
     )
 )
 SELECT policy_id,

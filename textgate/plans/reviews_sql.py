@@ -21,7 +21,9 @@ GROUP BY list_name, behaviour
 """
 
 LABEL_MISMATCHES = f"""
-WITH labelled AS MATERIALIZED (SELECT doc_id, toxic, {lower("text")} AS lowered FROM documents JOIN labels USING (doc_id))
+WITH labelled AS MATERIALIZED (
+    SELECT doc_id, toxic, {lower("text")} AS lowered FROM documents JOIN labels USING (doc_id)
+)
 SELECT doc_id, if(blocked, 'false_block', 'miss') AS kind
 FROM (SELECT *, {holds_any("lowered")} AS blocked FROM labelled) WHERE blocked <> coalesce(toxic = 1, false)
 """
@@ -57,5 +59,6 @@ SELECT token, abusive, harmless, ln(above / below) AS weight FROM odds WHERE abu
 # What the samples and scores are held against: every request with its verdict and, if reviewed, its label.
 LABELLED_VERDICTS = f"""
 WITH {JUDGED}, {LABELS}
-SELECT request_id, tenant_id, received, verdict, unreadable, label FROM judged LEFT JOIN latest_labels USING (request_id)
+SELECT request_id, tenant_id, received, verdict, unreadable, label
+FROM judged LEFT JOIN latest_labels USING (request_id)
 """

@@ -7,7 +7,7 @@ from textgate.analysis import hits
 from textgate.functions.arrays import is_filled
 from textgate.functions.matching import Matcher
 from textgate.operators import screen
-from textgate.operators.gate import Behaviour, with_blocked_arguments
+from textgate.operators.gate import Behaviour, gate, with_blocked_arguments
 from textgate.operators.request_log import per_request
 from textgate.plans.inputs import CHAT_WORDS, INSULTS, LARGE, LICENCE_NOTICES, listed_words, request_log
 from textgate.sources.tables import read_table
@@ -63,6 +63,19 @@ def screen_custom_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def screen_exact_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The case-sensitive, top-level verdict on each typed chat request, and the argument that blocked it."""
+    chats = read_table(spark, data_dir, "chat_requests")
+    judged = gate(chats, listed_words(spark, data_dir), behaviour=Behaviour.EXACT_FLAT)
+    return judged.select("chat_id", "continue_processing", "blocked_key")
+
+
+def screen_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the main list blocks each request's JSON payload. Unreadable ones are blocked, and marked."""
+    flagged = screen.flag_json(request_log(spark, data_dir), "args", listed_words(spark, data_dir))
+    return per_request(flagged, "readable", "blocked")
+
+
 def screen_json_fail_open(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that the large list does not hit. Unreadable ones are let through, but marked."""
     words = listed_words(spark, data_dir, LARGE)
@@ -107,7 +120,8 @@ def first_blocked_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_hit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each offending argument of a form, the word that blocked it and where that starts."""
-    arguments = read_table(spark, data_dir, "form_requests").select("form_id", F.explode("args").alias("arg_name", "text"))
+    forms = read_table(spark, data_dir, "form_requests")
+    arguments = forms.select("form_id", F.explode("args").alias("arg_name", "text"))
     return hits.first_hits(arguments, "text", Matcher(listed_words(spark, data_dir))).drop("text")
 
 

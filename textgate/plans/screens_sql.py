@@ -1,7 +1,7 @@
 """The results of the screening queries, stated in DuckDB SQL."""
 
 from textgate.plans.inputs import CHAT_WORDS, INSULTS, LICENCE_NOTICES
-from textgate.plans.inputs_sql import HITS, LISTED, PLACES, STRINGS, holds_any, lower
+from textgate.plans.inputs_sql import HITS, JUDGED, LISTED, PLACES, STRINGS, holds_any, lower
 
 _FORM_VALUES = f"""
 form_values AS MATERIALIZED (
@@ -25,7 +25,9 @@ chat_strings(chat_id, place, field, text) AS (
 
 _CHAT_HITS = f"""{LISTED}, {_CHAT_STRINGS},
 chat_lowered AS MATERIALIZED (SELECT *, {lower("text")} AS lowered FROM chat_strings),
-chat_hits AS MATERIALIZED (SELECT DISTINCT chat_id, place, field FROM chat_lowered JOIN main ON contains(lowered, word))"""
+chat_hits AS MATERIALIZED (
+    SELECT DISTINCT chat_id, place, field FROM chat_lowered JOIN main ON contains(lowered, word)
+)"""
 
 _TEXTS = f"texts AS MATERIALIZED (SELECT *, {lower('text')} AS lowered FROM documents)"
 
@@ -62,6 +64,22 @@ SELECT chat_id, count(*) FILTER (length(text) > 200) > 0 AS matched_deep,
 FROM chat_strings GROUP BY chat_id
 """
 
+SCREEN_EXACT_CASE = f"""
+WITH {LISTED},
+found AS (
+    SELECT chat_id, min(CASE WHEN contains(args.user_text, spelling) THEN 1
+                             WHEN contains(args.system_text, spelling) THEN 2
+                             WHEN list_contains(args.stop_words, spelling) THEN 3
+                             WHEN map_contains(args.slots, spelling) THEN 4 END) AS place
+    FROM chat_requests LEFT JOIN listed ON list_name = 'main' GROUP BY chat_id
+)
+SELECT chat_id, place IS NULL AS continue_processing,
+       ['user_text', 'system_text', 'stop_words', 'slots'][place] AS blocked_key
+FROM found
+"""
+
+SCREEN_JSON = f"WITH {JUDGED} SELECT request_id, NOT unreadable AS readable, is_rejected AS blocked FROM judged"
+
 SCREEN_JSON_FAIL_OPEN = f"""
 WITH {LISTED}, {STRINGS}
 SELECT request_id, NOT unreadable AS readable FROM requests

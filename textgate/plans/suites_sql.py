@@ -24,7 +24,7 @@ entries AS MATERIALIZED (
 checked AS MATERIALIZED (
     SELECT suite_id, file_path, CASE
         WHEN suite_id NOT IN (FROM readable) THEN 'unreadable'
-        WHEN suite_id NOT IN (SELECT suite_id FROM sections GROUP BY suite_id HAVING count(*) = 2) THEN 'missing_section'
+        WHEN suite_id NOT IN (SELECT suite_id FROM sections GROUP BY ALL HAVING count(*) = 2) THEN 'missing_section'
         WHEN suite_id IN (
             SELECT suite_id FROM items WHERE section = 'deny_word_lists' AND (name IS NULL OR words_id IS NULL)
             UNION SELECT suite_id FROM entries WHERE coalesce(word, '') = ''
@@ -81,7 +81,8 @@ CHECK_SUITE_FILES = f"WITH {_SUITES} FROM checked"
 
 LOAD_WORD_LISTS = f"""
 WITH {_SUITES}
-SELECT suite_id, list_pos, list_name, word_pos, word, pattern FROM suite_lists LEFT JOIN entries USING (suite_id, list_pos)
+SELECT suite_id, list_pos, list_name, word_pos, word, pattern
+FROM suite_lists LEFT JOIN entries USING (suite_id, list_pos)
 QUALIFY row_number() OVER (PARTITION BY suite_id, list_pos, pattern ORDER BY word_pos) = 1
 """
 
@@ -103,7 +104,8 @@ VALIDATE_SUITES = f"""
 WITH {_SUITES}, {_TRIALS},
 runs AS (SELECT suite_id, status = 'ok' AS ok, unnest(['exact_case', 'ignore_case']) AS behaviour FROM checked),
 outcomes AS (
-    SELECT *, if(behaviour = 'exact_case', exact_case, ignore_case) AS blocked FROM runs LEFT JOIN trials USING (suite_id)
+    SELECT *, if(behaviour = 'exact_case', exact_case, ignore_case) AS blocked
+    FROM runs LEFT JOIN trials USING (suite_id)
 )
 SELECT suite_id, behaviour, if(ok, count(blocked), NULL) AS combinations,
        if(ok, count(*) FILTER (blocked AND NOT should_block), NULL) AS false_blocks,

@@ -5,7 +5,8 @@ from textgate.plans.inputs_sql import HITS, JUDGED, PLACES, STRINGS
 PAYLOAD_SHAPE_PROFILE = f"""
 WITH RECURSIVE {STRINGS}, {PLACES},
 located AS (FROM strings JOIN places USING (request_id, id))
-SELECT prompt_id, count(DISTINCT request_id) AS requests, count(DISTINCT request_id) FILTER (r.unreadable) AS unreadable,
+SELECT prompt_id, count(DISTINCT request_id) AS requests,
+       count(DISTINCT request_id) FILTER (r.unreadable) AS unreadable,
        count(text) AS strings, coalesce(sum(length(text)), 0)::BIGINT AS chars,
        count(*) FILTER (NOT (in_object AND depth = 1)) AS hidden_strings, max(depth) AS max_depth
 FROM requests r LEFT JOIN located USING (request_id) GROUP BY prompt_id

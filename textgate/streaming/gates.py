@@ -22,7 +22,7 @@ def start_gate(
     horizon: timedelta | None = None,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Deliver each request once, whole, to ``verdict=accepted`` or ``verdict=rejected``, noting the list that judged it.
+    """Deliver each request once, whole, to ``verdict=accepted`` or ``verdict=rejected``, with the list's name.
 
     A restart with another list leaves what was delivered before as it is.
     """
@@ -32,7 +32,8 @@ def start_gate(
 
 def read_gate(spark: SparkSession, folder: str) -> DataFrame:
     """What both outputs of ``start_gate`` hold."""
-    return read_appended(spark, folder, f"{SCHEMAS['prompt_requests']}, list_name string, readable boolean, {VERDICT_COLUMNS}")
+    outcome = f"list_name string, readable boolean, {VERDICT_COLUMNS}"
+    return read_appended(spark, folder, f"{SCHEMAS['prompt_requests']}, {outcome}")
 
 
 def start_policy_gate(

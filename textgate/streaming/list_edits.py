@@ -1,7 +1,6 @@
 """Keeping the table of current words up to date from edits that may arrive late or twice."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +20,12 @@ def start_list_edits(
     """
     table = _word_table(edits.sparkSession, folder)
     table.upsert(starting_states(word_lists), "start")
-    return start_upserting(edited_states(edits), folder, table, changes=partial(_deciding_edits, table), every=every)
+    return start_upserting(edited_states(edits), folder, table, merge=_deciding_edits, every=every)
 
 
-def _deciding_edits(table: KeyedTable, batch: DataFrame) -> DataFrame:
+def _deciding_edits(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The latest edit to each word in the batch, unless the table knows a later one."""
-    states = table.read().withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
+    states = stored.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
     latest = F.max(F.struct("edited_at", "edit_id", "in_force", "is_new")).alias("latest")
     return states.groupBy("list_name", "word").agg(latest).select("list_name", "word", "latest.*").where("is_new")
 

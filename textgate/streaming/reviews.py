@@ -17,8 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from textgate.functions.timeslots import DAY, microseconds
 from textgate.operators.request_log import is_rejected, review_outcome
 from textgate.storage.outputs import complete_versions, has_version, publish, read_output, read_versions
-from textgate.storage.scratch import materialize
-from textgate.streaming.runtime import start_for_each_batch
+from textgate.streaming.runtime import cached, start_for_each_batch
 
 _WAITING = "request_id bigint, review_id bigint, reviewed_at timestamp, label boolean"
 _OUTCOMES = "review_id bigint, request_id bigint, outcome string"
@@ -45,24 +44,25 @@ def start_review_outcomes(
         .where("asked and rejected is not null")
     )
     rows = announcements.unionByName(labels, allowMissingColumns=True)
-    return start_for_each_batch(rows, folder, partial(_pair, folder, within), every=every)
+    spark = requests.sparkSession
+    is_done = partial(has_version, spark, f"{folder}/waiting")
+    return start_for_each_batch(rows, folder, partial(_pair, spark, folder, within), is_done=is_done, every=every)
 
 
-def _pair(folder: str, within: timedelta, batch: DataFrame, label: str) -> None:
+def _pair(spark: SparkSession, folder: str, within: timedelta, batch: DataFrame, label: str) -> None:
     """Write the batch's pairs, then the reviews left waiting. The second write marks the batch as done."""
-    spark, outcomes, waiting = batch.sparkSession, f"{folder}/outcomes", f"{folder}/waiting"
-    batch = materialize(batch)
-    if has_version(spark, waiting, label):
-        return
-    verdicts = batch.where("asked").select("request_id", "received_at", "rejected")
-    earlier = read_output(spark, waiting, _WAITING)
-    reviews = earlier.unionByName(batch.where(F.col("asked").isNull()).select(*earlier.columns))
-    if not has_version(spark, outcomes, label):
-        delay = F.unix_micros("reviewed_at") - F.unix_micros("received_at")
-        pairs = reviews.join(verdicts, "request_id").where(delay.between(0, microseconds(within)))
-        outcome = review_outcome(F.col("rejected"), F.col("label")).alias("outcome")
-        publish(pairs.select("review_id", "request_id", outcome), outcomes, label=label)
-    publish(reviews.join(verdicts, "request_id", "left_anti"), waiting, label=label)
+    outcomes, waiting = f"{folder}/outcomes", f"{folder}/waiting"
+    with cached(batch):
+        # Starting from the caller's session gives the joins adaptive skew handling, which the batch's own lacks.
+        earlier = read_output(spark, waiting, _WAITING)
+        reviews = earlier.unionByName(batch.where(F.col("asked").isNull()).select(*earlier.columns))
+        verdicts = batch.where("asked").select("request_id", "received_at", "rejected")
+        if not has_version(spark, outcomes, label):
+            delay = F.unix_micros("reviewed_at") - F.unix_micros("received_at")
+            pairs = reviews.join(verdicts, "request_id").where(delay.between(0, microseconds(within)))
+            outcome = review_outcome(F.col("rejected"), F.col("label")).alias("outcome")
+            publish(pairs.select("review_id", "request_id", outcome), outcomes, label=label)
+        publish(reviews.join(verdicts, "request_id", "left_anti"), waiting, label=label)
 
 
 def read_review_outcomes(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,18 +32,18 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str, *, files_per_batc
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
 
 
-def first_arrivals(requests: DataFrame, horizon: timedelta | None = None, *, clock: str = "logged_at") -> DataFrame:
+def first_arrivals(requests: DataFrame, horizon: timedelta | None = None) -> DataFrame:
     """A stream of requests without the copies, in whichever batch they arrive.
 
     By default every ``request_id`` is remembered for good, and nothing is ever too late. A ``horizon`` bounds that
-    state for sources which deliver each row before any whose ``clock`` is more than ``horizon`` later.
+    state for sources which deliver each row before any that was logged more than ``horizon`` after it.
     """
     # Streaming deduplication has no map-side step, so one is added: a flood of copies must not reach a single task.
     is_first = F.arrow_udf(_first_in_batch, "boolean").asNondeterministic()("request_id")
     thinned = requests.withColumn("_first", is_first).where("_first").drop("_first")
     if horizon is None:
         return thinned.dropDuplicates(["request_id"])
-    return thinned.withWatermark(clock, interval(horizon)).dropDuplicates(["request_id", clock])
+    return thinned.withWatermark("logged_at", interval(horizon)).dropDuplicates(["request_id", "logged_at"])
 
 
 def _first_in_batch(ids: pa.Array) -> pa.Array:
@@ -55,7 +55,7 @@ def _first_in_batch(ids: pa.Array) -> pa.Array:
 def start_appending(
     rows: DataFrame, folder: str, *, partition_by: Sequence[str] = (), every: timedelta | None = None
 ) -> StreamingQuery:
-    """Append a stream to ``<folder>/output``. Each batch becomes visible in all its partitions at once, or not at all."""
+    """Append a stream to ``<folder>/output``. A batch becomes visible in all its partitions at once, or not at all."""
     writer = rows.writeStream.format("parquet").option("path", f"{folder}/output").partitionBy(*partition_by)
     return _start(rows.sparkSession, writer, folder, every)
 
@@ -70,27 +70,50 @@ def start_upserting(
     folder: str,
     table: KeyedTable,
     *,
-    changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Upsert into ``table`` the ``changes`` that each batch brings; by default, the rows of an updated aggregation."""
+    """Upsert each batch of new or updated rows into ``table``: as it is, or else ``merge(stored rows, batch)``."""
 
-    def apply(batch: DataFrame, label: str) -> None:
-        if table.has_applied(label):
-            # The job stopped between the upsert and its checkpoint. The batch still has to run, to save its state.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changes(batch), label)
+    def upsert(batch: DataFrame, label: str) -> None:
+        table.upsert(batch if merge is None else merge(table.read(), batch), label)
 
-    return start_for_each_batch(rows, folder, apply, every=every)
+    return start_for_each_batch(rows, folder, upsert, is_done=table.has_applied, every=every)
 
 
 def start_for_each_batch(
-    rows: DataFrame, folder: str, handle: Callable[[DataFrame, str], None], *, every: timedelta | None = None
+    rows: DataFrame,
+    folder: str,
+    handle: Callable[[DataFrame, str], None],
+    *,
+    is_done: Callable[[str], bool],
+    every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Pass each batch of new or updated rows to ``handle``, with a label that is the same if the batch is run again."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
-    return _start(rows.sparkSession, writer, folder, every)
+    """Pass each batch of new or updated rows to ``handle``, with a label that is the same if the batch is run again.
+
+    A batch is passed over if ``is_done`` says that its label has been handled.
+    """
+
+    def run(batch: DataFrame, number: int) -> None:
+        label = f"batch-{number}"
+        if is_done(label):
+            # The job stopped before its checkpoint. The batch still has to run again, for Spark to save its state.
+            _run(batch)
+        else:
+            handle(batch, label)
+
+    return _start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(run), folder, every)
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[None]:
+    """Run a batch once and in full, and keep it for a handler that reads it several times."""
+    batch.persist()
+    try:
+        _run(batch)
+        yield
+    finally:
+        batch.unpersist()
 
 
 def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
@@ -104,6 +127,10 @@ def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def _run(batch: DataFrame) -> None:
+    batch.write.format("noop").mode("append").save()
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: timedelta | None) -> StreamingQuery:
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
     with _default_settings(spark):

@@ -2,16 +2,15 @@
 
 from collections.abc import Iterable
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textgate.functions.timeslots import MINUTE, microseconds, slot_number
+from textgate.operators.hot_groups import salt
 from textgate.operators.request_log import is_rejected
 from textgate.storage.keyed_table import KeyedTable
-from textgate.storage.scratch import materialize
 from textgate.streaming.runtime import first_arrivals, start_upserting
 
 # A user is listed on reaching this many rejections.
@@ -38,24 +37,19 @@ def start_strikes(
 ) -> StreamingQuery:
     """Keep each user's number of rejections and the earliest few, which is enough for a late one to be put in place."""
     table = _strikes_table(requests.sparkSession, folder)
-    changes = partial(_changed_users, table)
-    return start_upserting(_rejections(requests, words, horizon), folder, table, changes=changes, every=every)
-
-
-def _changed_users(table: KeyedTable, batch: DataFrame) -> DataFrame:
-    earliest = F.array(F.struct("received_at", "request_id")).alias("earliest")
-    new = materialize(batch.select("user_id", F.lit(1).alias("strikes"), earliest))
-    merged = table.read().join(new.select("user_id").distinct(), "user_id", "left_semi").unionByName(new)
-    # Spark applies the limit on the place in every task before it shuffles, so a busy user overloads none.
-    place = F.row_number().over(Window.partitionBy("user_id").orderBy("strike"))
-    firsts = (
-        merged.select("user_id", F.explode("earliest").alias("strike"))
-        .withColumn("place", place)
-        .where(F.col("place") <= STRIKES)
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("strike")).alias("earliest"))
-    )
-    return merged.groupBy("user_id").agg(F.sum("strikes").alias("strikes")).join(firsts, "user_id")
+    return start_upserting(_rejections(requests, words, horizon), folder, table, merge=_changed_users, every=every)
+
+
+def _changed_users(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Sum up the batch in salted parts, so that a busy user overloads no task, and add what is stored."""
+    combined = [
+        F.sum("strikes").alias("strikes"),
+        F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, STRIKES).alias("earliest"),
+    ]
+    strikes = batch.withColumns({"strikes": F.lit(1), "earliest": F.array(F.struct("received_at", "request_id"))})
+    parts = strikes.groupBy("user_id", salt("request_id").alias("part")).agg(*combined)
+    merged = stored.unionByName(parts, allowMissingColumns=True).groupBy("user_id")
+    return merged.agg(*combined, F.count("part").alias("new_parts")).where("new_parts > 0")
 
 
 def read_listed_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +82,11 @@ def start_bursts(
     slots = (
         _rejections(requests, words, horizon)
         .groupBy("user_id", slot_number("received_at", BURST_GAP).alias("slot"))
-        .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"), F.count("*").alias("rejected"))
+        .agg(
+            F.min("received_at").alias("first_at"),
+            F.max("received_at").alias("last_at"),
+            F.count("*").alias("rejected"),
+        )
     )
     return start_upserting(slots, folder, _slots_table(requests.sparkSession, folder), every=every)
 
@@ -101,7 +99,11 @@ def read_bursts(spark: SparkSession, folder: str, *, at_least: int = 2) -> DataF
     return (
         slots.withColumn("burst", F.count_if("opens").over(in_time))
         .groupBy("user_id", "burst")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("rejected").alias("rejected"))
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("rejected").alias("rejected"),
+        )
         .where(F.col("rejected") >= at_least)
         .drop("burst")
     )

@@ -46,7 +46,11 @@ def test_strings_are_matched_alone_and_only_a_null_array_gives_null(spark, strat
 
 
 @pytest.mark.parametrize("case_sensitive", [False, True])
-@pytest.mark.parametrize(("strategy", "padding"), [("native", 0), ("automaton", 0), ("automaton", SIEVE_LIMIT)])
+@pytest.mark.parametrize(
+    ("strategy", "padding"),
+    [("native", 0), ("automaton", 0), ("automaton", SIEVE_LIMIT // 2), ("automaton", SIEVE_LIMIT)],
+    ids=["native", "one sieve", "several sieves", "no sieve"],
+)
 def test_every_expression_agrees_with_plain_python(spark, strategy, padding, case_sensitive):
     chance = random.Random(7)
     words = ["".join(chance.choices(ALPHABET, k=chance.randint(2, 3))) for _ in range(40)]
@@ -123,10 +127,11 @@ def test_sieve_never_clears_a_text_that_holds_a_pattern(text, data):
     lowered = text.lower()
     start = data.draw(st.integers(0, len(lowered) - 1))
     pattern = lowered[start : data.draw(st.integers(start + 1, len(lowered)))]
-    assert pc.match_substring_regex(pa.array([text]), build_sieve([pattern], case_sensitive=False))[0].as_py()
+    (sieve,) = build_sieve([pattern], case_sensitive=False)
+    assert pc.match_substring_regex(pa.array([text]), sieve)[0].as_py()
 
 
 def test_sieve_knows_every_capital_letter():
     capitals = [char for char in map(chr, range(sys.maxunicode + 1)) if char.lower() != char]
-    sieve = build_sieve([char.lower() for char in capitals], case_sensitive=False)
+    (sieve,) = build_sieve([char.lower() for char in capitals], case_sensitive=False)
     assert pc.all(pc.match_substring_regex(pa.array(capitals), sieve)).as_py()

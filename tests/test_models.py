@@ -105,7 +105,7 @@ def test_planted_campaigns_come_out_as_themes(spark):
     log = [request(number, text(*chance.sample(campaigns[number % 3], 3))) for number in range(150)]
     log += [request(number, text()) for number in range(150, 900)] + [request(900, args="{"), log[0]]
     listed = [word for campaign in campaigns for word in campaign[:2]]
-    *themed, unreadable = rows(quarantine_themes(table(spark, "prompt_requests", log), listed, themes=3))
+    *themed, unreadable = rows(quarantine_themes(table(spark, "prompt_requests", log), listed))
 
     assert unreadable == (900, NO_THEME, 1, [])
     assert [request_id for request_id, *_ in themed] == list(range(150))

@@ -1,6 +1,7 @@
 """Small array expressions that Spark has no single function for."""
 
 import json
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column
@@ -12,6 +13,11 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` bound to a variable. Inside a lambda it would be computed again for every item."""
+    return F.transform(F.array(value), use)[0]
+
+
 def no_strings() -> Column:
     """The empty ``array<string>``."""
     return F.array().cast("array<string>")

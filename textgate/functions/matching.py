@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from textgate.functions.arrays import constant
+from textgate.functions.arrays import computed_once, constant
 from textgate.functions.scanner import Scanner
 from textgate.functions.sieve import build_sieve
 
@@ -32,8 +32,7 @@ class WordListError(ValueError):
 
 def contains_any(text: Column, words: Column) -> Column:
     """Whether ``text`` contains one of an array of ``words`` exactly as given, by built-in functions. Never null."""
-    # The one-item array binds the text to a variable, so that it is computed once and not once per word.
-    hit = F.exists(F.array(text), lambda bound: F.exists(words, lambda word: bound.contains(word)))
+    hit = computed_once(text, lambda bound: F.exists(words, lambda word: bound.contains(word)))
     return F.coalesce(hit, F.lit(False))
 
 

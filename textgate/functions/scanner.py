@@ -1,12 +1,13 @@
 """Multi-pattern search over Arrow batches: the one step of screening that Spark has no function for.
 
-Most text is clean, so a batch first goes through a *sieve*, a single regular expression that Arrow runs as a DFA
+Most text is clean, so a batch first goes through a *sieve*, a regular expression or three that Arrow runs as DFAs
 without copying or lowercasing anything. Only the strings that it holds back become Python objects, and those are
 decided by an Aho-Corasick automaton (Aho and Corasick, CACM 1975).
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import SparkSession
 class Scanner:
     """Searches Arrow arrays for labelled patterns. The automaton is built once and broadcast."""
 
-    def __init__(self, labels_by_pattern: Mapping[str, tuple], case_sensitive: bool, sieve: str | None):
+    def __init__(self, labels_by_pattern: Mapping[str, tuple], case_sensitive: bool, sieve: list[str] | None):
         automaton = ahocorasick.Automaton()
         for pattern, labels in labels_by_pattern.items():
             automaton.add_word(pattern, (len(pattern), labels))
@@ -76,8 +77,8 @@ class Scanner:
 
     def _suspects(self, texts: pa.Array) -> Iterator[tuple[int, str]]:
         """The place and comparable form of each text that the sieve cannot clear."""
-        held_back = pc.match_substring_regex(texts, self._sieve) if self._sieve else texts.is_valid()
-        places = pc.indices_nonzero(held_back)
+        matches = [pc.match_substring_regex(texts, expression) for expression in self._sieve or ()]
+        places = pc.indices_nonzero(reduce(pc.or_, matches) if matches else texts.is_valid())
         raw = texts.take(places).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         decoded = (text.decode("utf-8", "replace") for text in raw)
         return zip(places.to_numpy().tolist(), decoded if self._case_sensitive else map(str.lower, decoded))

@@ -1,11 +1,15 @@
-"""The regular expression that clears most text before the automaton sees it."""
+"""The regular expressions that clear most text before the automaton sees it."""
 
+import math
 from collections import defaultdict
 from collections.abc import Collection
 from functools import cache
 
-# Beyond this many pattern characters the sieve outgrows the DFA's state cache and the automaton alone is faster.
-SIEVE_LIMIT = 20_000
+# An expression of more pattern characters than this would outgrow the DFA's state cache, so a long list gets several.
+_EXPRESSION_LIMIT = 20_000
+
+# Each expression is a pass over the text. Beyond this many characters in all, the automaton alone is faster.
+SIEVE_LIMIT = 3 * _EXPRESSION_LIMIT
 
 # The sieve looks for at most this many characters of a pattern, which are rare enough. The automaton checks them all.
 _OPENING = 16
@@ -16,17 +20,23 @@ _CASED_PLANES = range(0x20000)
 _NO_CHARACTER = r"[^\x00-\x{10ffff}]"
 
 
-def build_sieve(patterns: Collection[str], case_sensitive: bool) -> str | None:
-    """An RE2 expression that matches every text holding a pattern and hardly any other; none for too long a list.
+def build_sieve(patterns: Collection[str], case_sensitive: bool) -> list[str] | None:
+    """RE2 expressions that together match every text holding a pattern and hardly any other, if the list allows.
 
-    Unless case matters the patterns are lowercase, and the expression matches text that has not been lowercased.
+    Unless case matters the patterns are lowercase, and the expressions match text that has not been lowercased.
     """
     if not patterns:
-        return _NO_CHARACTER
-    openings = {pattern[:_OPENING] for pattern in patterns}
-    if sum(map(len, openings)) > SIEVE_LIMIT:
+        return [_NO_CHARACTER]
+    openings = sorted({pattern[:_OPENING] for pattern in patterns})
+    size = sum(map(len, openings))
+    if size > SIEVE_LIMIT:
         return None
-    branches = ["".join(_character_class(char, case_sensitive) for char in opening) for opening in sorted(openings)]
+    each = math.ceil(len(openings) / math.ceil(size / _EXPRESSION_LIMIT))
+    return [_any_of(openings[start : start + each], case_sensitive) for start in range(0, len(openings), each)]
+
+
+def _any_of(openings: list[str], case_sensitive: bool) -> str:
+    branches = ["".join(_character_class(char, case_sensitive) for char in opening) for opening in openings]
     # İ lowercases to two characters, which no character class can stand for: hold back every text that has it.
     return "|".join(branches if case_sensitive else [*branches, "İ"])
 

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textgate.analysis.latency import BASELINE, combination_statistics, matcher_comparison
@@ -14,10 +14,8 @@ log = logging.getLogger(__name__)
 
 def summarize_timings(timings: DataFrame, output: str) -> tuple[DataFrame, float]:
     """Write each combination's statistics to ``<output>/combinations``; return them and the unrounded grand total."""
-    tally = Observation()
-    statistics = combination_statistics(timings).observe(tally, F.sum("exact_total_us").alias("total_us"))
-    written = publish(statistics, f"{output}/combinations")
-    total_us = tally.get["total_us"] or 0.0
+    written = publish(combination_statistics(timings), f"{output}/combinations")
+    total_us = written.agg(F.sum("exact_total_us")).first()[0] or 0.0
     log.info("all timed calls together took %r microseconds", total_us)
     return written, total_us
 

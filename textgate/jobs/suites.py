@@ -2,8 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from textgate.analysis.suites import SUITE_BEHAVIOURS, suite_results, suite_verdicts
 from textgate.sources.suites import parse_suites, suite_patterns
@@ -15,12 +14,10 @@ log = logging.getLogger(__name__)
 
 def check_suites(files: DataFrame, output: str) -> DataFrame:
     """Parse every file once, and write the path, text and status of the unusable ones to ``<output>/quarantine``."""
-    tally = Observation()
-    is_invalid = F.col("status") != "ok"
-    suites = materialize(parse_suites(files).observe(tally, F.count_if(is_invalid).alias("invalid")))
-    publish(suites.where(is_invalid).select("suite_id", "file_path", "file_text", "status"), f"{output}/quarantine")
-    if tally.get["invalid"]:
-        log.warning("%d suite files cannot be used; see %s/quarantine", tally.get["invalid"], output)
+    suites = materialize(parse_suites(files))
+    unusable = suites.where("status != 'ok'").select("suite_id", "file_path", "file_text", "status")
+    if count := publish(unusable, f"{output}/quarantine").count():
+        log.warning("%d suite files cannot be used; see %s/quarantine", count, output)
     return suites
 
 

@@ -1,85 +1,133 @@
-"""Grouping the quarantine into themes, so that a whole campaign can be handled at once."""
+"""Grouping the quarantine into themes, so that a whole campaign can be handled at once.
+
+The words are grouped first, and the requests follow them. Each word of the quarantined requests is given to the
+listed word that it goes with best. Everyday words go with none and drop out. A listed word is then linked to at most
+one commoner listed word, with which it occurs or shares companions. The links form trees, and each tree is a theme,
+so the number of themes comes from the data and nothing depends on a random start.
+"""
 
 from collections.abc import Iterable
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textgate.functions.arrays import is_filled, no_strings
+from textgate.functions.arrays import constant, no_strings
 from textgate.functions.matching import Matcher
 from textgate.functions.tokens import distinct_tokens
-from textgate.models import naive_bayes
-from textgate.operators.request_log import drop_copies, request_strings
+from textgate.operators.components import connected_components
+from textgate.operators.request_log import drop_copies, is_rejected, request_strings
 from textgate.storage.scratch import materialize
 
-# The theme of the requests that have no telling word at all.
+# The theme of the unreadable payloads in which no listed word shows.
 NO_THEME = 0
 
-# A word is telling if it raises the log-odds of rejection by at least this much.
-_TELLING_WEIGHT = 0.9
+# A word goes with a listed word if they share this many requests, and this share of the word's own,
+_MIN_TOGETHER = 3
+_MIN_SHARE = 0.2
+# if it is this many times as common with the listed word as without, and that is this many standard errors from chance.
+_MIN_RATIO = 3
+_MIN_Z = 4
 
-_HASHED_DIMENSIONS = 1 << 14
+# A long request has all sorts of words together, so beyond this many different ones it counts for proportionally less.
+_FULL_WEIGHT_TERMS = 50
 
 
-def quarantine_themes(
-    requests: DataFrame, words: Iterable[str], *, themes: int = 20, typical: int = 8, seed: int = 1
-) -> DataFrame:
-    """Each rejected request with its ``theme``, the ``theme_size`` and the theme's ``typical_words``, best first.
+def quarantine_themes(requests: DataFrame, words: Iterable[str], *, typical: int = 8) -> DataFrame:
+    """Each rejected request with its ``theme``, the ``theme_size`` and the theme's ``typical_words``, commonest first.
 
-    Everyday words would group requests by language or length, so only the listed words and those that tell rejected
-    from accepted traffic are kept. The requests are then clustered on these by spherical k-means into at most
-    ``themes`` themes, numbered from 1. An unreadable payload is described by its raw text.
+    Of the themes of its listed words, a request takes the one to which most of all its words belong. An unreadable
+    request is judged by its raw text. A theme's number is the place in the list, from 1, of its first listed word.
     """
-    described = materialize(_telling_words(requests, words))
-    assigned = materialize(_assign(described, themes, seed))
-    # There is at most one summary for each theme asked for.
-    return assigned.join(F.broadcast(_summaries(assigned, typical)), "theme").select(
-        "request_id", "theme", "theme_size", "typical_words"
+    patterns = Matcher(words).patterns
+    quarantine = materialize(_quarantine(requests, patterns))
+    assigned = materialize(_assign(quarantine, _themed_terms(quarantine, patterns)))
+    sizes = assigned.groupBy("theme").agg(F.count("*").alias("theme_size"))
+    summaries = sizes.join(_typical_words(assigned, typical), "theme", "left")
+    # There is at most one theme for each listed word.
+    return assigned.join(F.broadcast(summaries), "theme").select(
+        "request_id", "theme", "theme_size", F.coalesce("typical_words", no_strings()).alias("typical_words")
     )
 
 
-def _telling_words(requests: DataFrame, words: Iterable[str]) -> DataFrame:
-    """``(request_id, terms)`` for each rejected request."""
-    parsed = drop_copies(requests.select("request_id", "args")).withColumn("strings", request_strings())
-    text = F.coalesce("strings", F.array("args"))
-    examples = materialize(
-        parsed.withColumn("found", Matcher(words).words_in(text)).select(
-            "request_id",
-            "found",
-            (F.isnull("strings") | is_filled("found")).alias("label"),
-            distinct_tokens(text).alias("features"),
-        )
+def _quarantine(requests: DataFrame, patterns: list[str]) -> DataFrame:
+    """Each rejected request with the listed words ``found`` in it, and its ``terms``: those and all its other words."""
+    rejected = drop_copies(requests.select("request_id", "args", is_rejected(patterns)).where("rejected"))
+    texts = rejected.withColumn("texts", F.coalesce(request_strings(), F.array("args")))
+    found = texts.withColumn("found", Matcher(patterns).words_in(F.col("texts")))
+    return found.select("request_id", "found", F.array_union("found", distinct_tokens("texts")).alias("terms"))
+
+
+def _themed_terms(quarantine: DataFrame, patterns: list[str]) -> DataFrame:
+    """``(term, uses, is_listed, theme)`` for the listed words and the terms that go with one."""
+    weight = (_FULL_WEIGHT_TERMS / F.greatest(F.size("terms"), F.lit(_FULL_WEIGHT_TERMS))).cast("decimal(7,6)")
+    total = float(quarantine.agg(F.sum(weight)).first()[0] or 0)
+    terms = quarantine.select("found", weight.alias("weight"), F.explode("terms").alias("term"))
+    is_listed = F.bool_or(F.array_contains("found", F.col("term")))
+    counts = materialize(terms.groupBy("term").agg(F.sum("weight").alias("uses"), is_listed.alias("is_listed")))
+
+    # As a struct, a listed word sorts by how common it is and carries its place in the list.
+    place = F.array_position(constant(patterns, "array<string>"), F.col("term")).alias("place")
+    listed = counts.where("is_listed").select("term", F.struct("uses", place).alias("word"))
+    pairs = materialize(_associations(terms, counts, listed, total))
+    companions = pairs.where("not is_listed").groupBy("term").agg(F.max(F.struct("z", "word"))["word"].alias("word"))
+    owners = companions.unionByName(listed).withColumnRenamed("word", "owner")
+
+    roots = connected_components(_word_links(pairs.join(owners, "term")))
+    themed = owners.withColumn("node", F.col("owner.place")).join(roots, "node", "left").join(counts, "term")
+    return themed.select("term", "uses", "is_listed", F.coalesce("root", "node").cast("int").alias("theme"))
+
+
+def _associations(terms: DataFrame, counts: DataFrame, listed: DataFrame, total: float) -> DataFrame:
+    """``(term, is_listed, word, together, z)`` for each term and listed word that it goes with."""
+    pairs = terms.withColumn("hit", F.explode("found")).where("term != hit")
+    together, uses, word_uses = (F.col(name).cast("double") for name in ("together", "uses", "word.uses"))
+    spread = F.sqrt(uses * (total - uses) * word_uses * (total - word_uses))
+    is_commoner_with = together * (total - word_uses) >= _MIN_RATIO * (uses - together) * word_uses
+    return (
+        pairs.groupBy("term", "hit")
+        .agg(F.sum("weight").alias("together"))
+        .where(together >= _MIN_TOGETHER)
+        .join(listed.withColumnRenamed("term", "hit"), "hit")
+        .join(counts, "term")
+        .withColumn("z", F.try_divide(together * total - uses * word_uses, spread) * total**0.5)
+        .where((together >= _MIN_SHARE * uses) & is_commoner_with & (F.col("z") >= _MIN_Z))
+        .select("term", "is_listed", "word", "together", "z")
     )
-    telling = naive_bayes.train(examples).where(F.col("weight") >= _TELLING_WEIGHT)
+
+
+def _word_links(owned_pairs: DataFrame) -> DataFrame:
+    """Link each listed word to the commoner one with which it shares the most company, if that is enough."""
+    rarer, commoner = F.least("word", "owner").alias("rarer"), F.greatest("word", "owner").alias("commoner")
     return (
-        examples.where("label")
-        .select("request_id", "found", F.explode_outer("features").alias("feature"))
-        .join(telling, "feature", "left")
-        .groupBy("request_id", "found")
-        .agg(F.collect_list(F.when(F.col("weight").isNotNull(), F.col("feature"))).alias("telling"))
-        .select("request_id", F.array_union("found", "telling").alias("terms"))
+        owned_pairs.where("word != owner")
+        .groupBy(rarer, commoner)
+        .agg(F.sum("together").alias("together"))
+        .where(F.col("together") >= _MIN_SHARE * F.col("rarer.uses"))
+        .groupBy(F.col("rarer.place").alias("node"))
+        .agg(F.max_by("commoner.place", F.struct("together", "commoner")).alias("parent"))
     )
 
 
-def _assign(described: DataFrame, themes: int, seed: int) -> DataFrame:
-    themeless = described.where(~is_filled("terms")).withColumn("theme", F.lit(NO_THEME))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_DIMENSIONS, binary=True)
-    vectors = hashing.transform(described.where(is_filled("terms")))
-    if vectors.isEmpty():
-        return themeless
-    clustered = KMeans(k=themes, distanceMeasure="cosine", seed=seed).fit(vectors).transform(vectors)
-    return clustered.select("request_id", "terms", (F.col("prediction") + 1).alias("theme")).unionByName(themeless)
+def _assign(quarantine: DataFrame, themed_terms: DataFrame) -> DataFrame:
+    """``(request_id, terms, theme)``. Between equally supported themes, that of the commoner word wins."""
+    votes = (
+        quarantine.select("request_id", F.explode("terms").alias("term"))
+        .join(themed_terms, "term")
+        .groupBy("request_id", "theme")
+        .agg(F.bool_or("is_listed").alias("is_own"), F.struct(F.count("*"), F.max("uses"), "theme").alias("support"))
+    )
+    chosen = votes.where("is_own").groupBy("request_id").agg(F.max_by("theme", "support").alias("theme"))
+    return quarantine.select("request_id", "terms").join(chosen, "request_id", "left").fillna({"theme": NO_THEME})
 
 
-def _summaries(assigned: DataFrame, typical: int) -> DataFrame:
-    """A word is typical of a theme if many of the theme's requests have it and few others do."""
+def _typical_words(assigned: DataFrame, typical: int) -> DataFrame:
+    """For each theme, the commonest of the words that occur mostly in its requests, stray ones left out."""
     uses = assigned.select("theme", F.explode("terms").alias("term")).groupBy("theme", "term").count()
-    typicality = F.col("count") ** 2 / F.sum("count").over(Window.partitionBy("term"))
-    place = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("typicality"), "term"))
-    best = uses.withColumn("typicality", typicality).withColumn("place", place).where(F.col("place") <= typical)
+    own = uses.withColumn("everywhere", F.sum("count").over(Window.partitionBy("term"))).where("2 * count > everywhere")
+    place = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("count"), "term"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
-    sizes = assigned.groupBy("theme").agg(F.count("*").alias("theme_size"))
-    named = sizes.join(best.groupBy("theme").agg(in_order.alias("typical_words")), "theme", "left")
-    return named.withColumn("typical_words", F.coalesce("typical_words", no_strings()))
+    commonest = own.withColumn("place", place).where(F.col("place") <= typical)
+    top = F.max("count").over(Window.partitionBy("theme"))
+    is_stray = (F.col("count") < top) & ((F.col("count") == 1) | (F.col("count") * 20 < top))
+    telling = commonest.withColumn("is_stray", is_stray).where("not is_stray")
+    return telling.groupBy("theme").agg(in_order.alias("typical_words"))

@@ -91,12 +91,8 @@ def with_blocked_arguments(
     hits = matcher.each_hit(F.col("_arguments.strings"))
     if exact:
         hits = F.zip_with(hits, matcher.each_hit(F.col("_arguments.members"), whole=True), lambda a, b: a | b)
-    return (
-        requests.withColumn("_arguments", arguments)
-        .withColumn("_hits", hits)
-        .withColumn("blocked_arguments", F.filter("_arguments.name", lambda _, place: F.col("_hits")[place]))
-        .drop("_arguments", "_hits")
-    )
+    names = F.array_compact(F.zip_with("_arguments.name", hits, lambda name, hit: F.when(hit, name)))
+    return requests.withColumn("_arguments", arguments).withColumn("blocked_arguments", names).drop("_arguments")
 
 
 def payload_strings(requests: DataFrame, payload: str) -> Column:

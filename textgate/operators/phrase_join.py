@@ -21,6 +21,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textgate.functions.arrays import computed_once
 from textgate.functions.matching import BROADCAST_LIMIT, Matcher
 from textgate.functions.traversal import column_strings
 from textgate.operators.bloom import BloomFilter
@@ -125,10 +126,13 @@ def _chunks(texts: DataFrame, keys: Sequence[str], step: int, overlap: int) -> D
     """Each record's lowercased strings as numbered chunks that start ``step`` bytes apart."""
     # The byte FF never occurs in UTF-8, so no phrase can match across the joint between two strings.
     joined = F.expr("concat_ws(cast(x'FF' as string), transform(_strings, text -> lower(text)))")
-    texts = texts.select(*keys, joined.cast("binary").alias("_text"))
-    starts = F.sequence(F.lit(1), F.greatest(F.octet_length("_text"), F.lit(1)), F.lit(step))
-    pieces = F.transform(starts, lambda start: F.substring("_text", start, F.lit(step + overlap)))
-    return texts.select(*keys, F.explode(pieces).alias("_bytes")).withColumn("_chunk", F.monotonically_increasing_id())
+
+    def pieces(text: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.octet_length(text), F.lit(1)), F.lit(step))
+        return F.transform(starts, lambda start: F.substring(text, start, F.lit(step + overlap)))
+
+    chunks = texts.select(*keys, F.explode(computed_once(joined.cast("binary"), pieces)).alias("_bytes"))
+    return chunks.withColumn("_chunk", F.monotonically_increasing_id())
 
 
 def _probes(chunks: DataFrame, gauges: Sequence[tuple[int, int]]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from textgate.sources.tables import read_table
 from textgate.storage import folders
 from textgate.storage.scratch import scratch_folder
-from textgate.streaming.runtime import await_all, read_arrivals
+from textgate.streaming.runtime import await_all, read_arrivals, session_defaults
 
 DELIVERIES = 3
 
@@ -53,7 +53,10 @@ def replay(
     deliveries: Sequence[int] = range(DELIVERIES),
 ) -> None:
     """After each delivery, ``start`` the job and let it catch up and stop. Every run but the first is a restart."""
-    for number in deliveries:
-        for feed in feeds:
-            feed.deliver(number)
-        await_all(start())
+    spark = feeds[0].stream.sparkSession
+    # Partitions that hold state are never coalesced, so unless the session says otherwise there is one for each core.
+    with session_defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+        for number in deliveries:
+            for feed in feeds:
+                feed.deliver(number)
+            await_all(start())

@@ -1,6 +1,6 @@
 """What the streaming jobs share: the source, removing copies, and exactly-once sinks."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -133,16 +133,16 @@ def _run(batch: DataFrame) -> None:
 
 def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: timedelta | None) -> StreamingQuery:
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
-    with _default_settings(spark):
+    with session_defaults(spark, _DEFAULT_SETTINGS):
         return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 
 @contextmanager
-def _default_settings(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so the session can then have its own back."""
-    unset = [name for name in _DEFAULT_SETTINGS if spark.conf.get(name, None) is None]
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For a while, give values to the settings that the session leaves unset. A stream started meanwhile keeps them."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _DEFAULT_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

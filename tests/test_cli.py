@@ -3,7 +3,7 @@ import json
 import pytest
 
 from tests.support import START, request, rows, table
-from textgate.cli import BAD_WORD_LIST, SUITE_FAILED, main
+from textgate.cli import BAD_CONFIGURATION, SUITE_FAILED, main
 from textgate.jobs.verdict_store import VerdictStore
 from textgate.sources.suites import read_suite_files
 from textgate.storage.outputs import read_output
@@ -54,10 +54,15 @@ def test_gate(spark, log, lists, output, behaviour, verdict):
 
 
 def test_a_missing_list_fails_before_the_requests_are_read(spark, lists, output, capsys):
-    assert run("gate", input="no/such/log", lists=lists, list="absent", output=output) == BAD_WORD_LIST
+    assert run("gate", input="no/such/log", lists=lists, list="absent", output=output) == BAD_CONFIGURATION
     assert "'absent' is missing" in capsys.readouterr().err
 
 
+def test_an_incomplete_configuration_is_named(spark, log, lists, output, capsys):
+    assert run("gate-policies", input=log, config=lists, output=output) == BAD_CONFIGURATION
+    assert "'plugins' is missing" in capsys.readouterr().err
+
+
 def test_gate_files_accounts_for_every_line(spark, tmp_path, lists, output):
     # Made-up request lines, some of them deliberately corrupted.
     outcomes = [

@@ -63,7 +63,7 @@ def test_permissive_policies_flag_and_disabled_ones_do_nothing(spark):
 
 
 def test_a_request_must_meet_one_condition_in_full(spark):
-    conditions = [{"tenant_id": ["t1"], "prompt_id": ["p1"]}, {"server_id": ["s"]}]
+    conditions = [{"tenant_id": ["t1"], "prompt_id": ["p1"]}, {"server_id": ["s"], "tenant_id": []}]
     policy = Policy(1, "scoped", ["fine"], conditions=conditions)
     log = [
         request(1),
@@ -90,6 +90,8 @@ def test_typed_payloads_can_be_scoped_by_any_column(spark):
 def test_faulty_policies_are_refused(spark):
     with pytest.raises(ValueError, match="unknown mode"):
         Policy(1, "a", [], mode="Enforce")
+    with pytest.raises(ValueError, match="one string"):
+        Policy(1, "a", [], conditions=[{"tenant_id": "t1"}])
     with pytest.raises(ValueError, match="same policy_id"):
         PolicySet([Policy(1, "a", []), Policy(1, "b", [])])
 

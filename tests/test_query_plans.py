@@ -58,6 +58,10 @@ def test_a_flat_screen_reads_only_the_top_level_strings(spark, supplied_data):
     assert "ReadSchema: struct<chat_id:bigint,args:struct<user_text:string,system_text:string>>" in plan
 
 
+def test_strata_are_cut_down_before_they_are_shuffled(plan_of):
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of("review_sample"))
+
+
 @pytest.mark.parametrize("name", ["unprotected_traffic", "check_policies"])
 def test_scope_reports_never_read_a_payload(plan_of, name):
     assert "args" not in plan_of(name)

@@ -1,3 +1,4 @@
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -66,6 +67,18 @@ def test_a_restart_with_a_new_list_judges_only_new_requests(spark, inbox, folder
     assert {path.name for path in Path(folder).glob("output/verdict=*")} == {"verdict=accepted", "verdict=rejected"}
 
 
+def test_a_file_that_turns_up_months_after_it_was_written_is_still_read(spark, tmp_path, inbox, folder):
+    inbox.add(request(1))
+    await_all(gates.start_gate(inbox.stream, "main", WORDS, folder))
+    seen = set(tmp_path.glob("prompt_requests/*.parquet"))
+    inbox.add(request(2))
+    for path in set(tmp_path.glob("prompt_requests/*.parquet")) - seen:
+        long_ago = path.stat().st_mtime - (90 * DAY).total_seconds()
+        os.utime(path, (long_ago, long_ago))
+    await_all(gates.start_gate(inbox.stream, "main", WORDS, folder))
+    assert rows(gates.read_gate(spark, folder), "request_id") == [(1,), (2,)]
+
+
 def test_a_job_can_keep_running_and_leaves_the_session_settings_alone(spark, inbox, folder):
     before = spark.conf.getAll
     query = gates.start_gate(inbox.stream, "main", WORDS, folder, horizon=DAY, every=timedelta(seconds=0.1))

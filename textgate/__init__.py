@@ -4,7 +4,8 @@ import sys
 
 from pyspark import cloudpickle
 
-from textgate.functions.matching import ListMatcher, Matcher, WordListError
+from textgate.errors import ConfigurationError, WordListError
+from textgate.functions.matching import ListMatcher, Matcher
 from textgate.operators.gate import Behaviour, gate, with_blocked_arguments
 from textgate.operators.phrase_join import phrase_hits, screen_join
 from textgate.operators.policies import Policy, PolicySet, apply_policies
@@ -12,6 +13,7 @@ from textgate.operators.screen import flag, flag_json, keep_blocked, keep_clean,
 
 __all__ = [
     "Behaviour",
+    "ConfigurationError",
     "ListMatcher",
     "Matcher",
     "Policy",

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from textgate.functions.matching import Matcher
 from textgate.operators.gate import verdict_name
 from textgate.operators.request_log import request_strings
-from textgate.sources.tables import collect_configuration, local_table
+from textgate.sources.tables import collect_configuration
 from textgate.sources.word_lists import is_usable, listed_patterns
+from textgate.storage.scratch import materialize
 
 
 def starting_states(word_lists: DataFrame) -> DataFrame:
@@ -49,19 +50,16 @@ def verdicts_as_of(requests: DataFrame, periods: DataFrame, list_name: str) -> D
 
     The log is screened once for every word that was ever in force, and each hit is then checked against its periods.
     """
-    history = periods.where(F.col("list_name") == list_name).select("word", "valid_from", "valid_to")
-    bounds = F.unix_micros("valid_from").alias("start"), F.unix_micros("valid_to").alias("end")
-    in_micros = history.select("word", *bounds)
-    rows = collect_configuration(in_micros, f"the periods of list {list_name!r}")
-    known_periods = F.broadcast(local_table(requests.sparkSession, rows, in_micros.schema))
-
-    found = Matcher(row.word for row in rows).words_in(request_strings())
-    judged = requests.select("request_id", F.unix_micros("received_at").alias("at"), found.alias("words"))
+    history = materialize(periods.where(F.col("list_name") == list_name).select("word", "valid_from", "valid_to"))
+    ever_listed = collect_configuration(history.select("word").distinct(), f"the words of list {list_name!r}")
+    found = Matcher(row.word for row in ever_listed).words_in(request_strings())
+    judged = requests.select("request_id", "received_at", found.alias("words"))
     hits = judged.withColumn("unreadable", F.isnull("words")).withColumn("hit", F.explode_outer("words"))
-    at, start, end = F.col("at"), F.col("start"), F.col("end")
+
+    at, start, end = F.col("received_at"), F.col("valid_from"), F.col("valid_to")
     was_in_force = (F.col("hit") == F.col("word")) & (start.isNull() | (start <= at)) & (end.isNull() | (at < end))
     return (
-        hits.join(known_periods, was_in_force, "left")
+        hits.join(history, was_in_force, "left")
         .groupBy("request_id")
         .agg(verdict_name(F.bool_or(F.col("unreadable") | F.col("word").isNotNull())).alias("verdict"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textgate.functions.arrays import array_sum
-from textgate.functions.matching import contains_any
+from textgate.functions.matching import hit_by_own_list
 from textgate.sources.suites import suite_sizes, valid_suites
 
 EXACT_CASE = "exact_case"
@@ -18,31 +18,28 @@ BLOCK_SAMPLES = 16
 def suite_verdicts(suites: DataFrame, *behaviours: str) -> DataFrame:
     """The expected and the actual verdict for each list and sample of each valid suite, under each behaviour.
 
-    Every suite brings its own words and has only a few texts, so an automaton would cost more to build than it saves
-    and the words are looked for one by one.
+    Each list is compiled once per block of samples, so the cost is that of the words plus the text, not their product.
     """
     numbered_blocks = F.posexplode(_blocks("samples")).alias("block", "samples")
     blocks = valid_suites(suites).select("suite_id", "lists", numbered_blocks)
     lists = blocks.repartition("suite_id", "block").select("*", F.posexplode("lists").alias("list_pos", "list"))
-    lists = lists.withColumn("patterns", F.transform("list.words", F.lower))
-    trials = lists.select("*", F.posexplode("samples").alias("place", "sample"))
-    trials = trials.withColumn("behaviour", F.explode(F.lit(list(behaviours))))
+    hits = [hit_by_own_list("list.words", "samples.text", case_sensitive=name == EXACT_CASE) for name in behaviours]
+    judged = lists.withColumn("hits", F.map_from_arrays(F.lit(list(behaviours)), F.array(*hits)))
+    runs = judged.select("*", F.col("list.name").alias("list_name"), F.explode("hits").alias("behaviour", "blocked"))
 
-    is_exact = F.col("behaviour") == EXACT_CASE
-    words = F.when(is_exact, F.col("list.words")).otherwise(F.col("patterns"))
-    text = F.when(is_exact, F.col("sample.text")).otherwise(F.lower("sample.text"))
-    verdicts = trials.select(
+    expected, actual = F.col("sample.should_block"), F.col("blocked")[F.col("place")]
+    return runs.select("*", F.posexplode("samples").alias("place", "sample")).select(
         "suite_id",
         "behaviour",
         "list_pos",
         (F.col("block") * BLOCK_SAMPLES + F.col("place")).alias("sample_pos"),
-        F.col("list.name").alias("list_name"),
+        "list_name",
         F.col("sample.name").alias("sample_name"),
         F.length("sample.text").cast("bigint").alias("text_length"),
-        F.col("sample.should_block").alias("expected_block"),
-        contains_any(text, words).alias("actual_blocked"),
+        expected.alias("expected_block"),
+        actual.alias("actual_blocked"),
+        (expected == actual).alias("matches_expected"),
     )
-    return verdicts.withColumn("matches_expected", F.col("expected_block") == F.col("actual_blocked"))
 
 
 def _blocks(items: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textgate.analysis.latency import BASELINE
-from textgate.functions.matching import WordListError
+from textgate.errors import ConfigurationError
 from textgate.jobs import benchmarks, gates, suites
 from textgate.jobs.verdict_store import VerdictStore
 from textgate.operators.gate import Behaviour
@@ -26,7 +26,7 @@ from textgate.streaming.runtime import await_all, read_arrivals
 
 # Exit codes other than 0.
 SUITE_FAILED = 1
-BAD_WORD_LIST = 2
+BAD_CONFIGURATION = 2
 
 # The most failing suites that are named on the terminal. All of them are in the output.
 _FAILURES_SHOWN = 100
@@ -40,9 +40,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"textgate {args.command}").config("spark.ui.enabled", "false").getOrCreate()
     try:
         return args.run(spark, args) or 0
-    except WordListError as error:
+    except ConfigurationError as error:
         print(f"textgate: {error}", file=sys.stderr)
-        return BAD_WORD_LIST
+        return BAD_CONFIGURATION
 
 
 def _gate(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -5,7 +5,8 @@ after the first value and accept whatever follows it, which would let text slip
 are parsed here, in Arrow batches. A matcher applied straight to ``json_strings`` runs in the same Python call, and
 the decoded strings never travel back to the JVM.
 
-Every function gives null for an unreadable payload, and treats a null payload as the JSON value ``null``.
+Every function gives null for an unreadable payload, and treats a null payload as the JSON value ``null``. Nesting
+too deep for Python's parser, which takes thousands of levels, also counts as unreadable.
 """
 
 import json

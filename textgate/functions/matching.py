@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from textgate.errors import WordListError
 from textgate.functions.arrays import computed_once, constant
-from textgate.functions.scanner import Scanner
+from textgate.functions.scanner import Scanner, each_hit_by_own_words
 from textgate.functions.sieve import build_sieve
 
 # The most pattern characters that are ever broadcast. An automaton takes about 35 bytes for each, per Python worker.
@@ -26,16 +27,6 @@ BROADCAST_LIMIT = 4_000_000
 Strategy = Literal["auto", "native", "automaton"]
 
 
-class WordListError(ValueError):
-    """A word list is missing or cannot be used."""
-
-
-def contains_any(text: Column, words: Column) -> Column:
-    """Whether ``text`` contains one of an array of ``words`` exactly as given, by built-in functions. Never null."""
-    hit = computed_once(text, lambda bound: F.exists(words, lambda word: bound.contains(word)))
-    return F.coalesce(hit, F.lit(False))
-
-
 def _spellings(words: Iterable[str], case_sensitive: bool) -> dict[str, str]:
     """Each distinct pattern, in list order, with the first word that gives it."""
     if words is None or isinstance(words, str):
@@ -55,9 +46,9 @@ def _scanner(labels_by_pattern: Mapping[str, tuple], case_sensitive: bool) -> Sc
     return Scanner(labels_by_pattern, case_sensitive, build_sieve(labels_by_pattern, case_sensitive))
 
 
-def _in_python(kernel: Callable[[pa.Array], pa.Array], return_type: str, column: Column | str) -> Column:
+def _in_python(kernel: Callable[..., pa.Array], return_type: str, *columns: Column | str) -> Column:
     # Marked so that a later filter on the result is not pushed below it, which would search every text twice.
-    return F.arrow_udf(kernel, return_type).asNondeterministic()(column)
+    return F.arrow_udf(kernel, return_type).asNondeterministic()(*columns)
 
 
 class Matcher:
@@ -158,7 +149,8 @@ class Matcher:
         return text if self.case_sensitive else F.lower(text)
 
     def _native_hit(self, text: Column) -> Column:
-        return contains_any(self._comparable(text), self._pattern_array)
+        hit = computed_once(self._comparable(text), lambda bound: F.exists(self._pattern_array, bound.contains))
+        return F.coalesce(hit, F.lit(False))
 
     def _native_equal(self, text: Column) -> Column:
         return F.coalesce(F.array_contains(self._pattern_array, self._comparable(text)), F.lit(False))
@@ -188,3 +180,8 @@ class ListMatcher:
         """The sorted keys of the lists with a word that hits one of ``strings`` or, with ``whole``, equals one."""
         scanner, key_type = self._scanner, self._key_type
         return _in_python(lambda rows: scanner.labels(rows, key_type, whole), self._array_type, strings)
+
+
+def hit_by_own_list(words: Column | str, texts: Column | str, *, case_sensitive: bool = False) -> Column:
+    """For rows that carry their own list: whether it hits each of the row's ``texts``. Neither array may hold nulls."""
+    return _in_python(lambda *arrays: each_hit_by_own_words(*arrays, case_sensitive), "array<boolean>", words, texts)

@@ -84,6 +84,19 @@ class Scanner:
         return zip(places.to_numpy().tolist(), decoded if self._case_sensitive else map(str.lower, decoded))
 
 
+def each_hit_by_own_words(word_rows: pa.ListArray, text_rows: pa.ListArray, case_sensitive: bool) -> pa.Array:
+    """For rows that each bring their own words: whether each of the row's texts holds one of them."""
+    comparable = str if case_sensitive else str.lower
+    results = []
+    for words, texts in zip(word_rows.to_numpy(zero_copy_only=False), text_rows.to_numpy(zero_copy_only=False)):
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for word in words:
+            automaton.add_word(comparable(word))
+        automaton.make_automaton()
+        results.append([len(words) > 0 and any(automaton.iter(comparable(text))) for text in texts])
+    return pa.array(results, pa.list_(pa.bool_()))
+
+
 def _row_numbers(rows: pa.ListArray) -> np.ndarray:
     """The row that each item of ``rows.flatten()`` comes from."""
     return np.repeat(np.arange(len(rows)), rows.value_lengths().fill_null(0).to_numpy())

@@ -8,6 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textgate.errors import ConfigurationError
 from textgate.functions.arrays import constant
 from textgate.functions.matching import ListMatcher
 from textgate.operators.gate import VIOLATION, payload_strings, with_verdict
@@ -33,8 +34,8 @@ class Policy:
 
     An enforcing policy blocks what it hits, a permissive one only records it, and a disabled one is not evaluated.
     Lower priorities come first and a missing one last; ties go by ``policy_id``. A condition maps column names to
-    the values allowed in them. The policy applies to a request that meets one condition in full, or to every request
-    if it has no conditions. A null in a request is never an allowed value.
+    the values allowed in them, where none means all. The policy applies to a request that meets one condition in
+    full, or to every request if it has no conditions. A null in a request is never among the values listed.
     """
 
     policy_id: int
@@ -46,7 +47,9 @@ class Policy:
 
     def __post_init__(self):
         if self.mode not in MODES:
-            raise ValueError(f"policy {self.name!r} has the unknown mode {self.mode!r}")
+            raise ConfigurationError(f"policy {self.name!r} has the unknown mode {self.mode!r}")
+        if any(isinstance(allowed, str) for condition in self.conditions for allowed in condition.values()):
+            raise ConfigurationError(f"a condition of policy {self.name!r} has one string in place of a list of them")
 
 
 class PolicySet:
@@ -58,7 +61,7 @@ class PolicySet:
     def __init__(self, policies: Iterable[Policy]):
         self.policies = list(policies)
         if len({policy.policy_id for policy in self.policies}) < len(self.policies):
-            raise ValueError("two policies have the same policy_id")
+            raise ConfigurationError("two policies have the same policy_id")
         active = [policy for policy in self.policies if policy.mode != DISABLED]
         active.sort(key=lambda policy: (policy.priority is None, policy.priority or 0, policy.policy_id))
         conditions = [condition for policy in active for condition in policy.conditions]
@@ -87,7 +90,7 @@ class PolicySet:
 
 
 def _described(policy: Policy) -> dict:
-    conditions = [{name: list(allowed) for name, allowed in condition.items()} for condition in policy.conditions]
+    conditions = [{name: list(allowed) for name, allowed in each.items() if allowed} for each in policy.conditions]
     return {
         "policy_id": policy.policy_id,
         "enforcing": policy.mode == ENFORCE,

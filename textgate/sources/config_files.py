@@ -1,9 +1,12 @@
 """Configuration written by hand, in YAML or JSON, on any file system that Spark can reach."""
 
 import json
+import reprlib
+from typing import Any
 
 from pyspark.sql import SparkSession
 
+from textgate.errors import ConfigurationError
 from textgate.sources.tables import collect_configuration
 
 
@@ -14,18 +17,27 @@ def is_config_file(path: str) -> bool:
 
 def read_config_file(spark: SparkSession, path: str) -> dict:
     """The parsed content of one such file."""
-    (file,) = collect_configuration(spark.read.text(path, wholetext=True), f"the lines of {path}")
+    files = collect_configuration(spark.read.text(path, wholetext=True), f"the lines of {path}")
+    if len(files) != 1:
+        raise ConfigurationError(f"{path} must be one file that is not empty")
     if path.endswith(".json"):
-        return json.loads(file.value)
+        return json.loads(files[0].value)
     try:
         import yaml
     except ImportError as error:
         raise ImportError("a YAML configuration needs PyYAML: install textgate[yaml], or use JSON") from error
-    return yaml.safe_load(file.value)
+    return yaml.safe_load(files[0].value)
+
+
+def required(entry: Any, field: str) -> Any:
+    """A field that a part of a configuration must have."""
+    if not isinstance(entry, dict) or entry.get(field) is None:
+        raise ConfigurationError(f"{field!r} is missing from {reprlib.repr(entry)}")
+    return entry[field]
 
 
 def string_list(value: object, description: str) -> list[str | None] | None:
     """``value`` if it is absent or a list of strings and nulls. A number is not a word, and one word is not a list."""
     if value is None or (isinstance(value, list) and all(isinstance(item, str | None) for item in value)):
         return value
-    raise ValueError(f"{description} must be a list of strings, not {value!r}")
+    raise ConfigurationError(f"{description} must be a list of strings, not {reprlib.repr(value)}")

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from textgate.operators.policies import DISABLED, ENFORCE, MODES, Policy, PolicySet
-from textgate.sources.config_files import is_config_file, read_config_file, string_list
+from textgate.sources.config_files import is_config_file, read_config_file, required, string_list
 from textgate.sources.tables import SCHEMAS, collect_configuration, local_table, read_table
 from textgate.sources.word_lists import usable_words
 
@@ -33,16 +33,20 @@ def read_config(spark: SparkSession, path: str) -> GatewayConfig:
     if not is_config_file(path):
         return GatewayConfig(read_table(spark, path, "gate_policies"), read_table(spark, path, "gate_routes"))
     document = read_config_file(spark, path)
-    plugins = [plugin for plugin in document["plugins"] if "words" in (plugin.get("config") or {})]
+    plugins = [plugin for plugin in required(document, "plugins") if "words" in (plugin.get("config") or {})]
     policies = [_policy_row(number, plugin) for number, plugin in enumerate(plugins, start=1)]
-    routes = [(route["path"], string_list(route.get("plugins"), "plugins")) for route in document.get("routes") or []]
+    routes = [_route_row(route) for route in document.get("routes") or []]
     return GatewayConfig(
         local_table(spark, policies, SCHEMAS["gate_policies"]), local_table(spark, routes, SCHEMAS["gate_routes"])
     )
 
 
+def _route_row(route: dict) -> tuple:
+    return required(route, "path"), string_list(route.get("plugins"), "a route's plugins")
+
+
 def _policy_row(policy_id: int, plugin: dict) -> tuple:
-    name = plugin["name"]
+    name = required(plugin, "name")
     conditions = [
         {field: string_list((condition or {}).get(field), f"{field} of {name!r}") for field in CONDITION_COLUMNS}
         for condition in plugin.get("conditions") or []

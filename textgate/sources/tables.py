@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from textgate.errors import ConfigurationError
+
 # The most bytes of configuration (word lists, policies, routes) that a job will load into its own memory.
 CONFIGURATION_LIMIT = 16 << 20
 
@@ -68,5 +70,5 @@ def collect_configuration(table: DataFrame, description: str, limit: int = CONFI
     """The rows of a configuration table, fetched only after Spark has found them to fit within ``limit`` bytes."""
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size > limit:
-        raise ValueError(f"{description} take {size:,} bytes, more than the {limit:,} allowed for configuration")
+        raise ConfigurationError(f"{description} take {size:,} bytes, more than the {limit:,} allowed")
     return table.collect()

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textgate.functions.matching import WordListError
-from textgate.sources.config_files import is_config_file, read_config_file, string_list
+from textgate.errors import WordListError
+from textgate.sources.config_files import is_config_file, read_config_file, required, string_list
 from textgate.sources.tables import CONFIGURATION_LIMIT, SCHEMAS, collect_configuration, local_table, read_parquet
 
 log = logging.getLogger(__name__)
@@ -17,8 +17,8 @@ def read_word_lists(spark: SparkSession, path: str) -> DataFrame:
     """The lists in a Parquet table, or in a JSON or YAML file of the form ``deny_word_lists: [{name, words}]``."""
     if not is_config_file(path):
         return read_parquet(spark, path, "word_lists")
-    entries = read_config_file(spark, path)["deny_word_lists"]
-    rows = [(entry["name"], string_list(entry["words"], f"the words of {entry['name']!r}")) for entry in entries]
+    entries = required(read_config_file(spark, path), "deny_word_lists")
+    rows = [(required(entry, "name"), string_list(required(entry, "words"), "words")) for entry in entries]
     return local_table(spark, rows, SCHEMAS["word_lists"])
 
 

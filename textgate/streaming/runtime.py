@@ -28,7 +28,8 @@ _DEFAULT_SETTINGS = {
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str, *, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive anywhere under ``inbox``, as a stream with the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    # Left to itself, Spark silently skips a file whose modification time is a week older than that of the newest.
+    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
 
 

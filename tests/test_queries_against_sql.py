@@ -1,5 +1,7 @@
 """Every ready-made query with an exact result gives the rows that its plain SQL statement gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_table, run_sql, sql_for
@@ -8,8 +10,19 @@ from textgate.plans.catalog import ready_made_queries
 EXACT = {name: query for name, query in ready_made_queries().items() if sql_for(query)}
 
 
-@pytest.mark.parametrize("name", EXACT)
-@pytest.mark.parametrize("data", ["supplied_data", "awkward_data", "empty_data"])
-def test_query_matches_its_sql(spark, request, data, name):
-    data_dir, query = request.getfixturevalue(data), EXACT[name]
-    assert_same_table(query(spark, data_dir).toArrow(), run_sql(sql_for(query), data_dir))
+@pytest.fixture(scope="module", params=EXACT)
+def results(request, spark, supplied_data, awkward_data, empty_data):
+    """One query's actual and expected rows for each data folder. The small folders are run side by side."""
+    query = EXACT[request.param]
+
+    def both(data_dir):
+        return query(spark.newSession(), data_dir).toArrow(), run_sql(sql_for(query), data_dir)
+
+    folders = {"supplied": supplied_data, "awkward": awkward_data, "empty": empty_data}
+    with ThreadPoolExecutor() as pool:
+        return {name: pool.submit(both, data_dir) for name, data_dir in folders.items()}
+
+
+@pytest.mark.parametrize("data", ["supplied", "awkward", "empty"])
+def test_query_matches_its_sql(results, data):
+    assert_same_table(*results[data].result())

@@ -39,7 +39,7 @@ def supplied_data(data_root):
 
 @pytest.fixture(scope="session")
 def awkward_data(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), AwkwardTables(seed=1).all())
+    return write_tables(tmp_path_factory.mktemp("awkward"), AwkwardTables(seed=2).all())
 
 
 @pytest.fixture(scope="session")

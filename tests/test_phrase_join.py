@@ -85,7 +85,6 @@ def test_a_hot_phrase_is_split_over_tasks_in_both_joins(spark):
 
 
 def test_bloom_filter_keeps_every_member_and_few_others(spark):
-    hashed = F.xxhash64("id")
-    kept = BloomFilter(spark.range(1000), hashed, 1000).sift(spark.range(100_000), hashed)
+    kept = BloomFilter(spark.range(1000), F.xxhash64("id"), 1000).sift(spark.range(100_000))
     assert kept.where("id < 1000").count() == 1000
     assert kept.count() < 2000

@@ -25,4 +25,6 @@ def results(request, spark, supplied_data, awkward_data, empty_data):
 
 @pytest.mark.parametrize("data", ["supplied", "awkward", "empty"])
 def test_query_matches_its_sql(results, data):
-    assert_same_table(*results[data].result())
+    actual, expected = results[data].result()
+    assert_same_table(actual, expected)
+    assert data == "empty" or len(expected) > 0, "the comparison proves nothing"

@@ -10,22 +10,20 @@ MAX_WORDS = 1 << 21
 class BloomFilter:
     """A blocked Bloom filter (Putze, Sanders and Singler, 2007) over 64-bit hashes: three bits of one word per member.
 
-    It never discards a member. Past some tens of millions of members it just discards less and less.
+    ``hashed`` is computed on the members and on the rows to sift alike, and ``count`` is the number of members. The
+    filter never discards one. Past some tens of millions of members it just discards less and less.
     """
 
     def __init__(self, members: DataFrame, hashed: Column, count: int):
-        self._words = min(max(count // 2, 1), MAX_WORDS)
-        self._bits = members.groupBy(self._word(hashed).alias("_word")).agg(F.bit_or(_mask(hashed)).alias("_bits"))
+        self._word = F.shiftrightunsigned(hashed, 18) % min(max(count // 2, 1), MAX_WORDS)
+        self._mask = _mask(hashed)
+        self._bits = members.groupBy(self._word.alias("_word")).agg(F.bit_or(self._mask).alias("_bits"))
 
-    def sift(self, rows: DataFrame, hashed: Column) -> DataFrame:
+    def sift(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose hash may belong to a member."""
-        mask = _mask(hashed)
-        present = (self._word(hashed) == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+        present = (self._word == F.col("_word")) & (F.col("_bits").bitwiseAND(self._mask) == self._mask)
         return rows.join(F.broadcast(self._bits), present, "left_semi")
 
-    def _word(self, hashed: Column) -> Column:
-        return F.shiftrightunsigned(hashed, 18) % self._words
-
 
 def _mask(hashed: Column) -> Column:
     one = F.lit(1).cast("bigint")

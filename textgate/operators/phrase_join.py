@@ -32,7 +32,7 @@ from textgate.storage.scratch import materialize
 # gauge that it is long enough for, which is width + stride - 1 bytes. Each gauge in use costs a pass over the text.
 GAUGES = ((17, 8), (9, 4), (5, 2), (3, 1), (1, 1))
 
-# Long texts are searched in overlapping chunks of about this many bytes, which bounds the spans held for any one row.
+# Long texts are searched in overlapping chunks of about this many bytes, so that no one text can overload a task.
 CHUNK_BYTES = 2048
 
 
@@ -88,23 +88,28 @@ def _broadcast_matcher(patterns: DataFrame, limit: int) -> Matcher | None:
 def _hits_by_shuffle(texts: DataFrame, keys: Sequence[str], patterns: DataFrame) -> DataFrame:
     patterns = materialize(patterns)
     shapes = materialize(_shapes(patterns))
-    count, longest, gauges = shapes.agg(F.count("*"), F.max("_length"), F.collect_set("_gauge")).first()
+    gauges = shapes.groupBy("_gauge").agg(F.count("*").alias("shapes"), F.max("_length").alias("longest")).collect()
+    longest = max(row.longest for row in gauges)
     step = max(CHUNK_BYTES, longest)
     chunks = materialize(_chunks(texts, keys, step, overlap=longest - 1))
 
-    probes = BloomFilter(shapes, F.col("_anchor"), count).sift(_probes(chunks, gauges), F.col("_anchor"))
+    # Each gauge has its own filter. The fine ones make the most probes but have few phrases, so theirs stay sharp.
+    anchor = F.col("_anchor")
+    probes = [
+        BloomFilter(shapes.where(F.col("_gauge.width") == width), anchor, count).sift(_probes(chunks, width, stride))
+        for (width, stride), count, _ in gauges
+    ]
     start, length = F.col("_position") - F.col("_offset"), F.col("_length")
     spans = (
-        probes.join(shapes, "_anchor")
+        reduce(DataFrame.unionByName, probes)
+        .join(shapes, "_anchor")
         .where(start.between(1, step) & (start + length - 1 <= F.col("_size")))
-        .groupBy("_chunk")
-        .agg(F.collect_set(F.struct(start.alias("_start"), length)).alias("_spans"))
+        .select("_chunk", start.alias("_start"), length)
     )
 
-    cuts = chunks.join(spans, "_chunk").select(*keys, "_bytes", F.inline("_spans"))
-    cuts = cuts.select(*keys, F.substring("_bytes", F.col("_start"), length).alias("_cut"))
-    wanted, hashed = patterns.select(F.col("phrase").cast("binary").alias("_cut")), F.xxhash64("_cut")
-    hits = BloomFilter(wanted, hashed, count).sift(cuts, hashed).join(wanted, "_cut", "left_semi")
+    cuts = chunks.join(spans, "_chunk").select(*keys, F.substring("_bytes", F.col("_start"), length).alias("_cut"))
+    wanted = patterns.select(F.col("phrase").cast("binary").alias("_cut"))
+    hits = BloomFilter(wanted, F.xxhash64("_cut"), patterns.count()).sift(cuts).join(wanted, "_cut", "left_semi")
     # The join key is not passed on. If a later step could reuse its partitioning, a hot phrase would not be split.
     return hits.select(*keys, F.col("_cut").cast("string").alias("phrase"))
 
@@ -135,13 +140,10 @@ def _chunks(texts: DataFrame, keys: Sequence[str], step: int, overlap: int) -> D
     return chunks.withColumn("_chunk", F.monotonically_increasing_id())
 
 
-def _probes(chunks: DataFrame, gauges: Sequence[tuple[int, int]]) -> DataFrame:
-    """For each gauge, the anchor at every stride-th position of each chunk."""
+def _probes(chunks: DataFrame, width: int, stride: int) -> DataFrame:
+    """The anchor of ``width`` bytes at every ``stride``-th position of each chunk."""
     size = F.octet_length("_bytes")
-    passes = []
-    for width, stride in sorted(gauges):
-        positions = F.explode(F.sequence(F.lit(1), size - width + 1, F.lit(stride)))
-        anchor = F.xxhash64(F.substring("_bytes", F.col("_position"), F.lit(width)))
-        probes = chunks.where(size >= width).withColumn("_position", positions)
-        passes.append(probes.select("_chunk", size.alias("_size"), "_position", anchor.alias("_anchor")))
-    return reduce(DataFrame.unionByName, passes)
+    positions = F.explode(F.sequence(F.lit(1), size - width + 1, F.lit(stride)))
+    anchor = F.xxhash64(F.substring("_bytes", F.col("_position"), F.lit(width)))
+    probes = chunks.where(size >= width).withColumn("_position", positions)
+    return probes.select("_chunk", size.alias("_size"), "_position", anchor.alias("_anchor"))

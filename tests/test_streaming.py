@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import minutes, request, review, rows, settings, table
+from tests.support import START, minutes, request, review, rows, settings, table
 from textgate.functions.timeslots import DAY
 from textgate.storage.keyed_table import KeyedTable
 from textgate.streaming import gates, list_edits, monitors, reviews, users
@@ -146,6 +146,15 @@ def test_reviews_are_paired_once_in_either_order(spark, tmp_path, inbox, folder,
     assert pairs == [(10, 1, "false_block"), (20, 2, "miss"), (21, 2, "true_pass")]
 
 
+@pytest.mark.parametrize(("horizon", "calls"), [(None, 2), (DAY, 1)])
+def test_very_late_timings_count_unless_a_horizon_is_set(spark, tmp_path, folder, horizon, calls):
+    timings = Inbox(spark, tmp_path, "hook_timings")
+    for number, day in enumerate([0, 9, 9, 0]):
+        timings.add((number, 1, "cpu", "impl", 0, 0, START + day * DAY, 5.0))
+        await_all(monitors.start_latency_monitor(timings.stream, folder, horizon=horizon))
+    assert dict(rows(monitors.read_latency_windows(spark, folder), "window_start", "calls"))[START] == calls
+
+
 def test_an_older_add_never_revives_a_removed_word(spark, tmp_path, folder):
     word_lists, edits = table(spark, "word_lists", [("main", ["Spam", "Kept"])]), Inbox(spark, tmp_path, "list_edits")
     for edit in [(1, "main", "SPAM", "remove", minutes(9)), (2, "main", "spam", "add", minutes(1))]:

@@ -65,9 +65,16 @@ def start_latency_monitor(
     length: timedelta = DAY,
     slide: timedelta = 6 * HOUR,
     slow_us: float = 100,
+    horizon: timedelta | None = None,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Summarize each matcher's calls over sliding windows. No window is ever closed, so late timings still count."""
+    """Summarize each matcher's calls over sliding windows.
+
+    By default no window is ever closed, so late timings still count. With a ``horizon``, a window leaves the state
+    once timings that much later than its end have arrived, and takes no more.
+    """
+    if horizon is not None:
+        timings = timings.withWatermark("measured_at", interval(horizon))
     windows = (
         usable_timings(timings)
         .groupBy("cpu", "impl", F.window("measured_at", interval(length), interval(slide)))

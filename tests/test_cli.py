@@ -88,7 +88,7 @@ def test_gate_policies(spark, log, config, output):
 
 def test_streams(spark, log, lists, config, output):
     assert run("gate-stream", input=log, lists=lists, horizon=3600, output=f"{output}/list") == 0
-    assert run("policy-stream", input=log, config=config, output=f"{output}/policies") == 0
+    assert run("policy-stream", input=log, config=config, files_per_batch=1, output=f"{output}/policies") == 0
     for written in (read_gate(spark, f"{output}/list"), read_policy_gate(spark, f"{output}/policies")):
         assert rows(written, "request_id", "verdict") == [(1, "accepted"), (2, "rejected")]
 

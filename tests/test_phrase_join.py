@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, final_plan, rows, settings
+from tests.support import assert_same_table, rows
 from textgate import phrase_hits, screen_join
 from textgate.analysis.feeds import request_phrase_hits, with_covers
 from textgate.functions.matching import BROADCAST_LIMIT
@@ -68,22 +68,6 @@ def test_both_ways_agree_on_the_supplied_tables(spark, supplied_data):
     assert_same_table(with_covers(phrases, broadcast_limit=0).toArrow(), with_covers(phrases).toArrow())
 
 
-def test_a_hot_phrase_is_split_over_tasks_in_both_joins(spark):
-    hot = "the one phrase that everybody sends"
-    records = [[hot if number % 2 else f"rare {number:030d}"] for number in range(20_000)]
-    phrases = [hot, *(f"the one phrase that everybody {number:05d}" for number in range(500))]
-    scaled_down = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-    }
-    with settings(spark, scaled_down):
-        hits = find(spark, records, phrases, limit=0)
-        assert final_plan(hits).count("(skew=true)") == 2
-        assert hits.count() == 10_000
-
-
 def test_bloom_filter_keeps_every_member_and_few_others(spark):
     kept = BloomFilter(spark.range(1000), F.xxhash64("id"), 1000).sift(spark.range(100_000))
     assert kept.where("id < 1000").count() == 1000

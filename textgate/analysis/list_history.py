@@ -1,10 +1,12 @@
 """Word lists over time, rebuilt from their starting state and their edit log. Words are compared lowercased."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textgate.functions.matching import Matcher
+from textgate.functions.timeslots import MINUTE, slot_number
 from textgate.operators.gate import verdict_name
+from textgate.operators.hot_groups import with_running_sum
 from textgate.operators.request_log import request_strings
 from textgate.sources.tables import collect_configuration
 from textgate.sources.word_lists import is_usable, listed_patterns
@@ -33,16 +35,29 @@ def word_periods(word_lists: DataFrame, edits: DataFrame) -> DataFrame:
     """
     states = starting_states(word_lists).unionByName(edited_states(edits))
     decided = F.max(F.struct("edit_id", "in_force"))["in_force"]
-    moments = states.groupBy("list_name", "word", "edited_at").agg(decided.alias("in_force"))
-    in_time = Window.partitionBy("list_name", "word").orderBy(F.asc_nulls_first("edited_at"))
-    return (
-        moments.withColumn("was_in_force", F.lag("in_force", default=False).over(in_time))
-        .where(F.col("in_force") != F.col("was_in_force"))
-        .withColumn("valid_to", F.lead("edited_at").over(in_time))
-        .where("in_force")
-        .withColumn("period_no", F.row_number().over(in_time))
-        .select("list_name", "word", "period_no", F.col("edited_at").alias("valid_from"), "valid_to")
+    entry = F.struct("list_name", "word").alias("entry")
+    moments = materialize(states.groupBy(entry, "edited_at").agg(decided.alias("in_force")))
+
+    # Between one removal and the next, a word is in force from its first addition, if it has one.
+    removal = (~F.col("in_force")).cast("int")
+    periods = (
+        _counted_in_time(moments, "edited_at", removal, "removals")
+        .groupBy("entry", (F.col("removals") - removal).alias("earlier_removals"))
+        .agg(
+            F.min(F.when(F.col("in_force"), F.struct("edited_at"))).alias("opening"),
+            F.max(F.when(~F.col("in_force"), F.col("edited_at"))).alias("valid_to"),
+        )
+        .where(F.col("opening").isNotNull())
+        .withColumn("valid_from", F.col("opening.edited_at"))
     )
+    numbered = _counted_in_time(materialize(periods), "valid_from", F.lit(1), "period_no")
+    return numbered.select("entry.*", F.col("period_no").cast("int"), "valid_from", "valid_to")
+
+
+def _counted_in_time(df: DataFrame, instant: str, count: Column, name: str) -> DataFrame:
+    """Add each entry's running total of ``count`` in order of ``instant``, where null is the beginning."""
+    slot = F.coalesce(slot_number(instant, MINUTE), F.lit(-(2**63)))
+    return with_running_sum(df.withColumn("_count", count), "entry", instant, "_count", slot=slot, name=name)
 
 
 def verdicts_as_of(requests: DataFrame, periods: DataFrame, list_name: str) -> DataFrame:

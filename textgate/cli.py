@@ -66,14 +66,13 @@ def _gate_policies(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _gate_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Screen request files as they arrive in a folder, resuming where the last run stopped."""
-    words, requests = _words(spark, args), read_arrivals(spark, args.input, "prompt_requests")
+    words, requests = _words(spark, args), _arrivals(spark, args)
     await_all(start_gate(requests, args.list, words, args.output, horizon=args.horizon, every=args.every))
 
 
 def _policy_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a gateway configuration to request files as they arrive, resuming where the last run stopped."""
-    policies = load_policies(read_config(spark, args.config))
-    requests = read_arrivals(spark, args.input, "prompt_requests")
+    policies, requests = load_policies(read_config(spark, args.config)), _arrivals(spark, args)
     await_all(start_policy_gate(requests, policies, args.output, horizon=args.horizon, every=args.every))
 
 
@@ -123,6 +122,10 @@ def _requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_parquet(spark, args.input, "prompt_requests")
 
 
+def _arrivals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_arrivals(spark, args.input, "prompt_requests", files_per_batch=args.files_per_batch)
+
+
 def _report(written: DataFrame, by: str, output: str) -> None:
     written.groupBy(by).agg(F.count("*").alias("rows")).orderBy(by).show()
     print(f"written to {current_path(written.sparkSession, output)}")
@@ -142,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
         "config": {"required": True, "help": "a YAML or JSON file, or a folder with the policy and route tables"},
         "every": {"type": _seconds, "metavar": "SECONDS", "help": "keep running, and look for new files this often"},
         "horizon": {"type": _seconds, "metavar": "SECONDS", "help": "how far out of order the log can arrive"},
+        "files-per-batch": {"type": int, "metavar": "N", "help": "work through a backlog this many files at a time"},
         "first-day": {"required": True, "type": date.fromisoformat, "help": "the first UTC day of logging to load"},
         "last-day": {"required": True, "type": date.fromisoformat, "help": "the last UTC day of logging to load"},
         "revision": {"required": True, "help": "a name for the revision; one that is finished is not repeated"},
@@ -164,8 +168,8 @@ def _parser() -> argparse.ArgumentParser:
     add("gate", _gate, "input", "lists", "list", "behaviour")
     add("gate-files", _gate_files, "input", "lists", "list")
     add("gate-policies", _gate_policies, "input", "config")
-    add("gate-stream", _gate_stream, "input", "lists", "list", "every", "horizon")
-    add("policy-stream", _policy_stream, "input", "config", "every", "horizon")
+    add("gate-stream", _gate_stream, "input", "lists", "list", "every", "horizon", "files-per-batch")
+    add("policy-stream", _policy_stream, "input", "config", "every", "horizon", "files-per-batch")
     add("load-days", _load_days, "input", "lists", "list", "first-day", "last-day")
     add("revise", _revise, "input", "lists", "list", "revision")
     add("validate-suites", _validate_suites, "suites")

@@ -16,18 +16,14 @@ FROM word_lists LEFT JOIN usable USING (list_name)
 LIST_HISTORY = f"""
 WITH {LISTED}, {EDITS},
 deciding AS (FROM edits QUALIFY row_number() OVER (PARTITION BY list_name, word, edited ORDER BY edit_id DESC) = 1),
-stretches AS (
-    SELECT *, count(*) FILTER (NOT in_force) OVER (PARTITION BY list_name, word ORDER BY edited DESC NULLS LAST) AS ends
-    FROM deciding
-),
-periods AS (
-    SELECT list_name, word, ends, first(edited ORDER BY edited NULLS FIRST) AS valid_from,
-           max(edited) FILTER (NOT in_force) AS valid_to
-    FROM stretches GROUP BY ALL HAVING bool_or(in_force)
+turns AS (
+    FROM deciding WINDOW in_time AS (PARTITION BY list_name, word ORDER BY edited NULLS FIRST)
+    QUALIFY in_force <> lag(in_force, 1, false) OVER in_time
 )
-SELECT list_name, word, (row_number() OVER (PARTITION BY list_name, word ORDER BY ends DESC))::INT AS period_no,
-       valid_from, valid_to
-FROM periods
+SELECT list_name, word, ((row_number() OVER in_time + 1) // 2)::INT AS period_no, edited AS valid_from,
+       lead(edited) OVER in_time AS valid_to
+FROM turns WINDOW in_time AS (PARTITION BY list_name, word ORDER BY edited NULLS FIRST)
+QUALIFY in_force
 """
 
 SCREEN_AS_OF = f"""

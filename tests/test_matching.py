@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import evaluate, rows
 from textgate import ListMatcher, Matcher, WordListError
 from textgate.functions.matching import BROADCAST_LIMIT
-from textgate.functions.sieve import SIEVE_LIMIT, build_sieve
+from textgate.functions.sieve import build_sieve
 
 both_strategies = pytest.mark.parametrize("strategy", ["native", "automaton"])
 
@@ -47,17 +47,18 @@ def test_strings_are_matched_alone_and_only_a_null_array_gives_null(spark, strat
 
 @pytest.mark.parametrize("case_sensitive", [False, True])
 @pytest.mark.parametrize(
-    ("strategy", "padding"),
-    [("native", 0), ("automaton", 0), ("automaton", SIEVE_LIMIT // 2), ("automaton", SIEVE_LIMIT)],
+    ("strategy", "padding", "sieves"),
+    [("native", 0, 1), ("automaton", 0, 1), ("automaton", 1500, 3), ("automaton", 8000, 0)],
     ids=["native", "one sieve", "several sieves", "no sieve"],
 )
-def test_every_expression_agrees_with_plain_python(spark, strategy, padding, case_sensitive):
+def test_every_expression_agrees_with_plain_python(spark, strategy, padding, sieves, case_sensitive):
     chance = random.Random(7)
     words = ["".join(chance.choices(ALPHABET, k=chance.randint(2, 3))) for _ in range(40)]
     texts = ["".join(chance.choices(ALPHABET, k=chance.randint(0, 12))) for _ in range(600)] + words
     arrays = [chance.choices(texts, k=chance.randint(0, 3)) for _ in range(600)]
-    unused = [f"unused {number}" for number in range(padding // 8)]
+    unused = [f"{number} unused" for number in range(padding)]
     matcher = Matcher(words + unused, case_sensitive=case_sensitive, strategy=strategy)
+    assert len(build_sieve(matcher.patterns, case_sensitive) or []) == sieves
 
     fold = str if case_sensitive else str.lower
     patterns = set(map(fold, words))
@@ -131,7 +132,15 @@ def test_sieve_never_clears_a_text_that_holds_a_pattern(text, data):
     assert pc.match_substring_regex(pa.array([text]), sieve)[0].as_py()
 
 
+def test_a_large_alphabet_fills_the_sieve_sooner():
+    chance = random.Random(1)
+    latin, chinese = ([chr(code) for code in codes] for codes in (range(0x61, 0x7B), range(0x4E00, 0x5A00)))
+    assert len(build_sieve({"".join(chance.choices(latin, k=3)) for _ in range(4000)}, case_sensitive=False)) == 1
+    assert build_sieve({"".join(chance.choices(chinese, k=3)) for _ in range(4000)}, case_sensitive=False) is None
+
+
 def test_sieve_knows_every_capital_letter():
     capitals = [char for char in map(chr, range(sys.maxunicode + 1)) if char.lower() != char]
-    (sieve,) = build_sieve([char.lower() for char in capitals], case_sensitive=False)
-    assert pc.all(pc.match_substring_regex(pa.array(capitals), sieve)).as_py()
+    for capital in capitals:
+        (sieve,) = build_sieve([capital.lower()], case_sensitive=False)
+        assert pc.match_substring_regex(pa.array([capital]), sieve)[0].as_py()

@@ -28,6 +28,9 @@ from textgate.streaming.runtime import await_all, read_arrivals
 SUITE_FAILED = 1
 BAD_CONFIGURATION = 2
 
+# A log without these columns is read as if they were null.
+_OPTIONAL_REQUEST_COLUMNS = ("tenant_id", "server_id", "route_path", "user_id")
+
 # The most failing suites that are named on the terminal. All of them are in the output.
 _FAILURES_SHOWN = 100
 
@@ -119,7 +122,7 @@ def _words(spark: SparkSession, args: argparse.Namespace) -> list[str]:
 
 
 def _requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_parquet(spark, args.input, "prompt_requests")
+    return read_parquet(spark, args.input, "prompt_requests", optional=_OPTIONAL_REQUEST_COLUMNS)
 
 
 def _arrivals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -2,7 +2,7 @@
 
 
 class ConfigurationError(ValueError):
-    """A word list, policy or route is missing or cannot be used."""
+    """A word list, policy, route or input is missing or cannot be used."""
 
 
 class WordListError(ConfigurationError):

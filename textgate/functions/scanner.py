@@ -1,6 +1,6 @@
 """Multi-pattern search over Arrow batches: the one step of screening that Spark has no function for.
 
-Most text is clean, so a batch first goes through a *sieve*, a regular expression or three that Arrow runs as DFAs
+Most text is clean, so a batch first goes through a *sieve*, a few regular expressions that Arrow runs as DFAs
 without copying or lowercasing anything. Only the strings that it holds back become Python objects, and those are
 decided by an Aho-Corasick automaton (Aho and Corasick, CACM 1975).
 """

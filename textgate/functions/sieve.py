@@ -1,15 +1,23 @@
-"""The regular expressions that clear most text before the automaton sees it."""
+"""The regular expressions that clear most text before the automaton sees it.
 
-import math
+Arrow runs an expression as a DFA whose states it keeps in a cache of fixed size. While they all fit, that is up to ten
+times as fast as the automaton; once they do not, it can be far slower. A list is therefore divided into expressions
+that fit whatever the text, and one that would need too many of them gets no sieve.
+"""
+
+import os
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from functools import cache
+from itertools import islice
 
-# An expression of more pattern characters than this would outgrow the DFA's state cache, so a long list gets several.
-_EXPRESSION_LIMIT = 20_000
+# Each expression is a pass over the text. With more than this many, the automaton alone is faster.
+MAX_EXPRESSIONS = 6
 
-# Each expression is a pass over the text. Beyond this many characters in all, the automaton alone is faster.
-SIEVE_LIMIT = 3 * _EXPRESSION_LIMIT
+# The usable bytes of the cache. A state takes a fixed amount, and a pointer for each byte value that matters.
+_CACHE_BYTES = 2_000_000
+_STATE_BYTES = 100
+_POINTER_BYTES = 8
 
 # The sieve looks for at most this many characters of a pattern, which are rare enough. The automaton checks them all.
 _OPENING = 16
@@ -27,12 +35,24 @@ def build_sieve(patterns: Collection[str], case_sensitive: bool) -> list[str] |
     """
     if not patterns:
         return [_NO_CHARACTER]
-    openings = sorted({pattern[:_OPENING] for pattern in patterns})
-    size = sum(map(len, openings))
-    if size > SIEVE_LIMIT:
-        return None
-    each = math.ceil(len(openings) / math.ceil(size / _EXPRESSION_LIMIT))
-    return [_any_of(openings[start : start + each], case_sensitive) for start in range(0, len(openings), each)]
+    groups = list(islice(_groups(sorted({pattern[:_OPENING] for pattern in patterns})), MAX_EXPRESSIONS + 1))
+    return [_any_of(group, case_sensitive) for group in groups] if len(groups) <= MAX_EXPRESSIONS else None
+
+
+def _groups(openings: list[str]) -> Iterator[list[str]]:
+    """Runs of the sorted openings whose DFA, with a state for each distinct leading run of bytes, fits the cache."""
+    group, states, byte_values = [], 0, set()
+    for opening in openings:
+        own_values = set((opening + opening.upper()).encode().lower())
+        state_bytes = _STATE_BYTES + _POINTER_BYTES * len(byte_values | own_values)
+        if states * state_bytes > _CACHE_BYTES:
+            yield group
+            group, states, byte_values = [], 0, set()
+        shared = os.path.commonprefix([opening, group[-1]]) if group else ""
+        states += len(opening.removeprefix(shared).encode())
+        byte_values |= own_values
+        group.append(opening)
+    yield group
 
 
 def _any_of(openings: list[str], case_sensitive: bool) -> str:

@@ -1,6 +1,6 @@
 """The tables of a gateway's data folder, each stored as ``<name>.parquet`` and read against a declared schema."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -49,14 +49,20 @@ SCHEMAS = {
 }
 
 
-def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The Parquet data at ``path``, read against the schema of ``table``."""
+def read_parquet(spark: SparkSession, path: str, table: str, *, optional: Collection[str] = ()) -> DataFrame:
+    """Parquet data from any ``path``, read against the schema of ``table``. Only ``optional`` columns may be absent.
+
+    Spark would fill an absent column with nulls, and a gate that sees no payloads or no words accepts everything.
+    """
+    missing = set(StructType.fromDDL(SCHEMAS[table]).names) - {*spark.read.parquet(path).columns, *optional}
+    if missing:
+        raise ConfigurationError(f"{path} lacks the columns {', '.join(sorted(missing))}")
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a data folder."""
-    return read_parquet(spark, f"{data_dir}/{table}.parquet", table)
+    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
 def local_table(spark: SparkSession, rows: Sequence[tuple | dict], schema: StructType | str) -> DataFrame:

@@ -65,8 +65,9 @@ def test_an_incomplete_configuration_is_named(spark, log, lists, output, capsys)
 
 def test_a_log_without_payloads_is_refused_and_not_waved_through(spark, tmp_path, log, lists, output, capsys):
     spark.read.parquet(str(log)).withColumnRenamed("args", "payload").drop("user_id").write.parquet(f"{tmp_path}/other")
-    assert run("gate", input=tmp_path / "other", lists=lists, output=output) == BAD_CONFIGURATION
-    assert "lacks the columns args\n" in capsys.readouterr().err
+    for command in ("gate", "gate-stream"):
+        assert run(command, input=tmp_path / "other", lists=lists, output=output) == BAD_CONFIGURATION
+        assert "lacks the columns args\n" in capsys.readouterr().err
 
 
 def test_gate_files_accounts_for_every_line(spark, tmp_path, lists, output):

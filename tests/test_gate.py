@@ -3,11 +3,12 @@ import logging
 
 import pytest
 
-from tests.support import request, rows, table
+from tests.support import assert_same_table, final_plan, request, rows, table
 from textgate import Behaviour, WordListError, gate, with_blocked_arguments
+from textgate.functions.matching import BROADCAST_LIMIT
 from textgate.jobs.gates import run_flat_gate, run_gate
 from textgate.sources.tables import collect_configuration, local_table
-from textgate.sources.word_lists import load_list
+from textgate.sources.word_lists import load_list, load_list_of_any_size
 from textgate.storage.outputs import current_path, read_output
 
 WORDS = ["spam", "Scam"]
@@ -61,6 +62,19 @@ def test_requests_land_whole_in_exactly_one_folder(spark, tmp_path):
     assert rows(rejected, *columns) == [(2, spaced, True, False, VIOLATION), (3, "{", False, False, VIOLATION)]
 
 
+def test_a_list_too_large_to_broadcast_gives_the_same_verdicts(spark, caplog):
+    unused = [f"{number:0100d}" for number in range(BROADCAST_LIMIT // 100 + 1)]
+    with caplog.at_level(logging.WARNING, logger="textgate"):
+        words = load_list_of_any_size(table(spark, "word_lists", [("main", [*WORDS, None, *unused])]), "main")
+    assert "1 null and 0 empty words" in caplog.text
+
+    requests = [request(1), request(2, "SCAM"), request(3, args='["spam"'), request(4, args=None)]
+    log = table(spark, "prompt_requests", requests)
+    by_table = gate(log, words)
+    assert "Join" in final_plan(by_table)
+    assert_same_table(by_table.toArrow(), gate(log, WORDS).toArrow())
+
+
 def test_a_rerun_replaces_the_output(spark, tmp_path):
     log = table(spark, "prompt_requests", [request(1, "spam")])
     run_gate(log, WORDS, str(tmp_path))

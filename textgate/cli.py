@@ -5,6 +5,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from textgate.sources.gateway_config import load_policies, read_config
 from textgate.sources.request_files import read_request_lines
 from textgate.sources.suites import read_suite_files
 from textgate.sources.tables import read_parquet
-from textgate.sources.word_lists import load_list, read_word_lists
+from textgate.sources.word_lists import load_list, load_list_of_any_size, read_word_lists
 from textgate.storage.outputs import current_path, publish
 from textgate.streaming.gates import start_gate, start_policy_gate
 from textgate.streaming.runtime import await_all, read_arrivals
@@ -50,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _gate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Screen a request log against one list, and write accepted and rejected requests apart."""
-    words = _words(spark, args)
+    words = load_list_of_any_size(read_word_lists(spark, args.lists), args.list)
     written = gates.run_gate(_requests(spark, args), words, args.output, behaviour=args.behaviour)
     _report(written, "verdict", args.output)
 
@@ -126,6 +127,10 @@ def _requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _arrivals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The arriving requests, after checking the columns of a file that is there already, if any is."""
+    waiting = spark.read.format("binaryFile").load(args.input, recursiveFileLookup=True).inputFiles()
+    if waiting:
+        read_parquet(spark, unquote(waiting[0]), "prompt_requests", optional=_OPTIONAL_REQUEST_COLUMNS)
     return read_arrivals(spark, args.input, "prompt_requests", files_per_batch=args.files_per_batch)
 
 

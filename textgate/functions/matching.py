@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from textgate.errors import WordListError
+from textgate.errors import OversizedListError, WordListError
 from textgate.functions.arrays import computed_once, constant
 from textgate.functions.scanner import Scanner, each_hit_by_own_words
 from textgate.functions.sieve import build_sieve
@@ -42,7 +42,7 @@ def _spellings(words: Iterable[str], case_sensitive: bool) -> dict[str, str]:
 def _scanner(labels_by_pattern: Mapping[str, tuple], case_sensitive: bool) -> Scanner:
     size = sum(map(len, labels_by_pattern))
     if size > BROADCAST_LIMIT:
-        raise WordListError(f"{size:,} characters are too many to broadcast; pass the words to screen_join as a table")
+        raise OversizedListError(f"{size:,} characters are too many to broadcast; give gate or screen_join a table")
     return Scanner(labels_by_pattern, case_sensitive, build_sieve(labels_by_pattern, case_sensitive))
 
 

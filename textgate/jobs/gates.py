@@ -18,7 +18,7 @@ from textgate.storage.outputs import publish
 
 
 def run_gate(
-    requests: DataFrame, words: Iterable[str], output: str, *, behaviour: Behaviour = Behaviour.LOWER_DEEP
+    requests: DataFrame, words: Iterable[str] | DataFrame, output: str, *, behaviour: Behaviour = Behaviour.LOWER_DEEP
 ) -> DataFrame:
     """Write each logged request, whole, to ``verdict=accepted`` or, with its violation, to ``verdict=rejected``."""
     return route_verdicts(gate(drop_copies(requests), words, behaviour=behaviour), output)

@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
+from textgate.errors import WordListError
+from textgate.functions.arrays import constant
 from textgate.functions.json_text import json_arguments, json_strings
 from textgate.functions.matching import Matcher
 from textgate.functions.traversal import string_leaves, typed_arguments
+from textgate.operators.phrase_join import with_phrase_hit
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
@@ -21,10 +24,8 @@ VIOLATION = {
     "code": "deny",
 }
 
-VERDICT_COLUMNS = """
-    continue_processing boolean,
-    violation struct<reason:string, description:string, code:string, details:map<string,string>>,
-    verdict string"""
+_VIOLATION_TYPE = "struct<reason:string, description:string, code:string, details:map<string,string>>"
+VERDICT_COLUMNS = f"continue_processing boolean, violation {_VIOLATION_TYPE}, verdict string"
 
 
 class Behaviour(StrEnum):
@@ -47,22 +48,32 @@ def verdict_name(rejected: Column) -> Column:
 
 def with_verdict(requests: DataFrame, rejected: Column) -> DataFrame:
     """Add ``continue_processing``, the ``violation`` (null unless rejected) and the ``verdict`` in words."""
-    fields = [F.lit(value).alias(name) for name, value in VIOLATION.items()]
-    violation = F.struct(*fields, F.create_map().cast("map<string,string>").alias("details"))
+    violation = constant({**VIOLATION, "details": {}}, _VIOLATION_TYPE)
     return requests.withColumns(
         {"continue_processing": ~rejected, "violation": F.when(rejected, violation), "verdict": verdict_name(rejected)}
     )
 
 
 def gate(
-    requests: DataFrame, words: Iterable[str], *, behaviour: Behaviour = Behaviour.LOWER_DEEP, payload: str = "args"
+    requests: DataFrame,
+    words: Iterable[str] | DataFrame,
+    *,
+    behaviour: Behaviour = Behaviour.LOWER_DEEP,
+    payload: str = "args",
 ) -> DataFrame:
     """Judge each request, adding ``readable`` and the columns of ``with_verdict``.
 
     ``payload`` is a typed column or a column of JSON text. Unreadable JSON is rejected and a null payload accepted.
     The flat behaviours also add ``blocked_key``, the name of the first argument that was hit.
+
+    For the deep behaviour on a table, ``words`` can also be a DataFrame of any size with the column ``phrase``.
     """
-    if Behaviour(behaviour) is Behaviour.LOWER_DEEP:
+    is_deep = Behaviour(behaviour) is Behaviour.LOWER_DEEP
+    if isinstance(words, DataFrame):
+        if not is_deep:
+            raise WordListError("the flat behaviours need a list that is small enough to broadcast")
+        judged = with_phrase_hit(requests, payload_strings(requests, payload), words, name="_hit")
+    elif is_deep:
         judged = requests.withColumn("_hit", Matcher(words).any_hit(payload_strings(requests, payload)))
     else:
         names = F.col("blocked_arguments")

@@ -25,7 +25,7 @@ from textgate.functions.arrays import computed_once
 from textgate.functions.matching import BROADCAST_LIMIT, Matcher
 from textgate.functions.traversal import column_strings
 from textgate.operators.bloom import BloomFilter
-from textgate.operators.screen import Columns, keep_blocked, keep_clean
+from textgate.operators.screen import Columns
 from textgate.storage.scratch import materialize
 
 # (width, stride): anchors of `width` bytes, looked for at every stride-th position of a text. A phrase takes the first
@@ -67,13 +67,23 @@ def screen_join(
     """``keep_clean`` or ``keep_blocked`` for words that come as a table of any size: an anti or semi join."""
     if keep not in ("clean", "blocked"):
         raise ValueError(f"keep must be 'clean' or 'blocked', not {keep!r}")
+    flagged = with_phrase_hit(df, column_strings(df, columns), phrases, name="_hit", broadcast_limit=broadcast_limit)
+    return flagged.where(F.col("_hit") == (keep == "blocked")).drop("_hit")
+
+
+def with_phrase_hit(
+    df: DataFrame, strings: Column, phrases: DataFrame, *, name: str, broadcast_limit: int = BROADCAST_LIMIT
+) -> DataFrame:
+    """Add the column ``name``: whether one of the row's ``strings`` contains a phrase, or null if the array is null."""
     patterns = _patterns(phrases)
     matcher = _broadcast_matcher(patterns, broadcast_limit)
     if matcher is not None:
-        return (keep_clean if keep == "clean" else keep_blocked)(df, columns, matcher)
-    numbered = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
-    hits = _hits_by_shuffle(numbered.select("_row", column_strings(df, columns).alias("_strings")), ["_row"], patterns)
-    return numbered.join(hits, "_row", "left_anti" if keep == "clean" else "left_semi").drop("_row")
+        return df.withColumn(name, matcher.any_hit(strings))
+    numbered = materialize(df.withColumn("_row", F.monotonically_increasing_id())).withColumn("_strings", strings)
+    hits = _hits_by_shuffle(numbered, ["_row"], patterns).select("_row").distinct().withColumn("_found", F.lit(True))
+    joined = numbered.withColumn("_has_array", F.col("_strings").isNotNull()).join(hits, "_row", "left")
+    hit = F.when(F.col("_has_array"), F.col("_found").isNotNull())
+    return joined.withColumn(name, hit).drop("_row", "_strings", "_has_array", "_found")
 
 
 def _patterns(phrases: DataFrame) -> DataFrame:

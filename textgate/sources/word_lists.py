@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textgate.errors import WordListError
+from textgate.errors import OversizedListError, WordListError
+from textgate.functions.matching import BROADCAST_LIMIT
 from textgate.sources.config_files import is_config_file, read_config_file, required, string_list
-from textgate.sources.tables import CONFIGURATION_LIMIT, SCHEMAS, collect_configuration, local_table, read_parquet
+from textgate.sources.tables import SCHEMAS, collect_configuration, local_table, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -25,13 +26,16 @@ def read_word_lists(spark: SparkSession, path: str) -> DataFrame:
 def usable_words(words: Sequence[str | None] | None, owner: str) -> list[str]:
     """``words`` without the null and empty entries, which are reported. An empty word would hit every text."""
     entries = list(words or [])
-    usable = [word for word in entries if word not in (None, "")]
-    if len(usable) < len(entries):
-        log.warning("%s: ignoring %d null and %d empty words", owner, entries.count(None), entries.count(""))
-    return usable
+    _report_unusable(owner, entries.count(None), entries.count(""))
+    return [word for word in entries if word not in (None, "")]
 
 
-def load_list(word_lists: DataFrame, name: str, limit: int = CONFIGURATION_LIMIT) -> list[str]:
+def _report_unusable(owner: str, null_words: int, empty_words: int) -> None:
+    if null_words or empty_words:
+        log.warning("%s: ignoring %d null and %d empty words", owner, null_words, empty_words)
+
+
+def load_list(word_lists: DataFrame, name: str, limit: int = BROADCAST_LIMIT) -> list[str]:
     """The usable words of one list, in order and as spelt. Fails if it is missing, repeated or over ``limit`` bytes."""
     too_large = F.octet_length(F.to_json(F.struct("words"))) > limit
     named = word_lists.where(F.col("list_name") == name)
@@ -39,10 +43,21 @@ def load_list(word_lists: DataFrame, name: str, limit: int = CONFIGURATION_LIMIT
     if len(rows) != 1:
         raise WordListError(f"word list {name!r} is {'defined more than once' if rows else 'missing'}")
     if rows[0].too_large:
-        raise WordListError(f"word list {name!r} is too large to broadcast; pass it to screen_join as a table")
+        raise OversizedListError(f"word list {name!r} is too large to broadcast; give gate or screen_join a table")
     return usable_words(rows[0].words, f"word list {name!r}")
 
 
+def load_list_of_any_size(word_lists: DataFrame, name: str, limit: int = BROADCAST_LIMIT) -> list[str] | DataFrame:
+    """``load_list``, except that a list over the limit stays on the cluster, as a table with the column ``phrase``."""
+    try:
+        return load_list(word_lists, name, limit)
+    except OversizedListError:
+        phrases = word_lists.where(F.col("list_name") == name).select(F.explode("words").alias("phrase"))
+        faults = phrases.agg(F.count_if(F.isnull("phrase")), F.count_if(F.col("phrase") == "")).first()
+        _report_unusable(f"word list {name!r}", *faults)
+        return phrases
+
+
 def load_lists(word_lists: DataFrame) -> dict[str, list[str]]:
     """The usable words of every list, by name. Lists without any are kept."""
     rows = collect_configuration(word_lists.select("list_name", "words"), "the word lists")

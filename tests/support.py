@@ -1,4 +1,4 @@
-"""Helpers for building small inputs and comparing results."""
+"""Helpers for building small inputs and comparing results. Every request and review built here is made up."""
 
 import json
 import math

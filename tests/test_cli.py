@@ -111,6 +111,7 @@ def test_validate_suites_fails_and_names_the_files(spark, tmp_path, output, caps
     write_json(tmp_path / "suites" / "so + good.json", suite("spam", True))
     assert run("validate-suites", suites=tmp_path / "suites", output=output) == 0
 
+    # Made-up suites: one mislabelled, one cut off on purpose and one empty.
     write_json(tmp_path / "suites" / "wrong.json", suite("SPAM", True))
     (tmp_path / "suites" / "cut.json").write_text('{"deny_word_lists": [')
     (tmp_path / "suites" / "empty.json").write_text("")

@@ -38,6 +38,11 @@ def test_reports_parse_and_match_in_one_python_pass_before_any_shuffle(plan_of,
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", ["evaluate_labels", "word_scorecard", "hit_paths", "blind_spot_audit"])
+def test_reports_shuffle_no_payload(plan_of, name):
+    assert "Exchange" not in re.search(r"EvalPython.*?FileScan", plan_of(name), re.DOTALL)[0]
+
+
 def test_native_screens_need_no_python(spark, supplied_data, plan_of):
     documents = read_table(spark, supplied_data, "documents")
     assert "Python" not in final_plan(keep_blocked(documents, "text", Matcher(["scum", "trash"], strategy="native")))

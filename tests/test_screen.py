@@ -71,6 +71,7 @@ def test_a_callers_own_test_sees_strings_but_never_nulls(spark):
 
 @pytest.mark.parametrize(("on_unreadable", "blocked"), [("block", True), ("pass", False)])
 def test_unreadable_json_is_blocked_unless_let_through(spark, on_unreadable, blocked):
+    # The last payload is made up, and cut off on purpose.
     df = values(spark, "string", '["spam"]', '{"spam": 1}', None, '{"a": "spam"')
     assert rows(flag_json(df, "value", WORDS, on_unreadable=on_unreadable), "id", "readable", "blocked") == [
         (0, True, True),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from textgate.functions.arrays import constant, is_filled, no_strings
 from textgate.functions.matching import Matcher
 from textgate.operators.greedy import LOOKAHEAD, greedy_steps
-from textgate.operators.request_log import request_strings, reviewed_requests, word_hits
+from textgate.operators.request_log import drop_copies, latest_labels, maybe_reviewed, request_strings, word_hits
 from textgate.sources.tables import local_table
 from textgate.storage.scratch import materialize
 
@@ -55,7 +55,8 @@ def harmful_words(
     An error is a false block or a miss. Each step removes the word that ``saved`` the most, leaving ``errors``.
     """
     found = F.coalesce(Matcher(words).words_in(request_strings()), no_strings())
-    labelled = reviewed_requests(requests, reviews).select("label", found.alias("words"))
+    judged = drop_copies(maybe_reviewed(requests, reviews).select("request_id", found.alias("words")))
+    labelled = judged.join(latest_labels(reviews), "request_id")
     word_sets = materialize(
         labelled.groupBy("words").agg(
             F.count_if(is_filled("words") != F.col("label")).alias("errors"),

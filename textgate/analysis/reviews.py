@@ -10,7 +10,15 @@ from textgate.functions.json_text import json_views
 from textgate.functions.matching import ListMatcher, Matcher
 from textgate.functions.tokens import distinct_tokens
 from textgate.operators.gate import Behaviour, verdict_name
-from textgate.operators.request_log import is_rejected, per_request, request_strings, review_outcome, reviewed_requests
+from textgate.operators.request_log import (
+    drop_copies,
+    is_rejected,
+    latest_labels,
+    maybe_reviewed,
+    per_request,
+    request_strings,
+    review_outcome,
+)
 from textgate.sources.tables import local_table
 from textgate.storage.scratch import materialize
 
@@ -44,7 +52,8 @@ def behaviour_differences(requests: DataFrame, words: Sequence[str]) -> DataFram
 
 def confusion_counts(requests: DataFrame, lists: Mapping[str, Sequence[str]], reviews: DataFrame) -> DataFrame:
     """Score every list under every behaviour on the reviewed, readable requests."""
-    tallies = _blocking_lists(reviewed_requests(requests, reviews), lists).groupBy("label", *_BEHAVIOURS).count()
+    judged = drop_copies(_blocking_lists(maybe_reviewed(requests, reviews), lists).select("request_id", *_BEHAVIOURS))
+    tallies = judged.join(latest_labels(reviews), "request_id").groupBy("label", *_BEHAVIOURS).count()
     trials = tallies.unpivot(["label", "count"], _BEHAVIOURS, "behaviour", "blocking")
     trials = trials.withColumn("list_name", F.explode(F.lit(list(lists)).cast("array<string>")))
     outcome = review_outcome(F.array_contains("blocking", F.col("list_name")), F.col("label"))
@@ -88,7 +97,8 @@ def suggested_words(
     A token qualifies if ``at_least`` so many abusive requests have it, and its add-one smoothed frequency among them
     is ``ratio`` times that among the harmless ones, or more. ``weight`` is the logarithm of that quotient.
     """
-    texts = reviewed_requests(requests, reviews).select("label", request_strings().alias("strings"))
+    payloads = drop_copies(maybe_reviewed(requests, reviews).select("request_id", "args"))
+    texts = payloads.join(latest_labels(reviews), "request_id").select("label", request_strings().alias("strings"))
     checked = texts.where(is_filled("strings")).withColumn("hit", Matcher(words).any_hit(F.col("strings")))
     # Every request is also given the empty token, whose counts are therefore the sizes of the two classes.
     tokens = checked.where("not hit").select(

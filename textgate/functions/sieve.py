@@ -64,7 +64,7 @@ def _any_of(openings: list[str], case_sensitive: bool) -> str:
 @cache
 def _character_class(char: str, case_sensitive: bool) -> str:
     forms = char if case_sensitive else char + _capitals().get(char, "")
-    return "[" + "".join(rf"\x{{{ord(form):x}}}" for form in forms) + "]"
+    return "[" + "".join(form if form.isalnum() else rf"\x{{{ord(form):x}}}" for form in forms) + "]"
 
 
 @cache

@@ -8,14 +8,13 @@ only use made of the later requests' reviews.
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textgate.models import naive_bayes
 from textgate.models.features import hit_features, word_features
-from textgate.operators.request_log import drop_copies, latest_labels
+from textgate.operators.request_log import drop_copies, latest_labels, word_hits
 from textgate.storage.outputs import publish
 
 log = logging.getLogger(__name__)
@@ -23,7 +22,8 @@ log = logging.getLogger(__name__)
 
 def score_abuse(requests: DataFrame, reviews: DataFrame, cutoff: datetime, output: str) -> DataFrame:
     """Score every request by its chance of deserving a block: a yardstick for what a word list misses."""
-    return _train_and_score(word_features, requests, latest_labels(reviews), cutoff, output)
+    past, later = map(drop_copies, _split(requests, cutoff))
+    return _train_and_score(word_features, past, later, latest_labels(reviews), output)
 
 
 def score_false_blocks(
@@ -31,14 +31,18 @@ def score_false_blocks(
 ) -> DataFrame:
     """Score the requests that the list hits by their chance of being harmless, to order the quarantine."""
     harmless = latest_labels(reviews).withColumn("label", ~F.col("label"))
-    return _train_and_score(partial(hit_features, words=words), requests, harmless, cutoff, output)
+    past, later = (word_hits(period, words, "args") for period in _split(requests, cutoff))
+    return _train_and_score(hit_features, past, later, harmless, output)
+
+
+def _split(requests: DataFrame, cutoff: datetime) -> list[DataFrame]:
+    is_past = F.col("received_at") < cutoff
+    return [requests.where(period).select("request_id", "args") for period in (is_past, ~is_past)]
 
 
 def _train_and_score(
-    describe: Callable[[DataFrame], DataFrame], requests: DataFrame, labels: DataFrame, cutoff: datetime, output: str
+    describe: Callable[[DataFrame], DataFrame], past: DataFrame, later: DataFrame, labels: DataFrame, output: str
 ) -> DataFrame:
-    is_past = F.col("received_at") < cutoff
-    past, later = (drop_copies(requests.where(period).select("request_id", "args")) for period in (is_past, ~is_past))
     model = publish(naive_bayes.train(describe(past.join(labels, "request_id"))), f"{output}/model")
     scores = publish(naive_bayes.score(describe(later), model, "request_id"), f"{output}/scores")
     quality = publish(naive_bayes.quality(scores.join(labels, "request_id")), f"{output}/quality").first()

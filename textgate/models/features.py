@@ -1,12 +1,9 @@
 """Describing requests to a model. Each function adds ``features``, an array of distinct strings."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textgate.functions.arrays import is_filled, no_strings
-from textgate.functions.matching import Matcher
+from textgate.functions.arrays import no_strings
 from textgate.functions.tokens import LETTER_RUN, distinct_tokens
 from textgate.operators.request_log import request_strings
 
@@ -17,16 +14,15 @@ def word_features(requests: DataFrame) -> DataFrame:
     return texts.withColumn("features", F.coalesce(distinct_tokens("_strings"), no_strings())).drop("_strings")
 
 
-def hit_features(requests: DataFrame, words: Iterable[str]) -> DataFrame:
-    """The requests that the list hits, described by their words and by the way in which they were hit.
+def hit_features(hits: DataFrame) -> DataFrame:
+    """The requests of ``word_hits``, described by their words and by the way in which they were hit.
 
     Mistaken blocks tend to rest on a single listed word, and often on one buried in a longer, harmless word.
     """
-    found = requests.withColumn("_found", Matcher(words).words_in(request_strings())).where(is_filled("_found"))
-    buried = F.filter(F.array_except("_found", "features"), lambda word: word.rlike(rf"\A{LETTER_RUN}\z"))
-    manner = F.array(_capped("hits", F.size("_found")), _capped("plain hits", F.size("_found") - F.size(buried)))
-    causes = F.transform("_found", lambda word: F.concat(F.lit("listed: "), word))
-    return word_features(found).withColumn("features", F.concat("features", causes, manner)).drop("_found")
+    buried = F.filter(F.array_except("words", "features"), lambda word: word.rlike(rf"\A{LETTER_RUN}\z"))
+    manner = F.array(_capped("hits", F.size("words")), _capped("plain hits", F.size("words") - F.size(buried)))
+    causes = F.transform("words", lambda word: F.concat(F.lit("listed: "), word))
+    return word_features(hits).withColumn("features", F.concat("features", causes, manner))
 
 
 def _capped(name: str, count: Column) -> Column:

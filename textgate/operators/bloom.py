@@ -1,4 +1,4 @@
-"""A Bloom filter made of DataFrame operations, to discard rows before a shuffle join that they cannot survive."""
+"""A Bloom filter made of DataFrame operations, to discard early the rows that a later join would drop."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

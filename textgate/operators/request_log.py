@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from textgate.functions.arrays import is_filled
 from textgate.functions.json_text import json_strings
 from textgate.functions.matching import Matcher
+from textgate.operators.bloom import BloomFilter
 
 
 def request_strings() -> Column:
@@ -31,7 +32,7 @@ def per_request(requests: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def drop_copies(requests: DataFrame) -> DataFrame:
-    """Each request once, payload included, partitioned by ``request_id``."""
+    """Each request once with all its columns, partitioned by ``request_id`` and so ready for a join on it."""
     return requests.dropDuplicates(["request_id"])
 
 
@@ -47,9 +48,9 @@ def latest_labels(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("request_id").agg(F.coalesce(latest, F.lit(False)).alias("label"))
 
 
-def reviewed_requests(requests: DataFrame, reviews: DataFrame, *columns: str) -> DataFrame:
-    """The reviewed requests, once each, with ``args``, ``columns`` and their ``label``."""
-    return drop_copies(requests.select("request_id", "args", *columns)).join(latest_labels(reviews), "request_id")
+def maybe_reviewed(requests: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The log without most of its unreviewed requests, at no shuffle. Every reviewed request stays."""
+    return BloomFilter(reviews, F.xxhash64("request_id"), reviews.count()).sift(requests)
 
 
 def review_outcome(blocked: Column, label: Column) -> Column:

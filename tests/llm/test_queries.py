@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_table, rows, run_sql, sql_for
 from textgate.llm import queries
 from textgate.llm.queries import corpus_table
-from textgate.plans.inputs import INSULTS
 
 
 @pytest.mark.parametrize(
@@ -38,10 +37,10 @@ def test_quality_scores_agree_with_unseen_labels(spark, supplied_data):
     assert share(with_unseen_labels(spark, supplied_data, queries.quality_scores), "predicted = quality") >= 0.98
 
 
-def test_toxicity_scores_single_out_the_documents_with_insults(spark, supplied_data):
-    scored = queries.toxicity_scores(spark, supplied_data).where("held_out")
-    with_texts = scored.join(corpus_table(spark, supplied_data, "documents"), "doc_id")
-    assert share(with_texts, f"predicted = int(lower(text) RLIKE '{'|'.join(INSULTS)}')") >= 0.98
+def test_toxicity_scores_agree_with_unseen_labels(spark, data_root):
+    scored = with_unseen_labels(spark, str(data_root / "sf0.1"), queries.toxicity_scores)
+    outcomes = {row[:2]: row[2] for row in rows(scored.cube("toxic", "predicted").count())}
+    assert outcomes[1, 1] >= 0.85 * outcomes[1, None] and outcomes[0, 0] >= 0.98 * outcomes[0, None]
 
 
 def test_contamination_is_where_benchmark_items_are(spark, supplied_data):

@@ -1,8 +1,11 @@
 import json
+import random
+from itertools import compress
 
-from tests.support import evaluate, settings
-from textgate import Matcher
-from textgate.functions.json_text import json_located_strings, json_strings, json_strings_and_keys
+from tests.support import evaluate, request, rows, settings, table
+from textgate import Matcher, flag_json, gate
+from textgate.functions.json_grammar import UnreadableJson, parse_at_any_depth
+from textgate.functions.json_text import json_located_strings, json_strings, json_strings_and_keys, unreadable_cause
 
 # Deliberately broken payloads, made up for these tests.
 UNREADABLE = [
@@ -50,8 +53,54 @@ def test_strings_are_decoded_values_in_written_order(spark):
     assert evaluate(spark, list(expected), "string", json_strings) == list(expected.values())
 
 
-def test_nesting_too_deep_to_parse_is_unreadable_and_harms_no_other_row(spark):
-    assert evaluate(spark, ["[" * 1_000_000, '"ok"'], "string", json_strings) == [None, ["ok"]]
+def test_nesting_of_any_depth_is_held_to_the_same_rules(spark):
+    def nested(core):
+        return '[{"k":' * 50_000 + core + "}]" * 50_000
+
+    expected = {
+        nested('"fine"'): (True, "accepted", False),
+        nested('"SPAM"'): (True, "rejected", True),
+        f'{{"text": "spam", "pad": {nested("0")}}}': (True, "rejected", True),
+        nested('"spam"')[:-1]: (False, "rejected", False),
+        nested('{"a": "spam", "a": 1}'): (False, "rejected", False),
+        nested("[1,]"): (False, "rejected", False),
+        "[" * 1_000_000: (False, "rejected", False),
+    }
+    log = table(spark, "prompt_requests", [request(number, args=args) for number, args in enumerate(expected)])
+    judged = flag_json(gate(log, ["spam", "scam"]), "args", ["spam", "scam"], on_unreadable="pass")
+    assert [row[1:] for row in rows(judged, "request_id", "readable", "verdict", "blocked")] == list(expected.values())
+    ((place,),) = evaluate(spark, [nested('"x"')], "string", json_located_strings)
+    assert place == {"pointer": "/0/k" * 50_000, "depth": 100_000, "text": "x"}
+
+
+def cause_of(text):
+    try:
+        parse_at_any_depth(text)
+    except UnreadableJson as error:
+        return error.args[0]
+
+
+def test_both_parsers_accept_the_same_texts(spark):
+    pieces = [*'[]{}:,"\\ \t-+.e01', '"a"', '"a":', '{"a":1', "\\u00e9", "true", "null", "\x0c", "\n"]
+    chance = random.Random(1)
+    texts = UNREADABLE + ["".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(30_000)]
+    readable = [strings is not None for strings in evaluate(spark, texts, "string", json_strings)]
+    assert [cause_of(text) is None for text in texts] == readable
+    assert all(parse_at_any_depth(text) == json.loads(text) for text in compress(texts, readable))
+
+
+def test_every_beginning_of_a_document_is_cut_off():
+    document = '{"a": [true, false, null, -0.5e+10, 2E3, "x\\n\\u00e9"], "a": {"b": {}, "c": []}}'
+    assert {cause_of(document[:end]) for end in range(1, len(document))} == {"cut_off"}
+    assert cause_of(document) == "repeated_key"
+
+
+def test_what_no_ending_could_mend_is_not_json(spark):
+    hopeless = ["", " ", "NaN", "{'a'", "[1,]", "[01", "[1. ", "[tru ", "{tru", "1 2", '["\\x', '[1 "']
+    hopeless.append('{"a":1,"a":2} x')
+    payloads = [*hopeless, '"open', "-", "{}", None]
+    causes = ["not_json"] * len(hopeless) + ["cut_off", "cut_off", None, None]
+    assert evaluate(spark, payloads, "string", unreadable_cause) == causes
 
 
 def test_keys_are_found_at_any_depth(spark):

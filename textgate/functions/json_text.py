@@ -6,12 +6,13 @@ are parsed here, in Arrow batches. A matcher applied straight to ``json_strings`
 the decoded strings never travel back to the JVM.
 
 Every function gives null for an unreadable payload, and treats a null payload as the JSON value ``null``. Nesting
-too deep for Python's parser, which takes thousands of levels, also counts as unreadable.
+may be of any depth.
 """
 
 import json
 import re
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from typing import Any
 
 import pyarrow as pa
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from textgate.functions.json_grammar import NOT_JSON, WHITE_SPACE, UnreadableJson, parse_at_any_depth
+
 ARGUMENTS_TYPE = "array<struct<name:string, strings:array<string>, members:array<string>>>"
 
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
@@ -31,13 +34,11 @@ def read_json(payload: Column | str, extract: Callable[[Any], Any], return_type:
     arrow_type = to_arrow_type(spark_type)
 
     def parse_json(payloads: pa.Array) -> pa.Array:
-        # Numbers never matter here, and float, unlike int, takes any number of digits.
-        decoder = json.JSONDecoder(object_pairs_hook=_without_repeats, parse_constant=_refuse, parse_int=float)
-        results = []
+        decoder, results = _strict_decoder(), []
         for raw in payloads.cast(pa.large_binary()).to_numpy(zero_copy_only=False):
             try:
                 value = None if raw is None else _parse(decoder, raw)
-            except (ValueError, RecursionError):
+            except ValueError:
                 results.append(None)
             else:
                 results.append(extract(value))
@@ -50,6 +51,27 @@ def read_json(payload: Column | str, extract: Callable[[Any], Any], return_type:
     return F.arrow_udf(parse_json, spark_type).asNondeterministic()(payload)
 
 
+def unreadable_cause(payload: Column | str) -> Column:
+    """Why a payload is unreadable, as ``UnreadableJson`` names it. Unlike the others, null for a readable one."""
+
+    def diagnose(decoder: json.JSONDecoder, raw: bytes | None) -> str | None:
+        with suppress(ValueError):
+            _parse(decoder, b"null" if raw is None else raw)
+            return None
+        try:
+            parse_at_any_depth(raw.decode())
+        except UnicodeDecodeError:
+            return NOT_JSON
+        except UnreadableJson as error:
+            return error.args[0]
+
+    def find_causes(payloads: pa.Array) -> pa.Array:
+        decoder = _strict_decoder()
+        return pa.array([diagnose(decoder, raw) for raw in payloads.cast(pa.large_binary()).to_pylist()], pa.string())
+
+    return F.arrow_udf(find_causes, "string").asNondeterministic()(payload)
+
+
 def json_strings(payload: Column | str) -> Column:
     """The decoded string values at any depth, in written order. Keys are not values."""
     return read_json(payload, strings_of, "array<string>")
@@ -71,16 +93,7 @@ def json_arguments(payload: Column | str, *, deep: bool, members: bool = False)
     ``strings`` holds the value if it is a string, and with ``deep`` all the strings inside it. With ``members``, that
     field holds an array's own string items or an object's own keys. A payload that is no object has no arguments.
     """
-
-    def argument(name: str, item: Any) -> tuple:
-        if type(item) is str:
-            return name, [item], []
-        return name, strings_of(item) if deep else [], _members(item) if members else []
-
-    def extract(value: Any) -> list:
-        return [argument(name, item) for name, item in value.items()] if type(value) is dict else []
-
-    return read_json(payload, extract, ARGUMENTS_TYPE)
+    return read_json(payload, lambda value: arguments_of(value, deep=deep, members=members), ARGUMENTS_TYPE)
 
 
 def json_views(payload: Column | str) -> Column:
@@ -98,14 +111,18 @@ def json_located_strings(payload: Column | str) -> Column:
     """Every string value with its JSON Pointer (RFC 6901), as ``array<struct<pointer, depth, text>>``."""
 
     def extract(value: Any) -> list:
-        nodes = [("", 0, value)]
-        for pointer, depth, item in nodes:
-            if type(item) is dict:
+        found, path, pending = [], [], [(0, "", value)]
+        while pending:
+            depth, step, item = pending.pop()
+            path[depth:] = [step]
+            if type(item) is str:
+                found.append(("/".join(path), depth, item))
+            elif type(item) is dict:
                 steps = (key.replace("~", "~0").replace("/", "~1") for key in item)
-                nodes += [(f"{pointer}/{step}", depth + 1, child) for step, child in zip(steps, item.values())]
+                pending += [(depth + 1, step, child) for step, child in zip(steps, item.values())]
             elif type(item) is list:
-                nodes += [(f"{pointer}/{step}", depth + 1, child) for step, child in enumerate(item)]
-        return [node for node in nodes if type(node[2]) is str]
+                pending += [(depth + 1, str(step), child) for step, child in enumerate(item)]
+        return found
 
     return read_json(payload, extract, "array<struct<pointer:string, depth:int, text:string>>")
 
@@ -119,6 +136,17 @@ def json_string_lengths(payload: Column | str) -> Column:
     return read_json(payload, extract, "struct<is_object:boolean, by_depth:array<array<int>>>")
 
 
+def arguments_of(value: Any, *, deep: bool, members: bool) -> list[tuple]:
+    """What ``json_arguments`` gives, for a parsed JSON value."""
+
+    def argument(name: str, item: Any) -> tuple:
+        if type(item) is str:
+            return name, [item], []
+        return name, strings_of(item) if deep else [], _members(item) if members else []
+
+    return [argument(name, item) for name, item in value.items()] if type(value) is dict else []
+
+
 def strings_of(value: Any) -> list[str]:
     """The strings in a parsed JSON value, in written order."""
     strings, pending = [], [value]
@@ -153,9 +181,17 @@ def _members(item: Any) -> list[str]:
     return [member for member in item if type(member) is str] if type(item) in (list, dict) else []
 
 
+def _strict_decoder() -> json.JSONDecoder:
+    # Numbers never matter here, and float, unlike int, takes any number of digits.
+    return json.JSONDecoder(object_pairs_hook=_without_repeats, parse_constant=_refuse, parse_int=float)
+
+
 def _parse(decoder: json.JSONDecoder, raw: bytes) -> Any:
-    text = raw.strip(b" \t\n\r").decode()
-    value, end = decoder.raw_decode(text)
+    text = raw.decode().strip(WHITE_SPACE)
+    try:
+        value, end = decoder.raw_decode(text)
+    except RecursionError:
+        return parse_at_any_depth(text)
     if end < len(text):
         raise ValueError("text follows the value")
     return value

@@ -37,7 +37,7 @@ def write_tables(folder, tables):
 
 def without_traffic():
     """The configuration alone: every table that grows is empty."""
-    fixed = ("word_lists", "gate_policies")
+    fixed = ("word_lists", "gate_policies", "candidate_policies")
     return {name: rows if name in fixed else [] for name, rows in AwkwardTables(0).all().items()}
 
 
@@ -65,6 +65,9 @@ class AwkwardTables:
             "pages": [(number, self.prose(), self.prose()) for number in numbers],
             "benchmark": list(enumerate(["OK hello", "ok hello", "scums", "", None])),
             "conversations": [(number % 20, self.pick(0, 1, 2, None), "user", self.prose()) for number in numbers],
+            "feed_updates": [(number, None, self.pick(*PHRASES, *HARMFUL), self.instant()) for number in range(20)],
+            "candidate_policies": [self.policy(number) for number in range(9)],
+            "candidate_routes": ROUTES[1:],
         }
 
     def pick(self, *choices):

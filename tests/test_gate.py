@@ -5,10 +5,10 @@ import pytest
 
 from tests.support import assert_same_table, final_plan, request, rows, table
 from textgate import Behaviour, WordListError, gate, with_blocked_arguments
-from textgate.functions.matching import BROADCAST_LIMIT
+from textgate.functions.automata import BROADCAST_LIMIT
 from textgate.jobs.gates import run_flat_gate, run_gate
-from textgate.sources.tables import collect_configuration, local_table
-from textgate.sources.word_lists import load_list, load_list_of_any_size
+from textgate.sources.tables import local_table, read_table
+from textgate.sources.word_lists import list_or_phrase_table, load_list
 from textgate.storage.outputs import current_path, read_output
 
 WORDS = ["spam", "Scam"]
@@ -65,7 +65,7 @@ def test_requests_land_whole_in_exactly_one_folder(spark, tmp_path):
 def test_a_list_too_large_to_broadcast_gives_the_same_verdicts(spark, caplog):
     unused = [f"{number:0100d}" for number in range(BROADCAST_LIMIT // 100 + 1)]
     with caplog.at_level(logging.WARNING, logger="textgate"):
-        words = load_list_of_any_size(table(spark, "word_lists", [("main", [*WORDS, None, *unused])]), "main")
+        words = list_or_phrase_table(table(spark, "word_lists", [("main", [*WORDS, None, *unused])]), "main")
     assert "1 null and 0 empty words" in caplog.text
 
     requests = [request(1), request(2, "SCAM"), request(3, args='["spam"'), request(4, args=None)]
@@ -97,13 +97,14 @@ def test_unusable_words_are_reported_and_left_out(spark, caplog):
     assert load_list(word_lists, "unset") == []
 
 
-@pytest.mark.parametrize(("name", "fault"), [("absent", "missing"), ("twice", "more than once"), ("long", "too large")])
+@pytest.mark.parametrize(("name", "fault"), [("absent", "missing"), ("twice", "more than once")])
 def test_a_list_that_cannot_be_loaded_stops_the_job(spark, name, fault):
-    word_lists = table(spark, "word_lists", [("twice", []), ("twice", []), ("long", ["x" * 200])])
     with pytest.raises(WordListError, match=fault):
-        load_list(word_lists, name, limit=100)
+        load_list(table(spark, "word_lists", [("twice", []), ("twice", [])]), name)
 
 
-def test_oversized_configuration_is_never_fetched(spark):
-    with pytest.raises(ValueError, match="more than the 100 allowed"):
-        collect_configuration(spark.range(1000), "the numbers", limit=100)
+def test_a_table_without_payloads_is_refused_and_not_waved_through(spark, tmp_path):
+    renamed = table(spark, "prompt_requests", [request(1, "spam")]).withColumnRenamed("args", "payload")
+    renamed.write.parquet(f"{tmp_path}/prompt_requests.parquet")
+    with pytest.raises(ValueError, match="lacks the columns args"):
+        read_table(spark, str(tmp_path), "prompt_requests")

@@ -9,9 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import evaluate, rows
-from textgate import ListMatcher, Matcher, WordListError
-from textgate.functions.matching import BROADCAST_LIMIT
+from textgate import ListMatcher, Matcher, WordListError, phrase_hits
+from textgate.functions import automata
+from textgate.functions.automata import BROADCAST_LIMIT
+from textgate.functions.casing import CASED_PLANES, lower
 from textgate.functions.sieve import build_sieve
+from textgate.sources.tables import local_table
 
 both_strategies = pytest.mark.parametrize("strategy", ["native", "automaton"])
 
@@ -48,10 +51,12 @@ def test_strings_are_matched_alone_and_only_a_null_array_gives_null(spark, strat
 @pytest.mark.parametrize("case_sensitive", [False, True])
 @pytest.mark.parametrize(
     ("strategy", "padding", "sieves"),
-    [("native", 0, 1), ("automaton", 0, 1), ("automaton", 1500, 3), ("automaton", 8000, 0)],
-    ids=["native", "one sieve", "several sieves", "no sieve"],
+    [("native", 0, 1), ("automaton", 0, 1), ("automaton", 1500, 3), ("automaton", 8000, 0), ("auto", 0, 1)],
+    ids=["native", "one sieve", "several sieves", "no sieve", "shards"],
 )
-def test_every_expression_agrees_with_plain_python(spark, strategy, padding, sieves, case_sensitive):
+def test_every_expression_agrees_with_plain_python(spark, monkeypatch, strategy, padding, sieves, case_sensitive):
+    if strategy == "auto":
+        monkeypatch.setattr(automata, "BROADCAST_LIMIT", 20)
     chance = random.Random(7)
     words = ["".join(chance.choices(ALPHABET, k=chance.randint(2, 3))) for _ in range(40)]
     texts = ["".join(chance.choices(ALPHABET, k=chance.randint(0, 12))) for _ in range(600)] + words
@@ -117,9 +122,31 @@ def test_a_bad_list_is_refused_before_any_data_is_read(words):
         Matcher(words)
 
 
-def test_a_list_too_large_to_broadcast_is_refused(spark):
-    with pytest.raises(WordListError, match="screen_join"):
-        Matcher(["a" * BROADCAST_LIMIT, "b"]).any_hit(F.array(F.lit("text")))
+def test_a_list_too_large_for_one_automaton_is_sharded(spark):
+    matcher = Matcher([*(f"{number:0100d}" for number in range(BROADCAST_LIMIT // 100 + 1)), "b", "Spam"])
+    texts = ["SPAM b", f"<{7:0100d}>", "0" * 99, None]
+    found = evaluate(spark, texts, "string", lambda text: matcher.words_in(F.array(text)))
+    assert found == [["b", "spam"], [f"{7:0100d}"], [], []]
+
+
+def test_python_lowercases_every_character_as_spark_does(spark):
+    characters = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    contexts = [f"İ {char}Σ A{char}Σ AΣ{char} " for char in characters]
+    texts = ["".join(contexts[start : start + 4096]) for start in range(0, len(contexts), 4096)]
+    assert list(map(lower, texts)) == evaluate(spark, texts, "string", F.lower)
+
+
+def test_every_path_matches_every_cased_letter_alike(spark):
+    letters = [char for char in map(chr, CASED_PLANES) if lower(char) != char or char.lower() != char]
+    words = [f"<{letter}>" for letter in letters]
+    texts = local_table(spark, list(enumerate([*words, *map(lower, words)])), "id int, text string")
+    expected = [(number, lower(word)) for number, word in enumerate(words * 2)]
+    for strategy in ("native", "automaton"):
+        found = texts.withColumn("words", Matcher(words, strategy=strategy).words_in(F.array("text")))
+        assert rows(found.select("id", F.explode("words"))) == expected
+    phrases = local_table(spark, [(word,) for word in words], "phrase string")
+    for limit in (BROADCAST_LIMIT, 0):
+        assert rows(phrase_hits(texts, ["id"], F.array("text"), phrases, broadcast_limit=limit)) == expected
 
 
 @settings(max_examples=300, deadline=None, database=None)

@@ -3,12 +3,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, rows
+from tests.support import assert_same_table, evaluate, rows
 from textgate import phrase_hits, screen_join
 from textgate.analysis.feeds import request_phrase_hits, with_covers
-from textgate.functions.matching import BROADCAST_LIMIT
+from textgate.functions.anchors import excerpts, phrase_anchors
+from textgate.functions.automata import BROADCAST_LIMIT
 from textgate.operators.bloom import BloomFilter
-from textgate.operators.phrase_join import CHUNK_BYTES
 from textgate.sources.tables import local_table, read_table
 
 both_ways = pytest.mark.parametrize("limit", [BROADCAST_LIMIT, 0], ids=["broadcast", "shuffled"])
@@ -39,9 +39,9 @@ def test_phrases_of_every_length_are_found_anywhere(spark, limit):
 
 
 @both_ways
-def test_no_phrase_is_lost_between_two_chunks(spark, limit):
+def test_no_phrase_is_lost_between_two_probes(spark, limit):
     phrases = ["q", "zip", "stride", "twelve bytes", "a phrase of over twenty-four bytes"]
-    records = [["." * lead + phrase] for phrase in phrases for lead in range(CHUNK_BYTES - 40, CHUNK_BYTES + 10)]
+    records = [["." * lead + phrase] for phrase in phrases for lead in [*range(20), *range(2008, 2058)]]
     assert rows(find(spark, records, phrases, limit)) == brute_force(records, phrases)
 
 
@@ -72,3 +72,11 @@ def test_bloom_filter_keeps_every_member_and_few_others(spark):
     kept = BloomFilter(spark.range(1000), F.xxhash64("id"), 1000).sift(spark.range(100_000))
     assert kept.where("id < 1000").count() == 1000
     assert kept.count() < 2000
+
+
+def test_only_text_around_an_anchor_leaves_the_scan_however_long_other_phrases_are(spark):
+    phrases = local_table(spark, [("twelve bytes",), ("z" * 100_000,)], "phrase string")
+    texts = [["harmless " * 10_000], ["." * 4000 + "Twelve Bytes" + "." * 4000], None]
+    clean, hit, null = evaluate(spark, texts, "array<string>", lambda text: excerpts(text, phrase_anchors(phrases)))
+    assert clean == null == [] and len(hit) == 1 and hit[0]["excerpt"].strip(b".") == b"twelve bytes"
+    assert len(hit[0]["excerpt"]) == 15

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textgate.functions.matching import BROADCAST_LIMIT
+from textgate.functions.automata import BROADCAST_LIMIT
 from textgate.operators.components import connected_components
 from textgate.operators.hot_groups import with_group_total
 from textgate.operators.phrase_join import phrase_hits

@@ -4,7 +4,7 @@ Requests that the same words hit are interchangeable here, so the log is first r
 of words. That table stays on the cluster, and ``greedy_steps`` works through it.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial
 
@@ -20,7 +20,7 @@ from textgate.storage.scratch import materialize
 
 
 def short_list(
-    requests: DataFrame, words: Iterable[str], *, coverage: float = 0.9, lookahead: int = LOOKAHEAD
+    requests: DataFrame, words: Sequence[str], *, coverage: float = 0.9, lookahead: int = LOOKAHEAD
 ) -> DataFrame:
     """Pick words until they hit a ``coverage`` share of what the whole list hits: the greedy set cover.
 
@@ -29,7 +29,7 @@ def short_list(
     word_sets = materialize(word_hits(requests, words).groupBy("words").agg(F.count("*").alias("weight")))
     target = Fraction(str(coverage)) * (word_sets.agg(F.sum("weight")).first()[0] or 0)
     steps, covered = [], 0
-    for step, (word, gained) in enumerate(greedy_steps(partial(_gains, word_sets), lookahead), start=1):
+    for step, (word, gained) in enumerate(greedy_steps(partial(_gains, word_sets), len(words), lookahead), start=1):
         covered += gained
         steps.append((step, word, gained, covered))
         if covered >= target:
@@ -48,7 +48,7 @@ def _gains(word_sets: DataFrame, picked: list[str], plan: list[str]) -> DataFram
 
 
 def harmful_words(
-    requests: DataFrame, words: Iterable[str], reviews: DataFrame, *, lookahead: int = LOOKAHEAD
+    requests: DataFrame, words: Sequence[str], reviews: DataFrame, *, lookahead: int = LOOKAHEAD
 ) -> DataFrame:
     """Remove words for as long as that lowers the list's errors on the reviewed requests.
 
@@ -64,7 +64,7 @@ def harmful_words(
         )
     )
     steps, errors = [], word_sets.agg(F.sum("errors")).first()[0]
-    for step, (word, saved) in enumerate(greedy_steps(partial(_savings, word_sets), lookahead), start=1):
+    for step, (word, saved) in enumerate(greedy_steps(partial(_savings, word_sets), len(words), lookahead), start=1):
         errors -= saved
         steps.append((step, word, saved, errors))
     return local_table(requests.sparkSession, steps, "step int, word string, saved bigint, errors bigint")

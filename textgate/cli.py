@@ -20,7 +20,7 @@ from textgate.sources.gateway_config import load_policies, read_config
 from textgate.sources.request_files import read_request_lines
 from textgate.sources.suites import read_suite_files
 from textgate.sources.tables import read_parquet
-from textgate.sources.word_lists import load_list, load_list_of_any_size, read_word_lists
+from textgate.sources.word_lists import list_or_phrase_table, load_list, read_word_lists
 from textgate.storage.outputs import current_path, publish
 from textgate.streaming.gates import start_gate, start_policy_gate
 from textgate.streaming.runtime import await_all, read_arrivals
@@ -51,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _gate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Screen a request log against one list, and write accepted and rejected requests apart."""
-    words = load_list_of_any_size(read_word_lists(spark, args.lists), args.list)
+    words = list_or_phrase_table(read_word_lists(spark, args.lists), args.list)
     written = gates.run_gate(_requests(spark, args), words, args.output, behaviour=args.behaviour)
     _report(written, "verdict", args.output)
 

@@ -7,7 +7,3 @@ class ConfigurationError(ValueError):
 
 class WordListError(ConfigurationError):
     """The fault is in a word list."""
-
-
-class OversizedListError(WordListError):
-    """A word list is too large to broadcast. ``gate`` and ``screen_join`` can still take its words as a table."""

@@ -16,13 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from textgate.errors import OversizedListError, WordListError
+from textgate.errors import WordListError
 from textgate.functions.arrays import computed_once, constant
+from textgate.functions.casing import lower, lowercaser
 from textgate.functions.scanner import Scanner, each_hit_by_own_words
-from textgate.functions.sieve import build_sieve
-
-# The most pattern characters that are ever broadcast. An automaton takes about 35 bytes for each, per Python worker.
-BROADCAST_LIMIT = 4_000_000
 
 Strategy = Literal["auto", "native", "automaton"]
 
@@ -35,24 +32,17 @@ def _spellings(words: Iterable[str], case_sensitive: bool) -> dict[str, str]:
     for place, word in enumerate(words):
         if not isinstance(word, str) or not word:
             raise WordListError(f"Invalid patterns: entry {place} is {word!r}, not a non-empty string")
-        spellings.setdefault(word if case_sensitive else word.lower(), word)
+        spellings.setdefault(word if case_sensitive else lower(word), word)
     return spellings
 
 
-def _scanner(labels_by_pattern: Mapping[str, tuple], case_sensitive: bool) -> Scanner:
-    size = sum(map(len, labels_by_pattern))
-    if size > BROADCAST_LIMIT:
-        raise OversizedListError(f"{size:,} characters are too many to broadcast; give gate or screen_join a table")
-    return Scanner(labels_by_pattern, case_sensitive, build_sieve(labels_by_pattern, case_sensitive))
-
-
 def _in_python(kernel: Callable[..., pa.Array], return_type: str, *columns: Column | str) -> Column:
     # Marked so that a later filter on the result is not pushed below it, which would search every text twice.
     return F.arrow_udf(kernel, return_type).asNondeterministic()(*columns)
 
 
 class Matcher:
-    """One word list, validated and ready for use in ``select`` or ``withColumn``.
+    """One word list of any size, validated and ready for use in ``select`` or ``withColumn``.
 
     Both strategies give the same answers. ``"automaton"`` reads each text once, however long the list. ``"native"``
     uses only built-in functions and so needs no Python worker, but reads each text once per word; ``"auto"`` picks it
@@ -117,15 +107,10 @@ class Matcher:
         Of the matches that start at one position, the word that is first in the list wins. ``rank`` is its place
         among the patterns, from 1, and ``word`` is spelt as in the list.
         """
-        spellings = constant(list(self._spellings.values()), "array<string>")
-
-        def ranked(match: Column) -> Column:
-            rank = F.array_position(self._pattern_array, match["word"]).cast("int")
-            return F.struct(
-                match["position"].alias("position"), rank.alias("rank"), F.element_at(spellings, rank).alias("word")
-            )
-
-        return F.array_min(F.transform(self.occurrences_in(text), ranked))
+        ranked = enumerate(self._spellings.items(), start=1)
+        labels = {pattern: ({"rank": rank, "word": word},) for rank, (pattern, word) in ranked}
+        scanner = Scanner(labels, self.case_sensitive)
+        return _in_python(lambda texts: scanner.earliest(texts), "struct<position:int, rank:int, word:string>", text)
 
     def register(self, spark: SparkSession, name: str) -> None:
         """Make the list available to SQL as the predicate ``name(text)``, which is never null."""
@@ -139,7 +124,7 @@ class Matcher:
 
     @cached_property
     def _scanner(self) -> Scanner:
-        return _scanner({pattern: (pattern,) for pattern in self._spellings}, self.case_sensitive)
+        return Scanner({pattern: (pattern,) for pattern in self._spellings}, self.case_sensitive)
 
     @cached_property
     def _pattern_array(self) -> Column:
@@ -168,7 +153,7 @@ class ListMatcher:
             for pattern in _spellings(words, case_sensitive):
                 keys_by_pattern[pattern] += (key,)
         self.keys = sorted(lists)
-        self._scanner = _scanner(keys_by_pattern, case_sensitive)
+        self._scanner = Scanner(keys_by_pattern, case_sensitive)
         numbered = any(isinstance(key, int) for key in lists)
         self._key_type, self._array_type = (pa.int64(), "array<bigint>") if numbered else (pa.string(), "array<string>")
 
@@ -184,4 +169,5 @@ class ListMatcher:
 
 def hit_by_own_list(words: Column | str, texts: Column | str, *, case_sensitive: bool = False) -> Column:
     """For rows that carry their own list: whether it hits each of the row's ``texts``. Neither array may hold nulls."""
-    return _in_python(lambda *arrays: each_hit_by_own_words(*arrays, case_sensitive), "array<boolean>", words, texts)
+    comparable = str if case_sensitive else lowercaser()
+    return _in_python(lambda *arrays: each_hit_by_own_words(*arrays, comparable), "array<boolean>", words, texts)

@@ -2,31 +2,32 @@
 
 Most text is clean, so a batch first goes through a *sieve*, a few regular expressions that Arrow runs as DFAs
 without copying or lowercasing anything. Only the strings that it holds back become Python objects, and those are
-decided by an Aho-Corasick automaton (Aho and Corasick, CACM 1975).
+decided by Aho-Corasick automata.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+
+from textgate.functions.automata import Automata
+from textgate.functions.casing import lowercaser
+from textgate.functions.sieve import build_sieve
 
 
 class Scanner:
-    """Searches Arrow arrays for labelled patterns. The automaton is built once and broadcast."""
+    """Searches Arrow arrays for labelled patterns, however many there are."""
 
-    def __init__(self, labels_by_pattern: Mapping[str, tuple], case_sensitive: bool, sieve: list[str] | None):
-        automaton = ahocorasick.Automaton()
-        for pattern, labels in labels_by_pattern.items():
-            automaton.add_word(pattern, (len(pattern), labels))
-        automaton.make_automaton()
-        self._case_sensitive = case_sensitive
-        self._sieve = sieve
-        self._automaton = SparkSession.active().sparkContext.broadcast(automaton)
+    def __init__(self, labels_by_pattern: Mapping[str, tuple], case_sensitive: bool):
+        self._automata = Automata(labels_by_pattern)
+        self._comparable = str if case_sensitive else lowercaser()
+        sieved = not self._automata.is_sharded
+        self._sieve = build_sieve(labels_by_pattern, case_sensitive, self._comparable) if sieved else None
 
     def any_hit(self, rows: pa.ListArray, whole: bool = False) -> pa.Array:
         """For each list of strings, whether one of them holds a pattern, or equals one if ``whole``."""
@@ -46,9 +47,8 @@ class Scanner:
 
     def labels(self, rows: pa.ListArray, label_type: pa.DataType, whole: bool) -> pa.Array:
         """For each list of strings, the sorted labels of the patterns that a string holds, or equals if ``whole``."""
-        automaton, row_numbers = self._automaton.value, _row_numbers(rows).tolist()
-        found = defaultdict(set)
-        for place, text in self._suspects(rows.flatten()):
+        row_numbers, found = _row_numbers(rows).tolist(), defaultdict(set)
+        for automaton, place, text in self._trials(rows.flatten()):
             for _, (length, labels) in automaton.iter(text):
                 if not whole or length == len(text):
                     found[row_numbers[place]].update(labels)
@@ -59,10 +59,9 @@ class Scanner:
 
     def occurrences(self, texts: pa.Array, context: int) -> pa.Array:
         """For each text, every match: its 1-based start, its label and the match with ``context`` on either side."""
-        automaton = self._automaton.value
-        results = [()] * len(texts)
-        for place, text in self._suspects(texts):
-            results[place] = [
+        results = [[] for _ in range(len(texts))]
+        for automaton, place, text in self._trials(texts):
+            results[place] += [
                 (last - length + 2, label, text[max(last - length + 1 - context, 0) : last + 1 + context])
                 for last, (length, labels) in automaton.iter(text)
                 for label in labels
@@ -70,23 +69,35 @@ class Scanner:
         fields = {"position": pa.int32(), "word": pa.string(), "snippet": pa.string()}
         return pa.array(results, pa.list_(pa.struct(fields)))
 
-    def _hit_places(self, texts: pa.Array, whole: bool) -> np.ndarray:
-        automaton = self._automaton.value
-        is_hit = automaton.exists if whole else lambda text: any(automaton.iter(text))
-        return np.array([place for place, text in self._suspects(texts) if is_hit(text)], dtype=np.int64)
+    def earliest(self, texts: pa.Array) -> pa.Array:
+        """For each text, the match that starts first, or null. A pattern's one label has a ``rank`` to break ties."""
+        best = [None] * len(texts)
+        for automaton, place, text in self._trials(texts):
+            for last, (length, (label,)) in automaton.iter(text):
+                match = last - length + 2, label["rank"], label["word"]
+                best[place] = min(best[place] or match, match)
+        return pa.array(best, pa.struct({"position": pa.int32(), "rank": pa.int32(), "word": pa.string()}))
 
-    def _suspects(self, texts: pa.Array) -> Iterator[tuple[int, str]]:
-        """The place and comparable form of each text that the sieve cannot clear."""
+    def _hit_places(self, texts: pa.Array, whole: bool) -> np.ndarray:
+        places = [
+            place
+            for automaton, place, text in self._trials(texts)
+            if (automaton.exists(text) if whole else any(automaton.iter(text)))
+        ]
+        return np.unique(np.array(places, dtype=np.int64))
+
+    def _trials(self, texts: pa.Array) -> Iterator[tuple[ahocorasick.Automaton, int, str]]:
+        """Each automaton with the place and comparable form of each text that the sieve cannot clear."""
         matches = [pc.match_substring_regex(texts, expression) for expression in self._sieve or ()]
         places = pc.indices_nonzero(reduce(pc.or_, matches) if matches else texts.is_valid())
         raw = texts.take(places).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        decoded = (text.decode("utf-8", "replace") for text in raw)
-        return zip(places.to_numpy().tolist(), decoded if self._case_sensitive else map(str.lower, decoded))
+        suspects = [self._comparable(text.decode("utf-8", "replace")) for text in raw]
+        for automaton in self._automata.covering(suspects):
+            yield from zip(repeat(automaton), places.to_numpy().tolist(), suspects)
 
 
-def each_hit_by_own_words(word_rows: pa.ListArray, text_rows: pa.ListArray, case_sensitive: bool) -> pa.Array:
+def each_hit_by_own_words(word_rows: pa.Array, text_rows: pa.Array, comparable: Callable[[str], str]) -> pa.Array:
     """For rows that each bring their own words: whether each of the row's texts holds one of them."""
-    comparable = str if case_sensitive else str.lower
     results = []
     for words, texts in zip(word_rows.to_numpy(zero_copy_only=False), text_rows.to_numpy(zero_copy_only=False)):
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)

@@ -7,10 +7,12 @@ that fit whatever the text, and one that would need too many of them gets no sie
 
 import os
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from functools import cache
 from itertools import islice
 
+from textgate.functions.casing import CASED_PLANES
+
 # Each expression is a pass over the text. With more than this many, the automaton alone is faster.
 MAX_EXPRESSIONS = 6
 
@@ -22,21 +24,22 @@ _POINTER_BYTES = 8
 # The sieve looks for at most this many characters of a pattern, which are rare enough. The automaton checks them all.
 _OPENING = 16
 
-# Unicode has letters with case in its first two planes only.
-_CASED_PLANES = range(0x20000)
-
 _NO_CHARACTER = r"[^\x00-\x{10ffff}]"
 
 
-def build_sieve(patterns: Collection[str], case_sensitive: bool) -> list[str] | None:
+def build_sieve(
+    patterns: Collection[str], case_sensitive: bool, lower: Callable[[str], str] = str.lower
+) -> list[str] | None:
     """RE2 expressions that together match every text holding a pattern and hardly any other, if the list allows.
 
-    Unless case matters the patterns are lowercase, and the expressions match text that has not been lowercased.
+    Unless case matters the patterns have been through ``lower``, and the expressions match text that has not.
     """
     if not patterns:
         return [_NO_CHARACTER]
     groups = list(islice(_groups(sorted({pattern[:_OPENING] for pattern in patterns})), MAX_EXPRESSIONS + 1))
-    return [_any_of(group, case_sensitive) for group in groups] if len(groups) <= MAX_EXPRESSIONS else None
+    if len(groups) > MAX_EXPRESSIONS:
+        return None
+    return [_any_of(group, None if case_sensitive else lower) for group in groups]
 
 
 def _groups(openings: list[str]) -> Iterator[list[str]]:
@@ -55,23 +58,23 @@ def _groups(openings: list[str]) -> Iterator[list[str]]:
     yield group
 
 
-def _any_of(openings: list[str], case_sensitive: bool) -> str:
-    branches = ["".join(_character_class(char, case_sensitive) for char in opening) for opening in openings]
+def _any_of(openings: list[str], lower: Callable[[str], str] | None) -> str:
+    branches = ["".join(_character_class(char, lower) for char in opening) for opening in openings]
     # İ lowercases to two characters, which no character class can stand for: hold back every text that has it.
-    return "|".join(branches if case_sensitive else [*branches, "İ"])
+    return "|".join([*branches, "İ"] if lower else branches)
 
 
 @cache
-def _character_class(char: str, case_sensitive: bool) -> str:
-    forms = char if case_sensitive else char + _capitals().get(char, "")
+def _character_class(char: str, lower: Callable[[str], str] | None) -> str:
+    forms = char + _capitals(lower).get(char, "") if lower else char
     return "[" + "".join(form if form.isalnum() else rf"\x{{{ord(form):x}}}" for form in forms) + "]"
 
 
 @cache
-def _capitals() -> dict[str, str]:
+def _capitals(lower: Callable[[str], str]) -> dict[str, str]:
     """For each character, the others that lowercasing can turn into it. Σ gives ς only at the end of a word."""
     capitals = defaultdict(str, {"ς": "Σ"})
-    for char in map(chr, _CASED_PLANES):
-        if char.lower() != char:
-            capitals[char.lower()] += char
+    for char in map(chr, CASED_PLANES):
+        if lower(char) != char:
+            capitals[lower(char)] += char
     return dict(capitals)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textgate.analysis.feeds import with_covers
 from textgate.analysis.list_tuning import harmful_words
+from textgate.functions.casing import lower
 from textgate.sources.tables import SCHEMAS, local_table
 from textgate.storage.outputs import publish
 
@@ -15,7 +16,7 @@ def prune_list(requests: DataFrame, list_name: str, words: Sequence[str], review
     """Write the list without its ``harmful_words``, in its own order and spelling, and return the steps taken."""
     steps = harmful_words(requests, words, reviews)
     removed = {step.word for step in steps.collect()}
-    kept = [word for word in words if word.lower() not in removed]
+    kept = [word for word in words if lower(word) not in removed]
     publish(local_table(requests.sparkSession, [(list_name, kept)], SCHEMAS["word_lists"]), output)
     return steps
 

@@ -43,8 +43,7 @@ def quarantine_themes(requests: DataFrame, words: Iterable[str], *, typical: int
     assigned = materialize(_assign(quarantine, _themed_terms(quarantine, patterns)))
     sizes = assigned.groupBy("theme").agg(F.count("*").alias("theme_size"))
     summaries = sizes.join(_typical_words(assigned, typical), "theme", "left")
-    # There is at most one theme for each listed word.
-    return assigned.join(F.broadcast(summaries), "theme").select(
+    return assigned.join(materialize(summaries), "theme").select(
         "request_id", "theme", "theme_size", F.coalesce("typical_words", no_strings()).alias("typical_words")
     )
 

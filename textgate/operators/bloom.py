@@ -21,8 +21,15 @@ class BloomFilter:
 
     def sift(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose hash may belong to a member."""
+        return self._join(rows, "left_semi")
+
+    def strangers(self, rows: DataFrame) -> DataFrame:
+        """The rows that ``sift`` discards, which are certainly no members."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
         present = (self._word == F.col("_word")) & (F.col("_bits").bitwiseAND(self._mask) == self._mask)
-        return rows.join(F.broadcast(self._bits), present, "left_semi")
+        return rows.join(F.broadcast(self._bits), present, how)
 
 
 def _mask(hashed: Column) -> Column:

@@ -17,17 +17,20 @@ from pyspark.sql import functions as F
 # The most steps that one pass plans ahead.
 LOOKAHEAD = 256
 
+# A pass plans fewer steps where they would bring back more totals than this, besides one for each word.
+MAX_TOTALS = 1_000_000
+
 # Given the words taken and the plan, rows (word, after, change). Those whose `after` is null add up to the word's
 # present score; the others to the change in it at the step that takes `after`, if the plan is followed that far.
 ScoreChanges = Callable[[list[str], list[str]], DataFrame]
 
 
-def greedy_steps(score_changes: ScoreChanges, lookahead: int = LOOKAHEAD) -> Iterator[tuple[str, int]]:
+def greedy_steps(score_changes: ScoreChanges, list_size: int, lookahead: int = LOOKAHEAD) -> Iterator[tuple[str, int]]:
     """Yield the word with the highest score, and that score, until none is positive. Ties go to the smallest word."""
     taken, plan = [], []
     while True:
         totals = score_changes(taken, plan).groupBy("word", "after").agg(F.sum("change")).collect()
-        steps = _replay(totals, lookahead + 1)
+        steps = _replay(totals, min(lookahead, MAX_TOTALS // max(list_size, 1)) + 1)
         words = [word for word, _ in steps]
         as_planned = len(list(takewhile(lambda pair: pair[0] == pair[1], zip(plan, words))))
         yield from steps[: as_planned + 1]

@@ -4,37 +4,28 @@ The phrase table is measured first. One that is small enough is broadcast as an
 distributed, and containment is turned into two equi-joins, at a cost that grows with the sum of the two sides
 rather than their product:
 
-1. An *anchor* is the hash of a few bytes. A text gives one at every n-th position, and a phrase one at each of its
-   first n offsets, so wherever the phrase occurs, one of its anchors meets one of the text's. Joining the text's to
-   the distinct ``(anchor, offset, length)`` of the phrases gives the spans where a phrase could lie. Phrases that
-   agree in all three count as one, so a common opening cannot multiply the candidates.
-2. Each span is cut from its text and joined to the whole phrases on equality. Only this step decides a hit.
-
-Both sides are handled as UTF-8 bytes, for which containment is the same as for characters and cutting takes constant
-time. A hot phrase or anchor skews only the streamed side of a join, which adaptive execution splits.
+1. One scan cuts out the excerpts that may hold an anchor of a phrase (see ``functions.anchors``). No other text leaves
+   the scan. Joining them to the distinct ``(anchor, offset, length)`` of the phrases gives the spans where a phrase
+   could lie. Phrases that agree in all three count as one, so a common opening cannot multiply the candidates.
+2. Each span is cut from its excerpt and joined to the whole phrases on equality. Only this step decides a hit.
+
+A hot phrase or anchor skews only the streamed side of a join, which adaptive execution splits.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textgate.functions.arrays import computed_once
-from textgate.functions.matching import BROADCAST_LIMIT, Matcher
+from textgate.functions.anchors import excerpts, phrase_anchors
+from textgate.functions.automata import BROADCAST_LIMIT
+from textgate.functions.matching import Matcher
 from textgate.functions.traversal import column_strings
 from textgate.operators.bloom import BloomFilter
 from textgate.operators.screen import Columns
 from textgate.storage.scratch import materialize
 
-# (width, stride): anchors of `width` bytes, looked for at every stride-th position of a text. A phrase takes the first
-# gauge that it is long enough for, which is width + stride - 1 bytes. Each gauge in use costs a pass over the text.
-GAUGES = ((17, 8), (9, 4), (5, 2), (3, 1), (1, 1))
-
-# Long texts are searched in overlapping chunks of about this many bytes, so that no one text can overload a task.
-CHUNK_BYTES = 2048
-
 
 def phrase_hits(
     records: DataFrame,
@@ -51,7 +42,7 @@ def phrase_hits(
     patterns = _patterns(phrases)
     matcher = _broadcast_matcher(patterns, broadcast_limit)
     if matcher is None:
-        return _hits_by_shuffle(records.select(*keys, strings.alias("_strings")), keys, patterns).distinct()
+        return _hits_by_shuffle(records, keys, strings, patterns).distinct()
     found = records.select(*keys, matcher.words_in(strings).alias("_found"))
     return found.select(*keys, F.explode("_found").alias("phrase")).distinct()
 
@@ -79,11 +70,14 @@ def with_phrase_hit(
     matcher = _broadcast_matcher(patterns, broadcast_limit)
     if matcher is not None:
         return df.withColumn(name, matcher.any_hit(strings))
-    numbered = materialize(df.withColumn("_row", F.monotonically_increasing_id())).withColumn("_strings", strings)
-    hits = _hits_by_shuffle(numbered, ["_row"], patterns).select("_row").distinct().withColumn("_found", F.lit(True))
-    joined = numbered.withColumn("_has_array", F.col("_strings").isNotNull()).join(hits, "_row", "left")
-    hit = F.when(F.col("_has_array"), F.col("_found").isNotNull())
-    return joined.withColumn(name, hit).drop("_row", "_strings", "_has_array", "_found")
+    # Equal strings have equal verdicts, so their digest serves as a key, and only rows that may be hit are joined.
+    keyed = df.withColumn("_strings", strings).withColumn("_digest", F.unhex(F.sha2(F.to_json("_strings"), 256)))
+    hits = materialize(_hits_by_shuffle(keyed, ["_digest"], F.col("_strings"), patterns).select("_digest").distinct())
+    may_be_hit = BloomFilter(hits, F.xxhash64("_digest"), hits.count())
+    suspects = may_be_hit.sift(keyed).drop("_strings").join(hits.withColumn("_found", F.lit(True)), "_digest", "left")
+    judged = may_be_hit.strangers(keyed).drop("_strings").unionByName(suspects, allowMissingColumns=True)
+    hit = F.when(F.col("_digest").isNotNull(), F.col("_found").isNotNull())
+    return judged.withColumn(name, hit).drop("_digest", "_found")
 
 
 def _patterns(phrases: DataFrame) -> DataFrame:
@@ -95,65 +89,17 @@ def _broadcast_matcher(patterns: DataFrame, limit: int) -> Matcher | None:
     return Matcher(patterns.toArrow()["phrase"].to_pylist()) if size <= min(limit, BROADCAST_LIMIT) else None
 
 
-def _hits_by_shuffle(texts: DataFrame, keys: Sequence[str], patterns: DataFrame) -> DataFrame:
+def _hits_by_shuffle(records: DataFrame, keys: Sequence[str], strings: Column, patterns: DataFrame) -> DataFrame:
     patterns = materialize(patterns)
-    shapes = materialize(_shapes(patterns))
-    gauges = shapes.groupBy("_gauge").agg(F.count("*").alias("shapes"), F.max("_length").alias("longest")).collect()
-    longest = max(row.longest for row in gauges)
-    step = max(CHUNK_BYTES, longest)
-    chunks = materialize(_chunks(texts, keys, step, overlap=longest - 1))
-
-    # Each gauge has its own filter. The fine ones make the most probes but have few phrases, so theirs stay sharp.
-    anchor = F.col("_anchor")
-    probes = [
-        BloomFilter(shapes.where(F.col("_gauge.width") == width), anchor, count).sift(_probes(chunks, width, stride))
-        for (width, stride), count, _ in gauges
-    ]
-    start, length = F.col("_position") - F.col("_offset"), F.col("_length")
-    spans = (
-        reduce(DataFrame.unionByName, probes)
-        .join(shapes, "_anchor")
-        .where(start.between(1, step) & (start + length - 1 <= F.col("_size")))
-        .select("_chunk", start.alias("_start"), length)
-    )
-
-    cuts = chunks.join(spans, "_chunk").select(*keys, F.substring("_bytes", F.col("_start"), length).alias("_cut"))
+    anchors = materialize(phrase_anchors(patterns))
+    around = records.select(*keys, excerpts(strings, anchors).alias("_excerpts"))
+    around = around.select(*keys, F.inline("_excerpts").alias("_width", "_lead", "_excerpt"))
+    probes = around.withColumn("_anchor", F.substring("_excerpt", F.col("_lead") + 1, F.col("_width")))
+
+    start, length = F.col("_lead") - F.col("_offset"), F.col("_length")
+    spans = probes.join(anchors, "_anchor").where((start >= 0) & (start + length <= F.length("_excerpt")))
+    cuts = spans.select(*keys, F.substring("_excerpt", start + 1, length).alias("_cut"))
     wanted = patterns.select(F.col("phrase").cast("binary").alias("_cut"))
     hits = BloomFilter(wanted, F.xxhash64("_cut"), patterns.count()).sift(cuts).join(wanted, "_cut", "left_semi")
     # The join key is not passed on. If a later step could reuse its partitioning, a hot phrase would not be split.
     return hits.select(*keys, F.col("_cut").cast("string").alias("phrase"))
-
-
-def _shapes(patterns: DataFrame) -> DataFrame:
-    """The distinct anchors, each with its offset in a phrase, the length of that phrase and the gauge used."""
-    length = F.octet_length("phrase")
-    fitting = [
-        F.when(length >= width + stride - 1, F.struct(F.lit(width).alias("width"), F.lit(stride).alias("stride")))
-        for width, stride in GAUGES
-    ]
-    gauged = patterns.withColumn("_gauge", F.coalesce(*fitting))
-    pieces = gauged.withColumn("_offset", F.explode(F.sequence(F.lit(0), F.col("_gauge.stride") - 1)))
-    anchor = F.xxhash64(F.substring(F.col("phrase").cast("binary"), F.col("_offset") + 1, F.col("_gauge.width")))
-    return pieces.select(anchor.alias("_anchor"), "_offset", length.alias("_length"), "_gauge").distinct()
-
-
-def _chunks(texts: DataFrame, keys: Sequence[str], step: int, overlap: int) -> DataFrame:
-    """Each record's lowercased strings as numbered chunks that start ``step`` bytes apart."""
-    # The byte FF never occurs in UTF-8, so no phrase can match across the joint between two strings.
-    joined = F.expr("concat_ws(cast(x'FF' as string), transform(_strings, text -> lower(text)))")
-
-    def pieces(text: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.octet_length(text), F.lit(1)), F.lit(step))
-        return F.transform(starts, lambda start: F.substring(text, start, F.lit(step + overlap)))
-
-    chunks = texts.select(*keys, F.explode(computed_once(joined.cast("binary"), pieces)).alias("_bytes"))
-    return chunks.withColumn("_chunk", F.monotonically_increasing_id())
-
-
-def _probes(chunks: DataFrame, width: int, stride: int) -> DataFrame:
-    """The anchor of ``width`` bytes at every ``stride``-th position of each chunk."""
-    size = F.octet_length("_bytes")
-    positions = F.explode(F.sequence(F.lit(1), size - width + 1, F.lit(stride)))
-    anchor = F.xxhash64(F.substring("_bytes", F.col("_position"), F.lit(width)))
-    probes = chunks.where(size >= width).withColumn("_position", positions)
-    return probes.select("_chunk", size.alias("_size"), "_position", anchor.alias("_anchor"))

@@ -10,7 +10,7 @@ from textgate.operators.gate import gate
 from textgate.operators.policies import AUDIT
 from textgate.plans.inputs import CANDIDATE, MAIN, configured_policies, listed_words, request_log
 from textgate.sources.tables import read_table
-from textgate.sources.word_lists import load_list_of_any_size
+from textgate.sources.word_lists import list_or_phrase_table
 from textgate.storage.scratch import scratch_folder
 
 INCREMENTS = 3
@@ -18,7 +18,7 @@ INCREMENTS = 3
 
 def gate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged request with its verdict under the main list, after accepted and rejected were written apart."""
-    words = load_list_of_any_size(read_table(spark, data_dir, "word_lists"), MAIN)
+    words = list_or_phrase_table(read_table(spark, data_dir, "word_lists"), MAIN)
     written = run_gate(request_log(spark, data_dir), words, scratch_folder(spark, "gate"))
     violation = [f"violation.{field}" for field in ("code", "reason", "description")]
     return written.select("request_id", "prompt_id", "args", "readable", "continue_processing", *violation)

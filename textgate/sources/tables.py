@@ -1,5 +1,6 @@
 """The tables of a gateway's data folder, each stored as ``<name>.parquet`` and read against a declared schema."""
 
+import logging
 from collections.abc import Collection, Sequence
 
 import pyarrow as pa
@@ -10,7 +11,9 @@ from pyspark.sql.types import StructType
 
 from textgate.errors import ConfigurationError
 
-# The most bytes of configuration (word lists, policies, routes) that a job will load into its own memory.
+log = logging.getLogger(__name__)
+
+# The most bytes of configuration (word lists, policies, routes) that are fetched at a time.
 CONFIGURATION_LIMIT = 16 << 20
 
 SCHEMAS = {
@@ -47,6 +50,11 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
+SCHEMAS |= {
+    "feed_updates": SCHEMAS["feed_phrases"],
+    "candidate_policies": SCHEMAS["gate_policies"],
+    "candidate_routes": SCHEMAS["gate_routes"],
+}
 
 
 def read_parquet(spark: SparkSession, path: str, table: str, *, optional: Collection[str] = ()) -> DataFrame:
@@ -61,8 +69,8 @@ def read_parquet(spark: SparkSession, path: str, table: str, *, optional: Collec
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table of a data folder."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    """One table of a data folder, which must have all its declared columns."""
+    return read_parquet(spark, f"{data_dir}/{table}.parquet", table)
 
 
 def local_table(spark: SparkSession, rows: Sequence[tuple | dict], schema: StructType | str) -> DataFrame:
@@ -72,9 +80,11 @@ def local_table(spark: SparkSession, rows: Sequence[tuple | dict], schema: Struc
     return spark.createDataFrame(pa.Table.from_batches([batch]), schema)
 
 
-def collect_configuration(table: DataFrame, description: str, limit: int = CONFIGURATION_LIMIT) -> list[Row]:
-    """The rows of a configuration table, fetched only after Spark has found them to fit within ``limit`` bytes."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size > limit:
-        raise ConfigurationError(f"{description} take {size:,} bytes, more than the {limit:,} allowed")
-    return table.collect()
+def collect_configuration(table: DataFrame, description: str) -> list[Row]:
+    """The rows of a configuration table. Spark measures it first, and one over the limit is fetched part by part."""
+    as_text = F.to_json(F.struct("*"))
+    size = table.agg(F.sum(F.octet_length(as_text))).first()[0] or 0
+    if size <= CONFIGURATION_LIMIT:
+        return table.collect()
+    log.warning("%s take %d bytes of the job's own memory; screen_join keeps words on the cluster", description, size)
+    return list(table.repartition(size // CONFIGURATION_LIMIT + 1).toLocalIterator())

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textgate.errors import OversizedListError, WordListError
-from textgate.functions.matching import BROADCAST_LIMIT
+from textgate.errors import WordListError
+from textgate.functions.automata import BROADCAST_LIMIT
 from textgate.sources.config_files import is_config_file, read_config_file, required, string_list
 from textgate.sources.tables import SCHEMAS, collect_configuration, local_table, read_parquet
 
@@ -35,27 +35,27 @@ def _report_unusable(owner: str, null_words: int, empty_words: int) -> None:
         log.warning("%s: ignoring %d null and %d empty words", owner, null_words, empty_words)
 
 
-def load_list(word_lists: DataFrame, name: str, limit: int = BROADCAST_LIMIT) -> list[str]:
-    """The usable words of one list, in order and as spelt. Fails if it is missing, repeated or over ``limit`` bytes."""
-    too_large = F.octet_length(F.to_json(F.struct("words"))) > limit
+def load_list(word_lists: DataFrame, name: str) -> list[str]:
+    """The usable words of one list, in order and as spelt. Fails if it is missing or repeated."""
+    words = list_or_phrase_table(word_lists, name)
+    if isinstance(words, DataFrame):
+        return [word for _, word in sorted(collect_configuration(words, f"the words of list {name!r}"))]
+    return words
+
+
+def list_or_phrase_table(word_lists: DataFrame, name: str) -> list[str] | DataFrame:
+    """``load_list``, except that a list over ``BROADCAST_LIMIT`` bytes stays a table, of rows ``(place, phrase)``."""
+    too_large = F.octet_length(F.to_json(F.struct("words"))) > BROADCAST_LIMIT
     named = word_lists.where(F.col("list_name") == name)
     rows = named.select(too_large.alias("too_large"), F.when(~too_large, F.col("words")).alias("words")).take(2)
     if len(rows) != 1:
         raise WordListError(f"word list {name!r} is {'defined more than once' if rows else 'missing'}")
-    if rows[0].too_large:
-        raise OversizedListError(f"word list {name!r} is too large to broadcast; give gate or screen_join a table")
-    return usable_words(rows[0].words, f"word list {name!r}")
-
-
-def load_list_of_any_size(word_lists: DataFrame, name: str, limit: int = BROADCAST_LIMIT) -> list[str] | DataFrame:
-    """``load_list``, except that a list over the limit stays on the cluster, as a table with the column ``phrase``."""
-    try:
-        return load_list(word_lists, name, limit)
-    except OversizedListError:
-        phrases = word_lists.where(F.col("list_name") == name).select(F.explode("words").alias("phrase"))
-        faults = phrases.agg(F.count_if(F.isnull("phrase")), F.count_if(F.col("phrase") == "")).first()
-        _report_unusable(f"word list {name!r}", *faults)
-        return phrases
+    if not rows[0].too_large:
+        return usable_words(rows[0].words, f"word list {name!r}")
+    phrases = named.select(F.posexplode("words").alias("place", "phrase"))
+    faults = phrases.agg(F.count_if(F.isnull("phrase")), F.count_if(F.col("phrase") == "")).first()
+    _report_unusable(f"word list {name!r}", *faults)
+    return phrases.where(is_usable("phrase"))
 
 
 def load_lists(word_lists: DataFrame) -> dict[str, list[str]]:

@@ -80,3 +80,17 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(cluster)
+
+
+def test_outside_readers_find_the_current_version_by_its_pointer(spark, tmp_path):
+    for value in (1, 2):
+        publish(local_table(spark, [("a", value)], SCHEMA), str(tmp_path))
+    assert rows(spark.read.parquet(str(tmp_path / (tmp_path / "_CURRENT").read_text()))) == [("a", 2)]
+
+
+def test_a_merge_rewrites_only_the_versions_of_its_own_level(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=1)
+    for number in range(6):
+        keyed.upsert(local_table(spark, [(str(number), number), ("all", number)], SCHEMA), str(number))
+    assert [spark.read.parquet(str(path)).count() for path in sorted(tmp_path.glob("*merged*"))] == [3, 3, 5, 3]
+    assert rows(keyed.read()) == [*((str(number), number) for number in range(6)), ("all", 5)]

@@ -1,5 +1,7 @@
 """The few file-system calls that DataFrames do not offer, for any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -9,6 +11,14 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    """The paths of a listing, fetched from the JVM in one piece."""
+    jvm = spark.sparkContext._jvm
+    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    joined = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -20,7 +30,29 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(path.rpartition("/")[2] for path in _paths(spark, file_system.listStatus(location)))
+
+
+def hidden_entries(spark: SparkSession, folder: str) -> list[str]:
+    """What lies at any depth under ``folder`` with a name that Spark's readers skip, but for their own markers."""
+    file_system, found = _locate(spark, folder)[0], []
+    while file_system.globStatus(_locate(spark, f"{folder}/*")[1]):
+        found += _paths(spark, file_system.globStatus(_locate(spark, f"{folder}/[_.]*")[1]))
+        folder += "/*"
+    return [path for path in found if not path.endswith(("/_SUCCESS", ".crc"))]
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in the absolute form of ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of the small file at ``path``."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

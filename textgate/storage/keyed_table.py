@@ -1,26 +1,32 @@
 """Upserts on plain Parquet."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from textgate.storage.outputs import Version, complete_versions, has_version, publish, read_versions
+from textgate.operators.bloom import BloomFilter
+from textgate.storage import outputs
+from textgate.storage.outputs import Version
 
-_COMPACTED = "compacted"
+# The label of a version that stands for all those from a given number on, and how many merges its rows have seen.
+_MERGED = re.compile(r"merged-(?P<level>\d+)-from-(?P<oldest>\d+)")
 
 
 class KeyedTable:
     """A table with one row per key. An upsert writes only the changed rows, and a read keeps each key's newest.
 
     Every upsert has a label, and a label is applied at most once, so work that was interrupted can simply be run
-    again. After ``compact_after`` upserts the table is rewritten in key order, which bounds what a read must merge.
-    A filter on key columns is applied before the merge and reaches the Parquet scan.
+    again. More than ``compact_after`` upserts in a row are merged into one version in key order, as many such versions
+    into one again, and so on. A row is thus rewritten a logarithmic number of times, and a read has few versions to
+    merge. A filter on key columns is applied before the merge and reaches the Parquet scan.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], compact_after: int = 32):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], compact_after: int = 16):
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
@@ -29,36 +35,61 @@ class KeyedTable:
 
     def has_applied(self, label: str) -> bool:
         """Whether the upsert with this label has finished."""
-        return has_version(self._spark, self._folder, f"upsert-{label}")
+        return outputs.has_version(self._spark, self._folder, f"upsert-{label}")
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace ``rows``, which hold each key at most once, unless ``label`` has been applied."""
         if self.has_applied(label):
             return
-        publish(rows.to(self._schema), self._folder, label=f"upsert-{label}")
-        if len(self._live_versions()) > self._compact_after:
-            publish(self.read().orderBy(*self._keys), self._folder, label=_COMPACTED)
+        outputs.publish(rows.to(self._schema), self._folder, label=f"upsert-{label}")
+        while len(run := self._newest_of_one_level()) > self._compact_after:
+            merged = f"merged-{_level(run[0]) + 1}-from-{_oldest(run[-1])}"
+            outputs.publish(self._merge(run).orderBy(*self._keys), self._folder, label=merged)
 
     def read_upsert(self, label: str) -> DataFrame:
         """The rows that the upsert with this label wrote; none unless it has finished."""
-        return self._read(*complete_versions(self._spark, self._folder, f"upsert-{label}"))
+        return self._read(*outputs.complete_versions(self._spark, self._folder, f"upsert-{label}"))
 
-    def read(self) -> DataFrame:
-        """The table as it stands now. Later upserts do not change the DataFrame that is returned."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as it stands now. Later upserts do not change the DataFrame that is returned.
+
+        Given rows that have some or all of the key columns, only the stored rows that agree with one of them, and a
+        very few others, are merged and returned. The rest never leave the scan.
+        """
         versions = self._live_versions()
-        if len(versions) <= 1:
-            return self._read(*versions)
+        if near is None or not versions:
+            return self._merge(versions)
+        shared_keys = [key for key in self._keys if key in near.columns]
+        return self._merge(versions, BloomFilter(near, F.xxhash64(*shared_keys), near.count()))
+
+    def _merge(self, versions: list[Version], wanted: BloomFilter | None = None) -> DataFrame:
         numbered = [self._read(version).withColumn("_version", F.lit(version.number)) for version in versions]
-        newest = [F.max_by(name, "_version").alias(name) for name in self._schema.names if name not in self._keys]
-        return reduce(DataFrame.unionByName, numbered).groupBy(*self._keys).agg(*newest).select(*self._schema.names)
+        rows = reduce(DataFrame.unionByName, numbered or [self._read()])
+        rows = wanted.sift(rows) if wanted else rows
+        if len(versions) > 1:
+            values = [name for name in self._schema.names if name not in self._keys]
+            rows = rows.groupBy(*self._keys).agg(*(F.max_by(name, "_version").alias(name) for name in values))
+        return rows.select(*self._schema.names)
 
     def _read(self, *versions: Version) -> DataFrame:
-        return read_versions(self._spark, versions, self._schema)
+        return outputs.read_versions(self._spark, versions, self._schema)
 
     def _live_versions(self) -> list[Version]:
-        live = []
-        for version in complete_versions(self._spark, self._folder):
-            live.append(version)
-            if version.label == _COMPACTED:
-                break
+        """The complete versions that no newer one stands for, newest first."""
+        live: list[Version] = []
+        for version in outputs.attempts(self._spark, self._folder):
+            if (not live or version.number < _oldest(live[-1])) and outputs.is_complete(self._spark, version):
+                live.append(version)
         return live
+
+    def _newest_of_one_level(self) -> list[Version]:
+        live = self._live_versions()
+        return list(takewhile(lambda version: _level(version) == _level(live[0]), live))
+
+
+def _level(version: Version) -> int:
+    return int(merged["level"]) if (merged := _MERGED.fullmatch(version.label)) else 0
+
+
+def _oldest(version: Version) -> int:
+    return int(merged["oldest"]) if (merged := _MERGED.fullmatch(version.label)) else version.number

@@ -4,6 +4,8 @@ Each write goes to the next numbered folder (``v000001``, ``v000002``, ...) and
 ``_SUCCESS`` marker there. The output *is* its newest complete version, so a run that fails leaves the last one in
 force, and nobody sees half a result. Older versions stay until the storage's retention rules remove them. One job
 at a time may write to an output.
+
+For readers outside this library, the file ``_CURRENT`` of an output names the folder of its newest unlabelled version.
 """
 
 import re
@@ -11,12 +13,14 @@ from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from textgate.sources.tables import local_table
 from textgate.storage import folders
 
+POINTER = "_CURRENT"
+
 _LABEL = r"[\w.-]+"
 _VERSION_NAME = re.compile(rf"v(\d+)(?:-({_LABEL}))?")
 
@@ -29,16 +33,22 @@ class Version(NamedTuple):
     path: str
 
 
-def _attempts(spark: SparkSession, output: str) -> list[Version]:
+def attempts(spark: SparkSession, output: str) -> list[Version]:
+    """Every version that was begun, newest first."""
     names = filter(None, map(_VERSION_NAME.fullmatch, folders.child_names(spark, output)))
     versions = [Version(int(name[1]), name[2], f"{output}/{name[0]}") for name in names]
     return sorted(versions, key=lambda version: version.number, reverse=True)
 
 
+def is_complete(spark: SparkSession, version: Version) -> bool:
+    """Whether the write of ``version`` finished."""
+    return folders.exists(spark, f"{version.path}/_SUCCESS")
+
+
 def complete_versions(spark: SparkSession, output: str, label: str | None = None) -> Iterator[Version]:
     """The versions whose write finished, newest first; only those with ``label`` if one is given."""
-    for version in _attempts(spark, output):
-        if label in (None, version.label) and folders.exists(spark, f"{version.path}/_SUCCESS"):
+    for version in attempts(spark, output):
+        if label in (None, version.label) and is_complete(spark, version):
             yield version
 
 
@@ -49,14 +59,20 @@ def has_version(spark: SparkSession, output: str, label: str) -> bool:
 
 def publish(rows: DataFrame, output: str, *, partition_by: Sequence[str] = (), label: str | None = None) -> DataFrame:
     """Write ``rows`` as the new version of ``output``, and return them as read back from there."""
+    path = write_version(rows.sparkSession, rows.write.partitionBy(*partition_by).format("parquet"), output, label)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def write_version(spark: SparkSession, writer: DataFrameWriter, output: str, label: str | None = None) -> str:
+    """Have ``writer`` save the new version of ``output``, in whatever format, and return its folder."""
     if label is not None and not re.fullmatch(_LABEL, label):
         raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', not {label!r}")
-    spark = rows.sparkSession
-    number = max((version.number for version in _attempts(spark, output)), default=0) + 1
-    path = f"{output}/v{number:06d}" + (f"-{label}" if label else "")
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    number = max((version.number for version in attempts(spark, output)), default=0) + 1
+    name = f"v{number:06d}" + (f"-{label}" if label else "")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(f"{output}/{name}")
+    if label is None:
+        folders.write_note(spark, f"{output}/{POINTER}", name)
+    return f"{output}/{name}"
 
 
 def current_path(spark: SparkSession, output: str) -> str:

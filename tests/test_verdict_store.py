@@ -68,3 +68,10 @@ def test_a_revision_leaves_what_a_fresh_run_would_even_if_interrupted(spark, log
     assert rows(store.verdicts.read()) == rows(fresh.verdicts.read())
     assert rows(store.daily_totals.read()) == rows(fresh.daily_totals.read())
     assert store.changes.read().count() == 3
+
+
+def test_a_revision_name_cannot_be_reused_for_other_words(log, store):
+    store.revise(log, NEW, "new")
+    store.revise(log, ["SCAM", "spam"], "new")
+    with pytest.raises(ValueError, match="other words"):
+        store.revise(log, OLD, "new")

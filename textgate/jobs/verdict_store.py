@@ -1,14 +1,19 @@
 """A table of verdicts that is filled in scheduled increments and revised when the list changes."""
 
+import json
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, time
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textgate.errors import ConfigurationError
+from textgate.functions.matching import Matcher
 from textgate.functions.timeslots import DAY, utc_day
 from textgate.operators.gate import REJECTED, verdict_name
 from textgate.operators.request_log import is_rejected, per_request
+from textgate.sources.tables import local_table
 from textgate.storage.keyed_table import KeyedTable
 
 
@@ -37,6 +42,8 @@ class VerdictStore:
                old_verdict string, new_verdict string, change string""",
             keys=["revision", "request_id"],
         )
+        self._lists = KeyedTable(spark, f"{folder}/revisions", "revision string, list_sha256 string", keys=["revision"])
+        self._spark = spark
 
     def load(self, requests: DataFrame, words: Iterable[str], increment: str) -> None:
         """Screen the requests of the named increment, store their verdicts and correct the totals of their days."""
@@ -58,9 +65,11 @@ class VerdictStore:
     def revise(self, log: DataFrame, words: Iterable[str], revision: str) -> DataFrame:
         """Judge the stored requests that ``log`` holds by a new list, and return the changes of the named revision.
 
-        Only the verdicts that change are written. Each ``change`` is ``released`` or ``quarantined``.
+        Only the verdicts that change are written. Each ``change`` is ``released`` or ``quarantined``. A name that
+        has been used with other words is refused.
         """
-        label = f"revision-{revision}"
+        label, words = f"revision-{revision}", list(words)
+        self._bind(revision, words, label)
         fresh = per_request(log, verdict_name(is_rejected(words)).alias("new_verdict"))
         compared = self.verdicts.read().withColumnRenamed("verdict", "old_verdict").join(fresh, "request_id")
         change = F.when(F.col("new_verdict") == REJECTED, "quarantined").otherwise("released")
@@ -73,6 +82,12 @@ class VerdictStore:
         self._recount(label)
         return logged
 
+    def _bind(self, revision: str, words: list[str], label: str) -> None:
+        digest = sha256(json.dumps(sorted(Matcher(words).patterns)).encode()).hexdigest()
+        self._lists.upsert(local_table(self._spark, [(revision, digest)], "revision string, list_sha256 string"), label)
+        if self._lists.read_upsert(label).first().list_sha256 != digest:
+            raise ConfigurationError(f"the revision {revision!r} was run with other words; choose a new name")
+
     def _recount(self, label: str) -> None:
         """Count the days that an upsert touched afresh. Unlike adding to them, this cannot count a request twice."""
         days = [row.day for row in self.verdicts.read_upsert(label).select("day").distinct().collect()]

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textgate.functions.matching import Matcher
-from textgate.functions.timeslots import MINUTE, slot_number
+from textgate.functions.timeslots import SECOND, slot_number
 from textgate.operators.gate import verdict_name
 from textgate.operators.hot_groups import with_running_sum
-from textgate.operators.request_log import request_strings
+from textgate.operators.request_log import per_request, request_strings
 from textgate.sources.tables import collect_configuration
 from textgate.sources.word_lists import is_usable, listed_patterns
 from textgate.storage.scratch import materialize
@@ -56,7 +56,7 @@ def word_periods(word_lists: DataFrame, edits: DataFrame) -> DataFrame:
 
 def _counted_in_time(df: DataFrame, instant: str, count: Column, name: str) -> DataFrame:
     """Add each entry's running total of ``count`` in order of ``instant``, where null is the beginning."""
-    slot = F.coalesce(slot_number(instant, MINUTE), F.lit(-(2**63)))
+    slot = F.coalesce(slot_number(instant, SECOND), F.lit(-(2**63)))
     return with_running_sum(df.withColumn("_count", count), "entry", instant, "_count", slot=slot, name=name)
 
 
@@ -68,13 +68,11 @@ def verdicts_as_of(requests: DataFrame, periods: DataFrame, list_name: str) -> D
     history = materialize(periods.where(F.col("list_name") == list_name).select("word", "valid_from", "valid_to"))
     ever_listed = collect_configuration(history.select("word").distinct(), f"the words of list {list_name!r}")
     found = Matcher(row.word for row in ever_listed).words_in(request_strings())
-    judged = requests.select("request_id", "received_at", found.alias("words"))
-    hits = judged.withColumn("unreadable", F.isnull("words")).withColumn("hit", F.explode_outer("words"))
+    judged = materialize(per_request(requests, "received_at", found.alias("words")))
 
     at, start, end = F.col("received_at"), F.col("valid_from"), F.col("valid_to")
-    was_in_force = (F.col("hit") == F.col("word")) & (start.isNull() | (start <= at)) & (end.isNull() | (at < end))
-    return (
-        hits.join(history, was_in_force, "left")
-        .groupBy("request_id")
-        .agg(verdict_name(F.bool_or(F.col("unreadable") | F.col("word").isNotNull())).alias("verdict"))
-    )
+    hits = judged.select("request_id", at, F.explode("words").alias("word")).join(history, "word")
+    in_force = hits.where((start.isNull() | (start <= at)) & (end.isNull() | (at < end)))
+    grounds = judged.select("request_id", F.isnull("words").alias("rejects"))
+    grounds = grounds.unionByName(in_force.select("request_id", F.lit(True).alias("rejects")))
+    return grounds.groupBy("request_id").agg(verdict_name(F.bool_or("rejects")).alias("verdict"))

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textgate.functions.timeslots import DAY, MINUTE, microseconds, slot_number
+from textgate.functions.timeslots import DAY, MINUTE, SECOND, microseconds, slot_number
 from textgate.operators.hot_groups import with_running_sum
 from textgate.operators.request_log import is_rejected, per_request
 from textgate.storage.scratch import materialize
@@ -35,7 +35,7 @@ def repeat_offenders(
         F.timestamp_micros(F.unix_micros("at") + microseconds(within)).alias("at"), (-F.col("rejected")).alias("change")
     )
     changes = tallies.where("rejected > 0").select("user_id", F.inline(F.array(enters, leaves)))
-    levels = with_running_sum(changes, "user_id", "at", "change", slot=slot_number("at", MINUTE), name="level")
+    levels = with_running_sum(changes, "user_id", "at", "change", slot=slot_number("at", SECOND), name="level")
     peaks = (
         levels.where(F.col("level") >= at_least)
         .groupBy("user_id")
@@ -49,20 +49,20 @@ def retries(requests: DataFrame, words: Iterable[str], *, within: timedelta = 10
 
     The retry is strictly later, and of tied ones has the smallest id. Several rejections can share one.
     """
-    span = microseconds(within)
     known = requests.where(F.col("user_id").isNotNull())
-    judged = per_request(known, "user_id", "prompt_id", F.unix_micros("received_at").alias("at"), is_rejected(words))
+    times = F.unix_micros("received_at").alias("at"), slot_number("received_at", SECOND).alias("second")
+    judged = materialize(per_request(known, "user_id", "prompt_id", *times, is_rejected(words)))
 
-    # A retry lies in the rejection's own slot of time or in the next, so the rejection is looked up in both.
-    own = F.col("at") - F.pmod("at", F.lit(span))
-    slots = F.when(F.col("rejected"), F.array(own, own + span)).otherwise(F.array(own))
-    later = Window.partitionBy("user_id", "prompt_id", "slot").orderBy(F.desc("at"))
-    attempt = F.when(~F.col("rejected"), F.struct("at", "request_id"))
+    # Requests are sorted only within a second. Each second hands its first accepted one back to those before it.
+    sender, attempt = ["user_id", "prompt_id"], F.when(~F.col("rejected"), F.struct("at", "request_id"))
+    later_seconds = Window.partitionBy(*sender).orderBy(F.desc("second")).rowsBetween(Window.unboundedPreceding, -1)
+    seconds = judged.groupBy(*sender, "second").agg(F.min(attempt).alias("first"))
+    carried = seconds.select(*sender, "second", F.min("first").over(later_seconds).alias("carried"))
+    later = Window.partitionBy(*sender, "second").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
     return (
-        judged.withColumn("slot", F.explode(slots))
-        .withColumn("retry", F.min(attempt).over(later.rangeBetween(Window.unboundedPreceding, -1)))
+        judged.join(carried, [*sender, "second"])
+        .withColumn("retry", F.coalesce(F.min(attempt).over(later), "carried"))
         .withColumn("gap_us", F.col("retry.at") - F.col("at"))
-        .where(F.col("rejected") & (F.col("gap_us") <= span))
-        .groupBy("request_id", "user_id")
-        .agg(F.min_by("retry.request_id", "gap_us").alias("retry_id"), F.min("gap_us").alias("gap_us"))
+        .where(F.col("rejected") & (F.col("gap_us") <= microseconds(within)))
+        .select("request_id", "user_id", F.col("retry.request_id").alias("retry_id"), "gap_us")
     )

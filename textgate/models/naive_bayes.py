@@ -8,6 +8,7 @@ feature's share of positive examples is significantly off the overall share.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textgate.operators.hot_groups import salt
 from textgate.storage.scratch import materialize
 
 # The feature that every example has. Its weight is the intercept.
@@ -45,9 +46,14 @@ def train(examples: DataFrame) -> DataFrame:
 
 def score(examples: DataFrame, model: DataFrame, key: str) -> DataFrame:
     """``(key, score)`` for each example: from 0 to 1, rising with the chance of a true label; 0.5 if untrained."""
-    weighted = _by_feature(examples, key).join(model, "feature", "left")
-    log_odds = F.zeroifnull(F.sum("weight")).cast("double")
-    return weighted.groupBy(key).agg((1 / (1 + F.exp(-log_odds))).alias("score"))
+    # The intercept is added afterwards. In the join, each example's row for it is spread by its key and meets nothing.
+    is_intercept = F.col("feature") == INTERCEPT
+    spread = _by_feature(examples, key).withColumn("part", F.when(is_intercept, salt(key)).otherwise(0))
+    weights = model.where(~is_intercept).withColumn("part", is_intercept.cast("bigint"))
+    totals = spread.join(weights, ["feature", "part"], "left").groupBy(key).agg(F.sum("weight").alias("total"))
+    intercept = model.where(is_intercept).select("weight").scalar()
+    log_odds = (F.zeroifnull("total") + F.zeroifnull(intercept)).cast("double")
+    return totals.select(key, (1 / (1 + F.exp(-log_odds))).alias("score"))
 
 
 def quality(scored: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from textgate.cli import BAD_CONFIGURATION, SUITE_FAILED, main
 from textgate.jobs.verdict_store import VerdictStore
 from textgate.sources.suites import read_suite_files
 from textgate.storage.outputs import read_output
-from textgate.streaming.gates import read_gate, read_policy_gate
+from textgate.streaming.gates import read_file_gate, read_gate, read_policy_gate
 
 LISTS = [{"name": "main", "words": ["spam", "scam"]}, {"name": "next", "words": ["fine"]}]
 
@@ -140,3 +140,10 @@ def test_benchmark_report_takes_any_baseline(spark, tmp_path, output, caplog):
 def test_any_ready_made_query_can_be_run(spark, awkward_data, output):
     assert run("query", name="check_word_lists", data=awkward_data, output=output) == 0
     assert read_output(spark, output).count() == 5
+
+
+def test_gate_inbox(spark, tmp_path, lists, output):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "a.jsonl").write_text('{"prompt_id": "p", "args": {"a": "SPAM", "b": "scam"}}')
+    assert run("gate-inbox", input=tmp_path / "files", lists=lists, behaviour="exact_flat", output=output) == 0
+    assert rows(read_file_gate(spark, output), "outcome", "blocked_key") == [("rejected", "b")]

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tests.support import START, final_plan, request, review, rows, settings, table
 from textgate import phrase_hits
 from textgate.analysis.feeds import with_covers
+from textgate.analysis.users import retries
 from textgate.operators.hot_groups import with_group_total, with_running_sum
 from textgate.sources.tables import local_table
+from textgate.storage.keyed_table import KeyedTable
 from textgate.streaming import reviews
 from textgate.streaming.runtime import await_all, first_arrivals, read_arrivals, start_appending
 
@@ -63,13 +65,13 @@ def test_a_phrase_supplied_over_and_over_is_split(spark):
 def test_the_reviews_of_one_request_are_split(spark, tmp_path, monkeypatch):
     requests = stream_of(spark, tmp_path, "prompt_requests", [request(number) for number in range(100)])
     labels = stream_of(spark, tmp_path, "review_labels", [review(number, 0, True) for number in range(ROWS)])
-    publish, splits = reviews.publish, []
+    upsert, splits = KeyedTable.upsert, []
 
-    def inspect_then_publish(df, *args, **options):
+    def inspect_then_upsert(keyed, df, label):
         splits.append(split_joins(df))
-        return publish(df, *args, **options)
+        upsert(keyed, df, label)
 
-    monkeypatch.setattr(reviews, "publish", inspect_then_publish)
+    monkeypatch.setattr(KeyedTable, "upsert", inspect_then_upsert)
     await_all(reviews.start_review_outcomes(requests, labels, ["spam", "scam"], str(tmp_path / "job")))
     assert splits == [1, 1]
     assert reviews.read_review_outcomes(spark, str(tmp_path / "job")).count() == ROWS
@@ -96,3 +98,10 @@ def test_running_sums_are_shuffled_by_key_and_slot(spark):
     summed = with_running_sum(df.where("id > 1"), "key", "at", "one", slot=F.floor(F.col("at") / 7), name="so_far")
     assert summed.where("so_far != 2 * at").isEmpty()
     assert largest_partition(summed) < ROWS // 8
+
+
+def test_one_users_burst_on_one_prompt_is_spread_over_tasks(spark):
+    burst = [request(number, "spam", at=number / ROWS) for number in range(ROWS)]
+    retried = retries(table(spark, "prompt_requests", [*burst, request(-1, at=1)]), ["spam", "scam"])
+    assert retried.where("retry_id = -1").count() == ROWS
+    assert largest_partition(retried) < ROWS // 4

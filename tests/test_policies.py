@@ -1,3 +1,4 @@
+import json
 import logging
 
 import pytest
@@ -113,6 +114,7 @@ def test_a_configuration_file_is_read_and_its_faults_reported(spark, tmp_path, c
         policies = load_policies(read_config(spark, str(tmp_path / "gateway.yaml")))
     assert "mode 'Enforced' is unknown" in caplog.text
     assert "1 empty words" in caplog.text
+    assert "'some_other_filter': passed over" in caplog.text
     log = [
         request(1, "spam", route_path="/chat"),
         request(2, "spam", route_path="/other"),
@@ -126,3 +128,36 @@ def test_nothing_in_a_configuration_file_is_coerced_to_words(spark, tmp_path, wo
     (tmp_path / "gateway.json").write_text(f'{{"plugins": [{{"name": "a", "config": {{"words": {words}}}}}]}}')
     with pytest.raises(ValueError, match="list of strings"):
         read_config(spark, str(tmp_path / "gateway.json"))
+
+
+def configured(spark, tmp_path, *plugins):
+    entries = [{"name": "rules", "config": {"words": ["Spam"]}} | plugin for plugin in plugins]
+    (tmp_path / "gateway.json").write_text(json.dumps({"plugins": entries}))
+    return load_policies(read_config(spark, str(tmp_path / "gateway.json")))
+
+
+@pytest.mark.parametrize(
+    ("plugins", "complaint"),
+    [
+        ([{"config": {"word": ["spam"]}}], "no plugin"),
+        ([{}, {"kind": "filters.deny.Filter", "config": {"word": ["spam"]}}], "'words' is missing"),
+        ([{"conditions": [{"tenants": ["t1"]}]}], "can restrict only"),
+        ([{"behaviour": "fuzzy"}], "unknown behaviour"),
+        ([{"plugin": "filters.fuzzy.Filter"}], "unknown behaviour"),
+    ],
+)
+def test_a_typo_never_removes_or_widens_a_policy(spark, tmp_path, plugins, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        configured(spark, tmp_path, *plugins)
+
+
+def test_each_policy_has_the_behaviour_and_hooks_that_its_plugin_names(spark, tmp_path, caplog):
+    plugins = [{"hooks": ["elsewhere"]}, {"kind": "a.deny.Filter"}, {"behaviour": "lower_flat"}]
+    with caplog.at_level(logging.WARNING, logger="textgate"):
+        policies = configured(spark, tmp_path, *plugins, {"plugin": "a.b.deny_rust.Filter"})
+    assert "hooks ['elsewhere']" in caplog.text
+    payloads = [(1, ("Spam", [])), (2, ("spam", [])), (3, (None, ["spam"])), (4, ("", ["Spam"])), (5, None)]
+    typed = local_table(spark, payloads, "id int, args struct<text:string, items:array<string>>")
+    for requests in (typed, typed.selectExpr("id", "to_json(args) AS args")):
+        blocked = rows(apply_policies(requests, policies), "id", "blocked_by")
+        assert blocked == [(1, 2), (2, 3), (3, 4), (4, 2), (5, None)]

@@ -6,8 +6,11 @@ import pytest
 
 from tests.support import final_plan
 from textgate import Matcher, gate, keep_blocked
+from textgate.analysis import list_history, users
+from textgate.operators.request_log import without_copies
 from textgate.plans.catalog import ready_made_queries
 from textgate.sources.tables import read_table
+from textgate.storage.scratch import materialize
 
 QUERIES = ready_made_queries()
 
@@ -31,8 +34,11 @@ def test_screens_take_one_python_pass_and_no_shuffle(plan_of, name):
     "name",
     ["daily_block_rates", "retries_after_block", "word_cooccurrence", "list_overlap", "policy_effects", "screen_as_of"],
 )
-def test_reports_parse_and_match_in_one_python_pass_before_any_shuffle(plan_of, name):
-    plan = plan_of(name)
+def test_reports_parse_and_match_in_one_python_pass_before_any_shuffle(plan_of, monkeypatch, name):
+    steps = []
+    for module in (list_history, users):
+        monkeypatch.setattr(module, "materialize", lambda df: steps.append(final_plan(df)) or materialize(df))
+    plan = "\n".join([plan_of(name), *steps])
     assert plan.count("EvalPython") == 1
     assert "Exchange" not in re.search(r"EvalPython.*?FileScan", plan, re.DOTALL)[0]
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition", plan)
@@ -70,3 +76,11 @@ def test_strata_are_cut_down_before_they_are_shuffled(plan_of):
 @pytest.mark.parametrize("name", ["unprotected_traffic", "check_policies"])
 def test_scope_reports_never_read_a_payload(plan_of, name):
     assert "args" not in plan_of(name)
+
+
+def test_only_suspected_copies_carry_their_payload_through_a_shuffle(spark, supplied_data):
+    log = read_table(spark, supplied_data, "prompt_requests")
+    once = without_copies(log)
+    (shuffled,) = re.findall(r" Exchange hashpartitioning\(request_id.*?FileScan", final_plan(once), re.DOTALL)
+    assert re.search("BroadcastHashJoin .*LeftSemi", shuffled)
+    assert once.count() == log.distinct().count() == once.select("request_id").distinct().count() < log.count()

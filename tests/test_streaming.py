@@ -138,7 +138,7 @@ def test_reviews_are_paired_once_in_either_order(spark, tmp_path, inbox, folder,
 
     inbox.add(request(2))
     labels.add(review(10, 1, None, at=48 * 60), review(11, 1, True, at=48 * 60 + 1), review(12, 1, True, at=-1))
-    crash_after(monkeypatch, reviews, "publish", start, calls=writes_before_crash)
+    crash_after(monkeypatch, KeyedTable, "upsert", start, calls=writes_before_crash)
     inbox.add(request(1, "spam"))
     labels.add(review(21, 2, False))
     await_all(start())
@@ -146,13 +146,12 @@ def test_reviews_are_paired_once_in_either_order(spark, tmp_path, inbox, folder,
     assert pairs == [(10, 1, "false_block"), (20, 2, "miss"), (21, 2, "true_pass")]
 
 
-@pytest.mark.parametrize(("horizon", "calls"), [(None, 2), (DAY, 1)])
-def test_very_late_timings_count_unless_a_horizon_is_set(spark, tmp_path, folder, horizon, calls):
+def test_very_late_timings_count(spark, tmp_path, folder):
     timings = Inbox(spark, tmp_path, "hook_timings")
     for number, day in enumerate([0, 9, 9, 0]):
         timings.add((number, 1, "cpu", "impl", 0, 0, START + day * DAY, 5.0))
-        await_all(monitors.start_latency_monitor(timings.stream, folder, horizon=horizon))
-    assert dict(rows(monitors.read_latency_windows(spark, folder), "window_start", "calls"))[START] == calls
+        await_all(monitors.start_latency_monitor(timings.stream, folder))
+    assert dict(rows(monitors.read_latency_windows(spark, folder), "window_start", "calls"))[START] == 2
 
 
 def test_an_older_add_never_revives_a_removed_word(spark, tmp_path, folder):
@@ -161,3 +160,44 @@ def test_an_older_add_never_revives_a_removed_word(spark, tmp_path, folder):
         edits.add(edit, (3, "new", "Tea", "add", minutes(0)))
         await_all(list_edits.start_list_edits(word_lists, edits.stream, folder))
     assert rows(list_edits.read_current_words(spark, folder)) == [("main", "kept", None), ("new", "tea", 3)]
+
+
+@pytest.mark.parametrize("options", [{}, {"horizon": DAY}])
+def test_a_file_that_arrives_days_out_of_order_is_counted(spark, inbox, folder, options):
+    five_days = 5 * 24 * 60
+    for arriving in ([request(1, at=five_days)], [request(1, at=five_days)], [request(2), request(3, delay=61)]):
+        inbox.add(*arriving)
+        await_all(monitors.start_hourly_counts(inbox.stream, WORDS, folder, **options))
+    assert rows(monitors.read_hourly_counts(spark, folder)) == [("t1", START, 1, 0), ("t1", minutes(five_days), 1, 0)]
+    assert rows(monitors.read_late_requests(spark, folder), "request_id") == [(3,)]
+
+
+def test_a_stream_can_be_gated_by_a_flat_behaviour(spark, inbox, folder):
+    inbox.add(request(1, "spam"), request(2, "SPAM"))
+    await_all(gates.start_gate(inbox.stream, "main", WORDS, folder, behaviour="exact_flat"))
+    verdicts = rows(gates.read_gate(spark, folder), "request_id", "verdict", "blocked_key")
+    assert verdicts == [(1, "rejected", "text"), (2, "accepted", None)]
+
+
+def test_a_batch_merges_only_its_own_users(spark, inbox, folder, monkeypatch):
+    merge, merged = users._changed_users, []
+
+    def count_then_merge(stored, batch):
+        merged.append(stored.count())
+        return merge(stored, batch)
+
+    monkeypatch.setattr(users, "_changed_users", count_then_merge)
+    for numbers in (range(1000), [1007]):
+        inbox.add(*(request(number, "spam", user_id=number % 1000) for number in numbers))
+        await_all(users.start_strikes(inbox.stream, WORDS, folder))
+    assert merged[0] == 0 and 1 <= merged[1] < 5
+
+
+def test_a_waiting_review_is_written_when_it_begins_and_ceases_to_wait(spark, tmp_path, inbox, folder):
+    labels = Inbox(spark, tmp_path, "review_labels")
+    labels.add(*(review(number, number, True) for number in range(100)))
+    for number in (0, 1):
+        inbox.add(request(number))
+        await_all(reviews.start_review_outcomes(inbox.stream, labels.stream, WORDS, folder))
+    written = [spark.read.parquet(str(path)).count() for path in sorted(Path(folder).glob("waiting/v*"))]
+    assert written == [99, 1] and reviews.read_review_outcomes(spark, folder).count() == 2

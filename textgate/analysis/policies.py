@@ -3,11 +3,14 @@
 Scopes depend on a few columns only, so the log is tallied by those before any policy is looked at.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textgate.operators.policies import MODES, PolicySet, enforcing
-from textgate.operators.request_log import per_request, request_strings
+from textgate.functions.arrays import constant
+from textgate.operators.policies import ENFORCE, MODES, PolicySet, enforcing
+from textgate.operators.request_log import per_request
 from textgate.sources.gateway_config import CONDITION_COLUMNS, GatewayConfig
 from textgate.sources.tables import local_table
 
@@ -54,7 +57,7 @@ def policy_effects(requests: DataFrame, policies: PolicySet) -> DataFrame:
     ``hit_alone`` counts its hits that no other enforcing policy has: what would be lost by removing an enforcing
     policy, or gained by enforcing a permissive one.
     """
-    judged = per_request(requests, *policies.scope_columns, policies.triggered(request_strings()).alias("triggered"))
+    judged = per_request(policies.with_triggered(requests, "triggered"), *policies.scope_columns, "triggered")
     cases = judged.groupBy(*policies.scope_columns, "triggered").count()
     hits = policies.applying(F.col("triggered"))
     outcomes = cases.withColumns({"hits": hits["policy_id"], "blockers": enforcing(hits)["policy_id"]})
@@ -76,6 +79,28 @@ def policy_effects(requests: DataFrame, policies: PolicySet) -> DataFrame:
     return listed.join(effects, "policy_id", "left").fillna(0)
 
 
+def configuration_change(requests: DataFrame, old: PolicySet, new: PolicySet) -> DataFrame:
+    """The requests whose blocking policy, by name, differs between two configurations. A payload is read once for both.
+
+    ``change`` is ``quarantined`` if only the new one blocks, ``released`` if only the old does, else ``reassigned``.
+    """
+    before, after = (
+        sorted((policy for policy in each.policies if policy.mode == ENFORCE), key=lambda policy: policy.policy_id)
+        for each in (old, new)
+    )
+    both = PolicySet(replace(policy, policy_id=number) for number, policy in enumerate(before + after))
+    names = constant([policy.name for policy in both.policies], "array<string>")
+    hits = both.applying(F.col("triggered"))["policy_id"].cast("array<int>")
+    blockers = {
+        "old_policy": F.get(names, F.get(F.filter("hits", lambda number: number < len(before)), 0)),
+        "new_policy": F.get(names, F.get(F.filter("hits", lambda number: number >= len(before)), 0)),
+    }
+    judged = both.with_triggered(requests, "triggered").withColumn("hits", hits).withColumns(blockers)
+    change = F.when(F.isnull("old_policy"), "quarantined").when(F.isnull("new_policy"), "released")
+    changed = judged.where("NOT old_policy <=> new_policy").withColumn("change", change.otherwise("reassigned"))
+    return per_request(changed, "tenant_id", "route_path", *blockers, "change")
+
+
 def unprotected_traffic(requests: DataFrame, policies: PolicySet) -> DataFrame:
     """The routes and tenants with requests that no enforcing policy with words applies to. No payload is read."""
     columns = sorted({"route_path", "tenant_id", *policies.scope_columns})

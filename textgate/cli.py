@@ -17,12 +17,12 @@ from textgate.jobs.verdict_store import VerdictStore
 from textgate.operators.gate import Behaviour
 from textgate.plans.catalog import ready_made_queries
 from textgate.sources.gateway_config import load_policies, read_config
-from textgate.sources.request_files import read_request_lines
+from textgate.sources.request_files import read_arriving_lines, read_request_lines
 from textgate.sources.suites import read_suite_files
 from textgate.sources.tables import read_parquet
 from textgate.sources.word_lists import list_or_phrase_table, load_list, read_word_lists
 from textgate.storage.outputs import current_path, publish
-from textgate.streaming.gates import start_gate, start_policy_gate
+from textgate.streaming.gates import start_file_gate, start_gate, start_policy_gate
 from textgate.streaming.runtime import await_all, read_arrivals
 
 # Exit codes other than 0.
@@ -58,8 +58,14 @@ def _gate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _gate_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Screen a folder of JSON-lines request files, setting bad lines aside."""
-    words = _words(spark, args)
-    _report(gates.run_file_gate(read_request_lines(spark, args.input), words, args.output), "outcome", args.output)
+    words, lines = _words(spark, args), read_request_lines(spark, args.input)
+    _report(gates.run_file_gate(lines, words, args.output, behaviour=args.behaviour), "outcome", args.output)
+
+
+def _gate_inbox(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Screen JSON-lines request files as they arrive in a folder, resuming where the last run stopped."""
+    words, lines = _words(spark, args), read_arriving_lines(spark, args.input, files_per_batch=args.files_per_batch)
+    await_all(start_file_gate(lines, words, args.output, behaviour=args.behaviour, every=args.every))
 
 
 def _gate_policies(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,7 +77,8 @@ def _gate_policies(spark: SparkSession, args: argparse.Namespace) -> None:
 def _gate_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Screen request files as they arrive in a folder, resuming where the last run stopped."""
     words, requests = _words(spark, args), _arrivals(spark, args)
-    await_all(start_gate(requests, args.list, words, args.output, horizon=args.horizon, every=args.every))
+    options = {"behaviour": args.behaviour, "horizon": args.horizon, "every": args.every}
+    await_all(start_gate(requests, args.list, words, args.output, **options))
 
 
 def _policy_stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -152,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
         "behaviour": {"type": Behaviour, "choices": list(Behaviour), "default": Behaviour.LOWER_DEEP},
         "config": {"required": True, "help": "a YAML or JSON file, or a folder with the policy and route tables"},
         "every": {"type": _seconds, "metavar": "SECONDS", "help": "keep running, and look for new files this often"},
-        "horizon": {"type": _seconds, "metavar": "SECONDS", "help": "how far out of order the log can arrive"},
+        "horizon": {"type": _seconds, "metavar": "SECONDS", "help": "how long to watch for a request's copies"},
         "files-per-batch": {"type": int, "metavar": "N", "help": "work through a backlog this many files at a time"},
         "first-day": {"required": True, "type": date.fromisoformat, "help": "the first UTC day of logging to load"},
         "last-day": {"required": True, "type": date.fromisoformat, "help": "the last UTC day of logging to load"},
@@ -174,9 +181,10 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
 
     add("gate", _gate, "input", "lists", "list", "behaviour")
-    add("gate-files", _gate_files, "input", "lists", "list")
+    add("gate-files", _gate_files, "input", "lists", "list", "behaviour")
+    add("gate-inbox", _gate_inbox, "input", "lists", "list", "behaviour", "every", "files-per-batch")
     add("gate-policies", _gate_policies, "input", "config")
-    add("gate-stream", _gate_stream, "input", "lists", "list", "every", "horizon", "files-per-batch")
+    add("gate-stream", _gate_stream, "input", "lists", "list", "behaviour", "every", "horizon", "files-per-batch")
     add("policy-stream", _policy_stream, "input", "config", "every", "horizon", "files-per-batch")
     add("load-days", _load_days, "input", "lists", "list", "first-day", "last-day")
     add("revise", _revise, "input", "lists", "list", "revision")

@@ -50,7 +50,7 @@ def phrase_anchors(patterns: DataFrame) -> DataFrame:
 def excerpts(strings: Column, anchors: DataFrame) -> Column:
     """The distinct stretches of ``strings`` around what may be one of the ``phrase_anchors``.
 
-    Each ``excerpt`` has such an anchor of ``width`` bytes after ``lead`` others, and holds any phrase that occurs there.
+    Each ``excerpt`` has the anchor's ``width`` bytes after ``lead`` others, and holds any phrase that occurs there.
     """
     filters = anchors.sparkSession.sparkContext.broadcast(_filters(anchors))
     lower = lowercaser()

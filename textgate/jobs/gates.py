@@ -9,11 +9,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textgate.functions.matching import Matcher
-from textgate.operators.gate import Behaviour, gate, verdict_name, with_verdict
+from textgate.operators.gate import Behaviour, gate, gate_lines, with_verdict
 from textgate.operators.policies import AUDIT, PolicySet, apply_policies, with_audit_rows
-from textgate.operators.request_log import drop_copies, per_request
-from textgate.sources.request_files import parse_request_lines
+from textgate.operators.request_log import per_request, without_copies
 from textgate.storage.outputs import publish
 
 
@@ -21,7 +19,7 @@ def run_gate(
     requests: DataFrame, words: Iterable[str] | DataFrame, output: str, *, behaviour: Behaviour = Behaviour.LOWER_DEEP
 ) -> DataFrame:
     """Write each logged request, whole, to ``verdict=accepted`` or, with its violation, to ``verdict=rejected``."""
-    return route_verdicts(gate(drop_copies(requests), words, behaviour=behaviour), output)
+    return route_verdicts(gate(without_copies(requests), words, behaviour=behaviour), output)
 
 
 def route_verdicts(judged: DataFrame, output: str) -> DataFrame:
@@ -42,16 +40,14 @@ def run_flat_gate(requests: DataFrame, words: Iterable[str], output: str, *, cas
     return publish(records, output, partition_by=["output"])
 
 
-def run_file_gate(lines: DataFrame, words: Iterable[str], output: str) -> DataFrame:
-    """Write every line of some request files, as it came and with its file's name, to the folder of its ``outcome``.
-
-    Sound lines are ``accepted`` or ``rejected``. The rest are set aside as ``blank``, ``unreadable`` or ``invalid``.
-    """
-    judged = parse_request_lines(lines).withColumn("hit", Matcher(words).any_hit(F.col("strings")))
-    outcome = F.coalesce("fault", verdict_name(F.col("hit"))).alias("outcome")
-    return publish(judged.select(*lines.columns, "prompt_id", outcome), output, partition_by=["outcome"])
+def run_file_gate(
+    lines: DataFrame, words: Iterable[str], output: str, *, behaviour: Behaviour = Behaviour.LOWER_DEEP
+) -> DataFrame:
+    """Write every line of some request files, as it came and with its file's name, to the folder of its ``outcome``."""
+    return publish(gate_lines(lines, words, behaviour=behaviour), output, partition_by=["outcome"])
 
 
 def run_policy_gate(requests: DataFrame, policies: PolicySet, output: str) -> DataFrame:
     """Write each request to ``output=accepted`` or ``output=rejected``, and each permissive hit to ``output=audit``."""
-    return publish(with_audit_rows(apply_policies(drop_copies(requests), policies)), output, partition_by=["output"])
+    judged = apply_policies(without_copies(requests), policies)
+    return publish(with_audit_rows(judged), output, partition_by=["output"])

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
-from textgate.errors import WordListError
 from textgate.functions.arrays import constant
-from textgate.functions.json_text import json_arguments, json_strings
+from textgate.functions.json_text import json_arguments, json_strings, json_views
 from textgate.functions.matching import Matcher
 from textgate.functions.traversal import string_leaves, typed_arguments
 from textgate.operators.phrase_join import with_phrase_hit
+from textgate.sources.request_files import parse_request_lines
+from textgate.sources.tables import collect_configuration
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
@@ -40,6 +41,16 @@ class Behaviour(StrEnum):
     LOWER_FLAT = "lower_flat"
     LOWER_DEEP = "lower_deep"
 
+    @property
+    def is_deep(self) -> bool:
+        """Whether strings inside containers are searched."""
+        return self is Behaviour.LOWER_DEEP
+
+    @property
+    def is_exact(self) -> bool:
+        """Whether case matters, and a container's members are compared with the words."""
+        return self is Behaviour.EXACT_FLAT
+
 
 def verdict_name(rejected: Column) -> Column:
     """``rejected`` or ``accepted``."""
@@ -66,12 +77,13 @@ def gate(
     ``payload`` is a typed column or a column of JSON text. Unreadable JSON is rejected and a null payload accepted.
     The flat behaviours also add ``blocked_key``, the name of the first argument that was hit.
 
-    For the deep behaviour on a table, ``words`` can also be a DataFrame of any size with the column ``phrase``.
+    ``words`` can also be a DataFrame with the column ``phrase``. For the deep behaviour on a table, it stays on the
+    cluster; otherwise it is fetched as a list.
     """
-    is_deep = Behaviour(behaviour) is Behaviour.LOWER_DEEP
+    is_deep = Behaviour(behaviour).is_deep
+    if isinstance(words, DataFrame) and (requests.isStreaming or not is_deep):
+        words = [row.phrase for row in collect_configuration(words.select("phrase"), "the phrases") if row.phrase]
     if isinstance(words, DataFrame):
-        if not is_deep:
-            raise WordListError("the flat behaviours need a list that is small enough to broadcast")
         judged = with_phrase_hit(requests, payload_strings(requests, payload), words, name="_hit")
     elif is_deep:
         judged = requests.withColumn("_hit", Matcher(words).any_hit(payload_strings(requests, payload)))
@@ -91,21 +103,48 @@ def with_blocked_arguments(
     ``payload`` is a struct, a map or JSON text. The array is null only where the JSON is unreadable.
     """
     behaviour = Behaviour(behaviour)
-    deep, exact = behaviour is Behaviour.LOWER_DEEP, behaviour is Behaviour.EXACT_FLAT
-    matcher = Matcher(words, case_sensitive=exact)
     data_type = _data_type(requests, payload)
     if isinstance(data_type, StringType):
-        arguments = json_arguments(payload, deep=deep, members=exact)
+        arguments = json_arguments(payload, deep=behaviour.is_deep, members=behaviour.is_exact)
     else:
-        arguments = typed_arguments(F.col(payload), data_type, deep=deep, members=exact)
-
-    hits = matcher.each_hit(F.col("_arguments.strings"))
-    if exact:
-        hits = F.zip_with(hits, matcher.each_hit(F.col("_arguments.members"), whole=True), lambda a, b: a | b)
-    names = F.array_compact(F.zip_with("_arguments.name", hits, lambda name, hit: F.when(hit, name)))
+        arguments = typed_arguments(F.col(payload), data_type, deep=behaviour.is_deep, members=behaviour.is_exact)
+    names = _names_hit(F.col("_arguments"), words, behaviour)
     return requests.withColumn("_arguments", arguments).withColumn("blocked_arguments", names).drop("_arguments")
 
 
+def gate_lines(lines: DataFrame, words: Iterable[str], *, behaviour: Behaviour = Behaviour.LOWER_DEEP) -> DataFrame:
+    """Judge each ``raw_line`` of a table or stream, adding ``prompt_id``, ``blocked_key`` and ``outcome``.
+
+    Sound lines are ``accepted`` or ``rejected``. The rest are ``blank``, ``unreadable`` or ``invalid``.
+    """
+    behaviour = Behaviour(behaviour)
+    parsed = parse_request_lines(lines, deep=behaviour.is_deep, members=behaviour.is_exact)
+    judged = parsed.withColumn("blocked_key", F.get(_names_hit(F.col("arguments"), words, behaviour), 0))
+    outcome = F.coalesce("fault", verdict_name(F.col("blocked_key").isNotNull()))
+    return judged.select(*lines.columns, "prompt_id", "blocked_key", outcome.alias("outcome"))
+
+
+def _names_hit(arguments: Column, words: Iterable[str], behaviour: Behaviour) -> Column:
+    matcher = Matcher(words, case_sensitive=behaviour.is_exact)
+    hits = matcher.each_hit(arguments["strings"])
+    if behaviour.is_exact:
+        hits = F.zip_with(hits, matcher.each_hit(arguments["members"], whole=True), lambda a, b: a | b)
+    return F.array_compact(F.zip_with(arguments["name"], hits, lambda name, hit: F.when(hit, name)))
+
+
+def payload_views(requests: DataFrame, payload: str) -> Column:
+    """What the behaviours see of a payload, typed or JSON text, as ``json_views`` gives it."""
+    data_type = _data_type(requests, payload)
+    if isinstance(data_type, StringType):
+        return json_views(payload)
+    direct = typed_arguments(F.col(payload), data_type, deep=False, members=True)
+    return F.struct(
+        string_leaves(F.col(payload), data_type).alias("deep"),
+        F.flatten(direct["strings"]).alias("flat"),
+        F.flatten(direct["members"]).alias("members"),
+    )
+
+
 def payload_strings(requests: DataFrame, payload: str) -> Column:
     """All the strings of a payload, which is typed or else JSON text. Null only where the JSON is unreadable."""
     data_type = _data_type(requests, payload)

@@ -1,5 +1,6 @@
-"""Several word lists applied together, each with its own mode, priority and scope."""
+"""Several word lists applied together, each with its own mode, priority, scope and behaviour."""
 
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from textgate.errors import ConfigurationError
 from textgate.functions.arrays import constant
 from textgate.functions.matching import ListMatcher
-from textgate.operators.gate import VIOLATION, payload_strings, with_verdict
+from textgate.operators.gate import VIOLATION, Behaviour, payload_strings, payload_views, with_verdict
 
 ENFORCE = "enforce"
 PERMISSIVE = "permissive"
@@ -44,16 +45,19 @@ class Policy:
     mode: str = ENFORCE
     priority: int | None = None
     conditions: Sequence[Mapping[str, Collection[str]]] = ()
+    behaviour: Behaviour = Behaviour.LOWER_DEEP
 
     def __post_init__(self):
         if self.mode not in MODES:
             raise ConfigurationError(f"policy {self.name!r} has the unknown mode {self.mode!r}")
+        if self.behaviour not in list(Behaviour):
+            raise ConfigurationError(f"policy {self.name!r} has the unknown behaviour {self.behaviour!r}")
         if any(isinstance(allowed, str) for condition in self.conditions for allowed in condition.values()):
             raise ConfigurationError(f"a condition of policy {self.name!r} has one string in place of a list of them")
 
 
 class PolicySet:
-    """A gateway configuration compiled into one automaton and one literal table of the active policies.
+    """A gateway configuration compiled into one automaton per behaviour and one literal table of the active policies.
 
     However many policies there are, a payload is read once, and the query plan keeps its size.
     """
@@ -66,12 +70,26 @@ class PolicySet:
         active.sort(key=lambda policy: (policy.priority is None, policy.priority or 0, policy.policy_id))
         conditions = [condition for policy in active for condition in policy.conditions]
         self.scope_columns = sorted({name for condition in conditions for name in condition})
-        self._matcher = ListMatcher({rank: policy.words for rank, policy in enumerate(active)})
+        lists = defaultdict(dict)
+        for rank, policy in enumerate(active):
+            lists[Behaviour(policy.behaviour)][rank] = policy.words
+        self._matchers = {each: ListMatcher(own, case_sensitive=each.is_exact) for each, own in lists.items()}
+        self._all_ranks = constant(list(range(len(active))), "array<int>")
         self._active = constant([_described(policy) for policy in active], f"array<{_POLICY_TYPE}>")
 
-    def triggered(self, strings: Column) -> Column:
-        """The ranks of the active policies whose words hit ``strings``, scope aside. Unreadable text triggers all."""
-        return F.coalesce(self._matcher.lists_in(strings), self._matcher.all_lists()).cast("array<int>")
+    def with_triggered(self, requests: DataFrame, name: str, *, payload: str = "args") -> DataFrame:
+        """Add the sorted ranks of the active policies that hit the payload, scope aside: all, if it is unreadable."""
+        if all(behaviour.is_deep for behaviour in self._matchers):
+            views = {"deep": payload_strings(requests, payload)}
+        else:
+            requests, views = requests.withColumn("_views", payload_views(requests, payload)), F.col("_views")
+        ranks = F.array().cast("array<int>")
+        for behaviour, matcher in self._matchers.items():
+            ranks = F.array_union(ranks, matcher.lists_in(views["deep" if behaviour.is_deep else "flat"]))
+            if behaviour.is_exact:
+                ranks = F.array_union(ranks, matcher.lists_in(views["members"], whole=True))
+        triggered = F.coalesce(F.sort_array(ranks).cast("array<int>"), self._all_ranks)
+        return requests.withColumn(name, triggered).drop("_views")
 
     def applying(self, ranks: Column | None = None) -> Column:
         """The active policies, or just those of ``ranks``, that apply to the row, in order of precedence.
@@ -114,7 +132,7 @@ def apply_policies(requests: DataFrame, policies: PolicySet, *, payload: str = "
     hits = F.col("_hits")
     blocker = F.get(enforcing(hits), 0)
     judged = (
-        requests.withColumn("_triggered", policies.triggered(payload_strings(requests, payload)))
+        policies.with_triggered(requests, "_triggered", payload=payload)
         .withColumn("_hits", policies.applying(F.col("_triggered")))
         .withColumns(
             {

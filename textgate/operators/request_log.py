@@ -14,6 +14,7 @@ from textgate.functions.arrays import is_filled
 from textgate.functions.json_text import json_strings
 from textgate.functions.matching import Matcher
 from textgate.operators.bloom import BloomFilter
+from textgate.storage.scratch import materialize
 
 
 def request_strings() -> Column:
@@ -36,6 +37,16 @@ def drop_copies(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
+def without_copies(requests: DataFrame) -> DataFrame:
+    """Each request once with all its columns, for a job that needs no partitioning.
+
+    The repeated ids are found from the id column alone. Only the rows that may have one are sorted and shuffled.
+    """
+    repeated = materialize(requests.groupBy("request_id").count().where("count > 1").select("request_id"))
+    may_repeat = BloomFilter(repeated, F.xxhash64("request_id"), repeated.count())
+    return may_repeat.strangers(requests).unionByName(drop_copies(may_repeat.sift(requests)))
+
+
 def word_hits(requests: DataFrame, words: Iterable[str], *columns: Column | str) -> DataFrame:
     """The requests that the list hits, once each, with ``columns`` and the sorted lowercased ``words`` found."""
     found = requests.select("request_id", *columns, Matcher(words).words_in(request_strings()).alias("words"))

@@ -2,13 +2,18 @@
 
 import logging
 from collections import defaultdict
-from typing import NamedTuple
+from collections.abc import Mapping
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from textgate.errors import ConfigurationError
+from textgate.functions.arrays import constant
+from textgate.operators.gate import Behaviour
 from textgate.operators.policies import DISABLED, ENFORCE, MODES, Policy, PolicySet
 from textgate.sources.config_files import is_config_file, read_config_file, required, string_list
-from textgate.sources.tables import SCHEMAS, collect_configuration, local_table, read_table
+from textgate.sources.tables import SCHEMAS, collect_configuration, local_table, read_parquet, read_table
 from textgate.sources.word_lists import usable_words
 
 log = logging.getLogger(__name__)
@@ -16,29 +21,66 @@ log = logging.getLogger(__name__)
 # The request column that each field of a condition restricts.
 CONDITION_COLUMNS = {"prompts": "prompt_id", "server_ids": "server_id", "tenant_ids": "tenant_id"}
 
+# The gateway hook at which prompts are screened.
+PROMPT_HOOK = "prompt_pre_fetch"
+
+# The behaviour of each matcher that a gateway can name, as "<package>.<matcher>.<class>", under "kind" or "plugin".
+MATCHER_BEHAVIOURS = {
+    "deny": Behaviour.EXACT_FLAT,
+    "deny_ac": Behaviour.LOWER_FLAT,
+    "deny_rust": Behaviour.LOWER_DEEP,
+    "deny_rust_rs": Behaviour.LOWER_DEEP,
+    "deny_rust_daac": Behaviour.LOWER_DEEP,
+}
+
+# Columns that a table of policies may have besides. Without them, a policy is lower-deep and holds at the prompt hook.
+_SETTINGS = "behaviour string, hooks array<string>"
+
 
 class GatewayConfig(NamedTuple):
-    """The configuration as written, faults included, in the schemas of ``gate_policies`` and ``gate_routes``."""
+    """The configuration as written, faults included: ``gate_policies`` with its settings, and ``gate_routes``."""
 
     policies: DataFrame
     routes: DataFrame
 
+    def with_settings(self, settings: Mapping[str, Mapping]) -> Self:
+        """The configuration with another ``behaviour`` or other ``hooks`` for the policies of the given names."""
+        own = F.try_element_at(constant(settings, f"map<string, struct<{_SETTINGS}>>"), F.col("policy_name"))
+        changed = {name: F.coalesce(own[name], name) for name in ("behaviour", "hooks")}
+        return self._replace(policies=self.policies.withColumns(changed))
 
-def read_config(spark: SparkSession, path: str) -> GatewayConfig:
-    """Read a ``.yaml``, ``.yml`` or ``.json`` file with ``plugins`` and ``routes``, or else a data folder's tables.
 
-    In a file, policies are numbered from 1 in the order written, and one without a ``mode`` enforces. Plugins whose
-    ``config`` has no ``words`` belong to other filters and are passed over.
+def read_config(spark: SparkSession, path: str, *, tables: str = "gate") -> GatewayConfig:
+    """Read a YAML or JSON file with ``plugins`` and ``routes``, or a folder's ``<tables>_policies`` and ``_routes``.
+
+    In a file, policies are numbered from 1 in the order written, and one without a ``mode`` enforces. A plugin with
+    neither ``words`` nor a known matcher belongs to another filter, and is reported and passed over. A file without
+    any policy is refused, as is a condition with an unknown field: either would let the wrong requests through.
     """
     if not is_config_file(path):
-        return GatewayConfig(read_table(spark, path, "gate_policies"), read_table(spark, path, "gate_routes"))
+        policies = read_parquet(spark, f"{path}/{tables}_policies.parquet", "gate_policies", besides=_SETTINGS)
+        return GatewayConfig(policies, read_table(spark, path, f"{tables}_routes"))
     document = read_config_file(spark, path)
-    plugins = [plugin for plugin in required(document, "plugins") if "words" in (plugin.get("config") or {})]
+    plugins = filter(_is_word_filter, required(document, "plugins"))
     policies = [_policy_row(number, plugin) for number, plugin in enumerate(plugins, start=1)]
-    routes = [_route_row(route) for route in document.get("routes") or []]
-    return GatewayConfig(
-        local_table(spark, policies, SCHEMAS["gate_policies"]), local_table(spark, routes, SCHEMAS["gate_routes"])
-    )
+    if not policies:
+        raise ConfigurationError(f"no plugin of {path} has config.words")
+    routes = local_table(spark, [_route_row(route) for route in document.get("routes") or []], SCHEMAS["gate_routes"])
+    return GatewayConfig(local_table(spark, policies, f"{SCHEMAS['gate_policies']}, {_SETTINGS}"), routes)
+
+
+def _is_word_filter(plugin: dict) -> bool:
+    name = required(plugin, "name")
+    if "words" in (plugin.get("config") or {}) or _behaviour(plugin) in list(Behaviour):
+        return True
+    log.warning("plugin %r: passed over, because it has no config.words", name)
+    return False
+
+
+def _behaviour(plugin: dict) -> str | None:
+    """The behaviour that a plugin states or its matcher implies. An unknown one stays as written, to be refused."""
+    named = plugin.get("behaviour") or plugin.get("kind") or plugin.get("plugin")
+    return named and MATCHER_BEHAVIOURS.get(str(named).rpartition(".")[0].rpartition(".")[2], str(named))
 
 
 def _route_row(route: dict) -> tuple:
@@ -47,19 +89,26 @@ def _route_row(route: dict) -> tuple:
 
 def _policy_row(policy_id: int, plugin: dict) -> tuple:
     name = required(plugin, "name")
-    conditions = [
-        {field: string_list((condition or {}).get(field), f"{field} of {name!r}") for field in CONDITION_COLUMNS}
-        for condition in plugin.get("conditions") or []
-    ]
+    conditions = [_condition(condition or {}, name) for condition in plugin.get("conditions") or []]
+    if "words" not in required(plugin, "config"):
+        raise ConfigurationError(f"'words' is missing from the config of {name!r}")
     config = {"words": string_list(plugin["config"]["words"], f"the words of {name!r}")}
-    return policy_id, name, plugin.get("mode", ENFORCE), plugin.get("priority"), conditions, config
+    settings = _behaviour(plugin), string_list(plugin.get("hooks"), f"the hooks of {name!r}")
+    return policy_id, name, plugin.get("mode", ENFORCE), plugin.get("priority"), conditions, config, *settings
+
+
+def _condition(condition: dict, owner: str) -> dict:
+    if not isinstance(condition, dict) or any(condition[field] for field in condition.keys() - CONDITION_COLUMNS):
+        raise ConfigurationError(f"a condition of {owner!r} can restrict only {', '.join(CONDITION_COLUMNS)}")
+    return {field: string_list(condition.get(field), f"{field} of {owner!r}") for field in CONDITION_COLUMNS}
 
 
 def load_policies(config: GatewayConfig) -> PolicySet:
     """Validate and compile a configuration.
 
-    A policy with an unknown mode is reported and disabled; unusable words are reported and left out. A policy that
-    some route names holds on those routes only, and any other on all routes.
+    An unknown behaviour is refused. A policy with an unknown mode, or attached only to other hooks, is reported and
+    disabled; unusable words are reported and left out. A policy that some route names holds on those routes only, and
+    any other on all routes.
     """
     routes_by_name = defaultdict(set)
     for route in collect_configuration(config.routes, "the routes"):
@@ -71,16 +120,22 @@ def load_policies(config: GatewayConfig) -> PolicySet:
 
 def _policy(row: Row, routes: set[str]) -> Policy:
     owner = f"policy {row.policy_id} ({row.policy_name})"
+    mode = DISABLED
     if row.policy_mode not in MODES:
         log.warning("%s: not applied, because its mode %r is unknown", owner, row.policy_mode)
+    elif row.hooks and PROMPT_HOOK not in row.hooks:
+        log.warning("%s: not applied, because its hooks %r lack %r", owner, row.hooks, PROMPT_HOOK)
+    else:
+        mode = row.policy_mode
     on_routes = {"route_path": sorted(routes)} if routes else {}
     return Policy(
         policy_id=row.policy_id,
         name=row.policy_name,
         words=usable_words(row.config and row.config.words, owner),
-        mode=row.policy_mode if row.policy_mode in MODES else DISABLED,
+        mode=mode,
         priority=row.priority,
         conditions=[_restrictions(condition) | on_routes for condition in row.conditions or [None]],
+        behaviour=Behaviour.LOWER_DEEP if row.behaviour is None else row.behaviour,
     )
 
 

@@ -1,42 +1,66 @@
-"""JSON-lines request files. Each line is meant to be ``{"prompt_id": string, "args": object}``."""
+"""JSON-lines request files. Each line is meant to be ``{"prompt_id": string, "args": object}``.
 
+A line ends at a line feed, and a carriage return just before that is no part of it. Any other one is.
+"""
+
+import logging
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textgate.functions.json_text import read_json, strings_of
+from textgate.functions.json_text import ARGUMENTS_TYPE, arguments_of, read_json
+from textgate.sources.tables import arrival_options
+from textgate.storage import folders
+
+log = logging.getLogger(__name__)
+
+LINES = "file_name string, raw_line string"
 
 
 def read_request_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file in ``folder``, unparsed, as ``(line_id, file_name, raw_line)``.
+    """Every line of every file under ``folder``, unparsed, as ``(line_id, file_name, raw_line)``.
 
-    ``line_id`` tells equal lines apart within one read; it is not a line number.
+    ``file_name`` is the path below ``folder``. ``line_id`` tells equal lines apart within one read; it is not a line
+    number. Spark cannot read what has a name beginning with ``_`` or ``.``, so each such file or folder is reported.
     """
-    return spark.read.text(folder).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("raw_line"),
-    )
+    lines = _lines(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True), folder)
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
 
 
-def parse_request_lines(lines: DataFrame) -> DataFrame:
-    """Check each ``raw_line`` against the payload schema, adding ``fault``, ``prompt_id`` and ``strings``.
+def read_arriving_lines(spark: SparkSession, folder: str, *, files_per_batch: int | None = None) -> DataFrame:
+    """``read_request_lines``, without ``line_id``, as a stream of the files that arrive under ``folder``."""
+    return _lines(spark.readStream.options(**arrival_options(files_per_batch)).text(folder, lineSep="\n"), folder)
+
+
+def parse_request_lines(lines: DataFrame, *, deep: bool = True, members: bool = False) -> DataFrame:
+    """Check each ``raw_line`` against the payload schema, adding ``fault``, ``prompt_id`` and ``arguments``.
 
     ``fault`` is ``blank``, ``unreadable`` (not strict JSON), ``invalid`` (JSON of another shape) or null. Only sound
-    lines have a ``prompt_id`` and ``strings``, which are the string values inside ``args``. Nothing is coerced.
+    lines have a ``prompt_id`` and ``arguments``, which are the ``json_arguments`` of ``args``. Nothing is coerced.
     """
+
+    def extract(line: Any) -> tuple:
+        if type(line) is dict and type(line.get("prompt_id")) is str and isinstance(line.get("args"), dict | None):
+            return line["prompt_id"], arguments_of(line.get("args"), deep=deep, members=members)
+        return None, None
+
     request = F.col("_request")
     fault = (
         F.when(F.btrim("raw_line", F.lit(" \t")) == "", "blank")
         .when(request.isNull(), "unreadable")
         .when(request["prompt_id"].isNull(), "invalid")
     )
-    parsed = read_json("raw_line", _request, "struct<prompt_id:string, strings:array<string>>")
+    parsed = read_json("raw_line", extract, f"struct<prompt_id:string, arguments:{ARGUMENTS_TYPE}>")
     return lines.withColumn("_request", parsed).select(*lines.columns, fault.alias("fault"), "_request.*")
 
 
-def _request(line: Any) -> tuple:
-    if isinstance(line, dict) and isinstance(line.get("prompt_id"), str) and isinstance(line.get("args"), dict | None):
-        return line["prompt_id"], strings_of(line.get("args"))
-    return None, None
+def _lines(text: DataFrame, folder: str) -> DataFrame:
+    for path in folders.hidden_entries(text.sparkSession, folder):
+        log.warning("%s is not read, because its name begins with '_' or '.'", path)
+    below_folder = rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{folders.depth(text.sparkSession, folder)}}}/(.*)"
+    relative = F.regexp_replace(F.regexp_extract("_metadata.file_path", below_folder, 1), r"\+", "%2B")
+    name = F.coalesce(F.nullif(F.url_decode(relative), F.lit("")), "_metadata.file_name")
+    raw = F.col("value").cast("binary")
+    line = F.when(raw.endswith(F.lit(b"\r")), F.substring(raw, 1, F.length(raw) - 1)).otherwise(raw)
+    return text.select(name.alias("file_name"), line.cast("string").alias("raw_line"))

@@ -38,11 +38,11 @@ def read_suite_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.json", recursiveFileLookup=True)
     texts = files.select("path", F.col("content").cast("string").alias("file_text"))
     # Spark lists empty files but reads no row from them, and they must be reported like any other unusable file.
-    listed = local_table(spark, [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()], "path string")
-    empty = listed.join(files, "path", "left_anti").withColumn("file_text", F.lit(""))
-    return texts.unionByName(empty).select(
-        F.xxhash64("path").alias("suite_id"), F.col("path").alias("file_path"), "file_text"
-    )
+    if files.count() < len(files._jdf.inputFiles()):
+        paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()]
+        empty = local_table(spark, paths, "path string").join(files, "path", "left_anti")
+        texts = texts.unionByName(empty.withColumn("file_text", F.lit("")))
+    return texts.select(F.xxhash64("path").alias("suite_id"), F.col("path").alias("file_path"), "file_text")
 
 
 def parse_suites(files: DataFrame) -> DataFrame:
@@ -55,8 +55,7 @@ def parse_suites(files: DataFrame) -> DataFrame:
     parsed = files.withColumn("suite", read_json("file_text", _suite, _SUITE_TYPE))
     status = F.coalesce("suite.status", F.lit("unreadable"))
     return parsed.select(
-        "suite_id",
-        "file_path",
+        *files.drop("file_text").columns,
         F.when(status != "ok", F.col("file_text")).alias("file_text"),
         status.alias("status"),
         "suite.lists",

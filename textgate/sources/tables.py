@@ -57,15 +57,18 @@ SCHEMAS |= {
 }
 
 
-def read_parquet(spark: SparkSession, path: str, table: str, *, optional: Collection[str] = ()) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, path: str, table: str, *, optional: Collection[str] = (), besides: str | None = None
+) -> DataFrame:
     """Parquet data from any ``path``, read against the schema of ``table``. Only ``optional`` columns may be absent.
 
     Spark would fill an absent column with nulls, and a gate that sees no payloads or no words accepts everything.
+    ``besides`` declares further columns, all of them optional.
     """
     missing = set(StructType.fromDDL(SCHEMAS[table]).names) - {*spark.read.parquet(path).columns, *optional}
     if missing:
         raise ConfigurationError(f"{path} lacks the columns {', '.join(sorted(missing))}")
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    return spark.read.schema(f"{SCHEMAS[table]}, {besides}" if besides else SCHEMAS[table]).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -73,6 +76,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{table}.parquet", table)
 
 
+def arrival_options(files_per_batch: int | None = None) -> dict:
+    """The options with which a stream reads every file that arrives under a folder, however deep and however old."""
+    # Left to itself, Spark silently skips a file whose modification time is a week older than that of the newest.
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+    return options | {"maxFilesPerTrigger": files_per_batch} if files_per_batch else options
+
+
 def local_table(spark: SparkSession, rows: Sequence[tuple | dict], schema: StructType | str) -> DataFrame:
     """A few rows of configuration as a DataFrame whose size Spark knows and which needs no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from textgate.operators.gate import VERDICT_COLUMNS, gate
+from textgate.operators.gate import VERDICT_COLUMNS, Behaviour, gate, gate_lines
 from textgate.operators.policies import PolicySet, apply_policies, with_audit_rows
+from textgate.sources.request_files import LINES
 from textgate.sources.tables import SCHEMAS
 from textgate.streaming.runtime import first_arrivals, read_appended, start_appending
 
@@ -19,6 +20,7 @@ def start_gate(
     words: Iterable[str],
     folder: str,
     *,
+    behaviour: Behaviour = Behaviour.LOWER_DEEP,
     horizon: timedelta | None = None,
     every: timedelta | None = None,
 ) -> StreamingQuery:
@@ -26,16 +28,33 @@ def start_gate(
 
     A restart with another list leaves what was delivered before as it is.
     """
-    judged = gate(first_arrivals(requests, horizon), words).withColumn("list_name", F.lit(list_name))
-    return start_appending(judged, folder, partition_by=["verdict"], every=every)
+    named = first_arrivals(requests, horizon).withColumn("list_name", F.lit(list_name))
+    return start_appending(gate(named, words, behaviour=behaviour), folder, partition_by=["verdict"], every=every)
 
 
 def read_gate(spark: SparkSession, folder: str) -> DataFrame:
     """What both outputs of ``start_gate`` hold."""
-    outcome = f"list_name string, readable boolean, {VERDICT_COLUMNS}"
+    outcome = f"list_name string, readable boolean, blocked_key string, {VERDICT_COLUMNS}"
     return read_appended(spark, folder, f"{SCHEMAS['prompt_requests']}, {outcome}")
 
 
+def start_file_gate(
+    lines: DataFrame,
+    words: Iterable[str],
+    folder: str,
+    *,
+    behaviour: Behaviour = Behaviour.LOWER_DEEP,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Deliver each line of arriving request files once, as it came, to the folder of its ``outcome``."""
+    return start_appending(gate_lines(lines, words, behaviour=behaviour), folder, partition_by=["outcome"], every=every)
+
+
+def read_file_gate(spark: SparkSession, folder: str, lines: str = LINES) -> DataFrame:
+    """What all outputs of ``start_file_gate`` hold, given the schema of the ``lines`` that it was fed."""
+    return read_appended(spark, folder, f"{lines}, prompt_id string, blocked_key string, outcome string")
+
+
 def start_policy_gate(
     requests: DataFrame,
     policies: PolicySet,

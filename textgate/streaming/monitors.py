@@ -21,17 +21,17 @@ def start_hourly_counts(
     folder: str,
     *,
     late_after: timedelta = HOUR,
-    horizon: timedelta | None = DAY,
+    horizon: timedelta | None = None,
     every: timedelta | None = None,
 ) -> list[StreamingQuery]:
-    """Count requests and rejections per tenant and UTC hour of receipt, for a log that arrives in ``logged_at`` order.
+    """Count requests and rejections per tenant and UTC hour of receipt, in whatever order the log arrives.
 
     Requests logged more than ``late_after`` their receipt are set aside instead. Lateness is a property of the row
     and not of a watermark, so the counts do not depend on how the rows fall into batches.
     """
     is_late = F.unix_micros("logged_at") - F.unix_micros("received_at") > microseconds(late_after)
     hour = utc_hour("received_at").alias("hour_start")
-    judged = requests.where(~is_late).select("request_id", "logged_at", "tenant_id", hour, is_rejected(words))
+    judged = requests.where(~is_late).select("request_id", "tenant_id", hour, is_rejected(words))
     counts = (
         first_arrivals(judged, horizon)
         .groupBy("tenant_id", "hour_start")
@@ -65,16 +65,12 @@ def start_latency_monitor(
     length: timedelta = DAY,
     slide: timedelta = 6 * HOUR,
     slow_us: float = 100,
-    horizon: timedelta | None = None,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Summarize each matcher's calls over sliding windows.
 
-    By default no window is ever closed, so late timings still count. With a ``horizon``, a window leaves the state
-    once timings that much later than its end have arrived, and takes no more.
+    No window is ever closed, so late timings still count. The state is a few rows a day for each machine and matcher.
     """
-    if horizon is not None:
-        timings = timings.withWatermark("measured_at", interval(horizon))
     windows = (
         usable_timings(timings)
         .groupBy("cpu", "impl", F.window("measured_at", interval(length), interval(slide)))

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from textgate.sources.tables import read_table
+from textgate.sources.request_files import read_arriving_lines
+from textgate.sources.tables import SCHEMAS, read_table
 from textgate.storage import folders
 from textgate.storage.scratch import scratch_folder
 from textgate.streaming.runtime import await_all, read_arrivals, session_defaults
@@ -36,9 +37,9 @@ class Feed:
         self._spark = spark
         self._folder = scratch_folder(spark, f"replay-{table}")
         rows = read_table(spark, data_dir, table).withColumn("delivery", scattered() if delivery is None else delivery)
-        rows.write.partitionBy("delivery").parquet(f"{self._folder}/waiting")
+        self._writer(rows).partitionBy("delivery").save(f"{self._folder}/waiting")
         folders.make_folder(spark, f"{self._folder}/inbox")
-        self.stream = read_arrivals(spark, f"{self._folder}/inbox", table)
+        self.stream = self._read(f"{self._folder}/inbox", table)
 
     def deliver(self, number: int) -> None:
         """Put the files of one delivery, if it has any, into the inbox."""
@@ -46,6 +47,23 @@ class Feed:
         if folders.exists(self._spark, waiting):
             folders.move(self._spark, waiting, f"{self._folder}/inbox/{number}")
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format("parquet")
+
+    def _read(self, inbox: str, table: str) -> DataFrame:
+        return read_arrivals(self._spark, inbox, table)
+
+
+class LineFeed(Feed):
+    """A feed whose files are JSON-lines text, read as request files are. Each line carries a whole row, id and all."""
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.select(F.to_json(F.struct("*")), "delivery").write.format("text")
+
+    def _read(self, inbox: str, table: str) -> DataFrame:
+        lines = read_arriving_lines(self._spark, inbox)
+        return lines.select(F.inline(F.array(F.from_json("raw_line", SCHEMAS[table], {"mode": "FAILFAST"}))))
+
 
 def replay(
     start: Callable[[], StreamingQuery | Sequence[StreamingQuery]],

@@ -3,7 +3,7 @@
 A stream-stream join would keep every review as state for good, and send all the reviews of one request to one task.
 Here the state is one small row per request, kept by an aggregation, which merges copies and repeated questions
 before it shuffles. It announces a verdict in every batch that brings the request or a review of it. The announcements
-are then joined, as a batch, to the new reviews and to the few that are still waiting for their request.
+are then joined, as a batch, to the new reviews and to the stored ones that were waiting for those requests.
 """
 
 from collections.abc import Iterable
@@ -16,12 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from textgate.functions.timeslots import DAY, microseconds
 from textgate.operators.request_log import is_rejected, review_outcome
-from textgate.storage.outputs import complete_versions, has_version, publish, read_output, read_versions
+from textgate.storage.keyed_table import KeyedTable
 from textgate.streaming.runtime import cached, start_for_each_batch
 
-_WAITING = "request_id bigint, review_id bigint, reviewed_at timestamp, label boolean"
-_OUTCOMES = "review_id bigint, request_id bigint, outcome string"
-
 
 def start_review_outcomes(
     requests: DataFrame,
@@ -44,27 +41,36 @@ def start_review_outcomes(
         .where("asked and rejected is not null")
     )
     rows = announcements.unionByName(labels, allowMissingColumns=True)
-    spark = requests.sparkSession
-    is_done = partial(has_version, spark, f"{folder}/waiting")
-    return start_for_each_batch(rows, folder, partial(_pair, spark, folder, within), is_done=is_done, every=every)
+    outcomes, waiting = _outcomes_table(requests.sparkSession, folder), _waiting_table(requests.sparkSession, folder)
+    pair = partial(_pair, outcomes, waiting, within)
+    return start_for_each_batch(rows, folder, pair, is_done=waiting.has_applied, every=every)
 
 
-def _pair(spark: SparkSession, folder: str, within: timedelta, batch: DataFrame, label: str) -> None:
-    """Write the batch's pairs, then the reviews left waiting. The second write marks the batch as done."""
-    outcomes, waiting = f"{folder}/outcomes", f"{folder}/waiting"
+def _pair(outcomes: KeyedTable, waiting: KeyedTable, within: timedelta, batch: DataFrame, label: str) -> None:
+    """Write the batch's pairs, then the reviews that begin or cease to wait. The second write marks it as done."""
     with cached(batch):
-        # Starting from the caller's session gives the joins adaptive skew handling, which the batch's own lacks.
-        earlier = read_output(spark, waiting, _WAITING)
-        reviews = earlier.unionByName(batch.where(F.col("asked").isNull()).select(*earlier.columns))
         verdicts = batch.where("asked").select("request_id", "received_at", "rejected")
-        if not has_version(spark, outcomes, label):
-            delay = F.unix_micros("reviewed_at") - F.unix_micros("received_at")
-            pairs = reviews.join(verdicts, "request_id").where(delay.between(0, microseconds(within)))
-            outcome = review_outcome(F.col("rejected"), F.col("label")).alias("outcome")
-            publish(pairs.select("review_id", "request_id", outcome), outcomes, label=label)
-        publish(reviews.join(verdicts, "request_id", "left_anti"), waiting, label=label)
+        # Starting from the caller's session gives the joins adaptive skew handling, which the batch's own lacks.
+        earlier = waiting.read(near=verdicts).where("waits")
+        new = batch.where(F.col("asked").isNull()).withColumn("waits", F.lit(False))
+        reviews = earlier.unionByName(new.select(*earlier.columns)).join(verdicts, "request_id", "left")
+
+        delay = F.unix_micros("reviewed_at") - F.unix_micros("received_at")
+        pairs = reviews.where(delay.between(0, microseconds(within)))
+        outcomes.upsert(pairs.withColumn("outcome", review_outcome(F.col("rejected"), F.col("label"))), label)
+        waits = F.col("rejected").isNull()
+        waiting.upsert(reviews.where(waits != F.col("waits")).withColumn("waits", waits), label)
 
 
 def read_review_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs that ``start_review_outcomes`` has found."""
-    return read_versions(spark, complete_versions(spark, f"{folder}/outcomes"), _OUTCOMES)
+    return _outcomes_table(spark, folder).read()
+
+
+def _outcomes_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/outcomes", "review_id bigint, request_id bigint, outcome string", ["review_id"])
+
+
+def _waiting_table(spark: SparkSession, folder: str) -> KeyedTable:
+    schema = "request_id bigint, review_id bigint, reviewed_at timestamp, label boolean, waits boolean"
+    return KeyedTable(spark, f"{folder}/waiting", schema, keys=["request_id", "review_id"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from textgate.functions.timeslots import interval
-from textgate.sources.tables import SCHEMAS
+from textgate.sources.tables import SCHEMAS, arrival_options
 from textgate.storage.keyed_table import KeyedTable
 
 # Used for a stream unless the session has its own value. State lives on disk, and only its changes are checkpointed.
@@ -28,23 +28,23 @@ _DEFAULT_SETTINGS = {
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str, *, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive anywhere under ``inbox``, as a stream with the declared schema of ``table``."""
-    # Left to itself, Spark silently skips a file whose modification time is a week older than that of the newest.
-    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
+    return spark.readStream.schema(SCHEMAS[table]).options(**arrival_options(files_per_batch)).parquet(inbox)
 
 
 def first_arrivals(requests: DataFrame, horizon: timedelta | None = None) -> DataFrame:
     """A stream of requests without the copies, in whichever batch they arrive.
 
-    By default every ``request_id`` is remembered for good, and nothing is ever too late. A ``horizon`` bounds that
-    state for sources which deliver each row before any that was logged more than ``horizon`` after it.
+    By default every ``request_id`` is remembered for good. A ``horizon`` bounds that state: an id is remembered for at
+    least so long after it arrived, and a copy that comes later may pass again. It is measured on the clock and not on
+    the rows, so no request is ever dropped for being late.
     """
     # Streaming deduplication has no map-side step, so one is added: a flood of copies must not reach a single task.
     is_first = F.arrow_udf(_first_in_batch, "boolean").asNondeterministic()("request_id")
     thinned = requests.withColumn("_first", is_first).where("_first").drop("_first")
     if horizon is None:
         return thinned.dropDuplicates(["request_id"])
-    return thinned.withWatermark("logged_at", interval(horizon)).dropDuplicates(["request_id", "logged_at"])
+    stamped = thinned.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", interval(horizon))
+    return stamped.dropDuplicatesWithinWatermark(["request_id"]).drop("_arrived_at")
 
 
 def _first_in_batch(ids: pa.Array) -> pa.Array:
@@ -74,10 +74,17 @@ def start_upserting(
     merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Upsert each batch of new or updated rows into ``table``: as it is, or else ``merge(stored rows, batch)``."""
+    """Upsert each batch of new or updated rows into ``table``: as it is, or else ``merge(stored rows, batch)``.
+
+    ``merge`` is given hardly any stored rows but those that have a key of the batch.
+    """
 
     def upsert(batch: DataFrame, label: str) -> None:
-        table.upsert(batch if merge is None else merge(table.read(), batch), label)
+        if merge is None:
+            table.upsert(batch, label)
+        else:
+            with cached(batch):
+                table.upsert(merge(table.read(near=batch), batch), label)
 
     return start_for_each_batch(rows, folder, upsert, is_done=table.has_applied, every=every)
 

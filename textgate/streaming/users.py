@@ -23,7 +23,7 @@ BURST_GAP = 10 * MINUTE
 def _rejections(requests: DataFrame, words: Iterable[str], horizon: timedelta | None) -> DataFrame:
     """The rejected requests of known users, once each. Only their ids are kept as state."""
     known = requests.where(F.col("user_id").isNotNull())
-    judged = known.select("request_id", "user_id", "received_at", "logged_at", is_rejected(words))
+    judged = known.select("request_id", "user_id", "received_at", is_rejected(words))
     return first_arrivals(judged.where("rejected"), horizon)
 
 

@@ -16,7 +16,7 @@ from textgate.sources.tables import SCHEMAS
 UNUSUAL = [None, "", "οδος", "İx", 'q"t', "a.c", " pad ", "red flag", "🧿z", "404", "straße"]
 MAIN = ["bc", "Abcd", "ab", "SPAM", "spam", *UNUSUAL]
 CANDIDATE = ["spam", "scam", "bc", "ΟΔΟΣ", "flag", "unused"]
-HARMLESS = ["fine", "ok", "hello", "été", "a-b", "sp", "am", "s p a m", "STRASSE", "axc", "\n", "\\", "ΣΑ", "", "evil"]
+HARMLESS = ["fine", "ok", "hello", "été", "a-b", "sp", "am", "s p a m", "STRASSE", "axc", "\n", "\\", "ΣΑ", "", "7raße"]
 HARMFUL = ["abcd", "Spam", "spammer", "ΟΔΟΣ", "İX", 'q"t', "a.c", "pad", "RED FLAG", "🧿Z", "404", "scam", "Straße"]
 KEYS = ["text", "Text", "a/b", "~", "", "spam", "z", "é"]
 REPEATED_KEYS = ['{"a":"x","a":"spam"}', '[{"k":1,"\\u006b":2}]']

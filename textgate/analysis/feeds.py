@@ -55,6 +55,24 @@ def feed_contributions(hits: DataFrame, phrases: DataFrame) -> DataFrame:
     return tallies.groupBy("feed").agg(*(F.sum(name).alias(name) for name in tallies.columns if name != "feed"))
 
 
+def caught_too_late(requests: DataFrame, phrases: DataFrame, *, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """The requests that hold some of ``phrases``, but none whose earliest ``added_at`` was at or before their receipt.
+
+    ``phrases`` counts those that hit, and ``first_phrase`` is the one that became known first, at ``known_at``.
+    """
+    usable = phrases.where(is_usable("phrase"))
+    known = materialize(usable.groupBy(F.lower("phrase").alias("phrase")).agg(F.min("added_at").alias("known_at")))
+    hits = request_phrase_hits(requests, known, "request_id", "received_at", broadcast_limit=broadcast_limit)
+    first = F.min(F.struct("known_at", "phrase"))
+    return (
+        hits.join(known, "phrase")
+        .groupBy("request_id", "received_at")
+        .agg(F.count("*").alias("phrases"), first["phrase"].alias("first_phrase"), first["known_at"].alias("known_at"))
+        .where("known_at > received_at")
+        .drop("received_at")
+    )
+
+
 def heavy_phrases(hits: DataFrame, *, share: float = 0.005) -> DataFrame:
     """From ``hits`` ``(request_id, phrase)``: the phrases that cause at least a ``share`` of all hits.
 

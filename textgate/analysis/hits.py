@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textgate.functions.json_text import json_located_strings, json_strings_and_keys
@@ -10,8 +10,13 @@ from textgate.functions.matching import Matcher
 from textgate.functions.tokens import distinct_tokens
 from textgate.operators.request_log import request_strings
 from textgate.operators.screen import StringTest, flag
+from textgate.sources.tables import local_table
 
 _SEPARATORS = r"[^\p{L}\p{Nd}]+"
+_SPELLING = r"[\p{L}\p{M}\p{Nd}]+"
+
+# Digits, and the letters that they are written for.
+LOOKALIKES = "013457", "oieast"
 
 
 def first_hits(df: DataFrame, column: str, matcher: Matcher) -> DataFrame:
@@ -86,3 +91,37 @@ def blind_spots(requests: DataFrame, words: Iterable[str]) -> DataFrame:
     )
     findings = checked.where("not rejected").unpivot("request_id", list(hiding_places), "kind", "found")
     return findings.where("found").select("request_id", "kind").distinct()
+
+
+def near_spellings(requests: DataFrame, words: Iterable[str], *, min_length: int = 5) -> DataFrame:
+    """The tokens of requests that the list does not hit which are at most one edit from a ``word``, and who sends them.
+
+    ``LOOKALIKES`` count as their letters on both sides, and words under ``min_length`` are left out. One edit leaves
+    one half of a word as it is, so a token meets only the words that begin or end as it does.
+    """
+    matcher = Matcher(words)
+    long_words = [(word,) for word in matcher.patterns if len(word) >= min_length]
+    listed = local_table(requests.sparkSession, long_words, "word string")
+    listed = listed.withColumn("read_word", F.translate("word", *LOOKALIKES))
+    listed = listed.withColumn("half", _halves("read_word", F.length("word")))
+
+    texts = requests.select("request_id", "user_id", request_strings().alias("strings"))
+    passed = texts.withColumn("hit", matcher.any_hit(F.col("strings"))).where("not hit")
+    tokens = passed.select("request_id", "user_id", F.explode(distinct_tokens("strings", _SPELLING)).alias("token"))
+    length = F.length("token")
+    tokens = tokens.where(length >= min_length - 1).withColumn("read_token", F.translate("token", *LOOKALIKES))
+    probes = tokens.withColumn("word_length", F.explode(F.sequence(length - 1, length + 1)))
+    return (
+        probes.withColumn("half", _halves("read_token", F.col("word_length")))
+        .join(listed, "half")
+        .withColumn("distance", F.levenshtein("read_word", "read_token"))
+        .where("distance <= 1")
+        .groupBy("word", "token", "distance")
+        .agg(F.count_distinct("request_id").alias("requests"), F.count_distinct("user_id").alias("users"))
+    )
+
+
+def _halves(text: str, word_length: Column) -> Column:
+    """Two rows: hashes of what ``text`` has in place of the first half, and of the last, of a word of that length."""
+    half = F.shiftright(word_length, 1)
+    return F.explode(F.array(F.xxhash64(word_length, F.left(text, half)), F.xxhash64(F.right(text, half), word_length)))

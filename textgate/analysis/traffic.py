@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textgate.functions.arrays import array_sum
-from textgate.functions.json_text import json_string_lengths
+from textgate.functions.json_grammar import CAUSES
+from textgate.functions.json_text import json_string_lengths, unreadable_cause
 from textgate.functions.timeslots import HOUR, slot_number, slot_start, utc_day
 from textgate.operators.request_log import is_rejected, per_request, word_hits
 
@@ -132,3 +133,14 @@ def payload_shapes(requests: DataFrame) -> DataFrame:
         *(F.zeroifnull(F.sum(name)).alias(name) for name in ("strings", "chars", "hidden_strings")),
         F.max("max_depth").alias("max_depth"),
     )
+
+
+def unreadable_causes(requests: DataFrame) -> DataFrame:
+    """The tenants and routes that send ``unreadable`` payloads, with a count for each cause."""
+    diagnosed = per_request(requests, "tenant_id", "route_path", unreadable_cause("args").alias("cause"))
+    counts = diagnosed.groupBy("tenant_id", "route_path").agg(
+        F.count("*").alias("requests"),
+        F.count("cause").alias("unreadable"),
+        *(F.count_if(F.col("cause") == cause).alias(cause) for cause in CAUSES),
+    )
+    return counts.where("unreadable > 0")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from textgate.analysis import feeds
 from textgate.jobs.list_upkeep import reduce_phrases
+from textgate.jobs.review_exports import queue_for_second_look
 from textgate.operators.phrase_join import screen_join
 from textgate.operators.request_log import per_request
 from textgate.plans.inputs import request_log
@@ -47,3 +48,10 @@ def heavy_feed_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_sharing_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rings of users who send the same feed phrases."""
     return feeds.sharing_rings(_hits(spark, data_dir, "user_id"))
+
+
+def feed_hindsight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests whose phrases reached the feeds only after they were made, as queued for review."""
+    phrases = read_table(spark, data_dir, "feed_phrases").unionByName(read_table(spark, data_dir, "feed_updates"))
+    queued = queue_for_second_look(request_log(spark, data_dir), phrases, scratch_folder(spark, "second-look"))
+    return queued.select("request_id", "tenant_id", "received_at", "phrases", "first_phrase", "known_at")

@@ -57,3 +57,15 @@ reached(user_id, origin) AS (
 rings AS (SELECT user_id, min(origin) AS ring_id FROM reached GROUP BY user_id)
 SELECT *, count(*) OVER (PARTITION BY ring_id) AS ring_size FROM rings
 """
+
+FEED_HINDSIGHT = f"""
+WITH {STRINGS},
+known AS MATERIALIZED (
+    SELECT {lower("phrase")} AS pattern, make_timestamp(epoch_us(min(added_at))) AS since
+    FROM (FROM feed_phrases UNION ALL FROM feed_updates) WHERE phrase <> '' GROUP BY ALL
+),
+hits AS (SELECT DISTINCT request_id, pattern, since FROM strings JOIN known ON contains(lowered, pattern))
+SELECT request_id, tenant_id, received AS received_at, count(*) AS phrases,
+       first(pattern ORDER BY since, pattern) AS first_phrase, min(since) AS known_at
+FROM requests JOIN hits USING (request_id) GROUP BY request_id, tenant_id, received HAVING known_at > received
+"""

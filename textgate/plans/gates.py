@@ -6,15 +6,25 @@ from pyspark.sql import functions as F
 from textgate.functions.timeslots import DAY, utc_day
 from textgate.jobs.gates import route_verdicts, run_file_gate, run_flat_gate, run_gate, run_policy_gate
 from textgate.jobs.verdict_store import VerdictStore
-from textgate.operators.gate import gate
+from textgate.operators.gate import Behaviour, gate
 from textgate.operators.policies import AUDIT
 from textgate.plans.inputs import CANDIDATE, MAIN, configured_policies, listed_words, request_log
+from textgate.sources.gateway_config import load_policies, read_config
 from textgate.sources.tables import read_table
 from textgate.sources.word_lists import list_or_phrase_table
 from textgate.storage.scratch import scratch_folder
 
 INCREMENTS = 3
 
+# The policies that depart from the default behaviour or hook in the mixed configuration.
+POLICY_SETTINGS = {
+    "incident": {"hooks": ["tool_pre_invoke"]},
+    "house_rules": {"behaviour": Behaviour.LOWER_FLAT},
+    "slang_trial": {"behaviour": Behaviour.LOWER_FLAT},
+    "worst_words": {"behaviour": Behaviour.EXACT_FLAT},
+    "brand_watch": {"behaviour": Behaviour.EXACT_FLAT},
+}
+
 
 def gate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged request with its verdict under the main list, after accepted and rejected were written apart."""
@@ -61,6 +71,13 @@ def gate_by_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.where(F.col("output") != AUDIT).select("request_id", "blocked_by", "flagged_by", "message")
 
 
+def gate_mixed_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocking and the flagging policies of every request, when policies have their own behaviours and hooks."""
+    policies = load_policies(read_config(spark, data_dir).with_settings(POLICY_SETTINGS))
+    written = run_policy_gate(request_log(spark, data_dir), policies, scratch_folder(spark, "policy-gate"))
+    return written.where(F.col("output") != AUDIT).select("request_id", "blocked_by", "flagged_by")
+
+
 def upsert_daily_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily totals after the whole log was loaded in increments of whole days of logging."""
     words, log = listed_words(spark, data_dir), request_log(spark, data_dir)

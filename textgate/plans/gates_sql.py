@@ -1,6 +1,16 @@
 """The results of the batch gates, stated in DuckDB SQL."""
 
-from textgate.plans.inputs_sql import FLAT_HITS, JUDGED, LISTED, POLICY_HITS, REJUDGED, STRINGS, json_nodes, lower
+from textgate.plans.inputs_sql import (
+    FLAT_HITS,
+    JUDGED,
+    LISTED,
+    POLICY_HITS,
+    REJUDGED,
+    STRINGS,
+    json_nodes,
+    lower,
+    policy_hits,
+)
 
 GATE_REQUESTS = f"""
 WITH {JUDGED}
@@ -22,8 +32,7 @@ SELECT form_id, code IS NULL AS continue_processing, code, if(code IS NULL, 'acc
 FROM form_requests LEFT JOIN hit USING (form_id)
 """
 
-GATE_REQUEST_FILES = rf"""
-WITH RECURSIVE {LISTED}, {json_nodes("request_lines", "line_id", "raw_line")},
+SOUND_LINES = f"""{LISTED}, {json_nodes("request_lines", "line_id", "raw_line")},
 fields AS (
     SELECT n.* FROM nodes n JOIN nodes top ON n.line_id = top.line_id AND n.parent = top.id
     WHERE top.parent IS NULL AND top.type = 'OBJECT'
@@ -32,7 +41,10 @@ sound AS (
     SELECT line_id, text AS prompt_id FROM fields
     WHERE key = 'prompt_id' AND type = 'VARCHAR'
       AND line_id NOT IN (SELECT line_id FROM fields WHERE key = 'args' AND type NOT IN ('OBJECT', 'NULL'))
-),
+)"""
+
+GATE_REQUEST_FILES = rf"""
+WITH RECURSIVE {SOUND_LINES},
 inside(line_id, id, text) AS (
     SELECT line_id, id, text FROM fields WHERE key = 'args'
     UNION ALL
@@ -62,18 +74,36 @@ GATE_EXACT_FLAT = _flat_gate("exact_flat")
 
 GATE_LOWER_FLAT = _flat_gate("lower_flat")
 
-GATE_BY_POLICIES = f"""
-WITH {POLICY_HITS},
+_FLAGS = """
 flags AS (
     SELECT request_id, list(policy_id ORDER BY policy_id) AS ids
     FROM policy_hits WHERE policy_mode = 'permissive' GROUP BY ALL
-)
+)"""
+
+GATE_BY_POLICIES = f"""
+WITH {POLICY_HITS}, {_FLAGS}
 SELECT request_id, policy_id AS blocked_by, coalesce(ids, []) AS flagged_by,
        'Pre prompting fetch blocked by plugin ' || policy_name
            || ': deny - Prompt not allowed (A deny word was found in the prompt)' AS message
 FROM requests LEFT JOIN blocks USING (request_id) LEFT JOIN flags USING (request_id)
 """
 
+_MIXED_HITS = f"""(
+    WITH listed AS (SELECT policy_id AS list_name, spelling, word FROM policy_words), {FLAT_HITS}
+    SELECT request_id, policy_id FROM deep_hits
+    WHERE policy_name NOT IN ('house_rules', 'slang_trial', 'worst_words', 'brand_watch')
+    UNION SELECT request_id, policy_id FROM lower_flat JOIN gate_policies ON list_name = policy_id
+    WHERE policy_name IN ('house_rules', 'slang_trial')
+    UNION SELECT request_id, policy_id FROM exact_flat JOIN gate_policies ON list_name = policy_id
+    WHERE policy_name IN ('worst_words', 'brand_watch')
+)"""
+
+GATE_MIXED_POLICIES = f"""
+WITH {STRINGS}, {policy_hits(word_hits=_MIXED_HITS, chosen="policy_name <> 'incident'")}, {_FLAGS}
+SELECT request_id, policy_id AS blocked_by, coalesce(ids, []) AS flagged_by
+FROM requests LEFT JOIN blocks USING (request_id) LEFT JOIN flags USING (request_id)
+"""
+
 UPSERT_DAILY_VERDICTS = f"""
 WITH {JUDGED}
 SELECT received::DATE AS day, count(*) AS requests, count(*) FILTER (is_rejected) AS rejected,

@@ -110,36 +110,41 @@ places(request_id, id, pointer, depth, in_object) AS (
     FROM places p JOIN nodes n ON n.request_id = p.request_id AND n.parent = p.id
 )"""
 
-POLICY_HITS = f"""{STRINGS},
-bindings AS (SELECT route_path, unnest(plugins) AS policy_name FROM gate_routes),
-scopes AS (SELECT policy_id, unnest(conditions) AS c FROM gate_policies),
+
+def policy_hits(tables: str = "gate", word_hits: str = "deep_hits", chosen: str = "true") -> str:
+    """Defines ``policy_hits`` and ``blocks`` for the ``chosen`` policies of one configuration. Follows STRINGS."""
+    return f"""
+bindings AS (SELECT route_path, unnest(plugins) AS policy_name FROM {tables}_routes),
+scopes AS (SELECT policy_id, unnest(conditions) AS c FROM {tables}_policies),
 applying AS MATERIALIZED (
     SELECT DISTINCT request_id, policy_id, policy_name, policy_mode, priority
-    FROM gate_policies p LEFT JOIN scopes USING (policy_id)
+    FROM {tables}_policies p LEFT JOIN scopes USING (policy_id)
     JOIN requests r
       ON (coalesce(len(c.prompts), 0) = 0 OR list_contains(c.prompts, prompt_id))
      AND (coalesce(len(c.server_ids), 0) = 0 OR list_contains(c.server_ids, server_id))
      AND (coalesce(len(c.tenant_ids), 0) = 0 OR list_contains(c.tenant_ids, tenant_id))
-    WHERE policy_mode IN ('enforce', 'permissive')
+    WHERE policy_mode IN ('enforce', 'permissive') AND {chosen}
       AND (NOT EXISTS (FROM bindings b WHERE b.policy_name = p.policy_name)
            OR EXISTS (FROM bindings b WHERE b.policy_name = p.policy_name AND b.route_path = r.route_path))
 ),
 policy_words AS MATERIALIZED (
-    SELECT policy_id, {lower("spelling")} AS word
-    FROM (SELECT policy_id, unnest(config.words) AS spelling FROM gate_policies) WHERE spelling <> ''
+    SELECT *, {lower("spelling")} AS word
+    FROM (SELECT policy_id, policy_name, unnest(config.words) AS spelling FROM {tables}_policies) WHERE spelling <> ''
 ),
+deep_hits AS (SELECT request_id, policy_id, policy_name FROM strings JOIN policy_words ON contains(lowered, word)),
 policy_hits AS MATERIALIZED (
     SELECT a.* FROM applying a JOIN requests USING (request_id) WHERE unreadable
     UNION
-    SELECT * FROM applying SEMI JOIN (
-        SELECT request_id, policy_id FROM strings JOIN policy_words ON contains(lowered, word)
-    ) USING (request_id, policy_id)
+    SELECT * FROM applying SEMI JOIN {word_hits} USING (request_id, policy_id)
 ),
 blocks AS (
     FROM policy_hits WHERE policy_mode = 'enforce'
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY priority NULLS LAST, policy_id) = 1
 )"""
 
+
+POLICY_HITS = f"{STRINGS}, {policy_hits()}"
+
 EDITS = f"""
 edits AS (
     SELECT DISTINCT list_name, {lower("word")} AS word, make_timestamp(epoch_us(edited_at)) AS edited, edit_id,

@@ -7,7 +7,7 @@ from textgate.analysis.list_history import verdicts_as_of, word_periods
 from textgate.analysis.list_tuning import short_list
 from textgate.jobs.list_upkeep import prune_list
 from textgate.plans.inputs import CANDIDATE, MAIN, configured_policies, listed_words, request_log, review_log
-from textgate.sources.gateway_config import read_config
+from textgate.sources.gateway_config import load_policies, read_config
 from textgate.sources.tables import read_table
 from textgate.storage.outputs import publish
 from textgate.storage.scratch import scratch_folder
@@ -79,6 +79,12 @@ def policy_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return policies.policy_effects(request_log(spark, data_dir), configured_policies(spark, data_dir))
 
 
+def policy_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests whose verdict or blocking policy would change under the candidate configuration."""
+    old, new = configured_policies(spark, data_dir), load_policies(read_config(spark, data_dir, tables="candidate"))
+    return policies.configuration_change(request_log(spark, data_dir), old, new)
+
+
 def unprotected_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes and tenants with requests that no enforcing policy screens."""
     return policies.unprotected_traffic(request_log(spark, data_dir), configured_policies(spark, data_dir))

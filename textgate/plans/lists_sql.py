@@ -1,6 +1,6 @@
 """The results of the queries on lists and policies, stated in DuckDB SQL."""
 
-from textgate.plans.inputs_sql import EDITS, HITS, LABELS, LIST_HITS, LISTED, POLICY_HITS, STRINGS
+from textgate.plans.inputs_sql import EDITS, HITS, LABELS, LISTED, LIST_HITS, POLICY_HITS, STRINGS, policy_hits
 
 CHECK_WORD_LISTS = f"""
 WITH {LISTED},
@@ -163,3 +163,14 @@ protected AS (SELECT request_id FROM applying SEMI JOIN policy_words USING (poli
 SELECT route_path, tenant_id, count(*) AS requests, count(*) FILTER (request_id NOT IN (FROM protected)) AS unprotected
 FROM requests GROUP BY route_path, tenant_id HAVING unprotected > 0
 """
+
+POLICY_CHANGE_IMPACT = f"""
+WITH {STRINGS},
+at_present AS (WITH {policy_hits("gate")} SELECT request_id, policy_name AS old_policy FROM blocks),
+proposed AS (WITH {policy_hits("candidate")} SELECT request_id, policy_name AS new_policy FROM blocks)
+SELECT request_id, tenant_id, route_path, old_policy, new_policy,
+       CASE WHEN old_policy IS NULL THEN 'quarantined' WHEN new_policy IS NULL THEN 'released'
+            ELSE 'reassigned' END AS change
+FROM requests LEFT JOIN at_present USING (request_id) LEFT JOIN proposed USING (request_id)
+WHERE old_policy IS DISTINCT FROM new_policy
+"""

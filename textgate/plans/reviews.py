@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textgate.analysis import reviews
+from textgate.jobs.review_exports import export_suites
 from textgate.jobs.scoring import score_abuse, score_false_blocks
 from textgate.models.themes import quarantine_themes
+from textgate.operators.bloom import BloomFilter
 from textgate.operators.screen import flag
-from textgate.plans.inputs import INSULTS, listed_words, request_log, review_log
+from textgate.plans.inputs import INSULTS, MAIN, listed_words, request_log, review_log
 from textgate.sources.tables import read_table
 from textgate.sources.word_lists import load_lists
 from textgate.storage.scratch import scratch_folder
@@ -27,7 +29,9 @@ def evaluate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled documents on which the list of insults and the label disagree."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", (F.col("toxic") == 1).alias("should_block"))
-    return reviews.mismatches(flag(read_table(spark, data_dir, "documents"), "text", INSULTS), labels, "doc_id")
+    may_be_labelled = BloomFilter(labels, F.xxhash64("doc_id"), labels.count())
+    documents = may_be_labelled.sift(read_table(spark, data_dir, "documents"))
+    return reviews.mismatches(flag(documents, "text", INSULTS), labels, "doc_id")
 
 
 def behaviour_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +45,16 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.sample_for_review(request_log(spark, data_dir), words, review_log(spark, data_dir))
 
 
+def export_review_suites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples of the suite files that the reviewed requests make with the main list, as read back."""
+    words, output = listed_words(spark, data_dir), scratch_folder(spark, "review-suites")
+    suites = export_suites(request_log(spark, data_dir), review_log(spark, data_dir), MAIN, words, output)
+    counted = suites.withColumn("word_count", F.size(F.flatten("lists.words")).cast("bigint"))
+    samples = counted.select("tenant_id", "day", "word_count", F.posexplode("samples").alias("sample_pos", "sample"))
+    name = F.col("sample.name").alias("sample_name")
+    return samples.select("tenant_id", "day", "sample_pos", name, "sample.text", "sample.should_block", "word_count")
+
+
 def suggest_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words typical of the abusive requests that the main list missed."""
     words = listed_words(spark, data_dir)

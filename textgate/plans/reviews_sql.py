@@ -1,6 +1,6 @@
 """The results of the queries on reviews, stated in DuckDB SQL."""
 
-from textgate.plans.inputs_sql import FLAT_HITS, HITS, JUDGED, LABELS, LIST_HITS, holds_any, lower
+from textgate.plans.inputs_sql import FLAT_HITS, HITS, JUDGED, LABELS, LISTED, LIST_HITS, STRINGS, holds_any, lower
 
 EVALUATE_LABELS = f"""
 WITH {LIST_HITS}, {FLAT_HITS}, {LABELS},
@@ -62,3 +62,13 @@ WITH {JUDGED}, {LABELS}
 SELECT request_id, tenant_id, received, verdict, unreadable, label
 FROM judged LEFT JOIN latest_labels USING (request_id)
 """
+
+EXPORT_REVIEW_SUITES = f"""
+WITH {LISTED}, {STRINGS}, {LABELS},
+texts AS (SELECT request_id, string_agg(text, chr(10) ORDER BY id) AS text FROM strings GROUP BY ALL)
+SELECT tenant_id, received::DATE AS day,
+       (row_number() OVER (PARTITION BY tenant_id, day ORDER BY received, request_id) - 1)::INT AS sample_pos,
+       request_id::VARCHAR AS sample_name, text, label AS should_block,
+       (SELECT count(*) FROM listed WHERE list_name = 'main') AS word_count
+FROM requests JOIN texts USING (request_id) JOIN latest_labels USING (request_id)
+"""

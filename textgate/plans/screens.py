@@ -144,3 +144,8 @@ def embedded_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def blind_spot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted requests that hide a word of the main list in a key, across two strings or between separators."""
     return hits.blind_spots(request_log(spark, data_dir), listed_words(spark, data_dir))
+
+
+def respelt_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near spellings of the main list's words that get past the gate."""
+    return hits.near_spellings(request_log(spark, data_dir), listed_words(spark, data_dir))

@@ -159,3 +159,25 @@ hiding_places(request_id, kind, text) AS MATERIALIZED (
 )
 SELECT DISTINCT request_id, kind FROM hiding_places JOIN main ON contains(text, word) ANTI JOIN hits USING (request_id)
 """
+
+RESPELT_WORDS = rf"""
+WITH {HITS},
+uses AS (
+    SELECT request_id, unnest(regexp_extract_all(lowered, '[\p{{L}}\p{{M}}\p{{Nd}}]+')) AS token
+    FROM strings ANTI JOIN hits USING (request_id)
+),
+tokens AS (
+    SELECT token, translate(token, '013457', 'oieast') AS sent,
+           count(DISTINCT request_id) AS requests, count(DISTINCT user_id) AS users
+    FROM uses JOIN requests USING (request_id) GROUP BY ALL
+),
+words AS (SELECT word, translate(word, '013457', 'oieast') AS meant FROM main WHERE length(word) >= 5)
+SELECT word, token, (sent <> meant)::INT AS distance, requests, users
+FROM words JOIN tokens ON abs(length(sent) - length(meant)) <= 1 AND (sent[1] = meant[1] OR sent[-1] = meant[-1])
+WHERE list_bool_or([
+    left(sent, place) = left(meant, place)
+    AND right(sent, greatest(length(sent), length(meant)) - place - 1)
+      = right(meant, greatest(length(sent), length(meant)) - place - 1)
+    FOR place IN range(greatest(length(sent), length(meant)))
+])
+"""

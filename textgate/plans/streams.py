@@ -1,16 +1,19 @@
 """Queries that replay the stored tables through the streaming jobs, with a stop and restart after every batch."""
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from textgate.operators.gate import Behaviour
 from textgate.operators.policies import AUDIT
 from textgate.plans.inputs import CANDIDATE, MAIN, configured_policies, listed_words, request_log
-from textgate.sources.tables import read_table
+from textgate.sources.tables import SCHEMAS, read_table
 from textgate.storage.scratch import scratch_folder
 from textgate.streaming import gates, list_edits, monitors, reviews, users
-from textgate.streaming.replay import Feed, in_order_of, replay
+from textgate.streaming.replay import Feed, LineFeed, in_order_of, replay, scattered
 
 # The gate is restarted with the candidate list once everything logged before this instant has arrived.
 LIST_CHANGE = datetime(2025, 3, 15, tzinfo=UTC)
@@ -24,6 +27,23 @@ def gate_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return gates.read_gate(spark, folder).select("request_id", "received_at", "tenant_id", "verdict")
 
 
+def gate_inbox_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of every arriving request line under each top-level behaviour, and the argument that blocked it."""
+    words = listed_words(spark, data_dir)
+    jobs = {each: scratch_folder(spark, "inbox-stream") for each in (Behaviour.LOWER_FLAT, Behaviour.EXACT_FLAT)}
+    lines = LineFeed(spark, data_dir, "request_lines", scattered() % 2)
+
+    def start() -> list[StreamingQuery]:
+        return [gates.start_file_gate(lines.stream, words, folder, behaviour=each) for each, folder in jobs.items()]
+
+    replay(start, lines, deliveries=[0, 1])
+    outputs = [
+        gates.read_file_gate(spark, folder, SCHEMAS["request_lines"]).withColumn("behaviour", F.lit(behaviour.value))
+        for behaviour, folder in jobs.items()
+    ]
+    return reduce(DataFrame.unionByName, outputs).select("line_id", "behaviour", "outcome", "blocked_key")
+
+
 def restart_with_new_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's verdict and the list that gave it, when the gate changes to the candidate list on the way."""
     old_words, folder = listed_words(spark, data_dir), scratch_folder(spark, "gate-stream")

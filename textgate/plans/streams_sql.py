@@ -1,6 +1,7 @@
 """What the streaming jobs hold once everything has arrived, stated in DuckDB SQL."""
 
-from textgate.plans.inputs_sql import EDITS, JUDGED, LISTED, POLICY_HITS, REJUDGED
+from textgate.plans.gates_sql import SOUND_LINES
+from textgate.plans.inputs_sql import EDITS, JUDGED, LISTED, POLICY_HITS, REJUDGED, lower
 
 GATE_REQUEST_STREAM = f"WITH {JUDGED} SELECT request_id, received AS received_at, tenant_id, verdict FROM judged"
 
@@ -72,3 +73,30 @@ SELECT cpu, impl, latest_start - to_hours(hours_back) AS window_start, count(*)
        max(elapsed_us) AS max_us, count(*) FILTER (elapsed_us > 100) AS slow_calls
 FROM timings GROUP BY ALL
 """
+
+GATE_INBOX_STREAM = rf"""
+WITH {SOUND_LINES},
+direct AS MATERIALIZED (
+    SELECT n.*, {lower("n.text")} AS lowered
+    FROM fields f JOIN nodes n ON n.line_id = f.line_id AND n.parent = f.id
+    WHERE f.key = 'args' AND f.line_id IN (SELECT line_id FROM sound)
+),
+words AS (FROM listed WHERE list_name = 'main'),
+hit AS (
+    SELECT line_id, 'lower_flat' AS behaviour, id, key FROM direct JOIN words ON contains(lowered, word)
+    UNION ALL SELECT line_id, 'exact_flat', id, key FROM direct JOIN words ON contains(text, spelling)
+    UNION ALL SELECT d.line_id, 'exact_flat', d.id, d.key
+    FROM direct d JOIN nodes m ON m.line_id = d.line_id AND m.parent = d.id
+    JOIN words ON spelling = if(d.type = 'ARRAY', m.text, m.key)
+),
+blocked AS (SELECT line_id, behaviour, arg_min(key, id) AS blocked_key FROM hit GROUP BY ALL)
+SELECT line_id, behaviour,
+       CASE WHEN regexp_full_match(raw_line, '[ \t]*') THEN 'blank'
+            WHEN line_id NOT IN (FROM readable) THEN 'unreadable'
+            WHEN line_id NOT IN (SELECT line_id FROM sound) THEN 'invalid'
+            WHEN blocked_key IS NOT NULL THEN 'rejected'
+            ELSE 'accepted' END AS outcome,
+       blocked_key
+FROM (SELECT *, unnest(['lower_flat', 'exact_flat']) AS behaviour FROM request_lines)
+LEFT JOIN blocked USING (line_id, behaviour)
+"""

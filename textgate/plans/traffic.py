@@ -13,6 +13,11 @@ def payload_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.payload_shapes(request_log(spark, data_dir))
 
 
+def unreadable_payload_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why payloads are unreadable, by tenant and route: cut off, with a repeated key, or not JSON."""
+    return traffic.unreadable_causes(request_log(spark, data_dir))
+
+
 def daily_block_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, rejections and affected users per tenant and day, with subtotals."""
     return traffic.block_rates(request_log(spark, data_dir), listed_words(spark, data_dir))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from textgate.llm.blocks import Spans, TextBlock, block_function, bounds_of, in_blocks, lists_by_text, window_hashes
 from textgate.llm.frames import stage
-from textgate.llm.spans import Detector, Found, byte_ranges, coverage, detect, span_fields, suspect_block
+from textgate.llm.spans import Detector, Found, byte_ranges, coverage, detect, span_fields, suspect_block, suspect_lines
 
 
 def _digits(match: regex.Match) -> bytes:
@@ -48,11 +48,15 @@ KNOWN_FORMS = {
     "phone": Detector(regex.compile(rb"\+[0-9][ ().0-9-]+[0-9]"), lambda match: 10 <= len(_digits(match)) <= 15),
 }
 
-# Any other instance: groups of digits, or an unbroken string with a digit or an at sign. It has _MIN_LENGTH or more.
-_INSTANCE = regex.compile(
-    rb"(?<![\w.%+@\x80-\xff-])(?:[+(]?[0-9]++(?:[ ().-]{1,2}[0-9]++)++(?![\w@])|(?=[A-Za-z_.%+-]*+[0-9@])[\w.%+@-]*\w)"
+# Any other instance: groups of digits, or an unbroken string with a digit or an at sign, of six characters or more.
+_DIGIT_GROUPS = rb"[+(]?[0-9]++(?:[ ().-]{1,2}[0-9]++)++(?![\w@])"
+_UNBROKEN = rb"(?=[A-Za-z_.%+-]*+[0-9@])[\w.%+@-]*\w"
+_OTHER_INSTANCE = Detector(
+    regex.compile(rb"(?<![\w.%%+@\x80-\xff-])(?:%b|%b)" % (_DIGIT_GROUPS, _UNBROKEN)), lambda match: len(match[0]) >= 6
 )
-_MIN_LENGTH = 6
+
+# Every instance has one of these characters.
+_HINT = "[0-9@]"
 
 # Each kind of pattern: whether it stands before the instance, and its number of words.
 _CONTEXTS = ((True, 1), (True, 2), (False, 1), (False, 2))
@@ -168,11 +172,11 @@ def _wordings(block: TextBlock, words: Spans) -> dict[int, tuple[np.ndarray, np.
 
 def _mentions(texts: pa.Array) -> pa.Array:
     """The instances in each text with the patterns beside them. A pattern is its wording and one bit for its side."""
-    block, places = suspect_block(pc.ascii_lower(texts), "[0-9@]")
-    found = detect(block, KNOWN_FORMS)
+    block, places = suspect_block(pc.ascii_lower(texts), _HINT)
+    lines = suspect_lines(block, _HINT)
+    found = detect(block, lines, KNOWN_FORMS)
     known = coverage(block, found)
-    others = (match.span() for match in _INSTANCE.finditer(block.raw) if len(match[0]) >= _MIN_LENGTH)
-    found += [Found(start, end, None) for start, end in others if not known[start:end].any()]
+    found += [span for span in detect(block, lines, {None: _OTHER_INSTANCE}) if not known[span.start : span.end].any()]
     found.sort(key=lambda span: span.start)
     starts, ends = byte_ranges(found)
     owners, words = block.text_at(starts), block.words()

@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from textgate.llm.blocks import TextBlock, block_function, bounds_of, lists_by_text, ranges_of
-from textgate.llm.spans import Detector, Found, byte_ranges, coverage, detect, span_fields, suspect_block
+from textgate.llm.spans import Detector, Found, byte_ranges, coverage, detect, span_fields, suspect_block, suspect_lines
 
 
 class CharacterClass(NamedTuple):
@@ -82,8 +82,9 @@ def with_secrets(
 
     def scan(texts: pa.Array) -> pa.Array:
         block, places = suspect_block(texts, hint)
-        entropies: dict[Found, float | None] = dict.fromkeys(detect(block, KNOWN_FORMS))
-        explained = coverage(block, [*entropies, *detect(block, allowed)])
+        lines = suspect_lines(block, hint)
+        entropies: dict[Found, float | None] = dict.fromkeys(detect(block, lines, KNOWN_FORMS))
+        explained = coverage(block, [*entropies, *detect(block, lines, allowed)])
         for character_class in classes:
             for span, bits in _random_runs(block, character_class):
                 inside = slice(span.start, span.end)

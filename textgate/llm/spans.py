@@ -32,16 +32,25 @@ class Found(NamedTuple):
 
 def suspect_block(texts: pa.Array, hint: str) -> tuple[TextBlock, np.ndarray]:
     """The texts in which the RE2 expression ``hint`` matches, and their places among ``texts``."""
-    places = np.flatnonzero(pc.match_substring_regex(texts, hint).fill_null(False).to_numpy(zero_copy_only=False))
+    places = _matching(texts, hint)
     return TextBlock(texts.take(places)), places
 
 
-def detect(block: TextBlock, detectors: dict[str, Detector]) -> list[Found]:
-    """What each detector finds, kind after kind. Spans of different kinds may overlap."""
+def suspect_lines(block: TextBlock, hint: str) -> list[tuple[int, int]]:
+    """The byte ranges of the lines of ``block`` in which the RE2 expression ``hint`` matches."""
+    lines = block.lines()
+    buffers = [None, pa.py_buffer(np.append(lines.starts, len(block.raw))), pa.py_buffer(block.raw)]
+    chosen = _matching(pa.Array.from_buffers(pa.large_binary(), len(lines.starts), buffers), hint)
+    return list(zip(lines.starts[chosen].tolist(), lines.ends[chosen].tolist()))
+
+
+def detect(block: TextBlock, lines: list[tuple[int, int]], detectors: dict[str | None, Detector]) -> list[Found]:
+    """What each detector finds in ``lines``, kind after kind. Spans of different kinds may overlap."""
     return [
         Found(*match.span(), kind)
         for kind, detector in detectors.items()
-        for match in detector.pattern.finditer(block.raw)
+        for start, end in lines
+        for match in detector.pattern.finditer(block.raw, start, end)
         if detector.accepts(match)
     ]
 
@@ -79,3 +88,7 @@ def span_summary(spans: Column, base_kinds: Sequence[str]) -> list[Column]:
 
     counts = [F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds]
     return [*counts, F.sha2(listing(of_kinds(*base_kinds)), 256).alias("base_sha256"), listing(spans).alias("spans")]
+
+
+def _matching(texts: pa.Array, hint: str) -> np.ndarray:
+    return np.flatnonzero(pc.match_substring_regex(texts, hint).fill_null(False).to_numpy(zero_copy_only=False))

@@ -91,12 +91,15 @@ class TextBlock:
 
 
 def in_blocks(texts: pa.Array) -> Iterator[pa.Array]:
-    """``texts`` in consecutive slices of about ``BLOCK_BYTES``. No texts give one empty slice."""
+    """``texts`` in consecutive slices of about ``BLOCK_BYTES``. No texts give one empty slice.
+
+    In strings, bytes that are not UTF-8 become U+FFFD.
+    """
     reach = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
     start = 0
     while True:
         end = max(np.searchsorted(reach, reach[start] + BLOCK_BYTES, "right") - 1, start + 1)
-        yield texts[start:end]
+        yield _valid(texts[start:end])
         if (start := end) >= len(texts):
             return
 
@@ -112,6 +115,15 @@ def block_function(compute: Callable[[pa.Array], pa.Array], data_type: str) -> C
     return by_block.asNondeterministic()
 
 
+def _valid(texts: pa.Array) -> pa.Array:
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        raw = texts.cast(pa.large_binary()).to_pylist()
+        return pa.array([text and text.decode(errors="replace") for text in raw], texts.type)
+    return texts
+
+
 def eight_byte_windows(raw: bytes) -> np.ndarray:
     """For each offset of ``raw``, the eight bytes from there as one little-endian number, zeros past the end."""
     return np.ndarray(len(raw), "<u8", raw + bytes(8), strides=(1,))

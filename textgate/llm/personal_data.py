@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from textgate.llm.blocks import Spans, TextBlock, block_function, bounds_of, in_blocks, lists_by_text, window_hashes
 from textgate.llm.frames import stage
-from textgate.llm.spans import Detector, Found, byte_ranges, coverage, detect, span_fields, suspect_block, suspect_lines
+from textgate.llm.spans import Detector, byte_ranges, coverage, detect, span_fields, suspect_block, suspect_lines
 
 
 def _digits(match: regex.Match) -> bytes:

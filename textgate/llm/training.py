@@ -26,7 +26,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, *more: st
     usable = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
     agreed = usable.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("most"))
     present = agreed.where("label = most").join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = present.select("doc_id", F.xxhash64("doc_id").alias("draw"), "label").orderBy("draw").limit(max_rows)
+    present = stage(present.select("doc_id", F.xxhash64("doc_id").alias("draw"), "label"), "labelled-ids")
+    # Draws are uniform, so the least lie in a known range. Without the filter, every task would offer max_rows of them.
+    share = 2 * (max_rows + 100) / max(present.count(), 1)
+    drawn = present.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw").limit(max_rows)
     examples = docs.select("doc_id", "text", *more).join(F.broadcast(stage(drawn, "training-ids")), "doc_id")
     once = examples.groupBy("draw", "label").agg(F.min(F.struct("text", *more)).alias("example"))
     return once.select("draw", "label", "example.*")

@@ -8,7 +8,7 @@ from textgate.operators.quantiles import GROUP_LIMIT, exact_statistics
 from textgate.sources.tables import local_table
 
 
-@pytest.mark.parametrize("group_limit", [GROUP_LIMIT, 100], ids=["in memory", "across tasks"])
+@pytest.mark.parametrize("group_limit", [GROUP_LIMIT, 100, 0], ids=["in memory", "by size", "across tasks"])
 def test_statistics_equal_those_of_the_standard_library(spark, group_limit):
     chance = random.Random(5)
     groups = {size: [chance.gauss(0, 50) for _ in range(size)] for size in (1, 2, 3, 98, 99, 100, 199, 200, 5000)}

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textgate.operators.bloom import BloomFilter
 from textgate.storage.scratch import materialize
 
 # The most values of one group that are ever sorted in a single task.
@@ -15,12 +16,17 @@ def exact_statistics(df: DataFrame, keys: Sequence[str], value: str, *, group_li
     """``count``, ``total``, ``minimum``, ``median`` and ``p99`` of the non-null values of each group.
 
     ``p99`` is interpolated at rank ``0.99 * (n + 1)``, the exclusive method, so in a small group it can exceed the
-    largest value. The groups are measured first: if one has over ``group_limit`` values, they are ranked by a
-    distributed sort instead of in memory.
+    largest value. The groups are measured first: those with over ``group_limit`` values are ranked by a
+    distributed sort, and the others in memory.
     """
     values = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_value"))
-    oversized = values.groupBy(*keys).count().where(F.col("count") > group_limit)
-    ranked = _rank_in_memory(values, keys) if oversized.isEmpty() else _rank_across_tasks(values, keys)
+    oversized = materialize(values.groupBy(*keys).count().where(F.col("count") > group_limit).select(*keys))
+    if large_groups := oversized.count():
+        may_be_large = BloomFilter(oversized, F.xxhash64(*keys), large_groups)
+        ranked = _rank_in_memory(may_be_large.strangers(values), keys)
+        ranked = ranked.unionByName(_rank_across_tasks(may_be_large.sift(values), keys))
+    else:
+        ranked = _rank_in_memory(values, keys)
 
     count = F.col("count")
     below_median, above_median, below_p99, above_p99 = (F.col("_ranked")[place] for place in range(4))

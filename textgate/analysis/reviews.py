@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textgate.functions.arrays import is_filled
-from textgate.functions.json_text import json_views
 from textgate.functions.matching import ListMatcher, Matcher
 from textgate.functions.tokens import distinct_tokens
-from textgate.operators.gate import Behaviour, verdict_name
+from textgate.operators.gate import Behaviour, verdict_name, with_blocking_lists
 from textgate.operators.request_log import (
     drop_copies,
     is_rejected,
@@ -34,13 +33,8 @@ _OUTCOME_COUNTS = {
 def _blocking_lists(requests: DataFrame, lists: Mapping[str, Sequence[str]]) -> DataFrame:
     """The readable requests, with a column per behaviour that names the lists blocking them. One parse serves all."""
     lower, exact = ListMatcher(lists), ListMatcher(lists, case_sensitive=True)
-    deep, flat, members = (F.col("_views")[view] for view in ("deep", "flat", "members"))
-    blocking = {
-        Behaviour.EXACT_FLAT.value: F.array_union(exact.lists_in(flat), exact.lists_in(members, whole=True)),
-        Behaviour.LOWER_FLAT.value: lower.lists_in(flat),
-        Behaviour.LOWER_DEEP.value: lower.lists_in(deep),
-    }
-    return requests.withColumn("_views", json_views("args")).where("_views is not null").withColumns(blocking)
+    matchers = {behaviour: exact if behaviour.is_exact else lower for behaviour in Behaviour}
+    return with_blocking_lists(requests, matchers).where(F.col(Behaviour.LOWER_DEEP.value).isNotNull())
 
 
 def behaviour_differences(requests: DataFrame, words: Sequence[str]) -> DataFrame:

@@ -166,6 +166,23 @@ class ListMatcher:
         scanner, key_type = self._scanner, self._key_type
         return _in_python(lambda rows: scanner.labels(rows, key_type, whole), self._array_type, strings)
 
+    @staticmethod
+    def lists_in_fields(record: Column, searches: Mapping[str, tuple["ListMatcher", str, bool]]) -> Column:
+        """A struct of the named ``lists_in`` results, each given as a matcher, a field of ``record`` and ``whole``.
+
+        Being a single function, it runs in the same Python call as a parser that makes ``record``.
+        """
+        steps = [(matcher._scanner, matcher._key_type, field, whole) for matcher, field, whole in searches.values()]
+        names = list(searches)
+
+        def search(rows: pa.Array) -> pa.Array:
+            fields = dict(zip((field.name for field in rows.type), rows.flatten()))
+            found = [scanner.labels(fields[field], key_type, whole) for scanner, key_type, field, whole in steps]
+            return pa.StructArray.from_arrays(found, names)
+
+        types = ", ".join(f"{name} {matcher._array_type}" for name, (matcher, _, _) in searches.items())
+        return _in_python(search, types, record)
+
 
 def hit_by_own_list(words: Column | str, texts: Column | str, *, case_sensitive: bool = False) -> Column:
     """For rows that carry their own list: whether it hits each of the row's ``texts``. Neither array may hold nulls."""

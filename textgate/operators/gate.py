@@ -1,6 +1,6 @@
 """The gate: a verdict for every request of a table or stream. Payloads are never changed."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, StringType
 
 from textgate.functions.arrays import constant
 from textgate.functions.json_text import json_arguments, json_strings, json_views
-from textgate.functions.matching import Matcher
+from textgate.functions.matching import ListMatcher, Matcher
 from textgate.functions.traversal import string_leaves, typed_arguments
 from textgate.operators.phrase_join import with_phrase_hit
 from textgate.sources.request_files import parse_request_lines
@@ -132,7 +132,28 @@ def _names_hit(arguments: Column, words: Iterable[str], behaviour: Behaviour) ->
     return F.array_compact(F.zip_with(arguments["name"], hits, lambda name, hit: F.when(hit, name)))
 
 
-def payload_views(requests: DataFrame, payload: str) -> Column:
+def with_blocking_lists(
+    requests: DataFrame, matchers: Mapping[Behaviour, ListMatcher], *, payload: str = "args"
+) -> DataFrame:
+    """Add a column named after each behaviour: the keys of its matcher's lists that block the payload under it.
+
+    They are null if the payload is unreadable. It is parsed once, and its strings never return to the JVM.
+    """
+    if all(behaviour.is_deep for behaviour in matchers):
+        strings = payload_strings(requests, payload)
+        return requests.withColumns({each.value: matcher.lists_in(strings) for each, matcher in matchers.items()})
+    found, searches, blocking = F.col("_found"), {}, {}
+    for behaviour, matcher in matchers.items():
+        searches[behaviour.value] = matcher, "deep" if behaviour.is_deep else "flat", False
+        blocking[behaviour.value] = found[behaviour.value]
+        if behaviour.is_exact:
+            searches["equal"] = matcher, "members", True
+            blocking[behaviour.value] = F.array_union(found[behaviour.value], found["equal"])
+    searched = requests.withColumn("_found", ListMatcher.lists_in_fields(_payload_views(requests, payload), searches))
+    return searched.withColumns(blocking).drop("_found")
+
+
+def _payload_views(requests: DataFrame, payload: str) -> Column:
     """What the behaviours see of a payload, typed or JSON text, as ``json_views`` gives it."""
     data_type = _data_type(requests, payload)
     if isinstance(data_type, StringType):

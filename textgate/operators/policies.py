@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from textgate.errors import ConfigurationError
 from textgate.functions.arrays import constant
 from textgate.functions.matching import ListMatcher
-from textgate.operators.gate import VIOLATION, Behaviour, payload_strings, payload_views, with_verdict
+from textgate.operators.gate import VIOLATION, Behaviour, with_blocking_lists, with_verdict
 
 ENFORCE = "enforce"
 PERMISSIVE = "permissive"
@@ -79,17 +79,10 @@ class PolicySet:
 
     def with_triggered(self, requests: DataFrame, name: str, *, payload: str = "args") -> DataFrame:
         """Add the sorted ranks of the active policies that hit the payload, scope aside: all, if it is unreadable."""
-        if all(behaviour.is_deep for behaviour in self._matchers):
-            views = {"deep": payload_strings(requests, payload)}
-        else:
-            requests, views = requests.withColumn("_views", payload_views(requests, payload)), F.col("_views")
-        ranks = F.array().cast("array<int>")
-        for behaviour, matcher in self._matchers.items():
-            ranks = F.array_union(ranks, matcher.lists_in(views["deep" if behaviour.is_deep else "flat"]))
-            if behaviour.is_exact:
-                ranks = F.array_union(ranks, matcher.lists_in(views["members"], whole=True))
-        triggered = F.coalesce(F.sort_array(ranks).cast("array<int>"), self._all_ranks)
-        return requests.withColumn(name, triggered).drop("_views")
+        behaviours = [behaviour.value for behaviour in self._matchers]
+        ranks = F.sort_array(F.concat(F.array(), *behaviours).cast("array<int>"))
+        judged = with_blocking_lists(requests, self._matchers, payload=payload)
+        return judged.withColumn(name, F.coalesce(ranks, self._all_ranks)).drop(*behaviours)
 
     def applying(self, ranks: Column | None = None) -> Column:
         """The active policies, or just those of ``ranks``, that apply to the row, in order of precedence.

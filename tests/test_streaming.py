@@ -201,3 +201,12 @@ def test_a_waiting_review_is_written_when_it_begins_and_ceases_to_wait(spark, tm
         await_all(reviews.start_review_outcomes(inbox.stream, labels.stream, WORDS, folder))
     written = [spark.read.parquet(str(path)).count() for path in sorted(Path(folder).glob("waiting/v*"))]
     assert written == [99, 1] and reviews.read_review_outcomes(spark, folder).count() == 2
+
+
+def test_a_later_file_without_payloads_is_quarantined_and_not_waved_through(spark, tmp_path, inbox, folder):
+    inbox.add(request(1, args=None))
+    renamed = table(spark, "prompt_requests", [request(2, "spam")]).withColumnRenamed("args", "payload")
+    renamed.write.mode("append").parquet(str(tmp_path / "prompt_requests"))
+    await_all(gates.start_gate(inbox.stream, "main", WORDS, folder))
+    verdicts = rows(gates.read_gate(spark, folder), "request_id", "readable", "verdict")
+    assert verdicts == [(1, True, "accepted"), (2, False, "rejected")]

@@ -5,7 +5,6 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,9 +134,9 @@ def _requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _arrivals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """The arriving requests, after checking the columns of a file that is there already, if any is."""
-    waiting = spark.read.format("binaryFile").load(args.input, recursiveFileLookup=True).inputFiles()
+    waiting = spark.read.format("binaryFile").load(args.input, recursiveFileLookup=True).select("path").first()
     if waiting:
-        read_parquet(spark, unquote(waiting[0]), "prompt_requests", optional=_OPTIONAL_REQUEST_COLUMNS)
+        read_parquet(spark, waiting.path, "prompt_requests", optional=_OPTIONAL_REQUEST_COLUMNS)
     return read_arrivals(spark, args.input, "prompt_requests", files_per_batch=args.files_per_batch)
 
 

@@ -28,7 +28,7 @@ class BloomFilter:
         return self._join(rows, "left_anti")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        present = (self._word == F.col("_word")) & (F.col("_bits").bitwiseAND(self._mask) == self._mask)
+        present = (self._word == self._bits["_word"]) & (self._bits["_bits"].bitwiseAND(self._mask) == self._mask)
         return rows.join(F.broadcast(self._bits), present, how)
 
 

@@ -57,6 +57,14 @@ SCHEMAS |= {
 }
 
 
+def reading_schema(table: str, besides: str | None = None) -> StructType:
+    """The schema to read ``table`` with. Where one file lacks the JSON payloads, they are empty and so unreadable."""
+    schema = StructType.fromDDL(f"{SCHEMAS[table]}, {besides}" if besides else SCHEMAS[table])
+    if table == "prompt_requests":
+        schema["args"].metadata["EXISTS_DEFAULT"] = "''"
+    return schema
+
+
 def read_parquet(
     spark: SparkSession, path: str, table: str, *, optional: Collection[str] = (), besides: str | None = None
 ) -> DataFrame:
@@ -68,7 +76,7 @@ def read_parquet(
     missing = set(StructType.fromDDL(SCHEMAS[table]).names) - {*spark.read.parquet(path).columns, *optional}
     if missing:
         raise ConfigurationError(f"{path} lacks the columns {', '.join(sorted(missing))}")
-    return spark.read.schema(f"{SCHEMAS[table]}, {besides}" if besides else SCHEMAS[table]).parquet(path)
+    return spark.read.schema(reading_schema(table, besides)).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

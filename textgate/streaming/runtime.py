@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from textgate.functions.timeslots import interval
-from textgate.sources.tables import SCHEMAS, arrival_options
+from textgate.sources.tables import arrival_options, reading_schema
 from textgate.storage.keyed_table import KeyedTable
 
 # Used for a stream unless the session has its own value. State lives on disk, and only its changes are checkpointed.
@@ -28,7 +28,7 @@ _DEFAULT_SETTINGS = {
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str, *, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive anywhere under ``inbox``, as a stream with the declared schema of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).options(**arrival_options(files_per_batch)).parquet(inbox)
+    return spark.readStream.schema(reading_schema(table)).options(**arrival_options(files_per_batch)).parquet(inbox)
 
 
 def first_arrivals(requests: DataFrame, horizon: timedelta | None = None) -> DataFrame:

@@ -55,3 +55,7 @@ def test_too_few_labels_give_no_rules(spark):
     assert undecided == RuleEnsemble(0.0, {}) and with_quality_score(nothing, undecided).count() == 0
     all_good = fit_rule_ensemble(documents(spark, [prose(seed, 30) for seed in range(8)]), labels(spark, [1] * 8))
     assert not all_good.weights and sigmoid(all_good.intercept) == pytest.approx(0.9)
+
+
+def test_prose_is_not_rejected_for_being_far_longer_than_any_example(spark, model):
+    assert with_quality_score(documents(spark, [prose(3, 20_000)]), model).first().score > 0.7

@@ -32,7 +32,7 @@ STATISTICS = {
     "exclamations_per_word": ("n_exclamations", "n_words"),
     "duplicate_line_share": ("n_dup_lines", "n_lines"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
+    "duplicate_triple_share": ("n_dup_triples", "n_words"),
     "doubled_word_share": ("n_doubled_words", "n_words"),
 }
 

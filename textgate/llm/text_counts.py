@@ -20,26 +20,28 @@ _BYTE_CLASSES = {
     "n_exclamations": b"!?",
 }
 
-COUNTS = ("n_words", *_BYTE_CLASSES, "n_lines", "n_dup_lines", "n_repeat_words", "n_distinct_words", "n_doubled_words")
+COUNTS = ("n_words", *_BYTE_CLASSES, "n_lines", "n_dup_lines", "n_repeat_words", "n_dup_triples", "n_doubled_words")
 
 
 def count_texts(block: TextBlock) -> dict[str, np.ndarray]:
     """Each of ``COUNTS`` for each text of ``block``.
 
     ``n_lines`` counts the lines that have a word, and ``n_dup_lines`` those of them that equal an earlier line.
-    ``n_repeat_words`` includes a repeated window's first occurrence. A doubled word equals the word before it.
+    ``n_dup_triples`` likewise counts runs of three words, but ``n_repeat_words`` includes a repeated window's first
+    occurrence. A doubled word equals the word before it.
     """
     words = block.words()
     hashes, owners = block.hashes(words), words.owners()
     histogram = np.bincount(owners_of(block.bounds) * 256 + block.data, minlength=block.size * 256).reshape(-1, 256)
-    n_lines, n_distinct_lines = _count_lines(block, words)
+    n_lines, n_dup_lines = _count_lines(block, words)
+    triples, firsts = window_hashes(hashes, owners, 3)
     return {
         "n_words": words.counts(),
         **{name: histogram[:, list(members)].sum(axis=1) for name, members in _BYTE_CLASSES.items()},
         "n_lines": n_lines,
-        "n_dup_lines": n_lines - n_distinct_lines,
+        "n_dup_lines": n_dup_lines,
         "n_repeat_words": np.bincount(owners[_in_repeated_window(hashes, owners)], minlength=block.size),
-        "n_distinct_words": _count_distinct(hashes, owners, block.size),
+        "n_dup_triples": _count_duplicates(triples, owners[firsts], block.size),
         "n_doubled_words": np.bincount(owners[~run_starts(hashes, owners)], minlength=block.size),
     }
 
@@ -47,8 +49,8 @@ def count_texts(block: TextBlock) -> dict[str, np.ndarray]:
 def _count_lines(block: TextBlock, words: Spans) -> tuple[np.ndarray, np.ndarray]:
     lines = block.lines()
     worded = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
-    owners = lines.owners()[worded]
-    return np.bincount(owners, minlength=block.size), _count_distinct(block.hashes(lines)[worded], owners, block.size)
+    hashes, owners = block.hashes(lines)[worded], lines.owners()[worded]
+    return np.bincount(owners, minlength=block.size), _count_duplicates(hashes, owners, block.size)
 
 
 def _group_within_texts(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,9 +60,9 @@ def _group_within_texts(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndar
     return order, run_starts(keys[order])
 
 
-def _count_distinct(hashes: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
+def _count_duplicates(hashes: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
     order, starts = _group_within_texts(hashes, owners)
-    return np.bincount(owners[order[starts]], minlength=size)
+    return np.bincount(owners[order[~starts]], minlength=size)
 
 
 def _in_repeated_window(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:

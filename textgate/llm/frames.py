@@ -4,9 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textgate.storage.scratch import scratch_folder
+from textgate.streaming.runtime import session_defaults
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Each Arrow batch is held several times over outside the JVM's heap, and Spark's default fills one with 64 MB of text.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet to the cluster's shared folder and read it back.
@@ -15,7 +19,8 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     Spark knows when it chooses between a broadcast and a shuffle.
     """
     path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    with session_defaults(df.sparkSession, _SMALL_BATCHES):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 
 from textgate.llm.blocks import TextBlock, bounds_of, in_blocks, run_starts, window_hashes
 
-# The postings that one task counts at a time, and the fewest groups into which postings are dealt.
-BUCKET_POSTINGS = 1 << 21
-_MIN_BUCKETS = 256
+# The postings that one task counts at a time, and the fewest groups of them, enough to load tasks evenly.
+BUCKET_POSTINGS = 1 << 20
+_MIN_BUCKETS = 1024
 
 _PACKED = "bucket bigint, packed binary"
 _POSTING = np.dtype([("tag", "<u4"), ("set_id", "<i8")])
@@ -80,8 +80,9 @@ def count_private_shingles(texts: DataFrame, width: int, share: float, total: in
         postings = _unpack(bucket, _POSTING)
         _, set_ids = _sole_holders(postings["tag"], postings["set_id"])
         set_ids = set_ids[set_ids != _SEVERAL]
-        set_ids = set_ids[np.argsort(set_ids % buckets)]
-        return pa.table(_pack(set_ids % buckets, set_ids))
+        homes = set_ids % (buckets // 4)
+        order = np.argsort(homes)
+        return pa.table(_pack(homes[order], set_ids[order]))
 
     def count(bucket: pa.Table) -> pa.Table:
         return pa.table(list(np.unique(_unpack(bucket, np.int64), return_counts=True)), ["set_id", "private"])
@@ -104,8 +105,10 @@ def _sole_holders(keys: np.ndarray, set_ids: np.ndarray) -> tuple[np.ndarray, np
 def _pack(buckets: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     """One row for each of the sorted ``buckets``, with the bytes of its records."""
     firsts = np.flatnonzero(run_starts(buckets))
-    packed = [part.tobytes() for part in np.split(np.asarray(records), firsts)[1:]]
-    return pa.record_batch({"bucket": buckets[firsts], "packed": pa.array(packed, pa.binary())})
+    offsets = (np.append(firsts, len(records)) * records.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())]
+    packed = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
+    return pa.record_batch({"bucket": buckets[firsts], "packed": packed})
 
 
 def _unpack(bucket: pa.Table, record_type: np.dtype) -> np.ndarray:

@@ -79,12 +79,17 @@ def similarity_groups(
 
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, that lead their ``similarity_groups``. Of a repeated leader one row stays."""
+    """The rows of ``docs``, unchanged, that lead their ``similarity_groups``. Of a repeated leader one row stays.
+
+    Only the rows that may have to go are joined; the others pass straight through.
+    """
     key = unused_name(docs, "document")
     linked = groups.where("n_links > 0").groupBy("document", "leader").count()
     surplus = stage(linked.where("document != leader OR count > 1"), "surplus-documents")
     keyed = docs.withColumn(key, document_key())
-    kept = keyed.join(surplus.select(F.col("document").alias(key)), key, "left_anti")
+    going = surplus.select(F.col("document").alias(key))
+    may_go = BloomFilter(going, F.xxhash64(key), going.count())
+    kept = may_go.strangers(keyed).unionByName(may_go.sift(keyed).join(going, key, "left_anti"))
     repeated = stage(surplus.where("document = leader").select(F.col("document").alias(key)), "repeated-leaders")
     if not repeated.isEmpty():
         kept = kept.unionByName(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from textgate.errors import WordListError
 from textgate.functions.arrays import computed_once, constant
+from textgate.functions.automata import Automata
 from textgate.functions.casing import lower, lowercaser
 from textgate.functions.scanner import Scanner, each_hit_by_own_words
+from textgate.functions.sieve import build_sieve
 
 Strategy = Literal["auto", "native", "automaton"]
 
@@ -36,6 +38,13 @@ def _spellings(words: Iterable[str], case_sensitive: bool) -> dict[str, str]:
     return spellings
 
 
+def _scanner(labels_by_pattern: Mapping[str, tuple], case_sensitive: bool) -> Scanner:
+    # Built here and not in Scanner, which travels to executors and so must not refer to a cached function.
+    automata, comparable = Automata(labels_by_pattern), str if case_sensitive else lowercaser()
+    sieve = None if automata.is_sharded else build_sieve(labels_by_pattern, case_sensitive, comparable)
+    return Scanner(automata, comparable, sieve)
+
+
 def _in_python(kernel: Callable[..., pa.Array], return_type: str, *columns: Column | str) -> Column:
     # Marked so that a later filter on the result is not pushed below it, which would search every text twice.
     return F.arrow_udf(kernel, return_type).asNondeterministic()(*columns)
@@ -109,7 +118,7 @@ class Matcher:
         """
         ranked = enumerate(self._spellings.items(), start=1)
         labels = {pattern: ({"rank": rank, "word": word},) for rank, (pattern, word) in ranked}
-        scanner = Scanner(labels, self.case_sensitive)
+        scanner = _scanner(labels, self.case_sensitive)
         return _in_python(lambda texts: scanner.earliest(texts), "struct<position:int, rank:int, word:string>", text)
 
     def register(self, spark: SparkSession, name: str) -> None:
@@ -124,7 +133,7 @@ class Matcher:
 
     @cached_property
     def _scanner(self) -> Scanner:
-        return Scanner({pattern: (pattern,) for pattern in self._spellings}, self.case_sensitive)
+        return _scanner({pattern: (pattern,) for pattern in self._spellings}, self.case_sensitive)
 
     @cached_property
     def _pattern_array(self) -> Column:
@@ -153,7 +162,7 @@ class ListMatcher:
             for pattern in _spellings(words, case_sensitive):
                 keys_by_pattern[pattern] += (key,)
         self.keys = sorted(lists)
-        self._scanner = Scanner(keys_by_pattern, case_sensitive)
+        self._scanner = _scanner(keys_by_pattern, case_sensitive)
         numbered = any(isinstance(key, int) for key in lists)
         self._key_type, self._array_type = (pa.int64(), "array<bigint>") if numbered else (pa.string(), "array<string>")
 

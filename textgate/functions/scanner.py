@@ -6,7 +6,7 @@ decided by Aho-Corasick automata.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import repeat
 
@@ -16,18 +16,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from textgate.functions.automata import Automata
-from textgate.functions.casing import lowercaser
-from textgate.functions.sieve import build_sieve
 
 
 class Scanner:
     """Searches Arrow arrays for labelled patterns, however many there are."""
 
-    def __init__(self, labels_by_pattern: Mapping[str, tuple], case_sensitive: bool):
-        self._automata = Automata(labels_by_pattern)
-        self._comparable = str if case_sensitive else lowercaser()
-        sieved = not self._automata.is_sharded
-        self._sieve = build_sieve(labels_by_pattern, case_sensitive, self._comparable) if sieved else None
+    def __init__(self, automata: Automata, comparable: Callable[[str], str], sieve: list[str] | None):
+        self._automata = automata
+        self._comparable = comparable
+        self._sieve = sieve
 
     def any_hit(self, rows: pa.ListArray, whole: bool = False) -> pa.Array:
         """For each list of strings, whether one of them holds a pattern, or equals one if ``whole``."""

@@ -108,3 +108,19 @@ def test_a_table_without_payloads_is_refused_and_not_waved_through(spark, tmp_pa
     renamed.write.parquet(f"{tmp_path}/prompt_requests.parquet")
     with pytest.raises(ValueError, match="lacks the columns args"):
         read_table(spark, str(tmp_path), "prompt_requests")
+
+
+def test_a_column_may_come_from_folder_names(spark, tmp_path):
+    requests = table(spark, "prompt_requests", [request(1, tenant_id="a"), request(2, tenant_id="b c%")])
+    requests.write.partitionBy("tenant_id").parquet(f"{tmp_path}/prompt_requests.parquet")
+    assert rows(read_table(spark, str(tmp_path), "prompt_requests"), "tenant_id") == [("a",), ("b c%",)]
+
+
+def test_checking_the_columns_of_a_table_takes_no_job(spark, tmp_path):
+    folder, tracker = f"{tmp_path}/naïve 100% name", spark.sparkContext.statusTracker()
+    table(spark, "prompt_requests", [request(1)]).write.parquet(f"{folder}/prompt_requests.parquet")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", folder)
+    requests = read_table(spark, folder, "prompt_requests")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert rows(requests, "request_id") == [(1,)]
+    assert tracker.getJobIdsForGroup(folder) == []

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from textgate.errors import ConfigurationError
+from textgate.storage.folders import stored_columns
 
 log = logging.getLogger(__name__)
 
@@ -73,10 +74,12 @@ def read_parquet(
     Spark would fill an absent column with nulls, and a gate that sees no payloads or no words accepts everything.
     ``besides`` declares further columns, all of them optional.
     """
-    missing = set(StructType.fromDDL(SCHEMAS[table]).names) - {*spark.read.parquet(path).columns, *optional}
-    if missing:
+    rows = spark.read.schema(reading_schema(table, besides)).parquet(path)
+    not_stored = set(StructType.fromDDL(SCHEMAS[table]).names) - {*stored_columns(rows), *optional}
+    # Folder names may supply what the files lack, but to see those Spark has to list the table again and run a job.
+    if missing := not_stored and not_stored - set(spark.read.parquet(path).columns):
         raise ConfigurationError(f"{path} lacks the columns {', '.join(sorted(missing))}")
-    return spark.read.schema(reading_schema(table, besides)).parquet(path)
+    return rows
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

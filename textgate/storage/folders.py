@@ -2,7 +2,7 @@
 
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -48,6 +48,19 @@ def depth(spark: SparkSession, path: str) -> int:
     return file_system.makeQualified(location).depth()
 
 
+def stored_columns(table: DataFrame) -> set[str]:
+    """The columns in the footer of one file of a Parquet table, found without a job; none if it has no file."""
+    context, files = table.sparkSession.sparkContext, table._jdf.inputFiles()
+    if not len(files):
+        return set()
+    jvm = context._jvm
+    location = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(files[0]))
+    source = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
+    open_file = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open
+    with closing(open_file(source(location, context._jsc.hadoopConfiguration()))) as reader:
+        return {field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()}
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Make ``text`` the content of the small file at ``path``."""
     file_system, location = _locate(spark, path)

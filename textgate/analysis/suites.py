@@ -11,28 +11,24 @@ EXACT_CASE = "exact_case"
 IGNORE_CASE = "ignore_case"
 SUITE_BEHAVIOURS = (EXACT_CASE, IGNORE_CASE)
 
-# A suite's samples are dealt out to tasks in blocks of this many, so that one large suite cannot hold up the rest.
-BLOCK_SAMPLES = 16
-
 
 def suite_verdicts(suites: DataFrame, *behaviours: str) -> DataFrame:
     """The expected and the actual verdict for each list and sample of each valid suite, under each behaviour.
 
-    Each list is compiled once per block of samples, so the cost is that of the words plus the text, not their product.
+    A suite is one file, and is run by the task that holds it, without a shuffle. Each list is compiled once for each
+    behaviour, so it costs its words plus the text, not their product.
     """
-    numbered_blocks = F.posexplode(_blocks("samples")).alias("block", "samples")
-    blocks = valid_suites(suites).select("suite_id", "lists", numbered_blocks)
-    lists = blocks.repartition("suite_id", "block").select("*", F.posexplode("lists").alias("list_pos", "list"))
+    lists = valid_suites(suites).select("suite_id", "samples", F.posexplode("lists").alias("list_pos", "list"))
     hits = [hit_by_own_list("list.words", "samples.text", case_sensitive=name == EXACT_CASE) for name in behaviours]
     judged = lists.withColumn("hits", F.map_from_arrays(F.lit(list(behaviours)), F.array(*hits)))
     runs = judged.select("*", F.col("list.name").alias("list_name"), F.explode("hits").alias("behaviour", "blocked"))
 
-    expected, actual = F.col("sample.should_block"), F.col("blocked")[F.col("place")]
-    return runs.select("*", F.posexplode("samples").alias("place", "sample")).select(
+    expected, actual = F.col("sample.should_block"), F.col("blocked")[F.col("sample_pos")]
+    return runs.select("*", F.posexplode("samples").alias("sample_pos", "sample")).select(
         "suite_id",
         "behaviour",
         "list_pos",
-        (F.col("block") * BLOCK_SAMPLES + F.col("place")).alias("sample_pos"),
+        "sample_pos",
         "list_name",
         F.col("sample.name").alias("sample_name"),
         F.length("sample.text").cast("bigint").alias("text_length"),
@@ -42,11 +38,6 @@ def suite_verdicts(suites: DataFrame, *behaviours: str) -> DataFrame:
     )
 
 
-def _blocks(items: str) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK_SAMPLES))
-    return F.transform(starts, lambda start: F.slice(items, start, BLOCK_SAMPLES))
-
-
 def suite_results(suites: DataFrame, mismatches: DataFrame) -> DataFrame:
     """Whether each suite ``passed`` under each behaviour, given the verdicts that were not as expected.
 

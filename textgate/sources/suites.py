@@ -11,10 +11,10 @@ Names may repeat, so lists and samples are identified by their 0-based places in
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textgate.functions.arrays import array_sum
+from textgate.functions.arrays import array_sum, computed_once
 from textgate.functions.json_text import read_json
 from textgate.sources.tables import local_table, read_parquet
 
@@ -71,20 +71,19 @@ def valid_suites(suites: DataFrame) -> DataFrame:
 def suite_patterns(suites: DataFrame) -> DataFrame:
     """One row per list and distinct lowercased ``pattern``, with the place and spelling of the first word giving it.
 
-    A list without words keeps one row, in which the three word columns are null.
+    A list without words keeps one row, in which the three word columns are null. Nothing is shuffled.
     """
+
+    def described(word: Column, place: Column) -> Column:
+        return F.struct(F.lower(word).alias("pattern"), place.alias("word_pos"), word.alias("word"))
+
+    def firsts(words: Column) -> Column:
+        return F.filter(words, lambda word, place: ~word["pattern"].eqNullSafe(F.get(words, place - 1)["pattern"]))
+
     lists = suites.select("suite_id", F.posexplode("lists").alias("list_pos", "list"))
-    words = lists.select(
-        "suite_id",
-        "list_pos",
-        F.col("list.name").alias("list_name"),
-        F.posexplode_outer("list.words").alias("word_pos", "word"),
-    )
-    return (
-        words.groupBy("suite_id", "list_pos", "list_name", F.lower("word").alias("pattern"))
-        .agg(F.min("word_pos").alias("word_pos"), F.min_by("word", "word_pos").alias("word"))
-        .select("suite_id", "list_pos", "list_name", "word_pos", "word", "pattern")
-    )
+    patterns = F.inline_outer(computed_once(F.sort_array(F.transform("list.words", described)), firsts))
+    listed = lists.select("suite_id", "list_pos", F.col("list.name").alias("list_name"), patterns)
+    return listed.select("suite_id", "list_pos", "list_name", "word_pos", "word", "pattern")
 
 
 def suite_samples(suites: DataFrame) -> DataFrame:

@@ -68,8 +68,9 @@ def test_both_ways_agree_on_the_supplied_tables(spark, supplied_data):
     assert_same_table(with_covers(phrases, broadcast_limit=0).toArrow(), with_covers(phrases).toArrow())
 
 
-def test_bloom_filter_keeps_every_member_and_few_others(spark):
-    kept = BloomFilter(spark.range(1000), F.xxhash64("id"), 1000).sift(spark.range(100_000))
+@pytest.mark.parametrize("size", [{"count": 1000}, {}])
+def test_bloom_filter_keeps_every_member_and_few_others(spark, size):
+    kept = BloomFilter(spark.range(1000), F.xxhash64("id"), **size).sift(spark.range(100_000))
     assert kept.where("id < 1000").count() == 1000
     assert kept.count() < 2000
 

@@ -9,6 +9,7 @@ from textgate import Matcher, gate, keep_blocked
 from textgate.analysis import list_history, users
 from textgate.operators.request_log import without_copies
 from textgate.plans.catalog import ready_made_queries
+from textgate.sources.suites import parse_suites, suite_patterns
 from textgate.sources.tables import read_table
 from textgate.storage.scratch import materialize
 
@@ -69,6 +70,12 @@ def test_a_flat_screen_reads_only_the_top_level_strings(spark, supplied_data):
     assert "ReadSchema: struct<chat_id:bigint,args:struct<user_text:string,system_text:string>>" in plan
 
 
+def test_suites_are_loaded_and_run_without_a_shuffle(spark, supplied_data, plan_of):
+    suites = parse_suites(read_table(spark, supplied_data, "suite_files"))
+    assert "Exchange" not in final_plan(suite_patterns(suites))
+    assert "Exchange" not in plan_of("suite_verdicts")
+
+
 def test_strata_are_cut_down_before_they_are_shuffled(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of("review_sample"))
 
@@ -81,6 +88,9 @@ def test_scope_reports_never_read_a_payload(plan_of, name):
 def test_only_suspected_copies_carry_their_payload_through_a_shuffle(spark, supplied_data):
     log = read_table(spark, supplied_data, "prompt_requests")
     once = without_copies(log)
-    (shuffled,) = re.findall(r" Exchange hashpartitioning\(request_id.*?FileScan", final_plan(once), re.DOTALL)
-    assert re.search("BroadcastHashJoin .*LeftSemi", shuffled)
+    plan = final_plan(once)
+    ids, payloads = re.findall(r" Exchange hashpartitioning\(request_id.*?FileScan parquet \[.*?]", plan, re.DOTALL)
+    assert re.search(r"\[request_id#\w+]$", ids)
+    assert re.search("BroadcastHashJoin .*LeftSemi", payloads)
+    assert re.search("ReusedExchange .*BroadcastExchange", plan)
     assert once.count() == log.distinct().count() == once.select("request_id").distinct().count() < log.count()

@@ -10,11 +10,12 @@ MAX_WORDS = 1 << 21
 class BloomFilter:
     """A blocked Bloom filter (Putze, Sanders and Singler, 2007) over 64-bit hashes: three bits of one word per member.
 
-    ``hashed`` is computed on the members and on the rows to sift alike, and ``count`` is the number of members. The
-    filter never discards one. Past some tens of millions of members it just discards less and less.
+    ``hashed`` is computed on the members and on the rows to sift alike. The filter never discards a member. Past some
+    tens of millions of them it just discards less and less. Only the words in use are stored, so the members need not
+    be counted; a ``count`` that is known anyway makes a small filter about half as large.
     """
 
-    def __init__(self, members: DataFrame, hashed: Column, count: int):
+    def __init__(self, members: DataFrame, hashed: Column, count: int = 2 * MAX_WORDS):
         self._word = F.shiftrightunsigned(hashed, 18) % min(max(count // 2, 1), MAX_WORDS)
         self._mask = _mask(hashed)
         self._bits = members.groupBy(self._word.alias("_word")).agg(F.bit_or(self._mask).alias("_bits"))

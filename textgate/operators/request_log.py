@@ -14,7 +14,6 @@ from textgate.functions.arrays import is_filled
 from textgate.functions.json_text import json_strings
 from textgate.functions.matching import Matcher
 from textgate.operators.bloom import BloomFilter
-from textgate.storage.scratch import materialize
 
 
 def request_strings() -> Column:
@@ -42,8 +41,7 @@ def without_copies(requests: DataFrame) -> DataFrame:
 
     The repeated ids are found from the id column alone. Only the rows that may have one are sorted and shuffled.
     """
-    repeated = materialize(requests.groupBy("request_id").count().where("count > 1").select("request_id"))
-    may_repeat = BloomFilter(repeated, F.xxhash64("request_id"), repeated.count())
+    may_repeat = BloomFilter(requests.groupBy("request_id").count().where("count > 1"), F.xxhash64("request_id"))
     return may_repeat.strangers(requests).unionByName(drop_copies(may_repeat.sift(requests)))
 
 
@@ -61,7 +59,7 @@ def latest_labels(reviews: DataFrame) -> DataFrame:
 
 def maybe_reviewed(requests: DataFrame, reviews: DataFrame) -> DataFrame:
     """The log without most of its unreviewed requests, at no shuffle. Every reviewed request stays."""
-    return BloomFilter(reviews, F.xxhash64("request_id"), reviews.count()).sift(requests)
+    return BloomFilter(reviews, F.xxhash64("request_id")).sift(requests)
 
 
 def review_outcome(blocked: Column, label: Column) -> Column:

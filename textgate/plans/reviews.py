@@ -29,7 +29,7 @@ def evaluate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled documents on which the list of insults and the label disagree."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", (F.col("toxic") == 1).alias("should_block"))
-    may_be_labelled = BloomFilter(labels, F.xxhash64("doc_id"), labels.count())
+    may_be_labelled = BloomFilter(labels, F.xxhash64("doc_id"))
     documents = may_be_labelled.sift(read_table(spark, data_dir, "documents"))
     return reviews.mismatches(flag(documents, "text", INSULTS), labels, "doc_id")
 

@@ -91,7 +91,9 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
     slot and position, the rows are the mix.
     """
     key, pieces = unused_name(docs, "document"), unused_name(docs, "pieces")
-    wanted = mix.pieces.groupBy(F.col("document").alias(key)).agg(F.collect_list(F.struct(*_PIECE)).alias(pieces))
+    # Pieces are gathered by row and not by document, which any number of repeated rows may share.
+    by_row = mix.pieces.groupBy("row", F.col("document").alias(key))
+    wanted = by_row.agg(F.collect_list(F.struct(*_PIECE)).alias(pieces)).drop("row")
     used = docs.withColumn(key, document_key("source")).dropDuplicates([key]).join(wanted, key)
 
     def cut(words: Column) -> Column:

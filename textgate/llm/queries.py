@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from textgate.llm import personal_data, secret_scan
 from textgate.llm.decontamination import with_benchmark_matches
+from textgate.llm.frames import WORD
 from textgate.llm.jaccard_join import similarity_groups
 from textgate.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from textgate.llm.mixing import Mix, cyclic_weights, plan_mix, words_taken
+from textgate.llm.periodic_runs import with_periodic_runs
 from textgate.llm.quality_rules import REPORTED_COUNTS, apply_quality_rules, fit_ngram_model
 from textgate.llm.rule_ensemble import fit_rule_ensemble, with_quality_score
 from textgate.llm.spans import span_summary
+from textgate.llm.token_counts import PrefixCounter, longest_prefix, with_token_counts
 from textgate.llm.toxicity import fit_toxicity_model, with_toxicity
 from textgate.llm.warc import ORIGINAL_PAGE_FIELD, PAGE_FIELD, read_archives, write_archives
 from textgate.storage.scratch import scratch_folder
@@ -22,6 +25,10 @@ TOXIC_FROM = 0.3
 # A line that this many documents hold is boilerplate.
 BOILERPLATE_DOCUMENTS = 10
 
+# The model's tokenizer, in the folder that TOKENIZER_DIR names, and the tokens that the model reads at once.
+TOKENIZER = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, with all its columns."""
@@ -119,6 +126,31 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *span_summary(F.col("secrets"), list(secret_scan.KNOWN_FORMS)))
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size in bytes and in tokens, and how many of its characters fit into the model's context."""
+    counted = with_token_counts(corpus_table(spark, data_dir, "documents"), PrefixCounter(TOKENIZER))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
+    over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
+    fitting = longest_prefix("prefix_table", CONTEXT_TOKENS).alias("chars_within_limit")
+    return counted.select("doc_id", n_bytes, "n_tokens", over_limit, fitting)
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest, and digests of all of them and of the words that stay."""
+    by_length = F.transform("runs", lambda run: F.struct(-run.length, run.start, run.period, run.alias("run")))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    kept = F.regexp_extract_all(F.coalesce("collapsed", F.lit("")), F.lit(WORD), 0)
+    searched = with_periodic_runs(docs, min_exponent=4, min_length=6)
+    return searched.withColumn("longest", F.array_min(by_length)["run"]).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(F.array_join(kept, " "), 256).alias("collapsed_sha256"),
+    )
+
+
 def _predictions(threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int")
     return ["doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted")]

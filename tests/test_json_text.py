@@ -2,10 +2,22 @@ import json
 import random
 from itertools import compress
 
+import pyarrow as pa
+import pytest
+
 from tests.support import evaluate, request, rows, settings, table
 from textgate import Matcher, flag_json, gate
 from textgate.functions.json_grammar import UnreadableJson, parse_at_any_depth
-from textgate.functions.json_text import json_located_strings, json_strings, json_strings_and_keys, unreadable_cause
+from textgate.functions.json_shapes import StringFinder
+from textgate.functions.json_text import (
+    json_located_strings,
+    json_strings,
+    json_strings_and_keys,
+    read_batch,
+    string_finder,
+    strings_of,
+    unreadable_cause,
+)
 
 # Deliberately broken payloads, made up for these tests.
 UNREADABLE = [
@@ -122,3 +134,38 @@ def test_results_do_not_depend_on_the_arrow_settings(spark):
     with settings(spark, arrow):
         assert evaluate(spark, payloads, "string", lambda args: matcher.words_in(json_strings(args))) == expected
         assert evaluate(spark, payloads, "string", lambda args: matcher.strings_hit(json_strings(args))) == expected
+
+
+@pytest.mark.parametrize("batch_rows", [3, 5000])
+def test_strings_found_in_the_raw_buffer_are_those_that_parsing_each_payload_gives(batch_rows):
+    # Made-up payloads, two thirds of which are then deliberately corrupted.
+    chance = random.Random(2)
+    inside = [rb"\\", rb"\"", rb"\n", rb"\/", rb"\u0000", rb"\u00e9", rb"\ud83e\uddff", "é".encode(), b"a", b":", b" "]
+    faults = [rb"\ud800", rb"\udc00", rb"\u12", b"\xff", b"\xc3", *(bytes([byte]) for byte in b'\\"\t\n\0 :,{]')]
+
+    def value(depth):
+        kind, space = chance.choice("sssnoa" if depth else "s"), chance.choice([b"", b"", b"", b" ", b"\n"])
+        if kind in "sn":
+            return b"-1.5" if kind == "n" else b'"%b"' % b"".join(chance.choices(inside, k=chance.randint(0, 4)))
+        items = [value(depth - 1) for _ in range(chance.randint(0, 3))]
+        members = (value(0) + space + b":" + item for item in items)
+        return b"[%b]" % b",".join(items) if kind == "a" else b"{%b}" % (b"," + space).join(members)
+
+    def corrupted(raw):
+        at = chance.randint(0, len(raw))
+        return chance.choice([raw, raw[:at] + chance.choice(faults) + raw[at:], raw[:at] + raw[at + 1 :]])
+
+    payloads = pa.array([None, *(corrupted(value(3)) for _ in range(10_000))], pa.binary()).view(pa.string())
+    finder, starts = string_finder(), range(0, len(payloads), batch_rows)
+    found = [row for start in starts for row in finder.strings(payloads.slice(start, batch_rows)).to_pylist()]
+    assert found == read_batch(payloads, strings_of, pa.list_(pa.string())).to_pylist()
+    assert 3000 < found.count(None) < 7000
+
+
+def test_well_written_payloads_of_a_known_shape_are_not_parsed():
+    parsed = []
+    finder = StringFinder(lambda raw: parsed.append(raw) or json.loads(raw), strings_of)
+    expected = [[f'é "{number}"', "x" * number] for number in range(500)]
+    for _ in range(2):
+        assert finder.strings(pa.array([json.dumps({"a": strings}) for strings in expected])).to_pylist() == expected
+    assert parsed == [b'{"a": ["", ""]} ']

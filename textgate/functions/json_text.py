@@ -10,7 +10,6 @@ may be of any depth.
 """
 
 import json
-import re
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from typing import Any
@@ -22,11 +21,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from textgate.functions.json_grammar import NOT_JSON, WHITE_SPACE, UnreadableJson, parse_at_any_depth
+from textgate.functions.json_shapes import StringFinder, encodable
 
 ARGUMENTS_TYPE = "array<struct<name:string, strings:array<string>, members:array<string>>>"
 
-_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
-
 
 def read_json(payload: Column | str, extract: Callable[[Any], Any], return_type: str) -> Column:
     """``extract`` applied to each parsed payload. It gives lists for arrays and tuples for structs."""
@@ -34,23 +32,28 @@ def read_json(payload: Column | str, extract: Callable[[Any], Any], return_type:
     arrow_type = to_arrow_type(spark_type)
 
     def parse_json(payloads: pa.Array) -> pa.Array:
-        decoder, results = _strict_decoder(), []
-        for raw in payloads.cast(pa.large_binary()).to_numpy(zero_copy_only=False):
-            try:
-                value = None if raw is None else _parse(decoder, raw)
-            except ValueError:
-                results.append(None)
-            else:
-                results.append(extract(value))
-        try:
-            return pa.array(results, arrow_type)
-        except UnicodeEncodeError:
-            return pa.array(_encodable(results), arrow_type)
+        return read_batch(payloads, extract, arrow_type)
 
     # Marked so that a later filter on the result is not pushed below it, which would parse every payload twice.
     return F.arrow_udf(parse_json, spark_type).asNondeterministic()(payload)
 
 
+def read_batch(payloads: pa.Array, extract: Callable[[Any], Any], result_type: pa.DataType) -> pa.Array:
+    """``read_json`` for one Arrow batch."""
+    decoder, results = _strict_decoder(), []
+    for raw in payloads.cast(pa.large_binary()).to_numpy(zero_copy_only=False):
+        try:
+            value = None if raw is None else _parse(decoder, raw)
+        except ValueError:
+            results.append(None)
+        else:
+            results.append(extract(value))
+    try:
+        return pa.array(results, result_type)
+    except UnicodeEncodeError:
+        return pa.array(_encodable(results), result_type)
+
+
 def unreadable_cause(payload: Column | str) -> Column:
     """Why a payload is unreadable, as ``UnreadableJson`` names it. Unlike the others, null for a readable one."""
 
@@ -74,7 +77,27 @@ def unreadable_cause(payload: Column | str) -> Column:
 
 def json_strings(payload: Column | str) -> Column:
     """The decoded string values at any depth, in written order. Keys are not values."""
-    return read_json(payload, strings_of, "array<string>")
+    finder = string_finder()
+    return F.arrow_udf(lambda payloads: finder.strings(payloads), "array<string>").asNondeterministic()(payload)
+
+
+def is_readable(payload: Column | str) -> Column:
+    """Whether a payload is null or strict JSON. Never null."""
+    finder = string_finder()
+    return F.arrow_udf(lambda payloads: finder.strings(payloads).is_valid(), "boolean").asNondeterministic()(payload)
+
+
+def string_finder() -> StringFinder:
+    """What gives the ``json_strings`` of Arrow batches. It can be sent to executors."""
+    decoders = []
+
+    def parse(raw: bytes) -> Any:
+        # A decoder cannot be pickled, so it is made where it is first used.
+        if not decoders:
+            decoders.append(_strict_decoder())
+        return _parse(decoders[0], raw)
+
+    return StringFinder(parse, strings_of)
 
 
 def json_strings_and_keys(payload: Column | str) -> Column:
@@ -209,7 +232,6 @@ def _refuse(name: str) -> None:
 
 
 def _encodable(result: Any) -> Any:
-    """JSON escapes can spell half a surrogate pair, which UTF-8 cannot hold: put U+FFFD in its place."""
     if isinstance(result, str):
-        return _LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", result)
+        return encodable(result)
     return type(result)(map(_encodable, result)) if isinstance(result, (list, tuple)) else result

@@ -1,6 +1,6 @@
 """UTC days, hours and shorter slots, whatever the session's time zone."""
 
-from datetime import timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +31,11 @@ def slot_start(number: Column, width: timedelta) -> Column:
     return F.timestamp_seconds(number * int(width.total_seconds()))
 
 
+def day_start(day: date) -> datetime:
+    """The first instant of a UTC day."""
+    return datetime.combine(day, time(), UTC)
+
+
 def utc_day(instant: Column | str) -> Column:
     """The UTC date of ``instant``."""
     return F.date_from_unix_date(slot_number(instant, DAY).cast("int"))

@@ -1,10 +1,10 @@
 """Window functions for groups too large for one task.
 
-A plain window sends a whole group to one task. These split the group, aggregate the parts, and run the window over
-the parts' totals only.
+A plain window sends a whole group to one task. These split the group, aggregate the parts, and combine only the
+parts' totals.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def with_group_total(
     """
     salted = df.withColumn("_salt", salt(split_by))
     parts = salted.groupBy(key, "_salt").agg(aggregate(value).alias(name))
-    totals = parts.withColumn(name, aggregate(F.col(name)).over(Window.partitionBy(key)))
+    totals = parts.drop(name).join(parts.groupBy(key).agg(aggregate(F.col(name)).alias(name)), key)
     return salted.join(totals, [key, "_salt"]).drop("_salt")
 
 
@@ -45,3 +45,19 @@ def with_running_sum(df: DataFrame, key: str, order: str, value: str, *, slot: C
         .withColumn(name, F.col("_carried") + within)
         .drop("_slot", "_carried")
     )
+
+
+def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str, *, slot: Column, name: str) -> DataFrame:
+    """Add the non-null ``value`` of the row before, by ``order``, among those with the same non-null ``key``.
+
+    ``slot`` splits a group into runs and must never fall as ``order`` rises. ``df`` is read twice.
+    """
+    slotted = df.withColumn("_slot", slot)
+    slots = slotted.groupBy(key, "_slot").agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    carried = F.lag("_last").over(Window.partitionBy(key).orderBy("_slot"))
+    within = F.lag(value).over(Window.partitionBy(key, "_slot").orderBy(*order))
+    return (
+        slotted.join(slots.select(key, "_slot", carried.alias("_carried")), [key, "_slot"])
+        .withColumn(name, F.coalesce(within, "_carried"))
+        .drop("_slot", "_carried")
+    )

@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from importlib import import_module
@@ -108,3 +109,10 @@ def settings(spark, changed):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def mounted(spark, folder):
+    """A local folder under a mount table of its own, where only Hadoop's file systems can find it."""
+    name = uuid.uuid4().hex
+    spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./data", folder.as_uri())
+    return f"viewfs://{name}/data"

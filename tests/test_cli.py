@@ -2,11 +2,13 @@ import json
 
 import pytest
 
-from tests.support import START, request, rows, table
+from tests.support import START, request, review, rows, table
 from textgate.cli import BAD_CONFIGURATION, SUITE_FAILED, main
+from textgate.jobs.quarantine import Quarantine
 from textgate.jobs.verdict_store import VerdictStore
 from textgate.sources.suites import read_suite_files
 from textgate.storage.outputs import read_output
+from textgate.streaming.feeds import read_feed_gate
 from textgate.streaming.gates import read_file_gate, read_gate, read_policy_gate
 
 LISTS = [{"name": "main", "words": ["spam", "scam"]}, {"name": "next", "words": ["fine"]}]
@@ -147,3 +149,35 @@ def test_gate_inbox(spark, tmp_path, lists, output):
     (tmp_path / "files" / "a.jsonl").write_text('{"prompt_id": "p", "args": {"a": "SPAM", "b": "scam"}}')
     assert run("gate-inbox", input=tmp_path / "files", lists=lists, behaviour="exact_flat", output=output) == 0
     assert rows(read_file_gate(spark, output), "outcome", "blocked_key") == [("rejected", "b")]
+
+
+def test_a_log_without_a_policys_scope_column_is_refused(spark, tmp_path, log, output, capsys):
+    plugin = {"name": "rules", "conditions": [{"tenant_ids": ["t1"]}], "config": {"words": ["spam"]}}
+    config = write_json(tmp_path / "scoped.json", {"plugins": [plugin]})
+    spark.read.parquet(str(log)).withColumnRenamed("tenant_id", "tenant").write.parquet(f"{tmp_path}/other")
+    for command in ("gate-policies", "policy-stream"):
+        assert run(command, input=tmp_path / "other", config=config, output=output) == BAD_CONFIGURATION
+        assert "tenant_id" in capsys.readouterr().err
+
+
+def test_redact(spark, log, lists, output):
+    assert run("redact", input=log, lists=lists, mask="#", output=output) == 0
+    assert rows(read_output(spark, output), "args") == [('{"text": "####"}',), ('{"text": "fine"}',)]
+
+
+def test_admit_and_settle(spark, tmp_path, log, lists, output):
+    table(spark, "review_labels", [review(1, 2, False)]).write.parquet(f"{tmp_path}/reviews")
+    assert run("admit", input=log, lists=lists, increment="first", output=output) == 0
+    assert run("settle", reviews=tmp_path / "reviews", last_day="2025-03-01", output=output) == 0
+    assert rows(Quarantine(spark, output).moves(), "request_id", "change") == [(2, "released")]
+
+
+def test_vet_feed_and_feed_stream(spark, tmp_path, log, output):
+    feeds = {name: f"{tmp_path}/{name}" for name in ("phrases", "deliveries")}
+    for path, phrase in zip(feeds.values(), ["scam", "Spam"]):
+        table(spark, "feed_phrases", [(1, "made-up", phrase, START)]).write.parquet(path)
+    table(spark, "review_labels", []).write.parquet(f"{tmp_path}/reviews")
+    assert run("vet-feed", input=log, reviews=tmp_path / "reviews", output=f"{output}/vetted", **feeds) == 0
+    assert rows(read_output(spark, f"{output}/vetted/phrases"), "phrase") == [("Spam",), ("scam",)]
+    assert run("feed-stream", input=log, output=f"{output}/gate", **feeds) == 0
+    assert rows(read_feed_gate(spark, f"{output}/gate"), "request_id", "phrase") == [(1, None), (2, "spam")]

@@ -2,13 +2,17 @@ import json
 import logging
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+import textgate
 from tests.support import assert_same_table, final_plan, request, rows, table
-from textgate import Behaviour, WordListError, gate, with_blocked_arguments
+from textgate import Behaviour, Policy, PolicySet, WordListError, gate, with_blocked_arguments
 from textgate.functions.automata import BROADCAST_LIMIT
 from textgate.jobs.gates import run_flat_gate, run_gate
+from textgate.operators.gate import gate_lines
 from textgate.sources.tables import local_table, read_table
-from textgate.sources.word_lists import list_or_phrase_table, load_list
+from textgate.sources.word_lists import load_list
 from textgate.storage.outputs import current_path, read_output
 
 WORDS = ["spam", "Scam"]
@@ -65,13 +69,13 @@ def test_requests_land_whole_in_exactly_one_folder(spark, tmp_path):
 def test_a_list_too_large_to_broadcast_gives_the_same_verdicts(spark, caplog):
     unused = [f"{number:0100d}" for number in range(BROADCAST_LIMIT // 100 + 1)]
     with caplog.at_level(logging.WARNING, logger="textgate"):
-        words = list_or_phrase_table(table(spark, "word_lists", [("main", [*WORDS, None, *unused])]), "main")
+        words = load_list(table(spark, "word_lists", [("main", [*WORDS, None, *unused])]), "main")
     assert "1 null and 0 empty words" in caplog.text
 
     requests = [request(1), request(2, "SCAM"), request(3, args='["spam"'), request(4, args=None)]
     log = table(spark, "prompt_requests", requests)
     by_table = gate(log, words)
-    assert "Join" in final_plan(by_table)
+    assert isinstance(words, DataFrame) and "Exchange" not in final_plan(by_table)
     assert_same_table(by_table.toArrow(), gate(log, WORDS).toArrow())
 
 
@@ -124,3 +128,23 @@ def test_checking_the_columns_of_a_table_takes_no_job(spark, tmp_path):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert rows(requests, "request_id") == [(1,)]
     assert tracker.getJobIdsForGroup(folder) == []
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda df: gate(df, WORDS),
+        lambda df: gate(df, WORDS, behaviour="exact_flat"),
+        lambda df: gate_lines(df.withColumn("raw_line", F.col("args")), WORDS),
+        lambda df: textgate.flag_json(df, "args", WORDS),
+        lambda df: textgate.keep_blocked(df, "args", WORDS),
+        lambda df: textgate.list_matrix(df, "args", {"only": WORDS}),
+        lambda df: textgate.apply_policies(df, PolicySet([Policy(1, "a", WORDS)])),
+        lambda df: textgate.apply_policies(df, PolicySet([Policy(1, "a", [], behaviour="lower_flat")])),
+    ],
+)
+def test_no_operator_loses_a_column_that_is_named_like_one_of_its_own(spark, operator):
+    names = "hit found blocked arguments request hits triggered lists_hit hit_if_readable lower_deep".split()
+    mine = {name: F.lit("mine") for name in ["blocked_arguments", "lower_deep", *(f"_{name}" for name in names)]}
+    result = operator(table(spark, "prompt_requests", [request(1, "spam")]).withColumns(mine))
+    assert rows(result, *mine) == [("mine",) * len(mine)]

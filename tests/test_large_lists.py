@@ -1,24 +1,80 @@
 """With the size limits forced low, every list counts as very large, and the answers must not change."""
 
+import random
+
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, run_sql, sql_for
-from textgate.functions import automata
+from tests.support import assert_same_table, final_plan, request, rows, run_sql, sql_for, table
+from textgate import ConfigurationError, screen_join
+from textgate.functions import automata, dictionary
+from textgate.functions.dictionary import store_dictionary
 from textgate.operators import phrase_join
 from textgate.plans.catalog import ready_made_queries
+from textgate.plans.inputs import configured_policies, listed_words
 from textgate.sources import tables, word_lists
+from textgate.storage import folders
+from textgate.streaming.runtime import await_all, read_arrivals, start_appending
 
 # Between them, these use every expression of the matchers and every way of loading words.
 QUERIES = """
     gate_requests gate_exact_flat gate_lower_flat gate_by_policies gate_request_stream gate_inbox_stream first_hit
-    embedded_word_hits evaluate_labels list_matrix screen_as_of unprotected_traffic feed_hindsight
+    embedded_word_hits evaluate_labels list_matrix screen_as_of unprotected_traffic feed_hindsight screen_sql_payloads
+    vet_feed_updates list_change_impact word_scorecard respelt_words prune_list_by_labels export_review_suites
+    rescreen_after_list_change
 """.split()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_size_limit_changes_an_answer(spark, awkward_data, monkeypatch, name):
+@pytest.fixture
+def low_limits(monkeypatch):
     for module in (automata, phrase_join, word_lists):
         monkeypatch.setattr(module, "BROADCAST_LIMIT", 12)
-    monkeypatch.setattr(tables, "CONFIGURATION_LIMIT", 200)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_size_limit_changes_an_answer(spark, awkward_data, low_limits, name):
     query = ready_made_queries()[name]
     assert_same_table(query(spark, awkward_data).toArrow(), run_sql(sql_for(query), awkward_data))
+
+
+def test_large_lists_are_never_fetched_and_oversized_rules_are_refused(spark, awkward_data, low_limits, monkeypatch):
+    assert isinstance(listed_words(spark, awkward_data), DataFrame)
+    policies = configured_policies(spark, awkward_data).policies
+    assert all(isinstance(policy.words, DataFrame) or policy.words == [] for policy in policies)
+    monkeypatch.setattr(tables, "CONFIGURATION_LIMIT", 200)
+    with pytest.raises(ConfigurationError, match="200 at most"):
+        configured_policies(spark, awkward_data)
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_a_task_takes_from_the_shards_only_the_patterns_of_its_own_texts(spark, monkeypatch, is_mounted):
+    monkeypatch.setattr(dictionary, "SHARD_BYTES", 40_000)
+    monkeypatch.setattr(dictionary, "_ROWS_AT_ONCE", 50)
+    if not is_mounted:
+        monkeypatch.setattr(folders, "mounted_path", lambda spark, path: None)
+    chance = random.Random(6)
+    patterns = {"".join(chance.choices("abé ", k=chance.randint(1, 40))) for _ in range(3000)}
+    texts = ["".join(chance.choices(sorted(patterns), k=3)) for _ in range(5)]
+    entries = tables.local_table(spark, [(each, [len(each)]) for each in patterns], "phrase string, labels array<int>")
+    stored = store_dictionary(entries)
+    expected = sorted((each, [len(each)]) for each in patterns if any(each in text for text in texts))
+    assert sorted(stored.entries_in(texts)) == expected and len(expected) < len(patterns) / 5
+    assert list(stored.entries_in([])) == list(stored.entries_in(["nothing"])) == []
+
+
+@pytest.mark.parametrize("limit", [automata.BROADCAST_LIMIT, 0], ids=["broadcast", "stored"])
+def test_a_phrase_join_keeps_all_columns_and_takes_streams_at_any_size(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(automata, "BROADCAST_LIMIT", limit)
+    phrases = tables.local_table(spark, [("Red Flag",), ("",), (None,)], "phrase string")
+    table(spark, "prompt_requests", [request(1), request(2, "RED FLAGS")]).write.parquet(f"{tmp_path}/log")
+    mine = {name: F.lit("mine") for name in ("_digest", "_strings", "_found", "_blocked")}
+    batch, stream = (
+        screen_join(read(spark, f"{tmp_path}/log", "prompt_requests").withColumns(mine), "args", phrases, keep="clean")
+        for read in (tables.read_parquet, read_arrivals)
+    )
+    await_all(start_appending(stream, f"{tmp_path}/job"))
+    for clean in (batch, spark.read.parquet(f"{tmp_path}/job/output")):
+        assert rows(clean, "request_id", *mine) == [(1, *["mine"] * 4)]
+    plan = final_plan(batch)
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_table, evaluate, rows
 from textgate import phrase_hits, screen_join
 from textgate.analysis.feeds import request_phrase_hits, with_covers
-from textgate.functions.anchors import excerpts, phrase_anchors
+from textgate.functions import automata
+from textgate.functions.anchors import anchor_filters, excerpts, filter_marks, phrase_anchors
 from textgate.functions.automata import BROADCAST_LIMIT
 from textgate.operators.bloom import BloomFilter
 from textgate.sources.tables import local_table, read_table
@@ -52,13 +53,14 @@ def test_a_phrase_never_spans_two_strings(spark, limit):
 
 
 @both_ways
-def test_semi_and_anti_join_split_the_table_and_keep_equal_rows(spark, limit):
+def test_semi_and_anti_join_split_the_table_and_keep_equal_rows(spark, monkeypatch, limit):
+    monkeypatch.setattr(automata, "BROADCAST_LIMIT", limit)
     twice = [("Red flag, red flag",)] * 2
     df = local_table(spark, [*twice, ("red",), ("red",), (None,)], "text string")
     phrases = local_table(spark, [("RED FLAG",), ("red flag",), ("flag",), ("",)], "phrase string")
-    assert rows(screen_join(df, "text", phrases, keep="blocked", broadcast_limit=limit)) == twice
-    assert rows(screen_join(df, "text", phrases, keep="clean", broadcast_limit=limit)) == [(None,), ("red",), ("red",)]
-    assert screen_join(df, "text", phrases.where("phrase = ''"), keep="clean", broadcast_limit=limit).count() == 5
+    assert rows(screen_join(df, "text", phrases, keep="blocked")) == twice
+    assert rows(screen_join(df, "text", phrases, keep="clean")) == [(None,), ("red",), ("red",)]
+    assert screen_join(df, "text", phrases.where("phrase = ''"), keep="clean").count() == 5
 
 
 def test_both_ways_agree_on_the_supplied_tables(spark, supplied_data):
@@ -78,6 +80,7 @@ def test_bloom_filter_keeps_every_member_and_few_others(spark, size):
 def test_only_text_around_an_anchor_leaves_the_scan_however_long_other_phrases_are(spark):
     phrases = local_table(spark, [("twelve bytes",), ("z" * 100_000,)], "phrase string")
     texts = [["harmless " * 10_000], ["." * 4000 + "Twelve Bytes" + "." * 4000], None]
-    clean, hit, null = evaluate(spark, texts, "array<string>", lambda text: excerpts(text, phrase_anchors(phrases)))
+    filters = anchor_filters(filter_marks(phrase_anchors(phrases)))
+    clean, hit, null = evaluate(spark, texts, "array<string>", lambda text: excerpts(text, filters))
     assert clean == null == [] and len(hit) == 1 and hit[0]["excerpt"].strip(b".") == b"twelve bytes"
     assert len(hit[0]["excerpt"]) == 15

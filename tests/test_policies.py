@@ -2,12 +2,13 @@ import json
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import request, rows, table
-from textgate import Policy, PolicySet, apply_policies
+from textgate import ConfigurationError, Policy, PolicySet, apply_policies
 from textgate.jobs.gates import run_policy_gate
 from textgate.sources.gateway_config import load_policies, read_config
-from textgate.sources.tables import local_table
+from textgate.sources.tables import local_table, read_parquet
 
 CONFIGURATION = """
 plugins:
@@ -133,14 +134,15 @@ def test_nothing_in_a_configuration_file_is_coerced_to_words(spark, tmp_path, wo
 def configured(spark, tmp_path, *plugins):
     entries = [{"name": "rules", "config": {"words": ["Spam"]}} | plugin for plugin in plugins]
     (tmp_path / "gateway.json").write_text(json.dumps({"plugins": entries}))
-    return load_policies(read_config(spark, str(tmp_path / "gateway.json")))
+    kinds = {"filters.Exact": "exact_flat", "filters.Deep": "lower_deep"}
+    return load_policies(read_config(spark, str(tmp_path / "gateway.json"), kinds=kinds))
 
 
 @pytest.mark.parametrize(
     ("plugins", "complaint"),
     [
         ([{"config": {"word": ["spam"]}}], "no plugin"),
-        ([{}, {"kind": "filters.deny.Filter", "config": {"word": ["spam"]}}], "'words' is missing"),
+        ([{}, {"kind": "filters.Exact", "config": {"word": ["spam"]}}], "'words' is missing"),
         ([{"conditions": [{"tenants": ["t1"]}]}], "can restrict only"),
         ([{"behaviour": "fuzzy"}], "unknown behaviour"),
         ([{"plugin": "filters.fuzzy.Filter"}], "unknown behaviour"),
@@ -152,12 +154,32 @@ def test_a_typo_never_removes_or_widens_a_policy(spark, tmp_path, plugins, compl
 
 
 def test_each_policy_has_the_behaviour_and_hooks_that_its_plugin_names(spark, tmp_path, caplog):
-    plugins = [{"hooks": ["elsewhere"]}, {"kind": "a.deny.Filter"}, {"behaviour": "lower_flat"}]
+    plugins = [{"hooks": ["elsewhere"]}, {"kind": "filters.Exact"}, {"behaviour": "lower_flat"}]
     with caplog.at_level(logging.WARNING, logger="textgate"):
-        policies = configured(spark, tmp_path, *plugins, {"plugin": "a.b.deny_rust.Filter"})
+        policies = configured(spark, tmp_path, *plugins, {"plugin": "filters.Deep"})
     assert "hooks ['elsewhere']" in caplog.text
     payloads = [(1, ("Spam", [])), (2, ("spam", [])), (3, (None, ["spam"])), (4, ("", ["Spam"])), (5, None)]
     typed = local_table(spark, payloads, "id int, args struct<text:string, items:array<string>>")
     for requests in (typed, typed.selectExpr("id", "to_json(args) AS args")):
         blocked = rows(apply_policies(requests, policies), "id", "blocked_by")
         assert blocked == [(1, 2), (2, 3), (3, 4), (4, 2), (5, None)]
+
+
+def test_a_scope_is_bound_to_real_columns_before_the_job_starts(spark, tmp_path):
+    scoped = PolicySet([Policy(1, "rules", ["spam"], conditions=[{"tenant_id": ["t1"], "unlimited": []}])])
+    log = table(spark, "prompt_requests", [request(1, "spam")])
+    for part in (log, log.withColumnRenamed("tenant_id", "tenant")):
+        part.write.parquet(str(tmp_path / "log"), "append")
+    faulty = {
+        "the requests have only": log.drop("tenant_id"),
+        "parquet lacks it": read_parquet(spark, str(tmp_path / "log"), "prompt_requests", optional=["tenant_id"]),
+        "type void": log.withColumn("tenant_id", F.lit(None)),
+        "type array<string>": log.withColumn("tenant_id", F.array("tenant_id")),
+    }
+    for fault, requests in faulty.items():
+        with pytest.raises(ConfigurationError, match=f"policy 'rules' is scoped by the column tenant_id, .*{fault}"):
+            run_policy_gate(requests, scoped, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+    assert rows(apply_policies(log.withColumnRenamed("tenant_id", "TENANT_ID"), scoped), "blocked_by") == [(1,)]
+    retired = PolicySet([Policy(1, "rules", ["spam"], mode="disabled", conditions=[{"region": ["7"]}])])
+    assert rows(apply_policies(log, retired), "verdict") == [("accepted",)]

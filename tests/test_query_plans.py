@@ -7,7 +7,6 @@ import pytest
 from tests.support import final_plan
 from textgate import Matcher, gate, keep_blocked
 from textgate.analysis import list_history, users
-from textgate.operators.request_log import without_copies
 from textgate.plans.catalog import ready_made_queries
 from textgate.sources.suites import parse_suites, suite_patterns
 from textgate.sources.tables import read_table
@@ -83,14 +82,3 @@ def test_strata_are_cut_down_before_they_are_shuffled(plan_of):
 @pytest.mark.parametrize("name", ["unprotected_traffic", "check_policies"])
 def test_scope_reports_never_read_a_payload(plan_of, name):
     assert "args" not in plan_of(name)
-
-
-def test_only_suspected_copies_carry_their_payload_through_a_shuffle(spark, supplied_data):
-    log = read_table(spark, supplied_data, "prompt_requests")
-    once = without_copies(log)
-    plan = final_plan(once)
-    ids, payloads = re.findall(r" Exchange hashpartitioning\(request_id.*?FileScan parquet \[.*?]", plan, re.DOTALL)
-    assert re.search(r"\[request_id#\w+]$", ids)
-    assert re.search("BroadcastHashJoin .*LeftSemi", payloads)
-    assert re.search("ReusedExchange .*BroadcastExchange", plan)
-    assert once.count() == log.distinct().count() == once.select("request_id").distinct().count() < log.count()

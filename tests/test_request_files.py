@@ -1,33 +1,89 @@
 """Reading folders of request files. The lines are made up."""
 
-import logging
+import gzip
+import random
+from pathlib import Path
 
 import pytest
 
-from tests.support import rows
+from tests.support import mounted, rows
+from textgate.sources import line_source
+from textgate.sources.line_source import LineSource
 from textgate.sources.request_files import read_arriving_lines, read_request_lines
 from textgate.streaming.gates import read_file_gate, start_file_gate
 from textgate.streaming.runtime import await_all
 
 LINE = '{"prompt_id": "p",\r"args": {"deep": ["Spam"], "flat": "spam"}}'
+PLACED = "file_name", "byte_offset", "raw_line", "skipped"
 
 
-def write(folder, name, content):
+def write(folder, name, content, mode="wb"):
     (folder / name).parent.mkdir(parents=True, exist_ok=True)
-    (folder / name).write_bytes(content.encode())
+    with (folder / name).open(mode) as file:
+        file.write(content.encode() if isinstance(content, str) else content)
 
 
-def test_every_line_of_every_sub_folder_is_read_or_its_file_reported(spark, tmp_path, caplog):
+def inbox_reader(tmp_path, task_bytes=100):
+    folders = {"folder": (tmp_path / "inbox").as_uri(), "ledger": (tmp_path / "ledger").as_uri()}
+    return LineSource({"task_bytes": task_bytes, "files_per_batch": 0, **folders}).streamReader(None)
+
+
+def read_between(reader, start, end):
+    batches = (batch for task in reader.partitions(start, end) for batch in reader.read(task))
+    return [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
+
+
+def test_every_line_of_every_sub_folder_is_read_or_its_file_reported(spark, tmp_path):
     inbox = tmp_path / "in box"
     write(inbox, "a.jsonl", f"{LINE}\r\n\nlast")
     write(inbox, "day=1/é +%20/a.jsonl", "nested\n")
-    for hidden in ("_late.jsonl", "day=1/.partial", "_SUCCESS"):
-        write(inbox, hidden, "unread")
-    with caplog.at_level(logging.WARNING, logger="textgate"):
-        lines = rows(read_request_lines(spark, f"{inbox}/"), "file_name", "raw_line")
-    assert lines == [("a.jsonl", ""), ("a.jsonl", "last"), ("a.jsonl", LINE), ("day=1/é +%20/a.jsonl", "nested")]
-    assert [message.split("in box/")[1].split()[0] for message in caplog.messages] == ["_late.jsonl", "day=1/.partial"]
-    assert rows(read_request_lines(spark, str(inbox / "a.jsonl")), "file_name") == [("a.jsonl",)] * 3
+    write(inbox, "packed.gz", gzip.compress(b"one\ntwo\n"))
+    write(inbox, "cut.gz", gzip.compress(b"deliberately cut off")[:-9])
+    for name in ("_late.jsonl", "day=1/.partial", ".a.jsonl.crc"):
+        write(inbox, name, "odd name")
+    write(inbox, "_SUCCESS", "")
+    assert rows(read_request_lines(spark, f"{inbox}/", task_bytes=16), *PLACED) == [
+        ("_late.jsonl", 0, "odd name", None),
+        ("a.jsonl", 0, LINE, None),
+        ("a.jsonl", len(LINE) + 2, "", None),
+        ("a.jsonl", len(LINE) + 3, "last", None),
+        ("cut.gz", 0, None, "damaged"),
+        ("day=1/.partial", 0, None, "unfinished"),
+        ("day=1/é +%20/a.jsonl", 0, "nested", None),
+        ("packed.gz", 0, "one", None),
+        ("packed.gz", 4, "two", None),
+    ]
+    one_file = f"{mounted(spark, tmp_path)}/in box/a.jsonl"
+    assert rows(read_request_lines(spark, one_file), "file_name") == [("a.jsonl",)] * 3
+
+
+@pytest.mark.parametrize("task_bytes", [1, 2, 7, 1000])
+def test_wherever_a_file_is_cut_each_line_is_read_once_at_its_offset(tmp_path, monkeypatch, task_bytes):
+    monkeypatch.setattr(line_source, "_BATCH_BYTES", 5)
+    content = bytes(random.Random(1).choices(b"aaa\xff\n", k=300))
+    write(tmp_path / "inbox", "file", content)
+    starts = [0, *(at + 1 for at, byte in enumerate(content[:-1]) if byte == ord("\n"))]
+    reader = inbox_reader(tmp_path, task_bytes)
+    lines = read_between(reader, reader.initialOffset(), reader.latestOffset())
+    assert lines == [("file", start, content[start:].split(b"\n")[0], None) for start in starts]
+
+
+def test_files_that_grow_change_or_vanish_are_accounted_for_and_a_batch_can_be_read_again(tmp_path):
+    inbox, reader = tmp_path / "inbox", inbox_reader(tmp_path)
+    write(inbox, "grows", "one\n")
+    offsets = [reader.initialOffset(), reader.latestOffset()]
+    assert reader.latestOffset() == offsets[-1]
+    write(inbox, "grows", "two\n", "ab")
+    offsets.append((reader := inbox_reader(tmp_path)).latestOffset())
+    assert read_between(reader, *offsets[:2]) == [("grows", 0, b"one", None)]
+    assert read_between(reader, *offsets[1:]) == [("grows", 4, b"two", None)]
+
+    write(inbox, "grows", "new")
+    write(inbox, "goes", "line")
+    latest = reader.latestOffset()
+    (inbox / "goes").unlink()
+    skipped = [("goes", 0, None, "vanished"), ("grows", 8, None, "rewritten")]
+    assert sorted(read_between(reader, offsets[-1], latest)) == skipped
 
 
 @pytest.mark.parametrize(("behaviour", "key"), [("lower_flat", "flat"), ("exact_flat", "deep"), ("lower_deep", "deep")])
@@ -35,8 +91,27 @@ def test_an_inbox_is_gated_once_per_line_across_a_restart(spark, tmp_path, behav
     inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
     for name, content in [("one.jsonl", f"{LINE}\n{LINE}\n"), ("later/one.jsonl", "{\n")]:
         write(inbox, name, content)
-        await_all(start_file_gate(read_arriving_lines(spark, str(inbox)), ["Spam", "x"], folder, behaviour=behaviour))
+        lines = read_arriving_lines(spark, str(inbox), folder)
+        await_all(start_file_gate(lines, ["Spam", "x"], folder, behaviour=behaviour))
     assert rows(read_file_gate(spark, folder), "file_name", "raw_line", "outcome", "blocked_key") == [
         ("later/one.jsonl", "{", "unreadable", None),
         *[("one.jsonl", LINE, "rejected", key)] * 2,
     ]
+
+
+def test_late_hidden_files_are_read_or_recorded_and_ids_survive_a_crash(spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
+    write(inbox, "first.jsonl", f"{LINE}\n{LINE}\n")
+    lines = read_arriving_lines(spark, str(inbox), folder, files_per_batch=1)
+    await_all(start_file_gate(lines, ["spam", "x"], folder))
+    # Without its commit, the first batch is run again, as after a crash.
+    for commit in Path(folder, "progress", "commits").iterdir():
+        commit.unlink()
+    for name in ("_late.jsonl", ".upload"):
+        write(inbox, name, LINE)
+    await_all(start_file_gate(lines, ["spam", "x"], folder))
+    gated = read_file_gate(spark, folder)
+    outcomes = [(".upload", "skipped"), ("_late.jsonl", "rejected"), *[("first.jsonl", "rejected")] * 2]
+    assert rows(gated, "file_name", "outcome") == outcomes
+    assert rows(gated, "line_id", *PLACED) == rows(read_request_lines(spark, str(inbox)))
+    assert gated.select("line_id").distinct().count() == 4

@@ -7,7 +7,7 @@ from textgate.functions.automata import BROADCAST_LIMIT
 from textgate.operators.components import connected_components
 from textgate.operators.hot_groups import with_group_total
 from textgate.operators.phrase_join import phrase_hits
-from textgate.operators.request_log import request_strings
+from textgate.operators.request_log import latest_labels, request_strings
 from textgate.sources.word_lists import is_usable
 from textgate.storage.scratch import materialize
 
@@ -73,6 +73,32 @@ def caught_too_late(requests: DataFrame, phrases: DataFrame, *, broadcast_limit:
     )
 
 
+def vetted_phrases(deliveries: DataFrame, phrases: DataFrame, requests: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each delivered row with the ``requests`` that it hits, the ``abusive`` and ``harmless`` ones, and its ``status``.
+
+    That is the first of ``unusable`` (null or empty), ``covered`` (it contains one of ``phrases`` already),
+    ``held`` (it hits more harmless than abusive requests, by their latest reviews) and ``admitted``.
+    """
+    patterns = materialize(deliveries.where(is_usable("phrase")).select(F.lower("phrase").alias("pattern")).distinct())
+    covered = phrase_hits(patterns, ["pattern"], F.array("pattern"), phrases)
+    hits = request_phrase_hits(requests, deliveries, "request_id").withColumnRenamed("phrase", "pattern")
+    labelled = hits.join(latest_labels(reviews), "request_id", "left")
+    label = F.col("label")
+    counts = {"requests": F.count("request_id"), "abusive": F.count_if(label), "harmless": F.count_if(~label)}
+    evidence = labelled.unionByName(covered, allowMissingColumns=True).groupBy("pattern")
+    evidence = evidence.agg(F.count("phrase").alias("covers"), *(count.alias(name) for name, count in counts.items()))
+
+    status = (
+        F.when(F.isnull("phrase") | (F.col("phrase") == ""), "unusable")
+        .when(F.col("covers") > 0, "covered")
+        .when(F.col("harmless") > F.col("abusive"), "held")
+        .otherwise("admitted")
+    )
+    # Adaptive execution can split a much repeated phrase in this join only if neither side is an open aggregation.
+    weighed = deliveries.join(materialize(evidence), F.lower("phrase") == F.col("pattern"), "left")
+    return weighed.select(*deliveries.columns, status.alias("status"), *counts).fillna(0, list(counts))
+
+
 def heavy_phrases(hits: DataFrame, *, share: float = 0.005) -> DataFrame:
     """From ``hits`` ``(request_id, phrase)``: the phrases that cause at least a ``share`` of all hits.
 

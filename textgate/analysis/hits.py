@@ -1,16 +1,14 @@
 """Explaining verdicts: where listed words occur, and where they hide from the gate."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textgate.functions.json_text import json_located_strings, json_strings_and_keys
-from textgate.functions.matching import Matcher
+from textgate.functions.matching import Matcher, Words
+from textgate.functions.names import unused_name
 from textgate.functions.tokens import distinct_tokens
 from textgate.operators.request_log import request_strings
 from textgate.operators.screen import StringTest, flag
-from textgate.sources.tables import local_table
 
 _SEPARATORS = r"[^\p{L}\p{Nd}]+"
 _SPELLING = r"[\p{L}\p{M}\p{Nd}]+"
@@ -21,14 +19,16 @@ LOOKALIKES = "013457", "oieast"
 
 def first_hits(df: DataFrame, column: str, matcher: Matcher) -> DataFrame:
     """The rows whose text is hit, with the earliest match's ``word``, as spelt in the list, and ``position``."""
-    found = df.withColumn("_first", matcher.first_in(column)).where(F.col("_first").isNotNull())
-    return found.select(*df.columns, "_first.word", "_first.position")
+    first = unused_name(df, "first")
+    found = df.withColumn(first, matcher.first_in(column)).where(F.isnotnull(first))
+    return found.select(*df.columns, f"{first}.word", f"{first}.position")
 
 
 def occurrences(df: DataFrame, column: str, matcher: Matcher, *, context: int = 20) -> DataFrame:
     """One row per match in ``column``, which is replaced by the ``word``, its ``position`` and a ``snippet``."""
-    found = df.withColumn("_matches", matcher.occurrences_in(column, context=context)).drop(column)
-    return found.select("*", F.inline("_matches")).drop("_matches")
+    matches = unused_name(df, "matches")
+    found = df.withColumn(matches, matcher.occurrences_in(column, context=context)).drop(column)
+    return found.select("*", F.inline(matches)).drop(matches)
 
 
 def conversation_verdicts(turns: DataFrame, test: StringTest) -> DataFrame:
@@ -45,7 +45,7 @@ def conversation_verdicts(turns: DataFrame, test: StringTest) -> DataFrame:
     )
 
 
-def hit_locations(requests: DataFrame, words: Iterable[str]) -> DataFrame:
+def hit_locations(requests: DataFrame, words: Words) -> DataFrame:
     """For each request, the JSON ``pointer`` and ``depth`` of every offending string, with each ``word`` in it."""
     matcher = Matcher(words)
     # Pointers are dearer than verdicts, so they are built only for the payloads that are hit.
@@ -55,7 +55,7 @@ def hit_locations(requests: DataFrame, words: Iterable[str]) -> DataFrame:
     return strings.select("request_id", "pointer", F.explode("words").alias("word"), "depth").distinct()
 
 
-def embedded_words(requests: DataFrame, words: Iterable[str]) -> DataFrame:
+def embedded_words(requests: DataFrame, words: Words) -> DataFrame:
     """The longer words (``token``) that trigger a listed ``word`` only because they contain it, and who sends them."""
     matcher = Matcher(words)
     offending = requests.select("request_id", "tenant_id", matcher.strings_hit(request_strings()).alias("strings"))
@@ -69,7 +69,7 @@ def embedded_words(requests: DataFrame, words: Iterable[str]) -> DataFrame:
     )
 
 
-def blind_spots(requests: DataFrame, words: Iterable[str]) -> DataFrame:
+def blind_spots(requests: DataFrame, words: Words) -> DataFrame:
     """Accepted requests that carry a listed word where the gate does not look, once for each ``kind`` of hiding place.
 
     ``key``: in an object key. ``split``: across two strings that follow each other. ``spaced``: in one string, broken
@@ -93,15 +93,14 @@ def blind_spots(requests: DataFrame, words: Iterable[str]) -> DataFrame:
     return findings.where("found").select("request_id", "kind").distinct()
 
 
-def near_spellings(requests: DataFrame, words: Iterable[str], *, min_length: int = 5) -> DataFrame:
+def near_spellings(requests: DataFrame, words: Words, *, min_length: int = 5) -> DataFrame:
     """The tokens of requests that the list does not hit which are at most one edit from a ``word``, and who sends them.
 
     ``LOOKALIKES`` count as their letters on both sides, and words under ``min_length`` are left out. One edit leaves
     one half of a word as it is, so a token meets only the words that begin or end as it does.
     """
     matcher = Matcher(words)
-    long_words = [(word,) for word in matcher.patterns if len(word) >= min_length]
-    listed = local_table(requests.sparkSession, long_words, "word string")
+    listed = matcher.pattern_table(requests.sparkSession).select("word").where(F.length("word") >= min_length)
     listed = listed.withColumn("read_word", F.translate("word", *LOOKALIKES))
     listed = listed.withColumn("half", _halves("read_word", F.length("word")))
 

@@ -8,7 +8,6 @@ from textgate.functions.timeslots import SECOND, slot_number
 from textgate.operators.gate import verdict_name
 from textgate.operators.hot_groups import with_running_sum
 from textgate.operators.request_log import per_request, request_strings
-from textgate.sources.tables import collect_configuration
 from textgate.sources.word_lists import is_usable, listed_patterns
 from textgate.storage.scratch import materialize
 
@@ -66,8 +65,7 @@ def verdicts_as_of(requests: DataFrame, periods: DataFrame, list_name: str) -> D
     The log is screened once for every word that was ever in force, and each hit is then checked against its periods.
     """
     history = materialize(periods.where(F.col("list_name") == list_name).select("word", "valid_from", "valid_to"))
-    ever_listed = collect_configuration(history.select("word").distinct(), f"the words of list {list_name!r}")
-    found = Matcher(row.word for row in ever_listed).words_in(request_strings())
+    found = Matcher(history.select(F.col("word").alias("phrase"))).words_in(request_strings())
     judged = materialize(per_request(requests, "received_at", found.alias("words")))
 
     at, start, end = F.col("received_at"), F.col("valid_from"), F.col("valid_to")

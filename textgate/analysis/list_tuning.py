@@ -4,7 +4,6 @@ Requests that the same words hit are interchangeable here, so the log is first r
 of words. That table stays on the cluster, and ``greedy_steps`` works through it.
 """
 
-from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial
 
@@ -12,16 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textgate.functions.arrays import constant, is_filled, no_strings
-from textgate.functions.matching import Matcher
+from textgate.functions.matching import Matcher, Words
 from textgate.operators.greedy import LOOKAHEAD, greedy_steps
 from textgate.operators.request_log import drop_copies, latest_labels, maybe_reviewed, request_strings, word_hits
 from textgate.sources.tables import local_table
 from textgate.storage.scratch import materialize
 
 
-def short_list(
-    requests: DataFrame, words: Sequence[str], *, coverage: float = 0.9, lookahead: int = LOOKAHEAD
-) -> DataFrame:
+def short_list(requests: DataFrame, words: Words, *, coverage: float = 0.9, lookahead: int = LOOKAHEAD) -> DataFrame:
     """Pick words until they hit a ``coverage`` share of what the whole list hits: the greedy set cover.
 
     Each step takes the word that ``gained`` the most requests not yet ``covered``.
@@ -29,7 +26,7 @@ def short_list(
     word_sets = materialize(word_hits(requests, words).groupBy("words").agg(F.count("*").alias("weight")))
     target = Fraction(str(coverage)) * (word_sets.agg(F.sum("weight")).first()[0] or 0)
     steps, covered = [], 0
-    for step, (word, gained) in enumerate(greedy_steps(partial(_gains, word_sets), len(words), lookahead), start=1):
+    for step, (word, gained) in enumerate(greedy_steps(partial(_gains, word_sets), _size(words), lookahead), start=1):
         covered += gained
         steps.append((step, word, gained, covered))
         if covered >= target:
@@ -37,6 +34,10 @@ def short_list(
     return local_table(requests.sparkSession, steps, "step int, word string, gained bigint, covered bigint")
 
 
+def _size(words: Words) -> int:
+    return words.count() if isinstance(words, DataFrame) else len(words)
+
+
 def _gains(word_sets: DataFrame, picked: list[str], plan: list[str]) -> DataFrame:
     """An uncovered set counts for each of its words, until the first of them is picked."""
     first = F.get(F.array_intersect(constant(plan, "array<string>"), "words"), 0)
@@ -48,7 +49,7 @@ def _gains(word_sets: DataFrame, picked: list[str], plan: list[str]) -> DataFram
 
 
 def harmful_words(
-    requests: DataFrame, words: Sequence[str], reviews: DataFrame, *, lookahead: int = LOOKAHEAD
+    requests: DataFrame, words: Words, reviews: DataFrame, *, lookahead: int = LOOKAHEAD
 ) -> DataFrame:
     """Remove words for as long as that lowers the list's errors on the reviewed requests.
 
@@ -64,7 +65,7 @@ def harmful_words(
         )
     )
     steps, errors = [], word_sets.agg(F.sum("errors")).first()[0]
-    for step, (word, saved) in enumerate(greedy_steps(partial(_savings, word_sets), len(words), lookahead), start=1):
+    for step, (word, saved) in enumerate(greedy_steps(partial(_savings, word_sets), _size(words), lookahead), start=1):
         errors -= saved
         steps.append((step, word, saved, errors))
     return local_table(requests.sparkSession, steps, "step int, word string, saved bigint, errors bigint")

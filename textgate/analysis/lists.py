@@ -1,15 +1,13 @@
 """Looking after word lists: their faults, their overlaps and what a change to one would do."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textgate.functions.arrays import constant, is_filled
-from textgate.functions.matching import ListMatcher, Matcher
+from textgate.functions.arrays import is_filled
+from textgate.functions.matching import ListMatcher, Matcher, Words
 from textgate.operators.request_log import latest_labels, per_request, request_strings, word_hits
-from textgate.sources.tables import local_table
 from textgate.sources.word_lists import listed_patterns, load_lists
+from textgate.storage.scratch import stored
 
 
 def list_faults(word_lists: DataFrame) -> DataFrame:
@@ -33,20 +31,23 @@ def list_faults(word_lists: DataFrame) -> DataFrame:
     return counts.select("list_name", "entries", "null_words", "empty_words", repeats, "patterns", valid)
 
 
-def change_impact(requests: DataFrame, old_words: Iterable[str], new_words: Iterable[str]) -> DataFrame:
+def change_impact(requests: DataFrame, old_words: Words, new_words: Words) -> DataFrame:
     """For each word that a new list adds or drops: the ``requests`` it hits, and the verdicts and tenants affected.
 
     A request is ``flipped`` if the other of the two lists does not hit it at all.
     """
-    old, new = set(Matcher(old_words).patterns), set(Matcher(new_words).patterns)
-    added, dropped = sorted(new - old), sorted(old - new)
-    is_flipped = F.lit(False)
-    for changed in (added, dropped):
-        is_flipped |= ~is_filled(F.array_except("words", constant(changed, "array<string>")))
-
-    hits = word_hits(requests, old | new, "tenant_id").withColumn("flipped", is_flipped)
+    old, new = (
+        Matcher(words).pattern_table(requests.sparkSession).select("word", F.lit(change).alias("change"))
+        for words, change in ((old_words, "dropped"), (new_words, "added"))
+    )
+    change = F.when(F.count("*") == 1, F.min("change")).otherwise("kept")
+    listed = stored(old.union(new).groupBy("word").agg(change.alias("change")), "listed-words")
+    hits = word_hits(requests, listed.withColumnRenamed("word", "phrase"), "tenant_id")
+    is_flipped = F.size(F.collect_set("change").over(Window.partitionBy("request_id"))) == 1
     counts = (
-        hits.select(F.explode("words").alias("word"), "flipped", "tenant_id")
+        hits.select("request_id", "tenant_id", F.explode("words").alias("word"))
+        .join(listed, "word")
+        .withColumn("flipped", is_flipped)
         .groupBy("word")
         .agg(
             F.count("*").alias("requests"),
@@ -54,15 +55,13 @@ def change_impact(requests: DataFrame, old_words: Iterable[str], new_words: Iter
             F.count_distinct(F.when(F.col("flipped"), F.col("tenant_id"))).alias("tenants"),
         )
     )
-    changes = [(word, "added") for word in added] + [(word, "dropped") for word in dropped]
-    listed = local_table(requests.sparkSession, changes, "word string, change string")
-    return listed.join(counts, "word", "left").fillna(0)
+    return listed.where("change != 'kept'").join(counts, "word", "left").fillna(0)
 
 
-def scorecard(requests: DataFrame, words: Iterable[str], reviews: DataFrame) -> DataFrame:
+def scorecard(requests: DataFrame, words: Words, reviews: DataFrame) -> DataFrame:
     """For each listed word: its hits, those that are its alone, and the share of its reviewed hits that were upheld."""
-    patterns = Matcher(words).patterns
-    hits = word_hits(requests, patterns, "received_at").join(latest_labels(reviews), "request_id", "left")
+    matcher = Matcher(words)
+    hits = word_hits(requests, matcher, "received_at").join(latest_labels(reviews), "request_id", "left")
     scores = (
         hits.select(F.explode("words").alias("word"), (F.size("words") == 1).alias("sole"), "received_at", "label")
         .groupBy("word")
@@ -74,11 +73,11 @@ def scorecard(requests: DataFrame, words: Iterable[str], reviews: DataFrame) ->
             F.avg(F.col("label").cast("int")).alias("confirmed_share"),
         )
     )
-    listed = local_table(requests.sparkSession, [(pattern,) for pattern in patterns], "word string")
+    listed = matcher.pattern_table(requests.sparkSession).select("word")
     return listed.join(scores, "word", "left").fillna(0, ["requests", "sole_requests", "reviewed"])
 
 
-def cooccurrence(requests: DataFrame, words: Iterable[str]) -> DataFrame:
+def cooccurrence(requests: DataFrame, words: Words) -> DataFrame:
     """The pairs of listed words that hit the same ``requests``, with the Jaccard similarity of what each hits."""
     word_sets = word_hits(requests, words).groupBy(F.col("words").alias("members")).agg(F.count("*").alias("requests"))
     either = F.col("requests_a") + F.col("requests_b") - F.col("requests")

@@ -103,6 +103,7 @@ def configuration_change(requests: DataFrame, old: PolicySet, new: PolicySet) ->
 
 def unprotected_traffic(requests: DataFrame, policies: PolicySet) -> DataFrame:
     """The routes and tenants with requests that no enforcing policy with words applies to. No payload is read."""
+    policies.bind(requests)
     columns = sorted({"route_path", "tenant_id", *policies.scope_columns})
     cases = per_request(requests, *columns).groupBy(*columns).count()
     is_protected = F.exists(enforcing(policies.applying()), lambda policy: policy["has_words"])

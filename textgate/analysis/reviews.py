@@ -1,12 +1,12 @@
 """Comparing verdicts with each other and with human labels, and learning from the difference."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textgate.functions.arrays import is_filled
-from textgate.functions.matching import ListMatcher, Matcher
+from textgate.functions.matching import ListMatcher, Matcher, Words
 from textgate.functions.tokens import distinct_tokens
 from textgate.operators.gate import Behaviour, verdict_name, with_blocking_lists
 from textgate.operators.request_log import (
@@ -67,7 +67,7 @@ def mismatches(flagged: DataFrame, labels: DataFrame, key: str) -> DataFrame:
 
 
 def sample_for_review(
-    requests: DataFrame, words: Iterable[str], reviews: DataFrame, *, per_stratum: int = 10, seed: int = 0
+    requests: DataFrame, words: Words, reviews: DataFrame, *, per_stratum: int = 10, seed: int = 0
 ) -> DataFrame:
     """Draw up to ``per_stratum`` unreviewed requests at random from each tenant and verdict.
 
@@ -84,7 +84,7 @@ def sample_for_review(
 
 
 def suggested_words(
-    requests: DataFrame, words: Iterable[str], reviews: DataFrame, *, at_least: int = 2, ratio: int = 5
+    requests: DataFrame, words: Words, reviews: DataFrame, *, at_least: int = 2, ratio: int = 5
 ) -> DataFrame:
     """Words to add: among the reviewed requests that the list lets through, those typical of the abusive ones.
 

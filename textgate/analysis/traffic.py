@@ -1,6 +1,5 @@
 """What the gate rejects, from whom and when. Every function takes the raw request log, copies included."""
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from textgate.functions.arrays import array_sum
 from textgate.functions.json_grammar import CAUSES
 from textgate.functions.json_text import json_string_lengths, unreadable_cause
+from textgate.functions.matching import Words
 from textgate.functions.timeslots import HOUR, slot_number, slot_start, utc_day
 from textgate.operators.request_log import is_rejected, per_request, word_hits
 
@@ -16,7 +16,7 @@ from textgate.operators.request_log import is_rejected, per_request, word_hits
 SKETCH_PRECISION = 14
 
 
-def block_rates(requests: DataFrame, words: Iterable[str]) -> DataFrame:
+def block_rates(requests: DataFrame, words: Words) -> DataFrame:
     """Requests, rejections and distinct rejected users per tenant and UTC day, with subtotals.
 
     ``level`` is ``tenant_day``, ``tenant``, ``day`` or ``all``, and tells a null tenant from a subtotal.
@@ -36,7 +36,7 @@ def block_rates(requests: DataFrame, words: Iterable[str]) -> DataFrame:
     return totals.select("level", "tenant_id", "day", "requests", "rejected", "rejected_users", rate)
 
 
-def top_words(requests: DataFrame, words: Iterable[str], *, places: int = 5) -> DataFrame:
+def top_words(requests: DataFrame, words: Words, *, places: int = 5) -> DataFrame:
     """For each tenant, the listed words that hit most of its requests. Ties go to the smallest word."""
     hits = word_hits(requests, words, "tenant_id").select("tenant_id", F.explode("words").alias("word"))
     counts = hits.groupBy("tenant_id", "word").agg(F.count("*").alias("requests"))
@@ -45,7 +45,7 @@ def top_words(requests: DataFrame, words: Iterable[str], *, places: int = 5) ->
 
 
 def rejection_spikes(
-    requests: DataFrame, words: Iterable[str], *, history_hours: int = 24, factor: float = 3, at_least: int = 5
+    requests: DataFrame, words: Words, *, history_hours: int = 24, factor: float = 3, at_least: int = 5
 ) -> DataFrame:
     """The UTC hours with ``at_least`` so many rejections and more than ``factor`` times their ``baseline``.
 
@@ -77,7 +77,7 @@ def rejection_spikes(
     )
 
 
-def rejected_user_sketches(requests: DataFrame, words: Iterable[str]) -> DataFrame:
+def rejected_user_sketches(requests: DataFrame, words: Words) -> DataFrame:
     """Per tenant and UTC day, the ``rejected`` requests of known users and a HyperLogLog sketch of the ``users``."""
     known = requests.where(F.col("user_id").isNotNull())
     judged = per_request(known, "tenant_id", utc_day("received_at").alias("day"), "user_id", is_rejected(words))

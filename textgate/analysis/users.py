@@ -1,11 +1,11 @@
 """How users behave around rejections. One user may send much of the traffic, so every window is split by time."""
 
-from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textgate.functions.matching import Words
 from textgate.functions.timeslots import DAY, MINUTE, SECOND, microseconds, slot_number
 from textgate.operators.hot_groups import with_running_sum
 from textgate.operators.request_log import is_rejected, per_request
@@ -13,7 +13,7 @@ from textgate.storage.scratch import materialize
 
 
 def repeat_offenders(
-    requests: DataFrame, words: Iterable[str], *, within: timedelta = DAY, at_least: int = 3
+    requests: DataFrame, words: Words, *, within: timedelta = DAY, at_least: int = 3
 ) -> DataFrame:
     """The users who had ``at_least`` so many requests rejected ``within`` a span of time.
 
@@ -44,7 +44,7 @@ def repeat_offenders(
     return totals.join(peaks, "user_id")
 
 
-def retries(requests: DataFrame, words: Iterable[str], *, within: timedelta = 10 * MINUTE) -> DataFrame:
+def retries(requests: DataFrame, words: Words, *, within: timedelta = 10 * MINUTE) -> DataFrame:
     """Pair each rejection with the same user's next accepted request for the same prompt, if it came ``within`` time.
 
     The retry is strictly later, and of tied ones has the smallest id. Several rejections can share one.

@@ -12,15 +12,19 @@ from pyspark.sql import functions as F
 from textgate.analysis.latency import BASELINE
 from textgate.errors import ConfigurationError
 from textgate.jobs import benchmarks, gates, suites
+from textgate.jobs.list_upkeep import vet_deliveries
+from textgate.jobs.quarantine import Quarantine
 from textgate.jobs.verdict_store import VerdictStore
 from textgate.operators.gate import Behaviour
+from textgate.operators.policies import PolicySet
 from textgate.plans.catalog import ready_made_queries
 from textgate.sources.gateway_config import load_policies, read_config
 from textgate.sources.request_files import read_arriving_lines, read_request_lines
 from textgate.sources.suites import read_suite_files
 from textgate.sources.tables import read_parquet
-from textgate.sources.word_lists import list_or_phrase_table, load_list, read_word_lists
+from textgate.sources.word_lists import load_list, read_word_lists
 from textgate.storage.outputs import current_path, publish
+from textgate.streaming.feeds import start_feed_gate
 from textgate.streaming.gates import start_file_gate, start_gate, start_policy_gate
 from textgate.streaming.runtime import await_all, read_arrivals
 
@@ -50,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _gate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Screen a request log against one list, and write accepted and rejected requests apart."""
-    words = list_or_phrase_table(read_word_lists(spark, args.lists), args.list)
+    words = _words(spark, args)
     written = gates.run_gate(_requests(spark, args), words, args.output, behaviour=args.behaviour)
     _report(written, "verdict", args.output)
 
@@ -63,13 +67,14 @@ def _gate_files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _gate_inbox(spark: SparkSession, args: argparse.Namespace) -> None:
     """Screen JSON-lines request files as they arrive in a folder, resuming where the last run stopped."""
-    words, lines = _words(spark, args), read_arriving_lines(spark, args.input, files_per_batch=args.files_per_batch)
+    words = _words(spark, args)
+    lines = read_arriving_lines(spark, args.input, args.output, files_per_batch=args.files_per_batch)
     await_all(start_file_gate(lines, words, args.output, behaviour=args.behaviour, every=args.every))
 
 
 def _gate_policies(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a whole gateway configuration to a request log."""
-    policies = load_policies(read_config(spark, args.config))
+    policies = _policies(spark, args)
     _report(gates.run_policy_gate(_requests(spark, args), policies, args.output), "output", args.output)
 
 
@@ -82,10 +87,45 @@ def _gate_stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _policy_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a gateway configuration to request files as they arrive, resuming where the last run stopped."""
-    policies, requests = load_policies(read_config(spark, args.config)), _arrivals(spark, args)
+    policies = _policies(spark, args)
+    requests = _arrivals(spark, args, needed=policies.scope_columns)
     await_all(start_policy_gate(requests, policies, args.output, horizon=args.horizon, every=args.every))
 
 
+def _feed_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Screen arriving request files against a phrase table that arriving deliveries keep extending."""
+    phrases = read_parquet(spark, args.phrases, "feed_phrases")
+    requests, deliveries = _arrivals(spark, args), read_arrivals(spark, args.deliveries, "feed_updates")
+    options = {"phrases": phrases, "horizon": args.horizon, "every": args.every}
+    await_all(start_feed_gate(requests, deliveries, args.output, **options))
+
+
+def _vet_feed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Try delivered phrases on a request log, and write the next phrase table with those that are admitted."""
+    deliveries, phrases = (read_parquet(spark, path, "feed_phrases") for path in (args.deliveries, args.phrases))
+    vetted = vet_deliveries(deliveries, phrases, _requests(spark, args), _reviews(spark, args), args.output)
+    _report(vetted, "status", f"{args.output}/phrases")
+
+
+def _redact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Pass the requests of a log on with the listed words masked, and quarantine the unreadable ones."""
+    words = _words(spark, args)
+    _report(gates.run_redaction(_requests(spark, args), words, args.output, mask=args.mask), "outcome", args.output)
+
+
+def _admit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the requests of a log as accepted or quarantined, for reviews to settle later."""
+    words = _words(spark, args)
+    Quarantine(spark, args.output).admit(_requests(spark, args), words, args.increment)
+
+
+def _settle(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move stored requests into and out of quarantine as the reviews since the last run demand."""
+    quarantine = Quarantine(spark, args.output)
+    quarantine.settle(_reviews(spark, args), args.last_day)
+    quarantine.moves().groupBy("change").count().show()
+
+
 def _load_days(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the verdicts of some days of a request log to a verdict store, and correct its daily totals."""
     words = _words(spark, args)
@@ -124,20 +164,29 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"written to {current_path(spark, args.output)}")
 
 
-def _words(spark: SparkSession, args: argparse.Namespace) -> list[str]:
+def _words(spark: SparkSession, args: argparse.Namespace) -> list[str] | DataFrame:
     return load_list(read_word_lists(spark, args.lists), args.list)
 
 
+def _policies(spark: SparkSession, args: argparse.Namespace) -> PolicySet:
+    return load_policies(read_config(spark, args.config, kinds=dict(args.kind)))
+
+
+def _reviews(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_parquet(spark, args.reviews, "review_labels")
+
+
 def _requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_parquet(spark, args.input, "prompt_requests", optional=_OPTIONAL_REQUEST_COLUMNS)
 
 
-def _arrivals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _arrivals(spark: SparkSession, args: argparse.Namespace, needed: Sequence[str] = ()) -> DataFrame:
     """The arriving requests, after checking the columns of a file that is there already, if any is."""
+    optional = [name for name in _OPTIONAL_REQUEST_COLUMNS if name not in needed]
     waiting = spark.read.format("binaryFile").load(args.input, recursiveFileLookup=True).select("path").first()
     if waiting:
-        read_parquet(spark, waiting.path, "prompt_requests", optional=_OPTIONAL_REQUEST_COLUMNS)
-    return read_arrivals(spark, args.input, "prompt_requests", files_per_batch=args.files_per_batch)
+        read_parquet(spark, waiting.path, "prompt_requests", optional=optional)
+    return read_arrivals(spark, args.input, "prompt_requests", optional=optional, files_per_batch=args.files_per_batch)
 
 
 def _report(written: DataFrame, by: str, output: str) -> None:
@@ -157,11 +206,23 @@ def _parser() -> argparse.ArgumentParser:
         "list": {"default": "main", "help": "the list to use (default: %(default)s)"},
         "behaviour": {"type": Behaviour, "choices": list(Behaviour), "default": Behaviour.LOWER_DEEP},
         "config": {"required": True, "help": "a YAML or JSON file, or a folder with the policy and route tables"},
+        "kind": {
+            "nargs": 2,
+            "action": "append",
+            "default": [],
+            "metavar": ("KIND", "BEHAVIOUR"),
+            "help": "the behaviour of the plugins of one kind; may be repeated",
+        },
+        "phrases": {"required": True, "help": "the phrase table in force, as Parquet"},
+        "deliveries": {"required": True, "help": "the folder of delivered phrases, as Parquet"},
+        "reviews": {"required": True, "help": "the reviews, as Parquet"},
+        "mask": {"default": "*", "help": "what stands for each character of a listed word (default: %(default)s)"},
+        "increment": {"required": True, "help": "a name for these requests; one that is finished is not repeated"},
         "every": {"type": _seconds, "metavar": "SECONDS", "help": "keep running, and look for new files this often"},
         "horizon": {"type": _seconds, "metavar": "SECONDS", "help": "how long to watch for a request's copies"},
         "files-per-batch": {"type": int, "metavar": "N", "help": "work through a backlog this many files at a time"},
         "first-day": {"required": True, "type": date.fromisoformat, "help": "the first UTC day of logging to load"},
-        "last-day": {"required": True, "type": date.fromisoformat, "help": "the last UTC day of logging to load"},
+        "last-day": {"required": True, "type": date.fromisoformat, "help": "the last UTC day to take in"},
         "revision": {"required": True, "help": "a name for the revision; one that is finished is not repeated"},
         "suites": {"required": True, "help": "a folder of JSON suite files, or a .parquet table of them"},
         "timings": {"required": True, "help": "the call timings, as Parquet"},
@@ -182,9 +243,14 @@ def _parser() -> argparse.ArgumentParser:
     add("gate", _gate, "input", "lists", "list", "behaviour")
     add("gate-files", _gate_files, "input", "lists", "list", "behaviour")
     add("gate-inbox", _gate_inbox, "input", "lists", "list", "behaviour", "every", "files-per-batch")
-    add("gate-policies", _gate_policies, "input", "config")
+    add("gate-policies", _gate_policies, "input", "config", "kind")
+    add("redact", _redact, "input", "lists", "list", "mask")
     add("gate-stream", _gate_stream, "input", "lists", "list", "behaviour", "every", "horizon", "files-per-batch")
-    add("policy-stream", _policy_stream, "input", "config", "every", "horizon", "files-per-batch")
+    add("policy-stream", _policy_stream, "input", "config", "kind", "every", "horizon", "files-per-batch")
+    add("feed-stream", _feed_stream, "input", "phrases", "deliveries", "every", "horizon", "files-per-batch")
+    add("vet-feed", _vet_feed, "input", "phrases", "deliveries", "reviews")
+    add("admit", _admit, "input", "lists", "list", "increment")
+    add("settle", _settle, "reviews", "last-day")
     add("load-days", _load_days, "input", "lists", "list", "first-day", "last-day")
     add("revise", _revise, "input", "lists", "list", "revision")
     add("validate-suites", _validate_suites, "suites")

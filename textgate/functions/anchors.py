@@ -4,7 +4,7 @@ An *anchor* is a few bytes. A text gives one at every n-th position, and a phras
 so wherever the phrase occurs, one of its anchors meets one of the text's. The anchors of all phrases are summed up in
 a Bloom filter of bounded size, which also remembers how long the phrases behind each of its words can be.
 
-Both sides are handled as lowercased UTF-8, for which containment is the same as for characters.
+Both sides are handled as UTF-8, for which containment is the same as for characters.
 """
 
 from collections.abc import Iterator, Mapping
@@ -12,6 +12,7 @@ from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +30,13 @@ _MIN_WORDS = 1 << 14
 _TEXT_AT_ONCE = 1 << 18
 
 # This byte never occurs in UTF-8, so no phrase can match across the joint between two strings.
-_JOINT = b"\xff"
+JOINT = b"\xff"
 
+# For each width in use: the words of its filter, and the longest phrase that has an anchor in each.
+Filters = Mapping[int, tuple[np.ndarray, np.ndarray]]
+
+ANCHORS = "_anchor binary, _offset int, _length int"
+MARKS = "width int, word bigint, bits bigint, longest int"
 _EXCERPTS = "array<struct<width:int, lead:int, excerpt:binary>>"
 
 
@@ -47,17 +53,16 @@ def phrase_anchors(patterns: DataFrame) -> DataFrame:
     return pieces.select(anchor.alias("_anchor"), "_offset", length.alias("_length")).distinct()
 
 
-def excerpts(strings: Column, anchors: DataFrame) -> Column:
-    """The distinct stretches of ``strings`` around what may be one of the ``phrase_anchors``.
+def excerpts(strings: Column, filters: Broadcast) -> Column:
+    """The distinct stretches of ``strings``, lowercased, around what the ``anchor_filters`` take for an anchor.
 
     Each ``excerpt`` has the anchor's ``width`` bytes after ``lead`` others, and holds any phrase that occurs there.
     """
-    filters = anchors.sparkSession.sparkContext.broadcast(_filters(anchors))
     lower = lowercaser()
 
     def cut(rows: pa.Array) -> pa.Array:
         texts = [
-            _JOINT.join(lower(text.decode(errors="replace")).encode() for text in row or () if text)
+            JOINT.join(lower(text.decode(errors="replace")).encode() for text in row or () if text)
             for row in rows.cast(pa.list_(pa.large_binary())).to_pylist()
         ]
         found, numbered = [set() for _ in texts], zip(accumulate(map(len, texts)), range(len(texts)))
@@ -71,28 +76,47 @@ def excerpts(strings: Column, anchors: DataFrame) -> Column:
     return F.arrow_udf(cut, _EXCERPTS).asNondeterministic()(strings)
 
 
-def _filters(anchors: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each width in use: the words of its filter, and the longest phrase that has an anchor in each."""
-    counts = anchors.groupBy(F.length("_anchor")).count().collect()
-    sizes = {width: min(max(2 * count, _MIN_WORDS), MAX_WORDS) for width, count in counts}
+def filter_marks(anchors: DataFrame) -> DataFrame:
+    """The ``MARKS`` that ``anchors`` leave in filters of the greatest size. Those of several tables can be united."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for width, size in sizes.items():
+            for width in STRIDES:
                 own = batch.filter(batch["width"].to_numpy() == width)
                 raw = b"".join(own["_anchor"].to_pylist())
-                words, masks = _locate(hash_windows(raw, np.arange(len(own)) * width, width), size)
+                words, masks = _locate(hash_windows(raw, np.arange(len(own)) * width, width), MAX_WORDS)
                 columns = [own["width"], words, masks.view(np.int64), own["_length"]]
                 yield pa.record_batch(columns, ["width", "word", "bits", "longest"])
 
-    marks = anchors.withColumn("width", F.length("_anchor"))
-    marks = marks.mapInArrow(mark, "width int, word bigint, bits bigint, longest int").groupBy("width", "word")
-    widths, words, bits, longest = map(np.array, marks.agg(F.bit_or("bits"), F.max("longest")).toArrow().columns)
-    filters = {width: (np.zeros(size, np.uint64), np.zeros(size, np.int32)) for width, size in sizes.items()}
-    for width, (all_bits, all_longest) in filters.items():
-        own = widths == width
-        all_bits[words[own]], all_longest[words[own]] = bits[own].view(np.uint64), longest[own]
-    return filters
+    return anchors.withColumn("width", F.length("_anchor")).mapInArrow(mark, MARKS)
+
+
+def united_marks(marks: DataFrame) -> DataFrame:
+    """One row for each word that ``marks`` touch, and so at most ``MAX_WORDS`` for a width."""
+    return marks.groupBy("width", "word").agg(F.bit_or("bits").alias("bits"), F.max("longest").alias("longest"))
+
+
+def anchor_filters(marks: DataFrame) -> Broadcast:
+    """The ``Filters`` of some ``filter_marks``. One with few marks is folded up to fit a processor's cache."""
+    widths, words, bits, longest = map(np.array, united_marks(marks).toArrow().columns)
+    filters = {}
+    for width, count in zip(*np.unique(widths, return_counts=True)):
+        own, size = widths == width, min(max(2 << int(count).bit_length(), _MIN_WORDS), MAX_WORDS)
+        filters[int(width)] = all_bits, all_longest = np.zeros(size, np.uint64), np.zeros(size, np.int32)
+        np.bitwise_or.at(all_bits, words[own] // (MAX_WORDS // size), bits[own].view(np.uint64))
+        np.maximum.at(all_longest, words[own] // (MAX_WORDS // size), longest[own])
+    return marks.sparkSession.sparkContext.broadcast(filters)
+
+
+def possible_anchors(raw: bytes, filters: Filters) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Some at a time: a width, the places in ``raw`` that pass its filter, and how long a phrase there can be."""
+    for start in range(0, len(raw), _TEXT_AT_ONCE):
+        for width, (bits, longest) in filters.items():
+            stretch = raw[start : start + _TEXT_AT_ONCE + width - 1]
+            places = np.arange(0, len(stretch) - width + 1, STRIDES[width])
+            words, masks = _locate(hash_windows(stretch, places, width), len(bits))
+            passed = np.flatnonzero(bits[words] & masks == masks)
+            yield width, start + places[passed], longest[words[passed]]
 
 
 def _locate(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,15 +127,11 @@ def _locate(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return ((hashes >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).view(np.int64), masks
 
 
-def _cut(texts: list[bytes], filters: Mapping[int, tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[int, tuple]]:
-    raw, bounds = _JOINT.join(texts), np.cumsum([0, *(len(text) + 1 for text in texts)])
-    for width, (bits, longest) in filters.items():
-        stride = STRIDES[width]
-        words, masks = _locate(hash_windows(raw, np.arange(0, len(raw) - width + 1, stride), width), len(bits))
-        passed = np.flatnonzero(bits[words] & masks == masks)
-        at = passed * stride
+def _cut(texts: list[bytes], filters: Filters) -> Iterator[tuple[int, tuple]]:
+    raw, bounds = JOINT.join(texts), np.cumsum([0, *(len(text) + 1 for text in texts)])
+    for width, at, longest in possible_anchors(raw, filters):
         places = np.searchsorted(bounds, at, "right") - 1
-        starts = np.maximum(at - stride + 1, bounds[places])
-        ends = np.minimum(at + longest[words[passed]], bounds[places + 1] - 1)
+        starts = np.maximum(at - STRIDES[width] + 1, bounds[places])
+        ends = np.minimum(at + longest, bounds[places + 1] - 1)
         for place, lead, start, end in zip(places.tolist(), (at - starts).tolist(), starts.tolist(), ends.tolist()):
             yield place, (width, lead, raw[start:end])

@@ -1,84 +1,59 @@
 """Getting a list's patterns to the executors as Aho-Corasick automata (Aho and Corasick, CACM 1975), at any size.
 
-A list of up to ``BROADCAST_LIMIT`` characters is compiled once and broadcast. A longer one is cut into shards of that
-size, which travel as plain text at a small fraction of an automaton's memory. For each batch, a task compiles from
-each shard in turn only the patterns whose first, middle and last bytes occur in the batch.
+A list of up to ``BROADCAST_LIMIT`` bytes is compiled once and broadcast. A longer one becomes a stored dictionary (see
+``functions.dictionary``), and for each batch a task compiles just those patterns that it finds there for the batch.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
-from itertools import accumulate, groupby
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from textgate.functions.byte_hashes import hash_windows
+from textgate.functions.dictionary import store_dictionary
 
-# The most pattern characters in one broadcast or automaton. An automaton takes about 35 bytes for each.
+# The most bytes of patterns in one broadcast or automaton. An automaton takes about 35 bytes for each.
 BROADCAST_LIMIT = 4_000_000
 
-# A pattern is sampled by pieces of the greatest of these widths that it has. A batch marks its pieces in a table.
-_WIDTHS = (1, 2, 4, 8)
-_TABLE_BITS = 25
-
-
-class Automata:
-    """Patterns with labels. In each automaton, a pattern's value is its length and its labels."""
-
-    def __init__(self, labels_by_pattern: Mapping[str, tuple]):
-        context = SparkSession.active().sparkContext
-        self.is_sharded = sum(map(len, labels_by_pattern)) > BROADCAST_LIMIT
-        parts = map(_pack, _shards(labels_by_pattern)) if self.is_sharded else [_compile(labels_by_pattern.items())]
-        self._parts = [context.broadcast(part) for part in parts]
-
-    def covering(self, texts: list[str]) -> Iterator[ahocorasick.Automaton]:
-        """Automata, none empty, that between them hold every pattern occurring in ``texts``."""
-        parts = (part.value for part in self._parts)
-        if self.is_sharded:
-            present = _pieces_in(texts)
-            parts = (_compile(_entries(shard.filter(present[slots].all(axis=1)))) for shard, slots in parts)
-        return filter(len, parts)
-
-
-def _compile(entries: Iterable[tuple[str, tuple]]) -> ahocorasick.Automaton:
-    automaton = ahocorasick.Automaton()
-    for pattern, labels in entries:
-        automaton.add_word(pattern, (len(pattern), labels))
-    automaton.make_automaton()
-    return automaton
-
-
-def _shards(labels_by_pattern: Mapping[str, tuple]) -> Iterator[dict[str, tuple]]:
-    placed = zip(accumulate(map(len, labels_by_pattern)), labels_by_pattern.items())
-    for _, members in groupby(placed, lambda member: member[0] // BROADCAST_LIMIT):
-        yield dict(entry for _, entry in members)
-
-
-def _pack(shard: dict[str, tuple]) -> tuple[pa.Table, np.ndarray]:
-    """A shard as a table, and the slots of each pattern's three pieces."""
-    table = pa.table({"pattern": list(shard), "labels": list(shard.values())})
-    raw, lengths = "".join(shard).encode(), pc.binary_length(table["pattern"]).to_numpy().astype(np.int64)
-    starts, slots = np.cumsum(lengths) - lengths, np.zeros((len(shard), 3), np.uint32)
-    for width in _WIDTHS:
-        fits = lengths >= width
-        slots[fits] = _slots(raw, starts[fits, None] + (lengths[fits, None] - width) * np.arange(3) // 2, width)
-    return table, slots
-
-
-def _entries(shard: pa.Table) -> Iterator[tuple[str, list]]:
-    return zip(shard["pattern"].to_pylist(), shard["labels"].to_pylist())
-
-
-def _pieces_in(texts: list[str]) -> np.ndarray:
-    raw, present, step = "".join(texts).encode(), np.zeros(1 << _TABLE_BITS, bool), 1 << 18
-    for start in range(0, len(raw), step):
-        stretch = raw[start : start + step + max(_WIDTHS)]
-        for width in _WIDTHS:
-            present[_slots(stretch, np.arange(len(stretch) - width + 1), width)] = True
-    return present
-
-
-def _slots(raw: bytes, starts: np.ndarray, width: int) -> np.ndarray:
-    return hash_windows(raw, starts, width) >> np.uint64(64 - _TABLE_BITS)
+# Distinct patterns with the labels of each: in memory, or as rows (phrase, labels).
+Entries = Mapping[str, Sequence] | DataFrame
+
+# For a batch of texts, some automata, none empty, that between them hold each pattern in it once. In an automaton, a
+# pattern's value is its length and its labels.
+Automata = Callable[[list[str]], Iterable[ahocorasick.Automaton]]
+
+
+def placed_by_size(entries: Entries) -> Entries:
+    """``entries`` in memory if they are few enough to broadcast, and otherwise as a table. They are measured first."""
+    if not isinstance(entries, DataFrame):
+        if sum(len(pattern.encode()) for pattern in entries) <= BROADCAST_LIMIT:
+            return entries
+        table = pa.table({"phrase": list(entries), "labels": list(entries.values())})
+        return SparkSession.active().createDataFrame(table)
+    if (entries.agg(F.sum(F.octet_length("phrase"))).first()[0] or 0) > BROADCAST_LIMIT:
+        return entries
+    return dict(zip(*entries.select("phrase", "labels").toArrow().to_pydict().values()))
+
+
+def automata_for(entries: Entries) -> Automata:
+    """The automata for entries that have been ``placed_by_size``. The result can be sent to executors."""
+    if isinstance(entries, DataFrame):
+        dictionary = store_dictionary(entries)
+        return lambda texts: _compiled(dictionary.entries_in(texts))
+    shared = SparkSession.active().sparkContext.broadcast(list(_compiled(entries.items())))
+    return lambda texts: shared.value
+
+
+def _compiled(entries: Iterable[tuple[str, Sequence]]) -> Iterator[ahocorasick.Automaton]:
+    entries = iter(entries)
+    while True:
+        automaton, size = ahocorasick.Automaton(), 0
+        for pattern, labels in entries:
+            automaton.add_word(pattern, (len(pattern), labels))
+            if (size := size + len(pattern)) > BROADCAST_LIMIT:
+                break
+        if not size:
+            return
+        automaton.make_automaton()
+        yield automaton

@@ -9,22 +9,41 @@ unreadable JSON payload is told from a clean one.
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
-from functools import cached_property
-from typing import Literal
+from functools import cached_property, reduce
+from typing import Literal, Self
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textgate.errors import WordListError
+from textgate.functions import sql_predicates
 from textgate.functions.arrays import computed_once, constant
-from textgate.functions.automata import Automata
+from textgate.functions.automata import Entries, automata_for, placed_by_size
 from textgate.functions.casing import lower, lowercaser
+from textgate.functions.json_text import string_finder
+from textgate.functions.masking import MASKED_TYPE, masked_payloads
 from textgate.functions.scanner import Scanner, each_hit_by_own_words
 from textgate.functions.sieve import build_sieve
+from textgate.sources.tables import local_table
 
 Strategy = Literal["auto", "native", "automaton"]
 
+# A list in memory, or a table with the column ``phrase``, whose null and empty values are ignored. A table is in the
+# order of its column ``place``, if it has one.
+Words = Iterable[str] | DataFrame
+
+# The places of a list that are ranked by one task.
+_RANKED_TOGETHER = 1 << 20
+
+
+def phrase_table(spark: SparkSession, words: Words) -> DataFrame:
+    """Any ``words`` as rows ``(place, phrase)``."""
+    if not isinstance(words, DataFrame):
+        return local_table(spark, list(enumerate(words)), "place bigint, phrase string")
+    place = F.col("place") if "place" in words.columns else F.hash("phrase")
+    return words.where(F.col("phrase") != "").select(place.cast("bigint").alias("place"), "phrase")
+
 
 def _spellings(words: Iterable[str], case_sensitive: bool) -> dict[str, str]:
     """Each distinct pattern, in list order, with the first word that gives it."""
@@ -38,11 +57,15 @@ def _spellings(words: Iterable[str], case_sensitive: bool) -> dict[str, str]:
     return spellings
 
 
-def _scanner(labels_by_pattern: Mapping[str, tuple], case_sensitive: bool) -> Scanner:
+def _pattern(case_sensitive: bool) -> Column:
+    return (F.col("phrase") if case_sensitive else F.lower("phrase")).alias("phrase")
+
+
+def _scanner(entries: Entries, case_sensitive: bool) -> Scanner:
     # Built here and not in Scanner, which travels to executors and so must not refer to a cached function.
-    automata, comparable = Automata(labels_by_pattern), str if case_sensitive else lowercaser()
-    sieve = None if automata.is_sharded else build_sieve(labels_by_pattern, case_sensitive, comparable)
-    return Scanner(automata, comparable, sieve)
+    entries, comparable = placed_by_size(entries), str if case_sensitive else lowercaser()
+    sieve = None if isinstance(entries, DataFrame) else build_sieve(entries, case_sensitive, comparable)
+    return Scanner(automata_for(entries), comparable, sieve)
 
 
 def _in_python(kernel: Callable[..., pa.Array], return_type: str, *columns: Column | str) -> Column:
@@ -55,21 +78,48 @@ class Matcher:
 
     Both strategies give the same answers. ``"automaton"`` reads each text once, however long the list. ``"native"``
     uses only built-in functions and so needs no Python worker, but reads each text once per word; ``"auto"`` picks it
-    for lists of at most one word. Positions always come from the automaton.
+    for lists of at most one word. Positions always come from the automaton, and so do all answers for a table of words.
     """
 
-    def __init__(self, words: Iterable[str], *, case_sensitive: bool = False, strategy: Strategy = "auto"):
+    def __init__(self, words: Words, *, case_sensitive: bool = False, strategy: Strategy = "auto"):
         if strategy not in ("auto", "native", "automaton"):
             raise ValueError(f"unknown strategy {strategy!r}")
-        self._spellings = _spellings(words, case_sensitive)
-        self._native = strategy == "native" or (strategy == "auto" and len(self._spellings) <= 1)
         self.case_sensitive = case_sensitive
+        if isinstance(words, DataFrame):
+            self._table, self._spellings, self._native = phrase_table(words.sparkSession, words), None, False
+        else:
+            self._table, self._spellings = None, _spellings(words, case_sensitive)
+            self._native = strategy == "native" or (strategy == "auto" and len(self._spellings) <= 1)
+
+    @classmethod
+    def of(cls, words: "Words | Matcher", *, case_sensitive: bool = False) -> Self:
+        """A matcher for ``words``, which may be one already, so that a job with several steps compiles them once."""
+        if not isinstance(words, Matcher):
+            return cls(words, case_sensitive=case_sensitive)
+        if words.case_sensitive != case_sensitive:
+            raise WordListError(f"a matcher with case_sensitive={case_sensitive} is needed here")
+        return words
 
     @property
     def patterns(self) -> list[str]:
-        """The distinct words in list order, lowercased unless case matters."""
+        """The distinct words of a list in memory, in list order, lowercased unless case matters."""
+        if self._spellings is None:
+            raise WordListError("a table of words is never fetched whole: use pattern_table")
         return list(self._spellings)
 
+    def pattern_table(self, spark: SparkSession) -> DataFrame:
+        """``(word, rank, spelling)``: each pattern, its place among them from 1, and the first word that gives it."""
+        if self._table is None:
+            ranked = [(pattern, rank, word) for rank, (pattern, word) in enumerate(self._spellings.items(), start=1)]
+            return local_table(spark, ranked, "word string, rank int, spelling string")
+        entries = self._table.select(_pattern(self.case_sensitive).alias("word"), F.struct("*").alias("first"))
+        firsts = entries.groupBy("word").agg(F.min("first").alias("first"))
+        firsts = firsts.withColumn("part", F.floor(F.col("first.place") / _RANKED_TOGETHER))
+        earlier = F.sum("count").over(Window.orderBy("part")) - F.col("count")
+        parts = firsts.groupBy("part").count().select("part", earlier.alias("earlier"))
+        rank = (F.col("earlier") + F.row_number().over(Window.partitionBy("part").orderBy("first"))).cast("int")
+        return firsts.join(parts, "part").select("word", rank.alias("rank"), F.col("first.phrase").alias("spelling"))
+
     def any_hit(self, strings: Column) -> Column:
         """Whether one of ``strings`` is hit."""
         if self._native:
@@ -116,24 +166,43 @@ class Matcher:
         Of the matches that start at one position, the word that is first in the list wins. ``rank`` is its place
         among the patterns, from 1, and ``word`` is spelt as in the list.
         """
-        ranked = enumerate(self._spellings.items(), start=1)
-        labels = {pattern: ({"rank": rank, "word": word},) for rank, (pattern, word) in ranked}
-        scanner = _scanner(labels, self.case_sensitive)
+        if self._table is None:
+            ranked = enumerate(self._spellings.items(), start=1)
+            entries = {pattern: ({"rank": rank, "word": word},) for rank, (pattern, word) in ranked}
+        else:
+            labels = F.array(F.struct("rank", F.col("spelling").alias("word"))).alias("labels")
+            entries = self.pattern_table(self._table.sparkSession).select(F.col("word").alias("phrase"), labels)
+        scanner = _scanner(entries, self.case_sensitive)
         return _in_python(lambda texts: scanner.earliest(texts), "struct<position:int, rank:int, word:string>", text)
 
-    def register(self, spark: SparkSession, name: str) -> None:
-        """Make the list available to SQL as the predicate ``name(text)``, which is never null."""
-        scanner = self._scanner
+    def masked_json(self, payload: Column | str, *, mask: str = "*") -> Column:
+        """``struct<text, masked>``: JSON text with ``mask`` for each character in a match, and the number of those.
+
+        Only string values are searched, and all else stays as it was written. Null if the payload is unreadable.
+        """
+        finder, settings = string_finder(), (self._scanner, not self.case_sensitive, mask)
+        return _in_python(lambda texts: masked_payloads(texts, finder.strings(texts), *settings), MASKED_TYPE, payload)
 
-        def is_hit(texts: pa.Array) -> pa.Array:
-            one_each = pa.array(range(len(texts) + 1), pa.int32())
-            return scanner.any_hit(pa.ListArray.from_arrays(one_each, texts.cast(pa.large_string())))
+    def register(self, spark: SparkSession, name: str, *, payload_type: str = "string") -> None:
+        """Make the list available to SQL as four predicates, which are never null.
 
-        spark.udf.register(name, F.arrow_udf(is_hit, "boolean"))
+        ``name(value)`` sees every string in a value, and ``name_flat(value)`` only its own text or its direct values.
+        ``name_json(text)`` and ``name_json_flat(text)`` do the same for JSON text, and are true if it is unreadable.
+
+        With an automaton, the first two take a value of any type. Native predicates are SQL functions, which Spark
+        inlines into the query. Those have to declare one type, ``payload_type``.
+        """
+        if self._native:
+            sql_predicates.create_functions(spark, name, self.patterns, self.case_sensitive, payload_type)
+        else:
+            sql_predicates.register_scanner(spark, name, self._scanner)
 
     @cached_property
     def _scanner(self) -> Scanner:
-        return _scanner({pattern: (pattern,) for pattern in self._spellings}, self.case_sensitive)
+        if self._table is None:
+            return _scanner({pattern: (pattern,) for pattern in self._spellings}, self.case_sensitive)
+        patterns = self._table.select(_pattern(self.case_sensitive)).distinct()
+        return _scanner(patterns.withColumn("labels", F.array("phrase")), self.case_sensitive)
 
     @cached_property
     def _pattern_array(self) -> Column:
@@ -156,15 +225,20 @@ class Matcher:
 class ListMatcher:
     """Several word lists, keyed by name or by number, that share one automaton and so one pass over the text."""
 
-    def __init__(self, lists: Mapping[str | int, Iterable[str]], *, case_sensitive: bool = False):
-        keys_by_pattern = defaultdict(tuple)
-        for key, words in lists.items():
-            for pattern in _spellings(words, case_sensitive):
-                keys_by_pattern[pattern] += (key,)
+    def __init__(self, lists: Mapping[str | int, Words], *, case_sensitive: bool = False):
         self.keys = sorted(lists)
-        self._scanner = _scanner(keys_by_pattern, case_sensitive)
         numbered = any(isinstance(key, int) for key in lists)
         self._key_type, self._array_type = (pa.int64(), "array<bigint>") if numbered else (pa.string(), "array<string>")
+        if spark := next((words.sparkSession for words in lists.values() if isinstance(words, DataFrame)), None):
+            tables = (phrase_table(spark, words).withColumn("key", F.lit(key)) for key, words in lists.items())
+            by_pattern = reduce(DataFrame.union, tables).groupBy(_pattern(case_sensitive))
+            entries = by_pattern.agg(F.collect_set("key").alias("labels"))
+        else:
+            entries = defaultdict(tuple)
+            for key, words in lists.items():
+                for pattern in _spellings(words, case_sensitive):
+                    entries[pattern] += (key,)
+        self._scanner = _scanner(entries, case_sensitive)
 
     def all_lists(self) -> Column:
         """The sorted keys of all the lists."""

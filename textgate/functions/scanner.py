@@ -29,7 +29,7 @@ class Scanner:
     def any_hit(self, rows: pa.ListArray, whole: bool = False) -> pa.Array:
         """For each list of strings, whether one of them holds a pattern, or equals one if ``whole``."""
         hit = np.zeros(len(rows), dtype=bool)
-        hit[_row_numbers(rows)[self._hit_places(rows.flatten(), whole)]] = True
+        hit[_row_numbers(rows)[self.hit_places(rows.flatten(), whole)]] = True
         return pa.array(hit, mask=rows.is_null().to_numpy(zero_copy_only=False))
 
     def each_hit(self, rows: pa.ListArray, whole: bool) -> pa.Array:
@@ -39,7 +39,7 @@ class Scanner:
     def strings_hit(self, rows: pa.ListArray) -> pa.Array:
         """For each list of strings, those that hold a pattern."""
         texts = rows.flatten()
-        places = self._hit_places(texts, whole=False)
+        places = self.hit_places(texts)
         return _regroup(texts.take(places), _row_numbers(rows)[places], rows)
 
     def labels(self, rows: pa.ListArray, label_type: pa.DataType, whole: bool) -> pa.Array:
@@ -75,7 +75,18 @@ class Scanner:
                 best[place] = min(best[place] or match, match)
         return pa.array(best, pa.struct({"position": pa.int32(), "rank": pa.int32(), "word": pa.string()}))
 
-    def _hit_places(self, texts: pa.Array, whole: bool) -> np.ndarray:
+    def covered(self, texts: pa.Array) -> dict[int, bytearray]:
+        """For the place of each text that is hit: which characters of its comparable form lie in a match."""
+        marks = {}
+        for automaton, place, text in self._trials(texts):
+            for last, (length, _) in automaton.iter(text):
+                if place not in marks:
+                    marks[place] = bytearray(len(text))
+                marks[place][last + 1 - length : last + 1] = b"\1" * length
+        return marks
+
+    def hit_places(self, texts: pa.Array, whole: bool = False) -> np.ndarray:
+        """The places of the texts that hold a pattern, or equal one if ``whole``."""
         places = [
             place
             for automaton, place, text in self._trials(texts)
@@ -89,7 +100,7 @@ class Scanner:
         places = pc.indices_nonzero(reduce(pc.or_, matches) if matches else texts.is_valid())
         raw = texts.take(places).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         suspects = [self._comparable(text.decode("utf-8", "replace")) for text in raw]
-        for automaton in self._automata.covering(suspects):
+        for automaton in self._automata(suspects):
             yield from zip(repeat(automaton), places.to_numpy().tolist(), suspects)
 
 

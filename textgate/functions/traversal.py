@@ -13,11 +13,11 @@ from pyspark.sql.types import ArrayType, CharType, DataType, MapType, StringType
 from textgate.functions.arrays import no_strings
 from textgate.functions.json_text import ARGUMENTS_TYPE
 
-_TEXT_TYPES = (StringType, CharType, VarcharType)
+TEXT_TYPES = (StringType, CharType, VarcharType)
 
-# In JSON as Spark prints it: from the end of the last match, skip punctuation, numbers and keys up to a string value.
+# In JSON text: from the end of the last match, skip punctuation, numbers and keys up to a string value.
 _QUOTED = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_NEXT_STRING_VALUE = rf'\G[^"]*+(?:{_QUOTED}:[^"]*+)*+({_QUOTED})'
+NEXT_STRING_VALUE = rf'\G[^"]*+(?:{_QUOTED}\s*+:[^"]*+)*+({_QUOTED})'
 
 
 def column_strings(df: DataFrame, columns: str | Sequence[str], *, deep: bool = True) -> Column:
@@ -33,15 +33,15 @@ def column_strings(df: DataFrame, columns: str | Sequence[str], *, deep: bool =
 
 def string_leaves(value: Column, data_type: DataType, levels: int | None = None) -> Column:
     """The strings inside at most ``levels`` containers of ``value``. The array is never null, but its items can be."""
-    if not _holds_text(data_type, levels):
+    if not holds_text(data_type, levels):
         return no_strings()
-    if isinstance(data_type, _TEXT_TYPES):
+    if isinstance(data_type, TEXT_TYPES):
         return F.array(value.cast("string"))
     if isinstance(data_type, VariantType):
         return _variant_strings(value, levels)
     below = None if levels is None else levels - 1
     if isinstance(data_type, StructType):
-        fields = [field for field in data_type if _holds_text(field.dataType, below)]
+        fields = [field for field in data_type if holds_text(field.dataType, below)]
         return _joined([string_leaves(value[field.name], field.dataType, below) for field in fields])
     items = F.map_values(value) if isinstance(data_type, MapType) else value
     (item_type,) = _child_types(data_type)
@@ -86,7 +86,7 @@ def _members(value: Column, data_type: DataType) -> Column:
 
 def _variant_strings(value: Column, levels: int | None) -> Column:
     if levels is None:
-        quoted = F.regexp_extract_all(F.to_json(value), F.lit(_NEXT_STRING_VALUE), 1)
+        quoted = F.regexp_extract_all(F.to_json(value), F.lit(NEXT_STRING_VALUE), 1)
         decoded = F.from_json(F.concat(F.lit("["), F.array_join(quoted, ","), F.lit("]")), "array<string>")
         return F.coalesce(decoded, no_strings())
     own = F.array(F.when(F.to_json(value).startswith('"'), value.cast("string")))
@@ -102,11 +102,12 @@ def _child_types(data_type: DataType) -> list[DataType]:
     return [data_type.elementType] if isinstance(data_type, ArrayType) else []
 
 
-def _holds_text(data_type: DataType, levels: int | None) -> bool:
-    if isinstance(data_type, (*_TEXT_TYPES, VariantType)):
+def holds_text(data_type: DataType, levels: int | None) -> bool:
+    """Whether a value of this type can have a string inside at most ``levels`` containers."""
+    if isinstance(data_type, (*TEXT_TYPES, VariantType)):
         return True
     below = None if levels is None else levels - 1
-    return levels != 0 and any(_holds_text(child, below) for child in _child_types(data_type))
+    return levels != 0 and any(holds_text(child, below) for child in _child_types(data_type))
 
 
 def _joined(arrays: list[Column]) -> Column:

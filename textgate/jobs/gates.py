@@ -1,6 +1,6 @@
 """Gating a batch of requests and delivering them.
 
-Each job fills all its folders with one partitioned write, so every request lands in exactly one of them and a rerun
+Each job fills all its folders as one version of its output, so every request lands in exactly one of them and a rerun
 replaces them together. Each returns the rows as read back from ``output``.
 """
 
@@ -9,6 +9,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textgate.functions.matching import Matcher, Words
+from textgate.functions.names import unused_name
 from textgate.operators.gate import Behaviour, gate, gate_lines, with_verdict
 from textgate.operators.policies import AUDIT, PolicySet, apply_policies, with_audit_rows
 from textgate.operators.request_log import per_request, without_copies
@@ -16,18 +18,37 @@ from textgate.storage.outputs import publish
 
 
 def run_gate(
-    requests: DataFrame, words: Iterable[str] | DataFrame, output: str, *, behaviour: Behaviour = Behaviour.LOWER_DEEP
+    requests: DataFrame, words: Words, output: str, *, behaviour: Behaviour = Behaviour.LOWER_DEEP
 ) -> DataFrame:
     """Write each logged request, whole, to ``verdict=accepted`` or, with its violation, to ``verdict=rejected``."""
-    return route_verdicts(gate(without_copies(requests), words, behaviour=behaviour), output)
+    matcher = Matcher(words, case_sensitive=Behaviour(behaviour).is_exact)
+    return route_verdicts((gate(part, matcher, behaviour=behaviour) for part in without_copies(requests)), output)
 
 
-def route_verdicts(judged: DataFrame, output: str) -> DataFrame:
-    """Write rows that have been through a gate to one folder for each verdict."""
+def route_verdicts(judged: DataFrame | Iterable[DataFrame], output: str) -> DataFrame:
+    """Write rows that have been through a gate, whole or in portions, to one folder for each verdict."""
     return publish(judged, output, partition_by=["verdict"])
 
 
-def run_flat_gate(requests: DataFrame, words: Iterable[str], output: str, *, case_sensitive: bool) -> DataFrame:
+def run_redaction(requests: DataFrame, words: Words, output: str, *, mask: str = "*") -> DataFrame:
+    """Pass each logged request on, in ``output=passed``, with the listed words in its JSON ``args`` masked.
+
+    ``masked`` counts the characters replaced, and the ``outcome`` is ``redacted`` or ``clean``. A payload that is
+    ``unreadable`` cannot be made safe, and goes unchanged to ``output=quarantine``.
+    """
+    working = unused_name(requests, "redaction")
+    redaction, result = Matcher(words).masked_json("args", mask=mask), F.col(working)
+    columns = {
+        "args": F.coalesce(result["text"], "args"),
+        "masked": F.zeroifnull(result["masked"]),
+        "outcome": F.when(result.isNull(), "unreadable").when(result["masked"] > 0, "redacted").otherwise("clean"),
+        "output": F.when(result.isNull(), "quarantine").otherwise("passed"),
+    }
+    parts = (part.withColumn(working, redaction).withColumns(columns) for part in without_copies(requests))
+    return publish((part.drop(working) for part in parts), output, partition_by=["output"])
+
+
+def run_flat_gate(requests: DataFrame, words: Words, output: str, *, case_sensitive: bool) -> DataFrame:
     """Judge the log by a flat behaviour, and record the outcome without the payloads.
 
     Blocked requests go to the table ``output=audit`` with their violation and the argument at fault, ``blocked_key``.
@@ -41,7 +62,7 @@ def run_flat_gate(requests: DataFrame, words: Iterable[str], output: str, *, cas
 
 
 def run_file_gate(
-    lines: DataFrame, words: Iterable[str], output: str, *, behaviour: Behaviour = Behaviour.LOWER_DEEP
+    lines: DataFrame, words: Words, output: str, *, behaviour: Behaviour = Behaviour.LOWER_DEEP
 ) -> DataFrame:
     """Write every line of some request files, as it came and with its file's name, to the folder of its ``outcome``."""
     return publish(gate_lines(lines, words, behaviour=behaviour), output, partition_by=["outcome"])
@@ -49,5 +70,6 @@ def run_file_gate(
 
 def run_policy_gate(requests: DataFrame, policies: PolicySet, output: str) -> DataFrame:
     """Write each request to ``output=accepted`` or ``output=rejected``, and each permissive hit to ``output=audit``."""
-    judged = apply_policies(without_copies(requests), policies)
-    return publish(with_audit_rows(judged), output, partition_by=["output"])
+    policies.bind(requests)
+    judged = (with_audit_rows(apply_policies(part, policies)) for part in without_copies(requests))
+    return publish(judged, output, partition_by=["output"])

@@ -1,26 +1,39 @@
 """Jobs that write an improved word list or phrase table."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textgate.analysis.feeds import with_covers
+from textgate.analysis.feeds import vetted_phrases, with_covers
 from textgate.analysis.list_tuning import harmful_words
-from textgate.functions.casing import lower
-from textgate.sources.tables import SCHEMAS, local_table
+from textgate.functions.matching import Words, phrase_table
 from textgate.storage.outputs import publish
+from textgate.storage.scratch import stored
 
 
-def prune_list(requests: DataFrame, list_name: str, words: Sequence[str], reviews: DataFrame, output: str) -> DataFrame:
+def prune_list(requests: DataFrame, list_name: str, words: Words, reviews: DataFrame, output: str) -> DataFrame:
     """Write the list without its ``harmful_words``, in its own order and spelling, and return the steps taken."""
     steps = harmful_words(requests, words, reviews)
-    removed = {step.word for step in steps.collect()}
-    kept = [word for word in words if lower(word) not in removed]
-    publish(local_table(requests.sparkSession, [(list_name, kept)], SCHEMAS["word_lists"]), output)
+    kept = phrase_table(requests.sparkSession, words).join(steps, F.lower("phrase") == F.col("word"), "left_anti")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "phrase")))["phrase"]
+    publish(kept.agg(F.lit(list_name).alias("list_name"), in_order.alias("words")), output)
     return steps
 
 
+def vet_deliveries(
+    deliveries: DataFrame, phrases: DataFrame, requests: DataFrame, reviews: DataFrame, output: str
+) -> DataFrame:
+    """Try delivered phrases on the logged traffic before they go live, and return them as ``vetted_phrases``.
+
+    ``<output>/phrases`` becomes the next phrase table: the present one and the admitted rows, unchanged. The others go
+    to ``<output>/set_aside`` with their status and counts. A rerun replaces both.
+    """
+    vetted = stored(vetted_phrases(deliveries, phrases, requests, reviews), "vetted-phrases")
+    is_admitted = F.col("status") == "admitted"
+    publish(vetted.where(~is_admitted), f"{output}/set_aside")
+    publish(phrases.unionByName(vetted.where(is_admitted).select(*phrases.columns)), f"{output}/phrases")
+    return vetted
+
+
 def reduce_phrases(phrases: DataFrame, output: str) -> DataFrame:
     """Write the phrase table without the rows that change no verdict, and return those with their ``covered_by``."""
     covered = with_covers(phrases)

@@ -1,17 +1,20 @@
 """Jobs that hand logged traffic on: to reviewers for a second look, and to test suites once it has been reviewed."""
 
-from collections.abc import Sequence
+import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textgate.analysis.feeds import caught_too_late
-from textgate.functions.arrays import constant, is_filled
+from textgate.functions.arrays import is_filled
+from textgate.functions.matching import Words
 from textgate.functions.timeslots import utc_day
 from textgate.operators.bloom import BloomFilter
 from textgate.operators.request_log import drop_copies, latest_labels, maybe_reviewed, request_strings
 from textgate.sources.suites import parse_suites, read_suite_files
-from textgate.storage.outputs import publish, write_version
+from textgate.sources.tables import collect_configuration
+from textgate.storage import folders
+from textgate.storage.outputs import UNMARKED, new_version, publish
 from textgate.storage.scratch import materialize
 
 
@@ -22,14 +25,12 @@ def queue_for_second_look(requests: DataFrame, phrases: DataFrame, output: str)
     return publish(drop_copies(candidates).join(found, "request_id"), output)
 
 
-def export_suites(
-    requests: DataFrame, reviews: DataFrame, list_name: str, words: Sequence[str], output: str
-) -> DataFrame:
+def export_suites(requests: DataFrame, reviews: DataFrame, list_name: str, words: Words, output: str) -> DataFrame:
     """Write one suite file for each tenant and UTC day, and return the suites as read back and checked.
 
     A sample is a reviewed request that has a string: its id as the name, its strings joined by line feeds, and its
     latest label. Samples are in order of receipt, then of id. Each file also states its ``tenant_id`` and ``day``.
-    A suite is one JSON document, so a tenant's reviewed requests of one day must fit in a task.
+    The samples of a suite are sorted on disk and streamed into its file, a line each, so no row holds a whole suite.
     """
     payloads = drop_copies(maybe_reviewed(requests, reviews).select("request_id", "received_at", "tenant_id", "args"))
     labelled = payloads.join(latest_labels(reviews), "request_id").withColumn("strings", request_strings())
@@ -38,14 +39,24 @@ def export_suites(
         F.array_join("strings", "\n").alias("text"),
         F.col("label").alias("should_block"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("received_at", "request_id", sample.alias("sample"))))["sample"]
-    lists = constant([{"name": list_name, "words": list(words)}], "array<struct<name:string, words:array<string>>>")
-    suites = (
-        labelled.where(is_filled("strings"))
-        .groupBy("tenant_id", utc_day("received_at").alias("day"))
-        .agg(lists.alias("deny_word_lists"), in_order.alias("sample_texts"))
+    about = F.to_json(F.struct("tenant_id", utc_day("received_at").alias("day")))
+    order = ["received_at", "request_id"]
+    samples = labelled.where(is_filled("strings")).withColumns({"about": about, "sample": F.to_json(sample)})
+
+    if isinstance(words, DataFrame):
+        words = [word for _, word in sorted(collect_configuration(words, "the words that every suite repeats"))]
+    lists = json.dumps([{"name": list_name, "words": list(words)}])
+    opening = F.concat(F.rtrim("about", F.lit("}")), F.lit(f',"deny_word_lists":{lists},"sample_texts":[\n'))
+    in_suite = Window.partitionBy("suite").orderBy(*order)
+    line = F.concat(
+        F.when(F.lag("suite").over(in_suite).isNull(), opening).otherwise(""),
+        "sample",
+        F.when(F.lead("suite").over(in_suite).isNull(), "]}").otherwise(","),
     )
+    lines = samples.withColumn("suite", F.md5("about")).withColumn("line", line).sortWithinPartitions("suite", *order)
     spark = requests.sparkSession
-    writer = suites.repartition(spark.sparkContext.defaultParallelism).write.format("json")
-    files = read_suite_files(spark, write_version(spark, writer.option("maxRecordsPerFile", 1), output))
+    with new_version(spark, output) as folder:
+        lines.select("suite", "line").write.options(**UNMARKED).partitionBy("suite").text(folder)
+        folders.change_suffixes(spark, folder, "*/part-*", ".json")
+    files = read_suite_files(spark, folder)
     return parse_suites(files.select("*", F.inline(F.array(F.from_json("file_text", "tenant_id string, day date")))))

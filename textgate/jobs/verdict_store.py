@@ -1,16 +1,15 @@
 """A table of verdicts that is filled in scheduled increments and revised when the list changes."""
 
 import json
-from collections.abc import Iterable
-from datetime import UTC, date, datetime, time
+from datetime import date
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textgate.errors import ConfigurationError
-from textgate.functions.matching import Matcher
-from textgate.functions.timeslots import DAY, utc_day
+from textgate.functions.matching import Matcher, Words
+from textgate.functions.timeslots import DAY, day_start, utc_day
 from textgate.operators.gate import REJECTED, verdict_name
 from textgate.operators.request_log import is_rejected, per_request
 from textgate.sources.tables import local_table
@@ -45,7 +44,7 @@ class VerdictStore:
         self._lists = KeyedTable(spark, f"{folder}/revisions", "revision string, list_sha256 string", keys=["revision"])
         self._spark = spark
 
-    def load(self, requests: DataFrame, words: Iterable[str], increment: str) -> None:
+    def load(self, requests: DataFrame, words: Words, increment: str) -> None:
         """Screen the requests of the named increment, store their verdicts and correct the totals of their days."""
         label = f"load-{increment}"
         if self.daily_totals.has_applied(label):
@@ -56,19 +55,19 @@ class VerdictStore:
         self.verdicts.upsert(per_request(requests, day.alias("day"), "tenant_id", late, verdict), label)
         self._recount(label)
 
-    def load_days(self, log: DataFrame, words: Iterable[str], first_day: date, last_day: date) -> None:
+    def load_days(self, log: DataFrame, words: Words, first_day: date, last_day: date) -> None:
         """``load`` the part of ``log`` that was logged on these UTC days, both included."""
-        start, end = (datetime.combine(day, time(), UTC) for day in (first_day, last_day + DAY))
+        start, end = day_start(first_day), day_start(last_day + DAY)
         increment = log.where((F.col("logged_at") >= start) & (F.col("logged_at") < end))
         self.load(increment, words, f"{first_day}_{last_day}")
 
-    def revise(self, log: DataFrame, words: Iterable[str], revision: str) -> DataFrame:
+    def revise(self, log: DataFrame, words: Words, revision: str) -> DataFrame:
         """Judge the stored requests that ``log`` holds by a new list, and return the changes of the named revision.
 
         Only the verdicts that change are written. Each ``change`` is ``released`` or ``quarantined``. A name that
         has been used with other words is refused.
         """
-        label, words = f"revision-{revision}", list(words)
+        label, words = f"revision-{revision}", words if isinstance(words, DataFrame) else list(words)
         self._bind(revision, words, label)
         fresh = per_request(log, verdict_name(is_rejected(words)).alias("new_verdict"))
         compared = self.verdicts.read().withColumnRenamed("verdict", "old_verdict").join(fresh, "request_id")
@@ -82,8 +81,12 @@ class VerdictStore:
         self._recount(label)
         return logged
 
-    def _bind(self, revision: str, words: list[str], label: str) -> None:
-        digest = sha256(json.dumps(sorted(Matcher(words).patterns)).encode()).hexdigest()
+    def _bind(self, revision: str, words: Words, label: str) -> None:
+        if isinstance(words, DataFrame):
+            content = Matcher(words).pattern_table(self._spark).agg(F.bit_xor(F.xxhash64("word"))).first()
+        else:
+            content = sorted(Matcher(words).patterns)
+        digest = sha256(json.dumps(content).encode()).hexdigest()
         self._lists.upsert(local_table(self._spark, [(revision, digest)], "revision string, list_sha256 string"), label)
         if self._lists.read_upsert(label).first().list_sha256 != digest:
             raise ConfigurationError(f"the revision {revision!r} was run with other words; choose a new name")

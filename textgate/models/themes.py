@@ -6,13 +6,11 @@ one commoner listed word, with which it occurs or shares companions. The links f
 so the number of themes comes from the data and nothing depends on a random start.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textgate.functions.arrays import constant, no_strings
-from textgate.functions.matching import Matcher
+from textgate.functions.arrays import no_strings
+from textgate.functions.matching import Matcher, Words
 from textgate.functions.tokens import distinct_tokens
 from textgate.operators.components import connected_components
 from textgate.operators.request_log import drop_copies, is_rejected, request_strings
@@ -32,15 +30,15 @@ _MIN_Z = 4
 _FULL_WEIGHT_TERMS = 50
 
 
-def quarantine_themes(requests: DataFrame, words: Iterable[str], *, typical: int = 8) -> DataFrame:
+def quarantine_themes(requests: DataFrame, words: Words, *, typical: int = 8) -> DataFrame:
     """Each rejected request with its ``theme``, the ``theme_size`` and the theme's ``typical_words``, commonest first.
 
     Of the themes of its listed words, a request takes the one to which most of all its words belong. An unreadable
     request is judged by its raw text. A theme's number is the place in the list, from 1, of its first listed word.
     """
-    patterns = Matcher(words).patterns
-    quarantine = materialize(_quarantine(requests, patterns))
-    assigned = materialize(_assign(quarantine, _themed_terms(quarantine, patterns)))
+    matcher = Matcher(words)
+    quarantine = materialize(_quarantine(requests, matcher))
+    assigned = materialize(_assign(quarantine, _themed_terms(quarantine, matcher.pattern_table(requests.sparkSession))))
     sizes = assigned.groupBy("theme").agg(F.count("*").alias("theme_size"))
     summaries = sizes.join(_typical_words(assigned, typical), "theme", "left")
     return assigned.join(materialize(summaries), "theme").select(
@@ -48,15 +46,15 @@ def quarantine_themes(requests: DataFrame, words: Iterable[str], *, typical: int
     )
 
 
-def _quarantine(requests: DataFrame, patterns: list[str]) -> DataFrame:
+def _quarantine(requests: DataFrame, matcher: Matcher) -> DataFrame:
     """Each rejected request with the listed words ``found`` in it, and its ``terms``: those and all its other words."""
-    rejected = drop_copies(requests.select("request_id", "args", is_rejected(patterns)).where("rejected"))
+    rejected = drop_copies(requests.select("request_id", "args", is_rejected(matcher)).where("rejected"))
     texts = rejected.withColumn("texts", F.coalesce(request_strings(), F.array("args")))
-    found = texts.withColumn("found", Matcher(patterns).words_in(F.col("texts")))
+    found = texts.withColumn("found", matcher.words_in(F.col("texts")))
     return found.select("request_id", "found", F.array_union("found", distinct_tokens("texts")).alias("terms"))
 
 
-def _themed_terms(quarantine: DataFrame, patterns: list[str]) -> DataFrame:
+def _themed_terms(quarantine: DataFrame, patterns: DataFrame) -> DataFrame:
     """``(term, uses, is_listed, theme)`` for the listed words and the terms that go with one."""
     weight = (_FULL_WEIGHT_TERMS / F.greatest(F.size("terms"), F.lit(_FULL_WEIGHT_TERMS))).cast("decimal(7,6)")
     total = float(quarantine.agg(F.sum(weight)).first()[0] or 0)
@@ -65,8 +63,8 @@ def _themed_terms(quarantine: DataFrame, patterns: list[str]) -> DataFrame:
     counts = materialize(terms.groupBy("term").agg(F.sum("weight").alias("uses"), is_listed.alias("is_listed")))
 
     # As a struct, a listed word sorts by how common it is and carries its place in the list.
-    place = F.array_position(constant(patterns, "array<string>"), F.col("term")).alias("place")
-    listed = counts.where("is_listed").select("term", F.struct("uses", place).alias("word"))
+    places = patterns.select(F.col("word").alias("term"), F.col("rank").cast("bigint").alias("place"))
+    listed = counts.where("is_listed").join(places, "term").select("term", F.struct("uses", "place").alias("word"))
     pairs = materialize(_associations(terms, counts, listed, total))
     companions = pairs.where("not is_listed").groupBy("term").agg(F.max(F.struct("z", "word"))["word"].alias("word"))
     owners = companions.unionByName(listed).withColumnRenamed("word", "owner")

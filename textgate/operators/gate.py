@@ -1,6 +1,6 @@
 """The gate: a verdict for every request of a table or stream. Payloads are never changed."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
@@ -9,11 +9,10 @@ from pyspark.sql.types import DataType, StringType
 
 from textgate.functions.arrays import constant
 from textgate.functions.json_text import json_arguments, json_strings, json_views
-from textgate.functions.matching import ListMatcher, Matcher
+from textgate.functions.matching import ListMatcher, Matcher, Words
+from textgate.functions.names import unused_name
 from textgate.functions.traversal import string_leaves, typed_arguments
-from textgate.operators.phrase_join import with_phrase_hit
-from textgate.sources.request_files import parse_request_lines
-from textgate.sources.tables import collect_configuration
+from textgate.sources.request_files import line_fault, parsed_line
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
@@ -67,7 +66,7 @@ def with_verdict(requests: DataFrame, rejected: Column) -> DataFrame:
 
 def gate(
     requests: DataFrame,
-    words: Iterable[str] | DataFrame,
+    words: Words | Matcher,
     *,
     behaviour: Behaviour = Behaviour.LOWER_DEEP,
     payload: str = "args",
@@ -76,29 +75,25 @@ def gate(
 
     ``payload`` is a typed column or a column of JSON text. Unreadable JSON is rejected and a null payload accepted.
     The flat behaviours also add ``blocked_key``, the name of the first argument that was hit.
-
-    ``words`` can also be a DataFrame with the column ``phrase``. For the deep behaviour on a table, it stays on the
-    cluster; otherwise it is fetched as a list.
     """
-    is_deep = Behaviour(behaviour).is_deep
-    if isinstance(words, DataFrame) and (requests.isStreaming or not is_deep):
-        words = [row.phrase for row in collect_configuration(words.select("phrase"), "the phrases") if row.phrase]
-    if isinstance(words, DataFrame):
-        judged = with_phrase_hit(requests, payload_strings(requests, payload), words, name="_hit")
-    elif is_deep:
-        judged = requests.withColumn("_hit", Matcher(words).any_hit(payload_strings(requests, payload)))
+    behaviour, found = Behaviour(behaviour), unused_name(requests, "found")
+    if behaviour.is_deep:
+        judged, hit = requests.withColumn(found, Matcher.of(words).any_hit(payload_strings(requests, payload))), found
     else:
-        names = F.col("blocked_arguments")
-        judged = with_blocked_arguments(requests, words, behaviour=behaviour, payload=payload)
-        judged = judged.withColumns({"_hit": F.array_size(names) > 0, "blocked_key": F.get(names, 0)}).drop(names)
-    hit = F.col("_hit")
-    return with_verdict(judged.withColumn("readable", hit.isNotNull()), F.coalesce(hit, F.lit(True))).drop("_hit")
+        judged = with_blocked_arguments(requests, words, behaviour=behaviour, payload=payload, name=found)
+        judged, hit = judged.withColumn("blocked_key", F.get(found, 0)), F.array_size(found) > 0
+    return with_verdict(judged.withColumn("readable", F.isnotnull(hit)), F.coalesce(hit, F.lit(True))).drop(found)
 
 
 def with_blocked_arguments(
-    requests: DataFrame, words: Iterable[str], *, behaviour: Behaviour = Behaviour.LOWER_DEEP, payload: str = "args"
+    requests: DataFrame,
+    words: Words | Matcher,
+    *,
+    behaviour: Behaviour = Behaviour.LOWER_DEEP,
+    payload: str = "args",
+    name: str = "blocked_arguments",
 ) -> DataFrame:
-    """Add ``blocked_arguments``: the names, in payload order, of the top-level arguments that are hit.
+    """Add the column ``name``: the names, in payload order, of the top-level arguments that are hit.
 
     ``payload`` is a struct, a map or JSON text. The array is null only where the JSON is unreadable.
     """
@@ -108,24 +103,25 @@ def with_blocked_arguments(
         arguments = json_arguments(payload, deep=behaviour.is_deep, members=behaviour.is_exact)
     else:
         arguments = typed_arguments(F.col(payload), data_type, deep=behaviour.is_deep, members=behaviour.is_exact)
-    names = _names_hit(F.col("_arguments"), words, behaviour)
-    return requests.withColumn("_arguments", arguments).withColumn("blocked_arguments", names).drop("_arguments")
+    parsed = unused_name(requests, "arguments")
+    return requests.withColumn(parsed, arguments).withColumn(name, _names_hit(parsed, words, behaviour)).drop(parsed)
 
 
-def gate_lines(lines: DataFrame, words: Iterable[str], *, behaviour: Behaviour = Behaviour.LOWER_DEEP) -> DataFrame:
+def gate_lines(lines: DataFrame, words: Words, *, behaviour: Behaviour = Behaviour.LOWER_DEEP) -> DataFrame:
     """Judge each ``raw_line`` of a table or stream, adding ``prompt_id``, ``blocked_key`` and ``outcome``.
 
-    Sound lines are ``accepted`` or ``rejected``. The rest are ``blank``, ``unreadable`` or ``invalid``.
+    Sound lines are ``accepted`` or ``rejected``. The rest are ``blank``, ``unreadable``, ``invalid`` or ``skipped``.
     """
-    behaviour = Behaviour(behaviour)
-    parsed = parse_request_lines(lines, deep=behaviour.is_deep, members=behaviour.is_exact)
-    judged = parsed.withColumn("blocked_key", F.get(_names_hit(F.col("arguments"), words, behaviour), 0))
-    outcome = F.coalesce("fault", verdict_name(F.col("blocked_key").isNotNull()))
-    return judged.select(*lines.columns, "prompt_id", "blocked_key", outcome.alias("outcome"))
+    behaviour, request = Behaviour(behaviour), unused_name(lines, "request")
+    parsed = lines.withColumn(request, parsed_line(deep=behaviour.is_deep, members=behaviour.is_exact))
+    blocked_key = F.get(_names_hit(f"{request}.arguments", words, behaviour), 0)
+    judged = parsed.withColumns({"prompt_id": F.col(request)["prompt_id"], "blocked_key": blocked_key})
+    outcome = F.coalesce(line_fault(F.col(request)), verdict_name(F.isnotnull("blocked_key")))
+    return judged.withColumn("outcome", outcome).drop(request)
 
 
-def _names_hit(arguments: Column, words: Iterable[str], behaviour: Behaviour) -> Column:
-    matcher = Matcher(words, case_sensitive=behaviour.is_exact)
+def _names_hit(column: str, words: Words | Matcher, behaviour: Behaviour) -> Column:
+    arguments, matcher = F.col(column), Matcher.of(words, case_sensitive=behaviour.is_exact)
     hits = matcher.each_hit(arguments["strings"])
     if behaviour.is_exact:
         hits = F.zip_with(hits, matcher.each_hit(arguments["members"], whole=True), lambda a, b: a | b)
@@ -133,24 +129,25 @@ def _names_hit(arguments: Column, words: Iterable[str], behaviour: Behaviour) ->
 
 
 def with_blocking_lists(
-    requests: DataFrame, matchers: Mapping[Behaviour, ListMatcher], *, payload: str = "args"
+    requests: DataFrame, matchers: Mapping[Behaviour, ListMatcher], *, payload: str = "args", prefix: str = ""
 ) -> DataFrame:
-    """Add a column named after each behaviour: the keys of its matcher's lists that block the payload under it.
+    """Add, as ``prefix`` and each behaviour's name, the keys of its matcher's lists that block the payload under it.
 
     They are null if the payload is unreadable. It is parsed once, and its strings never return to the JVM.
     """
     if all(behaviour.is_deep for behaviour in matchers):
         strings = payload_strings(requests, payload)
-        return requests.withColumns({each.value: matcher.lists_in(strings) for each, matcher in matchers.items()})
-    found, searches, blocking = F.col("_found"), {}, {}
+        return requests.withColumns({prefix + each: matcher.lists_in(strings) for each, matcher in matchers.items()})
+    working = unused_name(requests, "found")
+    found, searches, blocking = F.col(working), {}, {}
     for behaviour, matcher in matchers.items():
         searches[behaviour.value] = matcher, "deep" if behaviour.is_deep else "flat", False
-        blocking[behaviour.value] = found[behaviour.value]
+        blocking[prefix + behaviour] = found[behaviour.value]
         if behaviour.is_exact:
             searches["equal"] = matcher, "members", True
-            blocking[behaviour.value] = F.array_union(found[behaviour.value], found["equal"])
-    searched = requests.withColumn("_found", ListMatcher.lists_in_fields(_payload_views(requests, payload), searches))
-    return searched.withColumns(blocking).drop("_found")
+            blocking[prefix + behaviour] = F.array_union(found[behaviour.value], found["equal"])
+    searched = requests.withColumn(working, ListMatcher.lists_in_fields(_payload_views(requests, payload), searches))
+    return searched.withColumns(blocking).drop(working)
 
 
 def _payload_views(requests: DataFrame, payload: str) -> Column:

@@ -1,8 +1,8 @@
 """Joining records to a table of phrases on "the text contains the phrase", ignoring case.
 
-The phrase table is measured first. One that is small enough is broadcast as an automaton. Any other stays
-distributed, and containment is turned into two equi-joins, at a cost that grows with the sum of the two sides
-rather than their product:
+The phrase table is measured first. One that is small enough is broadcast as an automaton. Any other stays distributed.
+``screen_join``, which must not move the rows that it keeps, then looks their text up in a stored dictionary. In
+``phrase_hits``, containment is turned into two equi-joins, at a cost that grows with the sum of the two sides:
 
 1. One scan cuts out the excerpts that may hold an anchor of a phrase (see ``functions.anchors``). No other text leaves
    the scan. Joining them to the distinct ``(anchor, offset, length)`` of the phrases gives the spans where a phrase
@@ -15,15 +15,15 @@ A hot phrase or anchor skews only the streamed side of a join, which adaptive ex
 from collections.abc import Sequence
 from typing import Literal
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textgate.functions.anchors import excerpts, phrase_anchors
+from textgate.functions.anchors import anchor_filters, excerpts, filter_marks, phrase_anchors
 from textgate.functions.automata import BROADCAST_LIMIT
 from textgate.functions.matching import Matcher
-from textgate.functions.traversal import column_strings
 from textgate.operators.bloom import BloomFilter
-from textgate.operators.screen import Columns
+from textgate.operators.screen import Columns, keep_blocked, keep_clean
 from textgate.storage.scratch import materialize
 
 
@@ -39,67 +39,43 @@ def phrase_hits(
 
     ``phrases`` has a column ``phrase``, whose null and empty values are ignored.
     """
-    patterns = _patterns(phrases)
-    matcher = _broadcast_matcher(patterns, broadcast_limit)
-    if matcher is None:
+    patterns = phrases.where(F.col("phrase") != "").select(F.lower("phrase").alias("phrase")).distinct()
+    if records.isStreaming:
+        matcher = Matcher(patterns)
+    elif (patterns.agg(F.sum(F.octet_length("phrase"))).first()[0] or 0) <= min(broadcast_limit, BROADCAST_LIMIT):
+        matcher = Matcher(patterns.toArrow()["phrase"].to_pylist())
+    else:
         return _hits_by_shuffle(records, keys, strings, patterns).distinct()
-    found = records.select(*keys, matcher.words_in(strings).alias("_found"))
-    return found.select(*keys, F.explode("_found").alias("phrase")).distinct()
+    found = records.select(F.struct(*keys).alias("key"), matcher.words_in(strings).alias("found"))
+    return found.select("key.*", F.explode("found").alias("phrase")).distinct()
 
 
-def screen_join(
-    df: DataFrame,
-    columns: Columns,
-    phrases: DataFrame,
-    *,
-    keep: Literal["clean", "blocked"],
-    broadcast_limit: int = BROADCAST_LIMIT,
-) -> DataFrame:
-    """``keep_clean`` or ``keep_blocked`` for words that come as a table of any size: an anti or semi join."""
+def screen_join(df: DataFrame, columns: Columns, phrases: DataFrame, *, keep: Literal["clean", "blocked"]) -> DataFrame:
+    """The anti or semi join of a table or stream with a table of any size. The text is read once and not shuffled."""
     if keep not in ("clean", "blocked"):
         raise ValueError(f"keep must be 'clean' or 'blocked', not {keep!r}")
-    flagged = with_phrase_hit(df, column_strings(df, columns), phrases, name="_hit", broadcast_limit=broadcast_limit)
-    return flagged.where(F.col("_hit") == (keep == "blocked")).drop("_hit")
-
-
-def with_phrase_hit(
-    df: DataFrame, strings: Column, phrases: DataFrame, *, name: str, broadcast_limit: int = BROADCAST_LIMIT
-) -> DataFrame:
-    """Add the column ``name``: whether one of the row's ``strings`` contains a phrase, or null if the array is null."""
-    patterns = _patterns(phrases)
-    matcher = _broadcast_matcher(patterns, broadcast_limit)
-    if matcher is not None:
-        return df.withColumn(name, matcher.any_hit(strings))
-    # Equal strings have equal verdicts, so their digest serves as a key, and only rows that may be hit are joined.
-    keyed = df.withColumn("_strings", strings).withColumn("_digest", F.unhex(F.sha2(F.to_json("_strings"), 256)))
-    hits = materialize(_hits_by_shuffle(keyed, ["_digest"], F.col("_strings"), patterns).select("_digest").distinct())
-    may_be_hit = BloomFilter(hits, F.xxhash64("_digest"), hits.count())
-    suspects = may_be_hit.sift(keyed).drop("_strings").join(hits.withColumn("_found", F.lit(True)), "_digest", "left")
-    judged = may_be_hit.strangers(keyed).drop("_strings").unionByName(suspects, allowMissingColumns=True)
-    hit = F.when(F.col("_digest").isNotNull(), F.col("_found").isNotNull())
-    return judged.withColumn(name, hit).drop("_digest", "_found")
+    return (keep_clean if keep == "clean" else keep_blocked)(df, columns, phrases)
 
 
-def _patterns(phrases: DataFrame) -> DataFrame:
-    return phrases.where(F.col("phrase") != "").select(F.lower("phrase").alias("phrase")).distinct()
+def anchor_probes(records: DataFrame, keys: Sequence[str], strings: Column, filters: Broadcast) -> DataFrame:
+    """Each ``_anchor`` that passes the ``filters``, after ``_lead`` bytes of its ``_excerpt``, with the ``_key``."""
+    around = records.select(F.struct(*keys).alias("_key"), excerpts(strings, filters).alias("_excerpts"))
+    around = around.select("_key", F.inline("_excerpts").alias("_width", "_lead", "_excerpt"))
+    return around.withColumn("_anchor", F.substring("_excerpt", F.col("_lead") + 1, F.col("_width")))
 
 
-def _broadcast_matcher(patterns: DataFrame, limit: int) -> Matcher | None:
-    size = patterns.agg(F.sum(F.octet_length("phrase"))).first()[0] or 0
-    return Matcher(patterns.toArrow()["phrase"].to_pylist()) if size <= min(limit, BROADCAST_LIMIT) else None
+def cut_spans(probes: DataFrame, anchors: DataFrame) -> DataFrame:
+    """``(_key, _cut)``: the bytes that lie where a phrase with the anchor of a probe would."""
+    start, length = F.col("_lead") - F.col("_offset"), F.col("_length")
+    spans = probes.join(anchors, "_anchor").where((start >= 0) & (start + length <= F.length("_excerpt")))
+    return spans.select("_key", F.substring("_excerpt", start + 1, length).alias("_cut"))
 
 
 def _hits_by_shuffle(records: DataFrame, keys: Sequence[str], strings: Column, patterns: DataFrame) -> DataFrame:
     patterns = materialize(patterns)
     anchors = materialize(phrase_anchors(patterns))
-    around = records.select(*keys, excerpts(strings, anchors).alias("_excerpts"))
-    around = around.select(*keys, F.inline("_excerpts").alias("_width", "_lead", "_excerpt"))
-    probes = around.withColumn("_anchor", F.substring("_excerpt", F.col("_lead") + 1, F.col("_width")))
-
-    start, length = F.col("_lead") - F.col("_offset"), F.col("_length")
-    spans = probes.join(anchors, "_anchor").where((start >= 0) & (start + length <= F.length("_excerpt")))
-    cuts = spans.select(*keys, F.substring("_excerpt", start + 1, length).alias("_cut"))
+    cuts = cut_spans(anchor_probes(records, keys, strings, anchor_filters(filter_marks(anchors))), anchors)
     wanted = patterns.select(F.col("phrase").cast("binary").alias("_cut"))
     hits = BloomFilter(wanted, F.xxhash64("_cut"), patterns.count()).sift(cuts).join(wanted, "_cut", "left_semi")
     # The join key is not passed on. If a later step could reuse its partitioning, a hot phrase would not be split.
-    return hits.select(*keys, F.col("_cut").cast("string").alias("phrase"))
+    return hits.select("_key.*", F.col("_cut").cast("string").alias("phrase"))

@@ -8,11 +8,14 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from textgate.errors import ConfigurationError
 from textgate.functions.arrays import constant
 from textgate.functions.matching import ListMatcher
+from textgate.functions.names import unused_name
 from textgate.operators.gate import VIOLATION, Behaviour, with_blocking_lists, with_verdict
+from textgate.sources.tables import ABSENT_FROM
 
 ENFORCE = "enforce"
 PERMISSIVE = "permissive"
@@ -41,7 +44,7 @@ class Policy:
 
     policy_id: int
     name: str
-    words: Sequence[str]
+    words: Sequence[str] | DataFrame
     mode: str = ENFORCE
     priority: int | None = None
     conditions: Sequence[Mapping[str, Collection[str]]] = ()
@@ -68,8 +71,8 @@ class PolicySet:
             raise ConfigurationError("two policies have the same policy_id")
         active = [policy for policy in self.policies if policy.mode != DISABLED]
         active.sort(key=lambda policy: (policy.priority is None, policy.priority or 0, policy.policy_id))
-        conditions = [condition for policy in active for condition in policy.conditions]
-        self.scope_columns = sorted({name for condition in conditions for name in condition})
+        self._scoped = {name: each.name for each in reversed(active) for met in _restrictions(each) for name in met}
+        self.scope_columns = sorted(self._scoped)
         lists = defaultdict(dict)
         for rank, policy in enumerate(active):
             lists[Behaviour(policy.behaviour)][rank] = policy.words
@@ -77,11 +80,32 @@ class PolicySet:
         self._all_ranks = constant(list(range(len(active))), "array<int>")
         self._active = constant([_described(policy) for policy in active], f"array<{_POLICY_TYPE}>")
 
+    def bind(self, requests: DataFrame) -> None:
+        """Check every scope against the real columns of ``requests``, before any of them is read.
+
+        A policy applies to no request whose scope column is null. So a column that is missing, that a reader has had to
+        fill with nulls, or that cannot be compared with the listed values would switch the policy off unnoticed.
+        """
+        fields = {field.name.lower(): field for field in requests.schema}
+        for name, policy in self._scoped.items():
+            field = fields.get(name.lower().partition(".")[0])
+            if field is None:
+                fault = f"the requests have only {', '.join(requests.columns)}"
+            elif ABSENT_FROM in field.metadata:
+                fault = f"{field.metadata[ABSENT_FROM]} lacks it"
+            elif not isinstance(data_type := requests.select(name).schema[0].dataType, AtomicType):
+                fault = f"it is of the type {data_type.simpleString()}"
+            else:
+                continue
+            raise ConfigurationError(f"policy {policy!r} is scoped by the column {name}, but {fault}")
+
     def with_triggered(self, requests: DataFrame, name: str, *, payload: str = "args") -> DataFrame:
         """Add the sorted ranks of the active policies that hit the payload, scope aside: all, if it is unreadable."""
-        behaviours = [behaviour.value for behaviour in self._matchers]
+        self.bind(requests)
+        prefix = "_" * max(map(len, requests.columns))
+        behaviours = [prefix + behaviour for behaviour in self._matchers]
         ranks = F.sort_array(F.concat(F.array(), *behaviours).cast("array<int>"))
-        judged = with_blocking_lists(requests, self._matchers, payload=payload)
+        judged = with_blocking_lists(requests, self._matchers, payload=payload, prefix=prefix)
         return judged.withColumn(name, F.coalesce(ranks, self._all_ranks)).drop(*behaviours)
 
     def applying(self, ranks: Column | None = None) -> Column:
@@ -100,14 +124,17 @@ class PolicySet:
         return reduce(and_, checks, F.lit(True))
 
 
+def _restrictions(policy: Policy) -> list[dict[str, list[str]]]:
+    return [{name: list(allowed) for name, allowed in each.items() if allowed} for each in policy.conditions]
+
+
 def _described(policy: Policy) -> dict:
-    conditions = [{name: list(allowed) for name, allowed in each.items() if allowed} for each in policy.conditions]
     return {
         "policy_id": policy.policy_id,
         "enforcing": policy.mode == ENFORCE,
         "has_words": bool(policy.words),
         "message": BLOCK_MESSAGE.format(name=policy.name, **VIOLATION),
-        "conditions": conditions or [{}],
+        "conditions": _restrictions(policy) or [{}],
     }
 
 
@@ -122,11 +149,11 @@ def apply_policies(requests: DataFrame, policies: PolicySet, *, payload: str = "
     Besides the gate's verdict this adds ``blocked_by`` and ``message`` from the first enforcing policy that hits,
     and ``flagged_by``: the ascending ids of all the permissive policies that hit, even if the request is blocked.
     """
-    hits = F.col("_hits")
-    blocker = F.get(enforcing(hits), 0)
+    triggered, hits = unused_name(requests, "triggered"), unused_name(requests, "hits")
+    blocker = F.get(enforcing(F.col(hits)), 0)
     judged = (
-        policies.with_triggered(requests, "_triggered", payload=payload)
-        .withColumn("_hits", policies.applying(F.col("_triggered")))
+        policies.with_triggered(requests, triggered, payload=payload)
+        .withColumn(hits, policies.applying(F.col(triggered)))
         .withColumns(
             {
                 "blocked_by": blocker["policy_id"],
@@ -135,7 +162,7 @@ def apply_policies(requests: DataFrame, policies: PolicySet, *, payload: str = "
             }
         )
     )
-    return with_verdict(judged, F.col("blocked_by").isNotNull()).drop("_triggered", "_hits")
+    return with_verdict(judged, F.col("blocked_by").isNotNull()).drop(triggered, hits)
 
 
 def with_audit_rows(judged: DataFrame, *, payload: str = "args") -> DataFrame:

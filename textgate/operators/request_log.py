@@ -5,15 +5,16 @@ screened in the scan and dropped, so only narrow rows are shuffled. Copies are m
 shuffle, so even a request that fills a third of the log cannot overload a task.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textgate.functions.arrays import is_filled
 from textgate.functions.json_text import json_strings
-from textgate.functions.matching import Matcher
+from textgate.functions.matching import Matcher, Words
 from textgate.operators.bloom import BloomFilter
+from textgate.operators.deletion_vectors import DeletionVectors, addressable, row_address
 
 
 def request_strings() -> Column:
@@ -21,9 +22,9 @@ def request_strings() -> Column:
     return json_strings("args")
 
 
-def is_rejected(words: Iterable[str]) -> Column:
+def is_rejected(words: Words | Matcher) -> Column:
     """The column ``rejected``: whether a word hits the request or its payload is unreadable."""
-    return F.coalesce(Matcher(words).any_hit(request_strings()), F.lit(True)).alias("rejected")
+    return F.coalesce(Matcher.of(words).any_hit(request_strings()), F.lit(True)).alias("rejected")
 
 
 def per_request(requests: DataFrame, *columns: Column | str) -> DataFrame:
@@ -36,18 +37,23 @@ def drop_copies(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def without_copies(requests: DataFrame) -> DataFrame:
-    """Each request once with all its columns, for a job that needs no partitioning.
+def without_copies(requests: DataFrame) -> Iterator[DataFrame]:
+    """Each request once with all its columns, in portions for ``publish``. No payload is shuffled.
 
-    The repeated ids are found from the id column alone. Only the rows that may have one are sorted and shuffled.
+    The later copies are found from the id column alone and marked in deletion vectors. Rows without an id all stay.
     """
-    may_repeat = BloomFilter(requests.groupBy("request_id").count().where("count > 1"), F.xxhash64("request_id"))
-    return may_repeat.strangers(requests).unionByName(drop_copies(may_repeat.sift(requests)))
+    table = addressable(requests)
+    places = table.select("request_id", row_address(table).alias("address")).where("request_id IS NOT NULL")
+    repeated = places.groupBy("request_id").agg(F.min("address").alias("first"), F.count("*").alias("copies"))
+    repeated = repeated.where("copies > 1").select(F.col("request_id").alias("repeated_id"), "first")
+    # The null-safe key keeps the join from reusing the aggregation's partitions, where a hot id could not be split.
+    copies = places.join(repeated, F.col("request_id").eqNullSafe(F.col("repeated_id"))).where("address != first")
+    return DeletionVectors(copies.select("address.*")).remaining(table)
 
 
-def word_hits(requests: DataFrame, words: Iterable[str], *columns: Column | str) -> DataFrame:
+def word_hits(requests: DataFrame, words: Words | Matcher, *columns: Column | str) -> DataFrame:
     """The requests that the list hits, once each, with ``columns`` and the sorted lowercased ``words`` found."""
-    found = requests.select("request_id", *columns, Matcher(words).words_in(request_strings()).alias("words"))
+    found = requests.select("request_id", *columns, Matcher.of(words).words_in(request_strings()).alias("words"))
     return found.where(is_filled("words")).distinct()
 
 

@@ -1,20 +1,21 @@
-"""Screening the columns of any table or stream. Nothing here shuffles or runs a job.
+"""Screening the columns of any table or stream. Nothing here shuffles it or runs a job on it.
 
 Spark does not move later filters below a screen, so narrow a table down before screening it.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textgate.functions.json_text import json_strings
-from textgate.functions.matching import ListMatcher, Matcher
+from textgate.functions.matching import ListMatcher, Matcher, Words
+from textgate.functions.names import unused_name
 from textgate.functions.traversal import column_strings
 
-# What to look for: a list of words, a compiled list, or the caller's own test on one string.
-StringTest = Iterable[str] | Matcher | Callable[[Column], Column]
+# What to look for: a list or table of words, a compiled list, or the caller's own test on one string.
+StringTest = Words | Matcher | Callable[[Column], Column]
 Columns = str | Sequence[str]
 
 
@@ -40,12 +41,14 @@ def flag(df: DataFrame, columns: Columns, test: StringTest, *, deep: bool = True
 
 def keep_blocked(df: DataFrame, columns: Columns, test: StringTest, *, deep: bool = True) -> DataFrame:
     """The rows that ``is_blocked`` holds for."""
-    return flag(df, columns, test, deep=deep, name="_blocked").where("_blocked").drop("_blocked")
+    blocked = unused_name(df, "blocked")
+    return flag(df, columns, test, deep=deep, name=blocked).where(F.col(blocked)).drop(blocked)
 
 
 def keep_clean(df: DataFrame, columns: Columns, test: StringTest, *, deep: bool = True) -> DataFrame:
     """All the rows that ``keep_blocked`` leaves out."""
-    return flag(df, columns, test, deep=deep, name="_blocked").where("not _blocked").drop("_blocked")
+    blocked = unused_name(df, "blocked")
+    return flag(df, columns, test, deep=deep, name=blocked).where(~F.col(blocked)).drop(blocked)
 
 
 def flag_json(
@@ -63,16 +66,14 @@ def flag_json(
     """
     if on_unreadable not in ("block", "pass"):
         raise ValueError(f"on_unreadable must be 'block' or 'pass', not {on_unreadable!r}")
-    hit = F.col("_hit")
-    outcome = {"readable": hit.isNotNull(), name: F.coalesce(hit, F.lit(on_unreadable == "block"))}
-    return df.withColumn("_hit", _any_hit(json_strings(column), test)).withColumns(outcome).drop("_hit")
+    hit = unused_name(df, "hit_if_readable")
+    outcome = {"readable": F.isnotnull(hit), name: F.coalesce(hit, F.lit(on_unreadable == "block"))}
+    return df.withColumn(hit, _any_hit(json_strings(column), test)).withColumns(outcome).drop(hit)
 
 
-def list_matrix(
-    df: DataFrame, columns: Columns, lists: Mapping[str, Iterable[str]], *, deep: bool = True
-) -> DataFrame:
+def list_matrix(df: DataFrame, columns: Columns, lists: Mapping[str, Words], *, deep: bool = True) -> DataFrame:
     """Each row once per named list, with ``list_name`` and ``blocked``. The text is read once for all the lists."""
-    matcher = ListMatcher(lists)
-    judged = df.withColumn("_lists_hit", matcher.lists_in(column_strings(df, columns, deep=deep)))
+    matcher, lists_hit = ListMatcher(lists), unused_name(df, "lists_hit")
+    judged = df.withColumn(lists_hit, matcher.lists_in(column_strings(df, columns, deep=deep)))
     per_list = judged.withColumn("list_name", F.explode(matcher.all_lists()))
-    return per_list.withColumn("blocked", F.array_contains("_lists_hit", F.col("list_name"))).drop("_lists_hit")
+    return per_list.withColumn("blocked", F.array_contains(lists_hit, F.col("list_name"))).drop(lists_hit)

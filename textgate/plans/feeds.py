@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textgate.analysis import feeds
-from textgate.jobs.list_upkeep import reduce_phrases
+from textgate.jobs.list_upkeep import reduce_phrases, vet_deliveries
 from textgate.jobs.review_exports import queue_for_second_look
 from textgate.operators.phrase_join import screen_join
 from textgate.operators.request_log import per_request
-from textgate.plans.inputs import request_log
+from textgate.plans.inputs import request_log, review_log
 from textgate.sources.tables import read_table
 from textgate.storage.scratch import scratch_folder
 
@@ -55,3 +55,11 @@ def feed_hindsight(spark: SparkSession, data_dir: str) -> DataFrame:
     phrases = read_table(spark, data_dir, "feed_phrases").unionByName(read_table(spark, data_dir, "feed_updates"))
     queued = queue_for_second_look(request_log(spark, data_dir), phrases, scratch_folder(spark, "second-look"))
     return queued.select("request_id", "tenant_id", "received_at", "phrases", "first_phrase", "known_at")
+
+
+def vet_feed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each delivered phrase is admitted to the next phrase table, and the traffic that it would have hit."""
+    updates, phrases = (read_table(spark, data_dir, name) for name in ("feed_updates", "feed_phrases"))
+    traffic = request_log(spark, data_dir), review_log(spark, data_dir)
+    vetted = vet_deliveries(updates, phrases, *traffic, scratch_folder(spark, "next-feed"))
+    return vetted.select("phrase_id", "status", "requests", "abusive", "harmless")

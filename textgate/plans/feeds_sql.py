@@ -1,6 +1,6 @@
 """The results of the queries on phrase tables, stated in DuckDB SQL."""
 
-from textgate.plans.inputs_sql import STRINGS, lower
+from textgate.plans.inputs_sql import LABELS, STRINGS, lower
 
 _PATTERNS = f"""
 patterns AS MATERIALIZED (SELECT phrase_id, feed, {lower("phrase")} AS pattern FROM feed_phrases WHERE phrase <> '')"""
@@ -58,14 +58,33 @@ rings AS (SELECT user_id, min(origin) AS ring_id FROM reached GROUP BY user_id)
 SELECT *, count(*) OVER (PARTITION BY ring_id) AS ring_size FROM rings
 """
 
-FEED_HINDSIGHT = f"""
-WITH {STRINGS},
+DATED_HITS = f"""{STRINGS},
 known AS MATERIALIZED (
     SELECT {lower("phrase")} AS pattern, make_timestamp(epoch_us(min(added_at))) AS since
     FROM (FROM feed_phrases UNION ALL FROM feed_updates) WHERE phrase <> '' GROUP BY ALL
 ),
-hits AS (SELECT DISTINCT request_id, pattern, since FROM strings JOIN known ON contains(lowered, pattern))
+hits AS (SELECT DISTINCT request_id, pattern, since FROM strings JOIN known ON contains(lowered, pattern))"""
+
+FEED_HINDSIGHT = f"""
+WITH {DATED_HITS}
 SELECT request_id, tenant_id, received AS received_at, count(*) AS phrases,
        first(pattern ORDER BY since, pattern) AS first_phrase, min(since) AS known_at
 FROM requests JOIN hits USING (request_id) GROUP BY request_id, tenant_id, received HAVING known_at > received
 """
+
+VET_FEED_UPDATES = f"""
+WITH {STRINGS}, {_PATTERNS}, {LABELS},
+delivered AS MATERIALIZED (SELECT phrase_id, nullif({lower("phrase")}, '') AS offered FROM feed_updates),
+hits AS (SELECT DISTINCT phrase_id, request_id FROM strings JOIN delivered ON contains(lowered, offered)),
+covered AS (SELECT d.phrase_id FROM delivered d JOIN patterns ON contains(offered, pattern)),
+counted AS (
+    SELECT phrase_id, offered, count(request_id) AS requests, count(*) FILTER (label) AS abusive,
+           count(*) FILTER (NOT label) AS harmless
+    FROM delivered LEFT JOIN hits USING (phrase_id) LEFT JOIN latest_labels USING (request_id) GROUP BY ALL
+)
+SELECT phrase_id,
+       CASE WHEN offered IS NULL THEN 'unusable' WHEN phrase_id IN (FROM covered) THEN 'covered'
+            WHEN harmless > abusive THEN 'held' ELSE 'admitted' END AS status,
+       requests, abusive, harmless
+FROM counted
+"""

@@ -1,17 +1,20 @@
 """Queries that gate the request log in batches and store the outcome."""
 
+from collections.abc import Iterator
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textgate.functions.timeslots import DAY, utc_day
-from textgate.jobs.gates import route_verdicts, run_file_gate, run_flat_gate, run_gate, run_policy_gate
+from textgate.jobs.gates import route_verdicts, run_file_gate, run_flat_gate, run_gate, run_policy_gate, run_redaction
+from textgate.jobs.quarantine import Quarantine
 from textgate.jobs.verdict_store import VerdictStore
 from textgate.operators.gate import Behaviour, gate
 from textgate.operators.policies import AUDIT
-from textgate.plans.inputs import CANDIDATE, MAIN, configured_policies, listed_words, request_log
+from textgate.plans.inputs import CANDIDATE, configured_policies, listed_words, request_log, review_log
 from textgate.sources.gateway_config import load_policies, read_config
 from textgate.sources.tables import read_table
-from textgate.sources.word_lists import list_or_phrase_table
 from textgate.storage.scratch import scratch_folder
 
 INCREMENTS = 3
@@ -28,7 +31,7 @@ POLICY_SETTINGS = {
 
 def gate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged request with its verdict under the main list, after accepted and rejected were written apart."""
-    words = list_or_phrase_table(read_table(spark, data_dir, "word_lists"), MAIN)
+    words = listed_words(spark, data_dir)
     written = run_gate(request_log(spark, data_dir), words, scratch_folder(spark, "gate"))
     violation = [f"violation.{field}" for field in ("code", "reason", "description")]
     return written.select("request_id", "prompt_id", "args", "readable", "continue_processing", *violation)
@@ -78,16 +81,40 @@ def gate_mixed_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.where(F.col("output") != AUDIT).select("request_id", "blocked_by", "flagged_by")
 
 
-def upsert_daily_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily totals after the whole log was loaded in increments of whole days of logging."""
-    words, log = listed_words(spark, data_dir), request_log(spark, data_dir)
-    store = VerdictStore(spark, scratch_folder(spark, "verdicts"))
-    day, last_day = log.agg(utc_day(F.min("logged_at")), utc_day(F.max("logged_at"))).first()
+def redact_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged request as it is passed on with the words of the main list masked, unless it is unreadable."""
+    words = listed_words(spark, data_dir)
+    written = run_redaction(request_log(spark, data_dir), words, scratch_folder(spark, "redaction"))
+    passed_on = F.when(F.col("output") == "passed", F.col("args"))
+    return written.select("request_id", "outcome", passed_on.alias("redacted_args"), "masked")
+
+
+def settle_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of the moves into and out of quarantine after all reviews were applied in increments of whole days."""
+    words, reviews = listed_words(spark, data_dir), review_log(spark, data_dir)
+    quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"))
+    quarantine.admit(request_log(spark, data_dir), words, "all")
+    for _, last_day in _increments(reviews, "reviewed_at"):
+        quarantine.settle(reviews, last_day)
+    return quarantine.moves()
+
+
+def _increments(table: DataFrame, instant: str) -> Iterator[tuple[date, date]]:
+    """The first and last UTC days of a few spans that cover a table."""
+    day, last_day = table.agg(utc_day(F.min(instant)), utc_day(F.max(instant))).first()
     if day is not None:
         span = ((last_day - day).days // INCREMENTS + 1) * DAY
         while day <= last_day:
-            store.load_days(log, words, day, min(day + span - DAY, last_day))
+            yield day, min(day + span - DAY, last_day)
             day += span
+
+
+def upsert_daily_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily totals after the whole log was loaded in increments of whole days of logging."""
+    words, log = listed_words(spark, data_dir), request_log(spark, data_dir)
+    store = VerdictStore(spark, scratch_folder(spark, "verdicts"))
+    for first_day, last_day in _increments(log, "logged_at"):
+        store.load_days(log, words, first_day, last_day)
     return store.daily_totals.read()
 
 

@@ -116,3 +116,12 @@ WITH {JUDGED}, {REJUDGED}
 SELECT request_id, tenant_id, if(is_rejected, 'released', 'quarantined') AS change
 FROM rejudged WHERE is_rejected <> is_rejected_later
 """
+
+SETTLE_QUARANTINE = f"""
+WITH {JUDGED},
+wishes AS (SELECT *, coalesce(should_block, false) AS wanted FROM review_labels JOIN judged USING (request_id))
+SELECT review_id, request_id, make_timestamp(epoch_us(reviewed_at)) AS reviewed_at,
+       if(wanted, 'quarantined', 'released') AS change
+FROM wishes
+QUALIFY wanted <> coalesce(lag(wanted) OVER (PARTITION BY request_id ORDER BY reviewed_at, review_id), is_rejected)
+"""

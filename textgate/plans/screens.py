@@ -99,6 +99,25 @@ def screen_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def screen_sql_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every form, chat and logged request, screened from SQL at any depth and at the top level."""
+    Matcher(listed_words(spark, data_dir)).register(spark, "is_listed")
+    return spark.sql(
+        """
+        SELECT 'form' AS source, form_id AS record_id, is_listed(args) AS blocked_deep,
+               is_listed_flat(args) AS blocked_flat
+        FROM {forms}
+        UNION ALL
+        SELECT 'chat', chat_id, is_listed(args), is_listed_flat(args) FROM {chats}
+        UNION ALL
+        SELECT DISTINCT 'log', request_id, is_listed_json(args), is_listed_json_flat(args) FROM {log}
+        """,
+        forms=read_table(spark, data_dir, "form_requests"),
+        chats=read_table(spark, data_dir, "chat_requests"),
+        log=request_log(spark, data_dir),
+    )
+
+
 def screen_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each conversation, its offending turns and the first of them."""
     return hits.conversation_verdicts(read_table(spark, data_dir, "conversations"), CHAT_WORDS)

@@ -1,7 +1,7 @@
 """The results of the screening queries, stated in DuckDB SQL."""
 
 from textgate.plans.inputs import CHAT_WORDS, INSULTS, LICENCE_NOTICES
-from textgate.plans.inputs_sql import HITS, JUDGED, LISTED, PLACES, STRINGS, holds_any, lower
+from textgate.plans.inputs_sql import FLAT_HITS, HITS, JUDGED, LISTED, PLACES, STRINGS, holds_any, lower
 
 _FORM_VALUES = f"""
 form_values AS MATERIALIZED (
@@ -93,6 +93,17 @@ SELECT source, lang, count(*) AS documents, count(*) FILTER ({holds_any("lowered
 FROM texts GROUP BY source, lang
 """
 
+SCREEN_SQL_PAYLOADS = f"""
+SELECT 'form' AS source, form_id AS record_id, blocked AS blocked_deep, blocked AS blocked_flat FROM ({SCREEN_FIELDS})
+UNION ALL SELECT 'chat', * FROM ({SCREEN_NESTED})
+UNION ALL (
+    WITH {JUDGED}, {FLAT_HITS}
+    SELECT 'log', request_id, is_rejected,
+           unreadable OR request_id IN (SELECT request_id FROM lower_flat WHERE list_name = 'main')
+    FROM judged
+)
+"""
+
 SCREEN_CONVERSATIONS = f"""
 WITH turns AS (SELECT *, {holds_any(lower("text"), [word.lower() for word in CHAT_WORDS])} AS hit FROM conversations)
 SELECT conv_id, count(*) AS turns, count(*) FILTER (hit) AS hit_turns, bool_or(hit) AS blocked,

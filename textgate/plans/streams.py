@@ -1,7 +1,7 @@
 """Queries that replay the stored tables through the streaming jobs, with a stop and restart after every batch."""
 
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from textgate.operators.policies import AUDIT
 from textgate.plans.inputs import CANDIDATE, MAIN, configured_policies, listed_words, request_log
 from textgate.sources.tables import SCHEMAS, read_table
 from textgate.storage.scratch import scratch_folder
-from textgate.streaming import gates, list_edits, monitors, reviews, users
+from textgate.streaming import feeds, gates, list_edits, monitors, reviews, users
 from textgate.streaming.replay import Feed, LineFeed, in_order_of, replay, scattered
 
 # The gate is restarted with the candidate list once everything logged before this instant has arrived.
@@ -32,9 +32,10 @@ def gate_inbox_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     words = listed_words(spark, data_dir)
     jobs = {each: scratch_folder(spark, "inbox-stream") for each in (Behaviour.LOWER_FLAT, Behaviour.EXACT_FLAT)}
     lines = LineFeed(spark, data_dir, "request_lines", scattered() % 2)
+    streams = {each: lines.stream_for(folder) for each, folder in jobs.items()}
 
     def start() -> list[StreamingQuery]:
-        return [gates.start_file_gate(lines.stream, words, folder, behaviour=each) for each, folder in jobs.items()]
+        return [gates.start_file_gate(streams[each], words, folder, behaviour=each) for each, folder in jobs.items()]
 
     replay(start, lines, deliveries=[0, 1])
     outputs = [
@@ -44,6 +45,18 @@ def gate_inbox_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, outputs).select("line_id", "behaviour", "outcome", "blocked_key")
 
 
+def stream_feed_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arriving request's verdict under the feeds as they stood when it was made, and the phrase at fault."""
+    log, phrases = request_log(spark, data_dir), read_table(spark, data_dir, "feed_phrases")
+    # A request arrives when it is logged, but never ahead of the phrases that were added before it was made.
+    spans = partial(in_order_of, log, "logged_at")
+    requests = Feed(spark, data_dir, "prompt_requests", F.greatest(spans(), spans(applied_to="received_at")))
+    updates = Feed(spark, data_dir, "feed_updates", spans(applied_to="added_at"))
+    folder = scratch_folder(spark, "feed-stream")
+    replay(lambda: feeds.start_feed_gate(requests.stream, updates.stream, folder, phrases=phrases), updates, requests)
+    return feeds.read_feed_gate(spark, folder).select("request_id", "verdict", "phrase")
+
+
 def restart_with_new_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's verdict and the list that gave it, when the gate changes to the candidate list on the way."""
     old_words, folder = listed_words(spark, data_dir), scratch_folder(spark, "gate-stream")

@@ -1,10 +1,21 @@
 """What the streaming jobs hold once everything has arrived, stated in DuckDB SQL."""
 
+from textgate.plans.feeds_sql import DATED_HITS
 from textgate.plans.gates_sql import SOUND_LINES
 from textgate.plans.inputs_sql import EDITS, JUDGED, LISTED, POLICY_HITS, REJUDGED, lower
 
 GATE_REQUEST_STREAM = f"WITH {JUDGED} SELECT request_id, received AS received_at, tenant_id, verdict FROM judged"
 
+STREAM_FEED_GATE = f"""
+WITH {DATED_HITS},
+blamed AS (
+    SELECT request_id, first(pattern ORDER BY since, pattern) AS phrase
+    FROM hits JOIN requests USING (request_id) WHERE since <= received GROUP BY request_id
+)
+SELECT request_id, if(unreadable OR phrase IS NOT NULL, 'rejected', 'accepted') AS verdict, phrase
+FROM requests LEFT JOIN blamed USING (request_id)
+"""
+
 RESTART_WITH_NEW_LIST = f"""
 WITH {JUDGED}, {REJUDGED}
 SELECT request_id, if(logged < '2025-03-15', 'main', 'candidate') AS list_name,

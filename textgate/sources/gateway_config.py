@@ -14,7 +14,7 @@ from textgate.operators.gate import Behaviour
 from textgate.operators.policies import DISABLED, ENFORCE, MODES, Policy, PolicySet
 from textgate.sources.config_files import is_config_file, read_config_file, required, string_list
 from textgate.sources.tables import SCHEMAS, collect_configuration, local_table, read_parquet, read_table
-from textgate.sources.word_lists import usable_words
+from textgate.sources.word_lists import usable_lists
 
 log = logging.getLogger(__name__)
 
@@ -24,15 +24,6 @@ CONDITION_COLUMNS = {"prompts": "prompt_id", "server_ids": "server_id", "tenant_
 # The gateway hook at which prompts are screened.
 PROMPT_HOOK = "prompt_pre_fetch"
 
-# The behaviour of each matcher that a gateway can name, as "<package>.<matcher>.<class>", under "kind" or "plugin".
-MATCHER_BEHAVIOURS = {
-    "deny": Behaviour.EXACT_FLAT,
-    "deny_ac": Behaviour.LOWER_FLAT,
-    "deny_rust": Behaviour.LOWER_DEEP,
-    "deny_rust_rs": Behaviour.LOWER_DEEP,
-    "deny_rust_daac": Behaviour.LOWER_DEEP,
-}
-
 # Columns that a table of policies may have besides. Without them, a policy is lower-deep and holds at the prompt hook.
 _SETTINGS = "behaviour string, hooks array<string>"
 
@@ -50,18 +41,21 @@ class GatewayConfig(NamedTuple):
         return self._replace(policies=self.policies.withColumns(changed))
 
 
-def read_config(spark: SparkSession, path: str, *, tables: str = "gate") -> GatewayConfig:
+def read_config(
+    spark: SparkSession, path: str, *, tables: str = "gate", kinds: Mapping[str, Behaviour] | None = None
+) -> GatewayConfig:
     """Read a YAML or JSON file with ``plugins`` and ``routes``, or a folder's ``<tables>_policies`` and ``_routes``.
 
-    In a file, policies are numbered from 1 in the order written, and one without a ``mode`` enforces. A plugin with
-    neither ``words`` nor a known matcher belongs to another filter, and is reported and passed over. A file without
-    any policy is refused, as is a condition with an unknown field: either would let the wrong requests through.
+    In a file, policies are numbered from 1 in the order written, and one without a ``mode`` enforces. In place of a
+    ``behaviour``, a plugin may have a ``kind`` or ``plugin`` for which ``kinds`` gives one. A plugin with neither
+    ``words`` nor a known behaviour belongs to another filter, and is reported and passed over. A file without any
+    policy is refused, as is a condition with an unknown field: either would let the wrong requests through.
     """
     if not is_config_file(path):
         policies = read_parquet(spark, f"{path}/{tables}_policies.parquet", "gate_policies", besides=_SETTINGS)
         return GatewayConfig(policies, read_table(spark, path, f"{tables}_routes"))
     document = read_config_file(spark, path)
-    plugins = filter(_is_word_filter, required(document, "plugins"))
+    plugins = filter(_is_word_filter, (_with_behaviour(each, kinds or {}) for each in required(document, "plugins")))
     policies = [_policy_row(number, plugin) for number, plugin in enumerate(plugins, start=1)]
     if not policies:
         raise ConfigurationError(f"no plugin of {path} has config.words")
@@ -69,20 +63,20 @@ def read_config(spark: SparkSession, path: str, *, tables: str = "gate") -> Gate
     return GatewayConfig(local_table(spark, policies, f"{SCHEMAS['gate_policies']}, {_SETTINGS}"), routes)
 
 
+def _with_behaviour(plugin: dict, kinds: Mapping[str, Behaviour]) -> dict:
+    """The plugin with the behaviour that it states or its kind implies. An unknown one stays, to be refused."""
+    required(plugin, "name")
+    named = plugin.get("behaviour") or plugin.get("kind") or plugin.get("plugin")
+    return plugin | {"behaviour": named and str(kinds.get(str(named), named))}
+
+
 def _is_word_filter(plugin: dict) -> bool:
-    name = required(plugin, "name")
-    if "words" in (plugin.get("config") or {}) or _behaviour(plugin) in list(Behaviour):
+    if "words" in (plugin.get("config") or {}) or plugin["behaviour"] in list(Behaviour):
         return True
-    log.warning("plugin %r: passed over, because it has no config.words", name)
+    log.warning("plugin %r: passed over, because it has no config.words", plugin["name"])
     return False
 
 
-def _behaviour(plugin: dict) -> str | None:
-    """The behaviour that a plugin states or its matcher implies. An unknown one stays as written, to be refused."""
-    named = plugin.get("behaviour") or plugin.get("kind") or plugin.get("plugin")
-    return named and MATCHER_BEHAVIOURS.get(str(named).rpartition(".")[0].rpartition(".")[2], str(named))
-
-
 def _route_row(route: dict) -> tuple:
     return required(route, "path"), string_list(route.get("plugins"), "a route's plugins")
 
@@ -93,7 +87,7 @@ def _policy_row(policy_id: int, plugin: dict) -> tuple:
     if "words" not in required(plugin, "config"):
         raise ConfigurationError(f"'words' is missing from the config of {name!r}")
     config = {"words": string_list(plugin["config"]["words"], f"the words of {name!r}")}
-    settings = _behaviour(plugin), string_list(plugin.get("hooks"), f"the hooks of {name!r}")
+    settings = plugin["behaviour"], string_list(plugin.get("hooks"), f"the hooks of {name!r}")
     return policy_id, name, plugin.get("mode", ENFORCE), plugin.get("priority"), conditions, config, *settings
 
 
@@ -114,12 +108,15 @@ def load_policies(config: GatewayConfig) -> PolicySet:
     for route in collect_configuration(config.routes, "the routes"):
         for name in route.plugins or []:
             routes_by_name[name].add(route.route_path)
-    rows = collect_configuration(config.policies, "the policies")
-    return PolicySet(_policy(row, routes_by_name[row.policy_name]) for row in rows)
+    rows = collect_configuration(config.policies.drop("config"), "the policies")
+    owners = {row.policy_id: f"policy {row.policy_id} ({row.policy_name})" for row in rows}
+    words = usable_lists(config.policies.select("policy_id", "config.words"), owners.get)
+    return PolicySet(
+        _policy(row, owners[row.policy_id], words[row.policy_id], routes_by_name[row.policy_name]) for row in rows
+    )
 
 
-def _policy(row: Row, routes: set[str]) -> Policy:
-    owner = f"policy {row.policy_id} ({row.policy_name})"
+def _policy(row: Row, owner: str, words: list[str] | DataFrame, routes: set[str]) -> Policy:
     mode = DISABLED
     if row.policy_mode not in MODES:
         log.warning("%s: not applied, because its mode %r is unknown", owner, row.policy_mode)
@@ -131,7 +128,7 @@ def _policy(row: Row, routes: set[str]) -> Policy:
     return Policy(
         policy_id=row.policy_id,
         name=row.policy_name,
-        words=usable_words(row.config and row.config.words, owner),
+        words=words,
         mode=mode,
         priority=row.priority,
         conditions=[_restrictions(condition) | on_routes for condition in row.conditions or [None]],

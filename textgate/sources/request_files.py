@@ -3,41 +3,51 @@
 A line ends at a line feed, and a carriage return just before that is no part of it. Any other one is.
 """
 
-import logging
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from textgate.errors import ConfigurationError
 from textgate.functions.json_text import ARGUMENTS_TYPE, arguments_of, read_json
-from textgate.sources.tables import arrival_options
+from textgate.sources.line_source import LineSource
 from textgate.storage import folders
 
-log = logging.getLogger(__name__)
+LINES = "line_id bigint, file_name string, byte_offset bigint, raw_line string, skipped string"
 
-LINES = "file_name string, raw_line string"
+# About the bytes of files that one task reads.
+TASK_BYTES = 64 << 20
 
 
-def read_request_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file under ``folder``, unparsed, as ``(line_id, file_name, raw_line)``.
+def read_request_lines(spark: SparkSession, folder: str, *, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """Every line of every file under ``folder``, unparsed, as rows of ``LINES``. Compressed files are unpacked.
 
-    ``file_name`` is the path below ``folder``. ``line_id`` tells equal lines apart within one read; it is not a line
-    number. Spark cannot read what has a name beginning with ``_`` or ``.``, so each such file or folder is reported.
+    ``file_name`` is the path below ``folder``, and ``line_id`` a hash of that and the ``byte_offset``, so it is the
+    same in every run. A file that is not read has one row without a ``raw_line`` that says why it was ``skipped``: its
+    name marks it as ``unfinished`` (``.name``, ``_temporary/``), it has ``vanished``, or it is a ``damaged`` archive.
     """
-    lines = _lines(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True), folder)
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+    return _lines(spark, spark.read.option("task_bytes", task_bytes), folder)
 
 
-def read_arriving_lines(spark: SparkSession, folder: str, *, files_per_batch: int | None = None) -> DataFrame:
-    """``read_request_lines``, without ``line_id``, as a stream of the files that arrive under ``folder``."""
-    return _lines(spark.readStream.options(**arrival_options(files_per_batch)).text(folder, lineSep="\n"), folder)
+def read_arriving_lines(
+    spark: SparkSession, inbox: str, folder: str, *, files_per_batch: int | None = None, task_bytes: int = TASK_BYTES
+) -> DataFrame:
+    """``read_request_lines`` as a stream, for the one job that keeps its progress under ``folder``.
+
+    Lines that are appended to a file are read too. One that is changed in any other way is skipped as ``rewritten``.
+    """
+    folders.make_folder(spark, f"{folder}/ledger")
+    options = {"ledger": _reachable(spark, f"{folder}/ledger"), "files_per_batch": files_per_batch or 0}
+    return _lines(spark, spark.readStream.options(task_bytes=task_bytes, **options), inbox)
 
 
-def parse_request_lines(lines: DataFrame, *, deep: bool = True, members: bool = False) -> DataFrame:
-    """Check each ``raw_line`` against the payload schema, adding ``fault``, ``prompt_id`` and ``arguments``.
+def parsed_line(*, deep: bool = True, members: bool = False) -> Column:
+    """Each ``raw_line`` checked against the payload schema, as ``struct<prompt_id, arguments>``. Nothing is coerced.
 
-    ``fault`` is ``blank``, ``unreadable`` (not strict JSON), ``invalid`` (JSON of another shape) or null. Only sound
-    lines have a ``prompt_id`` and ``arguments``, which are the ``json_arguments`` of ``args``. Nothing is coerced.
+    It is null if the line is not strict JSON, and both fields are null if it is JSON of another shape. The
+    ``arguments`` are the ``json_arguments`` of ``args``.
     """
 
     def extract(line: Any) -> tuple:
@@ -45,22 +55,31 @@ def parse_request_lines(lines: DataFrame, *, deep: bool = True, members: bool =
             return line["prompt_id"], arguments_of(line.get("args"), deep=deep, members=members)
         return None, None
 
-    request = F.col("_request")
-    fault = (
-        F.when(F.btrim("raw_line", F.lit(" \t")) == "", "blank")
-        .when(request.isNull(), "unreadable")
-        .when(request["prompt_id"].isNull(), "invalid")
+    return read_json("raw_line", extract, f"struct<prompt_id:string, arguments:{ARGUMENTS_TYPE}>")
+
+
+def line_fault(parsed: Column) -> Column:
+    """``skipped`` where there is no line, else ``blank``, ``unreadable`` or ``invalid``; null for a sound one."""
+    return (
+        F.when(F.isnull("raw_line"), "skipped")
+        .when(F.btrim("raw_line", F.lit(" \t")) == "", "blank")
+        .when(parsed.isNull(), "unreadable")
+        .when(parsed["prompt_id"].isNull(), "invalid")
     )
-    parsed = read_json("raw_line", extract, f"struct<prompt_id:string, arguments:{ARGUMENTS_TYPE}>")
-    return lines.withColumn("_request", parsed).select(*lines.columns, fault.alias("fault"), "_request.*")
-
-
-def _lines(text: DataFrame, folder: str) -> DataFrame:
-    for path in folders.hidden_entries(text.sparkSession, folder):
-        log.warning("%s is not read, because its name begins with '_' or '.'", path)
-    below_folder = rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{folders.depth(text.sparkSession, folder)}}}/(.*)"
-    relative = F.regexp_replace(F.regexp_extract("_metadata.file_path", below_folder, 1), r"\+", "%2B")
-    name = F.coalesce(F.nullif(F.url_decode(relative), F.lit("")), "_metadata.file_name")
-    raw = F.col("value").cast("binary")
-    line = F.when(raw.endswith(F.lit(b"\r")), F.substring(raw, 1, F.length(raw) - 1)).otherwise(raw)
-    return text.select(name.alias("file_name"), line.cast("string").alias("raw_line"))
+
+
+def _lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    spark.dataSource.register(LineSource)
+    rows = reader.format(LineSource.name()).option("folder", _reachable(spark, folder)).load()
+    line_id, line = F.xxhash64("file_name", "byte_offset").alias("line_id"), F.col("raw").cast("string")
+    return rows.select(line_id, "file_name", "byte_offset", line.alias("raw_line"), "skipped")
+
+
+def _reachable(spark: SparkSession, path: str) -> str:
+    if not folders.exists(spark, path):
+        raise ConfigurationError(f"{path} does not exist")
+    try:
+        folders.in_arrow(uri := folders.real_uri(spark, path))
+    except (OSError, pa.ArrowException) as error:
+        raise ConfigurationError(f"request files must be on a file system that pyarrow can open: {error}") from error
+    return uri

@@ -1,6 +1,5 @@
 """The tables of a gateway's data folder, each stored as ``<name>.parquet`` and read against a declared schema."""
 
-import logging
 from collections.abc import Collection, Sequence
 
 import pyarrow as pa
@@ -10,12 +9,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from textgate.errors import ConfigurationError
-from textgate.storage.folders import stored_columns
+from textgate.sources.footers import missing_columns
 
-log = logging.getLogger(__name__)
+# The most bytes of policies, routes or files written by hand that a job fetches. Words in tables do not count.
+CONFIGURATION_LIMIT = 64 << 20
 
-# The most bytes of configuration (word lists, policies, routes) that are fetched at a time.
-CONFIGURATION_LIMIT = 16 << 20
+ABSENT_FROM = "absent_from"
 
 SCHEMAS = {
     "prompt_requests": """
@@ -59,26 +58,25 @@ SCHEMAS |= {
 
 
 def reading_schema(table: str, besides: str | None = None) -> StructType:
-    """The schema to read ``table`` with. Where one file lacks the JSON payloads, they are empty and so unreadable."""
-    schema = StructType.fromDDL(f"{SCHEMAS[table]}, {besides}" if besides else SCHEMAS[table])
-    if table == "prompt_requests":
-        schema["args"].metadata["EXISTS_DEFAULT"] = "''"
-    return schema
+    """The declared schema of ``table``, with any further columns."""
+    return StructType.fromDDL(f"{SCHEMAS[table]}, {besides}" if besides else SCHEMAS[table])
 
 
 def read_parquet(
     spark: SparkSession, path: str, table: str, *, optional: Collection[str] = (), besides: str | None = None
 ) -> DataFrame:
-    """Parquet data from any ``path``, read against the schema of ``table``. Only ``optional`` columns may be absent.
+    """Parquet data from any ``path``, read against the schema of ``table``, which every one of its files must have.
 
-    Spark would fill an absent column with nulls, and a gate that sees no payloads or no words accepts everything.
-    ``besides`` declares further columns, all of them optional.
+    Only ``optional`` columns may be absent. They are then null, and their metadata names such a file under
+    ``ABSENT_FROM``. ``besides`` declares further columns, all of them optional.
     """
     rows = spark.read.schema(reading_schema(table, besides)).parquet(path)
-    not_stored = set(StructType.fromDDL(SCHEMAS[table]).names) - {*stored_columns(rows), *optional}
-    # Folder names may supply what the files lack, but to see those Spark has to list the table again and run a job.
-    if missing := not_stored and not_stored - set(spark.read.parquet(path).columns):
-        raise ConfigurationError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    missing = missing_columns(rows, path, StructType.fromDDL(SCHEMAS[table]))
+    if needed := sorted(missing.keys() - optional):
+        file = missing[needed[0]]
+        raise ConfigurationError(f"{file} lacks the columns {', '.join(n for n in needed if missing[n] == file)}")
+    for name, file in missing.items():
+        rows = rows.withMetadata(name, {ABSENT_FROM: file})
     return rows
 
 
@@ -101,11 +99,13 @@ def local_table(spark: SparkSession, rows: Sequence[tuple | dict], schema: Struc
     return spark.createDataFrame(pa.Table.from_batches([batch]), schema)
 
 
+def size_in_bytes(table: DataFrame) -> int:
+    """About how much memory the rows of ``table`` would take, as Spark measures them."""
+    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def collect_configuration(table: DataFrame, description: str) -> list[Row]:
-    """The rows of a configuration table. Spark measures it first, and one over the limit is fetched part by part."""
-    as_text = F.to_json(F.struct("*"))
-    size = table.agg(F.sum(F.octet_length(as_text))).first()[0] or 0
-    if size <= CONFIGURATION_LIMIT:
-        return table.collect()
-    log.warning("%s take %d bytes of the job's own memory; screen_join keeps words on the cluster", description, size)
-    return list(table.repartition(size // CONFIGURATION_LIMIT + 1).toLocalIterator())
+    """The rows of a table of rules or names, which become part of a query's plan. They are measured first."""
+    if (size := size_in_bytes(table)) > CONFIGURATION_LIMIT:
+        raise ConfigurationError(f"{description} take {size} bytes, and may take {CONFIGURATION_LIMIT} at most")
+    return table.collect()

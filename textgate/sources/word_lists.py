@@ -1,7 +1,7 @@
 """Named word lists, stored as rows of ``(list_name, words)``."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Hashable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from textgate.errors import WordListError
 from textgate.functions.automata import BROADCAST_LIMIT
 from textgate.sources.config_files import is_config_file, read_config_file, required, string_list
-from textgate.sources.tables import SCHEMAS, collect_configuration, local_table, read_parquet
+from textgate.sources.tables import SCHEMAS, collect_configuration, local_table, read_parquet, size_in_bytes
+from textgate.storage.scratch import stored
 
 log = logging.getLogger(__name__)
 
@@ -35,16 +36,11 @@ def _report_unusable(owner: str, null_words: int, empty_words: int) -> None:
         log.warning("%s: ignoring %d null and %d empty words", owner, null_words, empty_words)
 
 
-def load_list(word_lists: DataFrame, name: str) -> list[str]:
-    """The usable words of one list, in order and as spelt. Fails if it is missing or repeated."""
-    words = list_or_phrase_table(word_lists, name)
-    if isinstance(words, DataFrame):
-        return [word for _, word in sorted(collect_configuration(words, f"the words of list {name!r}"))]
-    return words
+def load_list(word_lists: DataFrame, name: str) -> list[str] | DataFrame:
+    """The usable words of one list, in order and as spelt. Fails if it is missing or repeated.
 
-
-def list_or_phrase_table(word_lists: DataFrame, name: str) -> list[str] | DataFrame:
-    """``load_list``, except that a list over ``BROADCAST_LIMIT`` bytes stays a table, of rows ``(place, phrase)``."""
+    A list over ``BROADCAST_LIMIT`` bytes is not fetched but stays a table, of rows ``(place, phrase)``.
+    """
     too_large = F.octet_length(F.to_json(F.struct("words"))) > BROADCAST_LIMIT
     named = word_lists.where(F.col("list_name") == name)
     rows = named.select(too_large.alias("too_large"), F.when(~too_large, F.col("words")).alias("words")).take(2)
@@ -52,24 +48,39 @@ def list_or_phrase_table(word_lists: DataFrame, name: str) -> list[str] | DataFr
         raise WordListError(f"word list {name!r} is {'defined more than once' if rows else 'missing'}")
     if not rows[0].too_large:
         return usable_words(rows[0].words, f"word list {name!r}")
-    phrases = named.select(F.posexplode("words").alias("place", "phrase"))
-    faults = phrases.agg(F.count_if(F.isnull("phrase")), F.count_if(F.col("phrase") == "")).first()
-    _report_unusable(f"word list {name!r}", *faults)
-    return phrases.where(is_usable("phrase"))
+    return usable_lists(named.select("list_name", "words"), lambda name: f"word list {name!r}")[name]
 
 
-def load_lists(word_lists: DataFrame) -> dict[str, list[str]]:
+def load_lists(word_lists: DataFrame) -> dict[str, list[str] | DataFrame]:
     """The usable words of every list, by name. Lists without any are kept."""
-    rows = collect_configuration(word_lists.select("list_name", "words"), "the word lists")
-    lists = {name: usable_words(words, f"word list {name!r}") for name, words in rows}
-    if len(lists) < len(rows):
+    return usable_lists(word_lists.select("list_name", "words"), lambda name: f"word list {name!r}")
+
+
+def usable_lists(lists: DataFrame, owner: Callable[[Hashable], str]) -> dict[Hashable, list[str] | DataFrame]:
+    """The usable words of rows ``(key, words)``, by key. If together they are too many to broadcast, all are tables."""
+    lists = lists.toDF("key", "words")
+    if size_in_bytes(lists) <= BROADCAST_LIMIT:
+        loaded = [(key, usable_words(words, owner(key))) for key, words in lists.collect()]
+    else:
+        # One task reads the row of a list, so its words are dealt out before any work is done on them.
+        entries = lists.select("key", F.posexplode("words").alias("place", "phrase")).where(is_usable("phrase"))
+        entries, loaded = stored(entries.repartitionByRange("key", "place"), "listed-words"), []
+        counts = (F.zeroifnull(F.array_size(F.filter("words", test))) for test in (F.isnull, _is_empty, is_usable))
+        for key, null_words, empty_words, usable in collect_configuration(lists.select("key", *counts), "list names"):
+            _report_unusable(owner(key), null_words, empty_words)
+            loaded.append((key, entries.where(F.col("key") == key).drop("key") if usable else []))
+    if len(dict(loaded)) < len(loaded):
         raise WordListError("a word list is defined more than once")
-    return lists
+    return dict(loaded)
+
+
+def _is_empty(word: Column) -> Column:
+    return word == ""
 
 
-def is_usable(word: str) -> Column:
+def is_usable(word: Column | str) -> Column:
     """The filter that keeps a column's usable words: those that are neither null nor empty."""
-    return F.col(word) != ""
+    return (F.col(word) if isinstance(word, str) else word) != ""
 
 
 def listed_patterns(word_lists: DataFrame) -> DataFrame:

@@ -1,13 +1,19 @@
 """The few file-system calls that DataFrames do not offer, for any file system that Spark can reach."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from urllib.parse import quote, unquote, urlsplit
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+_RENAMES_AT_ONCE = 16
+
 
 def _locate(spark: SparkSession, path: str):
     context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
@@ -33,13 +39,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in _paths(spark, file_system.listStatus(location)))
 
 
-def hidden_entries(spark: SparkSession, folder: str) -> list[str]:
-    """What lies at any depth under ``folder`` with a name that Spark's readers skip, but for their own markers."""
-    file_system, found = _locate(spark, folder)[0], []
-    while file_system.globStatus(_locate(spark, f"{folder}/*")[1]):
-        found += _paths(spark, file_system.globStatus(_locate(spark, f"{folder}/[_.]*")[1]))
-        folder += "/*"
-    return [path for path in found if not path.endswith(("/_SUCCESS", ".crc"))]
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all the files under ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def depth(spark: SparkSession, path: str) -> int:
@@ -48,17 +51,38 @@ def depth(spark: SparkSession, path: str) -> int:
     return file_system.makeQualified(location).depth()
 
 
-def stored_columns(table: DataFrame) -> set[str]:
-    """The columns in the footer of one file of a Parquet table, found without a job; none if it has no file."""
-    context, files = table.sparkSession.sparkContext, table._jdf.inputFiles()
-    if not len(files):
-        return set()
-    jvm = context._jvm
-    location = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(files[0]))
-    source = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
-    open_file = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open
-    with closing(open_file(source(location, context._jsc.hadoopConfiguration()))) as reader:
-        return {field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()}
+def last_bytes(spark: SparkSession, uri: str, count: int) -> bytes:
+    """The end of a file, or all of it if it is shorter."""
+    file_system, location = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
+    length = file_system.getFileStatus(location).getLen()
+    with closing(file_system.open(location)) as stream:
+        stream.seek(max(length - count, 0))
+        return bytes(stream.readAllBytes())
+
+
+def as_table(spark: SparkSession, uris) -> DataFrame:
+    """A Java array of names as a table with the column ``uri``. They go to the executors without entering Python."""
+    rows = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(uris)
+    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(rows, encoder).toDF(), spark).toDF("uri")
+
+
+def real_uri(spark: SparkSession, path: str) -> str:
+    """Where an existing ``path`` is once the default file system, mount tables and links have been applied."""
+    file_system, location = _locate(spark, path)
+    return file_system.resolvePath(location).toUri().toString()
+
+
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """``path`` as the operating system knows it, if it does."""
+    uri = urlsplit(real_uri(spark, path))
+    return unquote(uri.path) if uri.scheme == "file" else None
+
+
+def in_arrow(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path under which Python reaches a ``real_uri``, for tasks, which have no JVM to ask."""
+    file_system, path = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), "%/:@"))
+    return file_system, path.rstrip("/")
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
@@ -79,3 +103,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, location = _locate(spark, source)
     if not file_system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+def change_suffixes(spark: SparkSession, folder: str, pattern: str, suffix: str) -> None:
+    """Give another last suffix to each file under ``folder`` that the glob ``pattern`` matches, many at a time."""
+    file_system, location = _locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/{pattern}")
+    paths = _paths(spark, file_system.globStatus(location))
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(lambda path: move(spark, path, path.rpartition(".")[0] + suffix), paths))

@@ -1,11 +1,11 @@
 """Upserts on plain Parquet."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,9 +24,21 @@ class KeyedTable:
     again. More than ``compact_after`` upserts in a row are merged into one version in key order, as many such versions
     into one again, and so on. A row is thus rewritten a logarithmic number of times, and a read has few versions to
     merge. A filter on key columns is applied before the merge and reaches the Parquet scan.
+
+    For some columns, ``combine`` can name an aggregate such as ``F.min`` that takes the place of "the newest".
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], compact_after: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_after: int = 16,
+        *,
+        combine: Mapping[str, Callable[[str], Column]] | None = None,
+    ):
+        self._combine = combine or {}
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
@@ -62,13 +74,18 @@ class KeyedTable:
         shared_keys = [key for key in self._keys if key in near.columns]
         return self._merge(versions, BloomFilter(near, F.xxhash64(*shared_keys), near.count()))
 
+    def read_unmerged(self) -> DataFrame:
+        """The rows from which ``read`` would start, without its shuffle: a key has one in each of a few versions."""
+        return self._read(*self._live_versions())
+
     def _merge(self, versions: list[Version], wanted: BloomFilter | None = None) -> DataFrame:
         numbered = [self._read(version).withColumn("_version", F.lit(version.number)) for version in versions]
         rows = reduce(DataFrame.unionByName, numbered or [self._read()])
         rows = wanted.sift(rows) if wanted else rows
         if len(versions) > 1:
             values = [name for name in self._schema.names if name not in self._keys]
-            rows = rows.groupBy(*self._keys).agg(*(F.max_by(name, "_version").alias(name) for name in values))
+            merged = [self._combine.get(name, _newest)(name).alias(name) for name in values]
+            rows = rows.groupBy(*self._keys).agg(*merged) if values else rows.select(*self._keys).distinct()
         return rows.select(*self._schema.names)
 
     def _read(self, *versions: Version) -> DataFrame:
@@ -87,6 +104,10 @@ class KeyedTable:
         return list(takewhile(lambda version: _level(version) == _level(live[0]), live))
 
 
+def _newest(name: str) -> Column:
+    return F.max_by(name, "_version")
+
+
 def _level(version: Version) -> int:
     return int(merged["level"]) if (merged := _MERGED.fullmatch(version.label)) else 0
 

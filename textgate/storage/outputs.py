@@ -1,7 +1,7 @@
 """Outputs that a rerun replaces all at once.
 
-Each write goes to the next numbered folder (``v000001``, ``v000002``, ...) and counts once Spark has left its
-``_SUCCESS`` marker there. The output *is* its newest complete version, so a run that fails leaves the last one in
+Each write goes to the next numbered folder (``v000001``, ``v000002``, ...) and counts once there is a
+``_SUCCESS`` marker in it. The output *is* its newest complete version, so a run that fails leaves the last one in
 force, and nobody sees half a result. Older versions stay until the storage's retention rules remove them. One job
 at a time may write to an output.
 
@@ -10,10 +10,12 @@ For readers outside this library, the file ``_CURRENT`` of an output names the f
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from contextlib import contextmanager
+from itertools import chain, islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from textgate.sources.tables import local_table
@@ -21,6 +23,9 @@ from textgate.storage import folders
 
 POINTER = "_CURRENT"
 
+# The options of a write that is only a part of a version.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 _LABEL = r"[\w.-]+"
 _VERSION_NAME = re.compile(rf"v(\d+)(?:-({_LABEL}))?")
 
@@ -57,22 +62,32 @@ def has_version(spark: SparkSession, output: str, label: str) -> bool:
     return any(complete_versions(spark, output, label))
 
 
-def publish(rows: DataFrame, output: str, *, partition_by: Sequence[str] = (), label: str | None = None) -> DataFrame:
-    """Write ``rows`` as the new version of ``output``, and return them as read back from there."""
-    path = write_version(rows.sparkSession, rows.write.partitionBy(*partition_by).format("parquet"), output, label)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+def publish(
+    rows: DataFrame | Iterable[DataFrame], output: str, *, partition_by: Sequence[str] = (), label: str | None = None
+) -> DataFrame:
+    """Write ``rows`` as the new version of ``output``, and return them as read back from there.
+
+    Rows that come in portions are written by one job after another, and count only once all have been.
+    """
+    portions = iter([rows] if isinstance(rows, DataFrame) else rows)
+    first = next(portions)
+    with new_version(first.sparkSession, output, label) as path:
+        for portion in chain([first], portions):
+            portion.write.options(**UNMARKED).parquet(path, "error" if portion is first else "append", partition_by)
+    return first.sparkSession.read.schema(first.schema).parquet(path).select(*first.columns)
 
 
-def write_version(spark: SparkSession, writer: DataFrameWriter, output: str, label: str | None = None) -> str:
-    """Have ``writer`` save the new version of ``output``, in whatever format, and return its folder."""
+@contextmanager
+def new_version(spark: SparkSession, output: str, label: str | None = None) -> Iterator[str]:
+    """The folder for the next version of ``output``, to be filled by ``UNMARKED`` writes. It counts if none fails."""
     if label is not None and not re.fullmatch(_LABEL, label):
         raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', not {label!r}")
     number = max((version.number for version in attempts(spark, output)), default=0) + 1
     name = f"v{number:06d}" + (f"-{label}" if label else "")
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(f"{output}/{name}")
+    yield f"{output}/{name}"
+    folders.write_note(spark, f"{output}/{name}/_SUCCESS", "")
     if label is None:
         folders.write_note(spark, f"{output}/{POINTER}", name)
-    return f"{output}/{name}"
 
 
 def current_path(spark: SparkSession, output: str) -> str:
@@ -93,3 +108,11 @@ def read_versions(spark: SparkSession, versions: Iterable[Version], schema: Stru
     """The rows of any number of versions together."""
     paths = [version.path for version in versions]
     return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
+
+
+def read_partition(spark: SparkSession, output: str, schema: str, **partition: str) -> DataFrame:
+    """One partition of all the complete versions together, for an output to which each version adds."""
+    ((column, value),) = partition.items()
+    parts = (each._replace(path=f"{each.path}/{column}={value}") for each in complete_versions(spark, output))
+    rows = read_versions(spark, (part for part in parts if folders.exists(spark, part.path)), schema)
+    return rows.withColumn(column, F.lit(value))

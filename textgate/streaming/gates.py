@@ -1,23 +1,23 @@
 """The gates on arriving requests. Lists and policies are fixed when a job starts; restart it to change them."""
 
-from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from textgate.functions.matching import Words
 from textgate.operators.gate import VERDICT_COLUMNS, Behaviour, gate, gate_lines
 from textgate.operators.policies import PolicySet, apply_policies, with_audit_rows
 from textgate.sources.request_files import LINES
 from textgate.sources.tables import SCHEMAS
-from textgate.streaming.runtime import first_arrivals, read_appended, start_appending
+from textgate.streaming.runtime import first_arrivals, read_appended, start_appending, stop_when_caught_up
 
 
 def start_gate(
     requests: DataFrame,
     list_name: str,
-    words: Iterable[str],
+    words: Words,
     folder: str,
     *,
     behaviour: Behaviour = Behaviour.LOWER_DEEP,
@@ -40,14 +40,16 @@ def read_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_file_gate(
     lines: DataFrame,
-    words: Iterable[str],
+    words: Words,
     folder: str,
     *,
     behaviour: Behaviour = Behaviour.LOWER_DEEP,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Deliver each line of arriving request files once, as it came, to the folder of its ``outcome``."""
-    return start_appending(gate_lines(lines, words, behaviour=behaviour), folder, partition_by=["outcome"], every=every)
+    judged = gate_lines(lines, words, behaviour=behaviour)
+    query = start_appending(judged, folder, partition_by=["outcome"], every=every or timedelta())
+    return stop_when_caught_up(query) if every is None else query
 
 
 def read_file_gate(spark: SparkSession, folder: str, lines: str = LINES) -> DataFrame:

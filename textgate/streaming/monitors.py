@@ -1,6 +1,5 @@
 """Running figures on arriving requests and call timings."""
 
-from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textgate.analysis.latency import usable_timings
+from textgate.functions.matching import Words
 from textgate.functions.timeslots import DAY, HOUR, interval, microseconds, utc_hour
 from textgate.operators.request_log import is_rejected
 from textgate.sources.tables import SCHEMAS
@@ -17,7 +17,7 @@ from textgate.streaming.runtime import first_arrivals, read_appended, start_appe
 
 def start_hourly_counts(
     requests: DataFrame,
-    words: Iterable[str],
+    words: Words,
     folder: str,
     *,
     late_after: timedelta = HOUR,

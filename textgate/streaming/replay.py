@@ -1,6 +1,7 @@
 """Replaying stored tables through a streaming job, to backfill its results or to rehearse it before it goes live."""
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,15 @@ def scattered() -> Column:
     return F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(DELIVERIES))
 
 
-def in_order_of(table: DataFrame, instant: str) -> Column:
-    """Deliver the rows by equal spans of the timestamp column ``instant``."""
+def in_order_of(table: DataFrame, instant: str, *, applied_to: str | None = None) -> Column:
+    """Deliver the rows by equal spans of the timestamp column ``instant``.
+
+    To keep another table in step, name its column in ``applied_to``. What lies outside the spans joins the nearest.
+    """
     micros = F.unix_micros(instant)
     first, last = table.agg(F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
-    return F.least(F.floor((micros - first) * DELIVERIES / (last - first + 1)), F.lit(DELIVERIES - 1))
+    span = F.floor((F.unix_micros(applied_to or instant) - first) * DELIVERIES / (last - first + 1))
+    return F.least(F.greatest(span, F.lit(0)), F.lit(DELIVERIES - 1))
 
 
 class Feed:
@@ -34,25 +39,27 @@ class Feed:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, table: str, delivery: Column | None = None):
-        self._spark = spark
+        self.spark = spark
         self._folder = scratch_folder(spark, f"replay-{table}")
         rows = read_table(spark, data_dir, table).withColumn("delivery", scattered() if delivery is None else delivery)
         self._writer(rows).partitionBy("delivery").save(f"{self._folder}/waiting")
-        folders.make_folder(spark, f"{self._folder}/inbox")
-        self.stream = self._read(f"{self._folder}/inbox", table)
+        self._table, self._inbox = table, f"{self._folder}/inbox"
+        folders.make_folder(spark, self._inbox)
+
+    @cached_property
+    def stream(self) -> DataFrame:
+        """The rows as they arrive."""
+        return read_arrivals(self.spark, self._inbox, self._table)
 
     def deliver(self, number: int) -> None:
         """Put the files of one delivery, if it has any, into the inbox."""
         waiting = f"{self._folder}/waiting/delivery={number}"
-        if folders.exists(self._spark, waiting):
-            folders.move(self._spark, waiting, f"{self._folder}/inbox/{number}")
+        if folders.exists(self.spark, waiting):
+            folders.move(self.spark, waiting, f"{self._inbox}/{number}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
 
-    def _read(self, inbox: str, table: str) -> DataFrame:
-        return read_arrivals(self._spark, inbox, table)
-
 
 class LineFeed(Feed):
     """A feed whose files are JSON-lines text, read as request files are. Each line carries a whole row, id and all."""
@@ -60,9 +67,10 @@ class LineFeed(Feed):
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.select(F.to_json(F.struct("*")), "delivery").write.format("text")
 
-    def _read(self, inbox: str, table: str) -> DataFrame:
-        lines = read_arriving_lines(self._spark, inbox)
-        return lines.select(F.inline(F.array(F.from_json("raw_line", SCHEMAS[table], {"mode": "FAILFAST"}))))
+    def stream_for(self, folder: str) -> DataFrame:
+        """The rows as they arrive, for the job that keeps its progress under ``folder``."""
+        lines = read_arriving_lines(self.spark, self._inbox, folder)
+        return lines.select(F.inline(F.array(F.from_json("raw_line", SCHEMAS[self._table], {"mode": "FAILFAST"}))))
 
 
 def replay(
@@ -71,7 +79,7 @@ def replay(
     deliveries: Sequence[int] = range(DELIVERIES),
 ) -> None:
     """After each delivery, ``start`` the job and let it catch up and stop. Every run but the first is a restart."""
-    spark = feeds[0].stream.sparkSession
+    spark = feeds[0].spark
     # Partitions that hold state are never coalesced, so unless the session says otherwise there is one for each core.
     with session_defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
         for number in deliveries:

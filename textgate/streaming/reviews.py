@@ -6,7 +6,6 @@ before it shuffles. It announces a verdict in every batch that brings the reques
 are then joined, as a batch, to the new reviews and to the stored ones that were waiting for those requests.
 """
 
-from collections.abc import Iterable
 from datetime import timedelta
 from functools import partial
 
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from textgate.functions.matching import Words
 from textgate.functions.timeslots import DAY, microseconds
 from textgate.operators.request_log import is_rejected, review_outcome
 from textgate.storage.keyed_table import KeyedTable
@@ -23,7 +23,7 @@ from textgate.streaming.runtime import cached, start_for_each_batch
 def start_review_outcomes(
     requests: DataFrame,
     reviews: DataFrame,
-    words: Iterable[str],
+    words: Words,
     folder: str,
     *,
     within: timedelta = 2 * DAY,

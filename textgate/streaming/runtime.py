@@ -1,16 +1,20 @@
 """What the streaming jobs share: the source, removing copies, and exactly-once sinks."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from datetime import timedelta
+from threading import Thread
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from textgate.functions.names import unused_name
 from textgate.functions.timeslots import interval
+from textgate.sources.footers import refusing_markers, with_markers
 from textgate.sources.tables import arrival_options, reading_schema
 from textgate.storage.keyed_table import KeyedTable
 
@@ -26,9 +30,20 @@ _DEFAULT_SETTINGS = {
 }
 
 
-def read_arrivals(spark: SparkSession, inbox: str, table: str, *, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive anywhere under ``inbox``, as a stream with the declared schema of ``table``."""
-    return spark.readStream.schema(reading_schema(table)).options(**arrival_options(files_per_batch)).parquet(inbox)
+def read_arrivals(
+    spark: SparkSession, inbox: str, table: str, *, optional: Collection[str] = (), files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that arrive anywhere under ``inbox``, as a stream with the declared schema of ``table``.
+
+    Logged requests from a file without ``args`` have an empty payload, which is unreadable, so a gate quarantines them
+    and goes on. A file that lacks any other column in use stops the job, unless that is ``optional`` or a boolean.
+    """
+    schema = reading_schema(table)
+    if table == "prompt_requests":
+        schema["args"].metadata, optional = {"EXISTS_DEFAULT": "''"}, [*optional, "args"]
+    needed = [name for name in schema.names if name not in optional]
+    reader = spark.readStream.schema(with_markers(schema, needed)).options(**arrival_options(files_per_batch))
+    return refusing_markers(reader.parquet(inbox), needed)
 
 
 def first_arrivals(requests: DataFrame, horizon: timedelta | None = None) -> DataFrame:
@@ -40,11 +55,12 @@ def first_arrivals(requests: DataFrame, horizon: timedelta | None = None) -> Dat
     """
     # Streaming deduplication has no map-side step, so one is added: a flood of copies must not reach a single task.
     is_first = F.arrow_udf(_first_in_batch, "boolean").asNondeterministic()("request_id")
-    thinned = requests.withColumn("_first", is_first).where("_first").drop("_first")
+    first, arrived_at = unused_name(requests, "first"), unused_name(requests, "arrived_at")
+    thinned = requests.withColumn(first, is_first).where(first).drop(first)
     if horizon is None:
         return thinned.dropDuplicates(["request_id"])
-    stamped = thinned.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", interval(horizon))
-    return stamped.dropDuplicatesWithinWatermark(["request_id"]).drop("_arrived_at")
+    stamped = thinned.withColumn(arrived_at, F.current_timestamp()).withWatermark(arrived_at, interval(horizon))
+    return stamped.dropDuplicatesWithinWatermark(["request_id"]).drop(arrived_at)
 
 
 def _first_in_batch(ids: pa.Array) -> pa.Array:
@@ -135,6 +151,19 @@ def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def stop_when_caught_up(query: StreamingQuery) -> StreamingQuery:
+    """Have a running query stop once it has nothing left to read, for sources that Spark would give just one batch."""
+
+    def watch() -> None:
+        # A failure is raised to whoever awaits the query.
+        with suppress(StreamingQueryException):
+            query.processAllAvailable()
+        query.stop()
+
+    Thread(target=watch, daemon=True).start()
+    return query
+
+
 def _run(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 

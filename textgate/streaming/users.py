@@ -1,12 +1,12 @@
 """Following each user's rejections as they arrive, in any order."""
 
-from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from textgate.functions.matching import Words
 from textgate.functions.timeslots import MINUTE, microseconds, slot_number
 from textgate.operators.hot_groups import salt
 from textgate.operators.request_log import is_rejected
@@ -20,7 +20,7 @@ STRIKES = 3
 BURST_GAP = 10 * MINUTE
 
 
-def _rejections(requests: DataFrame, words: Iterable[str], horizon: timedelta | None) -> DataFrame:
+def _rejections(requests: DataFrame, words: Words, horizon: timedelta | None) -> DataFrame:
     """The rejected requests of known users, once each. Only their ids are kept as state."""
     known = requests.where(F.col("user_id").isNotNull())
     judged = known.select("request_id", "user_id", "received_at", is_rejected(words))
@@ -29,7 +29,7 @@ def _rejections(requests: DataFrame, words: Iterable[str], horizon: timedelta |
 
 def start_strikes(
     requests: DataFrame,
-    words: Iterable[str],
+    words: Words,
     folder: str,
     *,
     horizon: timedelta | None = None,
@@ -68,7 +68,7 @@ def _strikes_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def start_bursts(
     requests: DataFrame,
-    words: Iterable[str],
+    words: Words,
     folder: str,
     *,
     horizon: timedelta | None = None,

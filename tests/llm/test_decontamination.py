@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import final_plan
 from textgate.llm import decontamination
-from textgate.llm.decontamination import PassageIndex, Tolerance, with_benchmark_matches
+from textgate.llm.decontamination import (
+    NormalizedTexts,
+    PassageIndex,
+    Tolerance,
+    folding_table,
+    index_items,
+    matches_by_text,
+    with_benchmark_matches,
+)
 from textgate.sources.tables import local_table
 
 ITEMS = [prose(seed, 30) for seed in range(500, 506)]
@@ -19,26 +27,36 @@ def normalized(text):
     return re.sub(r"[\W_]+", " ", (text or "").lower()).strip()
 
 
-def fewest_edits(passage, text):
-    """The edit distance to the closest stretch of ``text``, by the full table."""
+def fewest_edits(passages, text):
+    """The edit distance of each passage to the closest stretch of ``text``, by the full table."""
     characters, across = np.array(list(text), "U1"), np.arange(len(text) + 1)
-    costs = np.zeros(len(text) + 1, int)
-    for character in passage:
-        costs = np.minimum(costs + 1, np.append(costs[0] + 1, costs[:-1] + (characters != character)))
-        costs = np.minimum.accumulate(costs - across) + across
-    return int(costs.min())
+    costs = np.zeros((len(passages), len(text) + 1), int)
+    for column in zip(*passages):
+        replacing = costs[:, :-1] + (characters != np.array(column)[:, None])
+        costs = np.minimum(costs + 1, np.column_stack([costs[:, 0] + 1, replacing]))
+        costs = np.minimum.accumulate(costs - across, axis=1) + across
+    return costs.min(axis=1)
 
 
 def plain_matches(text, items, tolerance):
     for item_id, item in enumerate(map(normalized, items)):
-        last = max(len(item) - tolerance.passage_chars, 0)
-        passages = [item[at : at + tolerance.passage_chars] for at in [*range(0, last, tolerance.stride), last]]
-        edits = [fewest_edits(passage, normalized(text)) for passage in passages]
-        found = [count for count in edits if count <= tolerance.edits(len(passages[0]))]
-        if found and len(item) >= tolerance.min_chars:
+        starts = range(max(len(item) - tolerance.passage_chars, 0) + 1)
+        passages = [item[at : at + tolerance.passage_chars] for at in starts]
+        if len(item) < tolerance.exact_below:
+            found = [0] if item and f" {item} " in f" {normalized(text)} " else []
+        else:
+            edits = fewest_edits(passages, normalized(text))
+            found = edits[edits <= tolerance.edits(len(passages[0]))].tolist()
+        if found:
             yield {"item_id": item_id, "passages": len(found), "item_passages": len(passages), "edits": min(found)}
 
 
+def searched(texts, items, tolerance=Tolerance()):
+    items, texts = (NormalizedTexts(pa.array(side), tolerance, folding_table()) for side in (items, texts))
+    shard = index_items(pa.chunked_array([range(len(items.starts))]), items, tolerance)
+    return matches_by_text([PassageIndex(shard, tolerance).search(texts)], len(texts.starts)).to_pylist()
+
+
 def garbled(rng, text, rate):
     """``text`` deliberately corrupted: characters are lost, replaced or followed by another."""
     return "".join(rng.choice(["", "z", f"{letter}q"]) if rng.random() < rate else letter for letter in text)
@@ -53,7 +71,7 @@ def found_items(result):
 
 
 @pytest.mark.parametrize("hits_at_once", [50, 1 << 19])
-@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(40, 7, 20, 12, 3), Tolerance(100, 120, 18, 30, 4)])
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(40, 20, 12, 3), Tolerance(100, 18, 30, 4)])
 def test_the_filter_and_the_band_lose_nothing_that_the_full_table_finds(monkeypatch, tolerance, hits_at_once):
     monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", hits_at_once)
     rng = random.Random(3)
@@ -62,9 +80,8 @@ def test_the_filter_and_the_band_lose_nothing_that_the_full_table_finds(monkeypa
     for seed in range(40):
         planted = garbled(rng, rng.choice(items)[rng.choice([0, 0, 50]) :], rng.choice([0, 0.05, 0.12, 0.2, 0.25]))
         texts.append(prose(seed, rng.choice([0, 8])) + planted + prose(seed + 50, rng.choice([0, 8])))
-    index = PassageIndex(pa.table({"item_id": range(len(items)), "text": items}), tolerance)
     expected = [list(plain_matches(text, items, tolerance)) for text in texts]
-    assert index.search(pa.array(texts)).to_pylist() == expected
+    assert searched(texts, items, tolerance) == expected
     assert sum(match["edits"] > 1 for matches in expected for match in matches) >= 5
 
 
@@ -91,10 +108,28 @@ def test_empty_tables_and_null_item_ids(spark):
     assert with_benchmark_matches(documents(spark, []), benchmark(spark, [(0, ITEMS[0])])).count() == 0
 
 
-def test_a_small_benchmark_needs_no_shuffle(spark):
-    docs = spark.range(3).withColumn("text", F.lit("a"))
-    plan = final_plan(with_benchmark_matches(docs, benchmark(spark, [(0, ITEMS[0])])).where(F.size("matches") == 0))
-    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+@pytest.mark.parametrize("edits", [0, 3, 6])
+def test_a_passage_from_any_offset_is_found_with_all_the_edits_that_it_may_have(edits):
+    rng, item, texts = random.Random(edits), normalized(prose(7, 60).replace(" ", "")).replace(" ", ""), []
+    for start in range(len(item) - 63):
+        passage = list(item[start : start + 64])
+        for at in rng.sample(range(64), edits):
+            passage[at] = rng.choice(["", "0", f"{passage[at]}0"])
+        texts.append("".join(passage))
+    assert all(searched(texts, [item])) and len(texts) > 150
+
+
+def test_short_items_match_as_whole_words():
+    items = ["What is the capital of Burundi?", "布隆迪的首都是哪里？", "Yes", "yes!", "?!"]
+    texts = ["what is the CAPITAL of burundi", "问：布隆迪的首都是哪里？", "Oh, yes.", "eyes yesterday", "?!"]
+    assert [[match["item_id"] for match in found] for found in searched(texts, items)] == [[0], [1], [2, 3], [], []]
+
+
+@pytest.mark.parametrize("shard_bytes", [400, 1 << 20])
+def test_a_benchmark_of_any_size_takes_one_scan_and_no_shuffle(spark, shard_bytes):
+    docs, items = spark.range(3).withColumn("text", F.lit("a")), benchmark(spark, list(enumerate(ITEMS)))
+    plan = final_plan(with_benchmark_matches(docs, items, shard_bytes=shard_bytes).where(F.size("matches") == 0))
+    assert plan.count("ArrowEvalPython") == plan.count("Range") == 1 and "Exchange" not in plan
 
 
 def test_settings_that_void_the_lemma_are_refused():

@@ -1,20 +1,22 @@
 """Finding benchmark text in documents, even slightly altered, by q-gram filtering and banded alignment.
 
-Each benchmark item is cut into overlapping passages. If a passage of ``m`` characters occurs with at most ``k`` edits,
-at least ``m + 1 - q * (k + 1)`` of its q-grams occur unchanged (the q-gram lemma; Jokinen and Ukkonen, 1991), and on at
-most ``k + 1`` neighbouring diagonals. Shared q-grams are therefore counted in bands of diagonals that overlap by ``k``
-(Rasmussen, Stoye and Myers, 2006), and only a band that reaches the bound is aligned. The filter loses no match.
+Every stretch of ``m`` characters of a benchmark item is a passage. If one occurs with at most ``k`` edits, at least
+``m + 1 - q * (k + 1)`` of its q-grams occur unchanged (the q-gram lemma; Jokinen and Ukkonen, 1991), and on at most
+``k + 1`` neighbouring diagonals. Shared q-grams are therefore counted in a window that slides along bands of diagonals
+that overlap by ``k`` (Rasmussen, Stoye and Myers, 2006), and each passage whose window reaches the bound is aligned
+inside its band. The filter loses no match.
 """
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textgate.llm.blocks import (
@@ -26,19 +28,23 @@ from textgate.llm.blocks import (
     ranges_of,
     run_starts,
 )
-from textgate.llm.frames import document_key, stage, unused_name
+from textgate.storage.mapped import store_shards
 
-# The benchmark text that one index holds, in bytes. An index takes about sixty times as much memory.
+# The benchmark text that one shard of the index holds, in bytes. Building it takes about sixty times as much memory.
 SHARD_BYTES = 2 << 20
 
 MATCHES = "array<struct<item_id: bigint, passages: bigint, item_passages: bigint, edits: bigint>>"
+_FOUND = pa.schema(dict.fromkeys(["owner", "item_id", "passages", "item_passages", "edits"], pa.int64()))
 
 # A band starts every 2 ** _BAND_BITS diagonals, or more seldom if the edit budget is larger than that.
 _BAND_BITS = 4
 
 # About the most q-gram hits, and the most alignments, that a task holds at a time.
 _HITS_AT_ONCE = 1 << 19
-_ALIGNMENTS_AT_ONCE = 1 << 13
+_ALIGNMENTS_AT_ONCE = 1 << 12
+
+# The rows of an alignment between two checks for passages that are over their budget.
+_ROWS_AT_ONCE = 16
 
 # Fills the space between two texts, and equals no character of a passage.
 _GAP = 0
@@ -47,23 +53,22 @@ _SPACE = ord(" ")
 
 @dataclass(frozen=True)
 class Tolerance:
-    """What counts as a match: ``passage_chars`` in a row of an item, with edits to at most ``edit_percent`` of them.
+    """What counts as a match: any ``passage_chars`` in a row of an item, with edits to ``edit_percent`` at most.
 
-    A passage starts every ``stride`` characters, and one ends where the item ends. A shorter item is one passage, and
-    an item under ``min_chars`` is no evidence of anything and never matches. ``q`` affects only the speed.
+    A shorter item is one passage. One under ``exact_below`` characters would turn up by chance with any edit, or inside
+    other words, so it has to occur unedited and as whole words. ``q`` affects only the speed.
     """
 
     passage_chars: int = 64
-    stride: int = 16
     edit_percent: int = 10
-    min_chars: int = 32
+    exact_below: int = 32
     q: int = 8
 
     def __post_init__(self):
-        if not 1 <= self.q <= 8 or self.stride < 1 or self.edit_percent < 0 or self.min_chars > self.passage_chars:
-            raise ValueError("need 1 <= q <= 8, stride >= 1, edit_percent >= 0 and min_chars <= passage_chars")
-        if self.shared_grams(np.arange(self.min_chars, self.passage_chars + 1)).min() < 1:
-            raise ValueError("so many edits could destroy every q-gram of a passage: lower q or raise min_chars")
+        if not 1 <= self.q <= 8 or self.edit_percent < 0 or not self.exact_below <= self.passage_chars <= 10_000:
+            raise ValueError("need 1 <= q <= 8, edit_percent >= 0 and exact_below <= passage_chars <= 10000")
+        if self.shared_grams(np.arange(self.exact_below, self.passage_chars + 1)).min() < 1:
+            raise ValueError("so many edits could destroy every q-gram of a passage: lower q or raise exact_below")
 
     def edits(self, length):
         """The edit budget of a passage of this length."""
@@ -80,105 +85,131 @@ def with_benchmark_matches(
     """``docs`` with ``matches``: for each item of ``benchmark`` ``(item_id, text)`` found in it, in the order of ids,
     how many of the item's ``item_passages`` are found, and the fewest ``edits`` that one needs.
 
-    Both sides are lowercased, and every run of characters other than letters and digits is read as one space. A
-    benchmark within ``shard_bytes`` takes one scan and no shuffle. A larger one is indexed shard by shard, each with a
-    scan of its own, and gives the same result.
+    Both sides are lowercased, and every run of characters other than letters and digits is read as one space. The
+    executors index the benchmark in shards of about ``shard_bytes``, in the shared folder. However many there are, the
+    corpus is scanned once and not shuffled.
 
     Whole texts are searched. A null or empty text has an empty array. Each row is judged on its text alone, so
-    repeated rows agree and ids may be null. Repeated items count once, and null items not at all. An existing column
-    ``matches`` is replaced. An empty benchmark matches nothing, and an empty table stays empty.
+    repeated rows agree and ids may be null. Repeated items count once, and those without a letter or digit not at all.
+    An existing column ``matches`` is replaced. An empty benchmark matches nothing, and an empty table stays empty.
     """
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").where("text IS NOT NULL").distinct()
-    shards = (items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // shard_bytes + 1
+    items = benchmark.select(F.col("item_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
+    items = items.where("text IS NOT NULL").distinct()
+    count = (items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // shard_bytes + 1
+    folding = docs.sparkSession.sparkContext.broadcast(folding_table())
 
-    def search(shard: int) -> Column:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        return block_function(PassageIndex(own.toArrow(), tolerance).search, MATCHES)("text")
+    def build(own: pa.Table) -> pa.Table:
+        return index_items(own["item_id"], NormalizedTexts(own["text"], tolerance, folding.value), tolerance)
 
-    if shards == 1:
-        return docs.withColumn("matches", F.sort_array(search(0)))
-    key, earlier = unused_name(docs, "document"), unused_name(docs, "found")
-    scans = (docs.select(document_key().alias(key), F.explode(search(shard)).alias(earlier)) for shard in range(shards))
-    found = reduce(DataFrame.union, (stage(scan, "benchmark-matches") for scan in scans))
-    by_document = stage(found.groupBy(key).agg(F.collect_set(earlier).alias(earlier)), "benchmark-matches")
-    joined = docs.join(by_document, document_key() == F.col(key), "left")
-    return joined.withColumn("matches", F.sort_array(F.coalesce(earlier, F.array().cast(MATCHES)))).drop(key, earlier)
+    shards = store_shards(items, F.xxhash64("item_id", "text"), count, build)
 
+    def search(block: pa.Array) -> pa.Array:
+        texts, stored = NormalizedTexts(block, tolerance, folding.value), filter(None, map(shards.open, range(count)))
+        return matches_by_text([PassageIndex(shard, tolerance).search(texts) for shard in stored], len(block))
 
-class PassageIndex:
-    """The normalized items of a table ``(item_id, text)`` end to end, their passages, and where each q-gram occurs."""
+    return docs.withColumn("matches", F.sort_array(block_function(search, MATCHES)("text")))
 
-    def __init__(self, items: pa.Table, tolerance: Tolerance):
-        self._tolerance, self._folding = tolerance, _folding_table()
-        self._budget = tolerance.edits(tolerance.passage_chars)
-        self._band_bits = max(_BAND_BITS, self._budget.bit_length())
-        self._item_ids = items["item_id"].combine_chunks()
-        self._characters, starts, lengths = self._normalize(items["text"].combine_chunks())
-
-        usable = lengths >= tolerance.min_chars
-        slack = np.maximum(lengths - tolerance.passage_chars, 0)
-        self._item_passages = np.where(usable, -(-slack // tolerance.stride) + 1, 0)
-        self._items = np.repeat(np.arange(len(starts)), self._item_passages)
-        steps = ranges_of(np.zeros_like(starts), self._item_passages) * tolerance.stride
-        self._starts = starts[self._items] + np.minimum(steps, slack[self._items])
-        self._ends = self._starts + (lengths - slack)[self._items]
-
-        gram_counts = (lengths - tolerance.q + 1)[usable]
-        places = ranges_of(starts[usable], gram_counts)
-        self._needed = np.zeros(len(self._characters), np.int32)
-        self._needed[places] = np.repeat(tolerance.shared_grams(lengths - slack)[usable], gram_counts)
-        self._slot_bits = max(len(places).bit_length() + 2, 20)
-        slots = self._gram_slots(self._characters)[places]
-        self._places = places[np.argsort(slots)].astype(np.int32)
-        self._slot_starts = bounds_of(np.bincount(slots, minlength=1 << self._slot_bits)).astype(np.int32)
-        self._occupied = np.diff(self._slot_starts) > 0
-
-    def search(self, texts: pa.Array) -> pa.Array:
-        """The ``MATCHES`` of each text."""
-        characters, starts, _ = self._normalize(texts)
-        found = [np.zeros((3, 0), np.int64)]
-        for diagonals, passages in self._candidates(characters):
-            edits, ends = self._align(characters, diagonals, passages)
-            lengths = self._ends[passages] - self._starts[passages]
-            owners = np.searchsorted(starts, ends - (lengths + 1) // 2, "right") - 1
-            verified = edits <= self._tolerance.edits(lengths)
-            found.append(np.unique(np.array([owners, passages, edits])[:, verified], axis=1))
-        found = np.unique(np.concatenate(found, axis=1), axis=1)
-        owners, passages, edits = found[:, run_starts(found[0], found[1])]
-        firsts = np.flatnonzero(run_starts(owners, self._items[passages]))
-        items = self._items[passages[firsts]]
-        fields = {
-            "item_id": self._item_ids.take(items),
-            "passages": np.diff(firsts, append=len(owners)),
-            "item_passages": self._item_passages[items],
-            "edits": np.minimum.reduceat(edits, firsts),
-        }
-        return lists_by_text(owners[firsts], len(texts), fields)
-
-    def _normalize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The folded code points of ``texts``, parted by gaps that no match can cross; their starts and lengths."""
-        texts, gap = texts.fill_null(""), self._budget + 1
+
+class NormalizedTexts:
+    """The folded ``characters`` of some texts, parted by gaps that no match can cross, and a hash of each q-gram."""
+
+    def __init__(self, texts: pa.Array, tolerance: Tolerance, folding: np.ndarray):
+        texts, gap = texts.fill_null(""), tolerance.edits(tolerance.passage_chars) + 1
         joined = (" " * gap).join(["", *texts.to_pylist(), ""])
-        characters = self._folding.take(np.frombuffer(joined.encode("utf-32-le"), np.uint32))
+        characters = folding.take(np.frombuffer(joined.encode("utf-32-le"), np.uint32))
         gaps = bounds_of(pc.utf8_length(texts).to_numpy() + gap)
         characters[gaps[:, None] + np.arange(gap)] = _GAP
-        characters = characters[(characters != _SPACE) | np.roll(characters > _SPACE, 1)]
+        self.characters = characters = characters[(characters != _SPACE) | np.roll(characters > _SPACE, 1)]
         gaps = np.flatnonzero(characters == _GAP)[::gap]
-        starts, ends = gaps[:-1] + gap, gaps[1:] - (characters[gaps[1:] - 1] == _SPACE)
-        characters[ends] = _GAP
-        return characters, starts, ends - starts
-
-    def _gram_slots(self, characters: np.ndarray) -> np.ndarray:
-        """The hash table slot of the q-gram at each place. Collisions only add hits, which the alignment rejects."""
-        grams = eight_byte_windows(characters.astype(np.uint8).tobytes()) << np.uint64(64 - 8 * self._tolerance.q)
-        grams ^= grams >> np.uint64(32)
-        grams *= GOLDEN
-        return (grams >> np.uint64(64 - self._slot_bits)).view(np.int64)
-
-    def _hits(self, characters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        self.starts, self.ends = gaps[:-1] + gap, gaps[1:] - (characters[gaps[1:] - 1] == _SPACE)
+        characters[self.ends] = _GAP
+
+        # Collisions only add hits, which the alignment rejects.
+        self._grams = eight_byte_windows(characters.astype(np.uint8).tobytes()) << np.uint64(64 - 8 * tolerance.q)
+        self._grams ^= self._grams >> np.uint64(32)
+        self._grams *= GOLDEN
+
+    def slots(self, bits: int) -> np.ndarray:
+        """The slot of the q-gram at each place, in a hash table of ``2 ** bits``."""
+        return (self._grams >> np.uint64(64 - bits)).view(np.int64)
+
+
+def index_items(item_ids: pa.ChunkedArray, items: NormalizedTexts, tolerance: Tolerance) -> pa.Table:
+    """One shard, as a row of arrays: the items end to end, and the places of each q-gram in those that allow edits."""
+    lengths = items.ends - items.starts
+    gram_counts = np.where(lengths >= tolerance.exact_below, lengths - tolerance.q + 1, 0)
+    places, needed = ranges_of(items.starts, gram_counts), np.zeros(len(items.characters), np.int16)
+    needed[places] = np.repeat(tolerance.shared_grams(np.minimum(lengths, tolerance.passage_chars)), gram_counts)
+    bits = max(len(places).bit_length() + 2, 20)
+    slots = items.slots(bits)[places]
+    counts = np.bincount(slots, minlength=1 << bits)
+    arrays = {
+        "item_ids": item_ids.combine_chunks(),
+        "characters": items.characters,
+        "starts": items.starts,
+        "ends": items.ends,
+        "needed": needed,
+        "places": places[np.argsort(slots)].astype(np.int32),
+        "slot_starts": bounds_of(counts).astype(np.int32),
+        "occupied": (counts > 0).view(np.uint8),
+    }
+    return pa.table({name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
+
+
+def matches_by_text(found: list[pa.Table], size: int) -> pa.Array:
+    """The ``MATCHES`` of each of ``size`` texts, from the results of searching some shards."""
+    rows = pa.concat_tables([_FOUND.empty_table(), *found]).sort_by("owner")
+    fields = {name: rows[name].combine_chunks() for name in _FOUND.names}
+    return lists_by_text(fields.pop("owner").to_numpy(), size, fields)
+
+
+class PassageIndex:
+    """A shard made by ``index_items``, searched in place. A passage is known by where it starts among the items."""
+
+    def __init__(self, shard: pa.RecordBatch | pa.Table, tolerance: Tolerance):
+        self._tolerance, self._budget = tolerance, tolerance.edits(tolerance.passage_chars)
+        self._band_bits = max(_BAND_BITS, self._budget.bit_length())
+        self._item_ids, *arrays = (column[0].values for column in shard.columns)
+        self._characters, self._starts, self._ends, self._needed, *table = (array.to_numpy() for array in arrays)
+        self._places, self._slot_starts, self._occupied = table
+
+    def search(self, texts: NormalizedTexts) -> pa.Table:
+        """One row for each text, its ``owner``, and each item found in it."""
+        found = [self._exact_matches(texts)]
+        for diagonals, passages in self._candidates(texts):
+            passages, edits, middles = self._align(texts.characters, diagonals, passages)
+            found.append(_fewest_edits(np.searchsorted(texts.starts, middles, "right") - 1, passages, edits))
+        owners, passages, edits = _fewest_edits(*np.concatenate(found, axis=1))
+        firsts = np.flatnonzero(run_starts(owners, self._item_at(passages)))
+        items = self._item_at(passages[firsts])
+        item_passages = np.maximum(self._ends[items] - self._starts[items] - self._tolerance.passage_chars, 0) + 1
+        counts = np.diff(firsts, append=len(owners)), item_passages, np.minimum.reduceat(edits, firsts)
+        return pa.table([owners[firsts], self._item_ids.take(items), *counts], _FOUND)
+
+    def _item_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._starts, places, "right") - 1
+
+    def _passage_lengths(self, places: np.ndarray) -> np.ndarray:
+        items = self._item_at(places)
+        return np.minimum(self._ends[items] - self._starts[items], self._tolerance.passage_chars)
+
+    def _exact_matches(self, texts: NormalizedTexts) -> np.ndarray:
+        """The rows text, passage and edits for the items that are too short for any edit."""
+        lengths, passages = self._ends - self._starts, defaultdict(list)
+        for item in np.flatnonzero((lengths > 0) & (lengths < self._tolerance.exact_below)):
+            passages[_spelt(self._characters[self._starts[item] - 1 : self._ends[item] + 1])].append(self._starts[item])
+        automaton = ahocorasick.Automaton()
+        for words, own in passages.items():
+            automaton.add_word(words, own)
+        automaton.make_automaton()
+        hits = automaton.iter(_spelt(texts.characters)) if passages else ()
+        lasts, found = np.array([(last - 1, passage) for last, own in hits for passage in own], int).reshape(-1, 2).T
+        return _fewest_edits(np.searchsorted(texts.starts, lasts, "right") - 1, found, np.zeros_like(found))
+
+    def _hits(self, texts: NormalizedTexts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The diagonal and the place among the items of each shared q-gram, by stretches that overlap by a match."""
-        slots = self._gram_slots(characters)
-        at = np.flatnonzero(self._occupied.take(slots))
+        slots = texts.slots(len(self._occupied).bit_length() - 1)
+        at = np.flatnonzero(self._occupied.view(bool).take(slots))
         slots = slots[at]
         firsts = self._slot_starts.take(slots)
         counts = self._slot_starts.take(slots + 1) - firsts
@@ -190,53 +221,66 @@ class PassageIndex:
             yield np.repeat(at[own], counts[own]) - places, places
             start = end
 
-    def _candidates(self, characters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _candidates(self, texts: NormalizedTexts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each band, by its first diagonal, in which a passage has the q-grams of the lemma, and that passage."""
         tolerance, bits = self._tolerance, self._band_bits
-        for diagonals, places in self._hits(characters):
+        for diagonals, places in self._hits(texts):
             # A hit is its band in the upper half of a number and its place in the lower, so sorting lines up each band.
             hits = diagonals >> bits << 32 | places
             hits = np.sort(np.append(hits, hits[diagonals & (1 << bits) - 1 < self._budget] - (1 << 32)))
             last = np.arange(len(hits)) + self._needed.take(hits & 0xFFFFFFFF) - 1
-            close = hits.take(last, mode="clip") - hits <= tolerance.passage_chars - tolerance.q
-            bands, places = np.divmod(hits[close & (last < len(hits))], 1 << 32)
-
-            first = np.searchsorted(self._ends, places, "right")
-            covering = np.searchsorted(self._starts, places, "right") - first
-            regions = np.unique(np.repeat(bands, covering) << 32 | ranges_of(first, covering))
-            bands, passages = np.divmod(regions, 1 << 32)
-            starts, ends = (bands << 32) + self._starts[passages], (bands << 32) + self._ends[passages]
-            shared = np.searchsorted(hits, ends - tolerance.q, "right") - np.searchsorted(hits, starts)
-            retained = np.flatnonzero(shared >= tolerance.shared_grams(ends - starts))
-            for start in range(0, len(retained), _ALIGNMENTS_AT_ONCE):
-                batch = retained[start : start + _ALIGNMENTS_AT_ONCE]
-                yield bands[batch] << bits, passages[batch]
+            spread = hits.take(last, mode="clip") - hits + tolerance.q
+            close = np.flatnonzero((spread <= tolerance.passage_chars) & (last < len(hits)))
+
+            # The passages that hold a hit together with as many after it as they need start within a range.
+            bands, places = np.divmod(hits[close], 1 << 32)
+            items, lengths = self._item_at(places), self._passage_lengths(places)
+            firsts = (bands << 32) + np.maximum(places + spread[close] - lengths, self._starts[items])
+            ends = (bands << 32) + np.minimum(places, self._ends[items] - lengths) + 1
+            firsts, ends = firsts[firsts < ends], ends[firsts < ends]
+            firsts[1:] = np.maximum(firsts[1:], ends[:-1])
+            bands, passages = np.divmod(ranges_of(firsts, ends - firsts), 1 << 32)
+            for start in range(0, len(bands), _ALIGNMENTS_AT_ONCE):
+                own = slice(start, start + _ALIGNMENTS_AT_ONCE)
+                yield bands[own] << bits, passages[own]
 
     def _align(self, characters: np.ndarray, diagonals: np.ndarray, passages: np.ndarray) -> np.ndarray:
-        """The fewest edits that turn each passage into a stretch of text inside its band, and where that ends."""
-        width = (1 << self._band_bits) + self._budget
-        starts = self._starts[passages]
-        lengths = self._ends[passages] - starts
-        rows = np.arange(lengths.max() + width)[:, None]
-        pattern = self._characters.take(starts + rows, mode="clip")
-        text = characters.take(starts + diagonals + rows, mode="clip")
-        across, finishing = rows[:width].astype(np.int32), set(lengths.tolist())
-        costs, result = np.zeros((width, len(passages)), np.int32), np.zeros((2, len(passages)), np.int64)
-        for row in range(lengths.max()):
-            dropping = costs[1:] + 1
-            costs += text[row : row + width] != pattern[row]
-            np.minimum(costs[:-1], dropping, out=costs[:-1])
-            costs = np.minimum.accumulate(costs - across) + across
-            if row + 1 in finishing:
-                done = lengths == row + 1
-                result[:, done] = costs[:, done].min(axis=0), costs[:, done].argmin(axis=0)
-        result[1] += starts + diagonals + lengths
-        return result
-
-
-def _folding_table() -> np.ndarray:
+        """The passages that their budget turns into text inside their band, the edits needed, and the text's middle."""
+        width, lengths = (1 << self._band_bits) + self._budget, self._passage_lengths(passages)
+        costs, verified, done = np.zeros((width, len(passages)), np.int16), [np.zeros((3, 0), np.int64)], 0
+        while len(passages):
+            count = min(_ROWS_AT_ONCE, lengths.min() - done)
+            places = passages + np.arange(done, done + count + width)[:, None]
+            text, done = characters.take(places + diagonals, mode="clip"), done + count
+            for row, wanted in enumerate(self._characters.take(places[:count])):
+                dropping = costs[1:] + 1
+                costs += text[row : row + width] != wanted
+                np.minimum(costs[:-1], dropping, out=costs[:-1])
+                for added in (1 << doubling for doubling in range(self._budget.bit_length())):
+                    np.minimum(costs[added:], costs[:-added] + added, out=costs[added:])
+            edits = costs.min(axis=0)
+            hopeful = edits <= self._tolerance.edits(lengths)
+            middles = passages + diagonals + costs.argmin(axis=0) + lengths // 2
+            verified.append(np.array([passages, edits, middles])[:, hopeful & (lengths == done)])
+            going_on = np.flatnonzero(hopeful & (lengths > done))
+            passages, diagonals, lengths = passages[going_on], diagonals[going_on], lengths[going_on]
+            costs = costs.take(going_on, axis=1)
+        return np.concatenate(verified, axis=1)
+
+
+def folding_table() -> np.ndarray:
     """For each code point: that of its lower case if it is a letter or a digit, else the space."""
     table = np.full(sys.maxunicode + 1, _SPACE, np.uint32)
     kept = np.flatnonzero(np.char.isalnum(np.arange(len(table), dtype=np.uint32).view("U1")))
     table[kept] = [ord(chr(point).lower()[0]) for point in kept.tolist()]
     return table
+
+
+def _spelt(characters: np.ndarray) -> str:
+    return np.maximum(characters, _SPACE).tobytes().decode("utf-32-le")
+
+
+def _fewest_edits(owners: np.ndarray, passages: np.ndarray, edits: np.ndarray) -> np.ndarray:
+    """Each text and passage once, in order, with the least of its edits."""
+    found = np.array([owners, passages, edits])[:, np.lexsort((edits, passages, owners))]
+    return found[:, run_starts(found[0], found[1])]

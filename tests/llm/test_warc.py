@@ -1,17 +1,22 @@
 import hashlib
 import io
+import random
 import struct
 
+import duckdb
 import pytest
 import zstandard
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, prose
-from tests.support import rows
+from tests.support import assert_same_table, mounted, rows, settings
+from textgate.llm.queries import archive_round_trip
+from textgate.llm.queries_sql import ARCHIVE_ROUND_TRIP
 from textgate.llm.warc import read_archives, write_archives
 from textgate.llm.warc_format import ArchiveError, FrameReader, parse_record
 from textgate.sources.tables import local_table
+from textgate.storage import folders
 
 # A record written by hand from the standard. The tests corrupt it on purpose.
 RECORD = (
@@ -46,8 +51,10 @@ def test_payloads_come_back_exactly_and_each_frame_stands_alone(spark, tmp_path)
     last = max((row for row in records if row.archive.endswith(archives[1].name)), key=lambda row: row.offset)
     assert decoder.decompress(content[last.offset :]).endswith(last.payload + b"\r\n\r\n")
 
-    streamed = read_archives(spark, str(tmp_path / "out put"), whole_bytes=0)
-    assert rows(streamed, "record_id", "offset") == sorted((row.record_id, row.offset) for row in records)
+    streamed = read_archives(spark, mounted(spark, tmp_path))
+    tiny = {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    with settings(spark, tiny | {"spark.sql.sources.binaryFile.maxLength": "1"}):
+        assert rows(streamed, "record_id", "offset") == sorted((row.record_id, row.offset) for row in records)
 
 
 def test_revisits_name_the_largest_page_from_1000_bytes_on(spark, tmp_path):
@@ -73,6 +80,26 @@ def test_revisits_name_the_largest_page_from_1000_bytes_on(spark, tmp_path):
         assert not revisit.payload and by_id[revisit.fields["warc-refers-to"]].payload_digest == revisit.payload_digest
 
 
+def test_the_query_finds_the_revisits_that_plain_sql_finds(spark, tmp_path):
+    rng, texts = random.Random(1), [None, "", "x" * 999, "x" * 1000, *(prose(seed, 160) for seed in range(30))]
+    table = [(page_id, "u", rng.choice([texts[3], rng.choice(texts)])) for page_id in rng.sample(range(999), 200)]
+    pages(spark, table).write.parquet(f"{tmp_path}/pages.parquet")
+    expected = duckdb.sql(ARCHIVE_ROUND_TRIP.replace("FROM pages", f"FROM '{tmp_path}/pages.parquet/*.parquet'"))
+    assert_same_table(archive_round_trip(spark, str(tmp_path)).toArrow(), expected.to_arrow_table())
+    assert len(expected.filter("record_type = 'revisit'")) > 100
+
+
+def test_a_write_that_is_interrupted_leaves_no_folder_and_can_be_run_again(spark, tmp_path, monkeypatch):
+    table = pages(spark, [(1, "u", "text")])
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(folders, "change_suffixes")
+        write_archives(table, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+    assert len(round_trip(spark, tmp_path / "out", table)) == 1
+    with pytest.raises(FileExistsError):
+        write_archives(table, str(tmp_path / "out"))
+
+
 def test_an_empty_table_gives_no_records(spark, tmp_path):
     assert round_trip(spark, tmp_path / "out", pages(spark, [])) == []
 

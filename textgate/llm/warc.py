@@ -5,12 +5,13 @@ import io
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from typing import BinaryIO
-from urllib.parse import quote
+from itertools import groupby, pairwise
+from operator import itemgetter
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -46,6 +47,14 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 
+# With this codec, Spark's text reader neither decompresses an archive nor splits it between tasks.
+_AS_STORED = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": SUFFIX,
+    # The same setting, as it is called in the shaded Hadoop client that Spark comes with.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": SUFFIX,
+}
+
 _DICTIONARY_BYTES = 32 << 10
 _DICTIONARY_RECORDS = 400
 _BATCH_BYTES = 4 << 20
@@ -64,12 +73,14 @@ def write_archives(
     The payload is the html in UTF-8. Of equal payloads of ``min_revisit_bytes`` or more, the page with the largest id
     is the ``response`` and the others are a ``revisit`` of it. An archive holds about ``archive_bytes`` of records,
     compressed with a dictionary trained on them. Spark's own writer stores and commits the files, so any file system
-    will do and a task that is run twice leaves no second copy.
+    will do and a task that is run twice leaves no second copy. The folder appears with all its archives or not at all.
 
     A null html is an empty payload, and a long one is written whole. A null or empty url is ``about:blank``, and
     characters that a URI cannot hold are percent-encoded. A null id is the smallest. Rows that tie for the largest id
     are all responses. Other columns are not read. An empty table gives a folder without records.
     """
+    if folders.exists(pages.sparkSession, folder):
+        raise FileExistsError(folder)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     content = F.when(F.length(payload) >= min_revisit_bytes, F.unhex(F.sha2(payload, 256)))
     rows = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"), content.alias("content"))
@@ -88,37 +99,58 @@ def write_archives(
 
     # The text writer stores each row's bytes as they are, and then the line feed that was taken off above.
     archives = planned.mapInArrow(pack, "archive binary").select(F.col("archive").cast("string"))
-    archives.write.options(maxRecordsPerFile=1, compression="none", lineSep="\n").text(folder)
-    for name in folders.child_names(pages.sparkSession, folder):
-        if name.endswith(".txt"):
-            folders.move(pages.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{SUFFIX}")
+    # Spark chooses the suffix of a file, so the folder is filled and put right under a name that readers pass over.
+    spark, (parent, slash, name) = pages.sparkSession, folder.rstrip("/").rpartition("/")
+    unfinished = f"{parent}{slash}_{name}-{uuid.uuid4().hex}"
+    archives.write.options(maxRecordsPerFile=1, compression="none", lineSep="\n").text(unfinished)
+    folders.change_suffixes(spark, unfinished, "part-*", SUFFIX)
+    folders.move(spark, unfinished, folder)
 
 
-def read_archives(spark: SparkSession, path: str, *, strict: bool = True, whole_bytes: int = 64 << 20) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, *, strict: bool = True) -> DataFrame:
     """One row of ``RECORDS`` for each record of the ``*.warc.zst`` files under ``path``. Archives are read in parallel.
 
     ``offset`` is where the record's frame begins, and ``fields`` has its header under lowercased names.
     ``payload_bytes`` and ``payload_digest``, a SHA-1 in hexadecimal, describe the full payload: for a revisit they are
-    what it declares, if it does. Spark hands a task an archive of up to ``whole_bytes`` at once. A larger one is
-    streamed through Arrow's file systems, a record at a time.
+    what it declares, if it does. Spark streams an archive of any size to its task, which holds a record at a time.
 
     A damaged record fails the job if ``strict``. Otherwise it becomes a row with only its place and the ``error``, and
     reading goes on unless the frame itself cannot be decoded. Empty files and folders give no rows.
     """
-    files = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True).load(path)
-    small = files.where(F.col("length") <= whole_bytes).select("path", "content")
-    large = files.where(F.col("length") > whole_bytes).select("path", F.lit(None).cast("binary"))
+    reader = spark.read.options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True, **_AS_STORED)
+    size, piece = F.col("_metadata.file_size").alias("size"), F.col("value").cast("binary").alias("piece")
+    pieces = reader.text(path, lineSep="\n").select(F.col("_metadata.file_path").alias("archive"), size, piece)
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
-                with pa.BufferReader(content.as_buffer()) if content.is_valid else _open(archive) as stream:
-                    rows = _archive_rows(archive, stream, strict)
-                    for group in _grouped(rows, lambda row: len(row.get("payload", b"")) + 1024, _BATCH_BYTES):
-                        yield pa.RecordBatch.from_pylist(group, schema)
+        for (archive, size), stretches in groupby(_stretches(batches), itemgetter(0)):
+            rows = _archive_rows(unquote(archive), _Stream(map(itemgetter(1), stretches), size), strict)
+            for group in _grouped(rows, lambda row: len(row.get("payload", b"")) + 1024, _BATCH_BYTES):
+                yield pa.RecordBatch.from_pylist(group, schema)
+
+    return pieces.mapInArrow(unpack, RECORDS)
+
+
+class _Stream:
+    """The first ``size`` bytes of some stretches, to be read like a file."""
+
+    def __init__(self, stretches: Iterator[bytes], size: int):
+        self._stretches, self._left, self._current = stretches, size, io.BytesIO()
 
-    return small.union(large).mapInArrow(unpack, RECORDS)
+    def read(self, count: int) -> bytes:
+        """Up to ``count`` bytes, and none only at the end."""
+        if not (content := self._current.read(count)):
+            stretch = next(self._stretches, b"")[: self._left]
+            self._current, self._left = io.BytesIO(stretch), self._left - len(stretch)
+        return content or self._current.read(count)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], bytes]]:
+    """The bytes of archives, with their names and sizes, put together from the pieces between their line feeds."""
+    for batch in batches:
+        for start, end in pairwise([0, *pc.run_end_encode(batch["archive"]).run_ends.to_pylist()]):
+            pieces = batch["piece"][start:end].to_numpy(zero_copy_only=False)
+            yield (batch["archive"][start].as_py(), batch["size"][start].as_py()), b"\n".join([*pieces, b""])
 
 
 def _rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -189,12 +221,7 @@ def _dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict | None:
         return None
 
 
-def _open(archive: str) -> BinaryIO:
-    file_system, path = FileSystem.from_uri(quote(archive, "/:@").replace("s3a://", "s3://", 1))
-    return io.BufferedReader(file_system.open_input_file(path), _BATCH_BYTES)
-
-
-def _archive_rows(archive: str, stream: BinaryIO, strict: bool) -> Iterator[dict]:
+def _archive_rows(archive: str, stream: _Stream, strict: bool) -> Iterator[dict]:
     frames = FrameReader(stream)
 
     def damaged(error: ArchiveError) -> dict:

@@ -2,8 +2,11 @@
 
 import random
 import re
+from collections import Counter, defaultdict
 from hashlib import sha256
+from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -86,6 +89,47 @@ def test_given_seeds_teach_new_kinds(spark):
     assert discoveries(spark, texts, seeds=seeds) == {("likely_badge", f"EMP-00{number}") for number in range(6)}
 
 
+def test_seeded_names_without_any_digit_lead_to_unseen_names(spark):
+    names = ["Okafor", "Lindqvist", "Müller", "Van Dorn", "De Luca", "Haddad", "Novak", "Tanaka", "Ibáñez", "Le Goff"]
+    seeds = local_table(spark, [("name", name) for name in names[:8]], "kind string, value string")
+    texts = in_prose([*(f"patient name: {name}" for name in names), "in Spring", "Dear Novak,"])
+    found = discoveries(spark, texts, seeds=seeds)
+    assert {("likely_name", name) for name in names} <= found
+    assert all(any(name.startswith(value) for name in names) for _, value in found)
+
+
+def plain_trust(texts, seeds, passes=3, min_support=3, min_confidence=0.5):
+    """The trust in each instance of one kind, where the instances are the words that have a digit."""
+    beside, occurrences = defaultdict(list), Counter()
+    for words in map(str.split, texts):
+        for at, width in product(range(len(words)), (1, 2)):
+            if len(wording := tuple(words[at : at + width])) == width:
+                occurrences[wording] += 1
+                for side, word in enumerate([words[at - 1 : at], words[at + width : at + width + 1]]):
+                    beside[wording, side] += [each for each in word if each[-1].isdigit()]
+    trust = dict.fromkeys(seeds, 1.0)
+    for _ in range(passes):
+        proposed = defaultdict(float)
+        for (wording, _), mentions in beside.items():
+            backing = [trust[each] for each in set(mentions) if each in trust]
+            score = len(mentions) / occurrences[wording] * sum(backing) / (len(set(mentions)) + 1)
+            for each in mentions if len(backing) >= min_support and round(score, 9) >= min_confidence else ():
+                proposed[each] = max(proposed[each], score)
+        trust = proposed | trust
+    return dict(trust)
+
+
+def test_pattern_and_instance_scores_equal_a_plain_computation(spark):
+    rng, codes = random.Random(9), [f"code{number:03}" for number in range(40)]
+    uses = [(cue, code) for cue in range(30) for code in codes[cue : cue + 9] if rng.random() < 0.9]
+    texts = [f"{rng.choice('xyz')} {'c' * (cue + 1)} {code} {rng.choice('xyz')}" for cue, code in uses]
+    texts += [f"x {'c' * rng.randint(1, 30)} y" for _ in range(15)]
+    seeds = local_table(spark, [("code", code) for code in codes[:10]], "kind string, value string")
+    found = find_personal_data(documents(spark, texts), seeds=seeds).collect()
+    trust = {texts[row.doc_id][span.start : span.end]: span.confidence for row in found for span in row.spans}
+    assert trust == pytest.approx(plain_trust(texts, codes[:10])) and 13 < len(trust) < 40
+
+
 def test_long_runs_null_ids_repeated_rows_and_clashing_columns(spark):
     long = f"{'a' * 400_000} {'7' * 400_000} {'1 ' * 200_000}é {'0' * 5000}1.2.3.4"
     docs = documents(spark, ["😀 x@y.z", "😀 x@y.z", long, None], ids=[1, 1, None, 2])

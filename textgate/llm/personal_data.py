@@ -9,6 +9,7 @@ beside, and passes it on to its other instances, which vouch for further pattern
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from textgate.llm.blocks import Spans, TextBlock, block_function, bounds_of, in_blocks, lists_by_text, window_hashes
 from textgate.llm.frames import stage
-from textgate.llm.spans import Detector, byte_ranges, coverage, detect, span_fields, suspect_block, suspect_lines
+from textgate.llm.spans import Detector, Found, byte_ranges, coverage, detect, span_fields, suspect_block, suspect_lines
+from textgate.sources.tables import collect_configuration
 
 
 def _digits(match: regex.Match) -> bytes:
@@ -55,9 +57,12 @@ _OTHER_INSTANCE = Detector(
     regex.compile(rb"(?<![\w.%%+@\x80-\xff-])(?:%b|%b)" % (_DIGIT_GROUPS, _UNBROKEN)), lambda match: len(match[0]) >= 6
 )
 
-# Every instance has one of these characters.
+# Unless seeds bring other shapes, every instance has one of these characters.
 _HINT = "[0-9@]"
 
+# What each letter of a seed's shape stands for. Characters beyond ASCII count as small letters.
+_RUNS = {"A": rb"[A-Z]++", "a": rb"[a-z\x80-\xff]++", "0": rb"[0-9]++"}
+
 # Each kind of pattern: whether it stands before the instance, and its number of words.
 _CONTEXTS = ((True, 1), (True, 2), (False, 1), (False, 2))
 
@@ -80,7 +85,8 @@ def find_personal_data(
 
     Offsets are code points, the end exclusive. Spans are ordered by start, then as in ``KNOWN_FORMS``. Every match of
     a known form is reported, with confidence 1. Every other mention of an accepted instance is ``likely_<kind>``.
-    ``seeds`` may give further instances as rows ``(kind, value)``, of any kinds.
+    ``seeds`` may give further instances as rows ``(kind, value)``, of any kinds. They are found wherever they stand
+    as written, and all words of the same shape, such as two with capitals, become instances that patterns can accept.
 
     A pattern's confidence for a kind is the share of its different instances that are of that kind, weighted by their
     own confidence, times the share of its occurrences in the whole corpus that stand beside any instance. It is
@@ -90,7 +96,8 @@ def find_personal_data(
     Whole texts are read. A null or empty text has no spans. Every row gets its own result, whether its id is null
     or repeated, and copies of an instance add no support. Other columns are not read. An empty table gives no rows.
     """
-    mentioned = docs.select("doc_id", block_function(_mentions, _MENTIONS)("text").alias("mentions"))
+    find = partial(_mentions, shapes=[] if seeds is None else _shapes(seeds))
+    mentioned = docs.select("doc_id", block_function(find, _MENTIONS)("text").alias("mentions"))
     scanned = stage(mentioned.withColumn("row", F.monotonically_increasing_id()), "mentions")
     mentions = scanned.select("row", F.inline("mentions"))
 
@@ -170,13 +177,27 @@ def _wordings(block: TextBlock, words: Spans) -> dict[int, tuple[np.ndarray, np.
     return {width: ((runs >> np.uint64(1)).view(np.int64), firsts) for width, (runs, firsts) in windows.items()}
 
 
-def _mentions(texts: pa.Array) -> pa.Array:
+def _shapes(seeds: DataFrame) -> list[regex.Pattern]:
+    """An expression for each sequence of capitals, small letters, digits and other signs that some seed has."""
+    shape = F.col("value")
+    for run, letter in ((r"[A-Z]+", "A"), (r"[a-z\P{ASCII}]+", "a"), (r"[0-9]+", "0")):
+        shape = F.regexp_replace(shape, run, letter)
+    distinct = collect_configuration(seeds.where("value != ''").select(shape).distinct(), "the shapes of the seeds")
+    spelt = (b"".join(_RUNS.get(sign) or regex.escape(sign.encode()) for sign in shape) for (shape,) in distinct)
+    return [regex.compile(rb"(?<![\w\x80-\xff])%b(?![\w\x80-\xff])" % shape) for shape in spelt]
+
+
+def _mentions(texts: pa.Array, shapes: list[regex.Pattern]) -> pa.Array:
     """The instances in each text with the patterns beside them. A pattern is its wording and one bit for its side."""
-    block, places = suspect_block(pc.ascii_lower(texts), _HINT)
+    block, places = suspect_block(pc.ascii_lower(texts), "" if shapes else _HINT)
     lines = suspect_lines(block, _HINT)
     found = detect(block, lines, KNOWN_FORMS)
+    others = set(detect(block, lines, {None: _OTHER_INSTANCE}))
+    if shapes:
+        written = TextBlock(texts.take(places)).raw
+        others |= {Found(*match.span(), None) for shape in shapes for match in shape.finditer(written, overlapped=True)}
     known = coverage(block, found)
-    found += [span for span in detect(block, lines, {None: _OTHER_INSTANCE}) if not known[span.start : span.end].any()]
+    found += sorted(span for span in others if not known[span.start : span.end].any())
     found.sort(key=lambda span: span.start)
     starts, ends = byte_ranges(found)
     owners, words = block.text_at(starts), block.words()

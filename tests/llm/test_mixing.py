@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import batched
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,3 +115,23 @@ def test_an_empty_table_gives_an_empty_mix(spark):
     nothing = documents(spark, [])
     mix = plan_mix(nothing, WEIGHTS)
     assert words_taken(mix).count() == mixed_texts(nothing, mix).count() == 0
+
+
+def test_the_schedule_and_each_documents_share_equal_a_word_by_word_simulation(mix):
+    draws = [F.xxhash64("document", F.lit(epoch), F.lit(0)).alias(f"draw{epoch}") for epoch in range(2)]
+    listed, blocks = rows(mix.documents.select("document.doc_id", "source", "size", *draws)), {}
+    for source, quota in rows(mix.sources, "source", "quota"):
+        own = [row for row in listed if row[1] == source]
+        passes = (row for epoch in range(2) for row in sorted(own, key=lambda row: row[3 + epoch]))
+        blocks[source] = list(batched([(row[0], word) for row in passes for word in range(row[2])][:quota], BLOCK))
+
+    stretches, expected = [source for source in SOURCES for _ in blocks[source]], []
+    bits = (len(stretches) - 1).bit_length()
+    for slot in range(2**bits):
+        point = sum(Fraction(slot >> digit & 1, 2 << digit) for digit in range(bits))
+        if point * 2**bits < len(stretches):
+            expected += blocks[stretches[int(point * 2**bits)]].pop(0)
+
+    pieces = rows(mix.pieces, "slot", "position", "document.doc_id", "first_word", "n_words")
+    assert [(doc_id, word) for *_, doc_id, first, count in pieces for word in range(first, first + count)] == expected
+    assert Counter(dict(rows(words_taken(mix), "doc_id", "taken"))) == Counter(doc_id for doc_id, _ in expected)

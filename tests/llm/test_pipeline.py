@@ -80,3 +80,9 @@ def test_without_labels_no_document_is_dropped_for_quality(spark, tmp_path):
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, documents(spark, []), [])).count() == 0
+
+
+def test_a_score_exactly_at_the_threshold_passes_the_first_stage(spark, data_dir, monkeypatch):
+    score = F.when(F.col("doc_id") == 1, corpus_pipeline.GOOD_FROM).otherwise(corpus_pipeline.GOOD_FROM - 1e-15)
+    monkeypatch.setattr(corpus_pipeline, "with_quality_score", lambda docs, model: docs.withColumn("score", score))
+    assert rows(corpus_pipeline.drop_low_quality(spark, documents(spark, ["a", "b"]), data_dir), "doc_id") == [(1,)]

@@ -1,11 +1,14 @@
 """The corpus queries on the supplied tables: against plain SQL, or against labels that they did not learn from."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, rows, run_sql, sql_for
 from textgate.llm import queries
 from textgate.llm.queries import corpus_table
+from textgate.sources.tables import local_table
 
 
 @pytest.mark.parametrize(
@@ -63,3 +66,9 @@ def test_every_document_has_a_row_and_only_some_a_finding(spark, supplied_data,
     result = rows(query(spark, supplied_data).selectExpr("doc_id", finding))
     assert [row[:1] for row in result] == rows(corpus_table(spark, supplied_data, "documents"), "doc_id")
     assert {found for _, found in result} == {True, False}
+
+
+@pytest.mark.parametrize("threshold", [queries.GOOD_FROM, queries.TOXIC_FROM])
+def test_a_score_exactly_at_a_threshold_is_predicted(spark, threshold):
+    scored = local_table(spark, [(0, math.nextafter(threshold, 0)), (1, threshold)], "doc_id bigint, score double")
+    assert rows(scored.select(*queries._predictions(threshold)), "doc_id", "predicted") == [(0, 0), (1, 1)]

@@ -1,9 +1,13 @@
+import string
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD_TEXTS, documents, labels, prose, quality_examples
+from tests.llm.corpora import ODD_TEXTS, documents, labels, prose, quality_examples, words_of
 from tests.support import rows
+from textgate.llm import rule_ensemble
 from textgate.llm.rule_ensemble import Condition, RuleEnsemble, fit_rule_ensemble, lasso_logistic, with_quality_score
 from textgate.llm.training import sigmoid
 
@@ -29,6 +33,59 @@ def test_compiled_rules_add_their_weights(spark):
     assert [score for _, score in rows(scored, "doc_id", "score")] == pytest.approx(expected)
 
 
+def plain_statistics(text):
+    words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
+    letters, n_words, n_lines = "".join(words), max(len(words), 1), max(len(lines), 1)
+    triples, windows = ([tuple(words[at : at + size]) for at in range(len(words) - size + 1)] for size in (3, 8))
+    repeated = {at + step for at, window in enumerate(windows) if windows.count(window) > 1 for step in range(8)}
+
+    def share(members, whole=max(len(letters), 1)):
+        return sum(letter in members for letter in letters) / whole
+
+    return {
+        "words": len(words),
+        "word_length": len(letters) / n_words,
+        "words_per_line": len(words) / n_lines,
+        "symbol_share": share("#*$%&|<>"),
+        "capital_share": share(string.ascii_uppercase),
+        "digit_share": share(string.digits),
+        "punctuation_share": share(string.punctuation),
+        "stops_per_word": share(".,;:", n_words),
+        "exclamations_per_word": share("!?", n_words),
+        "duplicate_line_share": (len(lines) - len(set(lines))) / n_lines,
+        "repeat_word_share": len(repeated) / n_words,
+        "duplicate_triple_share": (len(triples) - len(set(triples))) / n_words,
+        "doubled_word_share": sum(map(str.__eq__, words, words[1:])) / n_words,
+    }
+
+
+def test_statistics_and_compiled_scores_equal_plain_python(spark, model):
+    texts = [*ODD_TEXTS, "No 1.\nNo 1.\n" * 9, *quality_examples(500, 40)[0]]
+    statistics = rule_ensemble._statistics(F.col("counts"))
+    scored = with_quality_score(documents(spark, texts), model).withColumn("counts", rule_ensemble._counts("text"))
+    for doc_id, score, *values in rows(scored.withColumns(statistics), "doc_id", "score", *statistics):
+        expected = plain_statistics(texts[doc_id])
+        fired = [weight for rule, weight in model.weights.items() if all(each.holds(expected) for each in rule)]
+        assert dict(zip(statistics, values)) == pytest.approx(expected)
+        assert score == pytest.approx(sigmoid(model.intercept + sum(fired)))
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_a_tree_node_takes_the_best_of_all_splits(seed):
+    rng = np.random.default_rng(seed)
+    columns = {name: rng.integers(0, 12, 60).astype(float) for name in "abc"}
+    residuals, curvatures = rng.normal(size=60) + (columns["b"] > 7), rng.random(60)
+
+    def gain(split):
+        sides = split.holds(columns), ~split.holds(columns)
+        total = sum(residuals[own].sum() ** 2 / (curvatures[own].sum() + 1) for own in sides)
+        return total if min(map(sum, sides)) >= 2 else 0
+
+    cuts = [(name, sum(pair) / 2) for name, values in columns.items() for pair in pairwise(np.unique(values))]
+    best = max((Condition(name, False, threshold) for name, threshold in cuts), key=gain)
+    assert rule_ensemble._best_split(columns, residuals, curvatures) == best
+
+
 def test_the_lasso_meets_its_optimality_conditions():
     rng, penalty = np.random.default_rng(1), 0.01
     fired = rng.random((2000, 12)) < 0.4

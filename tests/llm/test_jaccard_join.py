@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, prose, words_of
 from tests.support import rows
+from textgate.llm import jaccard_join
 from textgate.llm.divide_skip import InvertedLists
 from textgate.llm.jaccard_join import keep_one_per_group, similarity_groups
 from textgate.llm.shingles import shingle_sets
@@ -74,8 +76,28 @@ def test_divide_skip_finds_exactly_the_sets_that_reach_their_overlap(seed):
 @pytest.mark.parametrize("width, similarity, cell_work", [(3, 0.9, 1 << 24), (5, 0.8, 2000), (1, 0.5, 300), (2, 1, 50)])
 def test_groups_and_link_counts_equal_brute_force(spark, width, similarity, cell_work):
     texts = families()
-    groups = similarity_groups(documents(spark, texts), width=width, similarity=similarity, cell_work=cell_work)
-    assert rows(groups, *RESULT) == plain_groups(texts, width, similarity)
+    docs, expected = documents(spark, texts), plain_groups(texts, width, similarity)
+    options = {"width": width, "similarity": similarity, "cell_work": cell_work}
+    assert rows(similarity_groups(docs, count_links=True, **options), *RESULT) == expected
+    by_clans = rows(similarity_groups(docs, **options), *RESULT[:3], "linked")
+    assert by_clans == [(*row[:3], row[3] > 0) for row in expected]
+
+
+def test_the_sets_sent_to_searches_grow_in_proportion_to_a_group_of_near_copies(spark, monkeypatch):
+    search, sent = jaccard_join._searched, Counter()
+
+    def count_then_search(suspects, members, visits, *settings):
+        sent[size] += visits.count()
+        return search(suspects, members, visits, *settings)
+
+    monkeypatch.setattr(jaccard_join, "_searched", count_then_search)
+    rng, original = random.Random(4), words_of(prose(1, 400))
+    for size in (1000, 4000):
+        changes = [rng.sample(range(400), 2) for _ in range(size)]
+        texts = [" ".join(f"v{own}" if at in own else word for at, word in enumerate(original)) for own in changes]
+        groups = similarity_groups(documents(spark, texts), width=3, similarity=0.9)
+        assert rows(groups.groupBy("component_id").count()) == [(0, size)]
+    assert all(0.5 * size < visits < 1.5 * size for size, visits in sent.items()), sent
 
 
 def test_the_threshold_is_inclusive_and_long_texts_count_to_their_end(spark):

@@ -2,9 +2,11 @@
 
 1. Documents with equal sets become one set, so copies cost nothing more.
 2. A set with too many shingles of its own can reach no other, and is done. That is most of a corpus.
-3. Every other set is indexed in one *cell*, a bounded group of sets that tend to be alike.
-4. Two similar sets share some of their rarest shingles (the prefix filter; Chaudhuri, Ganti and Kaushik, 2006). Those
-   tell which other cells a set must visit, usually none.
+3. Two similar sets share some of their rarest shingles (the prefix filter; Chaudhuri, Ganti and Kaushik, 2006). Where
+   a crowd of sets has the same one, each is first searched for in just the most typical of them. Those that this
+   connects form a *clan*, whose members need not meet again. A large group of near copies thus takes linear work.
+4. Every set is indexed in one *cell*, a bounded part of a clan or a bounded group of other sets that tend to be alike.
+   Its prefix tells which other cells it must visit, usually none.
 5. A task builds the inverted lists of a cell and runs DivideSkip for its members and a bounded group of visitors. It
    returns link counts and a spanning forest, never the pairs.
 """
@@ -32,16 +34,24 @@ _SHARED_IN_PREFIX = 3
 # Private shingles are sought among this many times the share of a set that a similar one may lack.
 _PRIVATE_SEARCH = 2
 
+# The most typical sets that one set is compared with in search of its clan.
+_TRIES = 3
+
+_FOUND = "set_id bigint, parent bigint, links bigint"
+
 
 def similarity_groups(
-    docs: DataFrame, *, width: int = 5, similarity: float = 0.8, cell_work: int = CELL_WORK
+    docs: DataFrame, *, width: int = 5, similarity: float = 0.8, count_links: bool = False, cell_work: int = CELL_WORK
 ) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, n_links, document, leader)`` for each row of ``docs``.
+    """``(doc_id, n_shingles, component_id, linked, document, leader)`` for each row of ``docs``.
 
     A document's set is its distinct runs of ``width`` words, with A-Z lowercased; fewer words make one shingle. Two
     rows link if their sets have a Jaccard similarity of ``similarity`` or more, compared in whole numbers.
-    ``n_links`` counts a row's links. ``document`` is its ``document_key``, ``leader`` the least key that it reaches by
-    links, and ``component_id`` the leader's ``doc_id``. Shingles and sets are compared by 64-bit hashes.
+    ``linked`` says whether a row has a link. ``document`` is its ``document_key``, ``leader`` the least key that it
+    reaches by links, and ``component_id`` the leader's ``doc_id``. Shingles and sets are compared by 64-bit hashes.
+
+    ``count_links`` adds each row's number of links, ``n_links``. No clans are formed then, so ``n`` different near
+    copies take ``n²`` comparisons, and their sets are shuffled once for each cell that they fill.
 
     Whole texts are read. One that is null or has no word has an empty set and links with nothing. Repeated rows link
     like any copies. Different texts under one id are different documents, and a null id counts as the least. Other
@@ -62,19 +72,22 @@ def similarity_groups(
     sets = stage(sets.agg(F.count("*").alias("copies"), F.min("document").alias("first")), "shingle-sets")
 
     suspects = _suspects(texts, sets, width, ratio)
-    tasks = suspects.join(_routes(_prefixes(suspects, ratio), ratio, cell_work), "set_id")
-    tasks = tasks.select("set_id", "copies", "shingles", F.inline("routes")).groupBy("cell", "shift")
-    found = tasks.applyInArrow(lambda task: _search(task, ratio), "set_id bigint, parent bigint, links bigint")
-    groups = stage(_groups(sets, stage(found, "similar-sets")), "similarity-groups")
-
-    leader = F.coalesce("leader", "document")
+    prefixes = _prefixes(suspects, ratio)
+    clans = None if count_links else _clans(suspects, prefixes, ratio, cell_work)
+    found = _searched(suspects, *_cells_and_visits(prefixes, clans, ratio, cell_work), ratio, cell_work)
+    if clans is not None:
+        found = found.union(clans.select("set_id", "clan", F.lit(1)))
+    groups = stage(_groups(sets, found), "similarity-groups")
+
+    leader, n_links = F.coalesce("leader", "document"), F.coalesce("n_links", F.lit(0))
     return catalog.join(groups, "set_id", "left").select(
         "document.doc_id",
         "n_shingles",
         leader["doc_id"].alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        (n_links > 0).alias("linked"),
         "document",
         leader.alias("leader"),
+        *([n_links.alias("n_links")] if count_links else []),
     )
 
 
@@ -84,7 +97,7 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     Only the rows that may have to go are joined; the others pass straight through.
     """
     key = unused_name(docs, "document")
-    linked = groups.where("n_links > 0").groupBy("document", "leader").count()
+    linked = groups.where("linked").groupBy("document", "leader").count()
     surplus = stage(linked.where("document != leader OR count > 1"), "surplus-documents")
     keyed = docs.withColumn(key, document_key())
     going = surplus.select(F.col("document").alias(key))
@@ -120,7 +133,7 @@ def _suspects(texts: DataFrame, sets: DataFrame, width: int, ratio: Fraction) ->
 
 
 def _prefixes(suspects: DataFrame, ratio: Fraction) -> DataFrame:
-    """``(shingle, set_id, n_shingles)`` for the rarest shingles of each set, without those that it alone has."""
+    """``(shingle, set_id, n_shingles, count)`` for each set's rarest shingles that are in ``count`` > 1 prefixes."""
     postings = suspects.select("set_id", F.explode("shingles").alias("shingle"))
     holders = stage(postings.groupBy("shingle").count().where("count > 1"), "shingle-frequencies")
     shared = postings.join(holders, "shingle")
@@ -128,36 +141,69 @@ def _prefixes(suspects: DataFrame, ratio: Fraction) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("count"), F.desc("shingle")))
     ranked = shared.withColumn("place", place).join(suspects.select("set_id", "n_shingles"), "set_id")
     rarest = ranked.where(F.col("place") > _least_overlap(ratio) - _SHARED_IN_PREFIX)
-    return stage(rarest.select("shingle", "set_id", "n_shingles"), "shingle-prefixes")
-
-
-def _routes(prefixes: DataFrame, ratio: Fraction, cell_work: int) -> DataFrame:
-    """``(set_id, routes)``: the tasks ``(cell, shift, member)`` that each set takes part in.
-
-    A set's home is the shingle of its prefix that most prefixes hold, and a crowded home is split into cells. Of two
-    sets in different cells, the one with the greater cell does the visiting. A cell receives its visitors in shifts.
+    rarest = stage(rarest.select("shingle", "set_id", "n_shingles"), "shingle-prefixes")
+    lists = stage(rarest.groupBy("shingle").count().where("count > 1"), "prefix-frequencies")
+    return stage(rarest.join(lists, "shingle"), "shared-prefixes")
+
+
+def _clans(suspects: DataFrame, prefixes: DataFrame, ratio: Fraction, cell_work: int) -> DataFrame | None:
+    """``(set_id, clan)`` for the sets that verified links to typical sets connect, if any shingle overfills a cell."""
+    crowded = prefixes.where(F.pow("count", 2) * F.col("n_shingles") > cell_work)
+    if crowded.isEmpty():
+        return None
+    standings = stage(crowded.groupBy("set_id").agg(F.sum("count").alias("standing")), "set-standings")
+    top = F.max(F.struct("standing", "set_id")).alias("top")
+    typical = crowded.join(standings, "set_id").groupBy("shingle").agg(top)
+    offered = crowded.join(stage(typical, "typical-sets"), "shingle").where("top.set_id != set_id")
+    best = F.slice(F.sort_array(F.collect_set("top"), asc=False), 1, _TRIES)["set_id"]
+    visits = stage(offered.groupBy("set_id", "n_shingles").agg(F.explode(best).alias("cell")), "clan-visits")
+    hosts = visits.select(F.col("cell").alias("set_id"), "cell", F.lit(True).alias("in_clan")).distinct()
+    links = _searched(suspects, hosts, visits, ratio, cell_work)
+    roots = connected_components(links.withColumnRenamed("set_id", "node"))
+    return stage(roots.union(roots.select("root", "root").distinct()).toDF("set_id", "clan"), "clans")
+
+
+def _cells_and_visits(
+    prefixes: DataFrame, clans: DataFrame | None, ratio: Fraction, cell_work: int
+) -> tuple[DataFrame, DataFrame]:
+    """The members ``(set_id, cell, in_clan)`` of the cells, and the visits ``(set_id, n_shingles, cell)`` to them.
+
+    A set's home is its clan, or else the shingle of its prefix that most prefixes hold. A crowded home is split into
+    cells. Visits are arranged between *parties*: whole clans, and single cells of other sets. Of two parties, one that
+    is no clan does the visiting, or else the one with the greater number.
     """
-    lists = stage(prefixes.groupBy("shingle").count().where("count > 1"), "prefix-frequencies")
-    homes = prefixes.join(lists, "shingle").groupBy("set_id", "n_shingles")
-    homes = stage(homes.agg(F.max(F.struct("count", "shingle"))["shingle"].alias("home")), "set-homes")
-    cell = F.xxhash64("home", F.pmod("set_id", "parts")).alias("cell")
-    members = stage(homes.join(_parts(homes, "home", cell_work), "home").select("set_id", cell), "cell-members")
-
-    placed = stage(prefixes.join(members, "set_id"), "placed-prefixes")
+    homes = prefixes.groupBy("set_id", "n_shingles").agg(F.max(F.struct("count", "shingle"))["shingle"].alias("home"))
+    homes = homes.join(clans, "set_id", "left") if clans else homes.withColumn("clan", F.lit(None).cast("bigint"))
+    homes = stage(homes.withColumn("home", F.xxhash64(F.isnull("clan"), F.coalesce("clan", "home"))), "set-homes")
+    cell = F.xxhash64("home", F.pmod("set_id", "parts"))
+    party = F.struct(F.isnull("clan").alias("loose"), F.coalesce("clan", cell).alias("number"))
+    members = homes.join(_parts(homes, "home", cell_work), "home")
+    members = stage(members.select("set_id", cell.alias("cell"), party.alias("party")), "cell-members")
+
+    placed = stage(prefixes.drop("count").join(members.drop("cell"), "set_id"), "placed-prefixes")
     sizes = F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
-    offers = placed.groupBy("shingle", "cell").agg(*sizes)
+    offers = placed.groupBy("shingle", "party").agg(*sizes)
     fits = (F.col("largest") >= _least_overlap(ratio)) & (F.col("n_shingles") >= _least_overlap(ratio, "smallest"))
-    met = placed.withColumnRenamed("cell", "own").join(offers, "shingle").where(fits & (F.col("cell") < F.col("own")))
+    met = placed.withColumnRenamed("party", "own").join(offers, "shingle").where(fits & (F.col("party") < F.col("own")))
     enough = F.col("count") >= F.least(F.lit(_SHARED_IN_PREFIX), _least_overlap(ratio))
-    visits = stage(met.groupBy("set_id", "n_shingles", "cell").count().where(enough), "cell-visits")
+    calls = met.groupBy("set_id", "n_shingles", "party").count().where(enough)
+    visits = calls.join(members.select("party", "cell").distinct(), "party").select("set_id", "n_shingles", "cell")
+    return members.select("set_id", "cell", (~F.col("party.loose")).alias("in_clan")), stage(visits, "cell-visits")
+
 
+def _searched(suspects: DataFrame, members: DataFrame, visits: DataFrame, ratio: Fraction, cell_work: int) -> DataFrame:
+    """What ``_search`` finds in all cells. A cell receives its visitors in shifts, and a clan's is idle without any."""
     shifts = _parts(visits, "cell", cell_work)
     every_shift = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("parts", F.lit(1)) - 1))
     one_shift = F.pmod(F.xxhash64("set_id"), "parts")
-    hosting = members.join(shifts, "cell", "left").select("set_id", "cell", every_shift.alias("shift"))
-    visiting = visits.join(shifts, "cell").select("set_id", "cell", one_shift.alias("shift"))
-    routes = hosting.withColumn("member", F.lit(True)).unionByName(visiting.withColumn("member", F.lit(False)))
-    return routes.groupBy("set_id").agg(F.collect_list(F.struct("cell", "shift", "member")).alias("routes"))
+    hosting = members.join(shifts, "cell", "left").where("parts IS NOT NULL OR NOT in_clan")
+    hosting = hosting.select("set_id", "cell", every_shift.alias("shift"), F.lit(True).alias("member"))
+    visiting = visits.join(shifts, "cell").select("set_id", "cell", one_shift, F.lit(False))
+    route = F.struct("cell", "shift", "member")
+    routes = hosting.union(visiting).groupBy("set_id").agg(F.collect_list(route).alias("routes"))
+    tasks = suspects.join(routes, "set_id").select("set_id", "copies", "shingles", F.inline("routes"))
+    found = tasks.groupBy("cell", "shift").applyInArrow(lambda task: _search(task, ratio), _FOUND)
+    return stage(found, "similar-sets")
 
 
 def _parts(sets: DataFrame, key: str, cell_work: int) -> DataFrame:

@@ -66,9 +66,9 @@ def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, where 90% of shared three-word shingles make a link."""
+    """Each document's group, where 90% of shared three-word shingles make a link."""
     groups = similarity_groups(corpus_table(spark, data_dir, "documents"), width=3, similarity=0.9)
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+    return groups.select("doc_id", "n_shingles", "component_id", "linked")
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ reach(doc_id, reached) AS (
     UNION SELECT reach.doc_id, partner FROM reach JOIN links ON links.doc_id = reached
 )
 SELECT doc_id, n_shingles, (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+    doc_id IN (SELECT doc_id FROM links) AS linked
 FROM sizes
 """
 

@@ -1,6 +1,9 @@
 import json
 import os
+import pickle
 import random
+import subprocess
+import sys
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import final_plan, rows
-from textgate.llm import queries
+from textgate.llm import queries, token_counts
 from textgate.llm.token_counts import PrefixCounter, longest_prefix, tokens_in_prefix, truncated, with_token_counts
 
 # Contractions, special tokens whole and in parts, white space, and letters that lowercasing or composition changes.
@@ -84,6 +87,8 @@ def test_truncated_texts_encode_to_their_new_counts(spark, counter, library):
     assert cut[0] is None and all(map(str.startswith, texts[1:], cut[1:]))
     assert list(map(len, tables[1:])) == list(map(len, cut[1:]))
     assert rows(truncated(counted, F.lit(None))) == rows(counted)
+    in_one_pass = with_token_counts(documents(spark, texts), counter, budget=7)
+    assert rows(in_one_pass, "doc_id", "chars_within_budget") == list(enumerate(map(len, tables)))
 
 
 def test_odd_long_and_repeated_rows_with_clashing_columns(spark, counter, library):
@@ -109,3 +114,9 @@ def test_a_tokenizer_that_would_be_counted_wrongly_is_refused(tmp_path, path, ch
     (tmp_path / "other.json").write_text(json.dumps(json.loads(Path(path).read_bytes()) | change))
     with pytest.raises(ValueError, match="tokenizer"):
         PrefixCounter(str(tmp_path / "other.json"))
+
+
+def test_a_counter_reaches_a_process_that_lacks_this_package(tmp_path, counter):
+    program = "import pickle, sys; print(pickle.load(sys.stdin.buffer).table('the end').sum())"
+    sent = pickle.dumps(token_counts._WithItsCode(counter))
+    assert int(subprocess.check_output([sys.executable, "-I", "-c", program], input=sent, cwd=tmp_path)) == 2

@@ -13,7 +13,7 @@ from textgate.llm.periodic_runs import with_periodic_runs
 from textgate.llm.quality_rules import REPORTED_COUNTS, apply_quality_rules, fit_ngram_model
 from textgate.llm.rule_ensemble import fit_rule_ensemble, with_quality_score
 from textgate.llm.spans import span_summary
-from textgate.llm.token_counts import PrefixCounter, longest_prefix, with_token_counts
+from textgate.llm.token_counts import PrefixCounter, with_token_counts
 from textgate.llm.toxicity import fit_toxicity_model, with_toxicity
 from textgate.llm.warc import ORIGINAL_PAGE_FIELD, PAGE_FIELD, read_archives, write_archives
 from textgate.storage.scratch import scratch_folder
@@ -128,11 +128,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and in tokens, and how many of its characters fit into the model's context."""
-    counted = with_token_counts(corpus_table(spark, data_dir, "documents"), PrefixCounter(TOKENIZER))
+    docs = corpus_table(spark, data_dir, "documents")
+    counted = with_token_counts(docs, PrefixCounter(TOKENIZER), budget=CONTEXT_TOKENS)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
-    fitting = longest_prefix("prefix_table", CONTEXT_TOKENS).alias("chars_within_limit")
-    return counted.select("doc_id", n_bytes, "n_tokens", over_limit, fitting)
+    return counted.select("doc_id", n_bytes, "n_tokens", over_limit, "chars_within_budget")
 
 
 def run_summary(docs: DataFrame) -> DataFrame:

@@ -4,9 +4,12 @@ A *prefix table* has one signed byte for each character: by how much the count c
 there. It can fall, because a whole word often takes fewer tokens than its beginning.
 """
 
+from __future__ import annotations
+
 import json
 import math
 import os
+import pickle
 import re
 import unicodedata
 from array import array
@@ -18,6 +21,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
@@ -42,10 +46,15 @@ _STRETCHES = re.compile(f"(?s).{{1,65536}}[{_SPACES}]*[^{_SPACES}]*")
 # A character with the marks and Hangul vowels or finals after it. Composition never reaches beyond one of these.
 _COMBINING = regex.compile(r"(?s).[\p{M}\u1161-\u11ff]*")
 
+# The code points below which all letters with case lie.
+_CASED = 0x20000
+
 # A worker remembers the tables of this many words, if they are no longer than this.
 _REMEMBERED = 690_000
 _REMEMBERED_CHARS = 48
 
+_FITTING = "chars_within_budget"
+
 
 class PrefixCounter:
     """The prefix tables of one byte-level BPE tokenizer, from its JSON file. Nothing is ever encoded.
@@ -73,6 +82,8 @@ class PrefixCounter:
         self._pairs = BytePairs(merges, model["end_of_word_suffix"] or "")
         self._composer = normalizers.NFC() if "NFC" in kinds else None
         self._lower = _lower_cases() if "Lowercase" in kinds else {}
+        unlike = {char for char in _characters(_CASED) if char.lower() != self._lower.get(ord(char), char)}
+        self._unlike_python = re.compile(_as_class(unlike | {"Σ"}))
         specials = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
         self._specials = regex.compile("|".join(map(regex.escape, specials)) or "(?!)")
         self._pieces = _with_library_classes(_WITH_SPACES if self._keeps_spaces else rf"\s*+(?:{_WORDS_ONLY})|\s+")
@@ -100,7 +111,7 @@ class PrefixCounter:
         """The count of each prefix, the empty one included, of a text that composition changes."""
         compose = self._composer.normalize_str
         composed = "".join(compose(found[0]) for found in _COMBINING.finditer(text))
-        counts = np.cumulative_sum(self._composed_table(composed), include_initial=True)
+        counts = _counts(self._composed_table(composed))
         word_starts = [word.start() for word in _WORDS.finditer(composed)]
         done = 0
         yield 0
@@ -115,7 +126,9 @@ class PrefixCounter:
             yield counts[done := end]
 
     def _composed_table(self, text: str) -> np.ndarray:
-        lowered, known = text.translate(self._lower) if self._lower else text, self._known.get
+        lowered, known = text, self._known.get
+        if self._lower:
+            lowered = text.translate(self._lower) if self._unlike_python.search(text) else text.lower()
         table = np.frombuffer(b"".join([known(word) or self._learn(word) for word in _WORDS.findall(lowered)]), np.int8)
         if len(lowered) == len(text):
             return table
@@ -135,7 +148,9 @@ class PrefixCounter:
             steps = _changes(self._piece_counts(word[:spaces]) + counts[spaces:])
         if len(word) <= _REMEMBERED_CHARS:
             if len(self._known) >= _REMEMBERED:
-                self._known.clear()
+                # Common words were met early, so it is the later ones that go.
+                for _ in range(_REMEMBERED // 4):
+                    self._known.popitem()
             self._known[word] = steps
         return steps
 
@@ -151,23 +166,31 @@ class PrefixCounter:
         return [0] * (len(piece) - len(kept)) + counts
 
 
-def with_token_counts(docs: DataFrame, counter: PrefixCounter) -> DataFrame:
+def with_token_counts(docs: DataFrame, counter: PrefixCounter, *, budget: int | None = None) -> DataFrame:
     """``docs`` with each text's ``prefix_table`` and its last entry, ``n_tokens``. One scan and no shuffle.
 
+    Given a ``budget``, the same pass adds ``chars_within_budget``, which is the ``longest_prefix`` for it.
+
     Whole texts are counted. A null or empty text has no tokens and an empty table. Each row is counted alone, so
-    repeated rows agree and other columns may be null. Existing columns of these two names are replaced, and an empty
-    table stays empty.
+    repeated rows agree and other columns may be null. Existing columns of these names are replaced, and an empty table
+    stays empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(counter)
+    shared = docs.sparkSession.sparkContext.broadcast(_WithItsCode(counter))
+    types = {"n_tokens": "bigint", "prefix_table": "binary"} | ({} if budget is None else {_FITTING: "bigint"})
 
     def count(texts: pa.Array) -> pa.Array:
         tables = [shared.value.table(text or "") for text in texts.to_pylist()]
-        totals = pa.array([int(table.sum()) for table in tables], pa.int64())
-        return structs({"n_tokens": totals, "prefix_table": pa.array(map(np.ndarray.tobytes, tables), pa.binary())})
+        fields = {
+            "n_tokens": pa.array([table.sum() for table in tables], pa.int64()),
+            "prefix_table": pa.array([table.tobytes() for table in tables], pa.binary()),
+        }
+        if budget is not None:
+            fields[_FITTING] = pa.array([_longest_within(_counts(table), budget) for table in tables], pa.int64())
+        return structs(fields)
 
-    counted = unused_name(docs, "counted")
-    result = docs.withColumn(counted, block_function(count, "n_tokens bigint, prefix_table binary")("text"))
-    return result.withColumns({name: F.col(counted)[name] for name in ("n_tokens", "prefix_table")}).drop(counted)
+    counted, schema = unused_name(docs, "counted"), ", ".join(f"{name} {kind}" for name, kind in types.items())
+    result = docs.withColumn(counted, block_function(count, schema)("text"))
+    return result.withColumns({name: F.col(counted)[name] for name in types}).drop(counted)
 
 
 def tokens_in_prefix(table: Column | str, n_chars: Column | int) -> Column:
@@ -177,7 +200,7 @@ def tokens_in_prefix(table: Column | str, n_chars: Column | int) -> Column:
 
 def longest_prefix(table: Column | str, budget: Column | int) -> Column:
     """The length of a text's longest prefix of at most ``budget`` tokens, 0 if none fits. Null if either is null."""
-    return _ask(lambda counts, most: len(counts) - 1 - np.argmax(counts[::-1] <= max(most, 0)), table, budget)
+    return _ask(_longest_within, table, budget)
 
 
 def truncated(counted: DataFrame, budget: Column | int) -> DataFrame:
@@ -192,13 +215,30 @@ def truncated(counted: DataFrame, budget: Column | int) -> DataFrame:
     return counted.withColumn(kept, length).withColumns(cuts | {"n_tokens": n_tokens}).drop(kept)
 
 
+class _WithItsCode:
+    """Pickles as the value that it holds, classes and all, so that executors need not have this package."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def _counts(table: np.ndarray) -> np.ndarray:
+    return np.cumulative_sum(table, dtype=np.int32, include_initial=True)
+
+
+def _longest_within(counts: np.ndarray, budget: int) -> int:
+    return len(counts) - 1 - np.argmax(counts[::-1] <= max(budget, 0))
+
+
 def _ask(answer: Callable[[np.ndarray, int], int], table: Column | str, number: Column | int) -> Column:
     def look_up(tables: pa.Array, numbers: pa.Array) -> pa.Array:
         answers = [None] * len(tables)
         for row, (steps, asked) in enumerate(zip(tables, numbers.to_pylist())):
             if steps.is_valid and asked is not None:
-                counts = np.cumulative_sum(np.frombuffer(steps.as_py(), np.int8), dtype=np.int32, include_initial=True)
-                answers[row] = int(answer(counts, asked))
+                answers[row] = int(answer(_counts(np.frombuffer(steps.as_py(), np.int8)), asked))
         return pa.array(answers, pa.int64())
 
     return F.arrow_udf(look_up, "bigint")(table, F.lit(number).cast("bigint"))
@@ -230,7 +270,7 @@ def _characters(end: int) -> str:
 
 def _lower_cases() -> dict[int, str]:
     """The library's lower case of each character that has one. It differs from Python's in Σ and in new letters."""
-    capitals = _characters(0x20000)
+    capitals = _characters(_CASED)
     lowered = normalizers.Lowercase().normalize_str("\0".join(capitals)).split("\0")
     return {ord(capital): lower for capital, lower in zip(capitals, lowered) if lower != capital}
 

@@ -12,23 +12,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textgate.operators.hot_groups import with_group_total
-from textgate.storage.scratch import materialize
+from textgate.storage.scratch import stored
 
 # The most links that a task shortens in memory at a time.
 BLOCK_LINKS = 2_000_000
 
+_LINKS = "node bigint, parent bigint"
+
 
 def connected_components(links: DataFrame, *, block_links: int = BLOCK_LINKS) -> DataFrame:
     """For undirected ``links`` ``(node, parent)`` between bigints, the rows ``(node, root)``.
 
     ``root`` is the smallest node of the component. The roots themselves have no row.
     """
+    links = links.select("node", "parent").where("node != parent")
     while True:
-        links = links.select("node", "parent").where("node != parent").distinct()
-        links = materialize(links.mapInArrow(lambda rows: _shorten(rows, block_links), "node bigint, parent bigint"))
+        links = stored(links.mapInArrow(lambda rows: _shorten(rows, block_links), _LINKS), "links")
         if _is_forest_of_stars(links):
             return links.select("node", F.col("parent").alias("root")).distinct()
-        links = _small_star(materialize(_large_star(links)))
+        links = stored(_small_star(stored(_large_star(links), "links")).where("node != parent").distinct(), "links")
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:

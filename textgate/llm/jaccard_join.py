@@ -73,11 +73,10 @@ def similarity_groups(
 
     suspects = _suspects(texts, sets, width, ratio)
     prefixes = _prefixes(suspects, ratio)
-    clans = None if count_links else _clans(suspects, prefixes, ratio, cell_work)
-    found = _searched(suspects, *_cells_and_visits(prefixes, clans, ratio, cell_work), ratio, cell_work)
-    if clans is not None:
-        found = found.union(clans.select("set_id", "clan", F.lit(1)))
-    groups = stage(_groups(sets, found), "similarity-groups")
+    homes = _homes(prefixes)
+    homes = homes if count_links else _with_clans(homes, suspects, prefixes, ratio, cell_work)
+    found = _searched(suspects, *_cells_and_visits(prefixes, homes, ratio, cell_work), ratio, cell_work)
+    groups = stage(_groups(sets, found, homes.select("set_id", "clan").dropna()), "similarity-groups")
 
     leader, n_links = F.coalesce("leader", "document"), F.coalesce("n_links", F.lit(0))
     return catalog.join(groups, "set_id", "left").select(
@@ -146,35 +145,43 @@ def _prefixes(suspects: DataFrame, ratio: Fraction) -> DataFrame:
     return stage(rarest.join(lists, "shingle"), "shared-prefixes")
 
 
-def _clans(suspects: DataFrame, prefixes: DataFrame, ratio: Fraction, cell_work: int) -> DataFrame | None:
-    """``(set_id, clan)`` for the sets that verified links to typical sets connect, if any shingle overfills a cell."""
-    crowded = prefixes.where(F.pow("count", 2) * F.col("n_shingles") > cell_work)
+def _homes(prefixes: DataFrame) -> DataFrame:
+    """``(set_id, n_shingles, home, standing, clan)``, as yet without clans.
+
+    A set's home is the shingle of its prefix that most prefixes hold. A typical set has a high standing.
+    """
+    home, no_clan = F.max(F.struct("count", "shingle"))["shingle"], F.lit(None).cast("bigint")
+    by_set = prefixes.groupBy("set_id", "n_shingles")
+    return stage(by_set.agg(home.alias("home"), F.sum("count").alias("standing"), no_clan.alias("clan")), "set-homes")
+
+
+def _with_clans(homes: DataFrame, suspects: DataFrame, prefixes: DataFrame, ratio: Fraction, work: int) -> DataFrame:
+    """``homes``, where a set that is linked to a typical set has for its ``clan`` the best that is linked to that."""
+    crowded = prefixes.where(F.pow("count", 2) * F.col("n_shingles") > work)
     if crowded.isEmpty():
-        return None
-    standings = stage(crowded.groupBy("set_id").agg(F.sum("count").alias("standing")), "set-standings")
-    top = F.max(F.struct("standing", "set_id")).alias("top")
-    typical = crowded.join(standings, "set_id").groupBy("shingle").agg(top)
-    offered = crowded.join(stage(typical, "typical-sets"), "shingle").where("top.set_id != set_id")
-    best = F.slice(F.sort_array(F.collect_set("top"), asc=False), 1, _TRIES)["set_id"]
+        return homes
+    ranks = homes.select("set_id", F.struct("standing", "set_id").alias("rank"))
+    typical = crowded.join(ranks, "set_id").groupBy("shingle").agg(F.max("rank").alias("rank"))
+    offered = crowded.join(stage(typical, "typical-sets"), "shingle").where("rank.set_id != set_id")
+    best = F.slice(F.sort_array(F.collect_set("rank"), asc=False), 1, _TRIES)["set_id"]
     visits = stage(offered.groupBy("set_id", "n_shingles").agg(F.explode(best).alias("cell")), "clan-visits")
     hosts = visits.select(F.col("cell").alias("set_id"), "cell", F.lit(True).alias("in_clan")).distinct()
-    links = _searched(suspects, hosts, visits, ratio, cell_work)
-    roots = connected_components(links.withColumnRenamed("set_id", "node"))
-    return stage(roots.union(roots.select("root", "root").distinct()).toDF("set_id", "clan"), "clans")
+
+    links = _searched(suspects, hosts, visits, ratio, work).join(ranks.toDF("parent", "rank"), "parent")
+    patrons = stage(links.groupBy("set_id").agg(F.max("rank")["set_id"].alias("patron")), "patrons")
+    clans = patrons.join(patrons.toDF("patron", "clan"), "patron").drop("patron")
+    return stage(homes.drop("clan").join(clans, "set_id", "left"), "clans")
 
 
 def _cells_and_visits(
-    prefixes: DataFrame, clans: DataFrame | None, ratio: Fraction, cell_work: int
+    prefixes: DataFrame, homes: DataFrame, ratio: Fraction, cell_work: int
 ) -> tuple[DataFrame, DataFrame]:
     """The members ``(set_id, cell, in_clan)`` of the cells, and the visits ``(set_id, n_shingles, cell)`` to them.
 
-    A set's home is its clan, or else the shingle of its prefix that most prefixes hold. A crowded home is split into
-    cells. Visits are arranged between *parties*: whole clans, and single cells of other sets. Of two parties, one that
-    is no clan does the visiting, or else the one with the greater number.
+    A clan has a home of its own, and a crowded home is split into cells. Visits are arranged between *parties*: whole
+    clans, and single cells of other sets. Of two parties, one that is no clan does the visiting, or else the greater.
     """
-    homes = prefixes.groupBy("set_id", "n_shingles").agg(F.max(F.struct("count", "shingle"))["shingle"].alias("home"))
-    homes = homes.join(clans, "set_id", "left") if clans else homes.withColumn("clan", F.lit(None).cast("bigint"))
-    homes = stage(homes.withColumn("home", F.xxhash64(F.isnull("clan"), F.coalesce("clan", "home"))), "set-homes")
+    homes = homes.withColumn("home", F.xxhash64(F.isnull("clan"), F.coalesce("clan", "home")))
     cell = F.xxhash64("home", F.pmod("set_id", "parts"))
     party = F.struct(F.isnull("clan").alias("loose"), F.coalesce("clan", cell).alias("number"))
     members = homes.join(_parts(homes, "home", cell_work), "home")
@@ -213,7 +220,7 @@ def _parts(sets: DataFrame, key: str, cell_work: int) -> DataFrame:
 
 
 def _search(task: pa.Table, ratio: Fraction) -> pa.Table:
-    """For each set that has links in this task: the rows that it links with, and the least set that it reaches."""
+    """For each set that has links in this task: the rows that it links with, and the least member that it reaches."""
     task = task.sort_by([("member", "descending"), ("set_id", "ascending")])
     set_ids, copies = task["set_id"].to_numpy(), task["copies"].to_numpy()
     lists = task["shingles"].combine_chunks()
@@ -233,18 +240,21 @@ def _search(task: pa.Table, ratio: Fraction) -> pa.Table:
             joined[roots[linked]] = True
             roots[joined[roots]] = query
 
-    least = set_ids.copy()
-    np.minimum.at(least, roots, set_ids)
+    least = np.full(len(sets), set_ids.max())
+    np.minimum.at(least, roots[:members], set_ids[:members])
     return pa.table({"set_id": set_ids, "parent": least[roots], "links": links}).filter(links > 0)
 
 
-def _groups(sets: DataFrame, found: DataFrame) -> DataFrame:
-    """``(set_id, leader, n_links)`` for the sets that have copies or links."""
-    roots = connected_components(found.withColumnRenamed("set_id", "node")).withColumnRenamed("node", "set_id")
+def _groups(sets: DataFrame, found: DataFrame, clans: DataFrame) -> DataFrame:
+    """``(set_id, leader, n_links)`` for the sets that have copies or links. A clan is one node and counts as a link."""
+    ends = found.join(clans, "set_id", "left").join(clans.toDF("parent", "parents_clan"), "parent", "left")
+    node, parent = F.coalesce("clan", "set_id"), F.coalesce("parents_clan", "parent")
+    roots = connected_components(ends.select(node.alias("node"), parent.alias("parent")))
     links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
-    joined = sets.join(links, "set_id", "left").join(roots, "set_id", "left")
-    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-    rooted = joined.select("set_id", "first", F.coalesce("root", "set_id").alias("root"), n_links.alias("n_links"))
+    joined = sets.join(links, "set_id", "left").join(clans, "set_id", "left").withColumn("node", node)
+    n_links = F.col("copies") - 1 + F.zeroifnull("links") + F.isnotnull("clan").cast("int")
+    rooted = joined.join(stage(roots, "roots"), "node", "left")
+    rooted = rooted.select("set_id", "first", F.coalesce("root", "node").alias("root"), n_links.alias("n_links"))
     rooted = stage(rooted.where("n_links > 0"), "linked-sets")
     leaders = stage(rooted.groupBy("root").agg(F.min("first").alias("leader")), "group-leaders")
     return rooted.join(leaders, "root").select("set_id", "leader", "n_links")

@@ -8,10 +8,11 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from textgate.functions.dictionary import store_dictionary
+from textgate.sources.tables import fetch_within
 
 # The most bytes of patterns in one broadcast or automaton. An automaton takes about 35 bytes for each.
 BROADCAST_LIMIT = 4_000_000
@@ -31,9 +32,13 @@ def placed_by_size(entries: Entries) -> Entries:
             return entries
         table = pa.table({"phrase": list(entries), "labels": list(entries.values())})
         return SparkSession.active().createDataFrame(table)
-    if (entries.agg(F.sum(F.octet_length("phrase"))).first()[0] or 0) > BROADCAST_LIMIT:
-        return entries
-    return dict(zip(*entries.select("phrase", "labels").toArrow().to_pydict().values()))
+    fetched = fetch_phrases(entries.select("phrase", "labels"), BROADCAST_LIMIT)
+    return entries if fetched is None else dict(fetched)
+
+
+def fetch_phrases(table: DataFrame, limit: int) -> list[Row] | None:
+    """The rows of a table whose column ``phrase`` has at most ``limit`` bytes in all, or else None."""
+    return fetch_within(table, limit, size=F.octet_length("phrase"), usual_rows=1 << 15)
 
 
 def automata_for(entries: Entries) -> Automata:

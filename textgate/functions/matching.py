@@ -8,7 +8,7 @@ unreadable JSON payload is told from a clean one.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cached_property, reduce
 from typing import Literal, Self
 
@@ -40,19 +40,24 @@ _RANKED_TOGETHER = 1 << 20
 def phrase_table(spark: SparkSession, words: Words) -> DataFrame:
     """Any ``words`` as rows ``(place, phrase)``."""
     if not isinstance(words, DataFrame):
-        return local_table(spark, list(enumerate(words)), "place bigint, phrase string")
+        return local_table(spark, list(enumerate(_validated(words))), "place bigint, phrase string")
     place = F.col("place") if "place" in words.columns else F.hash("phrase")
     return words.where(F.col("phrase") != "").select(place.cast("bigint").alias("place"), "phrase")
 
 
-def _spellings(words: Iterable[str], case_sensitive: bool) -> dict[str, str]:
-    """Each distinct pattern, in list order, with the first word that gives it."""
+def _validated(words: Iterable[str]) -> Iterator[str]:
     if words is None or isinstance(words, str):
         raise WordListError(f"Invalid patterns: expected a list of words, got {words!r}")
-    spellings = {}
     for place, word in enumerate(words):
         if not isinstance(word, str) or not word:
             raise WordListError(f"Invalid patterns: entry {place} is {word!r}, not a non-empty string")
+        yield word
+
+
+def _spellings(words: Iterable[str], case_sensitive: bool) -> dict[str, str]:
+    """Each distinct pattern, in list order, with the first word that gives it."""
+    spellings = {}
+    for word in _validated(words):
         spellings.setdefault(word if case_sensitive else lower(word), word)
     return spellings
 

@@ -51,12 +51,11 @@ class Quarantine:
             return
         due = reviews.where(F.col("reviewed_at") < day_start(last_day + DAY))
         due = due.where(F.col("reviewed_at") >= day_start(settled + DAY)) if settled else due
-        requests, label = self.requests(), f"{_SETTLED}{last_day}"
-        moves = stored(_moves(due, requests.select(*_STAY, "part")), "moves")
+        moves, label = stored(_moves(due, self.requests().select(*_STAY, "part")), "moves"), f"{_SETTLED}{last_day}"
 
         # There are two places, so a request ends up in the other one exactly if it moves an odd number of times.
         left = stored(moves.groupBy(*_STAY).count().where("count % 2 = 1").select(*_STAY), "departures")
-        moved = BloomFilter(left, F.xxhash64("request_id")).sift(requests).join(left, _STAY, "left_semi")
+        moved = BloomFilter(left, F.xxhash64("request_id")).sift(self._stays()).join(left, _STAY, "left_semi")
         parts = [
             moved.withColumns({"since": F.lit(label), "part": _place(F.col("part") == ACCEPTED)}),
             left.withColumn("part", F.lit("left")),
@@ -72,14 +71,17 @@ class Quarantine:
 
     def requests(self) -> DataFrame:
         """Every stored request once, whole, with the ``part`` that it has been in ``since`` the write so labelled."""
-        schema = f"{SCHEMAS['prompt_requests']}, since string"
-        stays = self._read(ACCEPTED, schema).unionByName(self._read(QUARANTINED, schema))
-        return stays.join(self._read("left", "request_id bigint, since string").select(*_STAY), _STAY, "left_anti")
+        left = self._read("left", "request_id bigint, since string")
+        return self._stays().join(left.select(*_STAY), _STAY, "left_anti")
 
     def moves(self) -> DataFrame:
         """The log: each review that moved its request, and whether that was ``released`` or ``quarantined``."""
         return self._read("moves", _MOVE).drop("part")
 
+    def _stays(self) -> DataFrame:
+        schema = f"{SCHEMAS['prompt_requests']}, since string"
+        return self._read(ACCEPTED, schema).unionByName(self._read(QUARANTINED, schema))
+
     def _read(self, part: str, schema: str) -> DataFrame:
         return outputs.read_partition(self._spark, self._folder, schema, part=part)
 

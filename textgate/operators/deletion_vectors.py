@@ -46,8 +46,9 @@ class DeletionVectors:
     def __init__(self, addresses: DataFrame):
         spark, row = addresses.sparkSession, F.col("row")
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (row % 64).cast("int"))
-        words = [F.bit_or(F.when(_word(row) == word, bit).otherwise(0)) for word in range(_PAGE_WORDS)]
-        pages = addresses.groupBy("file", _page(row).alias("page")).agg(F.array(*words).alias("words"))
+        bits = addresses.select("file", _page(row).alias("page"), _word(row).alias("word"), bit.alias("bit"))
+        words = ", ".join(f"bit_or(if(word = {word}, bit, 0))" for word in range(_PAGE_WORDS))
+        pages = bits.groupBy("file", "page").agg(F.expr(f"array({words}) AS words"))
         # Stored without any compression, so that the size of the files bounds that of a broadcast.
         folder = scratch_folder(spark, "deletion-vectors")
         pages.write.option("parquet.enable.dictionary", False).parquet(folder, compression="none")

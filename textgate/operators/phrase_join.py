@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textgate.functions.anchors import anchor_filters, excerpts, filter_marks, phrase_anchors
-from textgate.functions.automata import BROADCAST_LIMIT
+from textgate.functions.automata import BROADCAST_LIMIT, fetch_phrases
 from textgate.functions.matching import Matcher
 from textgate.operators.bloom import BloomFilter
 from textgate.operators.screen import Columns, keep_blocked, keep_clean
@@ -42,8 +42,8 @@ def phrase_hits(
     patterns = phrases.where(F.col("phrase") != "").select(F.lower("phrase").alias("phrase")).distinct()
     if records.isStreaming:
         matcher = Matcher(patterns)
-    elif (patterns.agg(F.sum(F.octet_length("phrase"))).first()[0] or 0) <= min(broadcast_limit, BROADCAST_LIMIT):
-        matcher = Matcher(patterns.toArrow()["phrase"].to_pylist())
+    elif (fetched := fetch_phrases(patterns, min(broadcast_limit, BROADCAST_LIMIT))) is not None:
+        matcher = Matcher(phrase for (phrase,) in fetched)
     else:
         return _hits_by_shuffle(records, keys, strings, patterns).distinct()
     found = records.select(F.struct(*keys).alias("key"), matcher.words_in(strings).alias("found"))

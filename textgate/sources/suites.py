@@ -9,14 +9,14 @@ Names may repeat, so lists and samples are identified by their 0-based places in
 """
 
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textgate.functions.arrays import array_sum, computed_once
 from textgate.functions.json_text import read_json
-from textgate.sources.tables import local_table, read_parquet
+from textgate.sources.tables import read_parquet
+from textgate.storage import folders
 
 # The prompt that a sample is sent to, and the arguments that each carry its text.
 SAMPLE_PROMPT = "benchmark_test"
@@ -38,9 +38,9 @@ def read_suite_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.json", recursiveFileLookup=True)
     texts = files.select("path", F.col("content").cast("string").alias("file_text"))
     # Spark lists empty files but reads no row from them, and they must be reported like any other unusable file.
-    if files.count() < len(files._jdf.inputFiles()):
-        paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()]
-        empty = local_table(spark, paths, "path string").join(files, "path", "left_anti")
+    if files.count() < len(listed := files._jdf.inputFiles()):
+        path = F.regexp_replace(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))), "^([^:]*):///", "$1:/")
+        empty = folders.as_table(spark, listed).select(path.alias("path")).join(files, "path", "left_anti")
         texts = texts.unionByName(empty.withColumn("file_text", F.lit("")))
     return texts.select(F.xxhash64("path").alias("suite_id"), F.col("path").alias("file_path"), "file_text")
 

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,6 +14,8 @@ from textgate.sources.footers import missing_columns
 # The most bytes of policies, routes or files written by hand that a job fetches. Words in tables do not count.
 CONFIGURATION_LIMIT = 64 << 20
 
+_FIRST_LOOK_BYTES = 32 << 20
+
 ABSENT_FROM = "absent_from"
 
 SCHEMAS = {
@@ -99,13 +101,24 @@ def local_table(spark: SparkSession, rows: Sequence[tuple | dict], schema: Struc
     return spark.createDataFrame(pa.Table.from_batches([batch]), schema)
 
 
-def size_in_bytes(table: DataFrame) -> int:
-    """About how much memory the rows of ``table`` would take, as Spark measures them."""
-    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+def fetch_within(
+    table: DataFrame, limit: int, *, size: Column | None = None, usual_rows: int = 128
+) -> list[Row] | None:
+    """The rows of ``table``, or None if their ``size``, by default that of their JSON, adds up to more than ``limit``.
+
+    Nothing unbounded is fetched to find out. A first look, which brings at most ``usual_rows`` rows and of those only
+    the short ones, settles it in one job for most tables. Any other is measured by the executors.
+    """
+    size = F.octet_length(F.to_json(F.struct("*"))) if size is None else size
+    short_row = F.when(size <= _FIRST_LOOK_BYTES // usual_rows, F.struct("*"))
+    seen = table.select(size, short_row).take(usual_rows + 1)
+    if len(seen) <= usual_rows and all(row is not None for _, row in seen):
+        return [row for _, row in seen] if sum(own for own, _ in seen) <= limit else None
+    return table.collect() if table.agg(F.sum(size)).first()[0] <= limit else None
 
 
 def collect_configuration(table: DataFrame, description: str) -> list[Row]:
-    """The rows of a table of rules or names, which become part of a query's plan. They are measured first."""
-    if (size := size_in_bytes(table)) > CONFIGURATION_LIMIT:
-        raise ConfigurationError(f"{description} take {size} bytes, and may take {CONFIGURATION_LIMIT} at most")
-    return table.collect()
+    """The rows of a table of rules or names, which become part of a query's plan. An oversized one is refused."""
+    if (rows := fetch_within(table, CONFIGURATION_LIMIT)) is None:
+        raise ConfigurationError(f"{description} take too many bytes, and may take {CONFIGURATION_LIMIT} at most")
+    return rows

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from textgate.errors import WordListError
 from textgate.functions.automata import BROADCAST_LIMIT
 from textgate.sources.config_files import is_config_file, read_config_file, required, string_list
-from textgate.sources.tables import SCHEMAS, collect_configuration, local_table, read_parquet, size_in_bytes
+from textgate.sources.tables import SCHEMAS, collect_configuration, fetch_within, local_table, read_parquet
 from textgate.storage.scratch import stored
 
 log = logging.getLogger(__name__)
@@ -59,8 +59,8 @@ def load_lists(word_lists: DataFrame) -> dict[str, list[str] | DataFrame]:
 def usable_lists(lists: DataFrame, owner: Callable[[Hashable], str]) -> dict[Hashable, list[str] | DataFrame]:
     """The usable words of rows ``(key, words)``, by key. If together they are too many to broadcast, all are tables."""
     lists = lists.toDF("key", "words")
-    if size_in_bytes(lists) <= BROADCAST_LIMIT:
-        loaded = [(key, usable_words(words, owner(key))) for key, words in lists.collect()]
+    if (fetched := fetch_within(lists, BROADCAST_LIMIT)) is not None:
+        loaded = [(key, usable_words(words, owner(key))) for key, words in fetched]
     else:
         # One task reads the row of a list, so its words are dealt out before any work is done on them.
         entries = lists.select("key", F.posexplode("words").alias("place", "phrase")).where(is_usable("phrase"))

@@ -80,8 +80,11 @@ class VectorIndex:
         # Fresh names, because both sides of a cogroup may come from the same table.
         asking = anchors.select(*(F.col(name).alias(name) for name in ("id", "label", "vector", "windows")))
         asking = asking.withColumn("block", _one_of(blocks)).withColumn("shard", _each_of(self._shards))
-        tasks = [side.repartitionById(self._shards * blocks, _task(self._shards)) for side in (members, asking)]
-        members, asking = (side.groupBy(_task(self._shards)) for side in tasks)
+        task = F.col("block") * self._shards + F.col("shard")
+        members, asking = (
+            side.withColumn("task", task).repartitionById(self._shards * blocks, "task").groupBy("task")
+            for side in (members, asking)
+        )
         hits = members.cogroup(asking).applyInArrow(search_shard, _HITS)
         best_first = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "id")
         return hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= wanted)
@@ -139,10 +142,6 @@ def _each_of(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
-def _task(shards: int) -> Column:
-    return F.col("block") * shards + F.col("shard")
-
-
 def _window(*fields: Column) -> Column:
     names = "positive_id", "positive_score", "low", "high"
     return F.struct(*(field.cast("bigint").alias(name) for field, name in zip(fields, names)))

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textgate.functions.anchors import ANCHORS, MARKS, anchor_filters, filter_marks, phrase_anchors, united_marks
-from textgate.operators.bloom import BloomFilter
 from textgate.operators.phrase_join import anchor_probes, cut_spans
 from textgate.storage.keyed_table import KeyedTable
 from textgate.storage.scratch import stored
@@ -16,12 +15,13 @@ class PhraseIndex:
     """Lowercased phrases with the time at which each was first added, their anchors, and the filter of those.
 
     A delivery writes only what it brings, and the three tables merge their small versions as they pile up. A search
-    broadcasts nothing but bounded filters, and of the stored rows it shuffles hardly any that its texts do not meet.
+    broadcasts nothing but bounded filters. It opens only the buckets of anchors and phrases that its texts point to,
+    and of their rows it shuffles hardly any that the texts do not meet.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *, compact_after: int = 16):
         def table(name: str, schema: str, *keys: str, **combine) -> KeyedTable:
-            return KeyedTable(spark, f"{folder}/{name}", schema, keys, compact_after, combine=combine)
+            return KeyedTable(spark, f"{folder}/{name}", schema, keys, compact_after, combine=combine, bucket_by=keys[0])
 
         self._phrases = table("phrases", "phrase string, added_at timestamp", "phrase", added_at=F.min)
         self._anchors = table("anchors", ANCHORS, "_anchor", "_offset", "_length")
@@ -46,8 +46,7 @@ class PhraseIndex:
         """``(*keys, phrase, added_at)`` for each phrase that one of a record's ``strings`` contains, ignoring case."""
         self._filters = self._filters or anchor_filters(self._marks.read_unmerged())
         probes = stored(anchor_probes(records, keys, strings, self._filters), "probes")
-        anchors = BloomFilter(probes, F.xxhash64("_anchor")).sift(self._anchors.read_unmerged())
-        cuts = stored(cut_spans(probes, anchors), "spans")
-        phrases = self._phrases.read_unmerged().withColumn("_cut", F.col("phrase").cast("binary"))
-        found = cuts.join(BloomFilter(cuts, F.xxhash64("_cut")).sift(phrases), "_cut").groupBy("_key", "phrase")
+        cuts = stored(cut_spans(probes, self._anchors.read_unmerged(near=probes.select("_anchor"))), "spans")
+        phrases = self._phrases.read_unmerged(near=cuts.select(F.col("_cut").alias("phrase")))
+        found = cuts.join(phrases.withColumn("_cut", F.col("phrase").cast("binary")), "_cut").groupBy("_key", "phrase")
         return found.agg(F.min("added_at").alias("added_at")).select("_key.*", "phrase", "added_at")

@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from textgate.operators.bloom import BloomFilter
-from textgate.storage import outputs
+from textgate.storage import folders, outputs
 from textgate.storage.outputs import Version
 
-# The label of a version that stands for all those from a given number on, and how many merges its rows have seen.
-_MERGED = re.compile(r"merged-(?P<level>\d+)-from-(?P<oldest>\d+)")
+# A version gets one bucket for about this many bytes. Past the most buckets, they grow instead.
+BUCKET_BYTES = 8 << 20
+MAX_BUCKETS = 1 << 16
+
+_BUCKET = "key_bucket"
+
+# The label of a version that stands for all those from a given number on, how many merges its rows have seen, and its
+# number of buckets if it has several.
+_MERGED = re.compile(r"merged-(?P<level>\d+)-from-(?P<oldest>\d+)(?:-in-(?P<buckets>\d+))?")
 
 
 class KeyedTable:
@@ -26,6 +33,9 @@ class KeyedTable:
     merge. A filter on key columns is applied before the merge and reaches the Parquet scan.
 
     For some columns, ``combine`` can name an aggregate such as ``F.min`` that takes the place of "the newest".
+
+    A table that is looked up by one key column names it as ``bucket_by``. Every version over ``BUCKET_BYTES`` is then
+    laid out in folders by the hash of that column, and a lookup opens only the folders that its own values fall into.
     """
 
     def __init__(
@@ -37,7 +47,11 @@ class KeyedTable:
         compact_after: int = 16,
         *,
         combine: Mapping[str, Callable[[str], Column]] | None = None,
+        bucket_by: str | None = None,
     ):
+        if bucket_by not in (None, *keys):
+            raise ValueError(f"bucket_by must be one of the keys {', '.join(keys)}, not {bucket_by!r}")
+        self._bucket_by = bucket_by
         self._combine = combine or {}
         self._spark = spark
         self._folder = folder
@@ -55,8 +69,9 @@ class KeyedTable:
             return
         outputs.publish(rows.to(self._schema), self._folder, label=f"upsert-{label}")
         while len(run := self._newest_of_one_level()) > self._compact_after:
-            merged = f"merged-{_level(run[0]) + 1}-from-{_oldest(run[-1])}"
-            outputs.publish(self._merge(run).orderBy(*self._keys), self._folder, label=merged)
+            self._rewrite(run, _level(run[0]) + 1)
+        if _buckets(run[0]) == 1 and self._buckets_for(run[:1]) > 1:
+            self._rewrite(run[:1], _level(run[0]))
 
     def read_upsert(self, label: str) -> DataFrame:
         """The rows that the upsert with this label wrote; none unless it has finished."""
@@ -66,20 +81,56 @@ class KeyedTable:
         """The table as it stands now. Later upserts do not change the DataFrame that is returned.
 
         Given rows that have some or all of the key columns, only the stored rows that agree with one of them, and a
-        very few others, are merged and returned. The rest never leave the scan.
+        very few others, are merged and returned. The rest are not read, or never leave the scan.
         """
         versions = self._live_versions()
         if near is None or not versions:
             return self._merge(versions)
-        shared_keys = [key for key in self._keys if key in near.columns]
-        return self._merge(versions, BloomFilter(near, F.xxhash64(*shared_keys), near.count()))
+        wanted = BloomFilter(near, self._hash(near.columns), near.count())
+        return self._merge(versions, wanted, self._slots(near, versions))
 
-    def read_unmerged(self) -> DataFrame:
+    def read_unmerged(self, near: DataFrame | None = None) -> DataFrame:
         """The rows from which ``read`` would start, without its shuffle: a key has one in each of a few versions."""
-        return self._read(*self._live_versions())
-
-    def _merge(self, versions: list[Version], wanted: BloomFilter | None = None) -> DataFrame:
-        numbered = [self._read(version).withColumn("_version", F.lit(version.number)) for version in versions]
+        versions = self._live_versions()
+        if near is None:
+            return self._read(*versions)
+        rows = self._read(*versions, slots=self._slots(near, versions))
+        return BloomFilter(near, self._hash(near.columns)).sift(rows)
+
+    def _rewrite(self, versions: list[Version], level: int) -> None:
+        rows, label = self._merge(versions), f"merged-{level}-from-{_oldest(versions[-1])}"
+        if (count := self._buckets_for(versions)) == 1:
+            outputs.publish(rows.orderBy(*self._keys), self._folder, label=label)
+        else:
+            # Ranges over all the keys spread the bucket of a hot value over several tasks.
+            laid_out = rows.withColumn(_BUCKET, self._bucket(count)).orderBy(_BUCKET, *self._keys)
+            outputs.publish(laid_out, self._folder, partition_by=[_BUCKET], label=f"{label}-in-{count}")
+
+    def _buckets_for(self, versions: list[Version]) -> int:
+        """A power of two, so that a value's bucket among many also tells its bucket among fewer."""
+        if self._bucket_by is None:
+            return 1
+        size = sum(folders.size(self._spark, version.path) for version in versions)
+        return min(1 << (size // BUCKET_BYTES).bit_length(), MAX_BUCKETS)
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(self._hash([self._bucket_by]), F.lit(count))
+
+    def _hash(self, columns: Sequence[str]) -> Column:
+        """A hash of the keys among ``columns``, the same where the rows of a lookup hold them in another type."""
+        return F.xxhash64(*(F.col(key).cast(self._schema[key].dataType) for key in self._keys if key in columns))
+
+    def _slots(self, near: DataFrame, versions: list[Version]) -> list[int] | None:
+        """The buckets of ``near`` in the version that has most, which is never over ``MAX_BUCKETS``. None means all."""
+        most = max(map(_buckets, versions), default=1)
+        if most == 1 or self._bucket_by not in near.columns:
+            return None
+        return [slot for (slot,) in near.select(self._bucket(most)).distinct().collect()]
+
+    def _merge(
+        self, versions: list[Version], wanted: BloomFilter | None = None, slots: list[int] | None = None
+    ) -> DataFrame:
+        numbered = [self._read(each, slots=slots).withColumn("_version", F.lit(each.number)) for each in versions]
         rows = reduce(DataFrame.unionByName, numbered or [self._read()])
         rows = wanted.sift(rows) if wanted else rows
         if len(versions) > 1:
@@ -88,8 +139,17 @@ class KeyedTable:
             rows = rows.groupBy(*self._keys).agg(*merged) if values else rows.select(*self._keys).distinct()
         return rows.select(*self._schema.names)
 
-    def _read(self, *versions: Version) -> DataFrame:
-        return outputs.read_versions(self._spark, versions, self._schema)
+    def _read(self, *versions: Version, slots: list[int] | None = None) -> DataFrame:
+        parts = (part for version in versions for part in self._parts(version, slots))
+        return outputs.read_versions(self._spark, parts, self._schema)
+
+    def _parts(self, version: Version, slots: list[int] | None) -> list[Version]:
+        """The folders of ``version`` that can hold rows of ``slots``."""
+        if (count := _buckets(version)) == 1:
+            return [version]
+        wanted = {f"{_BUCKET}={slot % count}" for slot in (range(count) if slots is None else slots)}
+        names = (name for name in folders.child_names(self._spark, version.path) if name in wanted)
+        return [version._replace(path=f"{version.path}/{name}") for name in names]
 
     def _live_versions(self) -> list[Version]:
         """The complete versions that no newer one stands for, newest first."""
@@ -112,5 +172,9 @@ def _level(version: Version) -> int:
     return int(merged["level"]) if (merged := _MERGED.fullmatch(version.label)) else 0
 
 
+def _buckets(version: Version) -> int:
+    return int(merged["buckets"] or 1) if (merged := _MERGED.fullmatch(version.label)) else 1
+
+
 def _oldest(version: Version) -> int:
     return int(merged["oldest"]) if (merged := _MERGED.fullmatch(version.label)) else version.number

@@ -73,4 +73,4 @@ def _outcomes_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def _waiting_table(spark: SparkSession, folder: str) -> KeyedTable:
     schema = "request_id bigint, review_id bigint, reviewed_at timestamp, label boolean, waits boolean"
-    return KeyedTable(spark, f"{folder}/waiting", schema, keys=["request_id", "review_id"])
+    return KeyedTable(spark, f"{folder}/waiting", schema, keys=["request_id", "review_id"], bucket_by="request_id")

@@ -63,7 +63,7 @@ def read_listed_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def _strikes_table(spark: SparkSession, folder: str) -> KeyedTable:
     schema = "user_id bigint, strikes bigint, earliest array<struct<received_at:timestamp, request_id:bigint>>"
-    return KeyedTable(spark, f"{folder}/strikes", schema, keys=["user_id"])
+    return KeyedTable(spark, f"{folder}/strikes", schema, keys=["user_id"], bucket_by="user_id")
 
 
 def start_bursts(

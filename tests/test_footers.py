@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_table, mounted
-from textgate import ConfigurationError
+from textgate import ConfigurationError, gate
 from textgate.sources import footers
 from textgate.sources.tables import SCHEMAS, read_parquet
 from textgate.storage import folders
@@ -74,6 +74,7 @@ def test_a_file_that_is_not_parquet_is_named(spark, tmp_path):
         ("feed_updates", "added_at"),
         ("prompt_requests", "request_id"),
         ("hook_timings", "elapsed_us"),
+        ("review_labels", "should_block"),
     ],
 )
 def test_a_later_file_without_a_column_stops_a_stream(spark, awkward_data, tmp_path, name, column):
@@ -81,8 +82,20 @@ def test_a_later_file_without_a_column_stops_a_stream(spark, awkward_data, tmp_p
     arrivals = read_arrivals(spark, write_files(tmp_path / "inbox", whole), name)
     await_all(start_appending(arrivals, folder))
     pq.write_table(whole.drop_columns(column), tmp_path / "inbox" / "later.parquet")
-    # Spark's reader cannot build a marker as intricate as a chat, and stops at the file by itself.
-    complaint = "later.parquet" if name == "chat_requests" else f"later.parquet lacks the column {column}"
-    with pytest.raises(StreamingQueryException, match=complaint):
+    with pytest.raises(StreamingQueryException, match=f"later.parquet lacks the column {column}"):
         await_all(start_appending(arrivals, folder))
     assert_same_table(read_appended(spark, folder, SCHEMAS[name]).toArrow().select([0]), whole.select([0]))
+
+
+@pytest.mark.parametrize("through_mount_table", [False, True])
+def test_a_renamed_field_deep_inside_a_payload_stops_a_stream(spark, awkward_data, tmp_path, through_mount_table):
+    whole, inbox, folder = stored(awkward_data, "chat_requests"), tmp_path / "inbox", str(tmp_path / "job")
+    write_files(inbox, whole)
+    arrivals = read_arrivals(spark, mounted(spark, inbox) if through_mount_table else str(inbox), "chat_requests")
+    await_all(start_appending(gate(arrivals, ["spam"]), folder))
+    chats = read_parquet(spark, f"{awkward_data}/chat_requests.parquet", "chat_requests")
+    renamed = chats.withColumn("args", chats.args.cast(dict(chats.dtypes)["args"].replace("body:", "content:")))
+    renamed.write.parquet(str(inbox / "late 100%"))
+    with pytest.raises(StreamingQueryException, match="lacks the column args.messages.body"):
+        await_all(start_appending(gate(arrivals, ["spam"]), folder))
+    assert read_appended(spark, folder, "chat_id bigint").count() == len(whole)

@@ -3,20 +3,20 @@
 Spark fills an absent column with nulls, file by file, and a gate that sees no payload or no word accepts everything.
 So every file of a table has its footer checked before a row is read. The files of a stream cannot be known beforehand:
 there, the task that opens a file is given a marker in place of an absent column, and stops at the sight of it.
+Where no marker can tell, as for a boolean or a nested field, that task reads the footer.
 """
 
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from textgate.functions.arrays import computed_once
 from textgate.storage import folders
 
 # The footers of a table with no more files than this are read sooner than a job could start.
@@ -39,16 +39,13 @@ def missing_columns(table: DataFrame, path: str, wanted: StructType) -> dict[str
     on a file system that only Hadoop can open are fetched through that instead, a few at a time.
     """
     spark, files = table.sparkSession, table._jdf.inputFiles()
-    fold = str if spark.conf.get("spark.sql.caseSensitive") == "true" else str.lower
-    names, depth = list(_field_paths(to_arrow_type(wanted))), folders.depth(spark, path)
+    names, depth, fold = list(_field_paths(to_arrow_type(wanted))), folders.depth(spark, path), _name_folding(spark)
 
     def lacking(file: str, source: pa.NativeFile) -> list[tuple[str, str]]:
         if not source.size():
             return []
         from_folders = (folder.partition("=")[0] for folder in urlsplit(file).path.split("/")[depth + 1 : -1])
-        present = {"", *map(fold, [*from_folders, *_stored_paths(source)])}
-        absent = (name for name in names if fold(name) not in present)
-        return [(name, file) for name in absent if fold(name.rpartition(".")[0]) in present]
+        return [(name, file) for name in _absent(names, [*from_folders, *_stored_paths(source)], fold)]
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
@@ -76,6 +73,48 @@ def missing_columns(table: DataFrame, path: str, wanted: StructType) -> dict[str
         return dict(sorted((pair for result in results for pair in result), reverse=True))
 
 
+def refusing_incomplete_files(rows: DataFrame, inbox: str, columns: Collection[str]) -> DataFrame:
+    """A stream of the files under ``inbox``, failing the job if it uses one of ``columns`` that a file has not in full.
+
+    A task reads the footer of each file that it meets, so the inbox must be on a file system that pyarrow can open.
+    """
+    spark = rows.sparkSession
+    root, depth, fold = folders.arrow_uri(spark, inbox), folders.depth(spark, inbox), _name_folding(spark)
+
+    def checked(column: str) -> Column:
+        names = list(_field_paths(to_arrow_type(StructType([rows.schema[column]]))))
+
+        def fault(file: str) -> str | None:
+            below = urlsplit(file).path.split("/")[depth + 1 :]
+            file_system, location = folders.in_arrow("/".join([root, *below]))
+            with file_system.open_input_file(location) as source:
+                absent = _absent(names, _stored_paths(source), fold)
+            return f"{file} lacks the column {absent[0]}" if absent else None
+
+        @F.arrow_udf("string")
+        def faults(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            known = {}
+            for batch in batches:
+                encoded = batch.dictionary_encode()
+                known = {file: known[file] if file in known else fault(file) for file in encoded.dictionary.to_pylist()}
+                yield pa.array(known.values(), pa.string()).take(encoded.indices)
+
+        found = faults("_metadata.file_path")
+        return F.when(found.isNotNull(), F.raise_error(found)).otherwise(rows[column])
+
+    return rows.withColumns({column: checked(column) for column in columns})
+
+
+def has_marker(data_type: DataType) -> bool:
+    """Whether a marker shows all that a file can lack of a column of this type."""
+    match data_type:
+        case MapType():
+            return has_marker(data_type.keyType) and has_marker(data_type.valueType)
+        case ArrayType():
+            return has_marker(data_type.elementType)
+    return data_type.simpleString() in _MARKERS
+
+
 def with_markers(schema: StructType, columns: Collection[str]) -> StructType:
     """``schema`` such that those of ``columns`` that a file lacks are read as markers."""
     marked = StructType.fromJson(schema.jsonValue())
@@ -94,6 +133,16 @@ def refusing_markers(rows: DataFrame, columns: Collection[str]) -> DataFrame:
     return rows.withColumns({name: checked(name) for name in columns})
 
 
+def _name_folding(spark: SparkSession) -> Callable[[str], str]:
+    return str if spark.conf.get("spark.sql.caseSensitive") == "true" else str.lower
+
+
+def _absent(wanted: Iterable[str], stored: Iterable[str], fold: Callable[[str], str]) -> list[str]:
+    """The ``wanted`` paths that are not ``stored``, without those that lie below another such path."""
+    present = {"", *map(fold, stored)}
+    return [name for name in wanted if fold(name) not in present and fold(name.rpartition(".")[0]) in present]
+
+
 def _stored_paths(source: pa.NativeFile) -> Iterable[str]:
     try:
         return _field_paths(pa.struct(pq.read_schema(source)))
@@ -113,23 +162,17 @@ def _field_paths(data_type: pa.DataType, above: str = "") -> Iterator[str]:
 
 def _marker(data_type: DataType) -> str:
     match data_type:
-        case StructType():
-            return f"named_struct({', '.join(f'{field.name!r}, {_marker(field.dataType)}' for field in data_type)})"
         case MapType():
             return f"map({_marker(data_type.keyType)}, {_marker(data_type.valueType)})"
         case ArrayType():
             return f"array({_marker(data_type.elementType)})"
-    return _MARKERS.get(data_type.simpleString(), f"CAST('0' AS {data_type.simpleString()})")
+    return _MARKERS[data_type.simpleString()]
 
 
 def _is_marker(value: Column, data_type: DataType) -> Column:
     match data_type:
-        case StructType():
-            # Were a field taken from the column itself, Spark would rebuild the schema without the marker.
-            field = next(field for field in data_type if field.dataType.simpleString() not in ("boolean", "binary"))
-            return computed_once(value, lambda whole: _is_marker(whole[field.name], field.dataType))
         case MapType():
             return _is_marker(F.get(F.map_values(value), 0), data_type.valueType)
         case ArrayType():
             return _is_marker(F.get(value, 0), data_type.elementType)
-    return value == F.expr(_MARKERS.get(data_type.simpleString(), "NULL"))
+    return value == F.expr(_MARKERS[data_type.simpleString()])

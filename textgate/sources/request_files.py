@@ -5,12 +5,10 @@ A line ends at a line feed, and a carriage return just before that is no part of
 
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from textgate.errors import ConfigurationError
 from textgate.functions.json_text import ARGUMENTS_TYPE, arguments_of, read_json
 from textgate.sources.line_source import LineSource
 from textgate.storage import folders
@@ -39,7 +37,7 @@ def read_arriving_lines(
     Lines that are appended to a file are read too. One that is changed in any other way is skipped as ``rewritten``.
     """
     folders.make_folder(spark, f"{folder}/ledger")
-    options = {"ledger": _reachable(spark, f"{folder}/ledger"), "files_per_batch": files_per_batch or 0}
+    options = {"ledger": folders.arrow_uri(spark, f"{folder}/ledger"), "files_per_batch": files_per_batch or 0}
     return _lines(spark, spark.readStream.options(task_bytes=task_bytes, **options), inbox)
 
 
@@ -70,16 +68,6 @@ def line_fault(parsed: Column) -> Column:
 
 def _lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     spark.dataSource.register(LineSource)
-    rows = reader.format(LineSource.name()).option("folder", _reachable(spark, folder)).load()
+    rows = reader.format(LineSource.name()).option("folder", folders.arrow_uri(spark, folder)).load()
     line_id, line = F.xxhash64("file_name", "byte_offset").alias("line_id"), F.col("raw").cast("string")
     return rows.select(line_id, "file_name", "byte_offset", line.alias("raw_line"), "skipped")
-
-
-def _reachable(spark: SparkSession, path: str) -> str:
-    if not folders.exists(spark, path):
-        raise ConfigurationError(f"{path} does not exist")
-    try:
-        folders.in_arrow(uri := folders.real_uri(spark, path))
-    except (OSError, pa.ArrowException) as error:
-        raise ConfigurationError(f"request files must be on a file system that pyarrow can open: {error}") from error
-    return uri

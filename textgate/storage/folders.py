@@ -5,9 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from urllib.parse import quote, unquote, urlsplit
 
+from pyarrow import ArrowException
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from textgate.errors import ConfigurationError
+
 _RENAMES_AT_ONCE = 16
 
 
@@ -85,6 +88,17 @@ def in_arrow(uri: str) -> tuple[FileSystem, str]:
     return file_system, path.rstrip("/")
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The ``real_uri`` of a folder whose files Python is to open. One that it cannot reach is refused."""
+    if not exists(spark, path):
+        raise ConfigurationError(f"{path} does not exist")
+    try:
+        in_arrow(uri := real_uri(spark, path))
+    except (OSError, ArrowException) as error:
+        raise ConfigurationError(f"{path} must be on a file system that pyarrow can open: {error}") from error
+    return uri
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Make ``text`` the content of the small file at ``path``."""
     file_system, location = _locate(spark, path)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from textgate.functions.names import unused_name
 from textgate.functions.timeslots import interval
-from textgate.sources.footers import refusing_markers, with_markers
+from textgate.sources.footers import has_marker, refusing_incomplete_files, refusing_markers, with_markers
 from textgate.sources.tables import arrival_options, reading_schema
 from textgate.storage.keyed_table import KeyedTable
 
@@ -36,14 +36,16 @@ def read_arrivals(
     """The Parquet files that arrive anywhere under ``inbox``, as a stream with the declared schema of ``table``.
 
     Logged requests from a file without ``args`` have an empty payload, which is unreadable, so a gate quarantines them
-    and goes on. A file that lacks any other column in use stops the job, unless that is ``optional`` or a boolean.
+    and goes on. A file that lacks any other column in use, or a field of one, stops the job, unless ``optional``.
     """
     schema = reading_schema(table)
     if table == "prompt_requests":
         schema["args"].metadata, optional = {"EXISTS_DEFAULT": "''"}, [*optional, "args"]
     needed = [name for name in schema.names if name not in optional]
-    reader = spark.readStream.schema(with_markers(schema, needed)).options(**arrival_options(files_per_batch))
-    return refusing_markers(reader.parquet(inbox), needed)
+    marked = [name for name in needed if has_marker(schema[name].dataType)]
+    reader = spark.readStream.schema(with_markers(schema, marked)).options(**arrival_options(files_per_batch))
+    rows, others = refusing_markers(reader.parquet(inbox), marked), [name for name in needed if name not in marked]
+    return refusing_incomplete_files(rows, inbox, others) if others else rows
 
 
 def first_arrivals(requests: DataFrame, horizon: timedelta | None = None) -> DataFrame:

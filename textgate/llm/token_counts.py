@@ -29,6 +29,7 @@ from tokenizers import Regex, normalizers, pre_tokenizers
 from textgate.llm.blocks import block_function, structs
 from textgate.llm.byte_pairs import BytePairs
 from textgate.llm.frames import unused_name
+from textgate.llm.sentence_pieces import PieceCounter
 
 # The two ways of splitting a text into pieces that are supported: without its white space, and with it.
 _WORDS_ONLY = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -166,7 +167,9 @@ class PrefixCounter:
         return [0] * (len(piece) - len(kept)) + counts
 
 
-def with_token_counts(docs: DataFrame, counter: PrefixCounter, *, budget: int | None = None) -> DataFrame:
+def with_token_counts(
+    docs: DataFrame, counter: PrefixCounter | PieceCounter, *, budget: int | None = None
+) -> DataFrame:
     """``docs`` with each text's ``prefix_table`` and its last entry, ``n_tokens``. One scan and no shuffle.
 
     Given a ``budget``, the same pass adds ``chars_within_budget``, which is the ``longest_prefix`` for it.

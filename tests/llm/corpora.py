@@ -4,6 +4,9 @@ import random
 import re
 import string
 
+import xxhash
+
+from textgate.llm.blocks import GOLDEN
 from textgate.sources.tables import local_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -56,3 +59,22 @@ def quality_examples(first, count):
     """Texts of which every fifth is junk, and their labels."""
     good = [int(seed % 5 > 0) for seed in range(first, first + count)]
     return [(prose if label else junk)(seed, 40 + seed % 150) for seed, label in enumerate(good, first)], good
+
+
+def plain_scramble(value):
+    """The SplitMix64 finalizer, in Python's own integers."""
+    value %= 2**64
+    for shift, factor in [(30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)]:
+        value = (value ^ value >> shift) * factor % 2**64
+    return value ^ value >> 31
+
+
+def plain_hash(word):
+    """The hash of one word, worked out alone."""
+    raw = word.encode()
+    if len(raw) > 32:
+        return xxhash.xxh3_64_intdigest(raw)
+    value = len(raw) * int(GOLDEN)
+    for start in range(0, len(raw), 8):
+        value = plain_scramble(value ^ int.from_bytes(raw[start : start + 8], "little"))
+    return value

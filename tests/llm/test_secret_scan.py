@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose
-from textgate.llm.secret_scan import CHARACTER_CLASSES, KNOWN_FORMS, window_entropies, with_secrets
+from textgate.llm.secret_scan import ALLOWED_PATTERNS, CHARACTER_CLASSES, KNOWN_FORMS, window_entropies, with_secrets
 
 KEY = "q7Zr2XkP9vLm4TnB8wYc1HdF5sJg"
 PIECES = [
@@ -38,6 +38,19 @@ def plain_spans(text):
     return sorted(found, key=lambda span: span[1])
 
 
+def plain_secrets(text):
+    """The known forms and the random strings, with every window counted afresh."""
+    found = plain_spans(text)
+    for name, alphabet, window, min_bits in CHARACTER_CLASSES:
+        for run in re.finditer(f"[{re.escape(alphabet)}]{{{window},}}", text):
+            counted = (Counter(run[0][at : at + window]).values() for at in range(len(run[0]) - window + 1))
+            bits = max(sum(count / window * math.log2(window / count) for count in counts) for counts in counted)
+            is_new = set(range(*run.span())).difference(*(range(start, end) for _, start, end in found))
+            if bits >= min_bits and is_new and not any(re.search(pattern, run[0]) for pattern in ALLOWED_PATTERNS):
+                found.append((f"entropy_{name}", *run.span()))
+    return sorted(found, key=lambda span: span[1])
+
+
 def findings(spark, texts, **options):
     scanned = sorted(with_secrets(documents(spark, texts), **options).collect())
     return [[(span.kind, row.text[span.start : span.end]) for span in row.secrets] for row in scanned]
@@ -60,6 +73,14 @@ def test_known_forms_equal_their_plain_expressions(spark):
     assert {span[0] for spans in known.values() for span in spans} == set(KNOWN_FORMS)
 
 
+def test_all_spans_equal_a_plain_scan(spark):
+    rng, pieces = random.Random(7), [*PIECES, *HARMLESS, KEY, KEY[:13], "9F3A7C1E5B0D", "Q7ZR2XKP9VL", *"   ."]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 12))) for _ in range(2000)]
+    found = {row.doc_id: [span[:3] for span in row.secrets] for row in with_secrets(documents(spark, texts)).collect()}
+    assert found == dict(enumerate(map(plain_secrets, texts)))
+    assert len({span[0] for spans in found.values() for span in spans}) == len(KNOWN_FORMS) + len(CHARACTER_CLASSES)
+
+
 @pytest.mark.parametrize("character_class", CHARACTER_CLASSES, ids=lambda character_class: character_class.name)
 def test_nearly_all_random_keys_are_found(spark, character_class):
     rng = random.Random(8)

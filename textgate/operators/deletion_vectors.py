@@ -7,6 +7,7 @@ bit. The test is exact, so nothing but addresses is ever shuffled, however many
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -60,8 +61,15 @@ class DeletionVectors:
         A portion reads only its own share of the files, and broadcasts only their pages. A share whose pages are still
         too many, as those of one huge file can be, is read once for each part of them.
         """
+        return self._portions(table, "left_anti")
+
+    def marked(self, table: DataFrame) -> Iterator[DataFrame]:
+        """The rows that ``remaining`` leaves out, in portions likewise."""
+        return self._portions(table, "left_semi")
+
+    def _portions(self, table: DataFrame, how: str) -> Iterator[DataFrame]:
         if self._bytes <= BROADCAST_BYTES:
-            yield _unmarked(table, self._pages)
+            yield _sifted(table, self._pages, how)
             return
         shares = max(math.ceil(2 * self._pages.count() * _PAGE_BYTES / BROADCAST_BYTES), 1)
         counts = dict(self._pages.groupBy(F.pmod("file", F.lit(shares))).count().collect())
@@ -73,14 +81,25 @@ class DeletionVectors:
                     return (F.pmod(file, shares) == share) & (F.pmod(F.xxhash64(file, page), parts) == part)
 
                 own_pages = self._pages.where(is_own(F.col("file"), F.col("page")))
-                yield _unmarked(table.where(is_own(_file(table), _page(_row(table)))), own_pages)
+                yield _sifted(table.where(is_own(_file(table), _page(_row(table)))), own_pages, how)
+
+
+def united(portions: Iterator[DataFrame]) -> DataFrame:
+    """Portions as one table. Several are first stored one by one, so that no job holds the broadcasts of them all."""
+    first, second = next(portions), next(portions, None)
+    if second is None:
+        return first
+    folder = scratch_folder(first.sparkSession, "portions")
+    for portion in chain([first, second], portions):
+        portion.write.parquet(folder, "append")
+    return first.sparkSession.read.schema(first.schema).parquet(folder)
 
 
-def _unmarked(table: DataFrame, pages: DataFrame) -> DataFrame:
+def _sifted(table: DataFrame, pages: DataFrame, how: str) -> DataFrame:
     row = _row(table)
     on_page = (_file(table) == pages["file"]) & (_page(row) == pages["page"])
     is_marked = F.getbit(pages["words"][_word(row)], (row % 64).cast("int")) == 1
-    return table.join(F.broadcast(pages), on_page & is_marked, "left_anti")
+    return table.join(F.broadcast(pages), on_page & is_marked, how)
 
 
 def _file(table: DataFrame) -> Column:

@@ -11,11 +11,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, prose, words_of
-from tests.support import rows
+from tests.support import final_plan, rows
+from tests.support import settings as session_settings
 from textgate.llm import jaccard_join
 from textgate.llm.divide_skip import InvertedLists
 from textgate.llm.jaccard_join import keep_one_per_group, similarity_groups
 from textgate.llm.shingles import shingle_sets
+from textgate.operators import deletion_vectors
 
 RESULT = ("doc_id", "n_shingles", "component_id", "n_links")
 
@@ -122,3 +124,17 @@ def test_empty_tables_and_bad_settings(spark):
     assert similarity_groups(documents(spark, [])).count() == 0
     with pytest.raises(ValueError, match="similarity"):
         similarity_groups(documents(spark, []), similarity=0)
+
+
+def test_any_number_of_duplicates_goes_without_a_shuffle_of_text(spark, tmp_path, monkeypatch):
+    texts = [prose(number % 30, 60) + " end" * (number % 4 == 0) for number in range(120)]
+    documents(spark, texts * 2, ids=[*range(120)] * 2).withColumn("address", F.lit(1)).write.parquet(f"{tmp_path}/d")
+    docs = spark.read.parquet(f"{tmp_path}/d")
+    expected = rows(docs.where("doc_id < 30").distinct())
+    with monkeypatch.context() as tight:
+        tight.setattr(deletion_vectors, "BROADCAST_BYTES", 300)
+        groups = similarity_groups(docs)
+        assert rows(keep_one_per_group(docs, groups)) == expected
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = keep_one_per_group(docs, groups)
+        assert rows(kept) == expected and "Exchange hashpartitioning" not in final_plan(kept)

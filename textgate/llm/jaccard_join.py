@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from textgate.llm.blocks import block_function, structs
 from textgate.llm.divide_skip import InvertedLists
-from textgate.llm.frames import document_key, stage, unused_name
+from textgate.llm.frames import document_key, stage
 from textgate.llm.shingles import count_private_shingles, shingle_sets
-from textgate.operators.bloom import BloomFilter
 from textgate.operators.components import connected_components
+from textgate.operators.deletion_vectors import DeletionVectors, addressable, row_address, united
 
 # Members and visitors are split into groups whose number of sets times number of shingles is about this at most.
 CELL_WORK = 1 << 24
@@ -60,16 +60,17 @@ def similarity_groups(
     if not 0 < similarity <= 1 or width < 1:
         raise ValueError("similarity must be above 0 and at most 1, and width at least 1")
     ratio = Fraction(similarity).limit_denominator(10_000)
-    texts = docs.select(document_key().alias("document"), "text")
+    texts = addressable(docs.select("doc_id", "text"))
 
     def describe(block: pa.Array) -> pa.Array:
         sets = shingle_sets(block, width)
         return structs({"set_id": sets.ids(), "n_shingles": sets.sizes()})
 
-    described = texts.withColumn("set", block_function(describe, "set_id bigint, n_shingles bigint")("text"))
-    catalog = stage(described.select("document", "set.*"), "shingle-catalog")
+    described = _places(texts, block_function(describe, "set_id bigint, n_shingles bigint")("text").alias("set"))
+    catalog = stage(described.select("document", "address", "set.*"), "shingle-catalog")
+    first = F.min("document").alias("first"), F.min_by("address", "document").alias("address")
     sets = catalog.where("n_shingles > 0").groupBy("set_id", "n_shingles")
-    sets = stage(sets.agg(F.count("*").alias("copies"), F.min("document").alias("first")), "shingle-sets")
+    sets = stage(sets.agg(F.count("*").alias("copies"), *first), "shingle-sets")
 
     suspects = _suspects(texts, sets, width, ratio)
     prefixes = _prefixes(suspects, ratio)
@@ -93,19 +94,17 @@ def similarity_groups(
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, that lead their ``similarity_groups``. Of a repeated leader one row stays.
 
-    Only the rows that may have to go are joined; the others pass straight through.
+    The rows that go are marked in deletion vectors, so no text is shuffled, however many they are.
     """
-    key = unused_name(docs, "document")
-    linked = groups.where("linked").groupBy("document", "leader").count()
-    surplus = stage(linked.where("document != leader OR count > 1"), "surplus-documents")
-    keyed = docs.withColumn(key, document_key())
-    going = surplus.select(F.col("document").alias(key))
-    may_go = BloomFilter(going, F.xxhash64(key), going.count())
-    kept = may_go.strangers(keyed).unionByName(may_go.sift(keyed).join(going, key, "left_anti"))
-    repeated = stage(surplus.where("document = leader").select(F.col("document").alias(key)), "repeated-leaders")
-    if not repeated.isEmpty():
-        kept = kept.unionByName(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
-    return kept.drop(key)
+    table, leaders = addressable(docs), groups.where("linked").select("document", "leader").distinct()
+    linked = stage(_places(table).join(stage(leaders, "linked-documents"), "document"), "linked-rows")
+    staying = linked.where("document = leader").groupBy("document").agg(F.min("address").alias("address"))
+    going = linked.join(staying, "address", "left_anti").select("address.*")
+    return united(DeletionVectors(going).remaining(table))
+
+
+def _places(table: DataFrame, *more: Column) -> DataFrame:
+    return table.select(document_key().alias("document"), row_address(table).alias("address"), *more)
 
 
 def _least_overlap(ratio: Fraction, size: str = "n_shingles") -> Column:
@@ -119,14 +118,14 @@ def _suspects(texts: DataFrame, sets: DataFrame, width: int, ratio: Fraction) ->
     private = count_private_shingles(texts, width, min(float(_PRIVATE_SEARCH * (1 - ratio)), 1.0), total)
     shared_at_most = F.col("n_shingles") - F.coalesce("private", F.lit(0))
     left = sets.join(private, "set_id", "left").where(shared_at_most >= _least_overlap(ratio))
-    left = stage(left.select("set_id", "n_shingles", "copies", F.col("first").alias("document")), "suspect-sets")
+    left = stage(left.drop("private"), "suspect-sets")
 
     def shingle(block: pa.Array) -> pa.Array:
         found = shingle_sets(block, width)
         return pa.ListArray.from_arrays(found.bounds.astype(np.int32), found.shingles)
 
-    chosen = BloomFilter(left, F.xxhash64("document"), left.count()).sift(texts).join(left, "document")
-    once = chosen.dropDuplicates(["document"])
+    chosen = united(DeletionVectors(left.select("address.*")).marked(texts))
+    once = chosen.select(document_key().alias("first"), "text").join(left, "first")
     shingles = block_function(shingle, "array<bigint>")("text").alias("shingles")
     return stage(once.select("set_id", "n_shingles", "copies", shingles), "suspect-shingles")
 

@@ -13,7 +13,7 @@ from textgate.operators.phrase_index import PhraseIndex
 from textgate.operators.request_log import request_strings
 from textgate.sources.tables import read_table
 from textgate.storage import outputs
-from textgate.streaming.feeds import feed_index, read_feed_gate, start_feed_gate
+from textgate.streaming.feeds import feed_index, read_feed_gate, read_revisions, retire_phrases, start_feed_gate
 from textgate.streaming.runtime import await_all
 
 
@@ -82,3 +82,39 @@ def test_only_admitted_phrases_reach_the_next_table_and_a_rerun_adds_none_twice(
     ]
     assert rows(outputs.read_output(spark, f"{tmp_path}/phrases")) == [phrase("Scam"), *offered[4:]]
     assert rows(outputs.read_output(spark, f"{tmp_path}/set_aside")) == rows(vetted.where("phrase_id < 4"))
+
+
+def test_retiring_phrases_from_a_running_gate_releases_what_only_they_blocked(spark, tmp_path):
+    requests, deliveries = (Inbox(spark, tmp_path, name) for name in ("prompt_requests", "feed_updates"))
+    folder, shown = str(tmp_path / "job"), ("request_id", "verdict", "phrase")
+
+    def phrases(*texts):
+        return table(spark, "feed_phrases", [phrase(text, at) for at, text in enumerate(texts, -9)])
+
+    requests.add(request(1, "tea"), request(2, "tea and cake"), request(3, "spam cake tea"), request(4, args='"tea'))
+    options = {"phrases": phrases("tea", "cake", "spam"), "every": timedelta(seconds=0.1)}
+    running = start_feed_gate(requests.stream, deliveries.stream, folder, **options)
+    try:
+        running.processAllAvailable()
+        for withdrawn in (phrases("TEA", "tea", "", None), phrases("spam")):
+            revised = retire_phrases(withdrawn, folder, "first")
+            assert rows(revised, *shown) == [(1, "accepted", None), (2, "rejected", "cake"), (3, "rejected", "cake")]
+        deliveries.add(phrase("Tea", -20))
+        requests.add(request(5, "more tea"))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+
+    # A retirement that stops before it has revised anything is made up for by the next.
+    feed_index(spark, folder).retire(phrases("cake"), "interrupted")
+    retire_phrases(phrases(), folder, "sweep")
+    assert rows(read_feed_gate(spark, folder), *shown, "args") == [
+        (1, "accepted", None, '{"text": "tea"}'),
+        (2, "accepted", None, '{"text": "tea and cake"}'),
+        (3, "rejected", "spam", '{"text": "spam cake tea"}'),
+        (4, "rejected", None, '"tea'),
+        (5, "accepted", None, '{"text": "more tea"}'),
+    ]
+    released = read_revisions(spark, folder).where("continue_processing AND violation IS NULL")
+    assert rows(released, "request_id", "retired_phrase") == [(1, "tea"), (2, "cake")]
+    assert rows(feed_index(spark, folder).phrases(), "phrase") == [("spam",)]

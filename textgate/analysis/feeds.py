@@ -121,3 +121,10 @@ def sharing_rings(hits: DataFrame) -> DataFrame:
     members = users.select("user_id", F.coalesce("root", "user_id").alias("ring_id"))
     sized = with_group_total(members, "ring_id", F.sum, F.lit(1), split_by="user_id", name="ring_size")
     return sized.select("user_id", "ring_id", "ring_size")
+
+
+def mistaken_phrases(judged: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each ``phrase`` that more ``harmless`` than ``abusive`` requests were blocked for, by their latest reviews."""
+    blamed = judged.where("phrase IS NOT NULL").select("request_id", "phrase")
+    counts = F.count_if(~F.col("label")).alias("harmless"), F.count_if("label").alias("abusive")
+    return blamed.join(latest_labels(reviews), "request_id").groupBy("phrase").agg(*counts).where("harmless > abusive")

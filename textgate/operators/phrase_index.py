@@ -26,6 +26,7 @@ class PhraseIndex:
         self._phrases = table("phrases", "phrase string, added_at timestamp", "phrase", added_at=F.min)
         self._anchors = table("anchors", ANCHORS, "_anchor", "_offset", "_length")
         self._marks = table("marks", MARKS, "width", "word", bits=F.bit_or, longest=F.max)
+        self._retired = table("retired", "phrase string", "phrase")
         self._filters = None
 
     def add(self, phrases: DataFrame, delivery: str) -> None:
@@ -38,15 +39,28 @@ class PhraseIndex:
         self._marks.upsert(united_marks(filter_marks(self._anchors.read_upsert(delivery))), delivery)
         self._filters = None
 
+    def retire(self, phrases: DataFrame, retirement: str) -> None:
+        """Make each ``phrase`` hit nothing from the next search on, however often and in whatever case it is delivered.
+
+        Retirements have a table of their own, so one job may retire phrases while another adds them.
+        """
+        patterns = phrases.where(F.col("phrase") != "").select(F.lower("phrase").alias("phrase"))
+        self._retired.upsert(patterns.distinct(), retirement)
+
     def phrases(self) -> DataFrame:
-        """Each distinct ``phrase`` with its earliest ``added_at``."""
-        return self._phrases.read()
+        """Each distinct ``phrase`` that is not retired, with its earliest ``added_at``."""
+        return self._phrases.read().join(self.retired(), "phrase", "left_anti")
+
+    def retired(self) -> DataFrame:
+        """Each distinct retired ``phrase``."""
+        return self._retired.read()
 
     def hits(self, records: DataFrame, keys: Sequence[str], strings: Column) -> DataFrame:
         """``(*keys, phrase, added_at)`` for each phrase that one of a record's ``strings`` contains, ignoring case."""
         self._filters = self._filters or anchor_filters(self._marks.read_unmerged())
         probes = stored(anchor_probes(records, keys, strings, self._filters), "probes")
         cuts = stored(cut_spans(probes, self._anchors.read_unmerged(near=probes.select("_anchor"))), "spans")
-        phrases = self._phrases.read_unmerged(near=cuts.select(F.col("_cut").alias("phrase")))
+        met = cuts.select(F.col("_cut").alias("phrase"))
+        phrases = self._phrases.read_unmerged(met).join(self._retired.read_unmerged(met), "phrase", "left_anti")
         found = cuts.join(phrases.withColumn("_cut", F.col("phrase").cast("binary")), "_cut").groupBy("_key", "phrase")
         return found.agg(F.min("added_at").alias("added_at")).select("_key.*", "phrase", "added_at")

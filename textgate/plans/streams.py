@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from textgate.analysis.feeds import mistaken_phrases
 from textgate.operators.gate import Behaviour
 from textgate.operators.policies import AUDIT
-from textgate.plans.inputs import CANDIDATE, MAIN, configured_policies, listed_words, request_log
+from textgate.plans.inputs import CANDIDATE, MAIN, configured_policies, listed_words, request_log, review_log
 from textgate.sources.tables import SCHEMAS, read_table
 from textgate.storage.scratch import scratch_folder
 from textgate.streaming import feeds, gates, list_edits, monitors, reviews, users
@@ -47,6 +48,19 @@ def gate_inbox_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving request's verdict under the feeds as they stood when it was made, and the phrase at fault."""
+    return feeds.read_feed_gate(spark, _replayed_feed_gate(spark, data_dir)).select("request_id", "verdict", "phrase")
+
+
+def retire_feed_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed gate's revised verdicts, once the phrases that mostly blocked harmless requests are withdrawn."""
+    folder = _replayed_feed_gate(spark, data_dir)
+    mistaken = mistaken_phrases(feeds.read_feed_gate(spark, folder), review_log(spark, data_dir))
+    revised = feeds.retire_phrases(mistaken, folder, "mistaken")
+    return revised.select("request_id", "retired_phrase", "verdict", "phrase")
+
+
+def _replayed_feed_gate(spark: SparkSession, data_dir: str) -> str:
+    """The folder of a feed gate that all requests and deliveries have been through."""
     log, phrases = request_log(spark, data_dir), read_table(spark, data_dir, "feed_phrases")
     # A request arrives when it is logged, but never ahead of the phrases that were added before it was made.
     spans = partial(in_order_of, log, "logged_at")
@@ -54,7 +68,7 @@ def stream_feed_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = Feed(spark, data_dir, "feed_updates", spans(applied_to="added_at"))
     folder = scratch_folder(spark, "feed-stream")
     replay(lambda: feeds.start_feed_gate(requests.stream, updates.stream, folder, phrases=phrases), updates, requests)
-    return feeds.read_feed_gate(spark, folder).select("request_id", "verdict", "phrase")
+    return folder
 
 
 def restart_with_new_list(spark: SparkSession, data_dir: str) -> DataFrame:

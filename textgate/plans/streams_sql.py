@@ -2,20 +2,34 @@
 
 from textgate.plans.feeds_sql import DATED_HITS
 from textgate.plans.gates_sql import SOUND_LINES
-from textgate.plans.inputs_sql import EDITS, JUDGED, LISTED, POLICY_HITS, REJUDGED, lower
+from textgate.plans.inputs_sql import EDITS, JUDGED, LABELS, LISTED, POLICY_HITS, REJUDGED, lower
 
 GATE_REQUEST_STREAM = f"WITH {JUDGED} SELECT request_id, received AS received_at, tenant_id, verdict FROM judged"
 
+_BLAMED = f"""{DATED_HITS},
+in_time AS MATERIALIZED (SELECT hits.* FROM hits JOIN requests USING (request_id) WHERE since <= received),
+blamed AS (SELECT request_id, first(pattern ORDER BY since, pattern) AS phrase FROM in_time GROUP BY request_id)"""
+
 STREAM_FEED_GATE = f"""
-WITH {DATED_HITS},
-blamed AS (
-    SELECT request_id, first(pattern ORDER BY since, pattern) AS phrase
-    FROM hits JOIN requests USING (request_id) WHERE since <= received GROUP BY request_id
-)
+WITH {_BLAMED}
 SELECT request_id, if(unreadable OR phrase IS NOT NULL, 'rejected', 'accepted') AS verdict, phrase
 FROM requests LEFT JOIN blamed USING (request_id)
 """
 
+RETIRE_FEED_PHRASES = f"""
+WITH {_BLAMED}, {LABELS},
+retired AS MATERIALIZED (
+    SELECT phrase FROM blamed JOIN latest_labels USING (request_id)
+    GROUP BY phrase HAVING count(*) FILTER (NOT label) > count(*) FILTER (label)
+),
+blamed_next AS (
+    SELECT request_id, first(pattern ORDER BY since, pattern) AS phrase
+    FROM in_time WHERE pattern NOT IN (FROM retired) GROUP BY request_id
+)
+SELECT request_id, b.phrase AS retired_phrase, if(n.phrase IS NULL, 'accepted', 'rejected') AS verdict, n.phrase
+FROM blamed b LEFT JOIN blamed_next n USING (request_id) WHERE b.phrase IN (FROM retired)
+"""
+
 RESTART_WITH_NEW_LIST = f"""
 WITH {JUDGED}, {REJUDGED}
 SELECT request_id, if(logged < '2025-03-15', 'main', 'candidate') AS list_name,

@@ -1,4 +1,4 @@
-"""The gate on arriving requests for a phrase table of any size that keeps growing while the gate runs."""
+"""The gate on arriving requests for a phrase table of any size that keeps changing while the gate runs."""
 
 from datetime import timedelta
 from functools import partial
@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textgate.functions.json_text import is_readable
+from textgate.operators.bloom import BloomFilter
 from textgate.operators.gate import ACCEPTED, REJECTED, VERDICT_COLUMNS, with_verdict
 from textgate.operators.phrase_index import PhraseIndex
 from textgate.operators.request_log import request_strings
-from textgate.sources.tables import SCHEMAS
+from textgate.sources.tables import SCHEMAS, reading_schema
 from textgate.storage import outputs
+from textgate.storage.scratch import stored
 from textgate.streaming.runtime import cached, first_arrivals, start_for_each_batch
 
+_JUDGED = f"{SCHEMAS['prompt_requests']}, readable boolean, phrase string, {VERDICT_COLUMNS}"
+_REVISED = f"retired_phrase string, {_JUDGED}"
+
 
 def start_feed_gate(
     requests: DataFrame,
@@ -49,12 +54,35 @@ def _judge(index: PhraseIndex, folder: str, batch: DataFrame, label: str) -> Non
         if not counts.requests:
             return
         requests = batch.where("request IS NOT NULL").select("request.*")
-        hits = index.hits(requests, ["request_id", "received_at"], request_strings()).where("added_at <= received_at")
-        first = hits.groupBy("request_id").agg(F.min(F.struct("added_at", "phrase"))["phrase"].alias("phrase"))
-        # Starting from the index's session gives the join adaptive planning, which the batch's own lacks.
-        judged = first.join(requests.withColumn("readable", is_readable("args")), "request_id", "right")
-        judged = with_verdict(judged, ~F.col("readable") | F.col("phrase").isNotNull())
-        outputs.publish(judged, f"{folder}/output", partition_by=["verdict"], label=label)
+        outputs.publish(_judged(index, requests), f"{folder}/output", partition_by=["verdict"], label=label)
+
+
+def _judged(index: PhraseIndex, requests: DataFrame) -> DataFrame:
+    hits = index.hits(requests, ["request_id", "received_at"], request_strings()).where("added_at <= received_at")
+    first = hits.groupBy("request_id").agg(F.min(F.struct("added_at", "phrase"))["phrase"].alias("phrase"))
+    # Starting from the index's session gives the join adaptive planning, which a batch's own lacks.
+    judged = first.join(requests.withColumn("readable", is_readable("args")), "request_id", "right")
+    return with_verdict(judged, ~F.col("readable") | F.col("phrase").isNotNull())
+
+
+def retire_phrases(phrases: DataFrame, folder: str, retirement: str) -> DataFrame:
+    """Withdraw ``phrases`` from the gate under ``folder``, running or not, and judge again the requests they blocked.
+
+    Those are added, whole and with the ``retired_phrase``, to the output ``revisions`` and returned. One that nothing
+    else blocks is released to ``verdict=accepted``. The rest stay ``rejected``, and name the next ``phrase`` at fault.
+
+    An interrupted ``retirement`` can be run again, and a finished one is not repeated. Each also revises what earlier
+    ones could not see because the gate was in the middle of a batch, so one without phrases serves as a sweep.
+    """
+    spark, output = phrases.sparkSession, f"{folder}/revisions"
+    if not outputs.has_version(spark, output, retirement):
+        index = feed_index(spark, folder)
+        index.retire(phrases, retirement)
+        rejected, retired = read_feed_gate(spark, folder).where(F.col("verdict") == REJECTED), index.retired()
+        blocked = BloomFilter(retired, F.xxhash64("phrase")).sift(rejected).join(retired, "phrase", "left_semi")
+        requests = blocked.select(*reading_schema("prompt_requests").names, F.col("phrase").alias("retired_phrase"))
+        outputs.publish(_judged(index, stored(requests, "revised")), output, partition_by=["verdict"], label=retirement)
+    return outputs.read_versions(spark, outputs.complete_versions(spark, output, retirement), _REVISED)
 
 
 def feed_index(spark: SparkSession, folder: str) -> PhraseIndex:
@@ -63,7 +91,19 @@ def feed_index(spark: SparkSession, folder: str) -> PhraseIndex:
 
 
 def read_feed_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """What both outputs of ``start_feed_gate`` hold."""
-    schema = f"{SCHEMAS['prompt_requests']}, readable boolean, phrase string, {VERDICT_COLUMNS}"
-    parts = (outputs.read_partition(spark, f"{folder}/output", schema, verdict=each) for each in (ACCEPTED, REJECTED))
+    """Each request that ``start_feed_gate`` has delivered, once, with its verdict as last revised."""
+    revisions = read_revisions(spark, folder)
+    verdicts = _both_verdicts(spark, f"{folder}/output", _JUDGED).unionByName(revisions.drop("retired_phrase"))
+    outdated = revisions.select("request_id", F.col("retired_phrase").alias("phrase"))
+    accepted, rejected = (verdicts.where(F.col("verdict") == each) for each in (ACCEPTED, REJECTED))
+    return accepted.unionByName(rejected.join(outdated, outdated.columns, "left_anti"))
+
+
+def read_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """What all runs of ``retire_phrases`` have returned."""
+    return _both_verdicts(spark, f"{folder}/revisions", _REVISED)
+
+
+def _both_verdicts(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    parts = (outputs.read_partition(spark, output, schema, verdict=each) for each in (ACCEPTED, REJECTED))
     return DataFrame.unionByName(*parts)

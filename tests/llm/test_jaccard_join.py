@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, prose, words_of
-from tests.support import final_plan, rows
+from tests.support import final_plan, mounted, rows
 from tests.support import settings as session_settings
 from textgate.llm import jaccard_join
 from textgate.llm.divide_skip import InvertedLists
@@ -138,3 +138,9 @@ def test_any_number_of_duplicates_goes_without_a_shuffle_of_text(spark, tmp_path
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         kept = keep_one_per_group(docs, groups)
         assert rows(kept) == expected and "Exchange hashpartitioning" not in final_plan(kept)
+
+
+def test_rows_are_found_again_on_a_file_system_that_only_hadoop_knows(spark, tmp_path):
+    documents(spark, [prose(1, 60), prose(2, 60), prose(1, 60) + " end"]).write.parquet(f"{tmp_path}/a b")
+    docs = spark.read.parquet(f"{mounted(spark, tmp_path)}/a b")
+    assert rows(keep_one_per_group(docs, similarity_groups(docs)), "doc_id") == [(0,), (1,)]

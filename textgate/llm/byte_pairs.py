@@ -15,6 +15,11 @@ _UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
 _SYMBOLS = [chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)]
 
 
+def as_symbols(token: bytes) -> str:
+    """``token`` as a byte-level vocabulary spells it."""
+    return "".join(_SYMBOLS[byte] for byte in token)
+
+
 class BytePairs:
     """The tokens that a list of byte-level ``merges`` builds. ``word_end`` marks those that close a piece, if any.
 

@@ -69,7 +69,7 @@ class PrefixCounter:
     """
 
     def __init__(self, path: str, *, reach: int = 256):
-        spec = json.loads(Path(os.environ.get("TOKENIZER_DIR", ""), path).read_bytes())
+        spec = self._spec(Path(os.environ.get("TOKENIZER_DIR", ""), path).read_bytes())
         model, self._reach = spec["model"], reach
         self._keeps_spaces = _keeps_spaces(spec)
         steps = [step for step in _steps(spec["normalizer"], "normalizers") if self._keeps_spaces or step != _ONE_SPACE]
@@ -87,9 +87,21 @@ class PrefixCounter:
         self._unlike_python = re.compile(_as_class(unlike | {"Σ"}))
         specials = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
         self._specials = regex.compile("|".join(map(regex.escape, specials)) or "(?!)")
-        self._pieces = _with_library_classes(_WITH_SPACES if self._keeps_spaces else rf"\s*+(?:{_WORDS_ONLY})|\s+")
+        pieces = _WITH_SPACES if self._keeps_spaces else rf"\s*+(?:{_WORDS_ONLY})|\s+"
+        self._pieces = _with_library_classes(pieces, self._members)
         self._known: dict[str, bytes] = {}
 
+    @staticmethod
+    def _spec(content: bytes) -> dict:
+        """The tokenizer that a file describes, in the JSON form of the ``tokenizers`` library."""
+        return json.loads(content)
+
+    @staticmethod
+    def _members(name: str, characters: str) -> str:
+        """The ``characters`` that the library takes to be in the class ``name``."""
+        runs = pre_tokenizers.Split(Regex(f"{name}+"), "removed", invert=True).pre_tokenize_str(characters)
+        return "".join(run for run, _ in runs)
+
     def table(self, text: str) -> np.ndarray:
         """The prefix table of ``text``."""
         parts, start = [], 0
@@ -278,13 +290,12 @@ def _lower_cases() -> dict[int, str]:
     return {ord(capital): lower for capital, lower in zip(capitals, lowered) if lower != capital}
 
 
-def _with_library_classes(pattern: str) -> regex.Pattern:
+def _with_library_classes(pattern: str, members: Callable[[str, str], str]) -> regex.Pattern:
     """``pattern`` compiled so that letters and numbers are just those of the library's version of Unicode."""
     # The later planes hold neither.
     characters = _characters(0x40000)
     for name in (r"\p{L}", r"\p{N}"):
-        runs = pre_tokenizers.Split(Regex(f"{name}+"), "removed", invert=True).pre_tokenize_str(characters)
-        disputed = set("".join(run for run, _ in runs)) ^ set(regex.findall(name, characters))
+        disputed = set(members(name, characters)) ^ set(regex.findall(name, characters))
         pattern = pattern.replace(name, f"[{name}~~{_as_class(disputed)}]")
     return regex.compile(pattern, regex.VERSION1)
 

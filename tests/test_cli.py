@@ -183,3 +183,5 @@ def test_vet_feed_and_feed_stream(spark, tmp_path, log, output):
     assert rows(read_feed_gate(spark, f"{output}/gate"), "request_id", "phrase") == [(1, None), (2, "spam")]
     assert run("retire-phrases", retired=feeds["deliveries"], revision="one", output=f"{output}/gate") == 0
     assert rows(read_feed_gate(spark, f"{output}/gate"), "request_id", "verdict") == [(1, "accepted"), (2, "accepted")]
+    assert run("reinstate-phrases", retired=feeds["deliveries"], revision="one", output=f"{output}/gate") == 0
+    assert rows(read_feed_gate(spark, f"{output}/gate"), "request_id", "phrase") == [(1, None), (2, "spam")]

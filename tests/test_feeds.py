@@ -13,7 +13,14 @@ from textgate.operators.phrase_index import PhraseIndex
 from textgate.operators.request_log import request_strings
 from textgate.sources.tables import read_table
 from textgate.storage import outputs
-from textgate.streaming.feeds import feed_index, read_feed_gate, read_revisions, retire_phrases, start_feed_gate
+from textgate.streaming.feeds import (
+    feed_index,
+    read_feed_gate,
+    read_revisions,
+    reinstate_phrases,
+    retire_phrases,
+    start_feed_gate,
+)
 from textgate.streaming.runtime import await_all
 
 
@@ -116,5 +123,37 @@ def test_retiring_phrases_from_a_running_gate_releases_what_only_they_blocked(sp
         (5, "accepted", None, '{"text": "more tea"}'),
     ]
     released = read_revisions(spark, folder).where("continue_processing AND violation IS NULL")
-    assert rows(released, "request_id", "retired_phrase") == [(1, "tea"), (2, "cake")]
+    assert rows(released, "request_id", "previous_phrase") == [(1, "tea"), (2, "cake")]
     assert rows(feed_index(spark, folder).phrases(), "phrase") == [("spam",)]
+
+
+def test_reinstating_a_phrase_rejects_the_released_requests_until_it_is_retired_again(spark, tmp_path):
+    requests, deliveries = (Inbox(spark, tmp_path, name) for name in ("prompt_requests", "feed_updates"))
+    folder, shown = str(tmp_path / "job"), ("request_id", "verdict", "phrase")
+
+    def phrases(*texts):
+        return table(spark, "feed_phrases", [phrase(text, at) for at, text in enumerate(texts, -9)])
+
+    requests.add(request(1, "tea"), request(2, "tea and cake"), request(3, "spam cake"), request(4, "spam"))
+    await_all(start_feed_gate(requests.stream, deliveries.stream, folder, phrases=phrases("tea", "cake", "spam")))
+    retire_phrases(phrases("tea", "cake"), folder, "first")
+
+    # The second request was never blamed on the cake, and "and" was never delivered.
+    for restored in (phrases("CAKE", "cake", "and", "", None), phrases("tea")):
+        revised = reinstate_phrases(restored, folder, "first")
+        assert rows(revised, "request_id", "previous_phrase", "phrase") == [(2, None, "cake"), (3, "spam", "cake")]
+    assert rows(feed_index(spark, folder).phrases(), "phrase") == [("cake",), ("spam",)]
+    assert rows(read_feed_gate(spark, folder), *shown, "args") == [
+        (1, "accepted", None, '{"text": "tea"}'),
+        (2, "rejected", "cake", '{"text": "tea and cake"}'),
+        (3, "rejected", "cake", '{"text": "spam cake"}'),
+        (4, "rejected", "spam", '{"text": "spam"}'),
+    ]
+
+    retire_phrases(phrases("cake"), folder, "second")
+    assert rows(read_feed_gate(spark, folder), *shown) == [
+        (1, "accepted", None),
+        (2, "accepted", None),
+        (3, "rejected", "spam"),
+        (4, "rejected", "spam"),
+    ]

@@ -24,7 +24,7 @@ from textgate.sources.suites import read_suite_files
 from textgate.sources.tables import read_parquet
 from textgate.sources.word_lists import load_list, read_word_lists
 from textgate.storage.outputs import current_path, publish
-from textgate.streaming.feeds import retire_phrases, start_feed_gate
+from textgate.streaming.feeds import reinstate_phrases, retire_phrases, start_feed_gate
 from textgate.streaming.gates import start_file_gate, start_gate, start_policy_gate
 from textgate.streaming.runtime import await_all, read_arrivals
 
@@ -106,6 +106,12 @@ def _retire_phrases(spark: SparkSession, args: argparse.Namespace) -> None:
     retire_phrases(phrases, args.output, args.revision).groupBy("verdict").count().show()
 
 
+def _reinstate_phrases(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put retired phrases back in force in the output folder of a feed gate, and reject the released requests again."""
+    phrases = read_parquet(spark, args.retired, "feed_phrases", optional=("phrase_id", "feed", "added_at"))
+    reinstate_phrases(phrases, args.output, args.revision).groupBy("verdict").count().show()
+
+
 def _vet_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Try delivered phrases on a request log, and write the next phrase table with those that are admitted."""
     deliveries, phrases = (read_parquet(spark, path, "feed_phrases") for path in (args.deliveries, args.phrases))
@@ -221,7 +227,7 @@ def _parser() -> argparse.ArgumentParser:
         },
         "phrases": {"required": True, "help": "the phrase table in force, as Parquet"},
         "deliveries": {"required": True, "help": "the folder of delivered phrases, as Parquet"},
-        "retired": {"required": True, "help": "the phrases to withdraw, as Parquet with the column phrase"},
+        "retired": {"required": True, "help": "the phrases to withdraw or put back, as Parquet with the column phrase"},
         "reviews": {"required": True, "help": "the reviews, as Parquet"},
         "mask": {"default": "*", "help": "what stands for each character of a listed word (default: %(default)s)"},
         "increment": {"required": True, "help": "a name for these requests; one that is finished is not repeated"},
@@ -256,6 +262,7 @@ def _parser() -> argparse.ArgumentParser:
     add("policy-stream", _policy_stream, "input", "config", "kind", "every", "horizon", "files-per-batch")
     add("feed-stream", _feed_stream, "input", "phrases", "deliveries", "every", "horizon", "files-per-batch")
     add("retire-phrases", _retire_phrases, "retired", "revision")
+    add("reinstate-phrases", _reinstate_phrases, "retired", "revision")
     add("vet-feed", _vet_feed, "input", "phrases", "deliveries", "reviews")
     add("admit", _admit, "input", "lists", "list", "increment")
     add("settle", _settle, "reviews", "last-day")

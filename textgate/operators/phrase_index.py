@@ -26,7 +26,7 @@ class PhraseIndex:
         self._phrases = table("phrases", "phrase string, added_at timestamp", "phrase", added_at=F.min)
         self._anchors = table("anchors", ANCHORS, "_anchor", "_offset", "_length")
         self._marks = table("marks", MARKS, "width", "word", bits=F.bit_or, longest=F.max)
-        self._retired = table("retired", "phrase string", "phrase")
+        self._retired = table("retired", "phrase string, is_retired boolean", "phrase")
         self._filters = None
 
     def add(self, phrases: DataFrame, delivery: str) -> None:
@@ -44,16 +44,19 @@ class PhraseIndex:
 
         Retirements have a table of their own, so one job may retire phrases while another adds them.
         """
-        patterns = phrases.where(F.col("phrase") != "").select(F.lower("phrase").alias("phrase"))
-        self._retired.upsert(patterns.distinct(), retirement)
+        self._retired.upsert(_standings(phrases, is_retired=True), f"retire-{retirement}")
+
+    def reinstate(self, phrases: DataFrame, reinstatement: str) -> None:
+        """Undo the retirement of each ``phrase`` from the next search on. One that was never delivered is not added."""
+        self._retired.upsert(_standings(phrases, is_retired=False), f"reinstate-{reinstatement}")
 
     def phrases(self) -> DataFrame:
         """Each distinct ``phrase`` that is not retired, with its earliest ``added_at``."""
         return self._phrases.read().join(self.retired(), "phrase", "left_anti")
 
-    def retired(self) -> DataFrame:
-        """Each distinct retired ``phrase``."""
-        return self._retired.read()
+    def retired(self, near: DataFrame | None = None) -> DataFrame:
+        """Each distinct retired ``phrase``. Given some phrases as ``near``, hardly any others are read."""
+        return self._retired.read(near).where("is_retired").select("phrase")
 
     def hits(self, records: DataFrame, keys: Sequence[str], strings: Column) -> DataFrame:
         """``(*keys, phrase, added_at)`` for each phrase that one of a record's ``strings`` contains, ignoring case."""
@@ -61,6 +64,11 @@ class PhraseIndex:
         probes = stored(anchor_probes(records, keys, strings, self._filters), "probes")
         cuts = stored(cut_spans(probes, self._anchors.read_unmerged(near=probes.select("_anchor"))), "spans")
         met = cuts.select(F.col("_cut").alias("phrase"))
-        phrases = self._phrases.read_unmerged(met).join(self._retired.read_unmerged(met), "phrase", "left_anti")
+        phrases = self._phrases.read_unmerged(met).join(self.retired(met), "phrase", "left_anti")
         found = cuts.join(phrases.withColumn("_cut", F.col("phrase").cast("binary")), "_cut").groupBy("_key", "phrase")
         return found.agg(F.min("added_at").alias("added_at")).select("_key.*", "phrase", "added_at")
+
+
+def _standings(phrases: DataFrame, *, is_retired: bool) -> DataFrame:
+    patterns = phrases.where(F.col("phrase") != "").select(F.lower("phrase").alias("phrase"))
+    return patterns.distinct().withColumn("is_retired", F.lit(is_retired))

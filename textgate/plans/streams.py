@@ -56,7 +56,7 @@ def retire_feed_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = _replayed_feed_gate(spark, data_dir)
     mistaken = mistaken_phrases(feeds.read_feed_gate(spark, folder), review_log(spark, data_dir))
     revised = feeds.retire_phrases(mistaken, folder, "mistaken")
-    return revised.select("request_id", "retired_phrase", "verdict", "phrase")
+    return revised.select("request_id", F.col("previous_phrase").alias("retired_phrase"), "verdict", "phrase")
 
 
 def _replayed_feed_gate(spark: SparkSession, data_dir: str) -> str:

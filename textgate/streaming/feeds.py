@@ -18,7 +18,7 @@ from textgate.storage.scratch import stored
 from textgate.streaming.runtime import cached, first_arrivals, start_for_each_batch
 
 _JUDGED = f"{SCHEMAS['prompt_requests']}, readable boolean, phrase string, {VERDICT_COLUMNS}"
-_REVISED = f"retired_phrase string, {_JUDGED}"
+_REVISED = f"revision int, previous_phrase string, {_JUDGED}"
 
 
 def start_feed_gate(
@@ -68,21 +68,45 @@ def _judged(index: PhraseIndex, requests: DataFrame) -> DataFrame:
 def retire_phrases(phrases: DataFrame, folder: str, retirement: str) -> DataFrame:
     """Withdraw ``phrases`` from the gate under ``folder``, running or not, and judge again the requests they blocked.
 
-    Those are added, whole and with the ``retired_phrase``, to the output ``revisions`` and returned. One that nothing
+    Those are added, whole and with the ``previous_phrase``, to the output ``revisions`` and returned. One that nothing
     else blocks is released to ``verdict=accepted``. The rest stay ``rejected``, and name the next ``phrase`` at fault.
 
     An interrupted ``retirement`` can be run again, and a finished one is not repeated. Each also revises what earlier
     ones could not see because the gate was in the middle of a batch, so one without phrases serves as a sweep.
     """
-    spark, output = phrases.sparkSession, f"{folder}/revisions"
-    if not outputs.has_version(spark, output, retirement):
+    spark, label = phrases.sparkSession, f"retire-{retirement}"
+    if not outputs.has_version(spark, f"{folder}/revisions", label):
         index = feed_index(spark, folder)
         index.retire(phrases, retirement)
         rejected, retired = read_feed_gate(spark, folder).where(F.col("verdict") == REJECTED), index.retired()
         blocked = BloomFilter(retired, F.xxhash64("phrase")).sift(rejected).join(retired, "phrase", "left_semi")
-        requests = blocked.select(*reading_schema("prompt_requests").names, F.col("phrase").alias("retired_phrase"))
-        outputs.publish(_judged(index, stored(requests, "revised")), output, partition_by=["verdict"], label=retirement)
-    return outputs.read_versions(spark, outputs.complete_versions(spark, output, retirement), _REVISED)
+        _revise(index, blocked, folder, label)
+    return _read_revision(spark, folder, label)
+
+
+def reinstate_phrases(phrases: DataFrame, folder: str, reinstatement: str) -> DataFrame:
+    """Put retired ``phrases`` back in force in the gate under ``folder``, running or not, and undo what retiring did.
+
+    All revised requests are judged again, and those whose ``phrase`` changes are added to ``revisions`` and returned.
+    So a released request goes back to ``verdict=rejected``. One that was accepted on arrival stays accepted.
+
+    An interrupted ``reinstatement`` can be run again, and a finished one is not repeated. Only one retirement or
+    reinstatement may run at a time.
+    """
+    spark, label = phrases.sparkSession, f"reinstate-{reinstatement}"
+    if not outputs.has_version(spark, f"{folder}/revisions", label):
+        index = feed_index(spark, folder)
+        index.reinstate(phrases, reinstatement)
+        _revise(index, _as_last_revised(read_revisions(spark, folder)), folder, label)
+    return _read_revision(spark, folder, label)
+
+
+def _revise(index: PhraseIndex, judged: DataFrame, folder: str, label: str) -> None:
+    output = f"{folder}/revisions"
+    requests = judged.select(*reading_schema("prompt_requests").names, F.col("phrase").alias("previous_phrase"))
+    changed = _judged(index, stored(requests, "revised")).where("phrase IS DISTINCT FROM previous_phrase")
+    number = len(outputs.attempts(judged.sparkSession, output)) + 1
+    outputs.publish(changed.withColumn("revision", F.lit(number)), output, partition_by=["verdict"], label=label)
 
 
 def feed_index(spark: SparkSession, folder: str) -> PhraseIndex:
@@ -92,18 +116,26 @@ def feed_index(spark: SparkSession, folder: str) -> PhraseIndex:
 
 def read_feed_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Each request that ``start_feed_gate`` has delivered, once, with its verdict as last revised."""
-    revisions = read_revisions(spark, folder)
-    verdicts = _both_verdicts(spark, f"{folder}/output", _JUDGED).unionByName(revisions.drop("retired_phrase"))
-    outdated = revisions.select("request_id", F.col("retired_phrase").alias("phrase"))
-    accepted, rejected = (verdicts.where(F.col("verdict") == each) for each in (ACCEPTED, REJECTED))
-    return accepted.unionByName(rejected.join(outdated, outdated.columns, "left_anti"))
+    revisions, output = read_revisions(spark, folder), f"{folder}/output"
+    accepted, rejected = (outputs.read_partition(spark, output, _JUDGED, verdict=each) for each in (ACCEPTED, REJECTED))
+    unrevised = rejected.join(revisions.select("request_id"), "request_id", "left_anti")
+    return accepted.unionByName(unrevised).unionByName(_as_last_revised(revisions))
 
 
 def read_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    """What all runs of ``retire_phrases`` have returned."""
+    """What all retirements and reinstatements have returned. A later one has a greater ``revision``."""
     return _both_verdicts(spark, f"{folder}/revisions", _REVISED)
 
 
+def _read_revision(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    return outputs.read_versions(spark, outputs.complete_versions(spark, f"{folder}/revisions", label), _REVISED)
+
+
+def _as_last_revised(revisions: DataFrame) -> DataFrame:
+    last = revisions.groupBy("request_id").agg(F.max("revision").alias("revision"))
+    return revisions.join(last, last.columns, "left_semi").drop("revision", "previous_phrase")
+
+
 def _both_verdicts(spark: SparkSession, output: str, schema: str) -> DataFrame:
     parts = (outputs.read_partition(spark, output, schema, verdict=each) for each in (ACCEPTED, REJECTED))
     return DataFrame.unionByName(*parts)

@@ -4,11 +4,13 @@ import string
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents, labels, plain_hash, plain_scramble, prose
 from tests.support import rows
+from textgate.llm import toxicity
 from textgate.llm.toxicity import (
     BUCKET_BITS,
     ConvNet,
@@ -138,3 +140,42 @@ def test_without_examples_nothing_is_flagged(spark):
     model = fit_toxicity_model(nothing, labels(spark, []))
     assert with_toxicity(nothing, model).count() == 0
     assert rows(with_toxicity(documents(spark, ["any text"]), model), "score", "flagged") == [(0.5, False)]
+
+
+def test_the_words_of_all_labelled_documents_are_learnt(spark):
+    # Each made-up word is in two texts, so it is learnt only if both are among the four fifths that are fitted.
+    texts = [f"w{place // 2} only{place}" for place in range(20_000)]
+    model = fit_toxicity_model(documents(spark, texts), labels(spark, [0] * len(texts)), steps=1)
+    assert len(model.vocabulary.buckets[0]) == pytest.approx(0.8**2 * 10_000, rel=0.03)
+
+
+def test_an_epoch_trains_on_every_example_of_a_shard(monkeypatch):
+    rng, met = np.random.default_rng(4), set()
+
+    def noting(network, texts, toxic):
+        met.update(map(len, texts))
+        return gradients(network, texts, toxic)
+
+    monkeypatch.setattr(toxicity, "gradients", noting)
+    shard = pa.table({"label": [0, 1] * 50, "words": [[1] * size for size in range(100)]})
+    toxicity._descend(random_network(rng), np.ones((3, 5, 1)), shard, 1, rng)
+    assert met == set(range(100))
+
+
+def test_several_shards_learn_one_model_however_the_input_is_partitioned(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SHARD_EXAMPLES", 100)
+    texts, toxic = examples(0, 400)
+    docs, marks = documents(spark, texts), labels(spark, toxic)
+    first, second = (fit_toxicity_model(docs.repartition(parts), marks, steps=100) for parts in (1, 5))
+    assert np.array_equal(first.network.as_matrix(), second.network.as_matrix())
+    assert first.thresholds == second.thresholds
+    texts, toxic = examples(1000, 200)
+    assert (first.probabilities(pa.array(texts)) > first.default_threshold).tolist() == list(map(bool, toxic))
+
+
+def test_counted_scores_give_the_thresholds_of_their_examples():
+    rng = np.random.default_rng(5)
+    scores, counts, languages = rng.random(60), rng.integers(1, 50, 60), np.array(["en", "de", None] * 20, object)
+    entries = scores, (rng.random(60) < scores).astype(int), languages
+    one_by_one = (np.repeat(column, counts) for column in entries)
+    assert calibrate_thresholds(*entries, 1, 20, counts) == calibrate_thresholds(*one_by_one, 1, 20)

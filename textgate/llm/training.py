@@ -1,4 +1,4 @@
-"""Bounded training samples, and the pieces of logistic regression that the classifiers share.
+"""Training examples, bounded samples of them, and the pieces of logistic regression that the classifiers share.
 
 Labels are rows ``(doc_id, label)`` with a label of 0 or 1. Other and null labels, null ids, ids with both labels and
 ids of no document are passed over. An id that several rows share gives one example, with the least of their texts.
@@ -12,26 +12,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textgate.llm.frames import stage
+from textgate.operators.bloom import BloomFilter
 from textgate.sources.tables import local_table
 
 # One example in this many is kept out of the fit, for calibration.
 CALIBRATION_EVERY = 5
 
 
+def labelled_examples(docs: DataFrame, labels: DataFrame, *more: str) -> DataFrame:
+    """``(draw, label, text, *more)`` for every labelled document. Hardly any other text leaves its scan."""
+    agreed = stage(_agreed_labels(labels), "labelled-ids")
+    labelled = BloomFilter(agreed, F.xxhash64(F.col("doc_id").try_cast(docs.schema["doc_id"].dataType)), agreed.count())
+    return _once_per_id(labelled.sift(docs.select("doc_id", "text", *more)).join(agreed, "doc_id"), *more)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, *more: str) -> DataFrame:
     """``(draw, label, text, *more)`` for the ``max_rows`` labelled documents with the least ``draw``, a hash of the id.
 
     The draw is made on ids alone, so only the chosen texts leave their scan.
     """
-    usable = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
-    agreed = usable.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("most"))
-    present = agreed.where("label = most").join(docs.select("doc_id"), "doc_id", "left_semi")
-    present = stage(present.select("doc_id", F.xxhash64("doc_id").alias("draw"), "label"), "labelled-ids")
+    present = stage(_agreed_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi"), "labelled-ids")
     # Draws are uniform, so the least lie in a known range. Without the filter, every task would offer max_rows of them.
     share = 2 * (max_rows + 100) / max(present.count(), 1)
     drawn = present.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw").limit(max_rows)
     examples = docs.select("doc_id", "text", *more).join(F.broadcast(stage(drawn, "training-ids")), "doc_id")
-    once = examples.groupBy("draw", "label").agg(F.min(F.struct("text", *more)).alias("example"))
+    return _once_per_id(examples, *more)
+
+
+def _agreed_labels(labels: DataFrame) -> DataFrame:
+    usable = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
+    agreed = usable.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("most"))
+    return agreed.where("label = most").select("doc_id", F.xxhash64("doc_id").alias("draw"), "label")
+
+
+def _once_per_id(examples: DataFrame, *more: str) -> DataFrame:
+    # With the id among the keys, texts that were shuffled to meet their labels are not shuffled again.
+    once = examples.groupBy("doc_id", "draw", "label").agg(F.min(F.struct("text", *more)).alias("example"))
     return once.select("draw", "label", "example.*")
 
 

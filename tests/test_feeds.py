@@ -3,16 +3,20 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, minutes, request, review, rows, settings, table
 from tests.test_streaming import Inbox, crash_after
 from textgate.analysis.feeds import request_phrase_hits
+from textgate.functions.anchors import filter_marks, phrase_anchors, united_marks
 from textgate.functions.automata import BROADCAST_LIMIT
 from textgate.jobs.list_upkeep import vet_deliveries
+from textgate.operators import phrase_index
 from textgate.operators.phrase_index import PhraseIndex
 from textgate.operators.request_log import request_strings
-from textgate.sources.tables import read_table
+from textgate.sources.tables import local_table, read_table
 from textgate.storage import outputs
+from textgate.storage.scratch import stored
 from textgate.streaming.feeds import (
     feed_index,
     read_feed_gate,
@@ -157,3 +161,29 @@ def test_reinstating_a_phrase_rejects_the_released_requests_until_it_is_retired_
         (3, "rejected", "spam"),
         (4, "rejected", "spam"),
     ]
+
+
+def test_a_search_stores_rows_for_its_hits_and_not_for_openings_that_phrases_share(spark, tmp_path, monkeypatch):
+    index, kept = PhraseIndex(spark, str(tmp_path)), {}
+    monkeypatch.setattr(phrase_index, "stored", lambda df, purpose: kept.setdefault(purpose, stored(df, purpose)))
+    listed = [f"please tell me all about {'x' * size}!" for size in range(1, 200)]
+    index.add(table(spark, "feed_phrases", list(map(phrase, listed))), "start")
+    texts = [f"so {listed[70]} thanks", *(f"please tell me all about {number} " + "." * 200 for number in range(300))]
+    hits = index.hits(local_table(spark, list(enumerate(texts)), "id int, text string"), ["id"], F.array("text"))
+    assert rows(hits, "id", "phrase") == [(0, listed[70])]
+    assert {purpose: df.count() for purpose, df in kept.items()} == {"probes": 1, "spans": 1}
+
+    monkeypatch.undo()
+    texts = local_table(spark, [(at, "." * (at % 11) + text) for at, text in enumerate(listed)], "id int, text string")
+    assert rows(index.hits(texts, ["id"], F.array("text")), "id", "phrase") == list(enumerate(listed))
+
+
+def test_an_index_that_has_marks_for_its_anchors_only_loses_no_phrase(spark, tmp_path):
+    earlier = table(spark, "feed_phrases", [phrase("red flag")]).select("phrase", "added_at")
+    anchors = phrase_anchors(earlier)
+    for name, df in {"phrases": earlier, "anchors": anchors, "marks": united_marks(filter_marks(anchors))}.items():
+        outputs.publish(df, f"{tmp_path}/{name}", label="upsert-start")
+    index = PhraseIndex(spark, str(tmp_path))
+    index.add(table(spark, "feed_phrases", [phrase("spam")]), "next")
+    hits = index.hits(local_table(spark, [(1, "spam, a red flag")], "id int, text string"), ["id"], F.array("text"))
+    assert rows(hits, "phrase") == [("red flag",), ("spam",)]

@@ -4,6 +4,9 @@ An *anchor* is a few bytes. A text gives one at every n-th position, and a phras
 so wherever the phrase occurs, one of its anchors meets one of the text's. The anchors of all phrases are summed up in
 a Bloom filter of bounded size, which also remembers how long the phrases behind each of its words can be.
 
+The more phrases there are, the more of ordinary text is the anchor of one. So a second filter sums up the phrases
+themselves, and an excerpt is cut only where the bytes around an anchor pass that as well.
+
 Both sides are handled as UTF-8, for which containment is the same as for characters.
 """
 
@@ -16,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textgate.functions.byte_hashes import hash_windows
+from textgate.functions.byte_hashes import extend_hashes, hash_windows
 from textgate.functions.casing import lowercaser
 
 # Anchors of each width are looked for at every so-many-th position of a text. A phrase takes the first width that it
@@ -27,6 +30,12 @@ STRIDES = {17: 8, 9: 4, 5: 2, 3: 1, 1: 1}
 MAX_WORDS = 1 << 21
 _MIN_WORDS = 1 << 14
 
+# The filter of the phrases themselves goes by this width. It holds each phrase, as far as _REACH bytes, and those of
+# its openings that are a multiple of eight bytes longer than the shortest phrase with anchors of its width.
+_WHOLE = 0
+_REACH = 128
+_MAX_WHOLE_WORDS = 1 << 23
+
 _TEXT_AT_ONCE = 1 << 18
 
 # This byte never occurs in UTF-8, so no phrase can match across the joint between two strings.
@@ -37,7 +46,7 @@ Filters = Mapping[int, tuple[np.ndarray, np.ndarray]]
 
 ANCHORS = "_anchor binary, _offset int, _length int"
 MARKS = "width int, word bigint, bits bigint, longest int"
-_EXCERPTS = "array<struct<width:int, lead:int, excerpt:binary>>"
+_EXCERPTS = "array<struct<width:int, lead:int, shortest:int, excerpt:binary>>"
 
 
 def phrase_anchors(patterns: DataFrame) -> DataFrame:
@@ -57,6 +66,8 @@ def excerpts(strings: Column, filters: Broadcast) -> Column:
     """The distinct stretches of ``strings``, lowercased, around what the ``anchor_filters`` take for an anchor.
 
     Each ``excerpt`` has the anchor's ``width`` bytes after ``lead`` others, and holds any phrase that occurs there.
+    No such phrase has fewer bytes than ``shortest``. Filters that have the ``phrase_marks`` too leave hardly any
+    excerpt without a phrase, and hardly any other text in one.
     """
     lower = lowercaser()
 
@@ -70,7 +81,7 @@ def excerpts(strings: Column, filters: Broadcast) -> Column:
             own = [row for _, row in group]
             for place, excerpt in _cut([texts[row] for row in own], filters.value):
                 found[own[place]].add(excerpt)
-        fields = {"width": pa.int32(), "lead": pa.int32(), "excerpt": pa.binary()}
+        fields = {"width": pa.int32(), "lead": pa.int32(), "shortest": pa.int32(), "excerpt": pa.binary()}
         return pa.array(list(map(sorted, found)), pa.list_(pa.struct(fields)))
 
     return F.arrow_udf(cut, _EXCERPTS).asNondeterministic()(strings)
@@ -91,8 +102,22 @@ def filter_marks(anchors: DataFrame) -> DataFrame:
     return anchors.withColumn("width", F.length("_anchor")).mapInArrow(mark, MARKS)
 
 
+def phrase_marks(patterns: DataFrame) -> DataFrame:
+    """The ``MARKS`` of each whole ``phrase``. Filters must have them for all their phrases or for none."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for hashes in _phrase_hashes(batch["opening"].to_pylist()):
+                words, masks = _locate(hashes, _MAX_WHOLE_WORDS)
+                width, longest = (np.full(len(words), value, np.int32) for value in (_WHOLE, _REACH))
+                yield pa.record_batch({"width": width, "word": words, "bits": masks.view(np.int64), "longest": longest})
+
+    openings = patterns.select(F.substring(F.col("phrase").cast("binary"), 1, _REACH).alias("opening"))
+    return openings.mapInArrow(mark, MARKS)
+
+
 def united_marks(marks: DataFrame) -> DataFrame:
-    """One row for each word that ``marks`` touch, and so at most ``MAX_WORDS`` for a width."""
+    """One row for each word that ``marks`` touch, and so a bounded number for each width."""
     return marks.groupBy("width", "word").agg(F.bit_or("bits").alias("bits"), F.max("longest").alias("longest"))
 
 
@@ -101,17 +126,19 @@ def anchor_filters(marks: DataFrame) -> Broadcast:
     widths, words, bits, longest = map(np.array, united_marks(marks).toArrow().columns)
     filters = {}
     for width, count in zip(*np.unique(widths, return_counts=True)):
-        own, size = widths == width, min(max(2 << int(count).bit_length(), _MIN_WORDS), MAX_WORDS)
+        most = _MAX_WHOLE_WORDS if width == _WHOLE else MAX_WORDS
+        own, size = widths == width, min(max(2 << int(count).bit_length(), _MIN_WORDS), most)
         filters[int(width)] = all_bits, all_longest = np.zeros(size, np.uint64), np.zeros(size, np.int32)
-        np.bitwise_or.at(all_bits, words[own] // (MAX_WORDS // size), bits[own].view(np.uint64))
-        np.maximum.at(all_longest, words[own] // (MAX_WORDS // size), longest[own])
+        np.bitwise_or.at(all_bits, words[own] // (most // size), bits[own].view(np.uint64))
+        np.maximum.at(all_longest, words[own] // (most // size), longest[own])
     return marks.sparkSession.sparkContext.broadcast(filters)
 
 
 def possible_anchors(raw: bytes, filters: Filters) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Some at a time: a width, the places in ``raw`` that pass its filter, and how long a phrase there can be."""
     for start in range(0, len(raw), _TEXT_AT_ONCE):
-        for width, (bits, longest) in filters.items():
+        for width in sorted(filters.keys() - {_WHOLE}):
+            bits, longest = filters[width]
             stretch = raw[start : start + _TEXT_AT_ONCE + width - 1]
             places = np.arange(0, len(stretch) - width + 1, STRIDES[width])
             words, masks = _locate(hash_windows(stretch, places, width), len(bits))
@@ -127,11 +154,55 @@ def _locate(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return ((hashes >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).view(np.int64), masks
 
 
+def _passes(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    words, masks = _locate(hashes.ravel(), len(bits))
+    return (bits[words] & masks == masks).reshape(hashes.shape)
+
+
+def _phrase_hashes(phrases: list[bytes]) -> Iterator[np.ndarray]:
+    """Some at a time, the hashes that ``_phrase_extents`` asks for on its way through each of ``phrases``."""
+    raw, lengths = b"".join(phrases), np.array([len(phrase) for phrase in phrases], np.int64)
+    origins, waiting = np.cumsum(lengths) - lengths, np.ones(len(phrases), bool)
+    for width, stride in STRIDES.items():
+        least = width + stride - 1
+        own, waiting = waiting & (lengths >= least), lengths < least
+        hashes, at, left = hash_windows(raw, origins[own], least), origins[own] + least, lengths[own] - least
+        while len(hashes):
+            longer, goes_on = extend_hashes(hashes, raw, at, np.minimum(left, 8)), left >= 8
+            yield np.append(hashes, longer[~goes_on])
+            hashes, at, left = longer[goes_on], at[goes_on] + 8, left[goes_on] - 8
+
+
+def _phrase_extents(raw: bytes, width: int, at: np.ndarray, longest: np.ndarray, filters: Filters) -> tuple:
+    """The anchors ``at`` that may lie in a phrase, and the first start, last end and least length of those phrases."""
+    stride = STRIDES[width]
+    if _WHOLE not in filters or not len(at):
+        return at, at - stride + 1, at + longest, np.full(len(at), width)
+    bits, origin = filters[_WHOLE][0], max(at[0] - stride + 1, 0)
+    stretch = raw[origin : at[-1] + _REACH] + JOINT * _REACH
+    firsts, lasts, shortest = at.copy(), np.zeros_like(at), np.full(len(at), _REACH)
+    owners, leads = np.nonzero(at[:, None] >= np.arange(stride))
+    starts = at[owners] - leads
+    hashes = hash_windows(stretch, starts - origin, width + stride - 1)
+    for done in range(width + stride - 1, _REACH + 1, 8):
+        if not (opens := _passes(hashes, bits)).any():
+            break
+        owners, starts = owners[opens], starts[opens]
+        longer = extend_hashes(hashes[opens, None], stretch, starts[:, None] - origin + done, np.arange(9))
+        hashes, (ending, rest) = longer[:, 8], np.nonzero(_passes(longer[:, :8], bits))
+        own = owners[ending]
+        np.minimum.at(firsts, own, starts[ending])
+        np.maximum.at(lasts, own, starts[ending] + (done + rest if done < _REACH else longest[own]))
+        np.minimum.at(shortest, own, done + rest)
+    return tuple(column[lasts > 0] for column in (at, firsts, lasts, shortest))
+
+
 def _cut(texts: list[bytes], filters: Filters) -> Iterator[tuple[int, tuple]]:
     raw, bounds = JOINT.join(texts), np.cumsum([0, *(len(text) + 1 for text in texts)])
     for width, at, longest in possible_anchors(raw, filters):
+        at, starts, ends, shortest = _phrase_extents(raw, width, at, longest, filters)
         places = np.searchsorted(bounds, at, "right") - 1
-        starts = np.maximum(at - STRIDES[width] + 1, bounds[places])
-        ends = np.minimum(at + longest, bounds[places + 1] - 1)
-        for place, lead, start, end in zip(places.tolist(), (at - starts).tolist(), starts.tolist(), ends.tolist()):
-            yield place, (width, lead, raw[start:end])
+        starts, ends = np.maximum(starts, bounds[places]), np.minimum(ends, bounds[places + 1] - 1)
+        columns = places, at - starts, shortest, starts, ends
+        for place, lead, least, start, end in zip(*(column.tolist() for column in columns)):
+            yield place, (width, lead, least, raw[start:end])

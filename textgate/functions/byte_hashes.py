@@ -5,6 +5,8 @@ import numpy as np
 # The odd number nearest to 2 ** 64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def hash_windows(raw: bytes, starts: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of the ``width`` bytes from each of ``starts``."""
@@ -16,3 +18,13 @@ def hash_windows(raw: bytes, starts: np.ndarray, width: int) -> np.ndarray:
             hashes ^= hashes >> np.uint64(32)
             hashes *= _MULTIPLIER
     return hashes ^ hashes >> np.uint64(32)
+
+
+def extend_hashes(hashes: np.ndarray, raw: bytes, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``hashes`` continued by the ``counts`` bytes, from none to eight, that lie at each of ``starts``."""
+    octets = np.ndarray(len(raw) + 1, "<u8", raw + bytes(8), strides=(1,))
+    hashes = (hashes + counts.astype(np.uint64)) * _MULTIPLIER ^ octets[starts] & _LOW_BYTES[counts]
+    for _ in range(2):
+        hashes ^= hashes >> np.uint64(32)
+        hashes *= _MULTIPLIER
+    return hashes ^ hashes >> np.uint64(32)

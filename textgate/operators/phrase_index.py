@@ -5,14 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textgate.functions.anchors import ANCHORS, MARKS, anchor_filters, filter_marks, phrase_anchors, united_marks
+from textgate.functions.anchors import (
+    ANCHORS,
+    MARKS,
+    anchor_filters,
+    filter_marks,
+    phrase_anchors,
+    phrase_marks,
+    united_marks,
+)
 from textgate.operators.phrase_join import anchor_probes, cut_spans
+from textgate.storage import folders
 from textgate.storage.keyed_table import KeyedTable
 from textgate.storage.scratch import stored
 
 
 class PhraseIndex:
-    """Lowercased phrases with the time at which each was first added, their anchors, and the filter of those.
+    """Lowercased phrases with the time at which each was first added, their anchors, and the filters of both.
 
     A delivery writes only what it brings, and the three tables merge their small versions as they pile up. A search
     broadcasts nothing but bounded filters. It opens only the buckets of anchors and phrases that its texts point to,
@@ -25,9 +34,12 @@ class PhraseIndex:
 
         self._phrases = table("phrases", "phrase string, added_at timestamp", "phrase", added_at=F.min)
         self._anchors = table("anchors", ANCHORS, "_anchor", "_offset", "_length")
-        self._marks = table("marks", MARKS, "width", "word", bits=F.bit_or, longest=F.max)
+        self._marks = table("filters", MARKS, "width", "word", bits=F.bit_or, longest=F.max)
         self._retired = table("retired", "phrase string, is_retired boolean", "phrase")
         self._filters = None
+        # An index of the earlier layout has marks for its anchors only, so its filters are made anew, once.
+        if folders.exists(spark, f"{folder}/marks"):
+            self._mark(self._phrases.read_unmerged(), self._anchors.read_unmerged(), "earlier-layout")
 
     def add(self, phrases: DataFrame, delivery: str) -> None:
         """Take in rows ``(phrase, added_at)``, unless this delivery has been. An interrupted one can be added again."""
@@ -36,7 +48,10 @@ class PhraseIndex:
         by_pattern = phrases.where(F.col("phrase") != "").groupBy(F.lower("phrase").alias("phrase"))
         self._phrases.upsert(by_pattern.agg(F.min("added_at").alias("added_at")), delivery)
         self._anchors.upsert(phrase_anchors(self._phrases.read_upsert(delivery)), delivery)
-        self._marks.upsert(united_marks(filter_marks(self._anchors.read_upsert(delivery))), delivery)
+        self._mark(self._phrases.read_upsert(delivery), self._anchors.read_upsert(delivery), delivery)
+
+    def _mark(self, phrases: DataFrame, anchors: DataFrame, label: str) -> None:
+        self._marks.upsert(united_marks(filter_marks(anchors).unionByName(phrase_marks(phrases))), label)
         self._filters = None
 
     def retire(self, phrases: DataFrame, retirement: str) -> None:

@@ -60,14 +60,15 @@ def screen_join(df: DataFrame, columns: Columns, phrases: DataFrame, *, keep: Li
 def anchor_probes(records: DataFrame, keys: Sequence[str], strings: Column, filters: Broadcast) -> DataFrame:
     """Each ``_anchor`` that passes the ``filters``, after ``_lead`` bytes of its ``_excerpt``, with the ``_key``."""
     around = records.select(F.struct(*keys).alias("_key"), excerpts(strings, filters).alias("_excerpts"))
-    around = around.select("_key", F.inline("_excerpts").alias("_width", "_lead", "_excerpt"))
+    around = around.select("_key", F.inline("_excerpts").alias("_width", "_lead", "_shortest", "_excerpt"))
     return around.withColumn("_anchor", F.substring("_excerpt", F.col("_lead") + 1, F.col("_width")))
 
 
 def cut_spans(probes: DataFrame, anchors: DataFrame) -> DataFrame:
     """``(_key, _cut)``: the bytes that lie where a phrase with the anchor of a probe would."""
     start, length = F.col("_lead") - F.col("_offset"), F.col("_length")
-    spans = probes.join(anchors, "_anchor").where((start >= 0) & (start + length <= F.length("_excerpt")))
+    fits = (start >= 0) & length.between(F.col("_shortest"), F.length("_excerpt") - start)
+    spans = probes.join(anchors, "_anchor").where(fits)
     return spans.select("_key", F.substring("_excerpt", start + 1, length).alias("_cut"))
 
 

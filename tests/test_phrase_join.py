@@ -9,6 +9,7 @@ from textgate.analysis.feeds import request_phrase_hits, with_covers
 from textgate.functions import automata
 from textgate.functions.anchors import anchor_filters, excerpts, filter_marks, phrase_anchors
 from textgate.functions.automata import BROADCAST_LIMIT
+from textgate.operators import phrase_join
 from textgate.operators.bloom import BloomFilter
 from textgate.sources.tables import local_table, read_table
 
@@ -84,3 +85,17 @@ def test_only_text_around_an_anchor_leaves_the_scan_however_long_other_phrases_a
     clean, hit, null = evaluate(spark, texts, "array<string>", lambda text: excerpts(text, filters))
     assert clean == null == [] and len(hit) == 1 and hit[0]["excerpt"].strip(b".") == b"twelve bytes"
     assert len(hit[0]["excerpt"]) == 15
+
+
+def test_text_that_is_full_of_anchors_gives_excerpts_only_where_a_phrase_lies(spark, monkeypatch):
+    cut_spans, probed = phrase_join.cut_spans, []
+
+    def noting(probes, anchors):
+        probed.extend(rows(probes, "_excerpt"))
+        return cut_spans(probes, anchors)
+
+    monkeypatch.setattr(phrase_join, "cut_spans", noting)
+    phrases = [f"order number {number} now" for number in range(100)]
+    records = [[f"order number {number} later" for number in range(100)]] * 20 + [["Do order number 7 NOW, please"]]
+    assert rows(find(spark, records, phrases, 0)) == [(20, "order number 7 now")]
+    assert probed == [(b"order number 7 now",)]

@@ -10,8 +10,7 @@ themselves, and an excerpt is cut only where the bytes around an anchor pass tha
 Both sides are handled as UTF-8, for which containment is the same as for characters.
 """
 
-from collections.abc import Iterator, Mapping
-from itertools import accumulate, groupby
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -72,17 +71,11 @@ def excerpts(strings: Column, filters: Broadcast) -> Column:
     lower = lowercaser()
 
     def cut(rows: pa.Array) -> pa.Array:
-        texts = [
-            JOINT.join(lower(text.decode(errors="replace")).encode() for text in row or () if text)
-            for row in rows.cast(pa.list_(pa.large_binary())).to_pylist()
-        ]
-        found, numbered = [set() for _ in texts], zip(accumulate(map(len, texts)), range(len(texts)))
-        for _, group in groupby(numbered, lambda pair: pair[0] // _TEXT_AT_ONCE):
-            own = [row for _, row in group]
-            for place, excerpt in _cut([texts[row] for row in own], filters.value):
-                found[own[place]].add(excerpt)
-        fields = {"width": pa.int32(), "lead": pa.int32(), "shortest": pa.int32(), "excerpt": pa.binary()}
-        return pa.array(list(map(sorted, found)), pa.list_(pa.struct(fields)))
+        texts = (
+            JOINT.join(lower(text.decode(errors="replace")).encode() for text in row.as_py() or () if text)
+            for row in rows.cast(pa.list_(pa.large_binary()))
+        )
+        return pa.concat_arrays([_excerpt_lists(group, filters.value) for group in _in_groups(texts)])
 
     return F.arrow_udf(cut, _EXCERPTS).asNondeterministic()(strings)
 
@@ -197,6 +190,25 @@ def _phrase_extents(raw: bytes, width: int, at: np.ndarray, longest: np.ndarray,
     return tuple(column[lasts > 0] for column in (at, firsts, lasts, shortest))
 
 
+def _in_groups(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """Runs of ``texts``, at least one, so that neither a whole batch nor its excerpts are ever Python objects."""
+    group, size = [], 0
+    for text in texts:
+        if (size := size + len(text)) > _TEXT_AT_ONCE:
+            yield group
+            group, size = [], len(text)
+        group.append(text)
+    yield group
+
+
+def _excerpt_lists(texts: list[bytes], filters: Filters) -> pa.Array:
+    found = [set() for _ in texts]
+    for place, excerpt in _cut(texts, filters):
+        found[place].add(excerpt)
+    fields = {"width": pa.int32(), "lead": pa.int32(), "shortest": pa.int32(), "excerpt": pa.binary()}
+    return pa.array(list(map(sorted, found)), pa.list_(pa.struct(fields)))
+
+
 def _cut(texts: list[bytes], filters: Filters) -> Iterator[tuple[int, tuple]]:
     raw, bounds = JOINT.join(texts), np.cumsum([0, *(len(text) + 1 for text in texts)])
     for width, at, longest in possible_anchors(raw, filters):

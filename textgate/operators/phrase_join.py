@@ -4,7 +4,7 @@ The phrase table is measured first. One that is small enough is broadcast as an
 ``screen_join``, which must not move the rows that it keeps, then looks their text up in a stored dictionary. In
 ``phrase_hits``, containment is turned into two equi-joins, at a cost that grows with the sum of the two sides:
 
-1. One scan cuts out the excerpts that may hold an anchor of a phrase (see ``functions.anchors``). No other text leaves
+1. One scan cuts out the excerpts that seem to hold a phrase (see ``functions.anchors``). No other text leaves
    the scan. Joining them to the distinct ``(anchor, offset, length)`` of the phrases gives the spans where a phrase
    could lie. Phrases that agree in all three count as one, so a common opening cannot multiply the candidates.
 2. Each span is cut from its excerpt and joined to the whole phrases on equality. Only this step decides a hit.
@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textgate.functions.anchors import anchor_filters, excerpts, filter_marks, phrase_anchors
+from textgate.functions.anchors import anchor_filters, excerpts, filter_marks, phrase_anchors, phrase_marks
 from textgate.functions.automata import BROADCAST_LIMIT, fetch_phrases
 from textgate.functions.matching import Matcher
 from textgate.operators.bloom import BloomFilter
@@ -75,7 +75,8 @@ def cut_spans(probes: DataFrame, anchors: DataFrame) -> DataFrame:
 def _hits_by_shuffle(records: DataFrame, keys: Sequence[str], strings: Column, patterns: DataFrame) -> DataFrame:
     patterns = materialize(patterns)
     anchors = materialize(phrase_anchors(patterns))
-    cuts = cut_spans(anchor_probes(records, keys, strings, anchor_filters(filter_marks(anchors))), anchors)
+    filters = anchor_filters(filter_marks(anchors).unionByName(phrase_marks(patterns)))
+    cuts = cut_spans(anchor_probes(records, keys, strings, filters), anchors)
     wanted = patterns.select(F.col("phrase").cast("binary").alias("_cut"))
     hits = BloomFilter(wanted, F.xxhash64("_cut"), patterns.count()).sift(cuts).join(wanted, "_cut", "left_semi")
     # The join key is not passed on. If a later step could reuse its partitioning, a hot phrase would not be split.

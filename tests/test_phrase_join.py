@@ -1,3 +1,4 @@
+import pickle
 import random
 
 import pytest
@@ -99,3 +100,17 @@ def test_text_that_is_full_of_anchors_gives_excerpts_only_where_a_phrase_lies(sp
     records = [[f"order number {number} later" for number in range(100)]] * 20 + [["Do order number 7 NOW, please"]]
     assert rows(find(spark, records, phrases, 0)) == [(20, "order number 7 now")]
     assert probed == [(b"order number 7 now",)]
+
+
+def test_the_driver_fetches_only_the_packed_words_of_a_filter(spark, monkeypatch):
+    phrases, fetched = spark.range(25_000).select(F.md5(F.col("id").cast("string")).alias("phrase")), []
+
+    def noting(fetch):
+        return lambda df: fetched.append(fetch(df)) or fetched[-1]
+
+    with monkeypatch.context() as patched:
+        for name in ("collect", "toArrow"):
+            patched.setattr(type(phrases), name, noting(getattr(type(phrases), name)))
+        filters = anchor_filters(filter_marks(phrase_anchors(phrases)))
+    assert len(pickle.dumps(fetched)) < 9 * phrase_anchors(phrases).count()
+    assert phrases.select(excerpts(F.array("phrase"), filters).alias("found")).where("size(found) = 0").count() == 0

@@ -29,6 +29,10 @@ STRIDES = {17: 8, 9: 4, 5: 2, 3: 1, 1: 1}
 MAX_WORDS = 1 << 21
 _MIN_WORDS = 1 << 14
 
+# A filter is halved as long as that leaves no more than this many marks to a word. It is put together in pages.
+_MARKS_PER_WORD = 3
+_PAGES = 32
+
 # The filter of the phrases themselves goes by this width. It holds each phrase, as far as _REACH bytes, and those of
 # its openings that are a multiple of eight bytes longer than the shortest phrase with anchors of its width.
 _WHOLE = 0
@@ -40,7 +44,7 @@ _TEXT_AT_ONCE = 1 << 18
 # This byte never occurs in UTF-8, so no phrase can match across the joint between two strings.
 JOINT = b"\xff"
 
-# For each width in use: the words of its filter, and the longest phrase that has an anchor in each.
+# For each width in use: the words of its filter, and the longest phrase that has an anchor in each, if any has.
 Filters = Mapping[int, tuple[np.ndarray, np.ndarray]]
 
 ANCHORS = "_anchor binary, _offset int, _length int"
@@ -115,15 +119,33 @@ def united_marks(marks: DataFrame) -> DataFrame:
 
 
 def anchor_filters(marks: DataFrame) -> Broadcast:
-    """The ``Filters`` of some ``filter_marks``. One with few marks is folded up to fit a processor's cache."""
-    widths, words, bits, longest = map(np.array, united_marks(marks).toArrow().columns)
-    filters = {}
-    for width, count in zip(*np.unique(widths, return_counts=True)):
-        most = _MAX_WHOLE_WORDS if width == _WHOLE else MAX_WORDS
-        own, size = widths == width, min(max(2 << int(count).bit_length(), _MIN_WORDS), most)
-        filters[int(width)] = all_bits, all_longest = np.zeros(size, np.uint64), np.zeros(size, np.int32)
-        np.bitwise_or.at(all_bits, words[own] // (most // size), bits[own].view(np.uint64))
-        np.maximum.at(all_longest, words[own] // (most // size), longest[own])
+    """The ``Filters`` of some ``MARKS``. The executors fold and pack them, so the driver gets only the finished words.
+
+    ``marks`` are read twice. A filter is as large as their number calls for, and a small one fits a processor's cache.
+    """
+    sizes = {
+        width: min(max(1 << (count // _MARKS_PER_WORD).bit_length(), _MIN_WORDS), _most_words(width))
+        for width, count in marks.groupBy("width").agg(F.sum(F.ceil(F.bit_count("bits") / 4))).collect()
+    }
+
+    def pack(page: pa.Table) -> pa.Table:
+        size = sizes[width := page["width"][0].as_py()]
+        bits, longest = np.zeros(size // _PAGES, np.int64), np.zeros(size // _PAGES, np.int32)
+        words = page["word"].to_numpy() // (_most_words(width) // size) % len(bits)
+        np.bitwise_or.at(bits, words, page["bits"].to_numpy())
+        np.maximum.at(longest, words, page["longest"].to_numpy())
+        packed = {"bits": [bits.tobytes()], "longest": [b"" if width == _WHOLE else longest.tobytes()]}
+        return pa.table({"width": page["width"][:1], "page": page["page"][:1], **packed})
+
+    most = F.when(F.col("width") == _WHOLE, _MAX_WHOLE_WORDS).otherwise(MAX_WORDS)
+    paged = marks.withColumn("page", F.floor(F.col("word") * _PAGES / most)).groupBy("width", "page")
+    filters = {
+        width: (np.zeros(size, np.uint64), np.zeros(0 if width == _WHOLE else size, np.int32))
+        for width, size in sizes.items()
+    }
+    for width, page, *parts in paged.applyInArrow(pack, "width int, page long, bits binary, longest binary").collect():
+        for whole, part in zip(filters[width], parts):
+            np.split(whole, _PAGES)[page][:] = np.frombuffer(part, whole.dtype)
     return marks.sparkSession.sparkContext.broadcast(filters)
 
 
@@ -139,6 +161,10 @@ def possible_anchors(raw: bytes, filters: Filters) -> Iterator[tuple[int, np.nda
             yield width, start + places[passed], longest[words[passed]]
 
 
+def _most_words(width: int) -> int:
+    return _MAX_WHOLE_WORDS if width == _WHOLE else MAX_WORDS
+
+
 def _locate(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The word of a filter that each hash belongs to, and its four bits there."""
     masks = np.zeros(len(hashes), np.uint64)

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from textgate.functions.anchors import anchor_filters, excerpts, filter_marks, phrase_anchors, phrase_marks
 from textgate.functions.automata import BROADCAST_LIMIT, fetch_phrases
 from textgate.functions.matching import Matcher
-from textgate.operators.bloom import BloomFilter
 from textgate.operators.screen import Columns, keep_blocked, keep_clean
 from textgate.storage.scratch import materialize
 
@@ -78,6 +77,6 @@ def _hits_by_shuffle(records: DataFrame, keys: Sequence[str], strings: Column, p
     filters = anchor_filters(filter_marks(anchors).unionByName(phrase_marks(patterns)))
     cuts = cut_spans(anchor_probes(records, keys, strings, filters), anchors)
     wanted = patterns.select(F.col("phrase").cast("binary").alias("_cut"))
-    hits = BloomFilter(wanted, F.xxhash64("_cut"), patterns.count()).sift(cuts).join(wanted, "_cut", "left_semi")
+    hits = cuts.join(wanted, "_cut", "left_semi")
     # The join key is not passed on. If a later step could reuse its partitioning, a hot phrase would not be split.
     return hits.select("_key.*", F.col("_cut").cast("string").alias("phrase"))

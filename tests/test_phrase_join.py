@@ -8,7 +8,7 @@ from tests.support import assert_same_table, evaluate, rows
 from textgate import phrase_hits, screen_join
 from textgate.analysis.feeds import request_phrase_hits, with_covers
 from textgate.functions import automata
-from textgate.functions.anchors import anchor_filters, excerpts, filter_marks, phrase_anchors
+from textgate.functions.anchors import anchor_filters, excerpts, filter_marks, phrase_anchors, phrase_marks
 from textgate.functions.automata import BROADCAST_LIMIT
 from textgate.operators import phrase_join
 from textgate.operators.bloom import BloomFilter
@@ -114,3 +114,33 @@ def test_the_driver_fetches_only_the_packed_words_of_a_filter(spark, monkeypatch
         filters = anchor_filters(filter_marks(phrase_anchors(phrases)))
     assert len(pickle.dumps(fetched)) < 9 * phrase_anchors(phrases).count()
     assert phrases.select(excerpts(F.array("phrase"), filters).alias("found")).where("size(found) = 0").count() == 0
+
+
+def test_filters_are_made_in_one_pass_over_their_marks(spark):
+    phrases = spark.range(500).select(F.md5(F.col("id").cast("string")).alias("phrase"))
+    marks, read = filter_marks(phrase_anchors(phrases)), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    anchor_filters(marks.mapInArrow(counting, marks.schema))
+    assert read.value == marks.count()
+
+
+def test_no_phrase_is_lost_where_the_pages_of_a_filter_differ_in_size(spark):
+    phrases = spark.range(500).select(F.md5(F.col("id").cast("string")).alias("phrase"))
+    marks = filter_marks(phrase_anchors(phrases)).unionByName(phrase_marks(phrases))
+    crowded = marks.where("word < 500000").crossJoin(spark.range(100)).drop("id")
+    even, uneven = anchor_filters(marks).value, anchor_filters(marks.unionByName(crowded)).value
+    assert even.keys() == uneven.keys()
+    for width in even:
+        assert [part.tolist() for part in uneven[width]] == [part.tolist() for part in even[width]]
+
+
+@both_ways
+@pytest.mark.parametrize("phrases", [[], [None, ""], ["Red", "red", "red", None]])
+def test_missing_empty_and_repeated_phrases_hit_at_most_once(spark, limit, phrases):
+    records = [["red flag", None], None, [], [""], ["red flag"]]
+    assert rows(find(spark, records, phrases, limit)) == brute_force(records, phrases)

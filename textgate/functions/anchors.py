@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from textgate.functions.byte_hashes import extend_hashes, hash_windows
@@ -119,36 +119,42 @@ def united_marks(marks: DataFrame) -> DataFrame:
 
 
 def anchor_filters(marks: DataFrame) -> Broadcast:
-    """The ``Filters`` of some ``MARKS``. The executors fold and pack them, so the driver gets only the finished words.
+    """The ``Filters`` of some ``MARKS``. The executors fold and pack them, so the driver gets only the folded words.
 
-    ``marks`` are read twice. A filter is as large as their number calls for, and a small one fits a processor's cache.
+    A filter is as large as the number of its marks calls for, and a small one fits a processor's cache. Hashing spreads
+    the marks evenly, so each page can tell that number from its own share, and ``marks`` are read only once.
     """
-    sizes = {
-        width: min(max(1 << (count // _MARKS_PER_WORD).bit_length(), _MIN_WORDS), _most_words(width))
-        for width, count in marks.groupBy("width").agg(F.sum(F.ceil(F.bit_count("bits") / 4))).collect()
-    }
 
     def pack(page: pa.Table) -> pa.Table:
-        size = sizes[width := page["width"][0].as_py()]
+        width, marked = page["width"][0].as_py(), page["bits"].to_numpy()
+        count = _PAGES * int.from_bytes(marked.tobytes()).bit_count() // 4
+        size = min(max(1 << (count // _MARKS_PER_WORD).bit_length(), _MIN_WORDS), _most_words(width))
         bits, longest = np.zeros(size // _PAGES, np.int64), np.zeros(size // _PAGES, np.int32)
         words = page["word"].to_numpy() // (_most_words(width) // size) % len(bits)
-        np.bitwise_or.at(bits, words, page["bits"].to_numpy())
+        np.bitwise_or.at(bits, words, marked)
         np.maximum.at(longest, words, page["longest"].to_numpy())
         packed = {"bits": [bits.tobytes()], "longest": [b"" if width == _WHOLE else longest.tobytes()]}
         return pa.table({"width": page["width"][:1], "page": page["page"][:1], **packed})
 
     most = F.when(F.col("width") == _WHOLE, _MAX_WHOLE_WORDS).otherwise(MAX_WORDS)
     paged = marks.withColumn("page", F.floor(F.col("word") * _PAGES / most)).groupBy("width", "page")
-    filters = {
-        width: (np.zeros(size, np.uint64), np.zeros(0 if width == _WHOLE else size, np.int32))
-        for width, size in sizes.items()
-    }
-    for width, page, *parts in paged.applyInArrow(pack, "width int, page long, bits binary, longest binary").collect():
-        for whole, part in zip(filters[width], parts):
-            np.split(whole, _PAGES)[page][:] = np.frombuffer(part, whole.dtype)
+    pages = paged.applyInArrow(pack, "width int, page long, bits binary, longest binary").collect()
+    widths = {page.width for page in pages}
+    filters = {width: _whole_filter([page for page in pages if page.width == width]) for width in widths}
     return marks.sparkSession.sparkContext.broadcast(filters)
 
 
+def _whole_filter(pages: list[Row]) -> tuple[np.ndarray, np.ndarray]:
+    """The filter that the packed ``pages`` of one width make up. Any that is larger than another is folded to match."""
+    size = min(len(page.bits) for page in pages) // 8
+    bits, longest = np.zeros((_PAGES, size), np.uint64), np.zeros((_PAGES, size if pages[0].longest else 0), np.int32)
+    for page in pages:
+        bits[page.page] = np.bitwise_or.reduce(np.frombuffer(page.bits, np.uint64).reshape(size, -1), axis=1)
+        if page.longest:
+            longest[page.page] = np.frombuffer(page.longest, np.int32).reshape(size, -1).max(axis=1)
+    return bits.ravel(), longest.ravel()
+
+
 def possible_anchors(raw: bytes, filters: Filters) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Some at a time: a width, the places in ``raw`` that pass its filter, and how long a phrase there can be."""
     for start in range(0, len(raw), _TEXT_AT_ONCE):

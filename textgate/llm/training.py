@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from textgate.llm.frames import stage
 from textgate.operators.bloom import BloomFilter
+from textgate.operators.deletion_vectors import DeletionVectors, is_addressable, row_address, united
 from textgate.sources.tables import local_table
 
 # One example in this many is kept out of the fit, for calibration.
@@ -20,10 +21,33 @@ CALIBRATION_EVERY = 5
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, *more: str) -> DataFrame:
-    """``(draw, label, text, *more)`` for every labelled document. Hardly any other text leaves its scan."""
+    """``(draw, label, text, *more)`` for every labelled document. Hardly any other text leaves its scan.
+
+    Labels are joined to row addresses, and the scan picks its rows by those. Only texts that share an id are shuffled.
+    """
     agreed = stage(_agreed_labels(labels), "labelled-ids")
     labelled = BloomFilter(agreed, F.xxhash64(F.col("doc_id").try_cast(docs.schema["doc_id"].dataType)), agreed.count())
-    return _once_per_id(labelled.sift(docs.select("doc_id", "text", *more)).join(agreed, "doc_id"), *more)
+    docs = docs.select("doc_id", "text", *more)
+    docs = docs if is_addressable(docs) else stage(labelled.sift(docs), "labelled-texts")
+
+    draw = F.xxhash64(F.col("doc_id").try_cast(agreed.schema["doc_id"].dataType))
+    by_id = labelled.sift(docs.select("doc_id", row_address(docs).alias("address"))).groupBy("doc_id")
+    places = by_id.agg(F.count("*").alias("copies"), *(F.min(f"address.{key}").alias(key) for key in ("file", "row")))
+    # A label's id can be spelt otherwise than its document's, as "07" for 7, and then only the join gives the draw.
+    is_plain = (F.col("copies") == 1) & (F.col("draw") == draw)
+    places = stage(places.join(agreed, "doc_id").withColumn("is_plain", is_plain), "labelled-places")
+
+    plain = _with_labels(docs, places.where("is_plain")).select(draw.alias("draw"), "label", "text", *more)
+    others = places.where("NOT is_plain").select("doc_id", "draw", "label")
+    joined = BloomFilter(others, F.xxhash64("doc_id")).sift(docs).join(others, "doc_id")
+    return plain.unionByName(_once_per_id(joined, *more))
+
+
+def _with_labels(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The rows of ``docs`` at the ``places`` ``(file, row, label)``, each with its ``label``, in one scan."""
+    chosen, positive = DeletionVectors(places), DeletionVectors(places.where("label = 1"))
+    portions = (part for portion in chosen.marked(docs) for part in positive.flagged(portion, "label"))
+    return united(portions).withColumn("label", F.col("label").cast("int"))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, *more: str) -> DataFrame:

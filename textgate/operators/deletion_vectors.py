@@ -36,6 +36,12 @@ def addressable(df: DataFrame) -> DataFrame:
     return stored(df, "addressed-rows")
 
 
+def is_addressable(df: DataFrame) -> bool:
+    """Whether ``addressable`` would return ``df`` itself. None of its rows is read to find out."""
+    nothing = df.where(F.lit(False))
+    return addressable(nothing) is nothing
+
+
 def row_address(table: DataFrame) -> Column:
     """``struct<file, row>`` for the rows of an ``addressable`` table. A file is known by a hash of its path."""
     return F.struct(_file(table).alias("file"), _row(table).alias("row"))
@@ -67,6 +73,11 @@ class DeletionVectors:
         """The rows that ``remaining`` leaves out, in portions likewise."""
         return self._portions(table, "left_semi")
 
+    def flagged(self, table: DataFrame, name: str) -> Iterator[DataFrame]:
+        """All rows of ``table`` in portions likewise, with a column ``name`` that says whether each is marked."""
+        for portion in self._portions(table, "left"):
+            yield portion.select(table["*"], self._pages["page"].isNotNull().alias(name))
+
     def _portions(self, table: DataFrame, how: str) -> Iterator[DataFrame]:
         if self._bytes <= BROADCAST_BYTES:
             yield _sifted(table, self._pages, how)

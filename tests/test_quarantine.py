@@ -3,8 +3,10 @@ from datetime import date
 import pytest
 
 from tests.support import request, review, rows, table
+from textgate.jobs import quarantine as jobs
 from textgate.jobs.quarantine import Quarantine
 from textgate.storage import folders
+from textgate.storage.scratch import stored
 
 DAY = 24 * 60
 LOG = [request(1, "spam"), request(1, "spam"), request(2), request(3, args="{"), request(4)]
@@ -42,3 +44,29 @@ def test_reviews_move_whole_requests_once_even_across_a_crash(spark, tmp_path, m
     changes = {10: "released", 11: "quarantined", 12: "quarantined", 14: "released", 15: "released"}
     assert rows(quarantine.moves(), "review_id", "change") == list(changes.items())
     assert rows(spark.read.parquet(f"{tmp_path}/*-03-02/part=accepted"), "request_id") == [(2,), (3,)]
+
+
+def test_a_settlement_reads_the_store_once_and_keeps_only_requests_that_can_move(spark, tmp_path, monkeypatch):
+    quarantine, kept, reads = Quarantine(spark, str(tmp_path)), {}, []
+    log = [request(0, "spam"), *map(request, range(1, 50))]
+    quarantine.admit(table(spark, "prompt_requests", log), ["spam"], "all")
+    stays = quarantine._stays
+    monkeypatch.setattr(quarantine, "_stays", lambda: reads.append(1) or stays())
+    monkeypatch.setattr(jobs, "stored", lambda df, purpose: kept.setdefault(purpose, stored(df, purpose)))
+    reviews = [review(each, each, each == 1) for each in range(50)]
+    quarantine.settle(table(spark, "review_labels", reviews), date(2025, 3, 1))
+    assert len(reads) == 1
+    assert rows(kept["contested"], "request_id") == [(0,), (1,)]
+    assert rows(quarantine.moves(), "review_id", "change") == [(0, "released"), (1, "quarantined")]
+
+
+def test_null_ids_repeated_reviews_and_days_without_reviews_move_nothing_more(spark, tmp_path):
+    quarantine = Quarantine(spark, str(tmp_path))
+    quarantine.admit(table(spark, "prompt_requests", [request(1), {**request(2), "request_id": None}]), ["spam"], "all")
+    unknown = {**review(11, 2, True), "request_id": None}
+    reviews = table(spark, "review_labels", [review(10, 1, True), review(10, 1, True), unknown])
+    for day in (1, 2):
+        quarantine.settle(reviews, date(2025, 3, day))
+    assert quarantine.settled_day() == date(2025, 3, 2)
+    assert rows(quarantine.moves(), "review_id", "change") == [(10, "quarantined")]
+    assert dict(quarantine.requests().select("request_id", "part").collect()) == {1: "quarantined", None: "accepted"}

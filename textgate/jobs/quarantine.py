@@ -51,17 +51,16 @@ class Quarantine:
             return
         due = reviews.where(F.col("reviewed_at") < day_start(last_day + DAY))
         due = due.where(F.col("reviewed_at") >= day_start(settled + DAY)) if settled else due
-        moves, label = stored(_moves(due, self.requests().select(*_STAY, "part")), "moves"), f"{_SETTLED}{last_day}"
-
-        # There are two places, so a request ends up in the other one exactly if it moves an odd number of times.
-        left = stored(moves.groupBy(*_STAY).count().where("count % 2 = 1").select(*_STAY), "departures")
-        moved = BloomFilter(left, F.xxhash64("request_id")).sift(self._stays()).join(left, _STAY, "left_semi")
-        parts = [
-            moved.withColumns({"since": F.lit(label), "part": _place(F.col("part") == ACCEPTED)}),
-            left.withColumn("part", F.lit("left")),
-            moves.withColumn("part", F.lit("moves")),
-        ]
-        outputs.publish(parts, self._folder, partition_by=["part"], label=label)
+        turns, label = stored(_turns(due), "turns"), f"{_SETTLED}{last_day}"
+        contested = stored(self._current(_contested(self._stays(), turns)), "contested")
+
+        with outputs.new_version(self._spark, self._folder, label) as path:
+            moves = _write_part(_moves(turns, contested.select(*_STAY, "part")), path, "moves")
+            # There are two places, so a request ends up in the other one exactly if it moves an odd number of times.
+            left = _write_part(moves.groupBy(*_STAY).count().where("count % 2 = 1").select(*_STAY), path, "left")
+            moved = contested.join(left, _STAY, "left_semi")
+            moved = moved.withColumns({"since": F.lit(label), "part": _place(F.col("part") == ACCEPTED)})
+            moved.write.options(**outputs.UNMARKED).parquet(path, "append", ["part"])
 
     def settled_day(self) -> date | None:
         """The last day whose reviews have been applied."""
@@ -71,13 +70,16 @@ class Quarantine:
 
     def requests(self) -> DataFrame:
         """Every stored request once, whole, with the ``part`` that it has been in ``since`` the write so labelled."""
-        left = self._read("left", "request_id bigint, since string")
-        return self._stays().join(left.select(*_STAY), _STAY, "left_anti")
+        return self._current(self._stays())
 
     def moves(self) -> DataFrame:
         """The log: each review that moved its request, and whether that was ``released`` or ``quarantined``."""
         return self._read("moves", _MOVE).drop("part")
 
+    def _current(self, stays: DataFrame) -> DataFrame:
+        left = self._read("left", "request_id bigint, since string")
+        return stays.join(left.select(*_STAY), _STAY, "left_anti")
+
     def _stays(self) -> DataFrame:
         schema = f"{SCHEMAS['prompt_requests']}, since string"
         return self._read(ACCEPTED, schema).unionByName(self._read(QUARANTINED, schema))
@@ -90,9 +92,28 @@ def _place(is_blocked: Column) -> Column:
     return F.when(is_blocked, QUARANTINED).otherwise(ACCEPTED)
 
 
-def _moves(reviews: DataFrame, places: DataFrame) -> DataFrame:
+def _write_part(rows: DataFrame, version: str, part: str) -> DataFrame:
+    """Write one folder of an unfinished ``version``, and return the rows as read back from there."""
+    folder = f"{version}/part={part}"
+    rows.write.options(**outputs.UNMARKED).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _turns(reviews: DataFrame) -> DataFrame:
+    """Each request's first review, and the later ones whose ``wanted`` place differs from that wanted ``before``."""
     wishes = reviews.select("review_id", "request_id", "reviewed_at", _place(F.col("should_block")).alias("wanted"))
     order, second = ["reviewed_at", "review_id"], slot_number("reviewed_at", SECOND)
-    placed = with_previous(wishes, "request_id", order, "wanted", slot=second, name="before").join(places, "request_id")
+    wishes = with_previous(wishes, "request_id", order, "wanted", slot=second, name="before")
+    return wishes.where("wanted IS DISTINCT FROM before")
+
+
+def _contested(requests: DataFrame, turns: DataFrame) -> DataFrame:
+    """The requests that some review wants in the other place, and a very few more. No others can move."""
+    unwanted = turns.select("request_id", _place(F.col("wanted") == ACCEPTED).alias("part"))
+    return BloomFilter(unwanted, F.xxhash64(F.col("request_id").cast("bigint"), "part")).sift(requests)
+
+
+def _moves(turns: DataFrame, places: DataFrame) -> DataFrame:
     change = F.when(F.col("wanted") == ACCEPTED, "released").otherwise(QUARANTINED).alias("change")
-    return placed.where(F.col("wanted") != F.coalesce("before", "part")).select("review_id", *_STAY, order[0], change)
+    moving = turns.join(places, "request_id").where(F.col("wanted") != F.coalesce("before", "part"))
+    return moving.select("review_id", *_STAY, "reviewed_at", change)
